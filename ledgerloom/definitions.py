@@ -1,17 +1,18 @@
 """Plain SQL definitions of the queries, for checking them on an independent engine.
 
 Each package keeps one DuckDB ``SELECT`` per relation in its ``sql`` folder. They are written to be obviously
-right rather than to scale, and read the input tables by name. A line such as ``-- uses: stage_transactions``
-names the other definitions that one builds on.
+right rather than to scale, and no Spark job runs them. Two header lines tie them together:
+
+    -- uses: customer_dimension, reporting_date      the definitions that this one builds on
+    -- with: landed_transactions = landing_append    a stand-in for a relation, also within those
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import cache
 from pathlib import Path
 
-_USES = "-- uses:"
-
 
 def names() -> frozenset[str]:
     """The relations that have a definition."""
@@ -20,15 +21,27 @@ def names() -> frozenset[str]:
 
 def statement(name: str) -> str:
     """One self-contained statement for a relation, with all that it builds on as common table expressions."""
-    parts = ",\n".join(f"{part} AS (\n{_texts()[part]})" for part in _lineage(name))
-    return f"WITH {parts}\nSELECT * FROM {name}"
-
-
-def _lineage(name: str) -> list[str]:
-    """``name`` after everything it builds on, each only once."""
-    headers = [line.removeprefix(_USES) for line in _texts()[name].splitlines() if line.startswith(_USES)]
-    used = [part for header in headers for direct in header.split(",") for part in _lineage(direct.strip())]
-    return list(dict.fromkeys([*used, name]))
+    stand_ins = dict(entry.split(" = ") for entry in _header(name, "with"))
+    parts = {relation: statement(stand_in) for relation, stand_in in stand_ins.items()}
+    for used in _lineage(name, stand_ins):
+        parts[used] = statement(used) if _header(used, "with") else _texts()[used]
+    parts[name] = _texts()[name]
+    return "WITH " + ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items()) + f"\nSELECT * FROM {name}\n"
+
+
+def _lineage(name: str, replaced: Collection[str]) -> list[str]:
+    """What ``name`` builds on, inputs first. A definition with stand-ins brings its own inputs along."""
+    lineage = []
+    for used in _header(name, "uses"):
+        if used not in replaced:
+            lineage += [used] if _header(used, "with") else [*_lineage(used, replaced), used]
+    return lineage
+
+
+def _header(name: str, field: str) -> list[str]:
+    prefix = f"-- {field}: "
+    lines = [line.removeprefix(prefix) for line in _texts()[name].splitlines() if line.startswith(prefix)]
+    return [entry for line in lines for entry in line.split(", ")]
 
 
 @cache
