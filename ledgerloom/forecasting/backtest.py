@@ -16,6 +16,7 @@ from ledgerloom.forecasting.series import SeriesSet
 from ledgerloom.functions.numeric import quotient
 from ledgerloom.operators.joins import join_on
 from ledgerloom.session import materialize
+from ledgerloom.sources.tables import store
 
 
 @dataclass(frozen=True)
@@ -95,24 +96,25 @@ class Backtest:
     def gate(
         self,
         series: SeriesSet,
+        folder: str,
         forecaster: Forecaster = Forecaster.blend(),
         threshold: float = MAPE_GATE,
         strict: bool = False,
-    ) -> tuple[DataFrame, DataFrame]:
-        """Backtest, then return a ``verdict`` for every series together with the fold-by-fold summary.
+    ) -> DataFrame:
+        """Backtest and return a ``verdict`` for every series. Verdicts and folds are stored in ``folder``.
 
         A series fails if any fold's MAPE is above ``threshold``; ``strict`` then raises. Growing errors only
         warn. Without a single fold there is nothing to vouch for, and that always raises.
         """
-        scores = self.run(series, forecaster, threshold)
+        scores = store(self.run(series, forecaster, threshold), f"{folder}/folds")
         if scores.isEmpty():
             raise AccuracyGateError("There are no fold results to gate: every series is too short")
         records = join_on(series.sizes("n_points"), accuracy.fold_mapes(scores, series.keys, "fold"), series.keys, "left")
         records = records.withColumn("fold_mapes", F.coalesce("fold_mapes", F.array()))
         verdict = "case when n_folds = 0 then 'TOO_SHORT' when size(failing_folds) > 0 then 'FAIL' else 'PASS' end"
-        verdicts = materialize(accuracy.with_gate(records, threshold).withColumn("verdict", F.expr(verdict)))
+        verdicts = store(accuracy.with_gate(records, threshold).withColumn("verdict", F.expr(verdict)), f"{folder}/verdicts")
         accuracy.enforce_gate(verdicts, series.keys, strict)
-        return verdicts, scores
+        return verdicts
 
     def _assign(self, series: SeriesSet) -> SeriesSet:
         """Copy each point to the folds that use it. Its ``step`` is its distance from the end of training."""

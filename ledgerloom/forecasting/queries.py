@@ -118,7 +118,7 @@ def arima_backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the blend stays within 8% MAPE on all folds of each series, and whether it is worsening."""
-    verdicts, _ = Backtest().gate(_series(spark, data_dir))
+    verdicts = Backtest().gate(_series(spark, data_dir), scratch_folder(spark, "backtest"))
     folds = ("n_folds", "fold_mapes", "failing_folds", "verdict", "undefined_folds")
     return verdicts.select("series_id", "n_points", *folds, "mean_mape", "mape_slope", "degrading")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -33,6 +33,8 @@ MAX_LENGTHS = {
 }
 MAX_FLAG = 9
 
+ROWS_PER_INSERT = 10_000
+
 _STORED = StructType([INCOMING["batch_date"], *LANDED])
 _COMPLETE = "_LOADED"
 _EMPTY_LOAD = "empty"
@@ -80,6 +82,20 @@ def overwrite_folder(delivery: DataFrame, path: str) -> int:
     return rows
 
 
+def append_to_database(
+    delivery: DataFrame, url: str, table: str, properties: Mapping[str, str] | None = None
+) -> int:
+    """Append the acceptable rows to a table behind a JDBC ``url``, creating it if absent; returns their number.
+
+    Each task commits on its own, so a retried task can send its rows twice. Staging removes such copies.
+    """
+    widths = ", ".join(f"{name} VARCHAR({limit})" for name, limit in MAX_LENGTHS.items())
+    options = {"batchsize": str(ROWS_PER_INSERT), "createTableColumnTypes": widths, **(properties or {})}
+    rows = accepted_rows(delivery).drop("batch_date")
+    rows.write.jdbc(url, table, mode="append", properties=options)
+    return rows.count()
+
+
 @dataclass(frozen=True)
 class LandingTable:
     """Parquet files under ``path``, one folder per load, for one writer at a time.
