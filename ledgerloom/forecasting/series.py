@@ -42,9 +42,8 @@ def standard_readings(
 ) -> DataFrame:
     """The keys, ``ds``, ``y`` and ``ingested_at``, which may be absent. A value that is not finite is null."""
     require_columns(frame, [*keys, time, value])
-    time_type = frame.select(time).schema[0].dataType
-    if not isinstance(time_type, (T.DateType, T.TimestampType, T.TimestampNTZType)):
-        raise ValueError(f"The time axis {time} must hold dates or times, not {time_type.simpleString()}")
+    if not _holds_times(frame.select(F.col(time).alias("ds"))):
+        raise ValueError(f"The time axis {time} must hold dates or times")
     stamped = "ingested_at" in (column.lower() for column in frame.columns)
     return frame.select(
         *keys,
@@ -191,3 +190,11 @@ def count_with_examples(frame: DataFrame) -> tuple[int, list[dict]]:
     row = F.struct(*frame.columns)
     slots = frame.groupBy(F.pmod(F.hash(row), F.lit(EXAMPLES_LOGGED))).agg(F.count("*"), F.min(row)).collect()
     return sum(count for _, count, _ in slots), [example.asDict(recursive=True) for _, _, example in slots]
+
+
+def _holds_times(axis: DataFrame) -> bool:
+    """Whether ``ds`` has a date or time type, or is text that can all be read as times."""
+    data_type = axis.schema["ds"].dataType
+    if isinstance(data_type, T.StringType):
+        return axis.where("ds is not null and try_cast(ds as timestamp_ntz) is null").isEmpty()
+    return isinstance(data_type, (T.DateType, T.TimestampType, T.TimestampNTZType))

@@ -42,3 +42,8 @@ def awkward_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder)
     return str(folder)
+
+
+@pytest.fixture(params=["awkward_dir", "sample_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)

@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerloom import definitions
-from ledgerloom.sources.schemas import TABLES
+from ledgerloom.forecasting.series import SeriesSet
+from ledgerloom.sources.schemas import READINGS, TABLES
 
 START = datetime(2022, 1, 1)
 
@@ -62,6 +64,18 @@ def frame(spark: SparkSession, rows: Iterable[dict], schema: StructType | str) -
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 
+def series_of(spark: SparkSession, *all_values: Iterable[float | None], **options) -> SeriesSet:
+    """Daily series with the given values, numbered from 0."""
+    rows = [row for number, values in enumerate(all_values) for row in readings(values, number)]
+    return SeriesSet.from_readings(frame(spark, rows, READINGS), **options)
+
+
+def weekly_pattern(length: int, noise: float = 0.0, seed: int = 0) -> np.ndarray:
+    """A rising line plus a weekly cycle plus normal noise."""
+    t = np.arange(length)
+    return 300 + 0.4 * t + 20 * np.sin(2 * np.pi * t / 7) + np.random.default_rng(seed).normal(0, noise, length)
+
+
 def write_file(path: Path, rows: Iterable[dict], schema: StructType) -> str:
     """Write rows to one Parquet file and return its path."""
     path.parent.mkdir(parents=True, exist_ok=True)

@@ -9,10 +9,8 @@ QUERIES = catalog.queries()
 DEFINED = [name for name in QUERIES if name in definitions.names()]
 
 
-@pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
+def test_query_matches_its_definition(spark, name, data_dir):
     assert_same_rows(QUERIES[name](spark, data_dir), sql_result(data_dir, name))
 
 
