@@ -49,7 +49,8 @@ def posterior_mode(
     precision[:2] = TREND_PRIOR_SCALE**-2
 
     def penalised(variance: float) -> np.ndarray:
-        return gram + np.diag(variance * precision + 1e-13 * gram.diagonal())
+        """The normal equations with the normal priors added, kept solvable when columns coincide."""
+        return gram + np.diag(max(variance, 1e-11 * n) * precision + 1e-13 * gram.diagonal() * is_hinge)
 
     def squared_error(weights: np.ndarray) -> float:
         return max(total - weights @ (2 * cross - gram @ weights), 0.0)

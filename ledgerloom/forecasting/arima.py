@@ -39,7 +39,7 @@ MEMORY = 4096
 FORGOTTEN = 1e-13
 
 # Observations fitted side by side, which keeps the working arrays small.
-BATCH_OBSERVATIONS = 16_384
+BATCH_OBSERVATIONS = 65_536
 
 Order = tuple[int, int, int]
 

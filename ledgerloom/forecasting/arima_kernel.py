@@ -14,7 +14,6 @@ import numpy as np
 # Maps moving-average coefficients (series, trials, q) and the numbers of those series to inner products.
 Products = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-CHUNK = 16
 MAX_ITERATIONS = 60
 TOLERANCE = 1e-6
 PROBE = 2e-4
@@ -56,20 +55,22 @@ def unwind(x: np.ndarray, ma: np.ndarray) -> np.ndarray:
     if q == 0:
         return x
     # How a chunk's values depend on the q values before it and on its own inputs.
-    response, oldest_first = np.eye(q + CHUNK)[:, :, None].repeat(ma.size // q, 2), ma.reshape(-1, 1, q).T[::-1].copy()
-    for t in range(q, q + CHUNK):
+    chunk = 8 if length <= 512 else 32
+    response = np.eye(q + chunk)[:, :, None].repeat(ma.size // q, axis=2)
+    oldest_first = ma.reshape(-1, 1, q).T[::-1].copy()
+    for t in range(q, q + chunk):
         for term in response[t - q : t] * oldest_first:
             response[t] -= term
-    response = np.ascontiguousarray(response.T).reshape(*ma.shape[:-1], 1, q + CHUNK, q + CHUNK)
+    response = np.ascontiguousarray(response.T).reshape(*ma.shape[:-1], 1, q + chunk, q + chunk)
 
-    if length % CHUNK:
-        x = np.concatenate([np.zeros((*x.shape[:-1], -length % CHUNK)), x], axis=-1)
-    chunks = x.reshape(*x.shape[:-1], -1, CHUNK)
+    if length % chunk:
+        x = np.concatenate([np.zeros((*x.shape[:-1], -length % chunk)), x], axis=-1)
+    chunks = x.reshape(*x.shape[:-1], -1, chunk)
     ends, carry, reach = chunks @ response[..., q:, -q:], response[..., :q, -q:], 1
     while reach < ends.shape[-2]:
         ends[..., reach:, :] += ends[..., :-reach, :] @ carry
         carry, reach = carry @ carry, 2 * reach
-    inputs = np.empty((*ends.shape[:-1], q + CHUNK))
+    inputs = np.empty((*ends.shape[:-1], q + chunk))
     inputs[..., :1, :q], inputs[..., 1:, :q], inputs[..., q:] = 0.0, ends[..., :-1, :], chunks
     return (inputs @ response[..., q:]).reshape(*ends.shape[:-2], -1)[..., -length:]
 

@@ -12,6 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.session import side_by_side
 from ledgerloom.sources.tables import store
 from ledgerloom.stats.rank_sums import count_values, rank_sums
 
@@ -81,8 +82,7 @@ def accuracy(scored: DataFrame, outcome: str) -> DataFrame:
 
 def publish_scores(model: ProbabilityModel, scored: DataFrame, outcome: str, folder: str) -> DataFrame:
     """Store the model, its scores and their accuracy report in ``folder``; return the scores read back."""
-    model.save(folder)
-    scores = store(scored, f"{folder}/scores")
+    scores, _ = side_by_side(scored.sparkSession, lambda: store(scored, f"{folder}/scores"), lambda: model.save(folder))
     report = store(accuracy(scores, outcome), f"{folder}/accuracy")
     if log.isEnabledFor(logging.INFO):
         log.info("Accuracy for %s on the later period: %s", outcome, dict(report.collect()))

@@ -12,7 +12,7 @@ from ledgerloom.marts.customers import summarise_customers
 from ledgerloom.marts.ltv import imputed_history
 from ledgerloom.marts.risk import WINDOW_COLUMNS, rate_customers, window_measures
 from ledgerloom.marts.staging import stage
-from ledgerloom.session import materialize
+from ledgerloom.session import materialize, side_by_side
 from ledgerloom.sources.warehouse import Warehouse, publish_view
 
 # The names under which the models are published.
@@ -35,7 +35,8 @@ def publish(
     """Publish staging, the marts or both, and return the models that were built by name.
 
     The clock is read once, so all marts share one ``as_of`` and build time. They also share one pass over
-    the transactions: each is derived from the same materialized customer summary.
+    the transactions: each is derived from the same materialized customer summary, which then serves the
+    customer view too.
     """
     if not layers or not set(layers) <= set(LAYERS):
         raise ValueError(f"Choose layers among {LAYERS}, not {layers}")
@@ -44,10 +45,14 @@ def publish(
         built_at = built_at or datetime.now(timezone.utc)
         as_of = as_of or built_at.date()
         customers = materialize(summarise_customers(stage(landed), window_measures(as_of)))
-        models[CUSTOMERS] = customers.drop(*WINDOW_COLUMNS)
-        models[RISK_MART] = warehouse.publish_table(RISK_MART, rate_customers(customers, built_at))
-        models[CHURN_MART] = warehouse.publish_table(CHURN_MART, churn_scores(customers, as_of, built_at))
-        models[HISTORY_MART] = publish_history(warehouse, customers, built_at)
+        models[RISK_MART], models[CHURN_MART], models[HISTORY_MART] = side_by_side(
+            landed.sparkSession,
+            lambda: warehouse.publish_table(RISK_MART, rate_customers(customers, built_at)),
+            lambda: warehouse.publish_table(CHURN_MART, churn_scores(customers, as_of, built_at)),
+            lambda: publish_history(warehouse, customers, built_at),
+        )
+        if "staging" in layers:
+            models[CUSTOMERS] = publish_view(CUSTOMERS, customers.drop(*WINDOW_COLUMNS))
     return models
 
 

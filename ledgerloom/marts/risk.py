@@ -129,7 +129,7 @@ def risk_snapshots(transactions: DataFrame, days: Sequence[date]) -> DataFrame:
 
 def backfill_risk(transactions: DataFrame, days: Sequence[date], path: str) -> DataFrame:
     """Store the snapshots of ``days`` in a table divided by ``as_of``, leaving other days as they are."""
-    return store_partitions(risk_snapshots(transactions, days).hint("rebalance", "as_of"), path, "as_of")
+    return store_partitions(risk_snapshots(transactions, days), path, "as_of")
 
 
 def _with_rate(frame: DataFrame) -> DataFrame:

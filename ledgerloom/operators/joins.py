@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_KEYS = 500_000
+MAX_BROADCAST_FINGERPRINTS = 5_000_000
 MAX_SALTED_KEYS = 10_000
 ROWS_PER_SALT = 20_000
 
@@ -19,9 +20,19 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+def broadcast_if_few(keys: DataFrame, count: int, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Mark a table of ``count`` keys for broadcast if that is safe; a larger one is left to a shuffle."""
-    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
+    return F.broadcast(keys) if count <= limit else keys
+
+
+def fingerprints(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An eight-byte hash of each row's ``keys``, which has a known size however long the keys are."""
+    return frame.select(F.xxhash64(*keys).alias("fingerprint"))
+
+
+def prefilter(frame: DataFrame, keys: Sequence[str], wanted: DataFrame) -> DataFrame:
+    """All rows whose keys are among the ``wanted`` ``fingerprints``, and now and then those of another key."""
+    return frame.join(wanted, F.xxhash64(*keys) == F.col("fingerprint"), "left_semi")
 
 
 def salted_join(

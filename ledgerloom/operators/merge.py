@@ -1,13 +1,11 @@
 """Keyed tables that keep themselves current: by merging in new rows, or by following another table.
 
-A stored table is scanned, but only its touched keys are sorted, recomputed and written. The touched keys
-are cached and counted first, so that Spark knows their true size and broadcasts them only if they fit.
+A stored table is scanned, but only the rows of its touched keys are shuffled, recomputed and written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +13,9 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.functions.numeric import or_zero
 from ledgerloom.operators.dedupe import keep_first
+from ledgerloom.operators.joins import MAX_BROADCAST_FINGERPRINTS, fingerprints, prefilter
 from ledgerloom.sources.keyed import SIGN, KeyedTable
+from ledgerloom.sources.tables import empty_table
 
 
 class UpsertTable(KeyedTable):
@@ -33,10 +33,9 @@ class UpsertTable(KeyedTable):
         if self.version() == 0:
             self.write(candidates)
             return
-        with _measured(candidates):
-            rivals = _signed(self.lookup(candidates.select(*self.keys)), candidates)
-            winner = F.first(SIGN).over(Window.partitionBy(*self.keys).orderBy(*self.order, SIGN))
-            self.apply(rivals.withColumn("_winner", winner).where("_winner > 0"))
+        rivals = _signed(self.lookup(candidates), candidates)
+        winner = F.first(SIGN).over(Window.partitionBy(*self.keys).orderBy(*self.order, SIGN))
+        self.apply(rivals.withColumn("_winner", winner).where("_winner > 0"))
 
 
 class DerivedTable(KeyedTable):
@@ -49,7 +48,7 @@ class DerivedTable(KeyedTable):
     def __init__(
         self, source: KeyedTable, path: str, keys: Sequence[str], derive: Callable[[DataFrame], DataFrame]
     ) -> None:
-        super().__init__(source.spark, path, keys, derive(source.empty()).schema)
+        super().__init__(source.spark, path, keys, derive(empty_table(source.spark, source.schema)).schema)
         self.source = source
         self.derive = derive
 
@@ -65,15 +64,25 @@ class DerivedTable(KeyedTable):
 
     def _absorb(self, changes: DataFrame, version: int) -> None:
         """Recompute the keys that gained or lost a source row, and store those whose rows came out different."""
-        with _measured(changes.select(*self.keys).distinct()) as touched:
-            images = _signed(self.lookup(touched), self.derive(self.source.lookup(touched)))
-            unmatched = F.sum(SIGN).over(Window.partitionBy(*self.schema.names)) != 0
-            marked = (
-                images.repartition(*self.keys)
-                .withColumn("_unmatched", unmatched)
-                .withColumn("_differs", F.max("_unmatched").over(Window.partitionBy(*self.keys)))
-            )
-            self.apply(marked.where("_differs"), version)
+        stored, inputs = self.read(), self.source.read()
+        touched = fingerprints(changes, self.keys).distinct().persist()
+        try:
+            # Picking out any more keys would shuffle the whole source, which costs more than deriving it all.
+            if touched.count() <= MAX_BROADCAST_FINGERPRINTS:
+                stored, inputs = (prefilter(rows, self.keys, F.broadcast(touched)) for rows in (stored, inputs))
+            self.apply(self._differing(_signed(stored, self.derive(inputs))), version)
+        finally:
+            touched.unpersist()
+
+    def _differing(self, images: DataFrame) -> DataFrame:
+        """All old and new rows of the keys for which the two are not the same."""
+        unmatched = F.sum(SIGN).over(Window.partitionBy(*self.schema.names)) != 0
+        return (
+            images.repartition(*self.keys)
+            .withColumn("_unmatched", unmatched)
+            .withColumn("_differs", F.max("_unmatched").over(Window.partitionBy(*self.keys)))
+            .where("_differs")
+        )
 
 
 class TotalsTable(DerivedTable):
@@ -89,8 +98,7 @@ class TotalsTable(DerivedTable):
         super().__init__(source, path, list(groups), lambda rows: self._add_up(self._shares(rows, F.lit(1))))
 
     def _absorb(self, changes: DataFrame, version: int) -> None:
-        totals = self._add_up(self.read().unionByName(self._shares(changes, F.col(SIGN))))
-        self.write(totals.select(*[F.col(field.name).cast(field.dataType) for field in self.schema]), version)
+        self.write(self._add_up(self.read().unionByName(self._shares(changes, F.col(SIGN)))), version)
 
     def _shares(self, rows: DataFrame, sign: Column) -> DataFrame:
         return rows.select(
@@ -116,12 +124,3 @@ def describe_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _signed(leaving: DataFrame, entering: DataFrame) -> DataFrame:
     return leaving.withColumn(SIGN, F.lit(-1)).unionByName(entering.withColumn(SIGN, F.lit(1)))
-
-
-@contextmanager
-def _measured(frame: DataFrame) -> Iterator[DataFrame]:
-    try:
-        frame.persist().count()
-        yield frame
-    finally:
-        frame.unpersist()

@@ -59,30 +59,29 @@ def ingest_report(gate: DataFrame, landed: DataFrame) -> DataFrame:
     A transaction adds to staging only in the first batch that holds it, so one pass over the landed ids
     gives the staged size after every batch. History has no batch date and sorts before all batches.
     """
-    by_transaction = (
+    first_batches = (
         clean_transactions(landed, carry=["batch_date"])
         .groupBy("transaction_id")
         .agg(F.expr("if(count(batch_date) = count(*), min(batch_date), null) as batch_date"))
     )
-    tallies = (
-        landed.selectExpr("batch_date", "1 as landed", "0 as staged")
-        .unionByName(by_transaction.selectExpr("batch_date", "0 as landed", "1 as staged"))
-        .unionByName(gate.selectExpr("*", "0 as landed", "0 as staged"), allowMissingColumns=True)
+    # Every batch gets a zero in both layers, so that one which landed nothing still shows their sizes.
+    growth = (
+        landed.selectExpr("batch_date", "'landing' as layer", "1 as added")
+        .unionByName(first_batches.selectExpr("batch_date", "'staged' as layer", "1 as added"))
+        .unionByName(gate.selectExpr("batch_date", "explode(array('landing', 'staged')) as layer", "0 as added"))
+        .groupBy("layer", "batch_date")
+        .agg(F.sum("added").alias("added"))
+        .withColumn("rows", F.sum("added").over(Window.partitionBy("layer").orderBy("batch_date")))
         .groupBy("batch_date")
-        .agg(
-            F.max("row_count").alias("delivered_rows"),
-            F.max("passed").alias("passed"),
-            F.sum("landed").alias("loaded_rows"),
-            F.sum("staged").alias("new_transactions"),
-        )
+        .pivot("layer", ["landing", "staged"])
+        .agg(F.max("added").alias("added"), F.max("rows").alias("rows"))
     )
-    one_row_per_day = Window.orderBy(F.asc_nulls_first("batch_date"))
-    return tallies.select(
+    return gate.join(growth, "batch_date").selectExpr(
         "batch_date",
-        "delivered_rows",
+        "row_count as delivered_rows",
         "passed",
-        "loaded_rows",
-        F.expr("if(passed, delivered_rows - loaded_rows, 0) as rejected_rows"),
-        F.sum("loaded_rows").over(one_row_per_day).alias("landing_rows"),
-        F.sum("new_transactions").over(one_row_per_day).alias("staged_rows"),
-    ).where(F.col("passed").isNotNull())
+        "landing_added as loaded_rows",
+        "if(passed, row_count - landing_added, 0) as rejected_rows",
+        "landing_rows",
+        "staged_rows",
+    )

@@ -11,8 +11,10 @@ from ledgerloom.domain import MIN_BATCH_ROWS
 from ledgerloom.functions.dates import since_epoch
 from ledgerloom.functions.numeric import or_zero
 from ledgerloom.marts.staging import CONTENT_COLUMNS, clean_transactions
+from ledgerloom.operators.joins import MAX_BROADCAST_FINGERPRINTS, broadcast_if_few, fingerprints, prefilter
 from ledgerloom.quality.rules import Rule, value_text
 from ledgerloom.quality.suite import AMOUNT_RULE, FLAG_RULES, REQUIRED_RULES, SEGMENT_RULE
+from ledgerloom.session import materialize
 from ledgerloom.sources.tables import literal_table
 
 
@@ -101,8 +103,11 @@ def revisions(landed: DataFrame) -> DataFrame:
     A transaction is ``ambiguous`` if its latest stamp carries several versions, so that staging had to
     choose by content: then the highest and the lowest version under that stamp differ.
     """
+    # Most transactions arrive once. Finding the others by their ids alone spares them the wide aggregates.
+    cleaned = clean_transactions(landed)
+    resent = materialize(repeated_values(fingerprints(cleaned, ["transaction_id"]), "fingerprint"))
     versions = (
-        clean_transactions(landed)
+        prefilter(cleaned, ["transaction_id"], broadcast_if_few(resent, resent.count(), MAX_BROADCAST_FINGERPRINTS))
         .groupBy("transaction_id", *CONTENT_COLUMNS)
         .agg(F.count("*").alias("rows"), F.min("ingested_at").alias("first"), F.max("ingested_at").alias("last"))
     )
@@ -113,15 +118,12 @@ def revisions(landed: DataFrame) -> DataFrame:
         F.expr(f"if(min({name}) <> max({name}) or count({name}) not in (0, count(*)), '{name}', null)")
         for name in CONTENT_COLUMNS
     ]
-    return (
-        versions.groupBy("transaction_id")
-        .agg(
-            F.sum("rows").alias("deliveries"),
-            F.count("*").alias("versions"),
-            F.concat_ws(",", *changed).alias("changed_columns"),
-            F.min("first").alias("first_ingested_at"),
-            F.max("last").alias("last_ingested_at"),
-            (highest_latest != lowest_latest).alias("ambiguous"),
-        )
-        .where("deliveries > 1")
+    audited = versions.groupBy("transaction_id").agg(
+        F.sum("rows").alias("deliveries"),
+        F.count("*").alias("versions"),
+        F.concat_ws(",", *changed).alias("changed_columns"),
+        F.min("first").alias("first_ingested_at"),
+        F.max("last").alias("last_ingested_at"),
+        (highest_latest != lowest_latest).alias("ambiguous"),
     )
+    return audited.where("deliveries > 1")

@@ -18,10 +18,21 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and all of its parent folders."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
+
+
 def subfolders_with(spark: SparkSession, path: str, marker: str) -> list[str]:
     """The sorted names of the folders directly under ``path`` that hold a file called ``marker``."""
-    file_system, pattern = _locate(spark, f"{path}/*/{marker}")
-    return sorted(found.getPath().getParent().getName() for found in file_system.globStatus(pattern) or ())
+    return [found.split("/")[-2] for found in matching(spark, f"{path}/*/{marker}")]
 
 
 def create_temporary(spark: SparkSession, path: str) -> None:

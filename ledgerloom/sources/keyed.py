@@ -1,4 +1,4 @@
-"""A Parquet table that can be updated by key without being rewritten."""
+"""A Parquet table that can be updated by key without being rewritten or shuffled."""
 
 from __future__ import annotations
 
@@ -8,22 +8,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from ledgerloom.operators.joins import join_on
 from ledgerloom.sources import folders
-from ledgerloom.sources.tables import empty_table
+from ledgerloom.sources.tables import empty_table, read_bucketed, store_bucketed
 
 # In a change set, +1 marks a row that enters the table and -1 a row that leaves it.
 SIGN = "change_sign"
-VERSION = "table_version"
+
+_VERSION = "table_version"
+_COMPLETE = "_COMMITTED"
 
 
 class KeyedTable:
-    """A full snapshot followed by numbered change sets, for one writer at a time.
+    """A snapshot, bucketed by its non-null ``keys``, followed by numbered change sets. One writer at a time.
 
-    Each write goes to a new folder that counts only once Spark has marked it successful, so a stopped
-    write leaves the previous version readable. A change set holds all old and all new rows of the keys it
-    touches, which also lets other tables follow this one. After ``compact_after`` change sets a new
-    snapshot keeps reads cheap. Nothing is ever deleted; expiring old folders is left to the storage.
+    Each write goes to a new folder that counts only once it is marked complete, so a stopped write leaves
+    the previous version readable. A change set holds all old and all new rows of the keys it touches, which
+    also lets other tables follow this one. After ``compact_after`` change sets a new snapshot keeps reads
+    cheap. Nothing is ever deleted; expiring old folders is left to the storage.
     """
 
     compact_after = 16
@@ -31,76 +32,79 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType) -> None:
         self.spark = spark
         self.path = path
-        self.keys = keys
+        self.keys = list(keys)
         self.schema = schema
 
-    def empty(self) -> DataFrame:
-        """A DataFrame with the table's columns and no rows."""
-        return empty_table(self.spark, self.schema)
-
     def version(self) -> int:
         """The number of the last complete write, or 0 if there is none."""
         return max(self._versions("snapshots") + self._versions("changes"), default=0)
 
     def read(self) -> DataFrame:
-        """The current rows. The snapshot is only filtered by the changed keys, never sorted."""
+        """The current rows."""
         snapshot, changes = self._current()
         if changes is not None:
-            untouched = join_on(snapshot, changes.select(*self.keys), self.keys, "left_anti")
-            snapshot = untouched.unionByName(self._surviving(changes))
+            snapshot = snapshot.join(changes, self.keys, "left_anti").unionByName(self._surviving(changes))
         return snapshot.select(*self.schema.names)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match a row of ``wanted`` in all of its columns."""
-        if not set(wanted.columns) <= set(self.keys):
-            return join_on(self.read(), wanted, wanted.columns, "left_semi")
+        """The current rows of the keys that occur in ``wanted``."""
         snapshot, changes = self._current()
-        stored = snapshot if changes is None else snapshot.unionByName(changes)
-        found = join_on(stored, wanted, wanted.columns, "left_semi")
-        return (found if changes is None else self._surviving(found)).select(*self.schema.names)
+        found = snapshot.join(wanted, self.keys, "left_semi")
+        if changes is not None:
+            found = self._surviving(found.unionByName(changes.join(wanted, self.keys, "left_semi")))
+        return found.select(*self.schema.names)
 
     def changes(self, after: int) -> DataFrame:
         """The signed rows of all change sets later than version ``after``."""
-        return self._load("changes", [v for v in self._versions("changes") if v > after]).drop(VERSION)
+        return self._change_sets([v for v in self._versions("changes") if v > after]).drop(_VERSION)
 
     def write(self, rows: DataFrame, version: int | None = None) -> None:
         """Store ``rows`` as the whole table, under ``version`` or else the next number."""
-        self._save("snapshots", rows.select(*self.schema.names), version or self.version() + 1)
+        folder = self._folder("snapshots", version or self.version() + 1)
+        store_bucketed(self._typed(rows), folder, self.keys)
+        folders.touch(self.spark, f"{folder}/{_COMPLETE}")
 
     def apply(self, changes: DataFrame, version: int | None = None) -> None:
         """Store a set of signed rows, under ``version`` or else the next number."""
         version = version or self.version() + 1
-        self._save("changes", changes.select(*self.schema.names, SIGN), version)
-        last_snapshot = max(self._versions("snapshots"), default=0)
-        if sum(v > last_snapshot for v in self._versions("changes")) >= self.compact_after:
+        folder = self._folder("changes", version)
+        self._typed(changes, SIGN).write.mode("overwrite").parquet(folder)
+        folders.touch(self.spark, f"{folder}/{_COMPLETE}")
+        if len(self._pending()) >= self.compact_after:
             self.write(self.read(), version)
 
     def _current(self) -> tuple[DataFrame, DataFrame | None]:
-        """The last snapshot, and the change sets since then if there are any."""
-        snapshots = self._versions("snapshots")[-1:]
-        pending = [v for v in self._versions("changes") if v > max(snapshots, default=0)]
-        snapshot = self._load("snapshots", snapshots).withColumn(SIGN, F.lit(1))
-        return snapshot, self._load("changes", pending) if pending else None
+        """The last snapshot in the form of a change set, and the change sets since then if there are any."""
+        snapshots, pending = self._versions("snapshots"), self._pending()
+        if snapshots:
+            rows = read_bucketed(self.spark, self._folder("snapshots", snapshots[-1]), self.schema, self.keys)
+        else:
+            rows = empty_table(self.spark, self.schema)
+        snapshot = rows.withColumns({SIGN: F.lit(1), _VERSION: F.lit(0)})
+        return snapshot, self._change_sets(pending) if pending else None
 
     def _surviving(self, rows: DataFrame) -> DataFrame:
         """For each key, the rows that entered in the last version that touched it."""
-        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(VERSION)))
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
         return rows.withColumn("_age", age).where(f"_age = 1 and {SIGN} > 0").drop("_age")
 
-    def _versions(self, kind: str) -> list[int]:
-        names = folders.subfolders_with(self.spark, f"{self.path}/{kind}", "_SUCCESS")
-        return sorted(int(name.removeprefix(f"{VERSION}=")) for name in names)
+    def _change_sets(self, versions: Sequence[int]) -> DataFrame:
+        schema = StructType([*self.schema, StructField(SIGN, IntegerType()), StructField(_VERSION, IntegerType())])
+        if not versions:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/changes")
+        return reader.parquet(*[self._folder("changes", version) for version in versions])
+
+    def _pending(self) -> list[int]:
+        last_snapshot = max(self._versions("snapshots"), default=0)
+        return [version for version in self._versions("changes") if version > last_snapshot]
 
-    def _load(self, kind: str, versions: Sequence[int]) -> DataFrame:
-        bookkeeping = [StructField(SIGN, IntegerType()), StructField(VERSION, IntegerType())]
-        reader = self.spark.read.schema(StructType([*self.schema, *bookkeeping]))
-        if versions:
-            reader = reader.option("basePath", f"{self.path}/{kind}")
-        return reader.parquet(*[self._folder(kind, version) for version in versions])
+    def _versions(self, kind: str) -> list[int]:
+        names = folders.subfolders_with(self.spark, f"{self.path}/{kind}", _COMPLETE)
+        return sorted(int(name.removeprefix(f"{_VERSION}=")) for name in names)
 
-    def _save(self, kind: str, rows: DataFrame, version: int) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(self._folder(kind, version))
+    def _typed(self, rows: DataFrame, *carry: str) -> DataFrame:
+        return rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema], *carry)
 
     def _folder(self, kind: str, version: int) -> str:
-        return f"{self.path}/{kind}/{VERSION}={version}"
+        return f"{self.path}/{kind}/{_VERSION}={version}"

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from ledgerloom.sources import folders
 from ledgerloom.sources.schemas import TABLES, require_columns
 
+_BUCKET_COUNT = "_BUCKETS_"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the input table ``name`` lies in a data folder. It may be one file or a folder of them."""
@@ -54,6 +59,31 @@ def store_partitions(frame: DataFrame, path: str, partition_column: str) -> Data
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
+def store_bucketed(frame: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Replace the content of a folder with ``frame``, in one sorted bucket per shuffle partition."""
+    spark = frame.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = frame.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    with _catalog_entry(spark) as name:
+        writer.saveAsTable(name, format="parquet", mode="overwrite", path=folders.absolute(spark, path))
+    folders.touch(spark, f"{path}/{_BUCKET_COUNT}{buckets}")
+
+
+def read_bucketed(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
+    """A folder of ``store_bucketed``, which a join on ``keys`` then reads without shuffling it."""
+    (marker,) = folders.matching(spark, f"{path}/{_BUCKET_COUNT}*")
+    layout = f"CLUSTERED BY ({', '.join(keys)}) INTO {marker.rpartition(_BUCKET_COUNT)[2]} BUCKETS"
+    with _catalog_entry(spark) as name:
+        columns = schema.toNullable().toDDL()
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {sql_location(spark, path)}")
+        return spark.table(name)
+
+
+def sql_location(spark: SparkSession, path: str) -> str:
+    """A path as a SQL string. It is made absolute, since the catalog would look for it under its own root."""
+    return "'" + folders.absolute(spark, path).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of configuration as a DataFrame that needs no Python worker to be read."""
     declared = StructType.fromDDL(schema)
@@ -64,3 +94,13 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame with the given columns and no rows."""
     return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+
+
+@contextmanager
+def _catalog_entry(spark: SparkSession) -> Iterator[str]:
+    """A new name for an external table. Spark knows buckets only through its catalog; the files outlive it."""
+    name = f"bucketed_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

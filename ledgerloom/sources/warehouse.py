@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.session import scratch_folder
+from ledgerloom.sources import folders
+from ledgerloom.sources.tables import sql_location
 
 
 @dataclass(frozen=True)
@@ -24,9 +26,8 @@ class Warehouse:
 
     def publish_table(self, name: str, frame: DataFrame) -> DataFrame:
         """Replace the last build of a mart in full and return the new one, read back."""
-        location = f"{self.root}/marts"
-        escaped = location.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{escaped}'")
+        location = folders.absolute(self.spark, f"{self.root}/marts")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {sql_location(self.spark, location)}")
         writer = frame.write.format("parquet").mode("overwrite").option("path", f"{location}/{name}")
         writer.saveAsTable(f"`{self.database}`.`{name}`")
         return self.table(name)

@@ -34,6 +34,11 @@ def hypothesis_test_battery(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.results.where("status = 'ok'").select("test", "value_column", "group_column", *FINDINGS)
 
 
+def hypothesis_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five standard tests in full, with each table's shape or the descriptives of both groups."""
+    return run_battery(read_staged(spark, data_dir)).report()
+
+
 def configured_test_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tests of the hand-kept analysis plan, with those that cannot run marked as skipped."""
     plan = read_plan(read_table(spark, data_dir, "analysis_plan"))

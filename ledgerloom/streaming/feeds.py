@@ -9,10 +9,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerloom.sources.tables import read_parquet, store
+from ledgerloom.sources import folders
+from ledgerloom.sources.tables import read_parquet
 
 INCREMENTS = 3
 
+_SPOOLED = "_SPOOLED"
+
 
 def watch(spark: SparkSession, folder: str, schema: StructType, files_per_increment: int | None = None) -> DataFrame:
     """The files that are in a folder or arrive in it later, as a stream with a declared schema."""
@@ -25,11 +28,16 @@ def watch(spark: SparkSession, folder: str, schema: StructType, files_per_increm
 def replay(spark: SparkSession, path: str, schema: StructType, spool: str, increments: int = INCREMENTS) -> DataFrame:
     """A stored table as a stream of several increments, for backfilling a streaming job.
 
-    A table with enough files is streamed where it lies. One with fewer is first cut up into ``spool``.
+    A table with enough files is streamed where it lies. One with fewer is cut up into ``spool``, only once,
+    so that a resumed job sees the same files again.
     """
     table = read_parquet(spark, path, schema)
     if len(table.inputFiles()) < increments:
-        table, path = store(table.repartition(increments), spool), spool
+        if not folders.exists(spark, f"{spool}/{_SPOOLED}"):
+            rows_per_file = math.ceil(table.count() / increments)
+            table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(spool)
+            folders.touch(spark, f"{spool}/{_SPOOLED}")
+        table, path = spark.read.schema(schema).parquet(spool), spool
     return watch(spark, path, schema, math.ceil(len(table.inputFiles()) / increments))
 
 

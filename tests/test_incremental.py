@@ -43,7 +43,9 @@ def test_merging_in_parts_equals_a_rebuild_through_compaction_and_missed_refresh
     assert customers.changes(after=settled).isEmpty()
 
 
-def test_a_correction_can_move_a_transaction_and_delete_its_customer(spark, staged, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", [0, 10])
+def test_a_correction_can_move_a_transaction_and_delete_its_customer(spark, staged, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("ledgerloom.operators.merge.MAX_BROADCAST_FINGERPRINTS", broadcast_limit)
     customers = CustomerTable(staged, str(tmp_path / "customers"))
     staged.merge(frame(spark, [transaction("t1", "old"), transaction("t2", "same")], LANDED))
     customers.refresh()

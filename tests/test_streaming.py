@@ -36,10 +36,12 @@ class StoppingRun(StreamRun):
     ],
 )
 def test_a_restarted_stream_neither_loses_nor_doubles_rows(spark, awkward_dir, tmp_path, name, table, job):
-    stream = replay(spark, table_path(awkward_dir, table), TABLES[table], str(tmp_path / "spool"))
+    def stream():
+        return replay(spark, table_path(awkward_dir, table), TABLES[table], str(tmp_path / "spool"))
+
     with pytest.raises(StreamingQueryException, match="stopped on purpose"):
-        job(stream, StoppingRun(str(tmp_path)))
-    assert_same_rows(job(stream, StreamRun(str(tmp_path))), sql_result(awkward_dir, name))
+        job(stream(), StoppingRun(str(tmp_path)))
+    assert_same_rows(job(stream(), StreamRun(str(tmp_path))), sql_result(awkward_dir, name))
     if name == "stream_landing":
         quarantined = spark.read.parquet(str(tmp_path / "landing_quarantine")).drop("increment")
         assert_same_rows(quarantined, sql_result(awkward_dir, "landing_rejects"))
