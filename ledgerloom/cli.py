@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import argparse
 import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -29,7 +28,7 @@ from ledgerloom.session import build_session
 from ledgerloom.sources.landing import LandingTable
 from ledgerloom.sources.schemas import ESTIMATES, INCOMING, LANDED, READINGS
 from ledgerloom.sources.synthetic import synthetic_transactions
-from ledgerloom.sources.tables import read_parquet, store
+from ledgerloom.sources.tables import read_parquet
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.stats.battery import run_battery
 from ledgerloom.stats.results import ALPHA
@@ -98,7 +97,7 @@ def _analyse(spark: SparkSession, args: Namespace) -> None:
 
 def _forecast(spark: SparkSession, args: Namespace) -> None:
     """Forecast every series with the blend of both models."""
-    store(_ensemble(args).forecast(_series(spark, args), args.horizon, args.freq), args.out)
+    _ensemble(args).forecast(_series(spark, args), args.horizon, args.freq).write.parquet(args.out)
 
 
 def _backtest(spark: SparkSession, args: Namespace) -> None:
@@ -116,7 +115,10 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a data folder."""
     result = catalog.queries()[args.name](spark, args.data_dir)
-    (store(result, args.out) if args.out else result).show(ROWS_SHOWN)
+    if args.out:
+        result.write.parquet(args.out)
+    else:
+        result.show(ROWS_SHOWN)
 
 
 def _landing(spark: SparkSession, args: Namespace) -> LandingTable:
@@ -148,7 +150,7 @@ def _parser() -> ArgumentParser:
     warehouse.add_argument("--database", default=Warehouse.database, help="catalog database of the marts")
     strict.add_argument("--strict", action="store_true", help="fail instead of warning")
     series.add_argument("--readings", required=True, help="Parquet files of the series")
-    series.add_argument("--out", required=True, help="folder for the results")
+    series.add_argument("--out", required=True, help="a new folder for the results")
     series.add_argument("--keys", nargs="*", default=SERIES_KEYS, help="columns that tell series apart")
     series.add_argument("--time", default="ds", help="the time column")
     series.add_argument("--value", default="y", help="the column to forecast")
@@ -190,9 +192,9 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--estimates", help="Parquet files of the planners' estimates, for alerts")
 
     query = add(_query)
-    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.formatter_class = RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name}: {run.__doc__.splitlines()[0]}" for name, run in catalog.queries().items())
     query.add_argument("name", choices=catalog.queries(), metavar="name", help="one of those listed below")
     query.add_argument("data_dir", help="folder that holds each input table as NAME.parquet")
-    query.add_argument("--out", help="folder for the whole result")
+    query.add_argument("--out", help="a new folder for the whole result")
     return parser

@@ -23,7 +23,7 @@ from ledgerloom.forecasting.histories import Histories, as_arrays
 from ledgerloom.forecasting.series import SeriesSet
 from ledgerloom.forecasting.time_axis import with_future
 from ledgerloom.functions.dates import in_days, since_epoch
-from ledgerloom.functions.numeric import finite_or_null
+from ledgerloom.functions.numeric import finite_or_null, number_array
 
 AUTO = "auto"
 CHANGEPOINT_PRIOR_SCALE = 0.05
@@ -82,8 +82,8 @@ def with_additive(histories: Histories, options: AdditiveOptions, each_scale: Se
     for name, (period, order, min_span, max_gap) in CYCLES.items():
         choice = getattr(options, name)
         in_use[name] = (span >= min_span) & (gap < max_gap) if isinstance(choice, str) else F.lit(choice)
-        listed = ", ".join(f"{k / period!r}d" for k in range(1, order + 1))
-        harmonics.append(F.expr(f"if({name}, array({listed}), array())"))
+        frequencies = number_array((k / period for k in range(1, order + 1)), "double")
+        harmonics.append(F.when(F.col(name), frequencies).otherwise(F.array()))
 
     ends = _day("first_ds").alias("first_day"), _day("last_ds").alias("last_day")
     layout = F.struct(*ends, "y_scale", "changepoint_days", "frequencies")
@@ -99,7 +99,7 @@ def with_additive(histories: Histories, options: AdditiveOptions, each_scale: Se
         histories.with_columns(**in_use)
         .with_columns(frequencies=F.concat(*harmonics))
         .with_columns(_layout=layout)
-        .with_block_sums("_moments", block_moments, needs=["_layout"])
+        .with_block_sums("_moments", block_moments, needs="_layout")
         .with_columns(changepoint_prior_scale=scale)
         .with_columns(additive=fit)
     )

@@ -31,12 +31,6 @@ AR_ORDERS, DIFFERENCES, MA_ORDERS = (0, 1, 2), (0, 1), (0, 1, 2)
 FALLBACK_ORDER = (1, 1, 1)
 
 MIN_VARIANCE = 1e-12
-MAX_ROOT = 0.9999
-
-# For a series in blocks, MA roots are held so far inside the unit circle that a shock has faded to
-# FORGOTTEN after this many observations. Products of values further apart then need not be summed.
-MEMORY = 4096
-FORGOTTEN = 1e-13
 
 # Observations fitted side by side, which keeps the working arrays small.
 BATCH_OBSERVATIONS = 65_536
@@ -66,7 +60,7 @@ def with_arima(histories: Histories, order: Order | Column | None = None) -> His
     ``order`` may be a column of p, d and q; none or null asks for the search. A failed fit has null
     coefficients. Ties in AIC go to the lowest order.
     """
-    memory = F.lit(min(MEMORY, histories.block_rows // 2))
+    memory = F.lit(histories.lead_in // 2)
     block_sums = F.arrow_udf(_block_sums, "array<double>")("_order", "values_before", "values", memory)
     fits = F.arrow_udf(_fit, from_arrow_type(_CANDIDATES))("_order", "n_obs", "values", "_lagged", memory)
     scored = f"""transform(_fits, c -> struct(
@@ -79,7 +73,7 @@ def with_arima(histories: Histories, order: Order | Column | None = None) -> His
         candidates[0])"""
     return (
         histories.with_columns(_order=_order_column(order))
-        .with_block_sums("_lagged", block_sums, needs=["_order"])
+        .with_block_sums("_lagged", block_sums, needs="_order")
         .with_columns(_fits=fits)
         .with_columns(candidates=F.expr(scored))
         .with_columns(arima=F.expr(chosen))
@@ -126,20 +120,26 @@ class _Family(NamedTuple):
     ma_orders: tuple[int, ...]
     start: int
 
+    def is_determined_by(self, observations: int) -> bool:
+        """Whether that many observations leave at least one residual for each coefficient."""
+        return observations - self.start >= max(self.p + max(self.ma_orders), 1)
+
+    def columns(self, y: np.ndarray) -> np.ndarray:
+        return kernel.regression_columns(y, self.p, self.d, self.start)
 
-class _Problem(NamedTuple):
-    """One family of candidates for the series in one row of a batch."""
 
-    row: int
-    family: _Family
-    n_residuals: int
-    values: np.ndarray
+class _Problem:
+    """One family of candidates for one series. Its ``fits`` count as failed until they are filled in."""
 
-    def columns(self) -> np.ndarray:
-        return kernel.regression_columns(self.values, self.family.p, self.family.d, self.family.start)
+    def __init__(self, family: _Family, n_obs: int, values: np.ndarray) -> None:
+        self.family = family
+        self.values = values
+        self.n_residuals = max(n_obs - family.start, 0)
+        self.fits = [{"p": family.p, "d": family.d, "q": q, "n_residuals": self.n_residuals} for q in family.ma_orders]
 
-    def unfitted(self, q: int) -> dict:
-        return {"p": self.family.p, "d": self.family.d, "q": q, "n_residuals": self.n_residuals}
+    def padded_length(self) -> int:
+        """A power of two that depends on this series alone, so that its arithmetic does not vary with the batch."""
+        return max(1 << (self.n_residuals - 1).bit_length(), 128)
 
 
 def _families(order: dict | None) -> list[_Family]:
@@ -150,69 +150,57 @@ def _families(order: dict | None) -> list[_Family]:
     return [_Family(p, d, tuple(q for q in MA_ORDERS if p or q), start) for p in AR_ORDERS for d in DIFFERENCES]
 
 
-def _is_determined(family: _Family, observations: int) -> bool:
-    return observations - family.start >= max(family.p + max(family.ma_orders), 1)
-
-
 def _block_sums(orders: pa.Array, before: pa.Array, values: pa.Array, memory: pa.Array) -> pa.Array:
     """For each block, the lagged sums of all its families, end to end."""
     sums = []
     for order, lead_in, own, lags in zip(orders.to_pylist(), as_arrays(before), as_arrays(values), memory.to_pylist()):
-        y = own if lead_in is None else np.concatenate([lead_in[-2 * lags :], own])
-        families = [family for family in _families(order) if _is_determined(family, lags)]
-        parts = [kernel.lagged_sums(kernel.regression_columns(y, f.p, f.d, f.start), len(own), lags) for f in families]
+        y = np.concatenate([lead_in, own])
+        families = [family for family in _families(order) if family.is_determined_by(lags)]
+        parts = [kernel.lagged_sums(family.columns(y), len(own), lags) for family in families]
         sums.append(np.concatenate([np.empty(0), *map(np.ravel, parts)]))
     return pa.array(sums, pa.list_(pa.float64()))
 
 
 def _fit(orders: pa.Array, n_obs: pa.Array, values: pa.Array, lagged: pa.Array, memory: pa.Array) -> pa.Array:
     """Fit all candidates of a batch of series. Problems of the same shape are solved side by side."""
-    fits: list[tuple[_Problem, dict]] = []
-    alike = defaultdict(list)
+    rows: list[list[_Problem]] = []
+    alike: dict[tuple, list[_Problem]] = defaultdict(list)
     series = zip(orders.to_pylist(), n_obs.to_pylist(), as_arrays(values), as_arrays(lagged), memory.to_pylist())
+    for order, count, y, sums, lags in series:
+        rows.append([_Problem(family, count, y) for family in _families(order)])
+        for problem in rows[-1]:
+            family, width = problem.family, problem.family.p + 1
+            if sums is None and family.is_determined_by(count):
+                alike[width, problem.padded_length(), family.ma_orders].append(problem)
+            elif sums is not None and family.is_determined_by(lags):
+                own, sums = np.split(sums, [width * width * lags])
+                _solve([problem], family.columns(y)[None], own.reshape(width, width, lags))
+
+    for (width, length, _), problems in alike.items():
+        size = max(BATCH_OBSERVATIONS // length, 1)
+        for batch in (problems[start : start + size] for start in range(0, len(problems), size)):
+            columns = np.zeros((len(batch), width, length))
+            for padded, problem in zip(columns, batch):
+                padded[:, -problem.n_residuals :] = problem.family.columns(problem.values)
+            _solve(batch, columns)
+    return pa.array([[fit for problem in row for fit in problem.fits] for row in rows], _CANDIDATES)
+
+
+def _solve(problems: list[_Problem], columns: np.ndarray, sums: np.ndarray | None = None) -> None:
+    """Fill in those ``fits`` of the problems that come out finite."""
     with np.errstate(all="ignore"):
-        for row, (order, count, y, sums, lags) in enumerate(series):
-            for family in _families(order):
-                problem, width = _Problem(row, family, max(count - family.start, 0), y), family.p + 1
-                if not _is_determined(family, count if sums is None else lags):
-                    fits += [(problem, problem.unfitted(q)) for q in family.ma_orders]
-                elif sums is None:
-                    alike[family.p, family.ma_orders, max(1 << (problem.n_residuals - 1).bit_length(), 128)].append(problem)
-                else:
-                    own, sums = np.split(sums, [width * width * lags])
-                    columns = problem.columns()
-                    products = kernel.summed_products(own.reshape(width, width, lags), columns)
-                    fits += _solve([problem], columns[None], products, FORGOTTEN ** (1 / lags))
-
-        for (p, _, length), problems in alike.items():
-            size = max(BATCH_OBSERVATIONS // length, 1)
-            for batch in (problems[i : i + size] for i in range(0, len(problems), size)):
-                columns = np.zeros((len(batch), p + 1, length))
-                for padded, problem in zip(columns, batch):
-                    padded[:, -problem.n_residuals :] = problem.columns()
-                fits += _solve(batch, columns, kernel.direct_products(columns), MAX_ROOT)
-
-    candidates = [[] for _ in orders]
-    for problem, fit in sorted(fits, key=lambda found: (found[1]["p"], found[1]["d"], found[1]["q"])):
-        candidates[problem.row].append(fit)
-    return pa.array(candidates, _CANDIDATES)
-
-
-def _solve(
-    problems: list[_Problem], columns: np.ndarray, products: kernel.Products, max_root: float
-) -> Iterator[tuple[_Problem, dict]]:
-    for ar, ma, errors, last_residuals in kernel.fit_orders(columns, products, problems[0].family.ma_orders, max_root):
-        for index, problem in enumerate(problems):
-            fit = problem.unfitted(ma.shape[1])
+        solutions = list(kernel.fit_orders(columns, problems[0].family.ma_orders, sums))
+    for index, problem in enumerate(problems):
+        last_values = problem.values[len(problem.values) - problem.family.p - problem.family.d :].tolist()
+        for fit, (ar, ma, errors, last_residuals) in zip(problem.fits, solutions):
             if math.isfinite(errors[index]):
-                fit |= {
-                    "sigma2": errors[index] / problem.n_residuals,
-                    "ar": ar[index].tolist(),
-                    "ma": ma[index].tolist(),
-                    "last_values": problem.values[len(problem.values) - fit["p"] - fit["d"] :].tolist(),
-                    "last_residuals": last_residuals[index].tolist(),
-                }
-            yield problem, fit
+                fit.update(
+                    sigma2=errors[index] / problem.n_residuals,
+                    ar=ar[index].tolist(),
+                    ma=ma[index].tolist(),
+                    last_values=last_values,
+                    last_residuals=last_residuals[index].tolist(),
+                )
 
 
 def _paths(models: pa.Array, periods: pa.Array) -> pa.Array:

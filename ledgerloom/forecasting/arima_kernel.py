@@ -14,6 +14,12 @@ import numpy as np
 # Maps moving-average coefficients (series, trials, q) and the numbers of those series to inner products.
 Products = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
+# The largest size allowed for an inverse root of the MA polynomial. For a series given by its lagged sums
+# it is lower: a shock must fade to FORGOTTEN within the lags that were summed.
+MAX_ROOT = 0.9999
+FORGOTTEN = 1e-13
+
+# The search, in angles: it stops at a relative gain below TOLERANCE and takes slopes over PROBE.
 MAX_ITERATIONS = 60
 TOLERANCE = 1e-6
 PROBE = 2e-4
@@ -36,7 +42,48 @@ def regression_columns(y: np.ndarray, p: int, d: int, start: int) -> np.ndarray:
     return np.where(np.abs(columns) < 4e-15 * np.abs(y).max(), 0.0, columns)
 
 
-def autoregression(weights: np.ndarray) -> np.ndarray:
+def lagged_sums(columns: np.ndarray, own_rows: int, memory: int) -> np.ndarray:
+    """The sums of x_i(t) x_j(t - lag) over the last ``own_rows`` times, for each lag below ``memory``."""
+    size = 1 << (columns.shape[-1] + memory).bit_length()
+    own = np.where(np.arange(columns.shape[-1])[::-1] < own_rows, columns, 0.0)
+    spectrum = np.fft.rfft(own, size)[..., :, None, :] * np.fft.rfft(columns, size).conj()[..., None, :, :]
+    return np.fft.irfft(spectrum, size)[..., :memory]
+
+
+def fit_orders(
+    columns: np.ndarray, ma_orders: Sequence[int], sums: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each MA order in turn, every series' AR and MA coefficients, squared error and last residuals.
+
+    ``columns`` (series, columns, time) holds whole series behind leading zeros or, if its ``lagged_sums`` are
+    given, the final stretch of one. Each order starts where the one before ended, so it never fits worse.
+    """
+    if sums is None:
+        products, max_root = _direct_products(columns), MAX_ROOT
+    else:
+        products, max_root = _summed_products(sums, columns[0]), FORGOTTEN ** (1 / sums.shape[-1])
+
+    angles, previous = np.zeros((len(columns), max(ma_orders))), None
+    for q in ma_orders:
+        angles[:, :q] = _best_angles(products, angles[:, :q], max_root)
+        ma = _invertible_ma(angles, max_root)
+        weights, errors = _regress(products(ma[:, None, :q], np.arange(len(columns)))[:, 0])
+        unexplained = columns[:, -1:] - (weights[:, :, None] * columns[:, :-1]).sum(axis=1, keepdims=True)
+        residuals = _unwind(unexplained, ma[:, :q])[:, 0]
+        if sums is None:
+            errors = np.square(residuals).sum(axis=1)
+
+        # Where a series is fitted exactly, further terms only chase rounding error.
+        fit = (weights, ma, errors, residuals)
+        if previous is not None:
+            worse = errors > previous[2]
+            for new, old in zip(fit, previous):
+                new[worse] = old[worse]
+        previous = fit
+        yield _autoregression(weights), ma[:, :q], errors, residuals[:, residuals.shape[1] - q :]
+
+
+def _autoregression(weights: np.ndarray) -> np.ndarray:
     """The usual AR coefficients for weights of ``regression_columns``."""
     ar = weights.copy()
     ar[..., :1] += 1
@@ -45,7 +92,7 @@ def autoregression(weights: np.ndarray) -> np.ndarray:
     return ar
 
 
-def unwind(x: np.ndarray, ma: np.ndarray) -> np.ndarray:
+def _unwind(x: np.ndarray, ma: np.ndarray) -> np.ndarray:
     """Solve e(t) + ma1 e(t-1) + ... = x(t) from rest, for ``x`` (..., columns, time) and ``ma`` (..., q).
 
     Time is cut into chunks that are filtered by one matrix product; a doubling scan then carries each
@@ -75,24 +122,16 @@ def unwind(x: np.ndarray, ma: np.ndarray) -> np.ndarray:
     return (inputs @ response[..., q:]).reshape(*ends.shape[:-2], -1)[..., -length:]
 
 
-def direct_products(columns: np.ndarray) -> Products:
+def _direct_products(columns: np.ndarray) -> Products:
     """Inner products for series that are at hand, as ``columns`` (series, columns, time) with leading zeros."""
 
     def products(ma: np.ndarray, series: np.ndarray) -> np.ndarray:
-        return _inner_products(unwind(columns[series, None], ma))
+        return _inner_products(_unwind(columns[series, None], ma))
 
     return products
 
 
-def lagged_sums(columns: np.ndarray, own_rows: int, memory: int) -> np.ndarray:
-    """The sums of x_i(t) x_j(t - lag) over the last ``own_rows`` times, for each lag below ``memory``."""
-    size = 1 << (columns.shape[-1] + memory).bit_length()
-    own = np.where(np.arange(columns.shape[-1])[::-1] < own_rows, columns, 0.0)
-    spectrum = np.fft.rfft(own, size)[..., :, None, :] * np.fft.rfft(columns, size).conj()[..., None, :, :]
-    return np.fft.irfft(spectrum, size)[..., :memory]
-
-
-def summed_products(sums: np.ndarray, last_columns: np.ndarray) -> Products:
+def _summed_products(sums: np.ndarray, last_columns: np.ndarray) -> Products:
     """Inner products for one series of any length, from its ``lagged_sums`` and its final stretch.
 
     The sums give the products over all time; what the filter would still emit after the end is taken off.
@@ -101,17 +140,17 @@ def summed_products(sums: np.ndarray, last_columns: np.ndarray) -> Products:
     running_out = np.pad(last_columns[:, -memory:], [(0, 0), (0, memory)])
 
     def products(ma: np.ndarray, _: np.ndarray) -> np.ndarray:
-        overlap = lagged_sums(unwind(np.eye(1, memory), ma), memory, memory)[..., 0, 0, :]
+        overlap = lagged_sums(_unwind(np.eye(1, memory), ma), memory, memory)[..., 0, 0, :]
         overlap[..., 0] /= 2
         half = np.einsum("...k,ijk->...ij", overlap, sums)
-        after_end = unwind(running_out, ma)[..., -memory:]
+        after_end = _unwind(running_out, ma)[..., -memory:]
         total = half + half.swapaxes(-1, -2) - _inner_products(after_end)
-        return np.broadcast_to(total, (*ma.shape[:-1], *sums.shape[:2]))
+        return total.reshape(*ma.shape[:-1], *sums.shape[:2])
 
     return products
 
 
-def regress(products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _regress(products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Least-squares weights and the residual sum of squares. A redundant regressor gets weight 0."""
     reduced = products
     for k in range(products.shape[-1] - 1):
@@ -122,7 +161,7 @@ def regress(products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return reduced[..., :-1, -1], np.maximum(reduced[..., -1, -1], 0.0)
 
 
-def invertible_ma(angles: np.ndarray, max_root: float) -> np.ndarray:
+def _invertible_ma(angles: np.ndarray, max_root: float) -> np.ndarray:
     """MA coefficients whose reflection coefficients are the sines of ``angles``, so any angles are allowed."""
     ma = np.sin(angles)
     for k in range(1, ma.shape[-1]):
@@ -130,23 +169,7 @@ def invertible_ma(angles: np.ndarray, max_root: float) -> np.ndarray:
     return ma * max_root ** np.arange(1, ma.shape[-1] + 1)
 
 
-def fit_orders(
-    columns: np.ndarray, products: Products, ma_orders: Sequence[int], max_root: float
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each MA order in turn, every series' AR and MA coefficients, squared error and last residuals.
-
-    An order starts where the one before it ended, so more terms never fit worse.
-    """
-    angles = np.zeros((len(columns), 0))
-    for q in ma_orders:
-        angles = best_angles(products, np.pad(angles, [(0, 0), (0, q - angles.shape[1])]), max_root)
-        ma = invertible_ma(angles, max_root)
-        weights, errors = regress(products(ma[:, None], np.arange(len(columns)))[:, 0])
-        unexplained = columns[:, -1:] - (weights[:, :, None] * columns[:, :-1]).sum(axis=1, keepdims=True)
-        yield autoregression(weights), ma, errors, unwind(unexplained, ma)[:, 0, columns.shape[2] - q :]
-
-
-def best_angles(products: Products, start: np.ndarray, max_root: float) -> np.ndarray:
+def _best_angles(products: Products, start: np.ndarray, max_root: float) -> np.ndarray:
     """Descend from ``start`` (series, q) to a minimum of the residual sum of squares.
 
     Shallow minima are common at the edge of invertibility, so the search goes on from further inside for
@@ -159,7 +182,7 @@ def best_angles(products: Products, start: np.ndarray, max_root: float) -> np.nd
     angles = _descend(products, start, everyone, max_root)
     shrinkage = 1 - np.vstack([np.zeros(q), *(share * np.eye(q) for share in RETREATS)])
     inside = np.arcsin(np.sin(angles)[:, None] * shrinkage)
-    choice = regress(products(invertible_ma(inside, max_root), everyone))[1].argmin(axis=1)
+    choice = _regress(products(_invertible_ma(inside, max_root), everyone))[1].argmin(axis=1)
     return _descend(products, inside[everyone, choice], np.flatnonzero(choice), max_root)
 
 
@@ -179,7 +202,7 @@ def _descend(products: Products, start: np.ndarray, active: np.ndarray, max_root
         if not active.size:
             break
         trial = angles[active] + step[active]
-        _, errors = regress(products(invertible_ma(trial[:, None] + probes, max_root), active))
+        _, errors = _regress(products(_invertible_ma(trial[:, None] + probes, max_root), active))
         better = errors[:, 0] < lowest[active]
         taken = np.linalg.norm(step[active], axis=1)
         radius[active] = np.where(better, np.clip(2 * taken, radius[active], MAX_STEP), taken / 4)

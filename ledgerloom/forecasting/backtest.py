@@ -38,7 +38,8 @@ class Forecaster:
     @classmethod
     def first_order(cls) -> Forecaster:
         """ARIMA(1,1,0)."""
-        return cls(lambda series, horizon: predict_first_order(fit_first_order(series), horizon), {"mape": "arima_forecast"})
+        scores = {"mape": "arima_forecast"}
+        return cls(lambda series, horizon: predict_first_order(fit_first_order(series), horizon), scores)
 
 
 @dataclass(frozen=True)
@@ -87,9 +88,8 @@ class Backtest:
             self.forecasts(series, forecaster.forecast)
             .groupBy(*series.keys, "fold", "train_size")
             .agg(F.lit(self.horizon).alias("test_size"), *errors)
-            .withColumns(
-                {"status": accuracy.fold_status(threshold), "mean_mape": F.when(all_defined, F.avg("mape").over(all_folds))}
-            )
+            .withColumn("status", accuracy.fold_status(threshold))
+            .withColumn("mean_mape", F.when(all_defined, F.avg("mape").over(all_folds)))
         )
         return self._reported(series, scores)
 
@@ -109,10 +109,11 @@ class Backtest:
         scores = store(self.run(series, forecaster, threshold), f"{folder}/folds")
         if scores.isEmpty():
             raise AccuracyGateError("There are no fold results to gate: every series is too short")
-        records = join_on(series.sizes("n_points"), accuracy.fold_mapes(scores, series.keys, "fold"), series.keys, "left")
-        records = records.withColumn("fold_mapes", F.coalesce("fold_mapes", F.array()))
+        errors = accuracy.fold_mapes(scores, series.keys, "fold")
+        records = join_on(series.sizes("n_points"), errors, series.keys, "left")
+        gated = accuracy.with_gate(records.withColumn("fold_mapes", F.coalesce("fold_mapes", F.array())), threshold)
         verdict = "case when n_folds = 0 then 'TOO_SHORT' when size(failing_folds) > 0 then 'FAIL' else 'PASS' end"
-        verdicts = store(accuracy.with_gate(records, threshold).withColumn("verdict", F.expr(verdict)), f"{folder}/verdicts")
+        verdicts = store(gated.withColumn("verdict", F.expr(verdict)), f"{folder}/verdicts")
         accuracy.enforce_gate(verdicts, series.keys, strict)
         return verdicts
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -14,7 +13,7 @@ from ledgerloom.forecasting.series import SeriesSet
 from ledgerloom.forecasting.time_axis import spaced_observations, summarise_axes
 from ledgerloom.functions.dates import in_days, since_epoch
 from ledgerloom.functions.numeric import quotient
-from ledgerloom.operators.joins import join_on, salted_join
+from ledgerloom.operators.joins import join_on
 from ledgerloom.session import materialize
 
 MIN_OBSERVATIONS = 10
@@ -23,22 +22,24 @@ MIN_OBSERVATIONS = 10
 MAX_CHANGEPOINTS = 25
 CHANGEPOINT_PERCENT = 80
 
-BLOCKS_PER_TASK = 8
+# A block is handed up to this many of the values before it.
+MAX_LEAD_IN = 8192
 
 
 @dataclass(frozen=True)
 class Histories:
-    """One ``summary`` row for each series with enough observations, and ``blocks`` for the very long ones.
+    """One summary row for each series with enough observations, in ``short`` or ``long`` as its points were.
 
     A summary holds the time axis, ``y_scale``, ``changepoint_days`` and, as ``days`` and ``values``, up to
-    ``block_rows`` of the latest observations. That is the whole series unless it has ``blocks``. Those hold
-    all of it, and a model reads them through ``with_block_sums``.
+    ``block_rows`` of the latest observations. A series with more than that also has ``blocks``, which hold all
+    of it and which a model reads through ``with_block_sums``.
     """
 
     keys: tuple[str, ...]
-    summary: DataFrame
+    short: DataFrame
+    long: DataFrame | None
     blocks: DataFrame | None
-    block_rows: int
+    lead_in: int
     tasks: int
 
     @classmethod
@@ -56,42 +57,46 @@ class Histories:
             F.sort_array(F.collect_list(F.when(_is_changepoint(), F.col("day")))).alias("changepoint_days"),
             *_packed(position > length - series.block_rows),
         )
-        summary = summarise_axes(observed.short, keys, *facts)
+        short, lead_in = summarise_axes(observed.short, keys, *facts), min(MAX_LEAD_IN, series.block_rows)
         if observed.long is None:
-            return cls(keys, summary, None, series.block_rows, series.tasks)
-
-        long_summary = materialize(summarise_axes(observed.long, keys, *facts)).repartition(series.tasks, *keys)
-        blocks = materialize(
-            observed.long.where(length > series.block_rows)
-            .groupBy(*keys, series.block_of(position).alias("block"))
-            .agg(*_packed(F.lit(True)))
+            return cls(keys, short, None, None, lead_in, series.tasks)
+
+        rows, own_block = materialize(observed.long), series.block_of(position)
+        last_borrower = series.block_of(F.least(position + lead_in, length))
+        is_own = F.col("block") == own_block
+        blocks = (
+            rows.where(length > series.block_rows)
+            .withColumn("block", F.explode(F.sequence(own_block, last_borrower)))
+            .groupBy(*keys, "block")
+            .agg(*_packed(is_own), _packed(~is_own)[1].alias("values_before"))
         )
-        lead_ins = blocks.select(*keys, (F.col("block") + 1).alias("block"), F.col("values").alias("values_before"))
-        blocks = join_on(blocks, lead_ins, [*keys, "block"], "left")
-        return cls(keys, _united(summary, long_summary), blocks, series.block_rows, series.tasks)
+        long = materialize(summarise_axes(rows, keys, *facts))
+        return cls(keys, short, long, blocks, lead_in, series.tasks)
 
     def for_each(self, variants: DataFrame) -> Histories:
         """One history per distinct row of ``variants``, whose other columns are options and become keys."""
         keys = (*self.keys, *[name for name in variants.columns if name not in self.keys])
-        variants = variants.distinct()
-        summary = join_on(self.summary, variants, self.keys).repartition(self.tasks, *keys)
-        blocks = None if self.blocks is None else join_on(self.blocks, variants, self.keys)
-        return replace(self, keys=keys, summary=summary, blocks=blocks)
+        short, long, blocks = (
+            None if part is None else join_on(part, variants.distinct(), self.keys)
+            for part in (self.short, self.long, self.blocks)
+        )
+        return replace(self, keys=keys, short=short.repartition(self.tasks, *keys), long=long, blocks=blocks)
 
     def with_columns(self, **columns: Column) -> Histories:
         """Add columns to the summaries."""
-        return replace(self, summary=self.summary.withColumns(columns))
+        long = None if self.long is None else self.long.withColumns(columns)
+        return replace(self, short=self.short.withColumns(columns), long=long)
 
-    def with_block_sums(self, name: str, per_block: Column, needs: Sequence[str]) -> Histories:
+    def with_block_sums(self, name: str, per_block: Column, needs: str) -> Histories:
         """Add the element-wise sum of the array ``per_block`` over a series' blocks; null if it has none.
 
-        ``per_block`` sees a block's ``days``, ``values`` and ``values_before``, and the summary's ``needs``.
+        ``per_block`` sees a block's ``days``, ``values`` and ``values_before``, and the summary column ``needs``.
         """
-        if self.blocks is None:
-            return self.with_columns(**{name: F.lit(None).cast("array<double>")})
-        settings = self.summary.where("_is_long").select(*dict.fromkeys([*self.keys, *needs]))
+        short = self.short.withColumn(name, F.lit(None).cast("array<double>"))
+        if self.long is None:
+            return replace(self, short=short)
         sums = (
-            salted_join(self.blocks, settings, self.keys, "block", rows_per_salt=BLOCKS_PER_TASK)
+            join_on(self.blocks, self.long.select(*self.keys, needs), self.keys)
             .repartition(self.tasks, *self.keys, "block")
             .select(*self.keys, F.posexplode_outer(per_block).alias("index", "term"))
             .groupBy(*self.keys, "index")
@@ -99,13 +104,14 @@ class Histories:
             .groupBy(*self.keys)
             .agg(F.sort_array(F.collect_list(F.struct("index", "term")))["term"].alias(name))
         )
-        summary = join_on(self.summary, sums, self.keys, "left").repartition(self.tasks, *self.keys)
-        return replace(self, summary=summary)
+        long = join_on(self.long, sums, self.keys, "left").repartition(self.tasks, *self.keys)
+        return replace(self, short=short, long=long)
 
     def models(self) -> DataFrame:
-        """The summaries without the observations and working columns, which no forecast needs."""
-        working = [name for name in self.summary.columns if name.startswith("_") and name not in self.keys]
-        return self.summary.drop("days", "values", *working)
+        """All summaries, without the observations and working columns, which no forecast needs."""
+        summaries = self.short if self.long is None else self.short.unionByName(self.long)
+        working = [name for name in summaries.columns if name.startswith("_") and name not in self.keys]
+        return summaries.drop("days", "values", *working)
 
 
 def as_arrays(column: pa.Array) -> list[np.ndarray | None]:
@@ -113,11 +119,6 @@ def as_arrays(column: pa.Array) -> list[np.ndarray | None]:
     return [cell.values.to_numpy(zero_copy_only=False) if cell.is_valid else None for cell in column]
 
 
-def _united(short: DataFrame, long: DataFrame) -> DataFrame:
-    """Both kinds of summary, marked so that a filter on ``_is_long`` prunes the other kind from the plan."""
-    return short.withColumn("_is_long", F.lit(False)).unionByName(long.withColumn("_is_long", F.lit(True)))
-
-
 def _packed(included: Column) -> tuple[Column, Column]:
     in_order = F.sort_array(F.collect_list(F.when(included, F.struct("position", "day", "y"))))
     return in_order["day"].alias("days"), in_order["y"].alias("values")

@@ -52,9 +52,8 @@ def arima_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
     series = _series(spark, data_dir)
     fits = _stored(series, fit_arima(series), "arima").withColumn("fit", F.explode("candidates"))
     chosen = F.expr("fit.p = arima.p and fit.d = arima.d and fit.q = arima.q as chosen")
-    return fits.select(
-        "series_id", "fit.p", "fit.d", "fit.q", "fit.n_residuals", *coefficient_columns("fit"), "fit.sigma2", "fit.aic", chosen
-    )
+    shape = ("fit.p", "fit.d", "fit.q", "fit.n_residuals")
+    return fits.select("series_id", *shape, *coefficient_columns("fit"), "fit.sigma2", "fit.aic", chosen)
 
 
 def arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.forecasting.additive import CHANGEPOINT_PRIOR_SCALE, AdditiveOptions
-from ledgerloom.forecasting.ensemble import ADDITIVE_WEIGHT, ARIMA_WEIGHT, BLEND_COLUMNS, HORIZON, WEIGHT_TOLERANCE, Ensemble
+from ledgerloom.forecasting.ensemble import (
+    ADDITIVE_WEIGHT,
+    ARIMA_WEIGHT,
+    BLEND_COLUMNS,
+    HORIZON,
+    WEIGHT_TOLERANCE,
+    Ensemble,
+)
 from ledgerloom.forecasting.histories import MIN_OBSERVATIONS, Histories
 from ledgerloom.forecasting.series import SeriesSet
 from ledgerloom.forecasting.time_axis import FIXED_STEPS
@@ -58,7 +65,9 @@ def serve_requests(requests: DataFrame, series: SeriesSet) -> tuple[DataFrame, D
         log.warning("Refused %d forecast requests as %s, starting with request %s", count, reason, first)
 
     accepted = validated.where("status = 'ok'").drop("n_obs")
-    options = AdditiveOptions(daily=F.col("daily_seasonality"), changepoint_prior_scale=F.col("changepoint_prior_scale"))
+    options = AdditiveOptions(
+        daily=F.col("daily_seasonality"), changepoint_prior_scale=F.col("changepoint_prior_scale")
+    )
     ensemble = Ensemble(F.col("additive_weight"), F.col("arima_weight"), options, F.col("arima_order"))
     models = ensemble.fit(Histories.of(series).for_each(accepted.select(*MODEL_KEYS)))
     step_lengths = F.create_map(*[F.lit(part) for entry in FIXED_STEPS.items() for part in entry])

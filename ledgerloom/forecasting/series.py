@@ -7,7 +7,6 @@ not missing.
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -15,11 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerloom.functions.numeric import finite_or_null, quotient
+from ledgerloom.functions.numeric import finite_or_null, or_zero, quotient
 from ledgerloom.operators.dedupe import keep_first
 from ledgerloom.operators.joins import broadcast_if_few, join_on
 from ledgerloom.operators.ranking import with_running_totals
-from ledgerloom.session import materialize
+from ledgerloom.session import materialize, shuffle_partitions
 from ledgerloom.sources.schemas import require_columns
 
 log = logging.getLogger(__name__)
@@ -96,18 +95,17 @@ class SeriesSet:
         if not keys:
             frame, keys = frame.withColumn("series_id", F.lit(0).cast("bigint")), SERIES_KEYS
         readings = standard_readings(frame, keys, time, value)
-        sizes = readings.groupBy(*keys).agg(F.count("*").alias("_rows"))
-        too_long = F.col("_rows") > block_rows
-        total, long_count = sizes.select(F.sum("_rows"), F.count_if(too_long)).first()
-        tasks = max(frame.sparkSession.sparkContext.defaultParallelism, math.ceil((total or 0) / ROWS_PER_TASK))
-
+        short, crowded, total = _split_by_size(readings, keys, block_rows)
         long = None
-        if long_count:
-            long_keys = broadcast_if_few(materialize(sizes.where(too_long).select(*keys)), long_count)
-            long = materialize(latest_points(join_on(readings, long_keys, keys, "left_semi"), keys))
-            readings = join_on(readings, long_keys, keys, "left_anti")
-        short = latest_points(readings.repartition(tasks, *keys), keys)
-        return cls(tuple(keys), sizes.select(*keys), short, long, block_rows, tasks)
+        if crowded is not None:
+            # A series may be large only through its repeats, and turn out short once they are gone.
+            deflated, long, _ = _split_by_size(materialize(latest_points(crowded, keys)), keys, block_rows)
+            short = short.unionByName(deflated, allowMissingColumns=True)
+
+        spark = frame.sparkSession
+        tasks = max(spark.sparkContext.defaultParallelism, min(total // ROWS_PER_TASK, shuffle_partitions(spark)))
+        short = latest_points(short.repartition(tasks, *keys), keys)
+        return cls(tuple(keys), readings.select(*keys).distinct(), short, long, block_rows, tasks)
 
     @property
     def rows(self) -> DataFrame:
@@ -192,6 +190,16 @@ def count_with_examples(frame: DataFrame) -> tuple[int, list[dict]]:
     return sum(count for _, count, _ in slots), [example.asDict(recursive=True) for _, _, example in slots]
 
 
+def _split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None, int]:
+    """The series of up to ``limit`` rows, the larger ones if there are any, and the number of all rows."""
+    sizes, too_large = rows.groupBy(*keys).agg(F.count("*").alias("_rows")), F.col("_rows") > limit
+    total, large_count = sizes.select(or_zero(F.sum("_rows")), F.count_if(too_large)).first()
+    if not large_count:
+        return rows, None, total
+    large = broadcast_if_few(materialize(sizes.where(too_large).select(*keys)), large_count)
+    return join_on(rows, large, keys, "left_anti"), join_on(rows, large, keys, "left_semi"), total
+
+
 def _holds_times(axis: DataFrame) -> bool:
     """Whether ``ds`` has a date or time type, or is text that can all be read as times."""
     data_type = axis.schema["ds"].dataType

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -27,6 +28,11 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def number_array(numbers: Iterable[float], element_type: str) -> Column:
+    """A constant array that is a single literal in the plan, however many numbers it holds."""
+    return F.split(F.lit(",".join(map(repr, numbers))), ",").cast(f"array<{element_type}>")
+
+
 def rounded_rate(events: Column, trials: Column) -> Column:
     """The exact ratio to four places, halves away from zero; 0 without trials."""
     return F.when(trials > 0, _ratio_in_units(events, trials, 10_000) / 10_000.0).otherwise(0.0)

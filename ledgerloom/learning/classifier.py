@@ -35,7 +35,8 @@ class ProbabilityModel:
         total, positive = examples.select(F.sum("weight"), F.sum(F.when(F.col("label"), F.col("weight")))).first()
         if positive is None or positive == total:
             base_rate = ((positive or 0) + 1) / ((total or 0) + 2)
-            return cls(PipelineModel([SQLTransformer(statement=f"select *, {base_rate!r}d as probability from __THIS__")]))
+            constant = SQLTransformer(statement=f"select *, {base_rate!r}d as probability from __THIS__")
+            return cls(PipelineModel([constant]))
         learner = LogisticRegression(
             weightCol="weight",
             probabilityCol="class_probabilities",
@@ -75,7 +76,8 @@ def accuracy(scored: DataFrame, outcome: str) -> DataFrame:
         F.avg(F.pow(F.col("probability") - happened, 2)).alias("mean_squared_error"),
         F.var_pop(happened).alias("best_constant_error"),
     )
-    counts = count_values(scored.withColumn("measure", F.lit("area_under_roc")), ["measure"], "probability", F.col(outcome))
+    named = scored.withColumn("measure", F.lit("area_under_roc"))
+    counts = count_values(named, ["measure"], "probability", F.col(outcome))
     area = rank_sums(counts, ["measure"]).selectExpr("measure", "statistic / n0 / n1 as value")
     return errors.unpivot([], None, "measure", "value").unionByName(area)
 

@@ -28,8 +28,12 @@ class UpsertTable(KeyedTable):
         self.order = order
 
     def merge(self, rows: DataFrame) -> None:
-        """Merge in ``rows``. The stored row wins a full tie, so merging them again changes nothing."""
-        candidates = keep_first(rows, self.keys, self.order)
+        """Merge in ``rows``. The stored row wins a full tie, so merging them again changes nothing.
+
+        A row with a null key has no place in the table and is left out.
+        """
+        keyed = rows.where(" and ".join(f"{key} is not null" for key in self.keys))
+        candidates = keep_first(keyed, self.keys, self.order)
         if self.version() == 0:
             self.write(candidates)
             return

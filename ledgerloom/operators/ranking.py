@@ -13,8 +13,8 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.numeric import or_zero, quotient
-from ledgerloom.session import materialize
+from ledgerloom.functions.numeric import number_array, or_zero, quotient
+from ledgerloom.session import materialize, shuffle_partitions
 
 RANGE = "_range"
 
@@ -41,6 +41,11 @@ def with_ranges(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return frame.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id())
 
 
+def one_task_per_range(frame: DataFrame) -> DataFrame:
+    """Partition ``frame`` for windows within ``RANGE``. Hashing the numbers would give some tasks several."""
+    return frame.repartitionById(shuffle_partitions(frame.sparkSession), RANGE)
+
+
 def sum_before(value: Column | str, window: WindowSpec) -> Column:
     """The sum of ``value`` over the rows before the current one in an ordered window."""
     return or_zero(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)))
@@ -54,27 +59,31 @@ def with_running_totals(
     ``w_before`` sums the group's earlier rows and ``w_total`` all of them. ``order`` must have no ties
     within a group.
     """
-    pieces = materialize(with_ranges(frame, [*keys, *order])).withColumn("_piece", F.struct(*keys, RANGE))
-    group = Window.partitionBy(*[F.col("_piece")[key] for key in keys]).orderBy(F.col("_piece")[RANGE])
+    pieces = materialize(with_ranges(frame, [*keys, *order]))
+    group = Window.partitionBy(*keys).orderBy(RANGE)
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        pieces.groupBy("_piece")
-        .agg(*[F.sum(weight).alias(weight) for weight in weights])
+
+    # Each piece of a group gets an opening row with the sums brought forward, which saves joining them on.
+    openings = (
+        pieces.groupBy(*keys, RANGE)
+        .agg(*[F.sum(w).alias(w) for w in weights])
         .select(
-            "_piece",
-            *[sum_before(weight, group).alias(f"{weight}_offset") for weight in weights],
-            *[F.sum(weight).over(whole_group).alias(f"{weight}_total") for weight in weights],
+            *keys,
+            RANGE,
+            F.lit(True).alias("_opening"),
+            *[sum_before(w, group).alias(f"{w}_before") for w in weights],
+            *[F.sum(w).over(whole_group).alias(f"{w}_total") for w in weights],
         )
     )
-    piece = Window.partitionBy("_piece").orderBy(*order)
+    piece = Window.partitionBy(*keys, RANGE).orderBy(F.desc_nulls_last("_opening"), *order)
+    earlier = piece.rowsBetween(Window.unboundedPreceding, -1)
+    before = {f"{w}_before": F.sum(F.coalesce(f"{w}_before", w)).over(earlier) for w in weights}
+    totals = {f"{w}_total": F.max(f"{w}_total").over(earlier) for w in weights}
     return (
-        pieces.withColumns({f"{weight}_within": sum_before(weight, piece) for weight in weights})
-        .join(offsets, "_piece")
-        .select(
-            *frame.columns,
-            *[(F.col(f"{w}_offset") + F.col(f"{w}_within")).alias(f"{w}_before") for w in weights],
-            *[f"{weight}_total" for weight in weights],
-        )
+        one_task_per_range(pieces.unionByName(openings, allowMissingColumns=True))
+        .withColumns(before | totals)
+        .where(F.isnull("_opening"))
+        .drop("_opening", RANGE)
     )
 
 
@@ -91,7 +100,7 @@ def with_positions(frame: DataFrame, order: Sequence[Column | str]) -> tuple[Dat
     for number, first_slot, rows in extents:
         shifts[number] = total + 1 - first_slot
         total += rows
-    position = F.col("_slot") + F.lit(shifts)[F.col(RANGE)]
+    position = F.col("_slot") + number_array(shifts, "bigint")[F.col(RANGE)]
     return ranged.withColumn("row_position", position).drop("_slot"), total
 
 

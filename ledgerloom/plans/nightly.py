@@ -41,7 +41,7 @@ def run_nightly(
     batches = ingest(source, landing, min_rows)
     landed = landing.read()
     models = publish(landed, warehouse, as_of, built_at)
-    return NightlyResult(batches, models, run_suite(landed, models, f"{warehouse.root}/quality_report"))
+    return NightlyResult(batches, models, run_suite(landed, models, warehouse.root))
 
 
 def customer_overview(models: Mapping[str, DataFrame]) -> DataFrame:

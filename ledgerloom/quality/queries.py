@@ -19,7 +19,7 @@ def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 31 standard rules over the landing table, both staging models and the three marts."""
     landed, warehouse = read_table(spark, data_dir, "landed_transactions"), Warehouse.scratch(spark)
     models = publish(landed, warehouse, AS_OF, BUILT_AT)
-    return suite.run_suite(landed, models, f"{warehouse.root}/quality_report").rules
+    return suite.run_suite(landed, models, warehouse.root).rules
 
 
 def row_count_gate(spark: SparkSession, data_dir: str) -> DataFrame:

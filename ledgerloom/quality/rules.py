@@ -173,17 +173,11 @@ def _as_texts(values: Iterable[str | int | bool | None]) -> tuple[str, ...]:
 
 def _suspects(frame: DataFrame, rules: Mapping[int, Rule]) -> DataFrame:
     """A row for each rule that suspects each input row, with the value only if the rule counts values."""
-    entries = [
-        F.struct(
-            F.lit(number).alias("number"),
-            rule.suspects().alias("suspect"),
-            (value_text(frame.schema[rule.column]) if rule.kind in (UNIQUE, ACCEPTED_VALUES) else F.lit("")).alias(
-                "value"
-            ),
-        )
-        for number, rule in rules.items()
-    ]
-    return frame.select(F.inline(F.array(*entries))).where("suspect").drop("suspect")
+    entries = []
+    for number, rule in rules.items():
+        value = value_text(frame.schema[rule.column]) if rule.kind in (UNIQUE, ACCEPTED_VALUES) else F.lit("")
+        entries.append(F.when(rule.suspects(), F.struct(F.lit(number).alias("number"), value.alias("value"))))
+    return frame.select(F.explode(F.array(*entries)).alias("entry")).where("entry is not null").select("entry.*")
 
 
 def _failures(suspects: DataFrame, rules: Sequence[Rule]) -> DataFrame:

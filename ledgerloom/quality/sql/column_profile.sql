@@ -5,7 +5,8 @@ counts AS (
     SELECT column_name, cell, count(*) AS n
     FROM texts UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     GROUP BY ALL)
-SELECT column_name, sum(n)::BIGINT AS row_count, coalesce(max(n) FILTER (cell IS NULL), 0) AS null_count,
+SELECT column_name, coalesce(sum(n), 0)::BIGINT AS row_count,
+       coalesce(max(n) FILTER (cell IS NULL), 0) AS null_count,
        count(cell) AS distinct_count, coalesce(max(n) FILTER (cell IS NOT NULL), 0) AS top_count
-FROM counts
+FROM (SELECT column_name FROM (DESCRIBE landed_transactions)) LEFT JOIN counts USING (column_name)
 GROUP BY column_name

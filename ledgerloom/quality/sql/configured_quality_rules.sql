@@ -5,7 +5,9 @@ WITH texts AS (
 counts AS (
     SELECT column_name, cell, TRY_CAST(cell AS DOUBLE) AS number, count(*) AS n
     FROM texts UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
-    GROUP BY ALL),
+    GROUP BY ALL
+    UNION ALL
+    SELECT column_name, NULL, NULL, 0 FROM (DESCRIBE incoming_transactions)),
 results AS (
     SELECT rule_id, sum(CASE
         WHEN n IS NULL THEN NULL

@@ -50,9 +50,7 @@ class QualityReport(NamedTuple):
     passed: bool
 
 
-def run_suite(
-    landed: DataFrame, models: Mapping[str, DataFrame], report_path: str, strict: bool = False
-) -> QualityReport:
-    """Evaluate every standard rule and store the report. With ``strict``, failures raise once it is stored."""
-    report = store(check_tables({LANDING: landed, **models}, STANDARD_SUITE), report_path)
+def run_suite(landed: DataFrame, models: Mapping[str, DataFrame], folder: str, strict: bool = False) -> QualityReport:
+    """Evaluate every standard rule and store the report in ``folder``. Only then does ``strict`` raise."""
+    report = store(check_tables({LANDING: landed, **models}, STANDARD_SUITE), f"{folder}/quality_report")
     return QualityReport(report, verdict(report, strict))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from ledgerloom.session import shuffle_partitions
 from ledgerloom.sources import folders
 from ledgerloom.sources.schemas import TABLES, require_columns
 
@@ -62,7 +63,7 @@ def store_partitions(frame: DataFrame, path: str, partition_column: str) -> Data
 def store_bucketed(frame: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Replace the content of a folder with ``frame``, in one sorted bucket per shuffle partition."""
     spark = frame.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = shuffle_partitions(spark)
     writer = frame.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
     with _catalog_entry(spark) as name:
         writer.saveAsTable(name, format="parquet", mode="overwrite", path=folders.absolute(spark, path))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +22,8 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A warehouse for trial runs, apart from the real one, whose files end with the application."""
-        return cls(spark, scratch_folder(spark, "warehouse"), "scratch_marts")
+        """A warehouse for a trial run, with a database of its own and files that end with the application."""
+        return cls(spark, scratch_folder(spark, "warehouse"), f"scratch_marts_{uuid.uuid4().hex}")
 
     def publish_table(self, name: str, frame: DataFrame) -> DataFrame:
         """Replace the last build of a mart in full and return the new one, read back."""
@@ -38,6 +39,6 @@ class Warehouse:
 
 
 def publish_view(name: str, frame: DataFrame) -> DataFrame:
-    """Offer ``frame`` to SQL users of its session under ``name`` and return that view."""
+    """Offer ``frame`` to SQL users of its session under ``name`` and return it."""
     frame.createOrReplaceTempView(name)
-    return frame.sparkSession.table(name)
+    return frame

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
@@ -119,7 +118,8 @@ class Analysis:
     @cached_property
     def group_stats(self) -> DataFrame:
         """Count, median, mean, interquartile range and standard deviation of both groups of each rank test."""
-        sides = self._counts.where("value is not null").unpivot(["test_id", "value"], ["first", "second"], "side", "rows")
+        ranked = self._counts.where("value is not null")
+        sides = ranked.unpivot(["test_id", "value"], ["first", "second"], "side", "rows")
         return describe_counts(sides.where("rows > 0"), ["test_id", "side"])
 
     def why_skipped(self, test_id: int) -> str:
@@ -183,15 +183,12 @@ def run_battery(frame: DataFrame, alpha: float = ALPHA, plan: Sequence[Hypothesi
 
 def read_plan(plan_table: DataFrame) -> dict[int, Hypothesis]:
     """The tests of a hand-kept plan table. Missing groups mean 0 and 1, and a missing alpha the usual one."""
+    completed = plan_table.fillna({"first_group": "0", "second_group": "1", "alpha": ALPHA})
     return {
         row.test_id: Hypothesis(
-            row.test_kind,
-            row.value_column,
-            row.group_column,
-            ("0" if row.first_group is None else row.first_group, "1" if row.second_group is None else row.second_group),
-            ALPHA if row.alpha is None or math.isnan(row.alpha) else row.alpha,
+            row.test_kind, row.value_column, row.group_column, (row.first_group, row.second_group), row.alpha
         )
-        for row in plan_table.collect()
+        for row in completed.collect()
     }
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.tails import two_sided_exact_u_tail, two_sided_normal_tail
-from ledgerloom.operators.ranking import RANGE, sum_before, with_ranges
+from ledgerloom.operators.ranking import RANGE, one_task_per_range, sum_before, with_ranges
 
 # Tie-free samples within both limits get the exact distribution of U; all others its normal form.
 EXACT_MAX_SMALLER_GROUP = 8
@@ -48,7 +48,7 @@ def rank_sums(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     within = Window.partitionBy(*keys, RANGE).orderBy("value")
     across = Window.partitionBy(*keys).orderBy(RANGE)
     ranges = (
-        with_ranges(counts, [*keys, "value"])
+        one_task_per_range(with_ranges(counts, [*keys, "value"]))
         .withColumn("wins", first * (sum_before(second, within) + second / 2))
         .groupBy(*keys, RANGE)
         .agg(

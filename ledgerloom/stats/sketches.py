@@ -8,6 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.numeric import number_array
+
 # 2^14 registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
 
@@ -51,7 +53,7 @@ def approximate_rank_effects(
     correlation moves by at most twice the sum over both samples.
     """
     points = math.ceil(4 / max_error)
-    shares = F.expr(f"array({', '.join(f'{(i + 0.5) / points!r}d' for i in range(points))})")
+    shares = number_array(((index + 0.5) / points for index in range(points)), "double")
 
     def quantiles(sample: Column) -> Column:
         return F.percentile_approx(F.when(sample, F.col(value).cast("double")), shares, 2 * points)

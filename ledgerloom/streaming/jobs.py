@@ -99,7 +99,7 @@ def keep_forecasts(readings: DataFrame, run: StreamRun, periods: int = HORIZON)
 
 
 def keep_alerts(readings: DataFrame, estimates: DataFrame, run: StreamRun, threshold: float = MAPE_GATE) -> DataFrame:
-    """Keep the submissions of stored ``estimates`` whose MAPE is above ``threshold``, withdrawing those that recover."""
+    """Keep the submissions of stored ``estimates`` whose MAPE is above ``threshold`` as readings now stand."""
     latest = materialize(latest_estimates(estimates))
 
     def alerts(points: DataFrame) -> DataFrame:
@@ -115,9 +115,9 @@ def _staged(landed: DataFrame, run: StreamRun) -> StagedTable:
 def _follow_series(
     readings: DataFrame, run: StreamRun, name: str, derive: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    points = UpsertTable(readings.sparkSession, run.path("points"), [*SERIES_KEYS, "ds"], READINGS, newest_reading_first())
-    timed = standard_readings(readings).where(F.col("ds").isNotNull())
-    return _follow(timed, run, points, DerivedTable(points, run.path(name), SERIES_KEYS, derive))
+    keys = [*SERIES_KEYS, "ds"]
+    points = UpsertTable(readings.sparkSession, run.path("points"), keys, READINGS, newest_reading_first())
+    return _follow(standard_readings(readings), run, points, DerivedTable(points, run.path(name), SERIES_KEYS, derive))
 
 
 def _follow(stream: DataFrame, run: StreamRun, winners: UpsertTable, result: DerivedTable) -> DataFrame:

@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
     """A session in a zone with daylight saving time, on which no result may depend."""
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -44,6 +45,6 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture(params=["awkward_dir", "sample_dir"])
+@pytest.fixture(scope="module", params=["awkward_dir", "sample_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)

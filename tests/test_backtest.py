@@ -13,7 +13,12 @@ from tests.support import by_key, frame, records, series_of, sql_result, weekly_
 
 @pytest.mark.parametrize(
     ("length", "n_splits", "horizon", "train_sizes"),
-    [(200, 3, 14, [50, 118, 186]), (365, 5, 14, [60, 132, 204, 276, 348]), (200, 1, 14, [100]), (92, 5, 30, [60, 61, 62])],
+    [
+        (200, 3, 14, [50, 118, 186]),
+        (365, 5, 14, [60, 132, 204, 276, 348]),
+        (200, 1, 14, [100]),
+        (92, 5, 30, [60, 61, 62]),
+    ],
 )
 def test_training_windows_expand(spark, length, n_splits, horizon, train_sizes):
     folds = Backtest(n_splits, horizon).folds(series_of(spark, range(length)))
@@ -36,7 +41,8 @@ def test_mape_is_null_when_undefined(spark):
         "missing forecast": ([(1, 1), (1, None)], None),
     }
     rows = [{"case": name, "y": y, "yhat": yhat} for name, (pairs, _) in cases.items() for y, yhat in pairs]
-    scores = frame(spark, rows, "case string, y double, yhat double").groupBy("case").agg(accuracy.mape(F.col("y"), F.col("yhat")))
+    table = frame(spark, rows, "case string, y double, yhat double")
+    scores = table.groupBy("case").agg(accuracy.mape(F.col("y"), F.col("yhat")))
     assert dict(scores.collect()) == {name: expected for name, (_, expected) in cases.items()}
 
 
@@ -49,8 +55,9 @@ def test_what_follows_from_the_fold_errors(spark):
         (0.2, None, 0.3): ([1, 3], 1, None, False),
         (): ([], 0, None, False),
     }
-    gated = records(accuracy.with_gate(frame(spark, [{"fold_mapes": case} for case in cases], "fold_mapes array<double>")))
-    assert [(r["failing_folds"], r["undefined_folds"], r["mape_slope"], r["degrading"]) for r in gated] == list(cases.values())
+    gated = accuracy.with_gate(frame(spark, [{"fold_mapes": case} for case in cases], "fold_mapes array<double>"))
+    found = gated.select("failing_folds", "undefined_folds", "mape_slope", "degrading").collect()
+    assert [tuple(row) for row in found] == list(cases.values())
 
 
 def test_a_clean_series_passes_the_gate_and_noise_fails(spark, tmp_path):
@@ -66,10 +73,12 @@ def test_a_clean_series_passes_the_gate_and_noise_fails(spark, tmp_path):
 def test_a_fold_scores_the_forecast_from_its_training_points_alone(spark):
     values = weekly_pattern(200, noise=4)
     folds = records(Backtest(3, 14).run(series_of(spark, values)), "fold")
-    separate = records(Ensemble().forecast(series_of(spark, *[values[: fold["train_size"]] for fold in folds]), 14), "step")
+    training = series_of(spark, *[values[: fold["train_size"]] for fold in folds])
+    separate = records(Ensemble().forecast(training, 14), "step")
+    scores = {"mape": "ensemble_yhat", "additive_mape": "additive_yhat", "arima_mape": "arima_yhat"}
     for number, fold in enumerate(folds):
         actual = values[fold["train_size"] :][:14]
-        for score, column in (("mape", "ensemble_yhat"), ("additive_mape", "additive_yhat"), ("arima_mape", "arima_yhat")):
+        for score, column in scores.items():
             forecast = [row[column] for row in separate if row["series_id"] == number]
             assert fold[score] == pytest.approx(np.mean(np.abs(actual - forecast) / actual), rel=1e-12)
 
@@ -105,5 +114,5 @@ def test_gate_and_searches_agree_with_the_backtest(spark, data_dir):
             assert [tuned["default_mape"], tuned["additive_mape"], tuned["arima_mape"]] == pytest.approx(means)
             assert tuned["tuned_mape"] <= min(means) + 1e-9 and tuned["n_folds"] == len(scored)
             assert priors[series_id, 0.05]["mean_mape"] == pytest.approx(means[1])
-            ranked = sorted((priors[series_id, s]["mean_mape"], s, priors[series_id, s]["chosen"]) for s in (0.01, 0.05, 0.5))
-            assert [chosen for _, _, chosen in ranked] == [True, False, False]
+            ranked = sorted((priors[series_id, scale] for scale in (0.01, 0.05, 0.5)), key=lambda row: row["mean_mape"])
+            assert [row["chosen"] for row in ranked] == [True, False, False]

@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the same rows as its SQL definition on DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ledgerloom import catalog, definitions
@@ -9,9 +11,20 @@ QUERIES = catalog.queries()
 DEFINED = [name for name in QUERIES if name in definitions.names()]
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir):
+    """The outcome of every query. Small queries mostly wait on planning, so several run at once."""
+
+    def run(name):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(3) as batch, ThreadPoolExecutor(1) as streams:
+        return {name: (streams if name.startswith("stream_") else batch).submit(run, name) for name in DEFINED}
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, name, data_dir):
-    assert_same_rows(QUERIES[name](spark, data_dir), sql_result(data_dir, name))
+def test_query_matches_its_definition(results, data_dir, name):
+    assert_same_rows(results[name].result(), sql_result(data_dir, name))
 
 
 def test_every_definition_serves_a_query():

@@ -23,7 +23,7 @@ def staged(spark, tmp_path):
     return StagedTable(spark, str(tmp_path / "staged"))
 
 
-def test_merging_in_parts_equals_a_rebuild_through_compaction_and_missed_refreshes(spark, staged, awkward_dir, tmp_path):
+def test_merges_equal_a_rebuild_through_compaction_and_missed_refreshes(spark, staged, awkward_dir, tmp_path):
     landed = read_table(spark, awkward_dir, "landed_transactions")
     customers = CustomerTable(staged, str(tmp_path / "customers"))
     staged.compact_after = 2
@@ -44,7 +44,7 @@ def test_merging_in_parts_equals_a_rebuild_through_compaction_and_missed_refresh
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 10])
-def test_a_correction_can_move_a_transaction_and_delete_its_customer(spark, staged, tmp_path, monkeypatch, broadcast_limit):
+def test_a_moved_transaction_can_delete_its_customer(spark, staged, tmp_path, monkeypatch, broadcast_limit):
     monkeypatch.setattr("ledgerloom.operators.merge.MAX_BROADCAST_FINGERPRINTS", broadcast_limit)
     customers = CustomerTable(staged, str(tmp_path / "customers"))
     staged.merge(frame(spark, [transaction("t1", "old"), transaction("t2", "same")], LANDED))
@@ -61,7 +61,8 @@ def test_a_correction_can_move_a_transaction_and_delete_its_customer(spark, stag
 def test_a_stopped_merge_leaves_the_old_table_readable(spark, staged):
     staged.merge(frame(spark, [transaction("t1")], LANDED))
     unfinished = Path(staged.path, "changes", "table_version=2", "part-0.parquet")
-    write_file(unfinished, [{"transaction_id": "t1", SIGN: -1}], StructType([*STAGED, StructField(SIGN, IntegerType())]))
+    signed = StructType([*STAGED, StructField(SIGN, IntegerType())])
+    write_file(unfinished, [{"transaction_id": "t1", SIGN: -1}], signed)
     assert set(by_key(staged.read(), "transaction_id")) == {"t1"}
     staged.merge(frame(spark, [transaction("t2")], LANDED))
     assert set(by_key(staged.read(), "transaction_id")) == {"t1", "t2"}

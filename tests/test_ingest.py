@@ -149,5 +149,6 @@ def test_a_second_nightly_run_changes_nothing(spark, source, landing, tmp_path):
 
     report = records(spark.read.parquet(f"{warehouse.root}/quality_report"))
     assert len(report) == 31
-    assert [(r["table_name"], r["rule"], r["failures"]) for r in report if not r["passed"]] == [("landed_transactions", "unique", 3)]
+    failed = [(r["table_name"], r["rule"], r["failures"]) for r in report if not r["passed"]]
+    assert failed == [("landed_transactions", "unique", 3)]
     assert not again.quality.passed

@@ -37,7 +37,8 @@ def test_the_churn_model_holds_up_out_of_time_and_sees_nothing_later(spark, samp
     assert ((result.probability - result.churned) ** 2).mean() <= 1.01 * result.churned.var(ddof=0)
     assert dict(spark.read.parquet(str(tmp_path / "a" / "accuracy")).collect())["area_under_roc"] == pytest.approx(area)
 
-    blind = score_churn(transactions.where(F.col("txn_date") <= VALIDATION_CUTOFF), VALIDATION_CUTOFF, str(tmp_path / "b"))
+    up_to_cutoff = transactions.where(F.col("txn_date") <= VALIDATION_CUTOFF)
+    blind = score_churn(up_to_cutoff, VALIDATION_CUTOFF, str(tmp_path / "b"))
     assert_same_rows(blind.drop("churned"), scores.drop("churned"), tolerance=1e-4)
 
 

@@ -25,8 +25,8 @@ def staged(spark, rows):
 def test_the_latest_version_wins_whole_whatever_the_spelling(spark):
     rows = [
         transaction("tx1", amount=1.0, ingested_at=None),
-        transaction("tx1", amount=2.0),
-        transaction(" TX1 ", amount=3.0, channel=" Web ", credit_tier=None, default_flag=None, ingested_at=datetime(2024, 1, 1)),
+        transaction("tx1", amount=2.0, ingested_at=datetime(2023, 1, 1)),
+        transaction(" TX1 ", amount=3.0, channel=" Web ", credit_tier=None, default_flag=None),
     ]
     landed = frame(spark, rows, LANDED).toDF(*[name.upper() for name in LANDED.names])
     (row,) = records(stage(landed))
@@ -44,7 +44,8 @@ def test_staging_ignores_row_order_repeats_and_partitioning(spark, awkward_dir,
 @given(st.lists(st.floats(-1e13, 1e13) | st.integers(-(10**15), 10**15).map(lambda n: n / 1000), min_size=50))
 def test_amounts_round_from_their_shortest_decimal_form(spark, amounts):
     cleaned = records(clean_transactions(frame(spark, [transaction(amount=a) for a in amounts], LANDED)))
-    assert [row["amount"] for row in cleaned] == [Decimal(repr(a)).quantize(Decimal("0.01"), ROUND_HALF_UP) for a in amounts]
+    expected = [Decimal(repr(amount)).quantize(Decimal("0.01"), ROUND_HALF_UP) for amount in amounts]
+    assert [row["amount"] for row in cleaned] == expected
 
 
 def test_risk_buckets_at_their_limits(spark):
@@ -88,7 +89,8 @@ def test_epochs_at_their_limits(spark):
     rows = [transaction(customer_id=f"c{t + 1}", txn_date=first + timedelta(days=d)) for t in starts for d in (0, t)]
     history = records(ltv.imputed_history(summarise_customers(staged(spark, rows))), "customer_id", "effective_date")
     for tenure, offsets in starts.items():
-        assert [(row["effective_date"] - first).days for row in history if row["customer_id"] == f"c{tenure + 1}"] == offsets
+        own = [row for row in history if row["customer_id"] == f"c{tenure + 1}"]
+        assert [(row["effective_date"] - first).days for row in own] == offsets
     assert history[0]["surrogate_key"] == "a13e1f67ddee2ef4d7f954d1e857c514"
 
 
@@ -121,7 +123,8 @@ def test_publishing_replaces_the_last_build_and_orders_the_history(spark, tmp_pa
 
 def test_publishing_staging_alone_writes_nothing(spark, tmp_path):
     landed, warehouse = frame(spark, [transaction()], LANDED), Warehouse(spark, str(tmp_path))
-    assert set(publishing.publish(landed, warehouse, layers=["staging"])) == {"stage_transactions", "customer_dimension"}
+    models = publishing.publish(landed, warehouse, layers=["staging"])
+    assert set(models) == {"stage_transactions", "customer_dimension"}
     assert not list(tmp_path.iterdir())
     with pytest.raises(ValueError, match="layers"):
         publishing.publish(landed, warehouse, layers=["mart"])

@@ -13,14 +13,15 @@ from ledgerloom.forecasting.ensemble import Ensemble
 from ledgerloom.forecasting.series import SeriesSet
 from ledgerloom.forecasting.tuning import interval_breaches
 from ledgerloom.sources.schemas import READINGS
-from tests.support import START, assert_same_rows, by_key, frame, readings, records, series_of, sql_result, weekly_pattern
+from tests.support import assert_same_rows, by_key, frame, readings, records, series_of, sql_result, weekly_pattern
 
 
 def observations(data_dir):
     """The days since 1970 and the values of each series that is long enough for a model."""
     table = sql_result(data_dir, "prepare_series").to_pandas().sort_values("ds")
     days = (table.ds - pd.Timestamp(0)) / pd.Timedelta(days=1)
-    return {key: (days[rows.index].to_numpy(), rows.y.to_numpy()) for key, rows in table.groupby("series_id") if len(rows) >= 10}
+    series = table.groupby("series_id")
+    return {key: (days[rows.index].to_numpy(), rows.y.to_numpy()) for key, rows in series if len(rows) >= 10}
 
 
 def arma_sample(length, ar, ma, seed):
@@ -65,7 +66,8 @@ def test_every_arima_candidate_is_a_minimum_of_its_own_residuals(spark, data_dir
         if (series_id, p, d, q - 1) in fits:
             assert fit["sigma2"] <= fits[series_id, p, d, q - 1]["sigma2"] * (1 + 1e-9)
         assert fit["n_residuals"] == len(y) - 3
-        assert fit["aic"] == pytest.approx((len(y) - 3) * (math.log(2 * math.pi * max(fit["sigma2"], 1e-12)) + 1) + 2 * (p + q + 1))
+        deviance = (len(y) - 3) * (math.log(2 * math.pi * max(fit["sigma2"], 1e-12)) + 1)
+        assert fit["aic"] == pytest.approx(deviance + 2 * (p + q + 1))
 
     forecasts = records(queries.arima_forecast(spark, data_dir), "step")
     for series_id, (_, y) in data.items():
@@ -81,7 +83,7 @@ def test_every_arima_candidate_is_a_minimum_of_its_own_residuals(spark, data_dir
 def test_arima_recovers_known_coefficients_whole_or_in_blocks(spark, block_rows):
     z = arma_sample(6_001, ar=0.7, ma=0.4, seed=3)
     models = fit_arima(series_of(spark, z, 500 + np.cumsum(z), block_rows=block_rows))
-    fits, forecasts = records(models, "series_id"), records(predict_arima(models, 5).select("series_id", "step", "arima_forecast"), "series_id", "step")
+    fits, forecasts = records(models, "series_id"), records(predict_arima(models, 5), "series_id", "step")
     for d, y in enumerate([z, 500 + np.cumsum(z)]):
         (true_order,) = [fit for fit in fits[d]["candidates"] if (fit["p"], fit["d"], fit["q"]) == (1, d, 1)]
         assert true_order["ar"] + true_order["ma"] == pytest.approx([0.7, 0.4], abs=0.03)
@@ -104,7 +106,8 @@ def test_additive_fits_meet_the_conditions_of_the_posterior_mode(spark, data_dir
 
         def design(at):
             waves = [wave(2 * np.pi * rate * at) for rate in rates for wave in (np.sin, np.cos)]
-            return np.column_stack([(at - days[0]) / span, at * 0 + 1, np.maximum(at[:, None] - bends, 0) / span, *waves])
+            ramps = np.maximum(at[:, None] - bends, 0) / span
+            return np.column_stack([(at - days[0]) / span, np.ones_like(at), ramps, *waves])
 
         deltas, sigma = np.array(fit["deltas"]), fit["noise_scale"]
         weights = np.array([fit["slope"], fit["intercept"], *deltas, *fit["fourier_weights"]])
@@ -128,7 +131,7 @@ def test_additive_fits_meet_the_conditions_of_the_posterior_mode(spark, data_dir
 
 
 def test_exact_patterns_are_continued(spark, caplog):
-    weekdays = list(pd.bdate_range(START, periods=70).to_pydatetime())
+    weekdays = list(pd.bdate_range("2022-01-03", periods=70).to_pydatetime())
     rows = readings(weekly_pattern(70), 0) + readings([-4] * 10, 1) + readings([9] * 69, 2, weekdays[:5] + weekdays[6:])
     series = SeriesSet.from_readings(frame(spark, rows + readings([1] * 9, 3), READINGS))
     forecasts = records(Ensemble().forecast(series), "series_id", "step")
@@ -154,7 +157,8 @@ def test_intervals_cover_most_but_not_all_held_out_readings(spark):
     rows = records(interval_breaches(series_of(spark, *samples, shifted, samples[0][:89])), "series_id", "ds")
     assert len(rows) == 26 * 30
     assert 0.02 < np.mean([row["breach"] != "none" for row in rows[:-30]]) < 0.12
-    assert [(row["yhat_upper"], row["breach"]) for row in rows[-30:]] == [(row["yhat_upper"], "above") for row in rows[:30]]
+    assert [row["yhat_upper"] for row in rows[-30:]] == [row["yhat_upper"] for row in rows[:30]]
+    assert {row["breach"] for row in rows[-30:]} == {"above"}
 
 
 def test_series_do_not_affect_each_other_even_when_a_fit_fails(spark):
@@ -168,7 +172,10 @@ def test_series_do_not_affect_each_other_even_when_a_fit_fails(spark):
 
 
 def test_the_blend_is_the_weighted_sum_of_its_members(spark):
-    for row in records(Ensemble(1.2, -0.2, arima_order=(1, 1, 1)).forecast(series_of(spark, weekly_pattern(60, noise=1)), 7)):
+    series = series_of(spark, weekly_pattern(60, noise=1))
+    forecasts = records(Ensemble(1.2, -0.2, arima_order=(1, 1, 1)).forecast(series, 7))
+    assert len(forecasts) == 7
+    for row in forecasts:
         assert row["ensemble_yhat"] == pytest.approx(1.2 * row["additive_yhat"] - 0.2 * row["arima_yhat"])
 
 
@@ -212,5 +219,6 @@ def test_requests_are_served_with_their_own_options(spark, data_dir, caplog):
         }
         if order in known:
             assert row["arima_yhat"] == pytest.approx(known[order])
-        if row["ds"] == standard[key]["ds"] and not request["daily_seasonality"] and not request["changepoint_prior_scale"]:
+        own_options = request["daily_seasonality"] or request["changepoint_prior_scale"]
+        if row["ds"] == standard[key]["ds"] and not own_options:
             assert row["additive_yhat"] == standard[key]["additive_yhat"]

@@ -15,10 +15,8 @@ from tests.support import assert_same_rows, frame, records
 def lopsided(spark, rows):
     """Rows in which one value and one group hold about half, with nulls in both."""
     rng = random.Random(rows)
-    data = [
-        {"id": f"r{n}", "value": rng.choice([7, 7, 7, None, rng.randrange(50)]), "group": rng.choice(["a", "a", "b", None])}
-        for n in range(rows)
-    ]
+    values = [rng.choice([7, 7, 7, None, rng.randrange(50)]) for _ in range(rows)]
+    data = [{"id": f"r{n}", "value": v, "group": rng.choice(["a", "a", "b", None])} for n, v in enumerate(values)]
     return frame(spark, data, "id string, value int, group string")
 
 

@@ -3,7 +3,16 @@ from math import nan
 import pytest
 
 from ledgerloom.quality.gate import ShortBatchError, gate_calendar, require_rows
-from ledgerloom.quality.rules import QualityError, accepted_values, between, check_configured, check_tables, not_null, unique, verdict
+from ledgerloom.quality.rules import (
+    QualityError,
+    accepted_values,
+    between,
+    check_configured,
+    check_tables,
+    not_null,
+    unique,
+    verdict,
+)
 from ledgerloom.sources.schemas import INCOMING, QUALITY_RULES
 from tests.support import delivered, frame, records
 
@@ -13,7 +22,8 @@ def test_rules_count_rows_or_values(spark):
     table = frame(spark, [{"x": x, "label": label} for x, label in rows], "x double, label string")
     rules = [not_null("x"), unique("x"), between("x", 0, 4), accepted_values("label", ["a", None])]
     report = check_tables({"t": table}, {"t": rules})
-    assert {row["rule"]: row["failures"] for row in records(report)} == {"not_null": 2, "unique": 2, "between": 3, "accepted_values": 3}
+    failures = {row["rule"]: row["failures"] for row in records(report)}
+    assert failures == {"not_null": 2, "unique": 2, "between": 3, "accepted_values": 3}
     assert not verdict(report)
     with pytest.raises(QualityError, match=r"4 quality rules failed.*t\.x unique \(2\)"):
         verdict(report, strict=True)

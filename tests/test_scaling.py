@@ -19,8 +19,9 @@ from ledgerloom.plans.incremental import StagedTable
 from ledgerloom.quality.queries import check_unique
 from ledgerloom.reporting import AS_OF, MONTH_ENDS
 from ledgerloom.session import scratch_folder, shared_folder
+from ledgerloom.sources.schemas import READINGS
 from ledgerloom.sources.tables import read_table
-from tests.support import executed_plan, records, series_of
+from tests.support import executed_plan, frame, readings, records, series_of
 
 
 @pytest.fixture
@@ -83,12 +84,19 @@ def test_a_backtest_fits_both_models_once_after_one_shuffle(spark, awkward_dir):
 
 def test_no_packed_row_holds_more_than_one_block_of_a_long_series(spark):
     histories = Histories.of(series_of(spark, range(1000), range(20), block_rows=64))
-    assert [(row["n_obs"], len(row["values"])) for row in records(histories.summary, "series_id")] == [(1000, 64), (20, 20)]
+    summaries = records(histories.long) + records(histories.short)
+    assert [(row["n_obs"], len(row["values"])) for row in summaries] == [(1000, 64), (20, 20)]
     blocks = records(histories.blocks, "block")
     assert max(len(block["values"]) for block in blocks) == 64
     assert [value for block in blocks for value in block["values"]] == list(range(1000))
 
 
+def test_a_series_that_is_large_only_through_repeats_counts_as_short(spark):
+    series = SeriesSet.from_readings(frame(spark, readings(range(20)) * 50, READINGS), block_rows=64)
+    assert series.long is None
+    assert [row["y"] for row in records(series.rows, "ds")] == list(range(20))
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert Path(scratch_folder(spark, "trial")).parent == Path(shared_folder(spark))
 

@@ -13,7 +13,7 @@ from ledgerloom.forecasting.series import SeriesSet
 from ledgerloom.forecasting.time_axis import time_axes, with_future
 from ledgerloom.sources.schemas import READINGS
 from ledgerloom.sources.tables import read_table
-from tests.support import assert_same_rows, frame, readings, records, sql_result
+from tests.support import assert_same_rows, frame, readings, records, series_of, sql_result
 
 
 def test_input_without_a_time_axis_or_value_is_refused(spark):
@@ -36,18 +36,19 @@ def test_a_table_without_keys_is_one_series(spark, time_type):
 
 
 @pytest.mark.parametrize(
-    ("freq", "alias"), [("hour", "h"), ("week", "7D"), ("month_start", "MS"), ("month_end", "ME"), ("business_day", "B")]
+    ("freq", "alias"),
+    [("hour", "h"), ("week", "7D"), ("month_start", "MS"), ("month_end", "ME"), ("business_day", "B")],
 )
 def test_a_given_frequency_replaces_the_inferred_one(spark, freq, alias):
     sunday = datetime(2022, 1, 2)
-    axes = time_axes(SeriesSet.from_readings(frame(spark, readings([1, 2]), READINGS)))
+    axes = time_axes(series_of(spark, [1, 2]))
     expected = [moment for moment in pd.date_range(sunday, periods=9, freq=alias) if moment > sunday][:8]
     assert [row["ds"] for row in records(with_future(axes, 8, freq), "step")] == expected
 
 
 def test_the_first_order_forecast_stays_exact_near_a_unit_root(spark):
     line = 0.1 * np.arange(50)
-    models = fit_first_order(SeriesSet.from_readings(frame(spark, readings(line) + readings([0, 1e-9, 1e9], 2), READINGS)))
+    models = fit_first_order(series_of(spark, line, [0, 1e-9, 1e9]))
     forecasts = [row["arima_forecast"] for row in records(predict_first_order(models, 30), "series_id", "step")]
     assert forecasts[:30] == pytest.approx(0.1 * np.arange(50, 80), rel=1e-12)
     assert math.isfinite(forecasts[30]) and forecasts[-1] is None
@@ -57,8 +58,9 @@ def test_series_cut_into_blocks_give_the_same_results(spark, many_ranges, awkwar
     series = SeriesSet.from_readings(read_table(spark, awkward_dir, "demand_series"), block_rows=32)
     assert series.long is not None
     estimates = latest_estimates(read_table(spark, awkward_dir, "planner_estimates"))
+    forecasts = predict_first_order(fit_first_order(series), 30)
     results = {
-        "arima_fixed_order_forecast": predict_first_order(fit_first_order(series), 30).select("series_id", *FORECAST_COLUMNS),
+        "arima_fixed_order_forecast": forecasts.select("series_id", *FORECAST_COLUMNS),
         "expanding_folds": Backtest().folds(series),
         "arima_backtest_summary": Backtest().run(series, Forecaster.first_order()),
         "planner_versus_model": compare_with_model(estimates, series),

@@ -1,4 +1,5 @@
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -29,9 +30,9 @@ class StoppingRun(StreamRun):
     ("name", "table", "job"),
     [
         ("stream_landing", "incoming_transactions", jobs.land_deliveries),
-        ("stream_quality_monitor", "incoming_transactions", lambda rows, run: jobs.monitor_deliveries(rows, run, MIN_ROWS)),
+        ("stream_quality_monitor", "incoming_transactions", partial(jobs.monitor_deliveries, min_rows=MIN_ROWS)),
         ("stream_daily_tier_totals", "landed_transactions", jobs.keep_daily_tier_totals),
-        ("stream_default_risk", "landed_transactions", lambda rows, run: jobs.keep_default_risk(rows, run, AS_OF)),
+        ("stream_default_risk", "landed_transactions", partial(jobs.keep_default_risk, as_of=AS_OF)),
         ("stream_arima_forecast", "demand_series", jobs.keep_forecasts),
     ],
 )
@@ -58,12 +59,14 @@ def test_a_series_restated_as_missing_loses_its_forecast(spark, tmp_path):
     sizes = []
     for number, rows in enumerate([readings([1, 2, 3]), [readings([None])[0] | {"ingested_at": LATER}]]):
         write_file(tmp_path / "in" / f"{number}.parquet", rows, READINGS)
-        sizes.append(jobs.keep_forecasts(watch(spark, str(tmp_path / "in"), READINGS), StreamRun(str(tmp_path))).count())
+        forecasts = jobs.keep_forecasts(watch(spark, str(tmp_path / "in"), READINGS), StreamRun(str(tmp_path)))
+        sizes.append(forecasts.count())
     assert sizes == [30, 0]
 
 
 def test_an_alert_is_withdrawn_when_the_reading_is_restated(spark, tmp_path):
-    estimates = frame(spark, [{"series_id": 1, "planner": "finance", "origin": START, "ds": START, "yhat": 108.0}], ESTIMATES)
+    estimate = {"series_id": 1, "planner": "finance", "origin": START, "ds": START, "yhat": 108.0}
+    estimates = frame(spark, [estimate], ESTIMATES)
     alerts = []
     for number, row in enumerate([*readings([54]), readings([100])[0] | {"ingested_at": LATER}]):
         write_file(tmp_path / "in" / f"{number}.parquet", [row], READINGS)

@@ -26,6 +26,6 @@ def test_the_sample_has_the_stated_distributions(spark):
 
 
 def test_the_sample_depends_on_the_seed_but_not_on_partitioning(spark):
-    one, many, other = (synthetic_transactions(spark, 200, seed, STAMP, parts) for seed, parts in [(1, 1), (1, 7), (2, 1)])
-    assert_same_rows(many, one)
-    assert one.intersect(other).isEmpty()
+    sample = synthetic_transactions(spark, 200, 1, STAMP, partitions=1)
+    assert_same_rows(synthetic_transactions(spark, 200, 1, STAMP, partitions=7), sample)
+    assert sample.intersect(synthetic_transactions(spark, 200, 2, STAMP)).isEmpty()
