@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
 from datetime import timedelta
 from itertools import accumulate
 from typing import NamedTuple

@@ -44,7 +44,7 @@ def fit_default_model(examples: DataFrame) -> ProbabilityModel:
 
 def score_defaults(transactions: DataFrame, start: date, folder: str) -> DataFrame:
     """Learn from the transactions before ``start``, score the others, and store all in ``folder``."""
-    examples = default_examples(transactions)
+    examples = materialize(default_examples(transactions))
     model = fit_default_model(examples.where(F.col("txn_date") < start))
     scored = model.score(examples.where(F.col("txn_date") >= start))
     return publish_scores(

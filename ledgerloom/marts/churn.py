@@ -42,13 +42,18 @@ def rfm_measures(customers: DataFrame, as_of: date | None, *carry: str) -> DataF
     )
 
 
-def score_churn(measures: DataFrame, best_scores_high: bool = False) -> DataFrame:
-    """Add exact quintile scores and the churn label to ``rfm_measures``. Ties are cut by customer id.
+def rfm_quintiles(measures: DataFrame) -> DataFrame:
+    """Add to ``rfm_measures`` the exact quintile in each of the three orders. Ties are cut by customer id."""
+    return with_tiles(measures, SCORE_ORDERS, "customer_id", QUINTILES)
 
-    By default the top fifth by frequency or by spend scores 1, as consumers of the mart have always seen
-    it, although that gives good customers a higher churn risk. With ``best_scores_high`` they score 5.
+
+def label_customers(quintiles: DataFrame, best_scores_high: bool = False) -> DataFrame:
+    """Turn ``rfm_quintiles`` into scores, and add the quintile and label of their sum.
+
+    By default the top fifth by frequency or by spend scores 1, as consumers of the mart expect, although
+    that gives good customers a higher churn risk. With ``best_scores_high`` they score 5.
     """
-    scored = _as_scores(with_tiles(measures, SCORE_ORDERS, "customer_id", QUINTILES), best_scores_high)
+    scored = _as_scores(quintiles, best_scores_high)
     overall = {"churn_risk_quintile": SortKey("rfm_composite_score", descending=True)}
     label = F.lit(list(CHURN_LABELS))[F.col("churn_risk_quintile") - 1]
     return with_tiles(scored, overall, "customer_id", QUINTILES).withColumn("churn_risk_label", label)
@@ -60,9 +65,9 @@ def churn_scores(
     built_at: datetime | None = None,
     best_scores_high: bool = False,
 ) -> DataFrame:
-    """The churn mart from the customer dimension. See ``score_churn`` for the direction of the scores."""
+    """The churn mart from the customer dimension. See ``label_customers`` for the direction of the scores."""
     copied = ("ever_churned", "current_ltv_segment")
-    return score_churn(rfm_measures(customers, as_of, *copied), best_scores_high).select(
+    return label_customers(rfm_quintiles(rfm_measures(customers, as_of, *copied)), best_scores_high).select(
         "customer_id",
         *MEASURE_COLUMNS,
         *SCORE_COLUMNS,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.domain import OUTCOME_DAYS
 from ledgerloom.functions.numeric import or_zero
-from ledgerloom.marts.churn import rfm_measures, score_churn
+from ledgerloom.marts.churn import label_customers, rfm_measures, rfm_quintiles
 from ledgerloom.marts.risk import default_risk
 
 
@@ -54,9 +54,9 @@ def label_outcomes(transactions: DataFrame, cutoff: date, days: int = OUTCOME_DA
         )
         .where("total_transactions > 0")
     )
-    measures = rfm_measures(customers, cutoff, "silent", "flagged")
-    as_mart = score_churn(measures).withColumn("scoring", F.lit("mart"))
-    best_high = score_churn(measures, best_scores_high=True).withColumn("scoring", F.lit("best_high"))
+    quintiles = rfm_quintiles(rfm_measures(customers, cutoff, "silent", "flagged"))
+    as_mart = label_customers(quintiles).withColumn("scoring", F.lit("mart"))
+    best_high = label_customers(quintiles, best_scores_high=True).withColumn("scoring", F.lit("best_high"))
     scoring = Window.partitionBy("scoring")
     overall_rate = F.sum("silent_customers").over(scoring) / F.sum("customers").over(scoring)
     return (

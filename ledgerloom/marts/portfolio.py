@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.domain import LTV_SEGMENTS, UNKNOWN_TIER
 from ledgerloom.functions.numeric import MONEY_TOTAL, or_zero, rounded_rate
+from ledgerloom.session import materialize
 
 ALL = "all"
 NEW = "NEW"
@@ -88,15 +89,14 @@ def segment_transitions(history: DataFrame) -> DataFrame:
 
 def cohort_values(transactions: DataFrame) -> DataFrame:
     """Each acquisition cohort month by month through the latest month of all, idle months included."""
-    month = F.trunc("txn_date", "month")
-    active = (
-        transactions.groupBy("customer_id", month.alias("month"))
+    active = materialize(
+        transactions.groupBy("customer_id", F.trunc("txn_date", "month").alias("month"))
         .agg(F.sum("amount").alias("spend"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
         .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("age"))
         .agg(F.count("*").alias("active_customers"), F.sum("spend").alias("spend"))
     )
-    last_month = transactions.select(F.max(month)).scalar()
+    last_month = active.select(F.max(F.add_months("cohort_month", "age"))).scalar()
     ages = F.sequence(F.lit(0), F.months_between("last_month", "cohort_month").cast("int"))
     calendar = (
         active.where("age = 0")

@@ -43,7 +43,7 @@ def ltv_history_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_rfm_best_scores_high(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn scores in which 5 is the best score for frequency and spend too."""
     measures = churn.rfm_measures(_customers(spark, data_dir), AS_OF)
-    scored = churn.score_churn(measures, best_scores_high=True)
+    scored = churn.label_customers(churn.rfm_quintiles(measures), best_scores_high=True)
     return scored.select("customer_id", *churn.SCORE_COLUMNS, *churn.LABEL_COLUMNS)
 
 

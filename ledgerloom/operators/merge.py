@@ -57,14 +57,14 @@ class DerivedTable(KeyedTable):
         self.derive = derive
 
     def refresh(self) -> None:
-        """Catch up with the source."""
+        """Catch up with the source, from its change sets if it still has them and by a rebuild if not."""
         seen, latest = self.version(), self.source.version()
         if seen == latest:
             return
-        if seen == 0:
-            self.write(self.derive(self.source.read()), latest)
-        else:
+        if seen and self.source.has_all_changes(after=seen):
             self._absorb(self.source.changes(after=seen), latest)
+        else:
+            self.write(self.derive(self.source.read()), latest)
 
     def _absorb(self, changes: DataFrame, version: int) -> None:
         """Recompute the keys that gained or lost a source row, and store those whose rows came out different."""

@@ -24,7 +24,7 @@ class KeyedTable:
     Each write goes to a new folder that counts only once it is marked complete, so a stopped write leaves
     the previous version readable. A change set holds all old and all new rows of the keys it touches, which
     also lets other tables follow this one. After ``compact_after`` change sets a new snapshot keeps reads
-    cheap. Nothing is ever deleted; expiring old folders is left to the storage.
+    cheap. Nothing is ever deleted; ``superseded`` lists what a retention job may remove.
     """
 
     compact_after = 16
@@ -58,6 +58,16 @@ class KeyedTable:
         """The signed rows of all change sets later than version ``after``."""
         return self._change_sets([v for v in self._versions("changes") if v > after]).drop(_VERSION)
 
+    def has_all_changes(self, after: int) -> bool:
+        """Whether ``changes`` tells all that happened since that version, which a rewrite or retention can undo."""
+        return set(range(after + 1, self.version() + 1)) <= set(self._versions("changes"))
+
+    def superseded(self) -> list[str]:
+        """The folders that the current version no longer needs."""
+        pending = self._pending()
+        snapshots = [self._folder("snapshots", version) for version in self._versions("snapshots")[:-1]]
+        return snapshots + [self._folder("changes", v) for v in self._versions("changes") if v not in pending]
+
     def write(self, rows: DataFrame, version: int | None = None) -> None:
         """Store ``rows`` as the whole table, under ``version`` or else the next number."""
         folder = self._folder("snapshots", version or self.version() + 1)

@@ -53,7 +53,8 @@ def synthetic_transactions(
 
     def uuid_of(kind: str, number: Column) -> Column:
         digest = F.md5(F.concat_ws(":", F.lit(seed), F.lit(kind), number))
-        return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-4$3-a$4-$5")
+        groups = ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))
+        return F.concat_ws("-", *[digest.substr(start, length) for start, length in groups])
 
     customer = F.floor(uniform("customer") * max(1, rows // ROWS_PER_CUSTOMER))
     normal = F.sqrt(-2 * F.log(uniform("radius"))) * F.cos(2 * math.pi * uniform("angle"))

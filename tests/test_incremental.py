@@ -58,6 +58,16 @@ def test_a_moved_transaction_can_delete_its_customer(spark, staged, tmp_path, mo
     assert set(by_key(customers.read(), "customer_id")) == {"new", "same"}
 
 
+def test_a_follower_rebuilds_when_its_source_was_rewritten(spark, staged, tmp_path):
+    customers = CustomerTable(staged, str(tmp_path / "customers"))
+    staged.merge(frame(spark, [transaction("t1", "old")], LANDED))
+    customers.refresh()
+    staged.write(stage(frame(spark, [transaction("t2", "new")], LANDED)))
+    customers.refresh()
+    assert set(by_key(customers.read(), "customer_id")) == {"new"}
+    assert staged.superseded() == [f"{staged.path}/snapshots/table_version=1"]
+
+
 def test_a_stopped_merge_leaves_the_old_table_readable(spark, staged):
     staged.merge(frame(spark, [transaction("t1")], LANDED))
     unfinished = Path(staged.path, "changes", "table_version=2", "part-0.parquet")

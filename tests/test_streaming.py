@@ -48,6 +48,16 @@ def test_a_restarted_stream_neither_loses_nor_doubles_rows(spark, awkward_dir, t
         assert_same_rows(quarantined, sql_result(awkward_dir, "landing_rejects"))
 
 
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
+    for number in range(6):
+        write_file(tmp_path / "table" / f"{number}.parquet", [transaction(f"t{number}")], LANDED)
+    sizes = []
+    stream = replay(spark, str(tmp_path / "table"), LANDED, str(tmp_path / "spool"))
+    StreamRun(str(tmp_path)).consume(stream, lambda increment, _: sizes.append(increment.count()))
+    assert sizes == [2, 2, 2]
+    assert not (tmp_path / "spool").exists()
+
+
 def test_a_total_that_is_corrected_away_disappears(spark, tmp_path):
     for number, row in enumerate([transaction(), transaction(credit_tier=None, amount=4.0, ingested_at=LATER)]):
         write_file(tmp_path / "in" / f"{number}.parquet", [row], LANDED)
