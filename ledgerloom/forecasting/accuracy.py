@@ -41,7 +41,10 @@ def fold_status(threshold: float = MAPE_GATE) -> Column:
 
 
 def fold_mapes(scores: DataFrame, keys: Sequence[str], fold: str) -> DataFrame:
-    """Each record's ``mape`` values as the list ``fold_mapes``, ordered by the column ``fold``."""
+    """Each record's ``mape`` values as the list ``fold_mapes``, ordered by the column ``fold``.
+
+    The list has one number per backtest split or planning date, however many readings lie behind it.
+    """
     return scores.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(fold, "mape")))["mape"].alias("fold_mapes"))
 
 

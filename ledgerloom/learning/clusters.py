@@ -30,7 +30,9 @@ def cluster_customers(measures: DataFrame, clusters: int = 5, seed: int = 7) ->
     if measures.isEmpty():
         assigned = points.withColumn("prediction", F.lit(0))
     else:
-        assigned = KMeans(k=clusters, seed=seed, initSteps=3, tol=2e-3, maxIter=200).fit(points).transform(points)
+        # Unlike the block solver, the row solver copes with fewer distinct customers than clusters.
+        k_means = KMeans(k=clusters, seed=seed, initSteps=3, tol=2e-3, maxIter=200, solver="row")
+        assigned = k_means.fit(points).transform(points)
 
     # One row per cluster.
     means = F.broadcast(assigned.groupBy("prediction").agg(*[F.avg(c).alias(f"mean_{c}") for c in COORDINATES]))

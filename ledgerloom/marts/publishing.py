@@ -31,35 +31,36 @@ def publish(
     as_of: date | None = None,
     built_at: datetime | None = None,
     layers: Collection[str] = LAYERS,
+    keep_staged: bool = False,
 ) -> dict[str, DataFrame]:
     """Publish staging, the marts or both, and return the models that were built by name.
 
     The clock is read once, so all marts share one ``as_of`` and build time. They also share one pass over
     the transactions: each is derived from the same materialized customer summary, which then serves the
-    customer view too.
+    customer view too. ``keep_staged`` does the same for the transactions, for callers that read them again.
     """
     if not layers or not set(layers) <= set(LAYERS):
         raise ValueError(f"Choose layers among {LAYERS}, not {layers}")
-    models = publish_staging(landed) if "staging" in layers else {}
-    if "marts" in layers:
-        built_at = built_at or datetime.now(timezone.utc)
-        as_of = as_of or built_at.date()
-        customers = materialize(summarise_customers(stage(landed), window_measures(as_of)))
-        models[RISK_MART], models[CHURN_MART], models[HISTORY_MART] = side_by_side(
-            landed.sparkSession,
-            lambda: warehouse.publish_table(RISK_MART, rate_customers(customers, built_at)),
-            lambda: warehouse.publish_table(CHURN_MART, churn_scores(customers, as_of, built_at)),
-            lambda: publish_history(warehouse, customers, built_at),
-        )
-        if "staging" in layers:
-            models[CUSTOMERS] = publish_view(CUSTOMERS, customers.drop(*WINDOW_COLUMNS))
+    transactions = materialize(stage(landed)) if keep_staged else stage(landed)
+    if "marts" not in layers:
+        return publish_staging(transactions, summarise_customers(transactions))
+
+    built_at = built_at or datetime.now(timezone.utc)
+    as_of = as_of or built_at.date()
+    customers = materialize(summarise_customers(transactions, window_measures(as_of)))
+    models = publish_staging(transactions, customers.drop(*WINDOW_COLUMNS)) if "staging" in layers else {}
+    models[RISK_MART], models[CHURN_MART], models[HISTORY_MART] = side_by_side(
+        landed.sparkSession,
+        lambda: warehouse.publish_table(RISK_MART, rate_customers(customers, built_at)),
+        lambda: warehouse.publish_table(CHURN_MART, churn_scores(customers, as_of, built_at)),
+        lambda: publish_history(warehouse, customers, built_at),
+    )
     return models
 
 
-def publish_staging(landed: DataFrame) -> dict[str, DataFrame]:
-    """Create or refresh the two staging views over the landing table. No data is read."""
-    transactions = publish_view(TRANSACTIONS, stage(landed))
-    return {TRANSACTIONS: transactions, CUSTOMERS: publish_view(CUSTOMERS, summarise_customers(transactions))}
+def publish_staging(transactions: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
+    """Create or refresh the two staging views. No data is read."""
+    return {TRANSACTIONS: publish_view(TRANSACTIONS, transactions), CUSTOMERS: publish_view(CUSTOMERS, customers)}
 
 
 def publish_history(warehouse: Warehouse, customers: DataFrame, built_at: datetime | None) -> DataFrame:

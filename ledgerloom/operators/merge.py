@@ -14,9 +14,13 @@ from pyspark.sql.types import StructType
 from ledgerloom.functions.numeric import or_zero
 from ledgerloom.operators.dedupe import keep_first
 from ledgerloom.operators.joins import MAX_BROADCAST_FINGERPRINTS, fingerprints, prefilter
+from ledgerloom.session import materialize
 from ledgerloom.sources.keyed import SIGN, KeyedTable
 from ledgerloom.sources.tables import empty_table
 
+# Totals are far smaller than the data that the session's shuffle partitions are meant for.
+TOTALS_BUCKETS = 8
+
 
 class UpsertTable(KeyedTable):
     """Holds, for each key, the row that sorts first by ``order`` among all rows ever merged."""
@@ -69,14 +73,11 @@ class DerivedTable(KeyedTable):
     def _absorb(self, changes: DataFrame, version: int) -> None:
         """Recompute the keys that gained or lost a source row, and store those whose rows came out different."""
         stored, inputs = self.read(), self.source.read()
-        touched = fingerprints(changes, self.keys).distinct().persist()
-        try:
-            # Picking out any more keys would shuffle the whole source, which costs more than deriving it all.
-            if touched.count() <= MAX_BROADCAST_FINGERPRINTS:
-                stored, inputs = (prefilter(rows, self.keys, F.broadcast(touched)) for rows in (stored, inputs))
-            self.apply(self._differing(_signed(stored, self.derive(inputs))), version)
-        finally:
-            touched.unpersist()
+        touched = materialize(fingerprints(changes, self.keys).distinct())
+        # Picking out any more keys would shuffle the whole source, which costs more than deriving it all.
+        if touched.count() <= MAX_BROADCAST_FINGERPRINTS:
+            stored, inputs = (prefilter(rows, self.keys, F.broadcast(touched)) for rows in (stored, inputs))
+        self.apply(self._differing(_signed(stored, self.derive(inputs))), version)
 
     def _differing(self, images: DataFrame) -> DataFrame:
         """All old and new rows of the keys for which the two are not the same."""
@@ -100,6 +101,7 @@ class TotalsTable(DerivedTable):
     ) -> None:
         self.groups, self.count, self.sums = groups, count, {count: F.lit(1), **sums}
         super().__init__(source, path, list(groups), lambda rows: self._add_up(self._shares(rows, F.lit(1))))
+        self.buckets = TOTALS_BUCKETS
 
     def _absorb(self, changes: DataFrame, version: int) -> None:
         self.write(self._add_up(self.read().unionByName(self._shares(changes, F.col(SIGN)))), version)

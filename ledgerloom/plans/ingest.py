@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.domain import MIN_BATCH_ROWS
+from ledgerloom.marts.customers import summarise_customers
 from ledgerloom.marts.publishing import publish_staging
-from ledgerloom.marts.staging import clean_transactions
+from ledgerloom.marts.staging import clean_transactions, stage
 from ledgerloom.quality.gate import gate_batches
 from ledgerloom.sources.landing import LandingTable, quarantine, read_delivery
 
@@ -49,7 +50,8 @@ def ingest(
     target.append_batches(delivery, pending, on_landed)
 
     landed = target.read_with_batches()
-    publish_staging(landed)
+    transactions = stage(landed)
+    publish_staging(transactions, summarise_customers(transactions))
     return ingest_report(gate, landed)
 
 

@@ -40,7 +40,7 @@ def run_nightly(
     """
     batches = ingest(source, landing, min_rows)
     landed = landing.read()
-    models = publish(landed, warehouse, as_of, built_at)
+    models = publish(landed, warehouse, as_of, built_at, keep_staged=True)
     return NightlyResult(batches, models, run_suite(landed, models, warehouse.root))
 
 

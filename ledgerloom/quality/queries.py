@@ -18,7 +18,7 @@ from ledgerloom.sources.warehouse import Warehouse
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 31 standard rules over the landing table, both staging models and the three marts."""
     landed, warehouse = read_table(spark, data_dir, "landed_transactions"), Warehouse.scratch(spark)
-    models = publish(landed, warehouse, AS_OF, BUILT_AT)
+    models = publish(landed, warehouse, AS_OF, BUILT_AT, keep_staged=True)
     return suite.run_suite(landed, models, warehouse.root).rules
 
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -39,7 +41,18 @@ def build_session(
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions into which the session shuffles."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(PARTITIONS_SETTING))
+
+
+@contextmanager
+def shuffling_into(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Let the session shuffle into that many partitions for a moment."""
+    usual = shuffle_partitions(spark)
+    spark.conf.set(PARTITIONS_SETTING, partitions)
+    try:
+        yield
+    finally:
+        spark.conf.set(PARTITIONS_SETTING, usual)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,11 +30,15 @@ class KeyedTable:
 
     compact_after = 16
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType, buckets: int | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.schema = schema
+        self.buckets = buckets
+        self._snapshot = lru_cache(maxsize=1)(self._open_snapshot)
 
     def version(self) -> int:
         """The number of the last complete write, or 0 if there is none."""
@@ -71,7 +76,7 @@ class KeyedTable:
     def write(self, rows: DataFrame, version: int | None = None) -> None:
         """Store ``rows`` as the whole table, under ``version`` or else the next number."""
         folder = self._folder("snapshots", version or self.version() + 1)
-        store_bucketed(self._typed(rows), folder, self.keys)
+        store_bucketed(self._typed(rows), folder, self.keys, self.buckets)
         folders.touch(self.spark, f"{folder}/{_COMPLETE}")
 
     def apply(self, changes: DataFrame, version: int | None = None) -> None:
@@ -85,13 +90,15 @@ class KeyedTable:
 
     def _current(self) -> tuple[DataFrame, DataFrame | None]:
         """The last snapshot in the form of a change set, and the change sets since then if there are any."""
-        snapshots, pending = self._versions("snapshots"), self._pending()
-        if snapshots:
-            rows = read_bucketed(self.spark, self._folder("snapshots", snapshots[-1]), self.schema, self.keys)
+        version, pending = max(self._versions("snapshots"), default=0), self._pending()
+        return self._snapshot(version), self._change_sets(pending) if pending else None
+
+    def _open_snapshot(self, version: int) -> DataFrame:
+        if version:
+            rows = read_bucketed(self.spark, self._folder("snapshots", version), self.schema, self.keys)
         else:
             rows = empty_table(self.spark, self.schema)
-        snapshot = rows.withColumns({SIGN: F.lit(1), _VERSION: F.lit(0)})
-        return snapshot, self._change_sets(pending) if pending else None
+        return rows.withColumns({SIGN: F.lit(1), _VERSION: F.lit(version)})
 
     def _surviving(self, rows: DataFrame) -> DataFrame:
         """For each key, the rows that entered in the last version that touched it."""

@@ -60,10 +60,10 @@ def store_partitions(frame: DataFrame, path: str, partition_column: str) -> Data
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
-def store_bucketed(frame: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Replace the content of a folder with ``frame``, in one sorted bucket per shuffle partition."""
+def store_bucketed(frame: DataFrame, path: str, keys: Sequence[str], buckets: int | None = None) -> None:
+    """Replace the content of a folder with ``frame`` in sorted buckets, by default one per shuffle partition."""
     spark = frame.sparkSession
-    buckets = shuffle_partitions(spark)
+    buckets = buckets or shuffle_partitions(spark)
     writer = frame.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
     with _catalog_entry(spark) as name:
         writer.saveAsTable(name, format="parquet", mode="overwrite", path=folders.absolute(spark, path))

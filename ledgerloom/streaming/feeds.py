@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ledgerloom.session import shuffling_into
 from ledgerloom.sources import folders
 from ledgerloom.sources.tables import read_parquet
 
+Handler = Callable[[DataFrame, int], None]
+
 INCREMENTS = 3
+ROWS_PER_SPOOL_FILE = 500_000
+SUMMARY_STATE_STORES = 2
 
 _SPOOLED = "_SPOOLED"
 
@@ -26,7 +31,7 @@ def watch(spark: SparkSession, folder: str, schema: StructType, files_per_increm
 
 
 def replay(spark: SparkSession, path: str, schema: StructType, spool: str, increments: int = INCREMENTS) -> DataFrame:
-    """A stored table as a stream of several increments, for backfilling a streaming job.
+    """A stored table as a stream of at least ``increments`` increments, for backfilling a streaming job.
 
     A table with enough files is streamed where it lies. One with fewer is cut up into ``spool``, only once,
     so that a resumed job sees the same files again.
@@ -34,11 +39,11 @@ def replay(spark: SparkSession, path: str, schema: StructType, spool: str, incre
     table = read_parquet(spark, path, schema)
     if len(table.inputFiles()) < increments:
         if not folders.exists(spark, f"{spool}/{_SPOOLED}"):
-            rows_per_file = math.ceil(table.count() / increments)
-            table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(spool)
+            files_each = table.count() // (increments * ROWS_PER_SPOOL_FILE) + 1
+            table.repartition(increments * files_each).write.mode("overwrite").parquet(spool)
             folders.touch(spark, f"{spool}/{_SPOOLED}")
         table, path = spark.read.schema(schema).parquet(spool), spool
-    return watch(spark, path, schema, math.ceil(len(table.inputFiles()) / increments))
+    return watch(spark, path, schema, max(len(table.inputFiles()) // increments, 1))
 
 
 @dataclass(frozen=True)
@@ -57,15 +62,32 @@ class StreamRun:
         """The folder of one of the job's tables."""
         return f"{self.root}/{name}"
 
-    def consume(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+    def consume(self, stream: DataFrame, handle: Handler) -> None:
         """Pass each increment and its number to ``handle``.
 
         Spark repeats an increment that was under way at a stop, so ``handle`` must be safe to repeat.
         """
+        _wait_for(self.start(stream, handle, "append"))
+
+    def consume_summary(self, summary: DataFrame, handle: Handler) -> None:
+        """Like ``consume``, but pass the whole of a small running aggregate after each increment.
+
+        A stream keeps one state store for each shuffle partition that it was started with. Rows are added
+        up before they reach the state, so a few stores do, however large the increments are.
+        """
+        with shuffling_into(summary.sparkSession, SUMMARY_STATE_STORES):
+            query = self.start(summary, handle, "complete")
+        _wait_for(query)
+
+    def start(self, stream: DataFrame, handle: Handler, output_mode: str) -> StreamingQuery:
+        """Start the stream without waiting for it."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.path("progress"))
-        query = writer.foreachBatch(handle).trigger(**trigger).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", self.path("progress"))
+        return writer.foreachBatch(handle).trigger(**trigger).start()
+
+
+def _wait_for(query: StreamingQuery) -> None:
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

@@ -48,8 +48,8 @@ def land_deliveries(deliveries: DataFrame, run: StreamRun) -> DataFrame:
 def monitor_deliveries(deliveries: DataFrame, run: StreamRun, min_rows: int = MIN_BATCH_ROWS) -> DataFrame:
     """Publish running counts of faulty and late rows. The stream's state is one row per delivery day."""
     counts = batch_health(deliveries, min_rows)
-    published = KeyedTable(deliveries.sparkSession, run.path("batch_health"), ["batch_date"], counts.schema)
-    run.consume(counts, lambda current, _: published.write(current), mode="complete")
+    published = KeyedTable(deliveries.sparkSession, run.path("batch_health"), ["batch_date"], counts.schema, buckets=1)
+    run.consume_summary(counts, lambda current, _: published.write(current))
     return published.read()
 
 

@@ -79,7 +79,7 @@ def test_clusters_are_a_converged_k_means(spark, data_dir):
     assert (distances.argmin(axis=1) + 1 == result.cluster_id).mean() >= 0.995
 
 
-@pytest.mark.parametrize("days", [[], [3, 3, 3], [0, 0, 0, 0, 1, 30, 900, 50_000]])
+@pytest.mark.parametrize("days", [[], [3], [3, 3, 3], [0, 0, 5], [0, 0, 0, 0, 1, 30, 900, 50_000]])
 def test_clusters_of_very_few_distinct_customers(spark, days):
     rows = [{"customer_id": str(n), "days_since_last_txn": d, "frequency": 1} for n, d in enumerate(days)]
     measures = frame(spark, rows, "customer_id string, days_since_last_txn int, frequency long, monetary decimal(28,2)")

@@ -17,13 +17,13 @@ LATER = datetime(2024, 6, 1)
 class StoppingRun(StreamRun):
     """Stops after the second increment has been stored, but before Spark has noted that."""
 
-    def consume(self, stream, handle, mode="append"):
+    def start(self, stream, handle, output_mode):
         def handle_then_stop(increment, number):
             handle(increment, number)
             if number == 1:
                 raise InterruptedError("stopped on purpose")
 
-        super().consume(stream, handle_then_stop, mode)
+        return super().start(stream, handle_then_stop, output_mode)
 
 
 @pytest.mark.parametrize(
