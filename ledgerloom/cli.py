@@ -18,12 +18,13 @@ from ledgerloom.forecasting.backtest import Backtest, Forecaster
 from ledgerloom.forecasting.ensemble import ADDITIVE_WEIGHT, HORIZON, Ensemble
 from ledgerloom.forecasting.series import SERIES_KEYS, SeriesSet
 from ledgerloom.forecasting.time_axis import CALENDAR_STEPS, FIXED_STEPS
-from ledgerloom.marts.publishing import publish
+from ledgerloom.marts.publishing import MARTS, publish
 from ledgerloom.marts.staging import stage
 from ledgerloom.plans.ingest import ingest
 from ledgerloom.plans.nightly import portfolio_summary, run_nightly
 from ledgerloom.quality.gate import ShortBatchError
 from ledgerloom.quality.rules import QualityError, verdict
+from ledgerloom.quality.suite import run_suite
 from ledgerloom.session import build_session
 from ledgerloom.sources.landing import LandingTable
 from ledgerloom.sources.schemas import ESTIMATES, INCOMING, LANDED, READINGS
@@ -90,6 +91,14 @@ def _nightly(spark: SparkSession, args: Namespace) -> None:
         verdict(result.quality.rules, strict=True)
 
 
+def _check(spark: SparkSession, args: Namespace) -> None:
+    """Check all quality rules on the landing table and the marts as they stand."""
+    landed, warehouse = _landing(spark, args).read(), Warehouse(spark, args.warehouse, args.database)
+    staging = publish(landed, warehouse, layers=["staging"])
+    report = run_suite(landed, staging | {name: warehouse.read(name) for name in MARTS}, warehouse.root, args.strict)
+    report.rules.show(ROWS_SHOWN)
+
+
 def _analyse(spark: SparkSession, args: Namespace) -> None:
     """Run the standard hypothesis tests and print the report as JSON."""
     print(json.dumps(run_battery(stage(_landing(spark, args).read()), args.alpha).as_dict(), indent=2))
@@ -176,6 +185,7 @@ def _parser() -> ArgumentParser:
     add(_ingest, delivery, landing, gate, strict)
     add(_publish, landing, warehouse, dated)
     add(_nightly, delivery, landing, gate, warehouse, dated, strict)
+    add(_check, landing, warehouse, strict)
     add(_analyse, landing).add_argument("--alpha", type=float, default=ALPHA, help="significance level")
     add(_forecast, series).add_argument("--freq", choices=[*FIXED_STEPS, *CALENDAR_STEPS], help="else inferred")
 

@@ -178,12 +178,15 @@ def _best_angles(products: Products, start: np.ndarray, max_root: float) -> np.n
     count, q = start.shape
     if q == 0:
         return start
-    everyone = np.arange(count)
-    angles = _descend(products, start, everyone, max_root)
+    angles = _descend(products, start, np.arange(count), max_root)
+    at_edge = np.flatnonzero(np.abs(np.sin(angles)).max(axis=1) > 1 - 2 * max(RETREATS))
+    if not at_edge.size:
+        return angles
     shrinkage = 1 - np.vstack([np.zeros(q), *(share * np.eye(q) for share in RETREATS)])
-    inside = np.arcsin(np.sin(angles)[:, None] * shrinkage)
-    choice = _regress(products(_invertible_ma(inside, max_root), everyone))[1].argmin(axis=1)
-    return _descend(products, inside[everyone, choice], np.flatnonzero(choice), max_root)
+    inside = np.arcsin(np.sin(angles[at_edge])[:, None] * shrinkage)
+    choice = _regress(products(_invertible_ma(inside, max_root), at_edge))[1].argmin(axis=1)
+    angles[at_edge] = inside[np.arange(at_edge.size), choice]
+    return _descend(products, angles, at_edge[choice > 0], max_root)
 
 
 def _descend(products: Products, start: np.ndarray, active: np.ndarray, max_root: float) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -31,17 +31,17 @@ def summarise_axes(observations: DataFrame, keys: Sequence[str], *aggregates: Co
     """
     day, gap = F.col("ds").cast("date"), F.col("ds") - F.col("ds_lag1")
 
-    def consecutive(on_calendar: Column, index: Column) -> Column:
-        spans_all = F.max(index) - F.min(index) == F.count("*") - 1
-        return F.bool_and(on_calendar & (F.col("ds") == midnight(day))) & spans_all
+    def consecutive(on_calendar: Column, index: Callable[[Column], Column]) -> Column:
+        """Distinct midnights of a calendar skip none of its days if they are as many as their span holds."""
+        spans_all = index(F.max(day)) - index(F.min(day)) == F.count("*") - 1
+        return F.bool_and(F.col("ds") == midnight(day)) & F.bool_and(on_calendar) & spans_all
 
-    month = F.year(day) * 12 + F.month(day)
     frequency = (
         F.when(F.count("*") < 3, "irregular")
-        .when(consecutive(F.dayofmonth(day) == 1, month), "month_start")
-        .when(consecutive(day == F.last_day(day), month), "month_end")
+        .when(consecutive(F.dayofmonth(day) == 1, _month_index), "month_start")
+        .when(consecutive(day == F.last_day(day), _month_index), "month_end")
         .when(F.min(gap) == F.max(gap), "fixed")
-        .when(consecutive(F.weekday(day) < 5, _business_index(day)), "business_day")
+        .when(consecutive(F.weekday(day) < 5, _business_index), "business_day")
         .otherwise("irregular")
     )
     axes = observations.groupBy(*keys).agg(
@@ -97,6 +97,10 @@ def with_future(axes: DataFrame, periods: int, freq: str | timedelta | None = No
     return at_frequency(axes, freq).withColumn("step", steps).withColumn("ds", future_time(F.col("step")))
 
 
+def _month_index(day: Column) -> Column:
+    return F.year(day) * 12 + F.month(day)
+
+
 def _business_index(day: Column) -> Column:
     """Consecutive numbers for the days from Monday to Friday. A weekend shares its Friday's number."""
     since_monday = F.unix_date(day) + _EPOCH_WEEKDAY

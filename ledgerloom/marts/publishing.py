@@ -22,6 +22,7 @@ RISK_MART = "default_risk_mart"
 CHURN_MART = "churn_rfm_mart"
 HISTORY_MART = "ltv_history_mart"
 
+MARTS = (RISK_MART, CHURN_MART, HISTORY_MART)
 LAYERS = ("staging", "marts")
 
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from ledgerloom.domain import MIN_BATCH_ROWS
 from ledgerloom.functions.dates import since_epoch
 from ledgerloom.functions.numeric import or_zero
+from ledgerloom.functions.text import value_text
 from ledgerloom.marts.staging import CONTENT_COLUMNS, clean_transactions
 from ledgerloom.operators.joins import MAX_BROADCAST_FINGERPRINTS, broadcast_if_few, fingerprints, prefilter
-from ledgerloom.quality.rules import Rule, value_text
+from ledgerloom.quality.rules import Rule
 from ledgerloom.quality.suite import AMOUNT_RULE, FLAG_RULES, REQUIRED_RULES, SEGMENT_RULE
 from ledgerloom.session import materialize
 from ledgerloom.sources.tables import literal_table

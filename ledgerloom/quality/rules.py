@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerloom.functions.text import literal_text, value_text
 from ledgerloom.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
@@ -98,12 +99,6 @@ def between(column: str, min_value: float | None = None, max_value: float | None
     return Rule(column, BETWEEN, min_value=min_value, max_value=max_value)
 
 
-def value_text(field: T.StructField) -> Column:
-    """A column as text, such that equal values have equal text. Adding zero removes the sign of -0.0."""
-    value = F.col(field.name)
-    return (value + 0.0 if isinstance(field.dataType, (T.DoubleType, T.FloatType)) else value).cast("string")
-
-
 def check_tables(tables: Mapping[str, DataFrame], suite: Mapping[str, Sequence[Rule]]) -> DataFrame:
     """One row per rule of ``suite``, with its ``failures`` on the named table and whether it ``passed``."""
     listed = [(name, rule) for name, rules in suite.items() for rule in rules]
@@ -168,7 +163,7 @@ def verdict(report: DataFrame, strict: bool = False) -> bool:
 
 
 def _as_texts(values: Iterable[str | int | bool | None]) -> tuple[str, ...]:
-    return tuple(str(v).lower() if isinstance(v, bool) else str(v) for v in values if v is not None)
+    return tuple(literal_text(value) for value in values if value is not None)
 
 
 def _suspects(frame: DataFrame, rules: Mapping[int, Rule]) -> DataFrame:

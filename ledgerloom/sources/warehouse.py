@@ -27,15 +27,15 @@ class Warehouse:
 
     def publish_table(self, name: str, frame: DataFrame) -> DataFrame:
         """Replace the last build of a mart in full and return the new one, read back."""
-        location = folders.absolute(self.spark, f"{self.root}/marts")
+        table, location = f"`{self.database}`.`{name}`", folders.absolute(self.spark, f"{self.root}/marts")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {sql_location(self.spark, location)}")
         writer = frame.write.format("parquet").mode("overwrite").option("path", f"{location}/{name}")
-        writer.saveAsTable(f"`{self.database}`.`{name}`")
-        return self.table(name)
+        writer.saveAsTable(table)
+        return self.spark.table(table)
 
-    def table(self, name: str) -> DataFrame:
-        """A published mart."""
-        return self.spark.table(f"`{self.database}`.`{name}`")
+    def read(self, name: str) -> DataFrame:
+        """A published mart from its files, which works also where the catalog ended with the publishing session."""
+        return self.spark.read.parquet(f"{self.root}/marts/{name}")
 
 
 def publish_view(name: str, frame: DataFrame) -> DataFrame:

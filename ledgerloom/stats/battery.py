@@ -10,8 +10,9 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType, StructType
+from pyspark.sql.types import DoubleType, FloatType, FractionalType, NumericType, StructField, StructType
 
+from ledgerloom.functions.text import literal_text, value_text
 from ledgerloom.session import materialize
 from ledgerloom.sources.tables import empty_table, literal_table
 from ledgerloom.stats.descriptives import DESCRIPTIVES, describe_counts
@@ -39,7 +40,7 @@ _OUTCOME_SCHEMA = (
 class Hypothesis:
     """A chi-square test of two label columns, or a rank test of a measure between two ``groups``.
 
-    Groups are matched against the text of ``group_column``.
+    Groups are matched against the text of ``group_column``, or against its value if it holds fractions.
     """
 
     kind: str
@@ -154,27 +155,15 @@ class Analysis:
     @cached_property
     def _counts(self) -> DataFrame:
         """All that the tests need of the table: chi-square cells, and rank-test counts per distinct value."""
-        entries = [self._entry(test_id, test) for test_id, test in self._runnable.items()] or [_entry(0, F.lit(False))]
+        entries = [_entry_for(test_id, test, self._frame.schema) for test_id, test in self._runnable.items()]
         return materialize(
-            self._frame.select(F.inline(F.array(*entries)))
+            self._frame.select(F.inline(F.array(*entries or [_entry(0, usable=F.lit(False))])))
             .where("usable")
             .groupBy("test_id", "row_label", "column_label", "value")
             .agg(F.count("*").alias("observed"), F.count_if("in_first").alias("first"))
             .withColumn("second", F.col("observed") - F.col("first"))
         )
 
-    def _entry(self, test_id: int, test: Hypothesis) -> Column:
-        value, group = F.col(test.value_column), F.col(test.group_column).cast("string")
-        usable = self._present(test.value_column) & self._present(test.group_column)
-        if test.kind == CHI_SQUARE:
-            return _entry(test_id, usable, row_label=value.cast("string"), column_label=group)
-        return _entry(test_id, usable & group.isin(*test.groups), value=value, in_first=group == test.groups[0])
-
-    def _present(self, column: str) -> Column:
-        present = F.col(column).isNotNull()
-        floating = isinstance(self._frame.schema[column].dataType, (DoubleType, FloatType))
-        return present & ~F.isnan(column) if floating else present
-
 
 def run_battery(frame: DataFrame, alpha: float = ALPHA, plan: Sequence[Hypothesis] = STANDARD_PLAN) -> Analysis:
     """The standard three chi-square and two rank tests, or another plan, at one significance level."""
@@ -201,7 +190,7 @@ def mann_whitney(
     frame: DataFrame, measure: str, group: str, groups: tuple[Any, Any] = (0, 1), alpha: float = ALPHA
 ) -> DataFrame:
     """One rank test between two groups, as a row of ``Analysis.report``; raises if either group is empty."""
-    first, second = (str(label).lower() if isinstance(label, bool) else str(label) for label in groups)
+    first, second = map(literal_text, groups)
     return _single(frame, Hypothesis(MANN_WHITNEY, measure, group, (first, second), alpha))
 
 
@@ -212,8 +201,29 @@ def _single(frame: DataFrame, test: Hypothesis) -> DataFrame:
     return analysis.report().drop("test_id")
 
 
+def _entry_for(test_id: int, test: Hypothesis, schema: StructType) -> Column:
+    """What one row gives one test: its cell, or its value and side."""
+    value, group = schema[test.value_column], schema[test.group_column]
+    if test.kind == CHI_SQUARE:
+        usable = _is_present(value) & _is_present(group)
+        return _entry(test_id, usable, row_label=value_text(value), column_label=value_text(group))
+    in_first, in_second = (_has_label(group, label) for label in test.groups)
+    return _entry(test_id, _is_present(value) & (in_first | in_second), value=F.col(value.name), in_first=in_first)
+
+
+def _is_present(field: StructField) -> Column:
+    present = F.col(field.name).isNotNull()
+    return present & ~F.isnan(field.name) if isinstance(field.dataType, (DoubleType, FloatType)) else present
+
+
+def _has_label(field: StructField, label: str) -> Column:
+    if isinstance(field.dataType, FractionalType):
+        return F.col(field.name) == F.lit(label).try_cast("double")
+    return F.col(field.name).cast("string") == label
+
+
 def _entry(test_id: int, usable: Column, **fields: Column) -> Column:
-    """What one row gives one test. Fields that a kind of test does not use are null."""
+    """One struct type for both kinds of test. Fields that are not given are null."""
     unused = {"row_label": "string", "column_label": "string", "value": "tinyint", "in_first": "boolean"}
     blanks = {name: F.lit(None).cast(data_type) for name, data_type in unused.items()}
     named = {"test_id": F.lit(test_id).cast("bigint"), "usable": usable, **blanks, **fields}

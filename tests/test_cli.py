@@ -16,6 +16,15 @@ def test_from_sample_batches_to_a_test_report(spark, tmp_path, capsys):
     assert main(["analyse", "--landing", landing], spark) == 0
     assert [len(results) for results in json.loads(capsys.readouterr().out).values()] == [3, 2]
 
+    # The same seed sends the same transactions again, which breaks the landing table's key.
+    assert main(["generate", source, "--rows", "2000", "--batch-date", "2024-01-02"], spark) == 0
+    assert main(["ingest", "--source", source, "--landing", landing, "--min-rows", "2000"], spark) == 0
+    assert main(["check", "--landing", landing, "--warehouse", warehouse, "--strict"], spark) == 1
+    assert spark.read.parquet(f"{warehouse}/quality_report").where("not passed").first().failures == 2000
+
+    assert main(["stream", "landing", "--folder", source, "--root", str(tmp_path / "stream")], spark) == 0
+    assert spark.read.parquet(str(tmp_path / "stream" / "landing")).count() == 4000
+
 
 def test_forecasts_gates_and_ready_made_queries(spark, awkward_dir, tmp_path):
     series = ["--readings", f"{awkward_dir}/demand_series.parquet", "--horizon", "7", "--order", "1", "1", "0"]

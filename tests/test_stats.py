@@ -57,6 +57,12 @@ def test_a_single_rank_test_with_an_empty_group_raises(spark):
         mann_whitney(two_samples(spark, [1, 2], []), "x", "side")
 
 
+@pytest.mark.parametrize(("side_type", "groups"), [("double", (0, 1)), ("boolean", (False, True))])
+def test_groups_may_be_of_other_types(spark, side_type, groups):
+    table = two_samples(spark, [3, 4], [1, 2, 5]).withColumn("side", F.col("side").cast(side_type))
+    assert mann_whitney(table, "x", "side", groups).first().statistic == 4
+
+
 def test_u_and_its_exact_tail_equal_brute_force(spark, many_ranges):
     def wins(first, second):
         return sum((a > b) + (a == b) / 2 for a in first for b in second)
