@@ -90,7 +90,8 @@ class SeriesSet:
     ) -> SeriesSet:
         """Check the columns, measure the series by a scan of their keys, and pick their points.
 
-        Without ``keys`` the whole table is one series, whose ``series_id`` is 0.
+        Without ``keys`` the whole table is one series, whose ``series_id`` is 0. ``frame`` is read more than
+        once: materialize it first if it is costly.
         """
         if not keys:
             frame, keys = frame.withColumn("series_id", F.lit(0).cast("bigint")), SERIES_KEYS
