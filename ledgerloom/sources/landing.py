@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -171,6 +172,8 @@ class LandingTable:
                 on_landed(day)
 
     def _folder(self, load_id: str | date) -> str:
+        if not re.fullmatch(r"[\w-]+", str(load_id)):
+            raise ValueError(f"A load id may hold only letters, digits, dashes and underscores, not {load_id!r}")
         return f"{self.path}/load={load_id}"
 
     def _mark_complete(self, load_id: str | date) -> None:

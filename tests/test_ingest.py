@@ -65,6 +65,11 @@ def test_a_delivery_without_a_required_column_is_refused(spark, landing, tmp_pat
     assert not Path(landing.path).exists()
 
 
+def test_a_load_id_cannot_point_outside_the_table(spark, landing):
+    with pytest.raises(ValueError, match="load id"):
+        landing.append(frame(spark, [delivered()], INCOMING), "x/../../elsewhere")
+
+
 def test_files_are_read_whatever_the_case_of_their_columns(spark, source, tmp_path):
     delivery, path = read_delivery(spark, source), str(tmp_path / "upper")
     delivery.toDF(*[name.upper() for name in INCOMING.names]).write.parquet(path)
