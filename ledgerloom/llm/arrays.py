@@ -40,6 +40,11 @@ def window_hashes(values: np.ndarray, width: int, multiplier: np.uint64 = MULTIP
     return hashes
 
 
+def sigmoid(logits: np.ndarray) -> np.ndarray:
+    """The logistic function, in a form that cannot overflow."""
+    return 0.5 + 0.5 * np.tanh(logits / 2)
+
+
 def bounds_of(counts: np.ndarray) -> np.ndarray:
     """The bounds of rows of the given lengths."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

@@ -1,4 +1,4 @@
-"""Ready-made corpus queries over a data folder."""
+"""Ready-made corpus queries over a data folder, and the settings that they share."""
 
 from __future__ import annotations
 
@@ -6,9 +6,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.anchors import remove_repeated_windows
+from ledgerloom.llm.attention import AttentionClassifier
 from ledgerloom.llm.chosen_path import ChosenPathJoin
 from ledgerloom.llm.corpus import read_corpus_table
+from ledgerloom.llm.labels import is_held_out
+from ledgerloom.llm.link_trust import ALLOW, BLOCK, Rule, UrlFilter
+from ledgerloom.llm.mixing import Mixer, cyclic_weights
+from ledgerloom.llm.packing import best_fit
 from ledgerloom.llm.prefix_free import remove_repeated_bytes
+from ledgerloom.llm.quality_rules import QualityRules
+from ledgerloom.llm.tokens import token_pieces, tokenizer_file
+
+SOURCE_WEIGHTS = (5, 2, 1)
+URL_RULES = (
+    Rule(ALLOW, "com"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
+TOKENIZER = "byte_bpe_50k.json"
+END_OF_DOCUMENT = 2
+SEQUENCE_TOKENS = 1024
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being of good quality, and whether it was held out from training."""
+    docs = _texts(spark, data_dir)
+    return AttentionClassifier.fit(docs, training_labels(spark, data_dir)).score(docs).select(
+        "doc_id",
+        is_held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main statistics, and whether the fixed rules and the boosted trees keep it."""
+    docs = _texts(spark, data_dir)
+    return QualityRules.fit(docs, training_labels(spark, data_dir)).judge(docs).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score"
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by a rule or else by its host's place in the link graph."""
+    judged = UrlFilter(URL_RULES).judge(read_corpus_table(spark, data_dir, "pages"))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,5 +78,22 @@ def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of the corpus's own size takes, with sources weighing 5, 2, 1 in turn."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    return Mixer().usage(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its token ids."""
+    pieces = token_pieces(_texts(spark, data_dir), tokenizer_file(TOKENIZER), END_OF_DOCUMENT, SEQUENCE_TOKENS)
+    return best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels of the documents that are not held out."""
+    return read_corpus_table(spark, data_dir, "labels").where(~is_held_out(F.col("doc_id")))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
