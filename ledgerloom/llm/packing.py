@@ -9,6 +9,7 @@ are updated, and the step repeats. Only the counts by size, a few thousand numbe
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from functools import reduce
 
 import numpy as np
@@ -23,6 +24,9 @@ from ledgerloom.session import shuffle_partitions
 ROWS_PER_RANGE = 500_000
 GAP, WAITING, PLACED = range(3)
 
+# Pieces of which a sequence holds this many or more pack well in any order.
+SMALL_PIECES = 4
+
 
 def best_fit(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """Add ``sequence_id`` and ``offset``, so that the ``length``s in a sequence follow each other from 0.
@@ -74,9 +78,13 @@ def _counts_by_size(state: DataFrame, capacity: int) -> np.ndarray:
 
 
 def _sequences_needed(gaps: np.ndarray, waiting: np.ndarray) -> int:
-    """A lower bound on the new sequences: for the pieces from each size up, by their tokens and by their number."""
-    capacity, sizes, needed = len(gaps) - 1, np.arange(len(gaps)), 0
-    for size in np.flatnonzero(waiting):
+    """How many more sequences the largest pieces need for certain, by their tokens or by their number.
+
+    The largest are those that fit as often into a sequence as the longest. Smaller ones wait for the gaps.
+    """
+    capacity, sizes, present, needed = len(gaps) - 1, np.arange(len(gaps)), np.flatnonzero(waiting), 0
+    per_sequence = np.minimum(capacity // present, SMALL_PIECES)
+    for size in present[per_sequence == per_sequence[-1]]:
         tokens = (waiting - gaps)[size:] @ sizes[size:]
         pieces = waiting[size:].sum() - gaps @ (sizes // size)
         needed = max(needed, -(-tokens // capacity), -(-pieces // (capacity // size)))
@@ -87,12 +95,11 @@ def _sweep(state: DataFrame, counts: np.ndarray) -> DataFrame:
     """The usable gaps and the waiting pieces, with the ``sequence`` and its free ``room`` where there is one."""
     shortest, longest = np.flatnonzero(counts[WAITING])[[0, -1]].tolist()
 
-    # A gap also offers what is sure to be left after one piece, two, and so on, until all pieces could be served.
-    offers, offered = 0, np.zeros_like(counts[GAP])
-    while offers * longest < len(offered) and (offers < 2 or offered[longest:].sum() < counts[WAITING].sum()):
-        offered[: len(offered) - offers * longest] += counts[GAP, offers * longest :]
-        offers += 1
-    offered[:shortest] = 0
+    # A gap that holds several of the longest piece is offered in equal shares, up to as many as there is use for.
+    sizes = np.arange(counts.shape[1])
+    most_shares = bisect_left(sizes, counts[WAITING].sum(), 1, key=lambda n: counts[GAP] @ np.minimum(sizes // longest, n))
+    shares, offered = np.clip(sizes // longest, 1, most_shares), np.zeros_like(sizes)
+    np.add.at(offered, sizes // shares, counts[GAP] * shares * (sizes >= shortest))
 
     # A rung is one size of one kind. Rungs descend by size, gaps before pieces.
     on_rung = np.column_stack([offered, counts[WAITING]])[::-1].ravel()
@@ -102,11 +109,11 @@ def _sweep(state: DataFrame, counts: np.ndarray) -> DataFrame:
     lanes = number_array((on_rung // per_range + 1).tolist(), "bigint")
 
     is_gap, rung, rank = F.col("kind") == GAP, F.col("rung"), F.col("rank")
-    last_offer = F.when(is_gap, F.least(F.lit(offers - 1), quotient(F.col("size") - shortest, longest))).otherwise(0)
+    parts = F.when(is_gap, number_array(shares.tolist(), "int")[F.col("size")]).otherwise(1)
     entries = (
         state.where((F.col("kind") != PLACED) & (F.col("size") >= shortest))
-        .withColumn("offer", F.explode(F.sequence(F.lit(0), last_offer)))
-        .withColumn("rung", 2 * (len(offered) - 1 - F.col("size") + F.col("offer") * longest) + F.col("kind"))
+        .withColumn("offer", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .withColumn("rung", 2 * (len(sizes) - 1 - quotient(F.col("size"), parts)) + F.col("kind"))
         .withColumn("lane", F.pmod("tie", lanes[rung]))
     )
     ranked = with_sum_before(entries, "rank", F.lit(1), ["rung"], ["lane"], ["tie", "item"])
