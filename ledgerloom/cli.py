@@ -105,8 +105,9 @@ def _analyse(spark: SparkSession, args: Namespace) -> None:
 
 
 def _forecast(spark: SparkSession, args: Namespace) -> None:
-    """Forecast every series with the blend of both models."""
-    _ensemble(args).forecast(_series(spark, args), args.horizon, args.freq).write.parquet(args.out)
+    """Forecast every series with the blend of both models. Skipped series are listed beside the result."""
+    reports = f"{args.out.rstrip('/')}_reports"
+    _ensemble(args).forecast(_series(spark, args), args.horizon, args.freq, reports).write.parquet(args.out)
 
 
 def _backtest(spark: SparkSession, args: Namespace) -> None:

@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.forecasting.series import count_with_examples
 from ledgerloom.functions.numeric import finite_or_null
+from ledgerloom.sources.reports import count_and_quote, store_report
 
 log = logging.getLogger(__name__)
 
@@ -76,13 +76,23 @@ def with_gate(records: DataFrame, threshold: float = MAPE_GATE) -> DataFrame:
     )
 
 
-def enforce_gate(gated: DataFrame, keys: Sequence[str], strict: bool) -> None:
-    """Warn of records whose error grows from fold to fold; with ``strict``, raise if any fold fails."""
-    count, examples = count_with_examples(gated.where("degrading").select(*keys, "mape_slope"))
+def failing_mapes() -> Column:
+    """The MAPE of each of a gated record's ``failing_folds``."""
+    return F.transform("failing_folds", lambda fold: F.element_at("fold_mapes", fold)).alias("failing_mapes")
+
+
+def enforce_gate(gated: DataFrame, keys: Sequence[str], strict: bool, folder: str | None = None) -> DataFrame:
+    """Store gated records as ``verdicts`` in ``folder`` and return them.
+
+    Records whose error grows from fold to fold are warned of. With ``strict``, any failing fold raises.
+    """
+    verdicts, path = store_report(gated, "verdicts", folder)
+    count, quote = count_and_quote(verdicts.where("degrading").select(*keys, "mape_slope"), path)
     if count:
-        log.warning("Accuracy is degrading for %d records, such as %s", count, examples)
+        log.warning("Accuracy is degrading for %d records: %s", count, quote)
     if strict:
-        failed = gated.where("size(failing_folds) > 0").select(*keys, "failing_folds", "max_mape")
-        count, examples = count_with_examples(failed)
+        failed = verdicts.where("size(failing_folds) > 0").select(*keys, "failing_folds", failing_mapes(), "mape_slope")
+        count, quote = count_and_quote(failed, path)
         if count:
-            raise AccuracyGateError(f"The MAPE gate failed for {count} records, such as {examples}")
+            raise AccuracyGateError(f"The MAPE gate failed for {count} records: {quote}")
+    return verdicts

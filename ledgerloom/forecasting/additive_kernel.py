@@ -36,8 +36,8 @@ def posterior_mode(
     """The most probable weights, the noise scale and the root mean squared error, from ``moments``.
 
     Weights and noise are optimised in turn. The posterior can have a smooth, noisy mode and a wiggly, exact
-    one, so the search comes in from both sides and keeps the better. The second search is left out when
-    there are hardly more observations than weights, where it would only find an interpolation.
+    one, so the search comes in from both sides and keeps the better. A mode from the second search is refused if it
+    uses a weight for every observation: that is an interpolation, and its variance measures no noise.
     """
     gram, cross, total, n = products[:-1, :-1], products[:-1, -1], products[-1, -1], products[1, 1]
     if total * n == cross[1] ** 2:
@@ -73,9 +73,10 @@ def posterior_mode(
         return (likelihood + normal_priors) / 2 + np.abs(weights[is_hinge]).sum() / changepoint_scale
 
     weights, variance = settle(np.zeros(len(cross)), best_variance(total), math.inf)
-    if n > len(cross) + 5:
-        least = best_variance(squared_error(np.linalg.solve(penalised(MIN_VARIANCE), cross)))
-        weights, variance = min((weights, variance), settle(weights, least, 0.98 * variance), key=cost)
+    least = best_variance(squared_error(np.linalg.solve(penalised(MIN_VARIANCE), cross)))
+    tighter = settle(weights, least, 0.98 * variance)
+    if np.count_nonzero(tighter[0]) < n:
+        weights, variance = min((weights, variance), tighter, key=cost)
     return weights, math.sqrt(variance), math.sqrt(squared_error(weights) / n)
 
 

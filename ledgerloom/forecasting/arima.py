@@ -7,51 +7,30 @@ enforced.
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
+from dataclasses import replace
 from datetime import timedelta
-from itertools import accumulate
-from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from ledgerloom.forecasting import arima_kernel as kernel
-from ledgerloom.forecasting.histories import Histories, as_arrays
+from ledgerloom.forecasting.arima_blocks import fit_in_blocks
+from ledgerloom.forecasting.arima_fits import AR_ORDERS, CANDIDATES, MA_ORDERS, continue_models, fit_whole
+from ledgerloom.forecasting.histories import Histories
 from ledgerloom.forecasting.series import SeriesSet
 from ledgerloom.forecasting.time_axis import at_frequency, checked_periods, future_time
 from ledgerloom.functions.numeric import finite_or_null
 
-# The orders searched, leaving out p = q = 0, and the order reported when every fit fails.
-AR_ORDERS, DIFFERENCES, MA_ORDERS = (0, 1, 2), (0, 1), (0, 1, 2)
+# The order reported when every fit fails.
 FALLBACK_ORDER = (1, 1, 1)
 
 MIN_VARIANCE = 1e-12
 
-# Observations fitted side by side, which keeps the working arrays small.
-BATCH_OBSERVATIONS = 65_536
+# A longer horizon is forecast in several pieces, so that no row has to hold all of it.
+STEPS_PER_PIECE = 1000
 
 Order = tuple[int, int, int]
 
-_CANDIDATES = pa.list_(
-    pa.struct(
-        {
-            "p": pa.int32(),
-            "d": pa.int32(),
-            "q": pa.int32(),
-            "n_residuals": pa.int64(),
-            "sigma2": pa.float64(),
-            "ar": pa.list_(pa.float64()),
-            "ma": pa.list_(pa.float64()),
-            "last_values": pa.list_(pa.float64()),
-            "last_residuals": pa.list_(pa.float64()),
-        }
-    )
-)
-
 
 def with_arima(histories: Histories, order: Order | Column | None = None) -> Histories:
     """Add the fitted ``candidates`` with their ``aic``, and the chosen one as ``arima``.
@@ -59,24 +38,22 @@ def with_arima(histories: Histories, order: Order | Column | None = None) -> His
     ``order`` may be a column of p, d and q; none or null asks for the search. A failed fit has null
     coefficients. Ties in AIC go to the lowest order.
     """
-    memory = F.lit(histories.lead_in // 2)
-    block_sums = F.arrow_udf(_block_sums, "array<double>")("_order", "values_before", "values", memory)
-    fits = F.arrow_udf(_fit, from_arrow_type(_CANDIDATES))("_order", "n_obs", "values", "_lagged", memory)
+    histories = histories.with_columns(_order=_order_column(order))
+    fitted = histories.with_columns(_fits=F.arrow_udf(fit_whole, from_arrow_type(CANDIDATES))("_order", "values"))
+    if histories.long is not None:
+        at_hand = F.col("n_obs") == F.size("values")
+        in_blocks = fit_in_blocks(replace(histories, long=histories.long.where(~at_hand)))
+        fitted = replace(fitted, long=fitted.long.where(at_hand).unionByName(in_blocks))
+
     scored = f"""transform(_fits, c -> struct(
         if(c.sigma2 is null, null,
            c.n_residuals * (ln(2 * pi() * greatest(c.sigma2, {MIN_VARIANCE})) + 1) + 2 * (c.p + c.q + 1)) as aic,
-        {", ".join(f"c.{field.name} as {field.name}" for field in _CANDIDATES.value_type)}))"""
+        {", ".join(f"c.{field.name} as {field.name}" for field in CANDIDATES.value_type)}))"""
     chosen = f"""coalesce(
         array_min(filter(candidates, c -> c.aic is not null)),
         get(filter(candidates, c -> array(c.p, c.d, c.q) = array{FALLBACK_ORDER}), 0),
         candidates[0])"""
-    return (
-        histories.with_columns(_order=_order_column(order))
-        .with_block_sums("_lagged", block_sums, needs="_order")
-        .with_columns(_fits=fits)
-        .with_columns(candidates=F.expr(scored))
-        .with_columns(arima=F.expr(chosen))
-    )
+    return fitted.with_columns(candidates=F.expr(scored)).with_columns(arima=F.expr(chosen))
 
 
 def fit_arima(series: SeriesSet, order: Order | None = None) -> DataFrame:
@@ -88,10 +65,17 @@ def predict_arima(
     models: DataFrame, periods: int | Column, freq: str | timedelta | Column | None = None, name: str = "arima_forecast"
 ) -> DataFrame:
     """Repeat each model for ``periods`` future steps, with ``ds`` and the forecast, null if not finite."""
-    path = F.arrow_udf(_paths, "array<double>")("arima", checked_periods(periods))
-    steps = at_frequency(models, freq).select("*", F.posexplode_outer(path).alias("step", name))
-    step = F.col("step") + 1
-    return steps.withColumns({"step": step, "ds": future_time(step), name: finite_or_null(F.col(name))})
+    horizon, skipped = checked_periods(periods), F.col("_skipped")
+    piece_starts = F.sequence(F.lit(0), horizon - 1, F.lit(STEPS_PER_PIECE))
+    pieces = at_frequency(models, freq).withColumn("_skipped", F.explode_outer(piece_starts))
+    length = F.least(horizon - skipped, F.lit(STEPS_PER_PIECE))
+    path = F.arrow_udf(continue_models, "array<double>")("arima", skipped, length)
+    step = skipped + F.col("step") + 1
+    return (
+        pieces.select("*", F.posexplode_outer(path).alias("step", name))
+        .withColumns({"step": step, "ds": future_time(step), name: finite_or_null(F.col(name))})
+        .drop("_skipped")
+    )
 
 
 def coefficient_columns(model: str) -> list[Column]:
@@ -109,117 +93,3 @@ def _order_column(order: Order | Column | None) -> Column:
             raise ValueError(f"An ARIMA order is three numbers from 0, not {order}")
         order = F.struct(*map(F.lit, order))
     return F.lit(order).cast("struct<p: int, d: int, q: int>")
-
-
-class _Family(NamedTuple):
-    """Candidates that share their regression columns. Each MA order starts from the fit of the one before."""
-
-    p: int
-    d: int
-    ma_orders: tuple[int, ...]
-    start: int
-
-    def is_determined_by(self, observations: int) -> bool:
-        """Whether that many observations leave at least one residual for each coefficient."""
-        return observations - self.start >= max(self.p + max(self.ma_orders), 1)
-
-    def columns(self, y: np.ndarray) -> np.ndarray:
-        return kernel.regression_columns(y, self.p, self.d, self.start)
-
-
-class _Problem:
-    """One family of candidates for one series. Its ``fits`` count as failed until they are filled in."""
-
-    def __init__(self, family: _Family, n_obs: int, values: np.ndarray) -> None:
-        self.family = family
-        self.values = values
-        self.n_residuals = max(n_obs - family.start, 0)
-        self.fits = [{"p": family.p, "d": family.d, "q": q, "n_residuals": self.n_residuals} for q in family.ma_orders]
-
-    def padded_length(self) -> int:
-        """A power of two that depends on this series alone, so that its arithmetic does not vary with the batch."""
-        return max(1 << (self.n_residuals - 1).bit_length(), 128)
-
-
-def _families(order: dict | None) -> list[_Family]:
-    """Searched candidates all start at the same observation, so that their AICs can be compared."""
-    if order is not None:
-        return [_Family(order["p"], order["d"], (order["q"],), order["p"] + order["d"])]
-    start = max(AR_ORDERS) + max(DIFFERENCES)
-    return [_Family(p, d, tuple(q for q in MA_ORDERS if p or q), start) for p in AR_ORDERS for d in DIFFERENCES]
-
-
-def _block_sums(orders: pa.Array, before: pa.Array, values: pa.Array, memory: pa.Array) -> pa.Array:
-    """For each block, the lagged sums of all its families, end to end."""
-    sums = []
-    for order, lead_in, own, lags in zip(orders.to_pylist(), as_arrays(before), as_arrays(values), memory.to_pylist()):
-        y = np.concatenate([lead_in, own])
-        families = [family for family in _families(order) if family.is_determined_by(lags)]
-        parts = [kernel.lagged_sums(family.columns(y), len(own), lags) for family in families]
-        sums.append(np.concatenate([np.empty(0), *map(np.ravel, parts)]))
-    return pa.array(sums, pa.list_(pa.float64()))
-
-
-def _fit(orders: pa.Array, n_obs: pa.Array, values: pa.Array, lagged: pa.Array, memory: pa.Array) -> pa.Array:
-    """Fit all candidates of a batch of series. Problems of the same shape are solved side by side."""
-    rows: list[list[_Problem]] = []
-    alike: dict[tuple, list[_Problem]] = defaultdict(list)
-    series = zip(orders.to_pylist(), n_obs.to_pylist(), as_arrays(values), as_arrays(lagged), memory.to_pylist())
-    for order, count, y, sums, lags in series:
-        rows.append([_Problem(family, count, y) for family in _families(order)])
-        for problem in rows[-1]:
-            family, width = problem.family, problem.family.p + 1
-            if sums is None and family.is_determined_by(count):
-                alike[width, problem.padded_length(), family.ma_orders].append(problem)
-            elif sums is not None and family.is_determined_by(lags):
-                own, sums = np.split(sums, [width * width * lags])
-                _solve([problem], family.columns(y)[None], own.reshape(width, width, lags))
-
-    for (width, length, _), problems in alike.items():
-        size = max(BATCH_OBSERVATIONS // length, 1)
-        for batch in (problems[start : start + size] for start in range(0, len(problems), size)):
-            columns = np.zeros((len(batch), width, length))
-            for padded, problem in zip(columns, batch):
-                padded[:, -problem.n_residuals :] = problem.family.columns(problem.values)
-            _solve(batch, columns)
-    return pa.array([[fit for problem in row for fit in problem.fits] for row in rows], _CANDIDATES)
-
-
-def _solve(problems: list[_Problem], columns: np.ndarray, sums: np.ndarray | None = None) -> None:
-    """Fill in those ``fits`` of the problems that come out finite."""
-    with np.errstate(all="ignore"):
-        solutions = list(kernel.fit_orders(columns, problems[0].family.ma_orders, sums))
-    for index, problem in enumerate(problems):
-        last_values = problem.values[len(problem.values) - problem.family.p - problem.family.d :].tolist()
-        for fit, (ar, ma, errors, last_residuals) in zip(problem.fits, solutions):
-            if math.isfinite(errors[index]):
-                fit.update(
-                    sigma2=errors[index] / problem.n_residuals,
-                    ar=ar[index].tolist(),
-                    ma=ma[index].tolist(),
-                    last_values=last_values,
-                    last_residuals=last_residuals[index].tolist(),
-                )
-
-
-def _paths(models: pa.Array, periods: pa.Array) -> pa.Array:
-    return pa.array(map(_path, models.to_pylist(), periods.to_pylist()), pa.list_(pa.float64()))
-
-
-def _path(model: dict, periods: int) -> list[float | None]:
-    """Continue the model's equation with future residuals of 0, then undo the differencing."""
-    if model["ar"] is None:
-        return [None] * periods
-    levels, z = [], model["last_values"]
-    for _ in range(model["d"]):
-        levels.append(z[-1])
-        z = [later - earlier for earlier, later in zip(z, z[1:])]
-    residuals = model["last_residuals"]
-    for _ in range(periods):
-        terms = [*zip(model["ar"], reversed(z)), *zip(model["ma"], reversed(residuals))]
-        z.append(sum((weight * past for weight, past in terms), 0.0))
-        residuals.append(0.0)
-    path = z[-periods:]
-    for level in reversed(levels):
-        path = list(accumulate(path, initial=level))[1:]
-    return path

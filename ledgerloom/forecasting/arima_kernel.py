@@ -8,16 +8,15 @@ of a series but those products.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from typing import Protocol
 
 import numpy as np
 
 # Maps moving-average coefficients (series, trials, q) and the numbers of those series to inner products.
 Products = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-# The largest size allowed for an inverse root of the MA polynomial. For a series given by its lagged sums
-# it is lower: a shock must fade to FORGOTTEN within the lags that were summed.
+# The largest size allowed for an inverse root of the MA polynomial.
 MAX_ROOT = 0.9999
-FORGOTTEN = 1e-13
 
 # The search, in angles: it stops at a relative gain below TOLERANCE and takes slopes over PROBE.
 MAX_ITERATIONS = 60
@@ -26,6 +25,12 @@ PROBE = 2e-4
 MAX_STEP = 0.6
 RETREATS = (0.005, 0.05)
 
+# Up to this many MA terms are probed in pairs and filtered by matrices, whose cost grows steeply with the order.
+FEW_TERMS = 8
+
+# The most filtered values held at once.
+WORKING_VALUES = 1 << 22
+
 
 def regression_columns(y: np.ndarray, p: int, d: int, start: int) -> np.ndarray:
     """The ``p`` regressors and, last, the target of each residual from observation ``start`` on.
@@ -42,53 +47,90 @@ def regression_columns(y: np.ndarray, p: int, d: int, start: int) -> np.ndarray:
     return np.where(np.abs(columns) < 4e-15 * np.abs(y).max(), 0.0, columns)
 
 
-def lagged_sums(columns: np.ndarray, own_rows: int, memory: int) -> np.ndarray:
-    """The sums of x_i(t) x_j(t - lag) over the last ``own_rows`` times, for each lag below ``memory``."""
-    size = 1 << (columns.shape[-1] + memory).bit_length()
-    own = np.where(np.arange(columns.shape[-1])[::-1] < own_rows, columns, 0.0)
-    spectrum = np.fft.rfft(own, size)[..., :, None, :] * np.fft.rfft(columns, size).conj()[..., None, :, :]
-    return np.fft.irfft(spectrum, size)[..., :memory]
+class Evidence(Protocol):
+    """What a fit needs to know of ``count`` series."""
+
+    count: int
+
+    def products(self, ma: np.ndarray, series: np.ndarray) -> np.ndarray:
+        """The inner products of the columns of some series, filtered by each ``ma`` (series, trials, q)."""
+
+    def residuals(self, weights: np.ndarray, ma: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each series' residual sum of squares and last q residuals under one model."""
+
+
+class WholeSeries:
+    """``Evidence`` for series that are at hand, as ``columns`` (series, columns, time) behind leading zeros."""
+
+    def __init__(self, columns: np.ndarray) -> None:
+        self.columns, self.count = columns, len(columns)
+
+    def products(self, ma: np.ndarray, series: np.ndarray) -> np.ndarray:
+        columns = self.columns[series, None]
+        step = max(WORKING_VALUES // columns.size, 1)
+        trials = (ma[:, first : first + step] for first in range(0, ma.shape[1], step))
+        return np.concatenate([_inner_products(_unwind(columns, some)) for some in trials], axis=1)
+
+    def residuals(self, weights: np.ndarray, ma: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        explained = (weights[:, :, None] * self.columns[:, :-1]).sum(axis=1, keepdims=True)
+        residuals = _unwind(self.columns[:, -1:] - explained, ma)[:, 0]
+        return np.square(residuals).sum(axis=1), residuals[:, residuals.shape[1] - ma.shape[1] :]
+
+
+def summarise_stretch(columns: np.ndarray, ma: np.ndarray) -> np.ndarray:
+    """All that a stretch of a series adds to its inner products under one ``ma``, whatever came before it.
+
+    The filtered columns are those filtered from rest, plus the echoes of the q values before the stretch. The summary
+    is two square matrices over these columns and echoes: their inner products, and how each carries on afterwards.
+    """
+    (width, length), q = columns.shape, len(ma)
+    echoes = np.zeros((q, q + length))
+    for age in range(q):
+        echoes[q - 1 - age, : q - age] = -ma[age:]
+    filtered = _unwind(np.vstack([columns, echoes[:, :length]]), ma)
+    carry = np.eye(width + q)
+    carry[:, width:] = np.hstack([carry[:, width:], filtered])[:, length:]
+    return np.stack([filtered @ filtered.T, carry])
+
+
+def join_stretches(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+    """The summaries (trials, 2, side, side) of two consecutive stretches as those of one."""
+    carry = earlier[:, 1]
+    return np.stack([earlier[:, 0] + carry @ later[:, 0] @ carry.swapaxes(1, 2), carry @ later[:, 1]], axis=1)
 
 
 def fit_orders(
-    columns: np.ndarray, ma_orders: Sequence[int], sums: np.ndarray | None = None
+    evidence: Evidence, ma_orders: Sequence[int]
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """For each MA order in turn, every series' AR and MA coefficients, squared error and last residuals.
 
-    ``columns`` (series, columns, time) holds whole series behind leading zeros or, if its ``lagged_sums`` are
-    given, the final stretch of one. Each order starts where the one before ended, so it never fits worse.
+    Each order starts where the one before ended, so it never fits worse.
     """
-    if sums is None:
-        products, max_root = _direct_products(columns), MAX_ROOT
-    else:
-        products, max_root = _summed_products(sums, columns[0]), FORGOTTEN ** (1 / sums.shape[-1])
-
-    angles, previous = np.zeros((len(columns), max(ma_orders))), None
+    angles, previous = np.zeros((evidence.count, max(ma_orders))), None
     for q in ma_orders:
-        angles[:, :q] = _best_angles(products, angles[:, :q], max_root)
-        ma = _invertible_ma(angles, max_root)
-        weights, errors = _regress(products(ma[:, None, :q], np.arange(len(columns)))[:, 0])
-        unexplained = columns[:, -1:] - (weights[:, :, None] * columns[:, :-1]).sum(axis=1, keepdims=True)
-        residuals = _unwind(unexplained, ma[:, :q])[:, 0]
-        if sums is None:
-            errors = np.square(residuals).sum(axis=1)
+        angles[:, :q] = _best_angles(evidence.products, angles[:, :q])
+        ma, residuals = _invertible_ma(angles), np.zeros_like(angles)
+        products = evidence.products(ma[:, None, :q], np.arange(evidence.count))[:, 0]
+        weights, _ = _regress(products)
+        errors, residuals[:, residuals.shape[1] - q :] = evidence.residuals(weights, ma[:, :q])
 
         # Where a series is fitted exactly, further terms only chase rounding error.
-        fit = (weights, ma, errors, residuals)
+        fit = (_autoregression(weights, products), ma, errors, residuals)
         if previous is not None:
             worse = errors > previous[2]
             for new, old in zip(fit, previous):
                 new[worse] = old[worse]
         previous = fit
-        yield _autoregression(weights), ma[:, :q], errors, residuals[:, residuals.shape[1] - q :]
+        yield fit[0], ma[:, :q], errors, residuals[:, residuals.shape[1] - q :]
 
 
-def _autoregression(weights: np.ndarray) -> np.ndarray:
-    """The usual AR coefficients for weights of ``regression_columns``."""
+def _autoregression(weights: np.ndarray, products: np.ndarray) -> np.ndarray:
+    """The usual AR coefficients for weights of ``regression_columns``. A first lag that is always 0 gets 0."""
     ar = weights.copy()
-    ar[..., :1] += 1
-    ar[..., 1:] *= -1
-    ar[..., :-1] += weights[..., 1:]
+    ar[:, :1] += 1
+    ar[:, 1:] *= -1
+    ar[:, :-1] += weights[:, 1:]
+    ar[products[:, 0, 0] == 0, :1] = 0
     return ar
 
 
@@ -101,6 +143,8 @@ def _unwind(x: np.ndarray, ma: np.ndarray) -> np.ndarray:
     q, length = ma.shape[-1], x.shape[-1]
     if q == 0:
         return x
+    if q > FEW_TERMS:
+        return _unwind_stepwise(x, ma)
     # How a chunk's values depend on the q values before it and on its own inputs.
     chunk = 8 if length <= 512 else 32
     response = np.eye(q + chunk)[:, :, None].repeat(ma.size // q, axis=2)
@@ -122,32 +166,13 @@ def _unwind(x: np.ndarray, ma: np.ndarray) -> np.ndarray:
     return (inputs @ response[..., q:]).reshape(*ends.shape[:-2], -1)[..., -length:]
 
 
-def _direct_products(columns: np.ndarray) -> Products:
-    """Inner products for series that are at hand, as ``columns`` (series, columns, time) with leading zeros."""
-
-    def products(ma: np.ndarray, series: np.ndarray) -> np.ndarray:
-        return _inner_products(_unwind(columns[series, None], ma))
-
-    return products
-
-
-def _summed_products(sums: np.ndarray, last_columns: np.ndarray) -> Products:
-    """Inner products for one series of any length, from its ``lagged_sums`` and its final stretch.
-
-    The sums give the products over all time; what the filter would still emit after the end is taken off.
-    """
-    memory = sums.shape[-1]
-    running_out = np.pad(last_columns[:, -memory:], [(0, 0), (0, memory)])
-
-    def products(ma: np.ndarray, _: np.ndarray) -> np.ndarray:
-        overlap = lagged_sums(_unwind(np.eye(1, memory), ma), memory, memory)[..., 0, 0, :]
-        overlap[..., 0] /= 2
-        half = np.einsum("...k,ijk->...ij", overlap, sums)
-        after_end = _unwind(running_out, ma)[..., -memory:]
-        total = half + half.swapaxes(-1, -2) - _inner_products(after_end)
-        return total.reshape(*ma.shape[:-1], *sums.shape[:2])
-
-    return products
+def _unwind_stepwise(x: np.ndarray, ma: np.ndarray) -> np.ndarray:
+    q, oldest_first = ma.shape[-1], ma[..., None, ::-1].copy()
+    values = np.zeros((*np.broadcast_shapes(x.shape[:-1], oldest_first.shape[:-1]), q + x.shape[-1]))
+    values[..., q:] = x
+    for t in range(q, values.shape[-1]):
+        values[..., t] -= np.vecdot(values[..., t - q : t], oldest_first)
+    return values[..., q:]
 
 
 def _regress(products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -161,15 +186,15 @@ def _regress(products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return reduced[..., :-1, -1], np.maximum(reduced[..., -1, -1], 0.0)
 
 
-def _invertible_ma(angles: np.ndarray, max_root: float) -> np.ndarray:
+def _invertible_ma(angles: np.ndarray) -> np.ndarray:
     """MA coefficients whose reflection coefficients are the sines of ``angles``, so any angles are allowed."""
     ma = np.sin(angles)
     for k in range(1, ma.shape[-1]):
         ma[..., :k] += ma[..., k, None] * ma[..., k - 1 :: -1]
-    return ma * max_root ** np.arange(1, ma.shape[-1] + 1)
+    return ma * MAX_ROOT ** np.arange(1, ma.shape[-1] + 1)
 
 
-def _best_angles(products: Products, start: np.ndarray, max_root: float) -> np.ndarray:
+def _best_angles(products: Products, start: np.ndarray) -> np.ndarray:
     """Descend from ``start`` (series, q) to a minimum of the residual sum of squares.
 
     Shallow minima are common at the edge of invertibility, so the search goes on from further inside for
@@ -178,24 +203,24 @@ def _best_angles(products: Products, start: np.ndarray, max_root: float) -> np.n
     count, q = start.shape
     if q == 0:
         return start
-    angles = _descend(products, start, np.arange(count), max_root)
+    angles = _descend(products, start, np.arange(count))
     at_edge = np.flatnonzero(np.abs(np.sin(angles)).max(axis=1) > 1 - 2 * max(RETREATS))
     if not at_edge.size:
         return angles
     shrinkage = 1 - np.vstack([np.zeros(q), *(share * np.eye(q) for share in RETREATS)])
     inside = np.arcsin(np.sin(angles[at_edge])[:, None] * shrinkage)
-    choice = _regress(products(_invertible_ma(inside, max_root), at_edge))[1].argmin(axis=1)
+    choice = _regress(products(_invertible_ma(inside), at_edge))[1].argmin(axis=1)
     angles[at_edge] = inside[np.arange(at_edge.size), choice]
-    return _descend(products, angles, at_edge[choice > 0], max_root)
+    return _descend(products, angles, at_edge[choice > 0])
 
 
-def _descend(products: Products, start: np.ndarray, active: np.ndarray, max_root: float) -> np.ndarray:
+def _descend(products: Products, start: np.ndarray, active: np.ndarray) -> np.ndarray:
     """Newton's method in a trust region, with finite differences, for the ``active`` series.
 
     Every series takes its own steps and stops on its own, so its result does not depend on the batch.
     """
     count, q = start.shape
-    axes, (first, second) = np.eye(q), np.tril_indices(q, -1)
+    axes, (first, second) = np.eye(q), np.tril_indices(min(q, FEW_TERMS), -1)
     probes = PROBE * np.vstack([np.zeros(q), axes, -axes, axes[first] + axes[second]])
     angles, step, lowest = start.copy(), np.zeros((count, q)), np.full(count, np.inf)
     slope, bend, basis = np.zeros((count, q)), np.ones((count, q)), np.zeros((count, q, q))
@@ -205,7 +230,7 @@ def _descend(products: Products, start: np.ndarray, active: np.ndarray, max_root
         if not active.size:
             break
         trial = angles[active] + step[active]
-        _, errors = _regress(products(_invertible_ma(trial[:, None] + probes, max_root), active))
+        _, errors = _regress(products(_invertible_ma(trial[:, None] + probes), active))
         better = errors[:, 0] < lowest[active]
         taken = np.linalg.norm(step[active], axis=1)
         radius[active] = np.where(better, np.clip(2 * taken, radius[active], MAX_STEP), taken / 4)

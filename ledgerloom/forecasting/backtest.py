@@ -46,13 +46,14 @@ class Forecaster:
 class Backtest:
     """Up to ``n_splits`` growing training windows per series, each followed by ``horizon`` test points.
 
-    Missing points take their place in a fold like any other. Series too short for a single fold are logged,
-    or raise with ``refuse_short``.
+    Missing points take their place in a fold like any other. Series too short for a single fold are listed in the
+    folder ``reports`` and logged, or raise with ``refuse_short``.
     """
 
     n_splits: int = 5
     horizon: int = HORIZON
     refuse_short: bool = False
+    reports: str | None = None
 
     def __post_init__(self) -> None:
         if self.n_splits < 1 or self.horizon < 1:
@@ -81,17 +82,7 @@ class Backtest:
         self, series: SeriesSet, forecaster: Forecaster = Forecaster.blend(), threshold: float = MAPE_GATE
     ) -> DataFrame:
         """The fold-by-fold summary: sizes, errors, ``status`` and the series' ``mean_mape``."""
-        errors = [accuracy.mape(F.col("y"), F.col(column)).alias(name) for name, column in forecaster.scores.items()]
-        all_folds = Window.partitionBy(*series.keys)
-        all_defined = F.bool_and(F.col("mape").isNotNull()).over(all_folds)
-        scores = (
-            self.forecasts(series, forecaster.forecast)
-            .groupBy(*series.keys, "fold", "train_size")
-            .agg(F.lit(self.horizon).alias("test_size"), *errors)
-            .withColumn("status", accuracy.fold_status(threshold))
-            .withColumn("mean_mape", F.when(all_defined, F.avg("mape").over(all_folds)))
-        )
-        return self._reported(series, scores)
+        return self._reported(series, self._scores(series, forecaster, threshold))
 
     def gate(
         self,
@@ -101,21 +92,35 @@ class Backtest:
         threshold: float = MAPE_GATE,
         strict: bool = False,
     ) -> DataFrame:
-        """Backtest and return a ``verdict`` for every series. Verdicts and folds are stored in ``folder``.
+        """Backtest and return a ``verdict`` for every series; ``folder`` gets them, the folds and the skipped.
 
         A series fails if any fold's MAPE is above ``threshold``; ``strict`` then raises. Growing errors only
         warn. Without a single fold there is nothing to vouch for, and that always raises.
         """
-        scores = store(self.run(series, forecaster, threshold), f"{folder}/folds")
+        # Folds and sizes come from one query, so that both read the same shuffle of the readings.
+        sizes = series.sizes("n_points")
+        both = materialize(self._scores(series, forecaster, threshold).unionByName(sizes, allowMissingColumns=True))
+        scores = store(both.where("fold is not null").drop("n_points"), f"{folder}/folds")
+        series.report_skipped(scores, f"a backtest with horizon {self.horizon}", folder, self.refuse_short)
         if scores.isEmpty():
             raise AccuracyGateError("There are no fold results to gate: every series is too short")
         errors = accuracy.fold_mapes(scores, series.keys, "fold")
-        records = join_on(series.sizes("n_points"), errors, series.keys, "left")
+        records = join_on(both.where("fold is null").select(*sizes.columns), errors, series.keys, "left")
         gated = accuracy.with_gate(records.withColumn("fold_mapes", F.coalesce("fold_mapes", F.array())), threshold)
         verdict = "case when n_folds = 0 then 'TOO_SHORT' when size(failing_folds) > 0 then 'FAIL' else 'PASS' end"
-        verdicts = store(gated.withColumn("verdict", F.expr(verdict)), f"{folder}/verdicts")
-        accuracy.enforce_gate(verdicts, series.keys, strict)
-        return verdicts
+        return accuracy.enforce_gate(gated.withColumn("verdict", F.expr(verdict)), series.keys, strict, folder)
+
+    def _scores(self, series: SeriesSet, forecaster: Forecaster, threshold: float) -> DataFrame:
+        errors = [accuracy.mape(F.col("y"), F.col(column)).alias(name) for name, column in forecaster.scores.items()]
+        all_folds = Window.partitionBy(*series.keys)
+        all_defined = F.bool_and(F.col("mape").isNotNull()).over(all_folds)
+        return (
+            self.forecasts(series, forecaster.forecast)
+            .groupBy(*series.keys, "fold", "train_size")
+            .agg(F.lit(self.horizon).alias("test_size"), *errors)
+            .withColumn("status", accuracy.fold_status(threshold))
+            .withColumn("mean_mape", F.when(all_defined, F.avg("mape").over(all_folds)))
+        )
 
     def _assign(self, series: SeriesSet) -> SeriesSet:
         """Copy each point to the folds that use it. Its ``step`` is its distance from the end of training."""
@@ -136,5 +141,5 @@ class Backtest:
 
     def _reported(self, series: SeriesSet, results: DataFrame) -> DataFrame:
         results = materialize(results)
-        series.report_skipped(results, f"a backtest with horizon {self.horizon}", self.refuse_short)
+        series.report_skipped(results, f"a backtest with horizon {self.horizon}", self.reports, self.refuse_short)
         return results

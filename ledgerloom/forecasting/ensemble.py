@@ -53,8 +53,10 @@ class Ensemble:
         members = with_additive_value(predict_arima(models, periods, freq, "arima_yhat"), "additive_yhat")
         return members.withColumn("ensemble_yhat", blend(self.additive_weight, self.arima_weight))
 
-    def forecast(self, series: SeriesSet, periods: int = HORIZON, freq: str | timedelta | None = None) -> DataFrame:
-        """Fit and predict in one go, reporting the series that are too short."""
+    def forecast(
+        self, series: SeriesSet, periods: int = HORIZON, freq: str | timedelta | None = None, reports: str | None = None
+    ) -> DataFrame:
+        """Fit and predict in one go. The series that are too short are listed in the folder ``reports``."""
         models = materialize(self.fit(series))
-        series.report_skipped(models, "the blend")
+        series.report_skipped(models, "the blend", reports)
         return self.predict(models, periods, freq).select(*series.keys, "step", "ds", "n_obs", *BLEND_COLUMNS)

@@ -36,12 +36,13 @@ def score_estimates(estimates: DataFrame, points: DataFrame) -> DataFrame:
     )
 
 
-def gate_planners(scores: DataFrame, threshold: float = MAPE_GATE, strict: bool = False) -> DataFrame:
+def gate_planners(
+    scores: DataFrame, threshold: float = MAPE_GATE, strict: bool = False, folder: str | None = None
+) -> DataFrame:
     """Gate each record of ``score_estimates``, taking its submissions that have met a reading as folds."""
     records = accuracy.fold_mapes(scores.where("n_paired > 0"), RECORD_KEYS, "origin")
-    gated = materialize(accuracy.with_gate(records, threshold).withColumn("passed", F.size("failing_folds") == 0))
-    accuracy.enforce_gate(gated, RECORD_KEYS, strict)
-    return gated
+    gated = accuracy.with_gate(records, threshold).withColumn("passed", F.size("failing_folds") == 0)
+    return accuracy.enforce_gate(gated, RECORD_KEYS, strict, folder)
 
 
 def compare_with_model(estimates: DataFrame, series: SeriesSet) -> DataFrame:

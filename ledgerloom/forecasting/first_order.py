@@ -23,8 +23,8 @@ def regression_terms(series: SeriesSet) -> SeriesSet:
 
 
 def coefficient(cross: Column, square: Column) -> Column:
-    """The least-squares ``phi`` from the summed ``regression_terms``; 0 for a series that never changed."""
-    return F.when(square > 0, cross / square).otherwise(0.0)
+    """The least-squares ``phi`` from the summed ``regression_terms``; 0 without changes, null if not finite."""
+    return F.when(square > 0, finite_or_null(cross / square)).otherwise(0.0)
 
 
 def fit_first_order(series: SeriesSet) -> DataFrame:

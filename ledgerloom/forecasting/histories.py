@@ -13,7 +13,7 @@ from ledgerloom.forecasting.series import SeriesSet
 from ledgerloom.forecasting.time_axis import spaced_observations, summarise_axes
 from ledgerloom.functions.dates import in_days, since_epoch
 from ledgerloom.functions.numeric import quotient
-from ledgerloom.operators.joins import join_on
+from ledgerloom.operators.joins import join_on, salted_join
 from ledgerloom.session import materialize
 
 MIN_OBSERVATIONS = 10
@@ -25,6 +25,8 @@ CHANGEPOINT_PERCENT = 80
 # A block is handed up to this many of the values before it.
 MAX_LEAD_IN = 8192
 
+VARIANTS_PER_TASK = 256
+
 
 @dataclass(frozen=True)
 class Histories:
@@ -76,8 +78,10 @@ class Histories:
     def for_each(self, variants: DataFrame) -> Histories:
         """One history per distinct row of ``variants``, whose other columns are options and become keys."""
         keys = (*self.keys, *[name for name in variants.columns if name not in self.keys])
+        # One series may be wanted with very many options, so its variants are spread over tasks.
+        distinct = variants.distinct().withColumn("_variant", F.xxhash64(*keys))
         short, long, blocks = (
-            None if part is None else join_on(part, variants.distinct(), self.keys)
+            None if part is None else salted_join(distinct, part, self.keys, "_variant", "inner", VARIANTS_PER_TASK)
             for part in (self.short, self.long, self.blocks)
         )
         return replace(self, keys=keys, short=short.repartition(self.tasks, *keys), long=long, blocks=blocks)

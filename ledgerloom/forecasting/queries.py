@@ -84,9 +84,8 @@ def validate_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def requested_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecasts of all sound requests, each with its own options. Refusals are logged by reason."""
-    forecasts, _ = serve_requests(read_table(spark, data_dir, "forecast_requests"), _series(spark, data_dir))
-    return forecasts
+    """The forecasts of all sound requests, each with its own options. Refusals are stored with their reason."""
+    return serve_requests(read_table(spark, data_dir, "forecast_requests"), _series(spark, data_dir))
 
 
 def daily_category_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +164,8 @@ def _estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored(series: SeriesSet, models: DataFrame, kind: str) -> DataFrame:
-    """Write a model table, report the series that got no model, and return the table read back."""
-    stored = store(models, scratch_folder(models.sparkSession, f"{kind}-models"))
-    series.report_skipped(stored, f"the {kind} model")
+    """Write a model table and, beside it, the series that got no model. Returns the table read back."""
+    folder = scratch_folder(models.sparkSession, kind)
+    stored = store(models, f"{folder}/models")
+    series.report_skipped(stored, f"the {kind} model", folder)
     return stored

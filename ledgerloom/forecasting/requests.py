@@ -22,6 +22,7 @@ from ledgerloom.forecasting.series import SeriesSet
 from ledgerloom.forecasting.time_axis import FIXED_STEPS
 from ledgerloom.operators.joins import salted_join
 from ledgerloom.session import materialize
+from ledgerloom.sources.reports import store_report
 
 log = logging.getLogger(__name__)
 
@@ -57,12 +58,16 @@ def validate_requests(requests: DataFrame, series: SeriesSet) -> DataFrame:
     return sized.withColumn("status", status).fillna(0, "n_obs")
 
 
-def serve_requests(requests: DataFrame, series: SeriesSet) -> tuple[DataFrame, DataFrame]:
-    """The forecast steps of all sound requests, and the refused requests with their reason as ``status``."""
+def serve_requests(requests: DataFrame, series: SeriesSet, reports: str | None = None) -> DataFrame:
+    """The forecast steps of all sound requests. A member that cannot be fitted is null and holds up nothing else.
+
+    All other requests are stored as ``refused_requests`` in the folder ``reports``, with their reason as ``status``.
+    """
     validated = materialize(validate_requests(requests, series))
-    refused = validated.where("status <> 'ok'").select("request_id", "status")
-    for reason, count, first in sorted(refused.groupBy("status").agg(F.count("*"), F.min("request_id")).collect()):
-        log.warning("Refused %d forecast requests as %s, starting with request %s", count, reason, first)
+    faulty = validated.where("status <> 'ok'").select("request_id", "status")
+    refused, path = store_report(faulty, "refused_requests", reports)
+    for reason, count in sorted(refused.groupBy("status").count().collect()):
+        log.warning("Refused %d forecast requests as %s; all are in %s", count, reason, path)
 
     accepted = validated.where("status = 'ok'").drop("n_obs")
     options = AdditiveOptions(
@@ -74,4 +79,4 @@ def serve_requests(requests: DataFrame, series: SeriesSet) -> tuple[DataFrame, D
     forecasts = ensemble.predict(
         salted_join(accepted, models, MODEL_KEYS, "request_id"), F.col("periods"), step_lengths[F.col("freq")]
     )
-    return forecasts.select("request_id", "step", "series_id", "ds", *BLEND_COLUMNS), refused
+    return forecasts.select("request_id", "step", "series_id", "ds", *BLEND_COLUMNS)

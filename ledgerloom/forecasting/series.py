@@ -19,6 +19,7 @@ from ledgerloom.operators.dedupe import keep_first
 from ledgerloom.operators.joins import broadcast_if_few, join_on
 from ledgerloom.operators.ranking import with_running_totals
 from ledgerloom.session import materialize, shuffle_partitions
+from ledgerloom.sources.reports import count_and_quote, store_report
 from ledgerloom.sources.schemas import require_columns
 
 log = logging.getLogger(__name__)
@@ -29,8 +30,6 @@ SERIES_KEYS = ("series_id",)
 BLOCK_ROWS = 50_000
 ROWS_PER_TASK = 500_000
 
-EXAMPLES_LOGGED = 10
-
 
 class ShortSeriesError(ValueError):
     """Some series have insufficient data for what was asked."""
@@ -90,23 +89,25 @@ class SeriesSet:
     ) -> SeriesSet:
         """Check the columns, measure the series by a scan of their keys, and pick their points.
 
-        Without ``keys`` the whole table is one series, whose ``series_id`` is 0. ``frame`` is read more than
-        once: materialize it first if it is costly.
+        Without ``keys`` the whole table is one series, whose ``series_id`` is 0. ``frame`` is read twice:
+        materialize it first if it is costly.
         """
         if not keys:
             frame, keys = frame.withColumn("series_id", F.lit(0).cast("bigint")), SERIES_KEYS
         readings = standard_readings(frame, keys, time, value)
-        short, crowded, total = _split_by_size(readings, keys, block_rows)
+        sizes = _sizes(readings, keys)
+        short, crowded, total = _split_by_size(readings, sizes, block_rows)
         long = None
         if crowded is not None:
             # A series may be large only through its repeats, and turn out short once they are gone.
-            deflated, long, _ = _split_by_size(materialize(latest_points(crowded, keys)), keys, block_rows)
+            points = materialize(latest_points(crowded, keys))
+            deflated, long, _ = _split_by_size(points, _sizes(points, keys), block_rows)
             short = short.unionByName(deflated, allowMissingColumns=True)
 
         spark = frame.sparkSession
         tasks = max(spark.sparkContext.defaultParallelism, min(total // ROWS_PER_TASK, shuffle_partitions(spark)))
         short = latest_points(short.repartition(tasks, *keys), keys)
-        return cls(tuple(keys), readings.select(*keys).distinct(), short, long, block_rows, tasks)
+        return cls(tuple(keys), sizes.select(*keys), short, long, block_rows, tasks)
 
     @property
     def rows(self) -> DataFrame:
@@ -171,33 +172,32 @@ class SeriesSet:
         long = lagged(lent, "_block").where(F.col("_block") == own_block).drop("_block")
         return replace(self, short=lagged(self.short), long=long)
 
-    def report_skipped(self, results: DataFrame, job: str, strict: bool = False) -> DataFrame:
-        """The series that were too short to get a row in ``results``. They are logged, or raise if ``strict``."""
+    def report_skipped(self, results: DataFrame, job: str, folder: str | None = None, strict: bool = False) -> None:
+        """Store all series that were too short to get a row in ``results``, as ``skipped_series`` in ``folder``.
+
+        If there are any, that is logged, or raised if ``strict``.
+        """
         keys = self.roster.columns
-        skipped = join_on(self.roster, results.select(*keys), keys, "left_anti")
-        count, examples = count_with_examples(skipped)
+        missing = join_on(self.roster, results.select(*keys), keys, "left_anti")
+        count, quote = count_and_quote(*store_report(missing, "skipped_series", folder))
         if count:
-            message = f"Insufficient data: {count} series are too short for {job}, such as {examples}"
+            message = f"Insufficient data: {count} series are too short for {job}: {quote}"
             if strict:
                 raise ShortSeriesError(message)
             log.warning(message)
-        return skipped
 
 
-def count_with_examples(frame: DataFrame) -> tuple[int, list[dict]]:
-    """The number of rows and a few of them for a message, in one pass whose result has a fixed size."""
-    row = F.struct(*frame.columns)
-    slots = frame.groupBy(F.pmod(F.hash(row), F.lit(EXAMPLES_LOGGED))).agg(F.count("*"), F.min(row)).collect()
-    return sum(count for _, count, _ in slots), [example.asDict(recursive=True) for _, _, example in slots]
+def _sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
 
 
-def _split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None, int]:
+def _split_by_size(rows: DataFrame, sizes: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None, int]:
     """The series of up to ``limit`` rows, the larger ones if there are any, and the number of all rows."""
-    sizes, too_large = rows.groupBy(*keys).agg(F.count("*").alias("_rows")), F.col("_rows") > limit
+    keys, too_large = sizes.columns[:-1], F.col("_rows") > limit
     total, large_count = sizes.select(or_zero(F.sum("_rows")), F.count_if(too_large)).first()
     if not large_count:
         return rows, None, total
-    large = broadcast_if_few(materialize(sizes.where(too_large).select(*keys)), large_count)
+    large = broadcast_if_few(sizes.where(too_large).select(*keys), large_count)
     return join_on(rows, large, keys, "left_anti"), join_on(rows, large, keys, "left_semi"), total
 
 

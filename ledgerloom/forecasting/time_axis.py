@@ -12,7 +12,10 @@ from ledgerloom.forecasting.series import SeriesSet
 from ledgerloom.functions.dates import midnight
 
 FIXED_STEPS = {"hour": timedelta(hours=1), "day": timedelta(days=1), "week": timedelta(weeks=1)}
-CALENDAR_STEPS = ("month_start", "month_end", "business_day")
+
+# The first or last days of longer periods, with their length in months. They can be chosen but are never inferred.
+PERIOD_STEPS = {"quarter_start": 3, "quarter_end": 3, "year_start": 12, "year_end": 12}
+CALENDAR_STEPS = ("month_start", "month_end", "business_day", *PERIOD_STEPS)
 
 # 1970-01-01 was a Thursday, three days after a Monday.
 _EPOCH_WEEKDAY = 3
@@ -81,7 +84,8 @@ def future_time(step: Column) -> Column:
         .when(frequency == "month_end", F.last_day(F.add_months(F.date_add(last_day, 1), step - 1)))
         .when(frequency == "business_day", _business_day(_business_index(last_day) + step))
     )
-    return F.coalesce(midnight(calendar_day), F.col("last_ds") + F.col("step_length") * step)
+    boundary = midnight(_period_boundary(last_day, step)) + (F.col("last_ds") - midnight(last_day))
+    return F.coalesce(midnight(calendar_day), boundary, F.col("last_ds") + F.col("step_length") * step)
 
 
 def checked_periods(periods: int | Column) -> Column:
@@ -97,6 +101,16 @@ def with_future(axes: DataFrame, periods: int, freq: str | timedelta | None = No
     return at_frequency(axes, freq).withColumn("step", steps).withColumn("ds", future_time(F.col("step")))
 
 
+def _period_boundary(day: Column, step: Column) -> Column:
+    """The ``step``-th day after ``day`` that starts or ends a period; null unless the frequency is in ``PERIOD_STEPS``."""
+    frequency = F.col("frequency")
+    months = F.create_map(*[F.lit(part) for entry in PERIOD_STEPS.items() for part in entry])[frequency]
+    # A period ends on the day before the next one starts.
+    shift = frequency.endswith("_end").cast("int")
+    month = F.trunc(F.date_add(day, shift), "month")
+    return F.date_sub(F.add_months(month, months * step - (F.month(month) - 1) % months), shift)
+
+
 def _month_index(day: Column) -> Column:
     return F.year(day) * 12 + F.month(day)
 

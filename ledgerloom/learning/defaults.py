@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.domain import CATEGORY_COLUMNS, MAX_AMOUNT
 from ledgerloom.functions.numeric import or_zero
 from ledgerloom.learning.classifier import ProbabilityModel, publish_scores
-from ledgerloom.session import materialize
+from ledgerloom.session import materialize, spool
 
 FEATURES = (*CATEGORY_COLUMNS, "log_amount", "odd_amount")
 HASH_SLOTS = 1 << 13
@@ -44,7 +44,7 @@ def fit_default_model(examples: DataFrame) -> ProbabilityModel:
 
 def score_defaults(transactions: DataFrame, start: date, folder: str) -> DataFrame:
     """Learn from the transactions before ``start``, score the others, and store all in ``folder``."""
-    examples = materialize(default_examples(transactions))
+    examples = spool(default_examples(transactions), "default-examples")
     model = fit_default_model(examples.where(F.col("txn_date") < start))
     scored = model.score(examples.where(F.col("txn_date") >= start))
     return publish_scores(

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -44,15 +43,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(PARTITIONS_SETTING))
 
 
-@contextmanager
-def shuffling_into(spark: SparkSession, partitions: int) -> Iterator[None]:
-    """Let the session shuffle into that many partitions for a moment."""
-    usual = shuffle_partitions(spark)
-    spark.conf.set(PARTITIONS_SETTING, partitions)
+def in_own_session(frame: DataFrame, settings: Mapping[str, Any]) -> DataFrame:
+    """``frame`` in a copy of its session with other ``settings``, which no concurrent query can pick up."""
+    spark = frame.sparkSession
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        own.conf.set(name, value)
+    view = f"handover_{uuid.uuid4().hex}"
+    frame.createGlobalTempView(view)
     try:
-        yield
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        spark.conf.set(PARTITIONS_SETTING, usual)
+        spark.catalog.dropGlobalTempView(view)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -81,6 +83,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def spool(frame: DataFrame, label: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that readers of a large table fetch only what they need."""
+    path = scratch_folder(frame.sparkSession, label)
+    frame.write.parquet(path, mode="append")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that one's small stages leave no cores idle; return their results."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ledgerloom.session import shuffling_into
+from ledgerloom.session import PARTITIONS_SETTING, in_own_session
 from ledgerloom.sources import folders
 from ledgerloom.sources.tables import read_parquet
 
@@ -75,9 +75,7 @@ class StreamRun:
         A stream keeps one state store for each shuffle partition that it was started with. Rows are added
         up before they reach the state, so a few stores do, however large the increments are.
         """
-        with shuffling_into(summary.sparkSession, SUMMARY_STATE_STORES):
-            query = self.start(summary, handle, "complete")
-        _wait_for(query)
+        _wait_for(self.start(in_own_session(summary, {PARTITIONS_SETTING: SUMMARY_STATE_STORES}), handle, "complete"))
 
     def start(self, stream: DataFrame, handle: Handler, output_mode: str) -> StreamingQuery:
         """Start the stream without waiting for it."""

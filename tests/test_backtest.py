@@ -7,7 +7,9 @@ from ledgerloom.forecasting.accuracy import AccuracyGateError
 from ledgerloom.forecasting.backtest import Backtest
 from ledgerloom.forecasting.ensemble import Ensemble
 from ledgerloom.forecasting.estimates import gate_planners
+from ledgerloom.forecasting.requests import serve_requests
 from ledgerloom.forecasting.series import ShortSeriesError
+from ledgerloom.sources.schemas import FORECAST_REQUESTS
 from tests.support import by_key, frame, records, series_of, sql_result, weekly_pattern
 
 
@@ -63,11 +65,28 @@ def test_what_follows_from_the_fold_errors(spark):
 def test_a_clean_series_passes_the_gate_and_noise_fails(spark, tmp_path):
     noise = np.random.default_rng(0).uniform(1, 1000, 200)
     series = series_of(spark, weekly_pattern(200, noise=1.5), noise, range(5))
-    with pytest.raises(AccuracyGateError, match=r"'series_id': 1, 'failing_folds': \[1, 2, 3\]"):
+    with pytest.raises(AccuracyGateError, match=r"'series_id': 1, 'failing_folds': \[1, 2, 3\]") as refusal:
         Backtest(3, 14).gate(series, str(tmp_path), strict=True)
     verdicts = records(spark.read.parquet(str(tmp_path / "verdicts")), "series_id")
     assert [(row["verdict"], row["n_folds"]) for row in verdicts] == [("PASS", 3), ("FAIL", 3), ("TOO_SHORT", 0)]
     assert spark.read.parquet(str(tmp_path / "folds")).count() == 6
+    for detail in (verdicts[1]["fold_mapes"], verdicts[1]["mape_slope"], tmp_path / "verdicts"):
+        assert str(detail) in str(refusal.value)
+
+
+def test_every_short_series_and_refused_request_is_stored(spark, tmp_path, caplog):
+    series = series_of(spark, *[range(5)] * 50, weekly_pattern(95, noise=1))
+    Ensemble().forecast(series, reports=str(tmp_path / "blend"))
+    Backtest(reports=str(tmp_path / "folds")).folds(series)
+    for job in ("blend", "folds"):
+        path = str(tmp_path / job / "skipped_series")
+        assert set(by_key(spark.read.parquet(path), "series_id")) == set(range(50))
+        assert "50 series are too short" in caplog.text and path in caplog.text
+
+    requests = frame(spark, [{"request_id": n, "series_id": n, "periods": n % 2} for n in range(50)], FORECAST_REQUESTS)
+    serve_requests(requests, series, str(tmp_path))
+    refused = dict(spark.read.parquet(str(tmp_path / "refused_requests")).collect())
+    assert refused == {n: "too_short" if n % 2 else "bad_periods" for n in range(50)}
 
 
 def test_a_fold_scores_the_forecast_from_its_training_points_alone(spark):

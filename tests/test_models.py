@@ -1,18 +1,21 @@
 """The fitted models against brute force, known coefficients and held-out values."""
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from ledgerloom.forecasting import queries
+from ledgerloom.forecasting import arima_blocks, arima_fits, arima_kernel, queries
 from ledgerloom.forecasting.additive import AdditiveOptions, fit_additive, predict_additive
 from ledgerloom.forecasting.arima import fit_arima, predict_arima
 from ledgerloom.forecasting.ensemble import Ensemble
+from ledgerloom.forecasting.requests import serve_requests
 from ledgerloom.forecasting.series import SeriesSet
 from ledgerloom.forecasting.tuning import interval_breaches
-from ledgerloom.sources.schemas import READINGS
+from ledgerloom.sources.schemas import FORECAST_REQUESTS, READINGS
 from tests.support import assert_same_rows, by_key, frame, readings, records, series_of, sql_result, weekly_pattern
 
 
@@ -93,6 +96,63 @@ def test_arima_recovers_known_coefficients_whole_or_in_blocks(spark, block_rows)
         assert [row["arima_forecast"] for row in forecasts if row["series_id"] == d] == pytest.approx(expected)
 
 
+def test_an_over_differenced_series_gets_the_same_fits_whole_and_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(arima_blocks, "SUMMARIES_PER_GROUP", 2)
+    level_plus_noise = 100 + np.random.default_rng(0).normal(size=50_001)
+    whole, in_blocks = (fit_arima(series_of(spark, level_plus_noise, block_rows=rows)) for rows in (60_000, 25_000))
+    (expected,), (found,) = records(whole), records(in_blocks)
+    assert len(found["candidates"]) == 16
+    for got, wanted in zip([found["arima"], *found["candidates"]], [expected["arima"], *expected["candidates"]]):
+        assert [got[name] for name in "pdq"] == [wanted[name] for name in "pdq"]
+        assert got["aic"] == pytest.approx(wanted["aic"], abs=0.01)
+        assert got["ar"] + got["ma"] == pytest.approx(wanted["ar"] + wanted["ma"], abs=1e-3)
+    assert min(fit["ma"][0] for fit in found["candidates"] if (fit["p"], fit["q"]) == (0, 1)) < -0.995
+    forecasts = [predict_arima(models, 30).select("step", "arima_forecast") for models in (in_blocks, whole)]
+    assert_same_rows(*forecasts, tolerance=1e-6)
+
+
+@pytest.mark.parametrize("q", [0, 1, 3, 12])
+def test_chained_stretches_give_the_products_and_last_residuals_of_the_whole(q):
+    draw = np.random.default_rng(q)
+    columns, ma = draw.normal(size=(3, 90)), draw.normal(0, 0.2, q)
+    stretches = [arima_kernel.summarise_stretch(part, ma)[None] for part in np.split(columns, [40, 41, 43], axis=1)]
+    ((products, carry),) = reduce(arima_kernel.join_stretches, stretches)
+    filtered = np.zeros((3, q + 90))
+    for t in range(90):
+        filtered[:, q + t] = columns[:, t] - filtered[:, t : q + t] @ ma[::-1]
+    assert products[:3, :3] == pytest.approx(filtered @ filtered.T)
+    assert carry[:3, 3:] == pytest.approx(filtered[:, 90:])
+
+
+def test_unusual_requests_are_served_and_hold_up_no_other(spark):
+    noisy = weekly_pattern(700, noise=5)
+    wanted = [(0, (1, 1, 0), 30), (0, (2, 0, 0), 3), (1, (0, 1, 250), 5), (1, (2, 1, 2), 2500), (2, (0, 2, 0), 2500)]
+    rows = [
+        {"request_id": number, "series_id": series_id, "arima_order": dict(zip("pdq", order)), "periods": periods}
+        for number, (series_id, order, periods) in enumerate(wanted)
+    ]
+    series = series_of(spark, [0] * 19 + [7], noisy, range(10))
+    served = records(serve_requests(frame(spark, rows, FORECAST_REQUESTS), series), "step")
+    paths = [[row["arima_yhat"] for row in served if row["request_id"] == number] for number in range(len(wanted))]
+    assert paths[:2] == [[7] * 30, [0] * 3]
+    assert paths[2] == pytest.approx(weekly_pattern(705)[700:], abs=60)
+    (model,) = records(fit_arima(series_of(spark, noisy), (2, 1, 2)).select("arima.*"))
+    assert paths[3] == pytest.approx(run_equation(noisy, 1, model["ar"] + model["ma"], 2500)[1])
+    assert paths[4] == list(range(10, 2510))
+
+
+def test_a_fit_that_runs_out_of_memory_fails_alone(monkeypatch):
+    def fit_unless_huge(evidence, ma_orders, fit_orders=arima_kernel.fit_orders):
+        if evidence.columns.max() > 1e6:
+            raise MemoryError
+        return fit_orders(evidence, ma_orders)
+
+    monkeypatch.setattr(arima_kernel, "fit_orders", fit_unless_huge)
+    values = weekly_pattern(40, noise=1)
+    fits = arima_fits.fit_whole(pa.array([{"p": 1, "d": 0, "q": 1}] * 3), pa.array([values, 1e6 * values, values]))
+    assert [fit["sigma2"] is None for (fit,) in fits.to_pylist()] == [False, True, False]
+
+
 def test_additive_fits_meet_the_conditions_of_the_posterior_mode(spark, data_dir):
     fits, data = by_key(queries.additive_fit(spark, data_dir), "series_id"), observations(data_dir)
     forecasts = queries.additive_forecast(spark, data_dir).toArrow().to_pandas()
