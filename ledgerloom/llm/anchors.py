@@ -52,8 +52,9 @@ def remove_repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
     if window < 1:
         raise ValueError("window must be positive")
     rows, cover = Rows(docs), Cover.for_window(window)
-    density = len(cover.residues) / cover.period / _BYTES_PER_WORD
-    found = RepeatSearch(_WINDOW, density, cover.landmarks, cover.extend, _start_later, cover.spans).run(rows)
+    spacing = cover.period / len(cover.residues)
+    search = RepeatSearch(_WINDOW, 1 / spacing / _BYTES_PER_WORD, spacing, cover.landmarks, cover.extend, _start_later)
+    found = search.run(rows)
     cut = found.withColumn("cut", text_function(_cut_words, _RESULT)(rows.text, "starts", "ends"))
     return rows.restore(cut, **{name: F.col("cut")[name] for name in cut.schema["cut"].dataType.names})
 
@@ -90,18 +91,12 @@ class Cover:
             np.maximum(offsets - self.period + 1, 0), np.minimum(offsets, last_window) + 1, rows
         )
         rows, starts = np.repeat(rows, ends - firsts), arrays.counted_from(firsts, ends - firsts)
-        records = documents.records(_WINDOW, rows, starts)
+        records = documents.records(_WINDOW, rows, starts, self.window)
         for half, multiplier in enumerate(arrays.MULTIPLIERS):
             digests = arrays.window_hashes(hashes, self.window, multiplier)
             records["content"][:, half] = digests[words.bounds[rows] + starts]
         yield arrays.mix(records["content"][:, 0]), records
 
-    def spans(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        repeated = records["settled"].copy()
-        repeated[~records["settled"]] = _start_later(records[~records["settled"]])
-        cut = records[repeated]
-        return cut, cut["start"], cut["start"] + self.window
-
     def _anchors(self, words: Parts, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The hash, the first word and the text of each anchor."""
         length = self.window - self.period + 1

@@ -29,6 +29,17 @@ def salted(hashes: np.ndarray, salt: np.ndarray) -> np.ndarray:
     return hashes + salt.astype(np.uint64) * GOLDEN
 
 
+def row_hashes(lanes: np.ndarray) -> np.ndarray:
+    """A hash of each row of a matrix of 64-bit integers."""
+    hashes = np.zeros(len(lanes), np.uint64)
+    for lane in lanes.T:
+        hashes ^= lane
+        for multiplier in MULTIPLIERS:
+            hashes *= multiplier
+            hashes ^= hashes >> 32
+    return hashes
+
+
 def window_hashes(values: np.ndarray, width: int, multiplier: np.uint64 = MULTIPLIERS[0]) -> np.ndarray:
     """For each position, a hash of the ``width`` hashes from there on. Zeros follow the last one."""
     hashes, covered = np.concatenate([values, np.zeros(width - 1, np.uint64)]), 1
@@ -101,8 +112,11 @@ def is_among(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 def is_repeated(hashes: np.ndarray) -> np.ndarray:
     """Which hashes occur more than once, the first occurrence included."""
-    ordered = np.sort(hashes)
-    return is_among(hashes, ordered[1:][ordered[1:] == ordered[:-1]])
+    order = np.argsort(hashes)
+    ordered, repeated = hashes[order], np.zeros(len(hashes), bool)
+    pairs = np.flatnonzero(ordered[1:] == ordered[:-1])
+    repeated[order[pairs]] = repeated[order[pairs + 1]] = True
+    return repeated
 
 
 def merge_spans(starts: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -21,7 +21,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +30,7 @@ from ledgerloom.llm.repeats import ORIGIN, Keyed, RepeatSearch, Slice, read_span
 from ledgerloom.llm.texts import Texts, text_function
 
 _GRAM = 4
-_TRIGGERS_AT_ONCE = 20_000
+_RECORDS_AT_ONCE = 100_000
 _RESULT = "n_bytes long, n_removed long, removed array<struct<start: long, end: long>>, kept_bytes binary"
 
 
@@ -47,7 +46,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, whole_characters: b
         raise ValueError(f"length must be between {2 * _GRAM} and 10000")
     rows, parser = Rows(docs), Parser(length)
     density = 2 / (parser.max_lead + 2)
-    found = RepeatSearch(parser.layout, density, parser.landmarks, parser.parse, _outdated, parser.spans).run(rows)
+    steps = parser.landmarks, parser.parse, _outdated, parser.overlaps, parser.split
+    found = RepeatSearch(parser.layout, density, 1, *steps).run(rows)
 
     def cut_bytes(texts: Texts, starts: pa.ListArray, ends: pa.ListArray) -> pa.StructArray:
         spans = read_spans(starts, ends)
@@ -61,8 +61,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, whole_characters: b
 class Parser:
     """Parses texts, and orders their suffixes to a depth of ``length`` bytes.
 
-    A record of the parse stands for the suffixes that start ``least_lead`` to ``most_lead`` bytes before the trigger
-    at ``start``. Its content is the phrase, aligned to the right, and then the beginning of the phrases that follow.
+    A record of the parse stands for the suffixes that start from ``lead`` bytes before a trigger up to the trigger,
+    as far as they fit its span. Its content is the phrase, aligned to the right, then the start of those that follow.
     """
 
     length: int
@@ -80,7 +80,7 @@ class Parser:
     @property
     def layout(self) -> np.dtype:
         content = ("content", "u1", -(-(self.max_lead + self.length) // 8) * 8)
-        return np.dtype([*ORIGIN, ("least_lead", "<i2"), ("most_lead", "<i2"), content])
+        return np.dtype([*ORIGIN, ("lead", "<i2"), content])
 
     def triggers(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The position and the text of each trigger."""
@@ -100,41 +100,37 @@ class Parser:
 
     def landmarks(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         positions, _ = self.triggers(texts)
-        return texts.hashes(positions, positions + self.width), np.searchsorted(positions, texts.bounds)
+        return texts.stretch_hashes(positions, self.width), np.searchsorted(positions, texts.bounds)
 
     def parse(self, documents: Slice) -> Iterator[Keyed]:
-        """The phrases that close with a shared trigger, keyed by it.
-
-        The shard of a hot trigger is split: each of its suffixes becomes a record, keyed by all its bytes.
-        """
+        """The phrases that close with a shared trigger, keyed by it."""
         texts = documents.texts
         positions, rows = self.triggers(texts)
-        triggers = texts.hashes(positions, positions + self.width)
+        triggers = texts.stretch_hashes(positions, self.width)
         most = positions - np.maximum(np.append(0, positions + 1)[:-1], texts.bounds[rows])
         least = np.maximum(positions + self.length - texts.bounds[rows + 1], 0)
         wanted = np.flatnonzero(documents.is_shared(triggers, rows) & (least <= most))
-        columns = np.arange(self.layout["content"].itemsize, dtype=np.int16) - self.max_lead
-        around = sliding_window_view(np.pad(texts.data, (self.max_lead, len(columns))), len(columns))
-
-        for first in range(0, len(wanted), _TRIGGERS_AT_ONCE):
-            chosen = wanted[first : first + _TRIGGERS_AT_ONCE]
-            hot = documents.is_hot(triggers[chosen])
-            counts = np.where(hot, most[chosen] - least[chosen] + 1, 1)
-            leads = arrays.counted_from(least[chosen], counts)
-            chosen, hot = np.repeat(chosen, counts), np.repeat(hot, counts)
-            at, keys = positions[chosen], triggers[chosen]
-            keys[hot] = texts.hashes((at - leads)[hot], (at - leads)[hot] + self.length)
-
-            records = documents.records(self.layout, rows[chosen], at - texts.bounds[rows[chosen]])
-            records["least_lead"], records["most_lead"] = leads, np.where(hot, leads, most[chosen])
-            used = (columns >= -records["most_lead"][:, None]) & (columns < self.length - records["least_lead"][:, None])
-            records["content"] = around[at] * used
-            yield keys, records
+        for chosen in np.array_split(wanted, len(wanted) // _RECORDS_AT_ONCE + 1):
+            starts = positions[chosen] - most[chosen] - texts.bounds[rows[chosen]]
+            records = documents.records(self.layout, rows[chosen], starts, self.length + most[chosen] - least[chosen])
+            records["lead"] = most[chosen]
+            records["content"] = texts.stretches(positions[chosen] - self.max_lead, self.layout["content"].itemsize)
+            yield triggers[chosen], self._trimmed(records)
+
+    def split(self, parse: np.ndarray) -> Iterator[Keyed]:
+        """Break up the shard of a hot trigger: each suffix becomes a record, keyed by all its bytes."""
+        for part in np.array_split(parse, len(parse) * self.max_lead // _RECORDS_AT_ONCE + 1):
+            counts = part["size"] - self.length + 1
+            single, skipped = np.repeat(part, counts), arrays.counted_from(0, counts)
+            single["start"] += skipped
+            single["lead"] -= skipped
+            single["size"] = self.length
+            yield arrays.row_hashes(_lanes(self._trimmed(single))), single
 
     def suffix_order(self, parse: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each lead, the records in the order of their suffixes with that lead, and the runs of equal ones."""
         phrase_end = self.max_lead + self.width
-        least, most = parse["least_lead"].copy(), parse["most_lead"].copy()
+        least, most = parse["lead"] + self.length - parse["size"], parse["lead"].copy()
         dictionary, phrase = _sorted_distinct(parse["content"][:, :phrase_end])
         longest = np.zeros(len(dictionary), np.int16)
         np.maximum.at(longest, phrase, most)
@@ -155,18 +151,22 @@ class Parser:
             agreeing = np.cumsum(common_prefix < self.length - self.width - lead)
             yield lead, order, arrays.run_bounds(dictionary_rank[phrase[order]], agreeing[parse_rank[order]])
 
-    def spans(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The repeated strings of one record overlap, so they make a single span."""
-        most = np.where(records["settled"], records["most_lead"], -1)
-        least = np.where(records["settled"], records["least_lead"], self.length)
-        unsettled = np.flatnonzero(~records["settled"])
-        ids = records["id"][unsettled]
-        for lead, order, equal in self.suffix_order(records.take(unsettled)):
-            repeated = unsettled[order[ids[order] > arrays.run_minimum(ids[order], equal)]]
+    def overlaps(self, parse: np.ndarray) -> np.ndarray:
+        """The records that have suffixes equal to one of a smaller id, narrowed to the one span that those cover."""
+        ids, most, least = parse["id"].copy(), np.full(len(parse), -1), np.full(len(parse), self.length)
+        for lead, order, equal in self.suffix_order(parse):
+            repeated = order[ids[order] > arrays.run_minimum(ids[order], equal)]
             most[repeated], least[repeated] = lead, np.minimum(least[repeated], lead)
-        cut = np.flatnonzero(most >= 0)
-        starts = records["start"][cut]
-        return records.take(cut), starts - most[cut], starts - least[cut] + self.length
+        spans = parse.compress(most >= 0)
+        spans["start"] += spans["lead"] - most[most >= 0]
+        spans["size"] = self.length + (most - least)[most >= 0]
+        return spans
+
+    def _trimmed(self, parse: np.ndarray) -> np.ndarray:
+        """Blank, in place, the content outside each record's span."""
+        columns = np.arange(self.layout["content"].itemsize, dtype=np.int16) + (parse["lead"] - self.max_lead)[:, None]
+        parse["content"] *= columns.view(np.uint16) < parse["size"].astype(np.uint16)[:, None]
+        return parse
 
 
 def _sorted_distinct(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -176,11 +176,15 @@ def _sorted_distinct(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct.view(np.uint8).reshape(-1, width), ranks
 
 
+def _lanes(parse: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(parse["content"]).view(np.uint64)
+
+
 def _outdated(parse: np.ndarray) -> np.ndarray:
-    """Which records equal one from a document with a smaller id."""
-    words = np.ascontiguousarray(parse["content"]).view(np.uint64)
-    order = np.argsort(words @ (arrays.mix(np.arange(words.shape[1])) | np.uint64(1)))
-    equal = arrays.run_bounds(*words[order].T, parse["least_lead"][order], parse["most_lead"][order])
+    """Which records have the phrase and the sequel, and so every suffix, of one with a smaller id."""
+    lanes = _lanes(parse)
+    order = np.argsort(arrays.row_hashes(lanes))
+    equal = arrays.run_bounds(*lanes.take(order, axis=0).T, parse["lead"][order], parse["size"][order])
     ids = parse["id"][order]
     outdated = np.empty(len(parse), bool)
     outdated[order] = ids > arrays.run_minimum(ids, equal)

@@ -8,7 +8,7 @@ hundreds per document, so records cross the shuffle in arrays, one row per task
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -28,13 +28,15 @@ HOT_SAMPLE_ONE_IN = 64
 HOT_SAMPLE_COUNT = 8
 BUCKET_BYTES = 16 << 20
 
-# Where a record comes from. A settled record is already known to repeat earlier text.
-ORIGIN = [("id", "<i8"), ("variant", "<i4"), ("start", "<i4"), ("settled", "?")]
-SPANS = "id long, variant int, starts array<int>, ends array<int>"
+# The span of a document that a record stands for. A settled one is already known to repeat earlier text.
+ORIGIN = [("id", "<i8"), ("variant", "<i4"), ("start", "<i4"), ("size", "<i4"), ("settled", "?")]
+_PACKED = "bucket int, size long, data binary"
+_SPAN = np.dtype(ORIGIN)
+_SPAN_LISTS = "id long, variant int, starts array<int>, ends array<int>"
 _SIGHTING = np.dtype([("tag", "<u4"), ("id", "<i8")])
+_TAG_LISTS = "id long, tags array<int>"
 
 Keyed = tuple[np.ndarray, np.ndarray]
-Landmarks = Callable[[Texts], tuple[np.ndarray, np.ndarray]]
 
 
 class Slice:
@@ -43,22 +45,16 @@ class Slice:
     def __init__(self, batch: pa.RecordBatch, hot: np.ndarray) -> None:
         self.texts, self._batch, self._hot = Texts(batch["text"]), batch, hot
 
-    def is_hot(self, landmarks: np.ndarray) -> np.ndarray:
-        return arrays.is_among(landmarks, self._hot)
-
     def is_shared(self, landmarks: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """True for all landmarks that another document has, and by chance for a few more."""
         tags, holders = arrays.list_values(self._batch["tags"])
         known = np.sort(arrays.salted(tags.view(np.uint32), holders))
-        return self.is_hot(landmarks) | arrays.is_among(arrays.salted(landmarks.astype(np.uint32), rows), known)
+        listed = arrays.is_among(arrays.salted(landmarks.astype(np.uint32), rows), known)
+        return listed | arrays.is_among(landmarks, self._hot)
 
-    def records(self, layout: np.dtype, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Blank records for some places in these documents."""
-        records = np.zeros(len(rows), layout)
-        for name in ("id", "variant"):
-            records[name] = self._batch[name].to_numpy()[rows]
-        records["start"] = starts
-        return records
+    def records(self, layout: np.dtype, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+        """Records without content for some spans of these documents."""
+        return _records(layout, self._batch["id"].to_numpy()[rows], self._batch["variant"].to_numpy()[rows], starts, sizes)
 
 
 @dataclass(frozen=True)
@@ -66,17 +62,19 @@ class RepeatSearch:
     """The steps by which one method finds repeated spans.
 
     ``landmarks`` gives the landmarks of some texts and their bounds. ``describe`` gives a key and a record of
-    ``layout``, with ``ORIGIN`` and ``content``, for each place near a shared landmark; records that must be
-    compared have equal keys. ``outdated`` marks records whose content also comes from earlier text, and ``spans``
-    turns all records of some keys into the records to be cut, with a start and an end for each.
+    ``layout``, which extends ``ORIGIN``, for each span near a shared landmark; records that must be compared have
+    equal keys. ``outdated`` marks records that equal one from earlier text. ``overlaps`` finds further repeated
+    spans between unequal records, and ``split`` gives finer keys to the records of hot landmarks.
     """
 
     layout: np.dtype
     landmarks_per_byte: float
-    landmarks: Landmarks
+    records_per_landmark: float
+    landmarks: Callable[[Texts], tuple[np.ndarray, np.ndarray]]
     describe: Callable[[Slice], Iterable[Keyed]]
     outdated: Callable[[np.ndarray], np.ndarray]
-    spans: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+    overlaps: Callable[[np.ndarray], np.ndarray] | None = None
+    split: Callable[[np.ndarray], Iterable[Keyed]] | None = None
 
     def run(self, rows: Rows) -> DataFrame:
         """``rows.frame`` with the ``starts`` and ``ends`` of its repeated spans, which may overlap; else null."""
@@ -85,8 +83,13 @@ class RepeatSearch:
         shared = written(self._shared_landmarks(texts, hot), "shared-landmarks")
         sightings = hot_sightings + (shared.agg(F.sum(F.size("tags"))).first()[0] or 0)
 
-        def describe(batch: pa.RecordBatch) -> Iterable[Keyed]:
-            return self.describe(Slice(batch, hot.value))
+        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Keyed]:
+            loads = self._settle(keyed for batch in _sliced(batches) for keyed in self.describe(Slice(batch, hot.value)))
+            for keys, records in loads:
+                crowded = arrays.is_among(keys, hot.value) if self.split else np.zeros(len(keys), bool)
+                yield keys[~crowded], records.compress(~crowded)
+                if crowded.any():
+                    yield from self._settle(self.split(records.compress(crowded)))
 
         # The order fixes which records a task settles, so a task that is run again writes the same output.
         marked = (
@@ -94,10 +97,8 @@ class RepeatSearch:
             .select(rows.id.alias("id"), rows.variant.alias("variant"), rows.text.alias("text"), "tags")
             .sortWithinPartitions("id", "variant")
         )
-        found = _regroup(marked, describe, self.layout, 3 * sightings, self._by_document, SPANS, self._settle)
-        merged = found.groupBy("id", "variant").agg(
-            *[F.flatten(F.collect_list(name)).alias(name) for name in ("starts", "ends")]
-        )
+        expected = self.records_per_landmark * sightings
+        merged = _round_trip(marked, describe, self.layout, expected, self._repeated, _SPAN, _span_lists, _SPAN_LISTS)
         # Joined on the id alone, as above, so that one shuffle of the texts can serve both joins.
         same_text = rows.variant.bitwiseXOR(F.col("variant")) == 0
         return rows.frame.join(merged.hint("merge"), (rows.id == F.col("id")) & same_text, "left")
@@ -128,31 +129,30 @@ class RepeatSearch:
         return texts.sparkSession.sparkContext.broadcast(hot), sightings
 
     def _shared_landmarks(self, texts: DataFrame, hot: Broadcast) -> DataFrame:
-        def sight(batch: pa.RecordBatch) -> Iterator[Keyed]:
-            landmarks, bounds, _ = arrays.distinct_by_row(*self.landmarks(Texts(batch["text"])))
-            rare = ~arrays.is_among(landmarks, hot.value)
-            records = np.empty(rare.sum(), _SIGHTING)
-            records["tag"], records["id"] = landmarks[rare], batch["id"].to_numpy()[arrays.owners(bounds)[rare]]
-            yield landmarks[rare], records
+        def sight(batches: Iterator[pa.RecordBatch]) -> Iterator[Keyed]:
+            for batch in _sliced(batches):
+                landmarks, bounds, _ = arrays.distinct_by_row(*self.landmarks(Texts(batch["text"])))
+                rare = ~arrays.is_among(landmarks, hot.value)
+                records = np.empty(rare.sum(), _SIGHTING)
+                records["tag"], records["id"] = landmarks[rare], np.repeat(batch["id"].to_numpy(), np.diff(bounds))[rare]
+                yield landmarks[rare], records
 
         expected = self.landmarks_per_byte * (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
-        found = _regroup(texts, sight, _SIGHTING, expected, _seen_twice, "id long, tags array<int>")
-        return found.groupBy("id").agg(F.flatten(F.collect_list("tags")).alias("tags"))
+        return _round_trip(texts, sight, _SIGHTING, expected, _seen_twice, _SIGHTING, _tag_lists, _TAG_LISTS)
 
-    def _settle(self, keys: np.ndarray, records: np.ndarray) -> None:
-        """Blank the records that a task can judge alone and spread them by document, so that no key stays hot."""
-        records["settled"] = outdated = self.outdated(records)
-        records["content"][outdated] = 0
-        keys[outdated] = arrays.mix(records["id"][outdated])
+    def _settle(self, parts: Iterable[Keyed]) -> Iterator[Keyed]:
+        """Turn the records that a task can judge alone into spans, keyed by document, so that no key stays hot."""
+        for keys, records in _gathered(parts):
+            outdated = self.outdated(records)
+            settled = _merged(records.compress(outdated), self.layout)
+            yield keys[~outdated], records.compress(~outdated)
+            yield arrays.mix(settled["id"]), settled
 
-    def _by_document(self, records: np.ndarray) -> pa.Table:
-        cut, starts, ends = self.spans(records)
-        order = np.lexsort((cut["variant"], cut["id"]))
-        ids, variants = cut["id"][order], cut["variant"][order]
-        documents = arrays.run_bounds(ids, variants)
-        starts, ends, rows = arrays.merge_spans(starts[order], ends[order], arrays.owners(documents))
-        lists = [arrays.list_column(edges.astype(np.int32), arrays.run_bounds(rows)) for edges in (starts, ends)]
-        return pa.table([ids[documents[:-1]], variants[documents[:-1]], *lists], ["id", "variant", "starts", "ends"])
+    def _repeated(self, records: np.ndarray) -> np.ndarray:
+        repeated = records["settled"].copy()
+        repeated[~records["settled"]] = self.outdated(records.compress(~records["settled"]))
+        partly = [self.overlaps(records.compress(~repeated))] if self.overlaps else []
+        return _merged(_joined([records.compress(repeated), *partly]), _SPAN)
 
 
 def read_spans(starts: pa.ListArray, ends: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -166,59 +166,103 @@ def span_column(starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> pa.
     return arrays.list_column(pa.StructArray.from_arrays([starts, ends], ["start", "end"]), bounds)
 
 
-def _seen_twice(sightings: np.ndarray) -> pa.Table:
-    shared = sightings[arrays.is_repeated(sightings["tag"].astype(np.uint64))]
-    order = np.argsort(shared["id"])
-    ids = shared["id"][order]
+def _records(layout: np.dtype, *origin: np.ndarray | int | bool) -> np.ndarray:
+    records = np.zeros(len(origin[0]), layout)
+    for (name, _), values in zip(ORIGIN, origin, strict=False):
+        records[name] = values
+    return records
+
+
+def _joined(parts: Sequence[np.ndarray]) -> np.ndarray:
+    """Concatenate records as bytes, which is much faster than field by field."""
+    return np.concatenate([part.view(np.uint8) for part in parts]).view(parts[0].dtype)
+
+
+def _merged(records: np.ndarray, layout: np.dtype) -> np.ndarray:
+    """One settled record for each maximal span that the records cover, by document."""
+    order = np.lexsort((records["variant"], records["id"]))
+    ids, variants, starts, sizes = (records[name][order] for name in ("id", "variant", "start", "size"))
+    documents = arrays.run_bounds(ids, variants)
+    starts, ends, rows = arrays.merge_spans(starts, starts + sizes, arrays.owners(documents))
+    return _records(layout, ids[documents[rows]], variants[documents[rows]], starts, ends - starts, True)
+
+
+def _span_lists(spans: np.ndarray) -> pa.Table:
+    spans = _merged(spans, _SPAN)
+    documents = arrays.run_bounds(spans["id"], spans["variant"])
+    keys = [spans[name][documents[:-1]] for name in ("id", "variant")]
+    edges = [arrays.list_column(spans["start"] + reach, documents) for reach in (0, spans["size"])]
+    return pa.table([*keys, *edges], ["id", "variant", "starts", "ends"])
+
+
+def _seen_twice(sightings: np.ndarray) -> np.ndarray:
+    return sightings.compress(arrays.is_repeated(sightings["tag"].astype(np.uint64)))
+
+
+def _tag_lists(sightings: np.ndarray) -> pa.Table:
+    order = np.argsort(sightings["id"].copy())
+    ids = sightings["id"][order]
     documents = arrays.run_bounds(ids)
-    tags = arrays.list_column(shared["tag"][order].view(np.int32), documents)
+    tags = arrays.list_column(sightings["tag"][order].view(np.int32), documents)
     return pa.table({"id": ids[documents[:-1]], "tags": tags})
 
 
-def _regroup(
+def _round_trip(
     texts: DataFrame,
-    emit: Callable[[pa.RecordBatch], Iterable[Keyed]],
-    layout: np.dtype,
+    emit: Callable[[Iterator[pa.RecordBatch]], Iterator[Keyed]],
+    emitted: np.dtype,
     expected: float,
-    reduce: Callable[[np.ndarray], pa.Table],
+    judge: Callable[[np.ndarray], np.ndarray],
+    judged: np.dtype,
+    gather: Callable[[np.ndarray], pa.Table],
     schema: str,
-    combine: Callable[[np.ndarray, np.ndarray], None] | None = None,
 ) -> DataFrame:
-    """Group about ``expected`` records into buckets of ``BUCKET_BYTES`` by key, and ``reduce`` each bucket."""
+    """``judge`` about ``expected`` records in buckets by key, then ``gather`` the findings in buckets by document."""
     partitions = shuffle_partitions(texts.sparkSession)
-    buckets = partitions * max(1, math.ceil(expected * layout.itemsize / BUCKET_BYTES / partitions))
+    buckets = partitions * max(1, math.ceil(expected * emitted.itemsize / BUCKET_BYTES / partitions))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_pack(*load, buckets) for load in _gathered(emit(batches)))
+
+    def send_back(bucket: pa.Table) -> pa.Table:
+        findings = judge(_unpack(bucket, emitted))
+        return pa.Table.from_batches([_pack(arrays.mix(findings["id"]), findings, buckets)])
+
+    def receive(bucket: pa.Table) -> pa.Table:
+        return gather(_unpack(bucket, judged))
+
+    frame = texts.mapInArrow(send, _PACKED)
+    for step, returns in ((send_back, _PACKED), (receive, schema)):
+        frame = frame.repartitionById(partitions, "bucket").groupBy("bucket").applyInArrow(step, returns)
+    return frame
+
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, records in _gathered(keyed for batch in _sliced(batches) for keyed in emit(batch)):
-            if combine:
-                combine(keys, records)
-            bucket = ((keys >> 32) % buckets).astype(np.min_scalar_type(buckets))
-            order = np.argsort(bucket, kind="stable")
-            bucket, records = bucket[order].astype(np.int32), records.take(order)
-            runs = arrays.run_bounds(bucket)
-            packed = [pa.compress(records[a:b].view(np.uint8), "zstd", asbytes=True) for a, b in pairwise(runs)]
-            yield pa.record_batch({"bucket": bucket[runs[:-1]], "size": np.diff(runs) * layout.itemsize, "data": packed})
+def _pack(keys: np.ndarray, records: np.ndarray, buckets: int) -> pa.RecordBatch:
+    bucket = ((keys >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    bucket, records = bucket[order].astype(np.int32), records.take(order)
+    runs, codec = arrays.run_bounds(bucket), pa.Codec("zstd")
+    data = pa.array([codec.compress(records[a:b].view(np.uint8), asbytes=True) for a, b in pairwise(runs)], pa.binary())
+    return pa.record_batch({"bucket": bucket[runs[:-1]], "size": np.diff(runs) * records.itemsize, "data": data})
 
-    def unpack(bucket: pa.Table) -> pa.Table:
-        parts = zip(bucket["data"].to_pylist(), bucket["size"].to_pylist(), strict=True)
-        return reduce(np.frombuffer(b"".join(pa.decompress(*part, "zstd", asbytes=True) for part in parts), layout))
 
-    packed = texts.mapInArrow(pack, "bucket int, size long, data binary")
-    return packed.repartitionById(partitions, "bucket").groupBy("bucket").applyInArrow(unpack, schema)
+def _unpack(bucket: pa.Table, layout: np.dtype) -> np.ndarray:
+    parts, codec = zip(bucket["data"].to_pylist(), bucket["size"].to_pylist(), strict=True), pa.Codec("zstd")
+    return np.frombuffer(b"".join(codec.decompress(*part, asbytes=True) for part in parts), layout)
 
 
 def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[part] for batch in batches for part in slices(batch["text"]))
 
 
-def _gathered(parts: Iterator[Keyed]) -> Iterator[Keyed]:
+def _gathered(parts: Iterable[Keyed]) -> Iterator[Keyed]:
     """Join small arrays of keys and records into ones of about ``BUCKET_BYTES``."""
     held, size = [], 0
     for keys, records in parts:
         held.append((keys, records))
         size += records.nbytes
         if size >= BUCKET_BYTES:
-            joined, held, size = tuple(map(np.concatenate, zip(*held, strict=True))), [], 0
-            yield joined
+            load, held, size = tuple(map(_joined, zip(*held, strict=True))), [], 0
+            yield load
     if size:
-        yield tuple(map(np.concatenate, zip(*held, strict=True)))
+        yield tuple(map(_joined, zip(*held, strict=True)))

@@ -12,7 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.arrays import binary_values, bounds_of, counted_from, mix, row_sums, salted, window_hashes
+from ledgerloom.llm import arrays
+from ledgerloom.llm.arrays import bounds_of, counted_from, mix, salted
 
 SLICE_BYTES = 1 << 19
 _ROW_BYTES = 128
@@ -40,7 +41,7 @@ class Texts:
     """The bytes of some texts, end to end."""
 
     def __init__(self, column: pa.Array) -> None:
-        self.data, self.bounds = binary_values(column)
+        self.data, self.bounds = arrays.binary_values(column)
 
     def __len__(self) -> int:
         return len(self.bounds) - 1
@@ -64,9 +65,21 @@ class Texts:
         index = counted_from(1, further)
         at = np.repeat(starts[longer], further) + 8 * index
         values = eight_from[at] & _LOW_BYTES[np.minimum(np.repeat(ends[longer], further) - at, 8)]
-        totals[longer] += row_sums(mix(salted(values, index)), bounds_of(further))
+        totals[longer] += arrays.row_sums(mix(salted(values, index)), bounds_of(further))
         return mix(salted(totals, lengths))
 
+    def stretches(self, starts: np.ndarray, width: int) -> np.ndarray:
+        """A row of ``width`` bytes from each start, with zeros before the first text and after the last."""
+        padded = np.pad(self.data, width)
+        every_start = np.ndarray(len(self.data) + width + 1, f"V{width}", padded, strides=1)
+        return every_start[starts + width].view(np.uint8).reshape(-1, width)
+
+    def stretch_hashes(self, starts: np.ndarray, width: int) -> np.ndarray:
+        """A 64-bit hash of the ``width`` bytes from each start."""
+        lanes = self.stretches(starts, -(-width // 8) * 8).view("<u8")
+        lanes[:, -1] &= _LOW_BYTES[(width - 1) % 8 + 1]
+        return arrays.row_hashes(lanes)
+
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of all runs of ``width`` words, and their bounds. Fewer words make one shingle, none none."""
         words = self.words()
@@ -74,7 +87,7 @@ class Texts:
         spaced = np.zeros(len(words.starts) + len(self) * width, np.uint64)
         spaced[counted_from(firsts, words.counts)] = self.hashes(words.starts, words.ends)
         counts = np.maximum(words.counts - width + 1, np.minimum(words.counts, 1))
-        return mix(window_hashes(spaced, width)[counted_from(firsts, counts)]), bounds_of(counts)
+        return mix(arrays.window_hashes(spaced, width)[counted_from(firsts, counts)]), bounds_of(counts)
 
     def _between(self, separator: np.ndarray) -> Parts:
         apart = np.ones(len(separator) + 1, bool)

@@ -136,7 +136,8 @@ def test_dictionary_and_parse_combine_into_the_sorted_order_of_all_suffixes(text
 
     places, distinct = [], 0
     for lead, order, equal in parser.suffix_order(parse):
-        level = list(zip(parse["id"][order].tolist(), (parse["start"][order] - lead).tolist(), strict=True))
+        starts = (parse["start"] + parse["lead"] - lead)[order]
+        level = list(zip(parse["id"][order].tolist(), starts.tolist(), strict=True))
         strings = [texts[row][start : start + length] for row, start in level]
         assert strings == sorted(strings)
         places, distinct = places + level, distinct + len(equal) - 1
