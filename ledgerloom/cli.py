@@ -16,17 +16,19 @@ from ledgerloom.domain import MIN_BATCH_ROWS
 from ledgerloom.forecasting.accuracy import MAPE_GATE, AccuracyGateError
 from ledgerloom.forecasting.backtest import Backtest, Forecaster
 from ledgerloom.forecasting.ensemble import ADDITIVE_WEIGHT, HORIZON, Ensemble
+from ledgerloom.forecasting.release import release_forecasts
 from ledgerloom.forecasting.series import SERIES_KEYS, SeriesSet
 from ledgerloom.forecasting.time_axis import CALENDAR_STEPS, FIXED_STEPS
 from ledgerloom.marts.publishing import MARTS, publish
 from ledgerloom.marts.staging import stage
 from ledgerloom.plans.ingest import ingest
 from ledgerloom.plans.nightly import portfolio_summary, run_nightly
+from ledgerloom.plans.reconciliation import ReconciliationError, reconcile
 from ledgerloom.quality.gate import ShortBatchError
 from ledgerloom.quality.rules import QualityError, verdict
 from ledgerloom.quality.suite import run_suite
 from ledgerloom.session import build_session
-from ledgerloom.sources.landing import LandingTable
+from ledgerloom.sources.landing import LandingError, LandingTable
 from ledgerloom.sources.schemas import ESTIMATES, INCOMING, LANDED, READINGS
 from ledgerloom.sources.synthetic import synthetic_transactions
 from ledgerloom.sources.tables import read_parquet
@@ -59,7 +61,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         args.command(spark or build_session(), args)
-    except (ShortBatchError, QualityError, AccuracyGateError) as refusal:
+    except (ShortBatchError, QualityError, AccuracyGateError, LandingError, ReconciliationError) as refusal:
         log.error("%s", refusal)
         return 1
     return 0
@@ -78,14 +80,13 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the three marts from the landing table."""
-    publish(_landing(spark, args).read(), Warehouse(spark, args.warehouse, args.database), args.as_of)
+    """Publish the staging views and rebuild the three marts from the landing table."""
+    publish(_landing(spark, args), _warehouse(spark, args), args.as_of)
 
 
 def _nightly(spark: SparkSession, args: Namespace) -> None:
     """Ingest, rebuild the marts and check all quality rules."""
-    warehouse = Warehouse(spark, args.warehouse, args.database)
-    result = run_nightly(args.source, _landing(spark, args), warehouse, args.min_rows, args.as_of)
+    result = run_nightly(args.source, _landing(spark, args), _warehouse(spark, args), args.min_rows, args.as_of)
     portfolio_summary(result.models).show(ROWS_SHOWN)
     if args.strict:
         verdict(result.quality.rules, strict=True)
@@ -93,10 +94,14 @@ def _nightly(spark: SparkSession, args: Namespace) -> None:
 
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Check all quality rules on the landing table and the marts as they stand."""
-    landed, warehouse = _landing(spark, args).read(), Warehouse(spark, args.warehouse, args.database)
-    staging = publish(landed, warehouse, layers=["staging"])
-    report = run_suite(landed, staging | {name: warehouse.read(name) for name in MARTS}, warehouse.root, args.strict)
-    report.rules.show(ROWS_SHOWN)
+    landing, warehouse = _landing(spark, args), _warehouse(spark, args)
+    models = publish(landing, warehouse, layers=["staging"]) | {name: warehouse.read(name) for name in MARTS}
+    run_suite(landing.read(), models, warehouse.root, args.strict).rules.show(ROWS_SHOWN)
+
+
+def _reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Ingest, then account for every delivered row and amount."""
+    reconcile(args.source, _landing(spark, args), f"{args.out}/reconciliation", args.min_rows).show(ROWS_SHOWN)
 
 
 def _analyse(spark: SparkSession, args: Namespace) -> None:
@@ -116,6 +121,12 @@ def _backtest(spark: SparkSession, args: Namespace) -> None:
     backtest.gate(_series(spark, args), args.out, forecaster, args.threshold, args.strict)
 
 
+def _release(spark: SparkSession, args: Namespace) -> None:
+    """Publish the forecasts of the series that pass their backtest, in place of the last release."""
+    backtest = Backtest(args.splits, args.horizon)
+    release_forecasts(_series(spark, args), Warehouse(spark, args.out), args.threshold, _ensemble(args), backtest)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the files that arrive in a folder."""
     schema, start = STREAM_JOBS[args.job]
@@ -135,6 +146,10 @@ def _landing(spark: SparkSession, args: Namespace) -> LandingTable:
     return LandingTable(spark, args.landing, args.history)
 
 
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, args.database, args.staging)
+
+
 def _series(spark: SparkSession, args: Namespace) -> SeriesSet:
     return SeriesSet.from_readings(spark.read.parquet(args.readings), args.keys, args.time, args.value)
 
@@ -158,6 +173,7 @@ def _parser() -> ArgumentParser:
     dated.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="the day taken as today")
     warehouse.add_argument("--warehouse", required=True, help="folder for the marts and reports")
     warehouse.add_argument("--database", default=Warehouse.database, help="catalog database of the marts")
+    warehouse.add_argument("--staging", default=Warehouse.staging, help="catalog database of the staging views")
     strict.add_argument("--strict", action="store_true", help="fail instead of warning")
     series.add_argument("--readings", required=True, help="Parquet files of the series")
     series.add_argument("--out", required=True, help="a new folder for the results")
@@ -187,12 +203,13 @@ def _parser() -> ArgumentParser:
     add(_publish, landing, warehouse, dated)
     add(_nightly, delivery, landing, gate, warehouse, dated, strict)
     add(_check, landing, warehouse, strict)
+    add(_reconcile, delivery, landing, gate).add_argument("--out", required=True, help="folder for the result")
     add(_analyse, landing).add_argument("--alpha", type=float, default=ALPHA, help="significance level")
     add(_forecast, series).add_argument("--freq", choices=[*FIXED_STEPS, *CALENDAR_STEPS], help="else inferred")
 
-    backtest = add(_backtest, series, strict)
-    backtest.add_argument("--splits", type=int, default=Backtest.n_splits, help="folds per series")
-    backtest.add_argument("--threshold", type=float, default=MAPE_GATE, help="highest MAPE that passes")
+    for gated in (add(_backtest, series, strict), add(_release, series)):
+        gated.add_argument("--splits", type=int, default=Backtest.n_splits, help="folds per series")
+        gated.add_argument("--threshold", type=float, default=MAPE_GATE, help="highest MAPE that passes")
 
     stream = add(_stream, gate, dated)
     stream.add_argument("job", choices=STREAM_JOBS)

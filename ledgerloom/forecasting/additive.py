@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
 from statistics import NormalDist
 
 import numpy as np
@@ -160,6 +162,12 @@ def predict_additive(
     return with_interval(with_future(models, periods, freq), interval_width)
 
 
+def predict_outlook(models: DataFrame, horizons: Mapping[str, int], interval_width: float = INTERVAL_WIDTH) -> DataFrame:
+    """``predict_additive`` for several named frequencies, each with its number of steps, told apart by ``freq``."""
+    calendars = [with_future(models, steps, freq).withColumn("freq", F.lit(freq)) for freq, steps in horizons.items()]
+    return with_interval(reduce(DataFrame.unionByName, calendars), interval_width)
+
+
 def _day(column: str) -> Column:
     return in_days(since_epoch(F.col(column)))
 

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.forecasting import estimates, tuning
-from ledgerloom.forecasting.additive import fit_additive, predict_additive
+from ledgerloom.forecasting.additive import fit_additive, predict_additive, predict_outlook
 from ledgerloom.forecasting.arima import coefficient_columns, fit_arima, predict_arima
 from ledgerloom.forecasting.backtest import Backtest, Forecaster
 from ledgerloom.forecasting.demand import DEMAND_KEYS, daily_demand
 from ledgerloom.forecasting.ensemble import HORIZON, Ensemble
 from ledgerloom.forecasting.first_order import FORECAST_COLUMNS, fit_first_order, predict_first_order
+from ledgerloom.forecasting.release import release_forecasts
 from ledgerloom.forecasting.requests import serve_requests, validate_requests
 from ledgerloom.forecasting.series import SeriesSet, latest_points, standard_readings
 from ledgerloom.forecasting.time_axis import time_axes, with_future
@@ -19,6 +20,7 @@ from ledgerloom.marts.staging import read_staged
 from ledgerloom.reporting import AS_OF
 from ledgerloom.session import materialize, scratch_folder
 from ledgerloom.sources.tables import read_table, store
+from ledgerloom.sources.warehouse import Warehouse
 
 
 def prepare_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +79,19 @@ def ensemble_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return Ensemble().forecast(_series(spark, data_dir)).drop("n_obs")
 
 
+def quarter_year_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series at the next four quarter and two year boundaries, from the additive model with 95% bounds."""
+    series = _series(spark, data_dir)
+    horizons = {"quarter_start": 4, "quarter_end": 4, "year_start": 2, "year_end": 2}
+    outlook = predict_outlook(_stored(series, fit_additive(series), "additive"), horizons)
+    return outlook.select("series_id", "freq", "step", "ds", "yhat", "yhat_lower", "yhat_upper")
+
+
+def forecast_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published blend of each series that stays within 8% MAPE in its backtest, and why the others have none."""
+    return release_forecasts(_series(spark, data_dir), Warehouse.scratch(spark))
+
+
 def validate_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forecast request's effective horizon and frequency, and whether it can be served."""
     validated = validate_requests(read_table(spark, data_dir, "forecast_requests"), _series(spark, data_dir))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
-from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,9 +37,10 @@ def rounded_rate(events: Column, trials: Column) -> Column:
     return F.when(trials > 0, _ratio_in_units(events, trials, 10_000) / 10_000.0).otherwise(0.0)
 
 
-def mean_money(total: Column, count: Column) -> Column:
-    """The exact mean rounded once to cents, halves away from zero; null if ``count`` is 0."""
-    return F.when(count > 0, _ratio_in_units(total, count, 100) * Decimal("0.01")).cast(MONEY)
+def mean_money(total: str, count: str) -> str:
+    """SQL for the exact mean rounded once to cents, halves away from zero; null if ``count`` is 0."""
+    cents = f"(({total} % {count}) * 200 + if({total} < 0, -{count}, {count})) div (2 * {count})"
+    return f"cast(if({count} > 0, (({total} div {count}) * 100 + {cents}) * 0.01, null) as {MONEY})"
 
 
 def _ratio_in_units(numerator: Column, denominator: Column, units: int) -> Column:

@@ -2,22 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numeric import MONEY_TOTAL, mean_money
 
+# The rules are SQL expressions, so that jobs and lasting views share one definition.
+_VOTE = "if(credit_tier is null, null, struct(-{transactions} as rank, credit_tier))"
+_REPORT = "struct(ingested_at, txn_date, transaction_id, ltv_segment)"
 
-def tier_vote(transactions: Column) -> Column:
-    """A value whose minimum names the most frequent ``credit_tier``, the lowest among equals."""
-    return F.when(F.col("credit_tier").isNotNull(), F.struct((-transactions).alias("rank"), "credit_tier"))
+# What is kept of a customer's transactions of one tier. Each aggregate also merges subtotals of its own kind.
+_SUBTOTALS = {
+    "first_day": ("min", "txn_date"),
+    "last_day": ("max", "txn_date"),
+    "rows": ("sum", "1"),
+    "amounts": ("sum", "int(amount is not null)"),
+    "spend": ("sum", "amount"),
+    "latest": ("max", _REPORT),
+    "defaults": ("sum", "default_flag"),
+    "churned": ("max", "churn_flag"),
+    "first_seen": ("min", "ingested_at"),
+}
+_FROM_TRANSACTIONS = [f"{merge}({value}) as {name}" for name, (merge, value) in _SUBTOTALS.items()]
+_SPEND = f"cast(sum(spend) as {MONEY_TOTAL})"
+_DIMENSION = (
+    "min(first_day) as first_txn_date",
+    "max(last_day) as last_txn_date",
+    "sum(rows) as total_transactions",
+    f"{_SPEND} as total_spend",
+    f"{mean_money(_SPEND, 'sum(amounts)')} as avg_transaction_amount",
+    f"min({_VOTE.format(transactions='rows')}).credit_tier as dominant_credit_tier",
+    "max(latest).ltv_segment as current_ltv_segment",
+    "sum(defaults) as lifetime_defaults",
+    "max(churned) as ever_churned",
+    "datediff(max(last_day), min(first_day)) as customer_tenure_days",
+    "min(first_seen) as first_ingested_at",
+)
+
+
+def tier_vote(transactions: str) -> Column:
+    """A value whose minimum names the ``credit_tier`` with the most ``transactions``, the lowest among equals."""
+    return F.expr(_VOTE.format(transactions=transactions))
 
 
 def segment_report() -> Column:
     """A value whose maximum holds the ``ltv_segment`` of the most recently ingested transaction."""
-    return F.struct("ingested_at", "txn_date", "transaction_id", "ltv_segment")
+    return F.expr(_REPORT)
 
 
 def summarise_customers(transactions: DataFrame, extra_sums: Mapping[str, Column] | None = None) -> DataFrame:
@@ -27,31 +59,42 @@ def summarise_customers(transactions: DataFrame, extra_sums: Mapping[str, Column
     costs no more than any other rows. ``extra_sums`` adds a column for the sum of each given expression,
     which lets a mart collect its own measures in the same pass instead of joining them on.
     """
-    extra_sums = extra_sums or {}
-    by_tier = transactions.groupBy("customer_id", "credit_tier").agg(
-        F.min("txn_date").alias("first_day"),
-        F.max("txn_date").alias("last_day"),
-        F.count("*").alias("rows"),
-        F.count("amount").alias("amounts"),
-        F.sum("amount").alias("spend"),
-        F.max(segment_report()).alias("latest"),
-        F.sum("default_flag").alias("defaults"),
-        F.max("churn_flag").alias("churned"),
-        F.min("ingested_at").alias("first_seen"),
-        *[F.sum(value).alias(name) for name, value in extra_sums.items()],
-    )
-    spend = F.sum("spend").cast(MONEY_TOTAL)
-    return by_tier.groupBy("customer_id").agg(
-        F.min("first_day").alias("first_txn_date"),
-        F.max("last_day").alias("last_txn_date"),
-        F.sum("rows").alias("total_transactions"),
-        spend.alias("total_spend"),
-        mean_money(spend, F.sum("amounts")).alias("avg_transaction_amount"),
-        F.min(tier_vote(F.col("rows")))["credit_tier"].alias("dominant_credit_tier"),
-        F.max("latest")["ltv_segment"].alias("current_ltv_segment"),
-        F.sum("defaults").alias("lifetime_defaults"),
-        F.max("churned").alias("ever_churned"),
-        F.datediff(F.max("last_day"), F.min("first_day")).alias("customer_tenure_days"),
-        F.min("first_seen").alias("first_ingested_at"),
-        *[F.sum(name).alias(name) for name in extra_sums],
+    return _conclude(transactions, _FROM_TRANSACTIONS, extra_sums or {})
+
+
+def daily_subtotals(transactions: DataFrame) -> DataFrame:
+    """All that the dimension needs of the transactions, per customer, day and credit tier."""
+    return transactions.groupBy("customer_id", "txn_date", "credit_tier").agg(*map(F.expr, _FROM_TRANSACTIONS))
+
+
+def sums_as_subtotals(sums: DataFrame) -> DataFrame:
+    """``daily_subtotals`` from each day's ``rows``, ``amounts``, ``spend`` and ``defaults``; the rest is unknown."""
+    return sums.withColumns(
+        {
+            "first_day": F.col("txn_date"),
+            "last_day": F.col("txn_date"),
+            "spend": F.when(F.col("amounts") > 0, F.col("spend")),
+            "latest": F.lit(None).cast("struct<ltv_segment: string>"),
+            "churned": F.lit(None).cast("int"),
+            "first_seen": F.lit(None).cast("timestamp_ntz"),
+        }
     )
+
+
+def summarise_subtotals(subtotals: DataFrame, extra_sums: Mapping[str, Column] | None = None) -> DataFrame:
+    """``summarise_customers`` from ``daily_subtotals``."""
+    merges = [f"{merge}({name}) as {name}" for name, (merge, _) in _SUBTOTALS.items()]
+    return _conclude(subtotals, merges, extra_sums or {})
+
+
+def customers_query(transactions: str) -> str:
+    """``summarise_customers`` as SQL over the relation ``transactions``."""
+    return f"""SELECT customer_id, {", ".join(_DIMENSION)} FROM (
+        SELECT customer_id, credit_tier, {", ".join(_FROM_TRANSACTIONS)} FROM {transactions} GROUP BY 1, 2)
+        GROUP BY customer_id"""
+
+
+def _conclude(rows: DataFrame, subtotals: Iterable[str], extra_sums: Mapping[str, Column]) -> DataFrame:
+    extras = [F.sum(value).alias(name) for name, value in extra_sums.items()]
+    by_tier = rows.groupBy("customer_id", "credit_tier").agg(*map(F.expr, subtotals), *extras)
+    return by_tier.groupBy("customer_id").agg(*map(F.expr, _DIMENSION), *[F.sum(name).alias(name) for name in extra_sums])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.domain import LTV_SEGMENTS, UNKNOWN_TIER
 from ledgerloom.functions.numeric import MONEY_TOTAL, or_zero, rounded_rate
 from ledgerloom.session import materialize
+from ledgerloom.sources.tables import literal_table
 
 ALL = "all"
 NEW = "NEW"
@@ -18,16 +19,19 @@ NEW = "NEW"
 def exposure_totals(risk: DataFrame) -> DataFrame:
     """Customers, spend and recent defaults by credit tier and risk bucket, with all subtotals."""
     dimensions = ("credit_tier", "risk_bucket")
+    counts = ("customers", "txns_last_90d", "defaults_last_90d")
+    sums = [F.sum(name).alias(name) for name in (counts[0], "total_spend", *counts[1:])]
+    tiered = risk.withColumns({"credit_tier": F.coalesce("dominant_credit_tier", F.lit(UNKNOWN_TIER)), "customers": F.lit(1)})
+    # A cube of no rows is empty, so the grand total is seeded.
+    seed = literal_table(risk.sparkSession, [(None, None)], "credit_tier string, risk_bucket string")
     return (
-        risk.withColumn("credit_tier", F.coalesce("dominant_credit_tier", F.lit(UNKNOWN_TIER)))
-        .cube(*dimensions)
-        .agg(
-            F.count("*").alias("customers"),
-            F.sum("total_spend").alias("total_spend"),
-            or_zero(F.sum("txns_last_90d")).alias("txns_last_90d"),
-            or_zero(F.sum("defaults_last_90d")).alias("defaults_last_90d"),
-        )
+        tiered.cube(*dimensions)
+        .agg(*sums)
+        .unionByName(seed, allowMissingColumns=True)
+        .groupBy(*dimensions)
+        .agg(*sums)
         .fillna(ALL, dimensions)
+        .fillna(0, counts)
         .withColumn("default_rate", rounded_rate(F.col("defaults_last_90d"), F.col("txns_last_90d")))
     )
 

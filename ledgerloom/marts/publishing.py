@@ -6,13 +6,15 @@ from collections.abc import Collection
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.marts.churn import churn_scores
-from ledgerloom.marts.customers import summarise_customers
+from ledgerloom.marts.customers import customers_query, summarise_customers
 from ledgerloom.marts.ltv import imputed_history
 from ledgerloom.marts.risk import WINDOW_COLUMNS, rate_customers, window_measures
-from ledgerloom.marts.staging import stage
-from ledgerloom.session import materialize, side_by_side
+from ledgerloom.marts.staging import stage, stage_query
+from ledgerloom.session import materialize, spool
+from ledgerloom.sources.landing import LandingTable
 from ledgerloom.sources.warehouse import Warehouse, publish_view
 
 # The names under which the models are published.
@@ -27,44 +29,77 @@ LAYERS = ("staging", "marts")
 
 
 def publish(
-    landed: DataFrame,
+    landing: LandingTable,
     warehouse: Warehouse,
     as_of: date | None = None,
     built_at: datetime | None = None,
     layers: Collection[str] = LAYERS,
-    keep_staged: bool = False,
+    staged_copies: bool = False,
 ) -> dict[str, DataFrame]:
-    """Publish staging, the marts or both, and return the models that were built by name.
+    """Publish staging, the marts or both, and return what was published by name. An absent landing table is refused.
 
-    The clock is read once, so all marts share one ``as_of`` and build time. They also share one pass over
-    the transactions: each is derived from the same materialized customer summary, which then serves the
-    customer view too. ``keep_staged`` does the same for the transactions, for callers that read them again.
+    The clock is read once, so all marts share one ``as_of`` and build time. They also share one pass over the
+    transactions, whose result stays private. A caller that would read the views again, as the quality rules do,
+    can ask for ``staged_copies``: it is then given stored rows in their place, and the views are published as ever.
     """
     if not layers or not set(layers) <= set(LAYERS):
         raise ValueError(f"Choose layers among {LAYERS}, not {layers}")
-    transactions = materialize(stage(landed)) if keep_staged else stage(landed)
+    models = publish_staging(landing, warehouse) if "staging" in layers else {}
     if "marts" not in layers:
-        return publish_staging(transactions, summarise_customers(transactions))
+        return models
 
     built_at = built_at or datetime.now(timezone.utc)
     as_of = as_of or built_at.date()
+    transactions = spool(stage(landing.read()), "staged") if staged_copies else stage(landing.read())
     customers = materialize(summarise_customers(transactions, window_measures(as_of)))
-    models = publish_staging(transactions, customers.drop(*WINDOW_COLUMNS)) if "staging" in layers else {}
-    models[RISK_MART], models[CHURN_MART], models[HISTORY_MART] = side_by_side(
-        landed.sparkSession,
-        lambda: warehouse.publish_table(RISK_MART, rate_customers(customers, built_at)),
-        lambda: warehouse.publish_table(CHURN_MART, churn_scores(customers, as_of, built_at)),
-        lambda: publish_history(warehouse, customers, built_at),
+    if staged_copies:
+        models = {TRANSACTIONS: transactions, CUSTOMERS: customers.drop(*WINDOW_COLUMNS)}
+    return models | warehouse.publish_tables(
+        {
+            RISK_MART: lambda: rate_customers(customers, built_at),
+            CHURN_MART: lambda: churn_scores(customers, as_of, built_at),
+            HISTORY_MART: lambda: ordered_history(customers, built_at),
+        }
     )
-    return models
 
 
-def publish_staging(transactions: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
-    """Create or refresh the two staging views. No data is read."""
-    return {TRANSACTIONS: publish_view(TRANSACTIONS, transactions), CUSTOMERS: publish_view(CUSTOMERS, customers)}
+def publish_staging(landing: LandingTable, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Publish the two staging views. They hold no rows, and show the landing table as it is whenever they are read."""
+    return {
+        TRANSACTIONS: warehouse.publish_query(TRANSACTIONS, stage_query(landing.query())),
+        CUSTOMERS: warehouse.publish_query(CUSTOMERS, customers_query(warehouse.view_name(TRANSACTIONS))),
+    }
 
 
-def publish_history(warehouse: Warehouse, customers: DataFrame, built_at: datetime | None) -> DataFrame:
-    """Publish the LTV mart in customer and date order, so that a look-up skips most of its files."""
+def publish_session_views(transactions: DataFrame, customers: DataFrame) -> None:
+    """Offer the two staging models to this session's SQL users, for jobs that have no warehouse."""
+    publish_view(TRANSACTIONS, transactions)
+    publish_view(CUSTOMERS, customers)
+
+
+def ordered_history(customers: DataFrame, built_at: datetime | None) -> DataFrame:
+    """The LTV mart in customer and date order, so that a look-up skips most of its files."""
     history = imputed_history(customers.repartitionByRange("customer_id"), built_at)
-    return warehouse.publish_table(HISTORY_MART, history.sortWithinPartitions("customer_id", "effective_date"))
+    return history.sortWithinPartitions("customer_id", "effective_date")
+
+
+def mart_freshness(warehouse: Warehouse) -> DataFrame:
+    """Per customer, the live staging views beside the last risk mart, and whether the mart has fallen behind."""
+    transactions, customers = (warehouse.spark.table(warehouse.view_name(name)) for name in (TRANSACTIONS, CUSTOMERS))
+    activity = transactions.groupBy("customer_id").agg(
+        F.count("*").alias("transactions"), F.max("ingested_at").alias("last_ingested_at")
+    )
+    mart = warehouse.spark.table(warehouse.table_name(RISK_MART)).selectExpr(
+        "customer_id", "total_spend as mart_total_spend", "lifetime_defaults as mart_lifetime_defaults"
+    )
+    state = """case
+        when mart_lifetime_defaults is null then 'missing'
+        when lifetime_defaults is null then 'orphaned'
+        when total_spend <=> mart_total_spend and lifetime_defaults = mart_lifetime_defaults then 'matching'
+        else 'stale' end"""
+    return (
+        activity.join(customers.select("customer_id", "total_spend", "lifetime_defaults"), "customer_id")
+        .join(mart, "customer_id", "full")
+        .fillna(0, "transactions")
+        .withColumn("mart_state", F.expr(state))
+    )

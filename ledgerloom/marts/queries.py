@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.marts import churn, ltv, outcomes, portfolio, risk
 from ledgerloom.marts.customers import summarise_customers
-from ledgerloom.marts.publishing import CHURN_MART, CUSTOMERS, RISK_MART, TRANSACTIONS, publish_history
+from ledgerloom.marts.publishing import CHURN_MART, CUSTOMERS, HISTORY_MART, RISK_MART, TRANSACTIONS, ordered_history
 from ledgerloom.marts.staging import read_staged
 from ledgerloom.reporting import AS_OF, BUILT_AT, MONTH_ENDS, VALIDATION_CUTOFF
 from ledgerloom.session import materialize, scratch_folder
@@ -37,7 +37,7 @@ def churn_rfm_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ltv_history_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """One to four segment intervals per customer, imputed from tenure and built as a table."""
-    return publish_history(Warehouse.scratch(spark), _customers(spark, data_dir), BUILT_AT)
+    return Warehouse.scratch(spark).publish_table(HISTORY_MART, ordered_history(_customers(spark, data_dir), BUILT_AT))
 
 
 def churn_rfm_best_scores_high(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,13 +23,13 @@ WINDOW_COLUMNS = ("txns_last_90d", "defaults_last_90d")
 RATE = "rolling_90d_default_rate"
 
 
-def window_measures(as_of: date | None) -> dict[str, Column]:
-    """What each transaction adds to the trailing window.
+def window_measures(as_of: date | None, transactions: Column | int = 1, defaults: str = "default_flag") -> dict[str, Column]:
+    """What a row that stands for some ``transactions`` and ``defaults`` adds to the trailing window.
 
     ``as_of`` only stands for today: the window has no upper bound, so transactions booked ahead count.
     """
     recent = F.col("txn_date") >= F.date_sub(day_or_today(as_of), RISK_WINDOW_DAYS)
-    return dict(zip(WINDOW_COLUMNS, (recent.cast("int"), F.when(recent, F.col("default_flag")))))
+    return dict(zip(WINDOW_COLUMNS, (recent.cast("int") * transactions, F.when(recent, F.col(defaults)))))
 
 
 def default_risk(
@@ -94,7 +94,8 @@ def risk_snapshots(transactions: DataFrame, days: Sequence[date]) -> DataFrame:
     sign = F.when(entering, 1).otherwise(-1)
     changes = (
         cells.repartition("customer_id")
-        .withColumn("vote", tier_vote(tier_so_far))
+        .withColumn("vote", tier_so_far)
+        .withColumn("vote", tier_vote("vote"))
         .select("customer_id", "txns", "defaults", "vote", enter_and_leave)
         .where(F.col("snapshot") < len(days))
     )

@@ -16,26 +16,28 @@ from ledgerloom.sources.tables import read_table
 # What a transaction says, as opposed to which one it is and when it arrived.
 CONTENT_COLUMNS = tuple(name for name in STAGED.names if name not in ("transaction_id", "ingested_at"))
 
+# The rules are SQL expressions, so that jobs and lasting views share one definition.
+_CLEANED = (
+    "lower(trim(transaction_id)) as transaction_id",
+    "lower(trim(customer_id)) as customer_id",
+    "cast(txn_date as date) as txn_date",
+    f"try_cast(amount as {MONEY}) as amount",
+    "lower(trim(merchant_category)) as merchant_category",
+    "lower(trim(channel)) as channel",
+    "upper(trim(credit_tier)) as credit_tier",
+    "cast(coalesce(default_flag, 0) as int) as default_flag",
+    "cast(coalesce(churn_flag, 0) as int) as churn_flag",
+    "upper(trim(ltv_segment)) as ltv_segment",
+    "cast(ingested_at as timestamp_ntz) as ingested_at",
+)
+
 
 def clean_transactions(landed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Every landed row with one spelling for its text, its amount in cents and 0 for a missing flag.
 
     An amount that is not finite or too large becomes null. Columns named in ``carry`` are passed through.
     """
-    return align_columns(landed, LANDED, REQUIRED_COLUMNS).selectExpr(
-        *carry,
-        "lower(trim(transaction_id)) as transaction_id",
-        "lower(trim(customer_id)) as customer_id",
-        "cast(txn_date as date) as txn_date",
-        f"try_cast(amount as {MONEY}) as amount",
-        "lower(trim(merchant_category)) as merchant_category",
-        "lower(trim(channel)) as channel",
-        "upper(trim(credit_tier)) as credit_tier",
-        "cast(coalesce(default_flag, 0) as int) as default_flag",
-        "cast(coalesce(churn_flag, 0) as int) as churn_flag",
-        "upper(trim(ltv_segment)) as ltv_segment",
-        "cast(ingested_at as timestamp_ntz) as ingested_at",
-    )
+    return align_columns(landed, LANDED, REQUIRED_COLUMNS).selectExpr(*carry, *_CLEANED)
 
 
 def newest_first() -> list[Column]:
@@ -48,6 +50,15 @@ def stage(landed: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return keep_first(clean_transactions(landed, within), [*within, "transaction_id"], newest_first())
 
 
+def stage_query(landed: str) -> str:
+    """``stage`` as SQL over the query ``landed``."""
+    order = ", ".join(f"{key} nulls last" for key in ("ingested_at desc", *CONTENT_COLUMNS))
+    return f"""SELECT {", ".join(STAGED.names)} FROM (
+        SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY {order}) AS place
+        FROM (SELECT {", ".join(_CLEANED)} FROM ({landed})))
+        WHERE place = 1"""
+
+
 def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged transactions of a data folder's landing table."""
     return stage(read_table(spark, data_dir, "landed_transactions"))

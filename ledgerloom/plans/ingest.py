@@ -5,16 +5,18 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.domain import MIN_BATCH_ROWS
 from ledgerloom.marts.customers import summarise_customers
-from ledgerloom.marts.publishing import publish_staging
+from ledgerloom.marts.publishing import publish_session_views
 from ledgerloom.marts.staging import clean_transactions, stage
-from ledgerloom.quality.gate import gate_batches
-from ledgerloom.sources.landing import LandingTable, quarantine, read_delivery
+from ledgerloom.quality.gate import gate_counts
+from ledgerloom.sources.landing import LandingTable, batch_files, read_delivery
+from ledgerloom.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
@@ -29,29 +31,30 @@ def ingest(
     """Land the batches in the Parquet files at ``source`` that have at least ``min_rows`` rows.
 
     A short batch writes nothing and does not hold up the others, unless ``strict`` makes it raise before
-    any write. Rows that the table cannot take go to its quarantine. Batches that are already landed are
-    passed over, so the job can be rerun after a stop at any point.
+    any write. Rows that the table cannot take go to its quarantine. Each delivered file is landed exactly
+    once, so the job can be rerun after a stop at any point, and again when more files have come for a day.
 
     Returns a lazy report with one row per batch; see ``ingest_report``.
     """
     delivery = read_delivery(target.spark, source)
-    gate = gate_batches(delivery, min_rows, strict)
-    pending = []
-    for day, rows, passed in sorted(gate.collect()):
-        if not passed:
+    unseen, counts = [], []
+    for day, delivered in groupby(batch_files(delivery), key=lambda file: file.day):
+        known = set(target.landed_files(day))
+        new = [file for file in delivered if file not in known]
+        rows, faulty = (sum(getattr(file, count) for file in (*known, *new)) for count in ("rows", "faulty_rows"))
+        counts.append((day, rows, faulty))
+        if rows < min_rows:
             log.warning("Batch %s is held back: %d rows, below the minimum of %d", day, rows, min_rows)
-        elif not target.has_load(day):
-            log.info("Landing batch %s with %d delivered rows", day, rows)
-            pending.append(day)
-
-    # Rejects go first: once a batch counts as landed, no retry will look at it again.
-    if pending:
-        quarantine(delivery.where(F.col("batch_date").isin(pending)), target.quarantine_path)
-    target.append_batches(delivery, pending, on_landed)
+        elif new:
+            log.info("Landing %d new files of batch %s, which has %d delivered rows", len(new), day, rows)
+            unseen += new
+    batches = literal_table(target.spark, counts, "batch_date date, row_count bigint, faulty_rows bigint")
+    gate = gate_counts(batches, min_rows, strict)
+    target.append_files(delivery, unseen, on_landed)
 
     landed = target.read_with_batches()
     transactions = stage(landed)
-    publish_staging(transactions, summarise_customers(transactions))
+    publish_session_views(transactions, summarise_customers(transactions))
     return ingest_report(gate, landed)
 
 
@@ -83,7 +86,7 @@ def ingest_report(gate: DataFrame, landed: DataFrame) -> DataFrame:
         "row_count as delivered_rows",
         "passed",
         "landing_added as loaded_rows",
-        "if(passed, row_count - landing_added, 0) as rejected_rows",
+        "if(passed, faulty_rows, 0) as rejected_rows",
         "landing_rows",
         "staged_rows",
     )

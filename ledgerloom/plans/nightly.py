@@ -39,9 +39,8 @@ def run_nightly(
     are reported and undo nothing.
     """
     batches = ingest(source, landing, min_rows)
-    landed = landing.read()
-    models = publish(landed, warehouse, as_of, built_at, keep_staged=True)
-    return NightlyResult(batches, models, run_suite(landed, models, warehouse.root))
+    models = publish(landing, warehouse, as_of, built_at, staged_copies=True)
+    return NightlyResult(batches, models, run_suite(landing.read(), models, warehouse.root))
 
 
 def customer_overview(models: Mapping[str, DataFrame]) -> DataFrame:

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from contextlib import suppress
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.marts import ltv
-from ledgerloom.marts.publishing import publish
+from ledgerloom.marts.publishing import RISK_MART, TRANSACTIONS, mart_freshness, publish, publish_staging
+from ledgerloom.marts.risk import default_risk
 from ledgerloom.operators.merge import describe_changes
 from ledgerloom.plans.incremental import CustomerTable, SegmentHistory, StagedTable
 from ledgerloom.plans.ingest import ingest
 from ledgerloom.plans.nightly import customer_overview, portfolio_summary, run_nightly
+from ledgerloom.plans.reconciliation import reconcile
 from ledgerloom.reporting import AS_OF, BUILT_AT, MIN_ROWS, NIGHTLY_AS_OF, QUARTER_ENDS
 from ledgerloom.session import materialize, scratch_folder
 from ledgerloom.sources.landing import LandingTable, accepted_rows, overwrite_folder, quarantine, read_delivery
@@ -56,7 +59,7 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     def stop(day: date) -> None:
         raise InterruptedError(f"Stopped after batch {day}")
 
-    source, path = _deliveries(data_dir), _landing_path(spark)
+    source, path = _deliveries(data_dir), LandingTable.scratch(spark).path
     with suppress(InterruptedError):
         ingest(source, LandingTable(spark, path), MIN_ROWS, on_landed=stop)
     for _ in range(2):
@@ -66,8 +69,24 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish staging and all three marts, then give each customer's headline figures from them."""
-    landed = read_table(spark, data_dir, "landed_transactions")
-    return customer_overview(publish(landed, Warehouse.scratch(spark), AS_OF, BUILT_AT))
+    return customer_overview(publish(_landing_with_history(spark, data_dir), Warehouse.scratch(spark), AS_OF, BUILT_AT))
+
+
+def live_staging_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whose risk mart row has fallen behind, as another session finds it after more rows were landed."""
+    landing, warehouse = _landing_with_history(spark, data_dir), Warehouse.scratch(spark)
+    transactions = publish_staging(landing, warehouse)[TRANSACTIONS]
+    warehouse.publish_table(RISK_MART, default_risk(transactions, AS_OF, BUILT_AT))
+    landing.append(read_delivery(spark, _deliveries(data_dir)))
+    report = f"{warehouse.root}/mart_freshness"
+    mart_freshness(replace(warehouse, spark=spark.newSession())).write.parquet(report)
+    return spark.read.parquet(report)
+
+
+def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batch's rows and amounts as held back, rejected, superseded, staged or repeated, checked against storage."""
+    landing, folder = _landing_with_history(spark, data_dir), scratch_folder(spark, "reconciliation")
+    return reconcile(_deliveries(data_dir), landing, folder, MIN_ROWS)
 
 
 def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,12 +131,8 @@ def _deliveries(data_dir: str) -> str:
     return table_path(data_dir, "incoming_transactions")
 
 
-def _landing_path(spark: SparkSession) -> str:
-    return f"{scratch_folder(spark, 'ingest')}/landing"
-
-
 def _landing_with_history(spark: SparkSession, data_dir: str) -> LandingTable:
-    return LandingTable(spark, _landing_path(spark), history=table_path(data_dir, "landed_transactions"))
+    return LandingTable.scratch(spark, history=table_path(data_dir, "landed_transactions"))
 
 
 def _stored_staging(spark: SparkSession, data_dir: str) -> StagedTable:

@@ -12,17 +12,12 @@ class ShortBatchError(ValueError):
     """A delivery has fewer rows than the minimum."""
 
 
-def gate_batches(delivery: DataFrame, min_rows: int = MIN_BATCH_ROWS, strict: bool = False) -> DataFrame:
-    """The ``row_count`` of each delivered batch and whether it ``passed``. ``strict`` raises if one did not."""
-    return _judge(delivery.groupBy("batch_date").agg(F.count("*").alias("row_count")), min_rows, strict)
-
-
 def gate_calendar(delivery: DataFrame, min_rows: int = MIN_BATCH_ROWS, strict: bool = False) -> DataFrame:
-    """Like ``gate_batches``, but a day without any delivery between two that have one counts as empty."""
+    """The ``row_count`` of each day and whether it ``passed``. A day missing between two deliveries counts as empty."""
     span = delivery.select(F.sequence(F.min("batch_date"), F.max("batch_date")).alias("days"))
     calendar = span.select(F.explode("days").alias("batch_date"), F.lit(0).alias("rows"))
     rows = delivery.select("batch_date", F.lit(1).alias("rows")).unionByName(calendar)
-    return _judge(rows.groupBy("batch_date").agg(F.sum("rows").alias("row_count")), min_rows, strict)
+    return gate_counts(rows.groupBy("batch_date").agg(F.sum("rows").alias("row_count")), min_rows, strict)
 
 
 def require_rows(batch: DataFrame, min_rows: int = MIN_BATCH_ROWS) -> int:
@@ -33,7 +28,8 @@ def require_rows(batch: DataFrame, min_rows: int = MIN_BATCH_ROWS) -> int:
     return rows
 
 
-def _judge(counts: DataFrame, min_rows: int, strict: bool) -> DataFrame:
+def gate_counts(counts: DataFrame, min_rows: int, strict: bool) -> DataFrame:
+    """Add whether the ``row_count`` of each batch ``passed``. ``strict`` raises if one did not."""
     judged = counts.withColumn("passed", F.col("row_count") >= min_rows)
     if strict and (short := sorted(judged.where("not passed").collect())):
         details = ", ".join(f"{batch.batch_date} has {batch.row_count} rows" for batch in short)

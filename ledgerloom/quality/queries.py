@@ -11,15 +11,17 @@ from ledgerloom.quality import audits, suite
 from ledgerloom.quality.gate import gate_calendar
 from ledgerloom.quality.rules import check_configured
 from ledgerloom.reporting import AS_OF, BUILT_AT, MIN_ROWS
-from ledgerloom.sources.tables import read_table
+from ledgerloom.sources.landing import LandingTable
+from ledgerloom.sources.tables import read_table, table_path
 from ledgerloom.sources.warehouse import Warehouse
 
 
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 31 standard rules over the landing table, both staging models and the three marts."""
-    landed, warehouse = read_table(spark, data_dir, "landed_transactions"), Warehouse.scratch(spark)
-    models = publish(landed, warehouse, AS_OF, BUILT_AT, keep_staged=True)
-    return suite.run_suite(landed, models, warehouse.root).rules
+    landing = LandingTable.scratch(spark, table_path(data_dir, "landed_transactions"))
+    warehouse = Warehouse.scratch(spark)
+    models = publish(landing, warehouse, AS_OF, BUILT_AT, staged_copies=True)
+    return suite.run_suite(landing.read(), models, warehouse.root).rules
 
 
 def row_count_gate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.domain import FLAG_COLUMNS, REQUIRED_COLUMNS
 from ledgerloom.functions.dates import midnight
+from ledgerloom.session import scratch_folder
 from ledgerloom.sources import folders
 from ledgerloom.sources.schemas import INCOMING, LANDED, align_columns
 from ledgerloom.sources.tables import empty_table, read_parquet, store, store_partitions
@@ -37,15 +41,34 @@ MAX_FLAG = 9
 ROWS_PER_INSERT = 10_000
 
 _STORED = StructType([INCOMING["batch_date"], *LANDED])
-_COMPLETE = "_LOADED"
 _EMPTY_LOAD = "empty"
 
 
+class LandingError(ValueError):
+    """The landing table is absent, or is not the one described."""
+
+
+class BatchFile(NamedTuple):
+    """The rows of one day in one delivered file. A file counts as the same while its path and size are."""
+
+    day: date
+    path: str
+    size: int
+    rows: int
+    faulty_rows: int
+
+
 def read_delivery(spark: SparkSession, path: str) -> DataFrame:
     """Delivered batch files with their declared schema. Only optional columns may be absent."""
     return read_parquet(spark, path, INCOMING, required=("batch_date", *REQUIRED_COLUMNS))
 
 
+def batch_files(delivery: DataFrame) -> list[BatchFile]:
+    """What the files behind ``read_delivery`` hold, by day."""
+    groups = delivery.groupBy("batch_date", "_metadata.file_path", "_metadata.file_size")
+    return sorted(BatchFile(*found) for found in groups.agg(F.count("*"), F.count_if(is_faulty())).collect())
+
+
 def is_faulty() -> Column:
     """Whether a delivered row breaks any constraint of the landing table. Never null."""
     return reduce(or_, _faults().values()).eqNullSafe(True)
@@ -101,29 +124,42 @@ def append_to_database(
 class LandingTable:
     """Parquet files under ``path``, one folder per load, for one writer at a time.
 
-    A load counts only once its folder is marked complete. Readers therefore never see part of a load, and a
-    retry overwrites whatever a stopped attempt left behind. ``history`` names rows that were landed before
-    this table existed; they are read where they lie and never copied or changed.
+    A load counts only once it has a receipt, which also lists the delivered files in it. Readers therefore never see
+    part of a load, and a retry overwrites whatever a stopped attempt left behind. ``history`` names rows that were
+    landed before this table existed. The table remembers it; they are read where they lie and never changed.
     """
 
     spark: SparkSession
     path: str
     history: str | None = None
 
+    @classmethod
+    def scratch(cls, spark: SparkSession, history: str | None = None) -> LandingTable:
+        """A new table for a trial run, whose files end with the application."""
+        return cls(spark, f"{scratch_folder(spark, 'ingest')}/landing", history).create()
+
     @property
     def quarantine_path(self) -> str:
         """Where the rows that this table could not take are kept, beside it."""
         return f"{self.path.rstrip('/')}_quarantine"
 
-    def create(self) -> None:
+    def create(self) -> LandingTable:
         """Create the table if it is absent, as an empty load that shows any Parquet reader its types."""
+        if self._history() and not folders.exists(self.spark, self._history_note):
+            folders.write_text(self.spark, self._history_note, self._history())
         if not self.has_load(_EMPTY_LOAD):
             empty_table(self.spark, _STORED).write.mode("overwrite").parquet(self._folder(_EMPTY_LOAD))
-            self._mark_complete(_EMPTY_LOAD)
+            self._commit(_EMPTY_LOAD)
+        return self
+
+    def has_load(self, load_id: str) -> bool:
+        """Whether the named load is completely landed."""
+        return folders.exists(self.spark, self._receipt(_checked(load_id)))
 
-    def has_load(self, load_id: str | date) -> bool:
-        """Whether the named load, or the batch of the given day, is completely landed."""
-        return folders.exists(self.spark, f"{self._folder(load_id)}/{_COMPLETE}")
+    def landed_files(self, day: date) -> list[BatchFile]:
+        """The delivered files whose rows of that day are landed."""
+        receipts = [json.loads(folders.read_text(self.spark, path)) for path in self._receipts(f"{day}_*")]
+        return [BatchFile(day, *file) for receipt in receipts for file in receipt["files"]]
 
     def read(self) -> DataFrame:
         """All landed rows."""
@@ -131,12 +167,24 @@ class LandingTable:
 
     def read_with_batches(self) -> DataFrame:
         """All landed rows with the ``batch_date`` that delivered them, which is null for the history."""
-        loads = [f"{self.path}/{name}" for name in folders.subfolders_with(self.spark, self.path, _COMPLETE)]
+        self._require()
+        loads = [self._folder(path.rpartition("/")[2].removesuffix(".json")) for path in self._receipts("*")]
         rows = self.spark.read.schema(_STORED).parquet(*loads)
-        if self.history is None:
-            return rows
-        history = read_parquet(self.spark, self.history, LANDED, REQUIRED_COLUMNS)
-        return rows.unionByName(history, allowMissingColumns=True)
+        if history := self._history():
+            return rows.unionByName(read_parquet(self.spark, history, LANDED, REQUIRED_COLUMNS), allowMissingColumns=True)
+        return rows
+
+    def query(self) -> str:
+        """``read`` as SQL that any session can run, and that gives the loads that are complete whenever it does."""
+        self._require()
+        table, receipts = (folders.absolute(self.spark, path) for path in (self.path, self._receipt("*")))
+        complete = f"SELECT get_json_object(value, '$.load') FROM text.{_quoted(receipts)}"
+        parts = [f"SELECT {', '.join(LANDED.names)} FROM parquet.{_quoted(table)} WHERE string(load) IN ({complete})"]
+        if history := self._history():
+            present = {name.lower() for name in self.spark.read.parquet(history).columns}
+            typed = [f"cast({f.name if f.name in present else 'null'} AS {f.dataType.simpleString()})" for f in LANDED]
+            parts.append(f"SELECT {', '.join(typed)} FROM parquet.{_quoted(history)}")
+        return " UNION ALL ".join(parts)
 
     def append(self, delivery: DataFrame, load_id: str | None = None) -> int:
         """Append the acceptable rows, matching columns by name, and return how many were loaded.
@@ -145,39 +193,80 @@ class LandingTable:
         A write that fails raises and leaves the table as it was.
         """
         rows = accepted_rows(delivery)
-        load_id = load_id or uuid.uuid4().hex
+        load_id = load_id or f"append-{uuid.uuid4().hex}"
         self.create()
         if self.has_load(load_id):
             return 0
         loaded = store(rows, self._folder(load_id)).count()
-        self._mark_complete(load_id)
+        self._commit(load_id)
         log.info("Appended %d rows to %s as load %s", loaded, self.path, load_id)
         return loaded
 
-    def append_batches(
-        self, delivery: DataFrame, days: Sequence[date], on_landed: Callable[[date], None] | None = None
+    def append_files(
+        self, delivery: DataFrame, files: Sequence[BatchFile], on_landed: Callable[[date], None] | None = None
     ) -> None:
-        """Append the batches of ``days`` that are not yet landed, each as its own load, in one pass.
+        """Land some ``batch_files`` of a delivery as one further load per day, and quarantine their rejects.
 
-        ``on_landed`` is called with each day as soon as its batch has become visible.
+        ``on_landed`` is called with each day as soon as its load has become visible.
         """
         self.create()
-        days = [day for day in days if not self.has_load(day)]
-        if days:
-            rows = accepted_rows(delivery).where(F.col("batch_date").isin(days))
-            store_partitions(rows.withColumn("load", F.col("batch_date").cast("string")), self.path, "load")
-        for day in days:
-            self._mark_complete(day)
+        by_day = defaultdict(list)
+        for file in files:
+            by_day[file.day].append(file)
+        loads = {day: f"{day}_{len(self._receipts(f'{day}_*')) + 1}" for day in by_day}
+        if loads:
+            place = F.concat_ws(" ", "batch_date", "_metadata.file_path")
+            load = F.create_map(*[F.lit(part) for entry in loads.items() for part in entry])[F.col("batch_date")]
+            rows = delivery.where(place.isin([f"{file.day} {file.path}" for file in files]))
+            # Rejects go first: once a file counts as landed, no retry will look at it again.
+            store_partitions(rejected_rows(rows).withColumn("load", load), self.quarantine_path, "load")
+            store_partitions(accepted_rows(rows).withColumn("load", load), self.path, "load")
+        for day, load_id in loads.items():
+            self._commit(load_id, by_day[day])
             if on_landed:
                 on_landed(day)
 
-    def _folder(self, load_id: str | date) -> str:
-        if not re.fullmatch(r"[\w-]+", str(load_id)):
-            raise ValueError(f"A load id may hold only letters, digits, dashes and underscores, not {load_id!r}")
-        return f"{self.path}/load={load_id}"
+    @property
+    def _history_note(self) -> str:
+        return f"{self.path}/_HISTORY"
+
+    def _history(self) -> str | None:
+        given = self.history and folders.absolute(self.spark, self.history)
+        if not folders.exists(self.spark, self._history_note):
+            if given and not folders.matching(self.spark, given):
+                raise LandingError(f"There is no history at {given}")
+            return given
+        known = folders.read_text(self.spark, self._history_note)
+        if given not in (None, known):
+            raise LandingError(f"The history of {self.path} is {known}, not {given}")
+        return known
+
+    def _require(self) -> None:
+        if not self.has_load(_EMPTY_LOAD):
+            raise LandingError(f"There is no landing table at {self.path}")
+
+    def _folder(self, load_id: str) -> str:
+        return f"{self.path}/load={_checked(load_id)}"
+
+    def _receipt(self, load_id: str) -> str:
+        return f"{self.path}/_receipts/{load_id}.json"
+
+    def _receipts(self, pattern: str) -> list[str]:
+        return folders.matching(self.spark, self._receipt(pattern))
+
+    def _commit(self, load_id: str, files: Sequence[BatchFile] = ()) -> None:
+        receipt = {"load": load_id, "files": [file[1:] for file in files]}
+        folders.write_text(self.spark, self._receipt(load_id), json.dumps(receipt))
+
+
+def _checked(load_id: str) -> str:
+    if not re.fullmatch(r"[^\W_][\w-]*", load_id):
+        raise ValueError(f"A load id may hold only letters, digits, and then dashes and underscores, not {load_id!r}")
+    return load_id
+
 
-    def _mark_complete(self, load_id: str | date) -> None:
-        folders.touch(self.spark, f"{self._folder(load_id)}/{_COMPLETE}")
+def _quoted(path: str) -> str:
+    return "`" + path.replace("`", "``") + "`"
 
 
 def _faults() -> dict[str, Column]:

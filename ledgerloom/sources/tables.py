@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
@@ -44,7 +44,7 @@ def read_parquet(
     spelling = {name.lower(): name for name in stored.columns}
     as_stored = StructType([StructField(spelling.get(f.name, f.name), f.dataType) for f in schema])
     frame = spark.read.schema(as_stored).parquet(path)
-    return frame.select(*as_stored.names).toDF(*schema.names)
+    return frame.select(*[F.col(spelled).alias(name) for spelled, name in zip(as_stored.names, schema.names)])
 
 
 def store(frame: DataFrame, path: str) -> DataFrame:
@@ -72,14 +72,24 @@ def store_bucketed(frame: DataFrame, path: str, keys: Sequence[str], buckets: in
 
 def read_bucketed(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
     """A folder of ``store_bucketed``, which a join on ``keys`` then reads without shuffling it."""
-    (marker,) = folders.matching(spark, f"{path}/{_BUCKET_COUNT}*")
-    layout = f"CLUSTERED BY ({', '.join(keys)}) INTO {marker.rpartition(_BUCKET_COUNT)[2]} BUCKETS"
+    layout = f"CLUSTERED BY ({', '.join(keys)}) INTO {bucket_count(spark, path)} BUCKETS"
     with _catalog_entry(spark) as name:
         columns = schema.toNullable().toDDL()
         spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {sql_location(spark, path)}")
         return spark.table(name)
 
 
+def bucket_count(spark: SparkSession, path: str) -> int:
+    """The number of buckets in a folder of ``store_bucketed``."""
+    (marker,) = folders.matching(spark, f"{path}/{_BUCKET_COUNT}*")
+    return int(marker.rpartition(_BUCKET_COUNT)[2])
+
+
+def in_buckets(numbers: Iterable[int]) -> Column:
+    """A filter for ``read_bucketed`` under which the files of all other buckets are not opened."""
+    return F.regexp_extract("_metadata.file_name", r"_(\d+)\.", 1).cast("int").isin(list(numbers))
+
+
 def sql_location(spark: SparkSession, path: str) -> str:
     """A path as a SQL string. It is made absolute, since the catalog would look for it under its own root."""
     return "'" + folders.absolute(spark, path).replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,41 +1,97 @@
-"""Where models are published: staging as session views, marts as catalog tables."""
+"""Where models are published: staging as lasting views, marts as catalog tables."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.session import scratch_folder
+from ledgerloom.session import scratch_folder, side_by_side
 from ledgerloom.sources import folders
-from ledgerloom.sources.tables import sql_location
+from ledgerloom.sources.tables import sql_location, store
+
+_BUILD = "build-"
+_PUBLISHED = "_PUBLISHED"
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Mart files live under ``root``/marts and are registered in the catalog as ``database``.name."""
+    """Table files live under ``root``/marts. The catalog has the tables in ``database`` and the views in ``staging``."""
 
     spark: SparkSession
     root: str
     database: str = "marts"
+    staging: str = "staging"
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A warehouse for a trial run, with a database of its own and files that end with the application."""
-        return cls(spark, scratch_folder(spark, "warehouse"), f"scratch_marts_{uuid.uuid4().hex}")
+        """A warehouse for a trial run, with databases of its own and files that end with the application."""
+        own = uuid.uuid4().hex
+        return cls(spark, scratch_folder(spark, "warehouse"), f"scratch_marts_{own}", f"scratch_staging_{own}")
 
     def publish_table(self, name: str, frame: DataFrame) -> DataFrame:
-        """Replace the last build of a mart in full and return the new one, read back."""
-        table, location = f"`{self.database}`.`{name}`", folders.absolute(self.spark, f"{self.root}/marts")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {sql_location(self.spark, location)}")
-        writer = frame.write.format("parquet").mode("overwrite").option("path", f"{location}/{name}")
-        writer.saveAsTable(table)
-        return self.spark.table(table)
+        """Replace the last build of a table in full and return the new one, read back."""
+        return self.publish_tables({name: lambda: frame})[name]
+
+    def publish_tables(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        """Build tables side by side into new folders, and only when all are there switch their names over.
+
+        A build that fails or stops therefore leaves the last one readable. Nothing is deleted; see ``superseded``.
+        """
+        paths = {name: self._folder(name, max(self._builds(name), default=0) + 1) for name in builders}
+
+        def build(name: str) -> DataFrame:
+            return store(builders[name](), paths[name])
+
+        built = side_by_side(self.spark, *[partial(build, name) for name in builders])
+        self._create_database(self.database, "marts")
+        return {name: self._switch(name, frame, paths[name]) for name, frame in zip(builders, built)}
+
+    def publish_query(self, name: str, query: str) -> DataFrame:
+        """Create or replace a staging view, which every session of the catalog can read."""
+        self._create_database(self.staging, "staging")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.view_name(name)} AS {query}")
+        return self.spark.table(self.view_name(name))
+
+    def table_name(self, name: str) -> str:
+        """A table's full name in the catalog."""
+        return f"`{self.database}`.`{name}`"
+
+    def view_name(self, name: str) -> str:
+        """A staging view's full name in the catalog."""
+        return f"`{self.staging}`.`{name}`"
 
     def read(self, name: str) -> DataFrame:
-        """A published mart from its files, which works also where the catalog ended with the publishing session."""
-        return self.spark.read.parquet(f"{self.root}/marts/{name}")
+        """A published table from its files, which works also where the catalog ended with the publishing session."""
+        return self.spark.read.parquet(self._folder(name, max(self._builds(name), default=0)))
+
+    def superseded(self, name: str) -> list[str]:
+        """The folders of a table's earlier builds, for a retention job to remove."""
+        return [self._folder(name, number) for number in self._builds(name)[:-1]]
+
+    def _switch(self, name: str, built: DataFrame, path: str) -> DataFrame:
+        table, location, schema = self.table_name(name), sql_location(self.spark, path), built.schema.toNullable()
+        folders.touch(self.spark, f"{path}/{_PUBLISHED}")
+        if self.spark.catalog.tableExists(table) and self.spark.table(table).schema == schema:
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self.spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet LOCATION {location}")
+        return self.spark.table(table)
+
+    def _create_database(self, database: str, folder: str) -> None:
+        location = sql_location(self.spark, f"{self.root}/{folder}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {location}")
+
+    def _builds(self, name: str) -> list[int]:
+        published = folders.subfolders_with(self.spark, f"{self.root}/marts/{name}", _PUBLISHED)
+        return sorted(int(build.removeprefix(_BUILD)) for build in published)
+
+    def _folder(self, name: str, build: int) -> str:
+        return f"{self.root}/marts/{name}/{_BUILD}{build}"
 
 
 def publish_view(name: str, frame: DataFrame) -> DataFrame:

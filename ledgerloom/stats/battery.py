@@ -15,9 +15,8 @@ from pyspark.sql.types import DoubleType, FloatType, FractionalType, NumericType
 from ledgerloom.functions.text import literal_text, value_text
 from ledgerloom.session import materialize
 from ledgerloom.sources.tables import empty_table, literal_table
-from ledgerloom.stats.descriptives import DESCRIPTIVES, describe_counts
 from ledgerloom.stats.independence import chi_square_tests
-from ledgerloom.stats.rank_sums import rank_sum_tests
+from ledgerloom.stats.rank_sums import conclude, described_rank_sums
 from ledgerloom.stats.results import ALPHA, judged, rounded
 
 log = logging.getLogger(__name__)
@@ -30,9 +29,10 @@ _PLAN_SCHEMA = (
     "test_id bigint, test string, value_column string, group_column string,"
     " first_group string, second_group string, alpha double"
 )
+_DESCRIBED = "struct<n: bigint, median: double, mean: double, iqr: double, std: double>"
 _OUTCOME_SCHEMA = (
     "test_id bigint, n bigint, statistic double, dof int, p_value double, effect_size double,"
-    " n_rows bigint, n_columns bigint, n0 bigint, n1 bigint"
+    f" n_rows bigint, n_columns bigint, n0 bigint, n1 bigint, first {_DESCRIBED}, second {_DESCRIBED}"
 )
 
 
@@ -97,14 +97,14 @@ class Analysis:
         """One row per planned test, with ``status`` ok or skipped and the ``FINDINGS``, null if skipped.
 
         A chi-square test also gives its table's ``n_rows`` and ``n_columns``, a rank test its group sizes
-        ``n0`` and ``n1``.
+        ``n0`` and ``n1`` and the descriptives of its ``first`` and ``second`` group.
         """
         spark, kinds = self._frame.sparkSession, {test.kind for test in self._runnable.values()}
         outcomes = [empty_table(spark, StructType.fromDDL(_OUTCOME_SCHEMA))]
         if CHI_SQUARE in kinds:
             outcomes.append(chi_square_tests(self._counts.where("value is null"), ["test_id"]))
         if MANN_WHITNEY in kinds:
-            tests = rank_sum_tests(self._counts.where("value is not null"), ["test_id"])
+            tests = conclude(described_rank_sums(self._counts.where("value is not null"), ["test_id"]))
             outcomes.append(tests.withColumn("n", F.col("n0") + F.col("n1")))
         found = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), outcomes)
 
@@ -116,33 +116,17 @@ class Analysis:
             log.warning("Skipping test %s, %s: %s", test_id, self._plan[test_id], self.why_skipped(test_id))
         return results
 
-    @cached_property
-    def group_stats(self) -> DataFrame:
-        """Count, median, mean, interquartile range and standard deviation of both groups of each rank test."""
-        ranked = self._counts.where("value is not null")
-        sides = ranked.unpivot(["test_id", "value"], ["first", "second"], "side", "rows")
-        return describe_counts(sides.where("rows > 0"), ["test_id", "side"])
-
     def why_skipped(self, test_id: int) -> str:
         """The reason that a skipped test did not run."""
         return self._problems[test_id] or "the table or one of its groups is empty"
 
     def report(self) -> DataFrame:
         """The tests that ran, one self-contained row each, ready to be written as JSON."""
-        label = F.when(F.col("side") == "first", F.col("first_group")).otherwise(F.col("second_group"))
-        stats = F.struct(label.alias("group"), *DESCRIPTIVES)
-        both_sides = F.array(*[F.max(F.when(F.col("side") == side, stats)) for side in ("first", "second")])
-        described = (
-            self.group_stats.join(self.results.select("test_id", "first_group", "second_group"), "test_id")
-            .groupBy("test_id")
-            .agg(both_sides.alias("group_stats"))
-        )
+        sides = [F.struct(F.col(f"{side}_group").alias("group"), f"{side}.*") for side in ("first", "second")]
+        described = F.when(F.col("test") == MANN_WHITNEY, F.array(*sides)).alias("group_stats")
         shape = F.when(F.col("test") == CHI_SQUARE, F.array("n_rows", "n_columns")).alias("table_shape")
-        return (
-            self.results.where("status = 'ok'")
-            .join(described, "test_id", "left")
-            .select("test_id", "test", "value_column", "group_column", "alpha", *FINDINGS, shape, "group_stats")
-        )
+        tested = ("test_id", "test", "value_column", "group_column", "alpha")
+        return self.results.where("status = 'ok'").select(*tested, *FINDINGS, shape, described)
 
     def as_dict(self) -> dict[str, list[dict[str, Any]]]:
         """``report`` as plain Python values, listed by kind of test in plan order."""

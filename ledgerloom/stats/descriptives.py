@@ -10,23 +10,28 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.numeric import quotient
 from ledgerloom.operators.ranking import with_running_totals
 
-DESCRIPTIVES = ("n", "median", "mean", "iqr", "std")
-
 
 def describe_groups(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Count, median, mean, interquartile range and population standard deviation of each group."""
     present = frame.where(F.col(value).isNotNull() & ~F.isnan(value))
-    return describe_counts(present.groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("rows")), keys)
+    counts = present.groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("rows"))
+    return place_values(counts, keys, ["rows"]).groupBy(*keys, "rows_total").agg(*descriptives("rows")).drop("rows_total")
+
+
+def place_values(counts: DataFrame, keys: Sequence[str], samples: Sequence[str]) -> DataFrame:
+    """Sort counts per distinct ``value`` once, and add running totals for each of the count columns ``samples``."""
+    masses = {f"{sample}_mass": F.when(F.col(sample) > 0, F.col("value") * F.col(sample)) for sample in samples}
+    return with_running_totals(counts.withColumns(masses), keys, ["value"], [*samples, *masses])
 
 
-def describe_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``describe_groups`` from the ``rows`` of each distinct ``value``, to four places, half to even.
+def descriptives(sample: str) -> list[Column]:
+    """The aggregates of ``describe_groups`` for a sample of ``place_values``, grouped also by its ``_total``.
 
     Running totals tell each value which sorted positions it fills, so no task holds a group's values as the
-    built-in exact percentile would. Quartiles interpolate linearly.
+    built-in exact percentile would. Quartiles interpolate linearly. Figures have four places, half to even.
     """
-    value, rows, before, n = F.col("value"), F.col("rows"), F.col("rows_before"), F.col("n")
-    placed = with_running_totals(counts.withColumn("mass", value * rows), keys, ["value"], ["rows", "mass"])
+    rows, before, n = F.col(sample), F.col(f"{sample}_before"), F.col(f"{sample}_total")
+    value = F.when(rows > 0, F.col("value"))
 
     def value_at(position: Column) -> Column:
         return F.max(F.when(before <= position, value))
@@ -40,14 +45,11 @@ def describe_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
         # Rounding to ten places first removes binary noise, so that a true half is seen as one.
         return F.bround(F.bround(figure, 10), 4).cast("double")
 
-    mean = F.col("mass_total").cast("double") / n
-    return (
-        placed.withColumnRenamed("rows_total", "n")
-        .groupBy(*keys, "n")
-        .agg(
-            to_four_places(quartile(2)).alias("median"),
-            to_four_places(F.max(mean)).alias("mean"),
-            to_four_places(quartile(3) - quartile(1)).alias("iqr"),
-            to_four_places(F.sqrt(F.sum(rows * F.pow(value - mean, 2)) / n)).alias("std"),
-        )
-    )
+    mean = F.try_divide(F.col(f"{sample}_mass_total").cast("double"), n)
+    return [
+        n.alias("n"),
+        to_four_places(quartile(2)).alias("median"),
+        to_four_places(F.max(mean)).alias("mean"),
+        to_four_places(quartile(3) - quartile(1)).alias("iqr"),
+        to_four_places(F.sqrt(F.try_divide(F.sum(rows * F.pow(value - mean, 2)), n))).alias("std"),
+    ]

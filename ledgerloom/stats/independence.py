@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.numeric import or_zero
 from ledgerloom.functions.tails import chi_square_tail
-from ledgerloom.operators.joins import join_on
+from ledgerloom.operators.joins import broadcast_if_few, join_on
 from ledgerloom.operators.ranking import with_positions
 from ledgerloom.session import materialize
 
@@ -28,8 +28,8 @@ def contingency(frame: DataFrame, row: str, column: str) -> DataFrame:
     columns, width = with_positions(cells.groupBy(column).agg(F.sum("observed").alias("column_total")), [column])
 
     # Each row makes its own cells, and each cell finds its column by number.
-    numbered_columns = columns.select(column, "column_total", F.col("row_position").alias("_column"))
-    grid = rows.withColumn("_column", F.explode(F.sequence(F.lit(1), F.lit(width)))).join(numbered_columns, "_column")
+    numbered = broadcast_if_few(columns.select(column, "column_total", F.col("row_position").alias("_column")), width)
+    grid = rows.withColumn("_column", F.explode(F.sequence(F.lit(1), F.lit(width)))).join(numbered, "_column")
     total = cells.select(F.sum("observed")).scalar()
     return grid.join(cells, [row, column], "left").select(
         row,

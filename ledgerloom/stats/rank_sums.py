@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.tails import two_sided_exact_u_tail, two_sided_normal_tail
 from ledgerloom.operators.ranking import RANGE, one_task_per_range, sum_before, with_ranges
+from ledgerloom.stats.descriptives import descriptives, place_values
 
 # Tie-free samples within both limits get the exact distribution of U; all others its normal form.
 EXACT_MAX_SMALLER_GROUP = 8
@@ -71,6 +72,22 @@ def rank_sums(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def described_rank_sums(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rank_sums`` and, from the same sort, the descriptives of the samples as ``first`` and ``second``."""
+    first, second, samples = F.col("first"), F.col("second"), ("first", "second")
+    return (
+        place_values(counts, keys, samples)
+        .groupBy(*keys, "first_total", "second_total")
+        .agg(
+            F.sum(first * (F.col("second_before") + second / 2)).alias("statistic"),
+            F.sum(tie_term(first + second)).alias("ties"),
+            *[F.struct(*descriptives(sample)).alias(sample) for sample in samples],
+        )
+        .withColumnsRenamed({"first_total": "n0", "second_total": "n1"})
+        .where("n0 > 0 and n1 > 0")
+    )
+
+
 def conclude(sums: DataFrame) -> DataFrame:
     """Add an unrounded ``p_value`` and ``effect_size`` to rows of ``n0``, ``n1``, U as ``statistic``, and ``ties``.
 

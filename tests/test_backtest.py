@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.forecasting import accuracy, queries
+from ledgerloom.forecasting import accuracy, queries, release
 from ledgerloom.forecasting.accuracy import AccuracyGateError
 from ledgerloom.forecasting.backtest import Backtest
 from ledgerloom.forecasting.ensemble import Ensemble
@@ -10,6 +10,7 @@ from ledgerloom.forecasting.estimates import gate_planners
 from ledgerloom.forecasting.requests import serve_requests
 from ledgerloom.forecasting.series import ShortSeriesError
 from ledgerloom.sources.schemas import FORECAST_REQUESTS
+from ledgerloom.sources.warehouse import Warehouse
 from tests.support import by_key, frame, records, series_of, sql_result, weekly_pattern
 
 
@@ -89,6 +90,26 @@ def test_every_short_series_and_refused_request_is_stored(spark, tmp_path, caplo
     assert refused == {n: "too_short" if n % 2 else "bad_periods" for n in range(50)}
 
 
+def test_a_release_holds_only_series_that_pass_and_replaces_the_last_one(spark, tmp_path):
+    clean, noise = weekly_pattern(120, noise=1), np.random.default_rng(0).uniform(1, 1000, 120)
+    warehouse = Warehouse(spark, str(tmp_path), "released")
+    first = records(release.release_forecasts(series_of(spark, clean, noise, range(50)), warehouse), "series_id")
+    assert [(r["status"], r["n_obs"], r["n_folds"]) for r in first] == [
+        ("released", 120, 5),
+        ("failed", 120, 5),
+        ("too_short", 50, 0),
+    ]
+    direct = records(Ensemble().forecast(series_of(spark, clean)), "step")
+    assert [r["forecasts"] for r in first] == [[row["ensemble_yhat"] for row in direct], [], []]
+    assert [r["last_ds"] for r in first] == [direct[-1]["ds"], None, None]
+    assert max(by_key(warehouse.read(release.WITHHELD), "series_id")[1]["failing_mapes"]) == first[1]["worst_mape"]
+
+    release.release_forecasts(series_of(spark, noise, clean), warehouse)
+    with pytest.raises(AccuracyGateError, match="no fold results"):
+        release.release_forecasts(series_of(spark, range(50)), warehouse)
+    assert {row["series_id"] for row in records(spark.table("released.release_forecasts"))} == {1}
+
+
 def test_a_fold_scores_the_forecast_from_its_training_points_alone(spark):
     values = weekly_pattern(200, noise=4)
     folds = records(Backtest(3, 14).run(series_of(spark, values)), "fold")

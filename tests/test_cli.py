@@ -8,6 +8,8 @@ def test_from_sample_batches_to_a_test_report(spark, tmp_path, capsys):
     assert main(["generate", source, "--rows", "2000", "--batch-date", "2024-01-01"], spark) == 0
     assert main(["ingest", "--source", source, "--landing", landing, "--strict"], spark) == 1
 
+    assert main(["publish", "--landing", str(tmp_path / "mistyped"), "--warehouse", warehouse], spark) == 1
+
     nightly = ["nightly", "--source", source, "--landing", landing, "--warehouse", warehouse]
     assert main([*nightly, "--min-rows", "2000", "--as-of", "2023-12-31", "--strict"], spark) == 0
     assert spark.sql("select sum(frequency) from marts.churn_rfm_mart").first()[0] == 2000

@@ -10,11 +10,19 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.plans.ingest import ingest
 from ledgerloom.plans.nightly import portfolio_summary, run_nightly
+from ledgerloom.plans.reconciliation import ReconciliationError, reconcile
 from ledgerloom.quality.gate import ShortBatchError
-from ledgerloom.sources.landing import LandingTable, append_to_database, overwrite_folder, quarantine, read_delivery
+from ledgerloom.sources.landing import (
+    LandingError,
+    LandingTable,
+    append_to_database,
+    overwrite_folder,
+    quarantine,
+    read_delivery,
+)
 from ledgerloom.sources.schemas import INCOMING, LANDED
 from ledgerloom.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, delivered, frame, records, write_file
+from tests.support import assert_same_rows, delivered, frame, records, transaction, write_file
 
 
 @pytest.fixture
@@ -111,7 +119,7 @@ def test_a_stopped_ingest_is_finished_by_a_retry(spark, source, landing, tmp_pat
     with pytest.raises(InterruptedError):
         ingest(source, landing, 4, on_landed=stop)
     # A write can also stop with a stray file in place.
-    leftover = next(Path(landing.path, "load=2024-01-04").glob("*.parquet"))
+    leftover = next(Path(landing.path, "load=2024-01-04_1").glob("*.parquet"))
     shutil.copy(leftover, leftover.with_name("part-stray.parquet"))
     assert landed_ids(landing) == [name for name in ALL_IDS if int(name[1]) <= last_day]
 
@@ -124,6 +132,58 @@ def test_a_stopped_ingest_is_finished_by_a_retry(spark, source, landing, tmp_pat
     assert files_under(tmp_path) == finished
 
 
+def test_a_later_file_for_a_landed_day_lands_exactly_once(spark, landing, tmp_path):
+    def deliver(name, sound, faulty):
+        rows = [delivered(f"{name}{n}") for n in range(sound)] + [delivered(None)] * faulty
+        write_file(tmp_path / "in" / f"{name}.parquet", rows, INCOMING)
+
+    def run():
+        (report,) = records(ingest(str(tmp_path / "in"), landing, min_rows=20))
+        assert report["rejected_rows"] == spark.read.parquet(landing.quarantine_path).count()
+        return report["delivered_rows"], report["loaded_rows"], report["rejected_rows"]
+
+    deliver("early", 25, 1)
+    assert run() == (26, 25, 1)
+    deliver("late", 3, 2)
+    assert [run(), run()] == [(31, 28, 3)] * 2
+    assert len(set(landed_ids(landing))) == 28
+
+
+def test_a_table_must_exist_and_remembers_its_history(spark, landing, source, tmp_path):
+    with pytest.raises(LandingError, match="no landing table"):
+        landing.read()
+    with pytest.raises(LandingError, match="no history"):
+        LandingTable(spark, landing.path, str(tmp_path / "mistyped")).create()
+    LandingTable(spark, landing.path, write_file(tmp_path / "old.parquet", [transaction("old")], LANDED)).create()
+    assert landed_ids(landing) == ["old"]
+    with pytest.raises(LandingError, match="history of"):
+        LandingTable(spark, landing.path, source).read()
+
+
+def test_every_delivered_row_has_one_fate_and_a_doubled_one_is_noticed(spark, tmp_path):
+    old = transaction("old", txn_date=date(2024, 1, 1), amount=1.0)
+    landing = LandingTable(spark, str(tmp_path / "landing"), write_file(tmp_path / "old.parquet", [old], LANDED))
+    new = delivered("new", amount=2.0)
+    rows = [delivered("OLD", amount=1.0), new, new, delivered("fixed", amount=4.0), delivered(None, amount=8.0)]
+    rows += [new | {"batch_date": date(2024, 1, 2)}, delivered("short", 3, amount=16.0)]
+    rows.append(delivered("fixed", 2, amount=float("nan"), ingested_at=datetime(2024, 1, 2)))
+    source, out = write_file(tmp_path / "source.parquet", rows, INCOMING), str(tmp_path / "out")
+    found = {(row.batch_date.day, row.fate): row[2:] for row in reconcile(source, landing, out, 2).collect()}
+    assert found == {
+        (1, "repeated"): (2, 3, 0),
+        (1, "staged"): (1, 2, 0),
+        (1, "superseded"): (1, 4, 0),
+        (1, "rejected"): (1, 8, 0),
+        (2, "repeated"): (1, 2, 0),
+        (2, "staged"): (1, 0, 1),
+        (3, "held_back"): (1, 16, 0),
+    }
+    landed = next(Path(landing.path, "load=2024-01-02_1").glob("*.parquet"))
+    shutil.copy(landed, landed.with_name("part-copy.parquet"))
+    with pytest.raises(ReconciliationError, match="the landed rows of 2024-01-02 differ"):
+        reconcile(source, landing, out, 2)
+
+
 def test_quarantining_again_does_not_double_rows(spark, source, tmp_path):
     counts = [quarantine(read_delivery(spark, source), str(tmp_path / "rejects")).count() for _ in range(2)]
     assert counts == [3, 3]

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -11,9 +12,10 @@ from ledgerloom.marts import ltv, publishing, risk
 from ledgerloom.marts.churn import churn_scores
 from ledgerloom.marts.customers import summarise_customers
 from ledgerloom.marts.staging import clean_transactions, stage
+from ledgerloom.sources.landing import LandingError, LandingTable
 from ledgerloom.sources.schemas import LANDED
 from ledgerloom.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, by_key, frame, records, transaction
+from tests.support import assert_same_rows, by_key, executed_plan, frame, records, transaction, write_file
 
 AS_OF = date(2023, 12, 31)
 
@@ -102,11 +104,17 @@ def test_a_backfill_replaces_only_the_months_it_is_given(spark, tmp_path):
     assert [row["txns_last_90d"] for row in records(table, "as_of")] == [1, 2]
 
 
+def landing_of(spark, rows):
+    landing = LandingTable.scratch(spark)
+    landing.append(frame(spark, rows, LANDED))
+    return landing
+
+
 def test_publishing_replaces_the_last_build_and_orders_the_history(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), "published")
-    publishing.publish(frame(spark, [transaction(customer_id="gone")], LANDED), warehouse, layers=["marts"])
+    publishing.publish(landing_of(spark, [transaction(customer_id="gone")]), warehouse, layers=["marts"])
     rows = [transaction(f"t{n}", f"c{n % 30}", txn_date=AS_OF - timedelta(days=7 * n)) for n in range(90)]
-    publishing.publish(frame(spark, rows, LANDED), warehouse)
+    publishing.publish(landing_of(spark, rows), warehouse)
 
     stamps = set()
     for mart in (publishing.RISK_MART, publishing.CHURN_MART, publishing.HISTORY_MART):
@@ -114,17 +122,42 @@ def test_publishing_replaces_the_last_build_and_orders_the_history(spark, tmp_pa
         assert {row["customer_id"] for row in published} == {f"c{n}" for n in range(30)}
         stamps |= {row["mart_updated_at"] for row in published}
     assert len(stamps) == 1
-    assert spark.sql("select sum(total_transactions) from customer_dimension").first()[0] == 90
+    assert spark.sql("select sum(total_transactions) from staging.customer_dimension").first()[0] == 90
 
-    files = sorted(Path(tmp_path, "marts", publishing.HISTORY_MART).glob("*.parquet"))
+    files = sorted(Path(tmp_path, "marts", publishing.HISTORY_MART, "build-2").glob("*.parquet"))
     stored = [(row["customer_id"], row["effective_date"]) for file in files for row in pq.read_table(file).to_pylist()]
     assert stored == sorted(stored)
-
-
-def test_publishing_staging_alone_writes_nothing(spark, tmp_path):
-    landed, warehouse = frame(spark, [transaction()], LANDED), Warehouse(spark, str(tmp_path))
-    models = publishing.publish(landed, warehouse, layers=["staging"])
-    assert set(models) == {"stage_transactions", "customer_dimension"}
-    assert not list(tmp_path.iterdir())
+    assert warehouse.superseded(publishing.RISK_MART) == [f"{tmp_path}/marts/default_risk_mart/build-1"]
+
+
+def test_a_failed_build_or_an_absent_landing_table_leaves_the_last_marts(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path), "guarded", "guarded_staging")
+    publishing.publish(landing_of(spark, [transaction(customer_id="kept")]), warehouse)
+    with pytest.raises(LandingError, match="no landing table"):
+        publishing.publish(LandingTable(spark, str(tmp_path / "mistyped")), warehouse)
+    assert set(by_key(spark.table("guarded_staging.customer_dimension"), "customer_id")) == {"kept"}
+
+    monkeypatch.setattr(publishing, "churn_scores", lambda customers, *_: customers.where("raise_error('broken')"))
+    with pytest.raises(PySparkException, match="broken"):
+        publishing.publish(landing_of(spark, [transaction(customer_id="new")]), warehouse, layers=["marts"])
+    for mart in publishing.MARTS:
+        assert set(by_key(spark.table(f"guarded.{mart}"), "customer_id")) == {"kept"}
+        assert set(by_key(warehouse.read(mart), "customer_id")) == {"kept"}
+
+
+def test_staging_views_are_live_for_other_sessions_and_hold_no_rows(spark, tmp_path):
+    landing, root = landing_of(spark, [transaction("T1 ")]), tmp_path / "warehouse"
+    warehouse = Warehouse(spark, str(root), staging="live")
+    assert set(publishing.publish(landing, warehouse, layers=["staging"])) == {"stage_transactions", "customer_dimension"}
+    assert not [path for path in root.rglob("*") if path.is_file()]
+
+    other = spark.newSession()
+    assert other.table("live.customer_dimension").first().total_transactions == 1
+    landing.append(frame(spark, [transaction("t1"), transaction("t2")], LANDED), load_id="7")
+    write_file(Path(landing.path, "load=unfinished", "part-0.parquet"), [transaction("t3")], LANDED)
+    assert_same_rows(other.table("live.stage_transactions"), stage(landing.read()))
+    assert other.table("live.customer_dimension").first().total_transactions == 2
+    plan = executed_plan(other.table("live.customer_dimension"))
+    assert "FileScan parquet" in plan and "ExistingRDD" not in plan
     with pytest.raises(ValueError, match="layers"):
-        publishing.publish(landed, warehouse, layers=["mart"])
+        publishing.publish(landing, warehouse, layers=["mart"])

@@ -66,5 +66,5 @@ def test_rates_round_halves_away_from_zero(spark):
 def test_mean_money_is_rounded_only_once(spark):
     cases = [("499.99", 100_000), ("500.00", 100_000), ("-0.03", 2), ("19999999999999999.97", 2), (None, 0)]
     table = frame(spark, [{"a": a and Decimal(a), "b": b} for a, b in cases], "a decimal(28,2), b bigint")
-    means = [row["mean"] for row in records(table.select(mean_money(F.col("a"), F.col("b")).alias("mean")))]
+    means = [row["mean"] for row in records(table.select(F.expr(mean_money("a", "b")).alias("mean")))]
     assert means == [Decimal("0.00"), Decimal("0.01"), Decimal("-0.02"), Decimal("9999999999999999.99"), None]
