@@ -25,6 +25,11 @@ def broadcast_if_few(keys: DataFrame, count: int, limit: int = MAX_BROADCAST_KEY
     return F.broadcast(keys) if count <= limit else keys
 
 
+def hashed(keys: DataFrame, count: int) -> DataFrame:
+    """Mark a table of ``count`` keys for a join that does not sort the other side: a broadcast if that is safe."""
+    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys.hint("shuffle_hash")
+
+
 def fingerprints(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An eight-byte hash of each row's ``keys``, which has a known size however long the keys are."""
     return frame.select(F.xxhash64(*keys).alias("fingerprint"))

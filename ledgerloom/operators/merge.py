@@ -1,6 +1,6 @@
 """Keyed tables that keep themselves current: by merging in new rows, or by following another table.
 
-A stored table is scanned, but only the rows of its touched keys are shuffled, recomputed and written.
+Only the buckets of touched keys are read, and only the rows of those keys are shuffled, recomputed and written.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.functions.numeric import or_zero
 from ledgerloom.operators.dedupe import keep_first
-from ledgerloom.operators.joins import MAX_BROADCAST_FINGERPRINTS, fingerprints, prefilter
 from ledgerloom.session import materialize
 from ledgerloom.sources.keyed import SIGN, KeyedTable
 from ledgerloom.sources.tables import empty_table
@@ -41,7 +40,7 @@ class UpsertTable(KeyedTable):
         if self.version() == 0:
             self.write(candidates)
             return
-        rivals = _signed(self.lookup(candidates), candidates)
+        rivals = _signed(self.lookup(keyed.select(*self.keys)), candidates)
         winner = F.first(SIGN).over(Window.partitionBy(*self.keys).orderBy(*self.order, SIGN))
         self.apply(rivals.withColumn("_winner", winner).where("_winner > 0"))
 
@@ -54,14 +53,22 @@ class DerivedTable(KeyedTable):
     """
 
     def __init__(
-        self, source: KeyedTable, path: str, keys: Sequence[str], derive: Callable[[DataFrame], DataFrame]
+        self,
+        source: KeyedTable,
+        path: str,
+        keys: Sequence[str],
+        derive: Callable[[DataFrame], DataFrame],
+        bucket_by: Sequence[str] | None = None,
     ) -> None:
-        super().__init__(source.spark, path, keys, derive(empty_table(source.spark, source.schema)).schema)
+        schema = derive(empty_table(source.spark, source.schema)).schema.toNullable()
+        super().__init__(source.spark, path, keys, schema, bucket_by=bucket_by)
         self.source = source
         self.derive = derive
 
     def refresh(self) -> None:
         """Catch up with the source, from its change sets if it still has them and by a rebuild if not."""
+        if isinstance(self.source, DerivedTable):
+            self.source.refresh()
         seen, latest = self.version(), self.source.version()
         if seen == latest:
             return
@@ -72,12 +79,8 @@ class DerivedTable(KeyedTable):
 
     def _absorb(self, changes: DataFrame, version: int) -> None:
         """Recompute the keys that gained or lost a source row, and store those whose rows came out different."""
-        stored, inputs = self.read(), self.source.read()
-        touched = materialize(fingerprints(changes, self.keys).distinct())
-        # Picking out any more keys would shuffle the whole source, which costs more than deriving it all.
-        if touched.count() <= MAX_BROADCAST_FINGERPRINTS:
-            stored, inputs = (prefilter(rows, self.keys, F.broadcast(touched)) for rows in (stored, inputs))
-        self.apply(self._differing(_signed(stored, self.derive(inputs))), version)
+        touched = materialize(changes.select(*self.keys).distinct())
+        self.apply(self._differing(_signed(self.lookup(touched), self.derive(self.source.lookup(touched)))), version)
 
     def _differing(self, images: DataFrame) -> DataFrame:
         """All old and new rows of the keys for which the two are not the same."""
@@ -117,6 +120,23 @@ class TotalsTable(DerivedTable):
         return totals.where(F.col(self.count) > 0)
 
 
+class LedgerTable(TotalsTable):
+    """Totals for more groups than an increment should rewrite: only those under its touched ``keys`` move.
+
+    The groups are ``keys``, which need not be those of the source, and ``details``, which may be null.
+    """
+
+    def __init__(
+        self, source: KeyedTable, path: str, keys: Sequence[str], details: Sequence[str], sums: Mapping[str, Column]
+    ) -> None:
+        super().__init__(source, path, {name: F.col(name) for name in (*keys, *details)}, "rows", sums)
+        self.keys, self.bucket_by, self.buckets = list(keys), list(keys), None
+
+    def _absorb(self, changes: DataFrame, version: int) -> None:
+        stored = materialize(self.lookup(changes.select(*self.keys)))
+        self.apply(_signed(stored, self._add_up(stored.unionByName(self._shares(changes, F.col(SIGN))))), version)
+
+
 def describe_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One change set of a table with unique keys, as one row per key with its ``change_type``.
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.marts.customers import summarise_customers
+from ledgerloom.marts.customers import daily_subtotals, summarise_subtotals, sums_as_subtotals
 from ledgerloom.marts.ltv import history_rows
+from ledgerloom.marts.risk import rate_customers, window_measures
 from ledgerloom.marts.staging import clean_transactions, newest_first
-from ledgerloom.operators.merge import DerivedTable, UpsertTable
+from ledgerloom.operators.merge import DerivedTable, LedgerTable, UpsertTable
 from ledgerloom.sources.keyed import SIGN, KeyedTable
 from ledgerloom.sources.schemas import STAGED
 
@@ -26,10 +29,36 @@ class StagedTable(UpsertTable):
 
 
 class CustomerTable(DerivedTable):
-    """The customer dimension of a ``StagedTable``. A moved transaction updates both of its customers."""
+    """The customer dimension of a ``StagedTable``. A moved transaction updates both of its customers.
+
+    A correction can take back a latest segment or an earliest stamp, which sums cannot undo. So the transactions are
+    also kept by customer and day: an increment sums up only its touched days anew, and then each customer's days.
+    """
 
     def __init__(self, staged: StagedTable, path: str) -> None:
-        super().__init__(staged, path, ["customer_id"], summarise_customers)
+        day = ["customer_id", "txn_date"]
+        details = [name for name in STAGED.names if name not in (*day, "merchant_category", "channel")]
+        by_day = LedgerTable(staged, f"{path}/transactions_by_day", day, details, {})
+        subtotals = DerivedTable(by_day, f"{path}/daily_subtotals", day, daily_subtotals, bucket_by=["customer_id"])
+        super().__init__(subtotals, path, ["customer_id"], summarise_subtotals)
+
+
+class RiskTable(DerivedTable):
+    """The default-risk mart of a ``StagedTable``, from signed sums per customer, day and credit tier.
+
+    Rating a customer anew reads a few rows per day, however many transactions they have. The sums lie in ``folder``
+    and serve every ``as_of``, each of which has a table of its own there.
+    """
+
+    def __init__(self, staged: StagedTable, folder: str, as_of: date) -> None:
+        sums = {"amounts": F.isnotnull("amount").cast("int"), "spend": F.col("amount"), "defaults": F.col("default_flag")}
+        days = LedgerTable(staged, f"{folder}/customer_days", ["customer_id"], ["txn_date", "credit_tier"], sums)
+
+        def rate(totals: DataFrame) -> DataFrame:
+            in_window = window_measures(as_of, F.col("rows"), "defaults")
+            return rate_customers(summarise_subtotals(sums_as_subtotals(totals), in_window)).drop("mart_updated_at")
+
+        super().__init__(days, f"{folder}/default_risk_{as_of:%Y%m%d}", ["customer_id"], rate)
 
 
 class SegmentHistory(KeyedTable):

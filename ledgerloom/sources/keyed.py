@@ -9,35 +9,45 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from ledgerloom.operators.joins import hashed
 from ledgerloom.sources import folders
-from ledgerloom.sources.tables import empty_table, read_bucketed, store_bucketed
+from ledgerloom.sources.tables import bucket_count, empty_table, in_buckets, read_bucketed, store_bucketed
 
 # In a change set, +1 marks a row that enters the table and -1 a row that leaves it.
 SIGN = "change_sign"
 
 _VERSION = "table_version"
 _COMPLETE = "_COMMITTED"
+_FOLLOWS = "_FOLLOWS_"
 
 
 class KeyedTable:
-    """A snapshot, bucketed by its non-null ``keys``, followed by numbered change sets. One writer at a time.
+    """A bucketed snapshot followed by numbered change sets, with non-null ``keys``. One writer at a time.
 
     Each write goes to a new folder that counts only once it is marked complete, so a stopped write leaves
     the previous version readable. A change set holds all old and all new rows of the keys it touches, which
     also lets other tables follow this one. After ``compact_after`` change sets a new snapshot keeps reads
-    cheap. Nothing is ever deleted; ``superseded`` lists what a retention job may remove.
+    cheap. Nothing is ever deleted; ``superseded`` lists what a retention job may remove. Buckets go by the
+    hash of all keys, or of those in ``bucket_by``.
     """
 
     compact_after = 16
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType, buckets: int | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: StructType,
+        buckets: int | None = None,
+        bucket_by: Sequence[str] | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.schema = schema
         self.buckets = buckets
+        self.bucket_by = list(bucket_by or keys)
         self._snapshot = lru_cache(maxsize=1)(self._open_snapshot)
 
     def version(self) -> int:
@@ -48,15 +58,27 @@ class KeyedTable:
         """The current rows."""
         snapshot, changes = self._current()
         if changes is not None:
-            snapshot = snapshot.join(changes, self.keys, "left_anti").unionByName(self._surviving(changes))
+            changed = changes.select(*self.keys).hint("shuffle_hash")
+            snapshot = snapshot.join(changed, self.keys, "left_anti").unionByName(self._surviving(changes))
         return snapshot.select(*self.schema.names)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in ``wanted``."""
+        """The current rows that match a row of ``wanted``, whose columns are some or all of the keys.
+
+        The table is never sorted. If ``wanted`` has the bucketing columns, only its buckets are read.
+        """
         snapshot, changes = self._current()
-        found = snapshot.join(wanted, self.keys, "left_semi")
+        wanted = wanted.to(StructType([self.schema[name] for name in wanted.columns]).toNullable())
+        version = max(self._versions("snapshots"), default=0)
+        if version and set(self.bucket_by) <= set(wanted.columns):
+            bucket = F.pmod(F.hash(*self.bucket_by), F.lit(bucket_count(self.spark, self._folder("snapshots", version))))
+            counts = dict(wanted.groupBy(bucket).count().collect())
+            snapshot, wanted = snapshot.where(in_buckets(counts)), hashed(wanted, sum(counts.values()))
+        else:
+            wanted = hashed(wanted, wanted.count())
+        found = snapshot.join(wanted, wanted.columns, "left_semi")
         if changes is not None:
-            found = self._surviving(found.unionByName(changes.join(wanted, self.keys, "left_semi")))
+            found = self._surviving(found.unionByName(changes.join(wanted, wanted.columns, "left_semi")))
         return found.select(*self.schema.names)
 
     def changes(self, after: int) -> DataFrame:
@@ -65,7 +87,11 @@ class KeyedTable:
 
     def has_all_changes(self, after: int) -> bool:
         """Whether ``changes`` tells all that happened since that version, which a rewrite or retention can undo."""
-        return set(range(after + 1, self.version() + 1)) <= set(self._versions("changes"))
+        for version in [later for later in self._versions("changes") if later > after]:
+            if not folders.exists(self.spark, f"{self._folder('changes', version)}/{_FOLLOWS}{after}"):
+                return False
+            after = version
+        return after == self.version()
 
     def superseded(self) -> list[str]:
         """The folders that the current version no longer needs."""
@@ -76,14 +102,16 @@ class KeyedTable:
     def write(self, rows: DataFrame, version: int | None = None) -> None:
         """Store ``rows`` as the whole table, under ``version`` or else the next number."""
         folder = self._folder("snapshots", version or self.version() + 1)
-        store_bucketed(self._typed(rows), folder, self.keys, self.buckets)
+        store_bucketed(self._typed(rows), folder, self.bucket_by, self.buckets)
         folders.touch(self.spark, f"{folder}/{_COMPLETE}")
 
     def apply(self, changes: DataFrame, version: int | None = None) -> None:
         """Store a set of signed rows, under ``version`` or else the next number."""
-        version = version or self.version() + 1
+        previous = self.version()
+        version = version or previous + 1
         folder = self._folder("changes", version)
         self._typed(changes, SIGN).write.mode("overwrite").parquet(folder)
+        folders.touch(self.spark, f"{folder}/{_FOLLOWS}{previous}")
         folders.touch(self.spark, f"{folder}/{_COMPLETE}")
         if len(self._pending()) >= self.compact_after:
             self.write(self.read(), version)
@@ -95,7 +123,7 @@ class KeyedTable:
 
     def _open_snapshot(self, version: int) -> DataFrame:
         if version:
-            rows = read_bucketed(self.spark, self._folder("snapshots", version), self.schema, self.keys)
+            rows = read_bucketed(self.spark, self._folder("snapshots", version), self.schema, self.bucket_by)
         else:
             rows = empty_table(self.spark, self.schema)
         return rows.withColumns({SIGN: F.lit(1), _VERSION: F.lit(version)})

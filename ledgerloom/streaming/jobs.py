@@ -20,11 +20,11 @@ from ledgerloom.forecasting.ensemble import HORIZON
 from ledgerloom.forecasting.estimates import latest_estimates, score_estimates
 from ledgerloom.forecasting.first_order import FORECAST_COLUMNS, fit_first_order, predict_first_order
 from ledgerloom.forecasting.series import SERIES_KEYS, SeriesSet, newest_reading_first, standard_readings
-from ledgerloom.marts.risk import default_risk
+from ledgerloom.operators.joins import hashed
 from ledgerloom.operators.merge import DerivedTable, TotalsTable, UpsertTable
-from ledgerloom.plans.incremental import StagedTable
+from ledgerloom.plans.incremental import RiskTable, StagedTable
 from ledgerloom.quality.audits import batch_health
-from ledgerloom.session import materialize
+from ledgerloom.session import materialize, spool
 from ledgerloom.sources.keyed import KeyedTable
 from ledgerloom.sources.landing import LandingTable, rejected_rows
 from ledgerloom.sources.schemas import READINGS
@@ -63,16 +63,10 @@ def keep_staged(landed: DataFrame, run: StreamRun) -> DataFrame:
 def keep_default_risk(landed: DataFrame, run: StreamRun, as_of: date) -> DataFrame:
     """Keep the default-risk mart, rating anew each customer who gains or loses a transaction.
 
-    Each ``as_of`` has its own table, so a run with a new date rates everyone from the stored transactions.
+    Each ``as_of`` has its own table, so a run with a new date rates everyone from the stored sums.
     """
     staged = _staged(landed, run)
-    risk = DerivedTable(
-        staged,
-        run.path(f"default_risk_{as_of:%Y%m%d}"),
-        ["customer_id"],
-        lambda transactions: default_risk(transactions, as_of).drop("mart_updated_at"),
-    )
-    return _follow(landed, run, staged, risk)
+    return _follow(landed, run, staged, RiskTable(staged, run.root, as_of))
 
 
 def keep_daily_tier_totals(landed: DataFrame, run: StreamRun) -> DataFrame:
@@ -100,10 +94,12 @@ def keep_forecasts(readings: DataFrame, run: StreamRun, periods: int = HORIZON)
 
 def keep_alerts(readings: DataFrame, estimates: DataFrame, run: StreamRun, threshold: float = MAPE_GATE) -> DataFrame:
     """Keep the submissions of stored ``estimates`` whose MAPE is above ``threshold`` as readings now stand."""
-    latest = materialize(latest_estimates(estimates))
+    latest = spool(latest_estimates(estimates), "estimates")
 
     def alerts(points: DataFrame) -> DataFrame:
-        return score_estimates(latest, points).where(F.col("mape") > threshold).drop("n_estimates")
+        touched = materialize(points.select(*SERIES_KEYS).distinct())
+        affected = latest.join(hashed(touched, touched.count()), list(SERIES_KEYS), "left_semi")
+        return score_estimates(affected, points).where(F.col("mape") > threshold).drop("n_estimates")
 
     return _follow_series(readings, run, "alerts", alerts)
 

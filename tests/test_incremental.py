@@ -1,4 +1,4 @@
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -7,15 +7,16 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ledgerloom.marts import ltv
 from ledgerloom.marts.customers import summarise_customers
+from ledgerloom.marts.risk import default_risk
 from ledgerloom.marts.staging import stage
 from ledgerloom.operators.merge import describe_changes
-from ledgerloom.plans.incremental import CustomerTable, SegmentHistory, StagedTable
-from ledgerloom.reporting import QUARTER_ENDS
+from ledgerloom.plans.incremental import CustomerTable, RiskTable, SegmentHistory, StagedTable
+from ledgerloom.reporting import AS_OF, QUARTER_ENDS
 from ledgerloom.session import materialize
 from ledgerloom.sources.keyed import SIGN
 from ledgerloom.sources.schemas import LANDED, STAGED
 from ledgerloom.sources.tables import read_table
-from tests.support import assert_same_rows, by_key, frame, records, transaction, write_file
+from tests.support import assert_same_rows, by_key, executed_plan, frame, records, transaction, write_file
 
 
 @pytest.fixture
@@ -45,7 +46,7 @@ def test_merges_equal_a_rebuild_through_compaction_and_missed_refreshes(spark, s
 
 @pytest.mark.parametrize("broadcast_limit", [0, 10])
 def test_a_moved_transaction_can_delete_its_customer(spark, staged, tmp_path, monkeypatch, broadcast_limit):
-    monkeypatch.setattr("ledgerloom.operators.merge.MAX_BROADCAST_FINGERPRINTS", broadcast_limit)
+    monkeypatch.setattr("ledgerloom.operators.joins.MAX_BROADCAST_KEYS", broadcast_limit)
     customers = CustomerTable(staged, str(tmp_path / "customers"))
     staged.merge(frame(spark, [transaction("t1", "old"), transaction("t2", "same")], LANDED))
     customers.refresh()
@@ -58,6 +59,39 @@ def test_a_moved_transaction_can_delete_its_customer(spark, staged, tmp_path, mo
     assert set(by_key(customers.read(), "customer_id")) == {"new", "same"}
 
 
+def test_a_small_increment_reads_only_its_buckets_and_not_the_guest_s_history(spark, staged, tmp_path):
+    days = [AS_OF - timedelta(days=n % 101) for n in range(6000)]
+    stored = [transaction(f"t{n}", f"c{n % 500}" if n % 3 else "guest", txn_date=day) for n, day in enumerate(days)]
+    increment = [transaction("t0", "guest", txn_date=AS_OF, default_flag=1, ingested_at=datetime(2024, 1, 1))]
+    increment.append(transaction("new", "c1", txn_date=AS_OF))
+    followers = [CustomerTable(staged, str(tmp_path / "customers")), RiskTable(staged, str(tmp_path), AS_OF)]
+    staged.merge(frame(spark, stored, LANDED))
+    for table in followers:
+        table.refresh()
+
+    # The files of all other buckets are deliberately corrupted for a while, so that reading one would fail.
+    intact = {}
+    for table in (staged, *followers, *(follower.source for follower in followers), followers[0].source.source):
+        files = sorted(Path(table.path, "snapshots").glob("*/*.parquet"), key=lambda file: file.name.split("_")[1])
+        buckets = frame(spark, increment, LANDED).select(F.pmod(F.hash(*table.bucket_by), F.lit(len(files))))
+        untouched = set(files) - {files[bucket] for (bucket,) in buckets.collect()}
+        assert len(untouched) >= len(files) - 2 > 0
+        for file in untouched:
+            intact[file] = file.read_bytes()
+            file.write_bytes(bytes(len(intact[file])))
+    assert "Sort" not in executed_plan(staged.lookup(frame(spark, increment, LANDED).select("transaction_id")))
+    staged.merge(frame(spark, increment, LANDED))
+    for table in followers:
+        table.refresh()
+    for file, content in intact.items():
+        file.write_bytes(content)
+
+    rebuilt = stage(frame(spark, stored + increment, LANDED))
+    assert_same_rows(followers[0].read(), summarise_customers(rebuilt))
+    assert_same_rows(followers[1].read(), default_risk(rebuilt, AS_OF).drop("mart_updated_at"))
+    assert "SortMergeJoin" not in executed_plan(staged.read())
+
+
 def test_a_follower_rebuilds_when_its_source_was_rewritten(spark, staged, tmp_path):
     customers = CustomerTable(staged, str(tmp_path / "customers"))
     staged.merge(frame(spark, [transaction("t1", "old")], LANDED))

@@ -18,7 +18,7 @@ from ledgerloom.operators.ranking import RANGE, with_ranges
 from ledgerloom.plans.incremental import StagedTable
 from ledgerloom.quality.queries import check_unique
 from ledgerloom.reporting import AS_OF, MONTH_ENDS
-from ledgerloom.session import scratch_folder, shared_folder
+from ledgerloom.session import materialize, scratch_folder, shared_folder
 from ledgerloom.sources.schemas import READINGS
 from ledgerloom.sources.tables import read_table
 from tests.support import executed_plan, frame, readings, records, series_of
@@ -62,10 +62,11 @@ def test_a_value_that_fills_the_table_still_spreads_over_all_ranges(spark, many_
     assert max(row["count"] for row in records(sizes)) < 2000
 
 
-def test_a_look_up_does_not_shuffle_the_stored_table(spark, no_automatic_broadcast, awkward_dir, tmp_path):
+def test_a_look_up_does_not_shuffle_the_stored_table(spark, no_automatic_broadcast, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("ledgerloom.operators.joins.MAX_BROADCAST_KEYS", 0)
     landed = read_table(spark, awkward_dir, "landed_transactions")
     StagedTable(spark, str(tmp_path)).merge(landed)
-    found = StagedTable(spark, str(tmp_path)).lookup(landed)
+    found = StagedTable(spark, str(tmp_path)).lookup(landed.select("transaction_id"))
     assert shuffles(found) == 1 and "Bucketed: true" in executed_plan(found)
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
@@ -82,6 +83,19 @@ def test_a_backtest_fits_both_models_once_after_one_shuffle(spark, awkward_dir):
     assert executed_plan(plans[0]).count("ArrowEvalPython [_fit") == 1
 
 
+def test_the_gate_shuffles_the_readings_once(spark, awkward_dir, tmp_path, monkeypatch):
+    plans = []
+
+    def recording(result):
+        stored = materialize(result)
+        plans.append(executed_plan(result).partition("Initial Plan")[0])
+        return stored
+
+    monkeypatch.setattr("ledgerloom.forecasting.backtest.materialize", recording)
+    Backtest().gate(SeriesSet.from_readings(read_table(spark, awkward_dir, "demand_series")), str(tmp_path))
+    assert [plan.count("FileScan") for plan in plans] == [1]
+
+
 def test_no_packed_row_holds_more_than_one_block_of_a_long_series(spark):
     histories = Histories.of(series_of(spark, range(1000), range(20), block_rows=64))
     summaries = records(histories.long) + records(histories.short)
