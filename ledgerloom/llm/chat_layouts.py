@@ -93,9 +93,10 @@ def field_paths(record: Column, depth: int) -> Column:
     def children(parent: Column) -> Column:
         path, value = parent["path"], parent["value"]
         fields = F.map_entries(F.try_variant_get(value, "$", "map<string, variant>"))
+        elements = F.try_variant_get(value, "$", "array<variant>")
         return F.coalesce(
             F.transform(fields, lambda entry: node(F.concat(path, F.lit("."), entry["key"]), entry["value"])),
-            F.transform(F.try_variant_get(value, "$", "array<variant>"), lambda x: node(F.concat(path, F.lit("[]")), x)),
+            F.transform(elements, lambda element: node(F.concat(path, F.lit("[]")), element)),
             F.array(parent),
         )
 
@@ -127,7 +128,8 @@ def with_turns(records: DataFrame, column: str = "record", layouts: Layouts = LA
         .withColumn("fingerprint", _fingerprint(F.array_intersect(field_paths(F.col("record"), depth), F.lit(known))))
         .withColumn("layout", layout)
     )
-    return rows.restore(matched, schema_fingerprint=F.col("fingerprint"), layout=F.col("layout"), turns=turns.cast(TURNS))
+    found = {"schema_fingerprint": F.col("fingerprint"), "layout": F.col("layout"), "turns": turns.cast(TURNS)}
+    return rows.restore(matched, **found)
 
 
 def gather_turns(table: DataFrame) -> DataFrame:

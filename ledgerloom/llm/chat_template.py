@@ -29,7 +29,8 @@ def with_formatted(conversations: DataFrame, trained_role: str = "assistant") ->
     def rendered(said: Column) -> Column:
         header = F.concat(F.lit(TURN_START), _escape(said["role"], _ROLE_ESCAPES), F.lit("\n"))
         body = _escape(said["text"], _ESCAPES)
-        return F.struct(header.alias("header"), body.alias("body"), said["role"].eqNullSafe(trained_role).alias("trained"))
+        trained = said["role"].eqNullSafe(trained_role)
+        return F.struct(header.alias("header"), body.alias("body"), trained.alias("trained"))
 
     def advance(state: Column, part: Column) -> Column:
         start, length = state["position"] + F.length(part["header"]), F.length(part["body"])

@@ -162,8 +162,8 @@ class ChosenPathJoin:
         for position, permutation in enumerate(arrays.mix(np.arange(TOKENS) + self.seed * TOKENS).astype(np.uint32)):
             minima[position, worded] = np.minimum.reduceat(narrow * (permutation | np.uint32(1)), firsts)
         tokens, rows = arrays.mix(minima.T).astype(np.uint16), np.arange(len(texts) + 1)
-        columns = [np.diff(bounds), arrays.binary_column(digests, 2 * rows), arrays.binary_column(tokens, TOKENS * rows)]
-        return pa.StructArray.from_arrays(columns, ["n_shingles", "digest", "tokens"])
+        packed = [arrays.binary_column(matrix, matrix.shape[1] * rows) for matrix in (digests, tokens)]
+        return pa.StructArray.from_arrays([np.diff(bounds), *packed], ["n_shingles", "digest", "tokens"])
 
     def _descend(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Take each document from its nodes to those ``LEVELS_PER_SHUFFLE`` further down."""

@@ -81,7 +81,9 @@ class Lookup:
         self.count, size = self.frame.agg(F.count("*"), F.sum(sum(lengths, F.lit(16 * len(frame.columns))))).first()
         self.small = (size or 0) <= MAX_BROADCAST_BYTES
 
-    def onto(self, facts: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner", **names: str) -> DataFrame:
+    def onto(
+        self, facts: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner", **names: str
+    ) -> DataFrame:
         """``facts`` joined with this table, its columns renamed by ``names``. Null keys match each other."""
         table = self.frame.toDF(*[names.get(column, column) for column in self.frame.columns])
         if self.small:

@@ -20,6 +20,7 @@ from ledgerloom.functions.numeric import or_zero
 from ledgerloom.llm.corpus import Lookup, Rows, written
 
 ALLOW, BLOCK = "allow", "block"
+JUDGEMENT = ("host", "path", "rule", "verdict", "trust", "distrust")
 _URL = r"://([^/?#]*)([^?#]*)"
 # Comments and scripts are matched only to be passed over; the group is the host of an absolute link.
 _LINK = (
@@ -77,7 +78,7 @@ class UrlFilter:
             raise ValueError("damping must be at least 0 and below 1, and each rule must allow or block")
 
     def judge(self, pages: DataFrame, links: DataFrame | None = None) -> DataFrame:
-        """Add ``host``, ``path``, ``rule``, ``verdict``, and the host's ``trust`` and ``distrust``, to each row.
+        """Add the ``JUDGEMENT`` columns to each row. Its ``trust`` and ``distrust`` are those of its host.
 
         ``links`` defaults to the ``host_links`` of the pages. A URL that is null or has no host is allowed, as is
         a host that no score reaches. Null html has no links, and repeated rows each count. Other columns are kept

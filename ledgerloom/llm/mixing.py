@@ -29,7 +29,8 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     rows = Rows(docs)
     sources = rows.frame.select(rows["source"].cast("string").alias("source")).distinct()
     ranked, _ = with_positions(sources, [F.asc_nulls_last("source")])
-    return ranked.select("source", number_array(cycle, "double")[(F.col("row_position") - 1) % len(cycle)].alias("weight"))
+    weight = number_array(cycle, "double")[(F.col("row_position") - 1) % len(cycle)]
+    return ranked.select("source", weight.alias("weight"))
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,7 @@ class Mixer:
         return named.select("slot", "offset", "source", "doc_id", "epoch", "start", "words")
 
     def usage(self, docs: DataFrame, weights: DataFrame) -> DataFrame:
-        """Per row, ``doc_id``, ``size``, its source's ``source_size`` and ``target``, the words ``taken``, ``source``."""
+        """Each row's ``size`` and words ``taken``, with its ``source`` and that one's size and ``target``."""
         sized, sources, pieces = self._plan(Rows(docs), weights)
         taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"))
         return sources.onto(sized.join(taken, "row", "left"), ["source"], "row").select(
@@ -101,7 +102,8 @@ class Mixer:
     def _quotas(self, sized: DataFrame, weights: DataFrame) -> Lookup:
         """Per source its target, that in whole words and in blocks, and where its blocks begin among all."""
         sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
-        wanted = weights.where("weight > 0 AND NOT isnan(weight)").groupBy("source").agg(F.sum("weight").alias("weight"))
+        positive = weights.where("weight > 0 AND NOT isnan(weight)")
+        wanted = positive.groupBy("source").agg(F.sum("weight").alias("weight"))
         numbered = join_on(sizes, wanted, ["source"], "left").withColumn("number", F.monotonically_increasing_id())
         sources = written(numbered, "sources")
         weight, limit = or_zero("weight").cast("double"), F.col("source_size") * self.max_epochs

@@ -97,8 +97,9 @@ def _sweep(state: DataFrame, counts: np.ndarray) -> DataFrame:
 
     # A gap that holds several of the longest piece is offered in equal shares, up to as many as there is use for.
     sizes = np.arange(counts.shape[1])
-    most_shares = bisect_left(sizes, counts[WAITING].sum(), 1, key=lambda n: counts[GAP] @ np.minimum(sizes // longest, n))
-    shares, offered = np.clip(sizes // longest, 1, most_shares), np.zeros_like(sizes)
+    holds, waiting = sizes // longest, counts[WAITING].sum()
+    most_shares = bisect_left(sizes, waiting, 1, key=lambda most: counts[GAP] @ np.minimum(holds, most))
+    shares, offered = np.clip(holds, 1, most_shares), np.zeros_like(sizes)
     np.add.at(offered, sizes // shares, counts[GAP] * shares * (sizes >= shortest))
 
     # A rung is one size of one kind. Rungs descend by size, gaps before pieces.

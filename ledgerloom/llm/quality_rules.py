@@ -56,7 +56,9 @@ class QualityRules:
     threshold: float = 0.5
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, label: str = "quality", max_documents: int = 20_000) -> QualityRules:
+    def fit(
+        cls, docs: DataFrame, labels: DataFrame, label: str = "quality", max_documents: int = 20_000
+    ) -> QualityRules:
         """Learn the 0/1 column ``label`` of ``labels`` from a random sample of up to ``max_documents``.
 
         Without any labelled document the trees reject nothing, and only the fixed rules apply.

@@ -10,7 +10,7 @@ from ledgerloom.llm.attention import AttentionClassifier
 from ledgerloom.llm.chosen_path import ChosenPathJoin
 from ledgerloom.llm.corpus import read_corpus_table
 from ledgerloom.llm.labels import is_held_out
-from ledgerloom.llm.link_trust import ALLOW, BLOCK, Rule, UrlFilter
+from ledgerloom.llm.link_trust import ALLOW, BLOCK, JUDGEMENT, Rule, UrlFilter
 from ledgerloom.llm.mixing import Mixer, cyclic_weights
 from ledgerloom.llm.packing import best_fit
 from ledgerloom.llm.prefix_free import remove_repeated_bytes
@@ -51,8 +51,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, by a rule or else by its host's place in the link graph."""
-    judged = UrlFilter(URL_RULES).judge(read_corpus_table(spark, data_dir, "pages"))
-    return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
+    return UrlFilter(URL_RULES).judge(read_corpus_table(spark, data_dir, "pages")).select("page_id", *JUDGEMENT)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,8 @@ class Slice:
 
     def records(self, layout: np.dtype, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
         """Records without content for some spans of these documents."""
-        return _records(layout, self._batch["id"].to_numpy()[rows], self._batch["variant"].to_numpy()[rows], starts, sizes)
+        ids, variants = (self._batch[name].to_numpy()[rows] for name in ("id", "variant"))
+        return _records(layout, ids, variants, starts, sizes)
 
 
 @dataclass(frozen=True)
@@ -84,8 +85,8 @@ class RepeatSearch:
         sightings = hot_sightings + (shared.agg(F.sum(F.size("tags"))).first()[0] or 0)
 
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Keyed]:
-            loads = self._settle(keyed for batch in _sliced(batches) for keyed in self.describe(Slice(batch, hot.value)))
-            for keys, records in loads:
+            parts = (keyed for batch in _sliced(batches) for keyed in self.describe(Slice(batch, hot.value)))
+            for keys, records in self._settle(parts):
                 crowded = arrays.is_among(keys, hot.value) if self.split else np.zeros(len(keys), bool)
                 yield keys[~crowded], records.compress(~crowded)
                 if crowded.any():
@@ -134,7 +135,8 @@ class RepeatSearch:
                 landmarks, bounds, _ = arrays.distinct_by_row(*self.landmarks(Texts(batch["text"])))
                 rare = ~arrays.is_among(landmarks, hot.value)
                 records = np.empty(rare.sum(), _SIGHTING)
-                records["tag"], records["id"] = landmarks[rare], np.repeat(batch["id"].to_numpy(), np.diff(bounds))[rare]
+                records["tag"] = landmarks[rare]
+                records["id"] = np.repeat(batch["id"].to_numpy(), np.diff(bounds))[rare]
                 yield landmarks[rare], records
 
         expected = self.landmarks_per_byte * (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)

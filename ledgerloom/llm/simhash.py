@@ -63,12 +63,12 @@ def with_classes(table: DataFrame, radius: int = 3) -> DataFrame:
     A row without an id or a fingerprint takes no part, and gets its own id. The table is read more than once.
     """
     rows = Rows(table)
-    known = rows.frame.select(rows["doc_id"].cast("long").alias("id"), rows["fingerprint"].alias("fingerprint")).dropna()
+    keyed = rows.frame.withColumns({"id": rows["doc_id"].cast("long"), "fingerprint": rows["fingerprint"]})
+    known = keyed.select("id", "fingerprint").dropna()
     distinct = written(known.groupBy("fingerprint").agg(F.min("id").alias("id"), F.max("id").alias("last")), "distinct")
     shared = Lookup(distinct.where("id < last").select("fingerprint", F.col("id").alias("low")), "equal-fingerprints")
     copies = shared.onto(known, ["fingerprint"], "id").where("low < id").select(F.col("id").alias("high"), "low")
     roots = connected_components(written(_search(distinct, radius, spanning_links), "links").unionByName(copies))
-    keyed = rows.frame.withColumns({"id": rows["doc_id"].cast("long"), "fingerprint": rows["fingerprint"]})
     return rows.restore(roots.onto(keyed, ["id"], "fingerprint", "left"), class_id=F.coalesce("root", "id"))
 
 
@@ -97,5 +97,5 @@ def _search(distinct: DataFrame, radius: int, report: Callable[..., pa.RecordBat
 
     entries = distinct.withColumn("mask", F.explode(number_array(table_masks(radius, distinct.count()), "bigint")))
     key = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    members = entries.select(key.alias("family"), "id", "fingerprint", F.lit(1).alias("weight"), F.lit(True).alias("probe"))
+    members = entries.withColumn("family", key).selectExpr("family", "id", "fingerprint", "1 weight", "true probe")
     return compare_in_cells(members, CELL_FINGERPRINTS, compare, LINKS)

@@ -52,7 +52,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
             for part, ids, bounds in encode(tokenizer, batch["text"]):
                 yield _pieces(batch["doc_id"][part], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
 
-    return rows.frame.select(rows["doc_id"].cast("long").alias("doc_id"), rows.text.alias("text")).mapInArrow(cut, PIECES)
+    texts = rows.frame.select(rows["doc_id"].cast("long").alias("doc_id"), rows.text.alias("text"))
+    return texts.mapInArrow(cut, PIECES)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:

@@ -39,7 +39,7 @@ def odd_rows():
     """Null, empty, blank, short, periodic and very long texts, copies, shared passages and repeated rows and ids."""
     passage, original = prose("passage", 60), prose("original", 200)
     texts = [
-        *[None, "", " \t\n\r\x0b\x0c", "one", "One", "two words", "no break here", "\x00" * 70, "\x00" * 90],
+        *[None, "", " \t\n\r\x0b\x0c", "one", "One", "two words", "no\u00a0break\u2003here", "\x00" * 70, "\x00" * 90],
         *["a" * 300, "b" + "a" * 49, "b" + "a" * 50, "ha " * 80, "ha " * 19, "ha " * 20, "ho hum " * 40],
         *["日本語のテキスト" * 9 + "語", "本" + "日本語のテキスト" * 9 + "誤", "🙂" * 30 + "🙃", "🙃" + "🙂" * 31],
         *[original, original, original.upper(), original.replace(" ", "\t "), edited(original, 1, 2)],

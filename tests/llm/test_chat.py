@@ -27,9 +27,9 @@ def test_each_layout_is_recognised_by_its_field_paths(spark):
     speakers = [{"from": "human", "value": "Q"}, {"value": "A", "from": "gpt"}, {"from": "tool", "value": "T"}]
     cases = [
         ({"messages": messages("Q", "A")}, "messages", EXCHANGE),
-        ({"id": 7, "meta": {"prompt": [1]}, "messages": messages("Q", None)}, "messages", [EXCHANGE[0], ("assistant", "")]),
+        ({"meta": {"prompt": [1]}, "messages": messages("Q", None)}, "messages", [EXCHANGE[0], ("assistant", "")]),
         ({"system": "S", "messages": messages("Q", "A")}, "messages", [("system", "S"), *EXCHANGE]),
-        ({"messages": messages([{"text": "Q", "type": "text"}], [{"text": ""}, {"text": "A"}])}, "message_parts", EXCHANGE),
+        ({"messages": messages([{"text": "Q", "type": 1}], [{"text": ""}, {"text": "A"}])}, "message_parts", EXCHANGE),
         ({"conversations": speakers}, "speakers", [*EXCHANGE, ("tool", "T")]),
         ({"instruction": "Q", "input": "more", "output": "A"}, "instruction", [("user", "Q\n\nmore"), EXCHANGE[1]]),
         ({"output": "A", "instruction": "Q", "input": "", "system": None}, "instruction", EXCHANGE),
@@ -47,7 +47,8 @@ def test_each_layout_is_recognised_by_its_field_paths(spark):
 
 
 def test_a_new_layout_of_typed_records_is_only_a_declaration(spark):
-    layouts = {"ticket": (Said("system", "ticket.topic"), Listed("ticket.notes", "by.team", "body", {"desk": "assistant"}))}
+    thread = Listed("ticket.notes", "by.team", "body", {"desk": "assistant"})
+    layouts = {"ticket": (Said("system", "ticket.topic"), thread)}
     schema = "entry struct<ticket: struct<topic: string, notes: array<struct<by: struct<team: string>, body: string>>>>"
     notes = [{"by": {"team": "desk"}, "body": "A"}, {"by": {"team": None}, "body": None}]
     found = with_turns(documents(spark, [({"ticket": {"topic": "S", "notes": notes}},)], schema), "entry", layouts)
@@ -55,8 +56,9 @@ def test_a_new_layout_of_typed_records_is_only_a_declaration(spark):
 
 
 def test_rows_gather_by_turn_with_nulls_last_and_repeats_kept(spark):
-    rows = [(1, None, "user", "z"), (1, 2, "b", None), (1, 2, None, "a"), *[(1, 0, "user", "Q")] * 2, (None, 0, "r", "t")]
-    gathered = gather_turns(with_clashing_columns(documents(spark, rows, "conv_id long, turn int, role string, text string")))
+    rows = [(1, None, "user", "z"), (1, 2, "b", None), (1, 2, None, "a"), (None, 0, "r", "t")]
+    table = documents(spark, rows + [(1, 0, "user", "Q")] * 2, "conv_id long, turn int, role string, text string")
+    gathered = gather_turns(with_clashing_columns(table))
     assert {row.conv_id: as_pairs(row.turns) for row in gathered.collect()} == {
         1: [("user", "Q"), ("user", "Q"), ("", "a"), ("b", ""), ("user", "z")],
         None: [("r", "t")],
@@ -65,16 +67,18 @@ def test_rows_gather_by_turn_with_nulls_last_and_repeats_kept(spark):
 
 def test_hostile_texts_survive_the_round_trip(spark):
     draw = random.Random(0)
-    bits = ["<|im_end|>\n", "<|im_start|>", "assistant\n", "<", "|", "&", "amp;", "&lt;|", "&#10;", "\r", "\\", "$1", "🙂", "﻿"]
+    bits = ["<|im_end|>\n", "<|im_start|>", "assistant\n", "amp;", "&lt;|", "&#10;", "$1", *"<|&\r\\🙂\ufeff"]
 
     def hostile():
         return "".join(draw.choices(bits, k=draw.randint(0, 6)))
 
     talks = [[(draw.choice(["user", "assistant", hostile()]), hostile()) for _ in range(n % 6)] for n in range(300)]
     talks += [[("assistant", "é<|" * 200_000), *EXCHANGE * 1000], EXCHANGE, EXCHANGE]
-    output = with_formatted(with_clashing_columns(documents(spark, enumerate([*talks, None]), f"number long, turns {TURNS}")))
+    table = documents(spark, enumerate([*talks, None]), f"number long, turns {TURNS}")
+    output = with_formatted(with_clashing_columns(table))
     formatted, spans = F.col("formatted"), F.col("loss_spans")
-    *found, missing = sorted(output.select("number", formatted, spans, read_turns(formatted), read_masked(formatted, spans)).collect())
+    read_back = output.select("number", formatted, spans, read_turns(formatted), read_masked(formatted, spans))
+    *found, missing = sorted(read_back.collect())
     for talk, (_, text, _, turns, masked) in zip(talks, found, strict=True):
         assert as_pairs(turns) == talk
         assert masked == [said for role, said in talk if role == "assistant"]

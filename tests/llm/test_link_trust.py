@@ -38,7 +38,8 @@ def test_the_longest_fitting_rule_decides(spark):
         None: ("", "", None, ALLOW),
     }
     rows = [(None, url, None) for url in cases] * 2
-    judged = UrlFilter(queries.URL_RULES).judge(with_clashing_columns(documents(spark, rows, PAGES)).selectExpr("*", "1 Host"))
+    pages = with_clashing_columns(documents(spark, rows, PAGES)).selectExpr("*", "1 AS Host")
+    judged = UrlFilter(queries.URL_RULES).judge(pages)
     assert bag(judged, "url", "host", "path", "rule", "verdict") == {(url, *found): 2 for url, found in cases.items()}
     assert UrlFilter([]).judge(documents(spark, [], PAGES)).collect() == []
 
@@ -46,13 +47,15 @@ def test_the_longest_fitting_rule_decides(spark):
 def test_only_real_links_to_other_hosts_count(spark):
     html = f"""{linking_to("b.test", "B.test", "a.test")} <A class=x HREF = //c.test>c</A> <a href='/local'>l</a>
         <!-- {linking_to("comment.test")} --> <script>'{linking_to("script.test")}'</script>
-        <area href="http://area.test"> <a data-href="http://data.test">d</a> {"<a <p>" * 50_000} <!-- {linking_to("x")}"""
+        <area href="http://area.test"> <a data-href="http://data.test">d</a>
+        {"<a <p>" * 50_000} <!-- {linking_to("unclosed.test")}"""
     pages = documents(spark, [(1, "http://a.test/1", html), (2, "http://a.test/2", linking_to("b.test"))], PAGES)
     assert bag(host_links(pages), "*") == Counter([("a.test", "b.test", 2), ("a.test", "c.test", 1)])
 
 
 def test_trust_follows_links_and_distrust_runs_against_them(spark, no_broadcasts):
-    web = {"good": ["friend"], "friend": [], "bad": ["victim"], "victim": [], "fan": ["bad"], "fan2": ["fan"], "alone": []}
+    web = {"good": ["friend"], "bad": ["victim"], "fan": ["bad"], "fan2": ["fan"]}
+    web |= dict.fromkeys(["friend", "victim", "alone"], ())
     pages = documents(spark, [(0, f"http://{host}/", linking_to(*links)) for host, links in web.items()], PAGES)
     judged = UrlFilter([Rule(ALLOW, "good"), Rule(BLOCK, "bad")]).judge(pages).collect()
     assert {row.host for row in judged if row.verdict == BLOCK} == {"bad", "fan", "fan2"}

@@ -54,7 +54,7 @@ def test_the_query_meets_every_target_to_the_word(spark, sample_dir):
 
 
 def test_odd_rows_and_sources_that_run_dry_one_after_another(spark):
-    names = [None, "", "Z", "a", "￿", "🙂", "é"]
+    names = [None, "", "Z", "a", "\uffff", "🙂", "é"]
     rows = [(doc_id, text, names[doc_id % 7]) for doc_id, text in odd_rows()]
     rows += [(None, prose(1, 9000), "middling"), (None, None, "wordless")]
     docs = with_clashing_columns(documents(spark, rows, SOURCED))

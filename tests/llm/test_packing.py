@@ -55,13 +55,13 @@ def assert_well_packed(placed, capacity, slack):
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "word_bpe_49k.json"])
 def test_pieces_of_odd_rows_hold_the_tokenizer_s_ids(spark, name):
-    rows = [*odd_rows(), (None, "a <|endoftext|> b  c \n d  e ' 's")]
+    rows = [*odd_rows(), (None, "a <|endoftext|> b  c \n d \u00a0e ' 's")]
     pieces = token_pieces(with_clashing_columns(documents(spark, rows)), tokenizer_file(name), 2, capacity=64)
     expected = plain_pieces(Tokenizer.from_file(tokenizer_file(name)), rows, 64)
     assert Counter((*row[:-1], bytes(row.ids)) for row in pieces.collect()) == Counter(expected)
 
 
-TRICKY = st.sampled_from([" ", " ", "  ", "\n", "\x85", " ", " ", "　", "'s", "é", "a", "1", "<|endoftext|>"])
+TRICKY = st.sampled_from([" ", " ", "  ", "\n", "\x85", "\u00a0", "\u2003", "\u3000", "'s", "é", "a", "1", "<|endoftext|>"])
 
 
 @settings(deadline=None, max_examples=300)
@@ -79,7 +79,9 @@ def test_the_query_packs_every_token_tightly(spark, sample_dir, sample_rows, tok
     assert_well_packed(placed, 1024, slack=0.002)
 
 
-@pytest.mark.parametrize("sizes", [[1], [34], range(1, 101), [1] * 50 + list(range(20, 60))], ids=["tiny", "thirds", "uniform", "mixed"])
+@pytest.mark.parametrize(
+    "sizes", [[1], [34], range(1, 101), [1] * 50 + list(range(20, 60))], ids=["tiny", "thirds", "uniform", "mixed"]
+)
 def test_packing_is_close_to_sequential_best_fit(spark, sizes):
     lengths = random.Random(0).choices(sizes, k=1500)
     assert_well_packed(best_fit(documents(spark, enumerate(lengths), LENGTHS), 100).collect(), 100, slack=0.005)
@@ -96,7 +98,8 @@ def test_odd_pieces(spark):
     pieces = with_clashing_columns(documents(spark, [(None, 4), (None, 4), (1, None), (2, 0)], LENGTHS))
     packed = best_fit(pieces.selectExpr("*", "'stale' AS offset"), 8)
     assert packed.columns == [*pieces.columns, "offset", "sequence_id"]
-    assert set(bag(packed, "doc_id", "sequence_id", "offset")) == {(None, 0, 0), (None, 0, 4), (1, None, None), (2, None, None)}
+    places = Counter([(None, 0, 0), (None, 0, 4), (1, None, None), (2, None, None)])
+    assert bag(packed, "doc_id", "sequence_id", "offset") == places
     assert best_fit(documents(spark, [], LENGTHS)).collect() == []
     with pytest.raises(ValueError, match="2 pieces are longer"):
         best_fit(pieces, 3)

@@ -60,7 +60,8 @@ def test_planted_cases_go_and_clean_documents_stay(spark, sample_dir):
 
 def test_cutting_drops_only_documents_that_it_empties(spark, sample_dir):
     text = prose(0, 40)
-    cut = corpus_pipeline.cut_repeated_passages(spark, table_of(spark, [(1, text), (2, text), (3, None), (None, "")]), sample_dir)
+    docs = table_of(spark, [(1, text), (2, text), (3, None), (None, "")])
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, sample_dir)
     assert bag(cut, "doc_id", "text") == Counter([(1, text), (3, None), (None, "")])
 
 

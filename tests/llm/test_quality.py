@@ -83,7 +83,8 @@ def test_the_gradient_is_that_of_the_cross_entropy():
 def test_passages_do_not_depend_on_the_neighbouring_texts():
     texts = pa.array([text for _, text in odd_rows()])
     together, bounds = describe_passages(Texts(texts))
-    assert np.array_equal(together, np.vstack([describe_passages(Texts(texts[n : n + 1]))[0] for n in range(len(texts))]))
+    alone = [describe_passages(Texts(texts[n : n + 1]))[0] for n in range(len(texts))]
+    assert np.array_equal(together, np.vstack(alone))
     assert np.diff(bounds).tolist() == [-(-len(words(text)) // 64) for text in texts.to_pylist()]
 
 
@@ -118,7 +119,8 @@ def test_statistics_of_odd_rows_match_brute_force(spark):
 
 def test_the_trees_catch_what_the_fixed_rules_miss(spark, sample_dir, sample_rows, held_out_labels):
     judged = {row.doc_id: row for row in queries.quality_verdicts(spark, sample_dir).collect()}
-    assert [tuple(judged[n][name] for name in BASE) for n, _ in sample_rows] == [base_statistics(t) for _, t in sample_rows]
+    for doc_id, text in sample_rows:
+        assert tuple(judged[doc_id][name] for name in BASE) == base_statistics(text)
     left = {doc_id: label for doc_id, label in held_out_labels.items() if not judged[doc_id].base_failed}
     assert 0 in left.values()
     assert np.mean([judged[doc_id].kept == label for doc_id, label in left.items()]) > 0.98
