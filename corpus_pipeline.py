@@ -41,7 +41,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     text = F.when(F.col("text").isNotNull(), F.col("kept_bytes").cast("string"))
     # A filter would be pushed below the cutting, which would then run twice.
     remains = F.explode(F.array_repeat(text, F.expr("int(n_removed = 0 OR n_removed < n_bytes)")))
-    return rows.restore(cut.withColumn("kept", remains), text=F.col("kept"), n_chars=F.length("kept").cast("long"))
+    n_chars = F.when(F.col("n_removed") > 0, F.length("kept")).otherwise(rows["n_chars"])
+    return rows.restore(cut.withColumn("kept", remains), text=F.col("kept"), n_chars=n_chars)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
