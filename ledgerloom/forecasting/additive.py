@@ -162,7 +162,9 @@ def predict_additive(
     return with_interval(with_future(models, periods, freq), interval_width)
 
 
-def predict_outlook(models: DataFrame, horizons: Mapping[str, int], interval_width: float = INTERVAL_WIDTH) -> DataFrame:
+def predict_outlook(
+    models: DataFrame, horizons: Mapping[str, int], interval_width: float = INTERVAL_WIDTH
+) -> DataFrame:
     """``predict_additive`` for several named frequencies, each with its number of steps, told apart by ``freq``."""
     calendars = [with_future(models, steps, freq).withColumn("freq", F.lit(freq)) for freq, steps in horizons.items()]
     return with_interval(reduce(DataFrame.unionByName, calendars), interval_width)

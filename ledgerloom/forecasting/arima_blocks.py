@@ -52,7 +52,8 @@ def fit_in_blocks(histories: Histories) -> DataFrame:
     )
     replay = F.arrow_udf(_replay, from_arrow_type(_PROGRESS))("_order", "family", "n_obs", "last_values", "answers")
     while True:
-        progress = spool(searches.withColumn("progress", replay).select(*searches.columns, "progress.*"), "arima-search")
+        replayed = searches.withColumn("progress", replay)
+        progress = spool(replayed.select(*searches.columns, "progress.*"), "arima-search")
         questions = progress.where("question is not null").select("_series", "family", "_order", "question")
         numbers = questions.agg(F.sum(F.size(F.flatten("question")) + 1)).first()[0]
         if not numbers:

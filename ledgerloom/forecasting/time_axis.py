@@ -102,7 +102,7 @@ def with_future(axes: DataFrame, periods: int, freq: str | timedelta | None = No
 
 
 def _period_boundary(day: Column, step: Column) -> Column:
-    """The ``step``-th day after ``day`` that starts or ends a period; null unless the frequency is in ``PERIOD_STEPS``."""
+    """The ``step``-th day after ``day`` that starts or ends a period; null for a frequency without periods."""
     frequency = F.col("frequency")
     months = F.create_map(*[F.lit(part) for entry in PERIOD_STEPS.items() for part in entry])[frequency]
     # A period ends on the day before the next one starts.

@@ -97,4 +97,5 @@ def customers_query(transactions: str) -> str:
 def _conclude(rows: DataFrame, subtotals: Iterable[str], extra_sums: Mapping[str, Column]) -> DataFrame:
     extras = [F.sum(value).alias(name) for name, value in extra_sums.items()]
     by_tier = rows.groupBy("customer_id", "credit_tier").agg(*map(F.expr, subtotals), *extras)
-    return by_tier.groupBy("customer_id").agg(*map(F.expr, _DIMENSION), *[F.sum(name).alias(name) for name in extra_sums])
+    totals = [F.sum(name).alias(name) for name in extra_sums]
+    return by_tier.groupBy("customer_id").agg(*map(F.expr, _DIMENSION), *totals)

@@ -21,7 +21,8 @@ def exposure_totals(risk: DataFrame) -> DataFrame:
     dimensions = ("credit_tier", "risk_bucket")
     counts = ("customers", "txns_last_90d", "defaults_last_90d")
     sums = [F.sum(name).alias(name) for name in (counts[0], "total_spend", *counts[1:])]
-    tiered = risk.withColumns({"credit_tier": F.coalesce("dominant_credit_tier", F.lit(UNKNOWN_TIER)), "customers": F.lit(1)})
+    tier = F.coalesce("dominant_credit_tier", F.lit(UNKNOWN_TIER))
+    tiered = risk.withColumns({"credit_tier": tier, "customers": F.lit(1)})
     # A cube of no rows is empty, so the grand total is seeded.
     seed = literal_table(risk.sparkSession, [(None, None)], "credit_tier string, risk_bucket string")
     return (

@@ -23,7 +23,9 @@ WINDOW_COLUMNS = ("txns_last_90d", "defaults_last_90d")
 RATE = "rolling_90d_default_rate"
 
 
-def window_measures(as_of: date | None, transactions: Column | int = 1, defaults: str = "default_flag") -> dict[str, Column]:
+def window_measures(
+    as_of: date | None, transactions: Column | int = 1, defaults: str = "default_flag"
+) -> dict[str, Column]:
     """What a row that stands for some ``transactions`` and ``defaults`` adds to the trailing window.
 
     ``as_of`` only stands for today: the window has no upper bound, so transactions booked ahead count.

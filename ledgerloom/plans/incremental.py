@@ -51,7 +51,8 @@ class RiskTable(DerivedTable):
     """
 
     def __init__(self, staged: StagedTable, folder: str, as_of: date) -> None:
-        sums = {"amounts": F.isnotnull("amount").cast("int"), "spend": F.col("amount"), "defaults": F.col("default_flag")}
+        amount = F.col("amount")
+        sums = {"amounts": amount.isNotNull().cast("int"), "spend": amount, "defaults": F.col("default_flag")}
         days = LedgerTable(staged, f"{folder}/customer_days", ["customer_id"], ["txn_date", "credit_tier"], sums)
 
         def rate(totals: DataFrame) -> DataFrame:

@@ -31,7 +31,8 @@ def reconcile(source: str, landing: LandingTable, path: str, min_rows: int = MIN
     """
     ingest(source, landing, min_rows)
     batch_size = F.sum("row_count").over(Window.partitionBy("batch_date"))
-    judged = read_delivery(landing.spark, source).withColumn("fate", F.when(is_faulty(), "rejected").otherwise("landed"))
+    delivery = read_delivery(landing.spark, source)
+    judged = delivery.withColumn("fate", F.when(is_faulty(), "rejected").otherwise("landed"))
     gated = _tally(judged).withColumn("fate", F.when(batch_size < min_rows, "held_back").otherwise(F.col("fate")))
     delivered = materialize(_add_up(gated))
     expected = delivered.where("fate != 'held_back'")

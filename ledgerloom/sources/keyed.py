@@ -71,7 +71,8 @@ class KeyedTable:
         wanted = wanted.to(StructType([self.schema[name] for name in wanted.columns]).toNullable())
         version = max(self._versions("snapshots"), default=0)
         if version and set(self.bucket_by) <= set(wanted.columns):
-            bucket = F.pmod(F.hash(*self.bucket_by), F.lit(bucket_count(self.spark, self._folder("snapshots", version))))
+            buckets = bucket_count(self.spark, self._folder("snapshots", version))
+            bucket = F.pmod(F.hash(*self.bucket_by), F.lit(buckets))
             counts = dict(wanted.groupBy(bucket).count().collect())
             snapshot, wanted = snapshot.where(in_buckets(counts)), hashed(wanted, sum(counts.values()))
         else:

@@ -171,7 +171,8 @@ class LandingTable:
         loads = [self._folder(path.rpartition("/")[2].removesuffix(".json")) for path in self._receipts("*")]
         rows = self.spark.read.schema(_STORED).parquet(*loads)
         if history := self._history():
-            return rows.unionByName(read_parquet(self.spark, history, LANDED, REQUIRED_COLUMNS), allowMissingColumns=True)
+            earlier = read_parquet(self.spark, history, LANDED, REQUIRED_COLUMNS)
+            return rows.unionByName(earlier, allowMissingColumns=True)
         return rows
 
     def query(self) -> str:

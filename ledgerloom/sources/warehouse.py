@@ -19,7 +19,7 @@ _PUBLISHED = "_PUBLISHED"
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Table files live under ``root``/marts. The catalog has the tables in ``database`` and the views in ``staging``."""
+    """Table files live under ``root``/marts. The catalog has tables in ``database`` and views in ``staging``."""
 
     spark: SparkSession
     root: str

@@ -15,7 +15,8 @@ def describe_groups(frame: DataFrame, keys: Sequence[str], value: str) -> DataFr
     """Count, median, mean, interquartile range and population standard deviation of each group."""
     present = frame.where(F.col(value).isNotNull() & ~F.isnan(value))
     counts = present.groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("rows"))
-    return place_values(counts, keys, ["rows"]).groupBy(*keys, "rows_total").agg(*descriptives("rows")).drop("rows_total")
+    groups = place_values(counts, keys, ["rows"]).groupBy(*keys, "rows_total")
+    return groups.agg(*descriptives("rows")).drop("rows_total")
 
 
 def place_values(counts: DataFrame, keys: Sequence[str], samples: Sequence[str]) -> DataFrame:

@@ -148,7 +148,8 @@ def test_a_failed_build_or_an_absent_landing_table_leaves_the_last_marts(spark,
 def test_staging_views_are_live_for_other_sessions_and_hold_no_rows(spark, tmp_path):
     landing, root = landing_of(spark, [transaction("T1 ")]), tmp_path / "warehouse"
     warehouse = Warehouse(spark, str(root), staging="live")
-    assert set(publishing.publish(landing, warehouse, layers=["staging"])) == {"stage_transactions", "customer_dimension"}
+    views = publishing.publish(landing, warehouse, layers=["staging"])
+    assert set(views) == {"stage_transactions", "customer_dimension"}
     assert not [path for path in root.rglob("*") if path.is_file()]
 
     other = spark.newSession()

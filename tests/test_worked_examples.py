@@ -37,6 +37,10 @@ def landed(*rows):
     return [transaction(f"t{number:03}") | row for number, row in enumerate(rows)]
 
 
+def constant_series(axes):
+    return [row for number, times in enumerate(axes) for row in readings([5] * len(times), number, times)]
+
+
 def history_key(customer, day):
     return md5(f"{customer}|{day}".encode()).hexdigest()
 
@@ -47,7 +51,9 @@ def test_the_rolling_window_covers_91_days(run):
 
 
 def test_customers_migrate_between_risk_buckets(run):
-    rows = landed(on("a", 11, 5), on("a", 12, 5, default_flag=1), on("b", 11, 30), on("c", 12, 1, credit_tier="SUBPRIME"))
+    rows = landed(
+        on("a", 11, 5), on("a", 12, 5, default_flag=1), on("b", 11, 30), on("c", 12, 1, credit_tier="SUBPRIME")
+    )
     assert [(row.as_of.month, *row[1:]) for row in run("risk_migration_matrix", rows)] == [
         (11, "NEW", "LOW", 2, 1),
         (12, "LOW", "CRITICAL", 1, 0.5),
@@ -295,7 +301,7 @@ def test_each_frequency_is_inferred_and_continued(run):
         ("irregular", ["2023-01-01", "2023-01-08"], "2023-01-09"),
     ]
     axes = [list(map(datetime.fromisoformat, times)) for _, times, _ in cases]
-    found = run("future_calendar", demand_series=[r for n, ds in enumerate(axes) for r in readings([1] * len(ds), n, ds)])
+    found = run("future_calendar", demand_series=constant_series(axes))
     assert len(found) == 30 * len(cases)
     expected = [(frequency, datetime.fromisoformat(first)) for frequency, _, first in cases]
     assert [(row.frequency, row.ds) for row in found if row.step == 1] == expected
@@ -304,7 +310,7 @@ def test_each_frequency_is_inferred_and_continued(run):
 def test_quarter_and_year_boundaries_lie_strictly_ahead_at_the_same_time_of_day(run):
     ends = [datetime(2023, 12, 31, 6, 30), datetime(2023, 4, 1)]
     axes = [[end - timedelta(days=n) for n in range(10)] for end in ends]
-    found = run("quarter_year_outlook", demand_series=[r for n, ds in enumerate(axes) for r in readings([5] * 10, n, ds)])
+    found = run("quarter_year_outlook", demand_series=constant_series(axes))
     assert all(row.yhat == approx(5) and row.ds.time() == ends[row.series_id].time() for row in found)
     assert " ".join(f"{row.ds:%y%m%d}" for row in found) == (
         "240331 240630 240930 241231 240101 240401 240701 241001 241231 251231 240101 250101 "
