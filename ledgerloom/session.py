@@ -64,7 +64,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="ledgerloom-")
+        folder = f"{tempfile.gettempdir()}/ledgerloom-{uuid.uuid4().hex}"
+        folders.create_temporary(spark, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
