@@ -256,6 +256,8 @@ class LandingTable:
         return folders.matching(self.spark, self._receipt(pattern))
 
     def _commit(self, load_id: str, files: Sequence[BatchFile] = ()) -> None:
+        # A load of which every row was rejected has no folder yet.
+        folders.touch(self.spark, f"{self._folder(load_id)}/_SUCCESS")
         receipt = {"load": load_id, "files": [file[1:] for file in files]}
         folders.write_text(self.spark, self._receipt(load_id), json.dumps(receipt))
 
