@@ -1,16 +1,14 @@
-"""What the two substring deduplicators share: finding the landmarks that texts have in common, bringing
-the records around them together, and returning spans to their documents.
+"""The search that both substring deduplicators run, each with its own landmarks and records.
 
-A landmark is the hash of a short stretch of text, chosen so that every long repeat holds a shared one. There are
-hundreds per document, so records cross the shuffle in arrays, one row per task and bucket.
+A landmark is the hash of a short stretch of text, chosen so that every long repeat holds a shared one. A first pass
+finds the landmarks that two documents have. A second compares records of the text around those, and returns the
+repeated spans to their documents. Text that shares no landmark costs nothing after the first pass.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,24 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import arrays
+from ledgerloom.llm.buckets import PARCELS, Buckets, Keyed, gathered, joined
 from ledgerloom.llm.corpus import Rows, written
 from ledgerloom.llm.texts import Texts, slices
-from ledgerloom.session import shuffle_partitions
 
 MAX_HOT_LANDMARKS = 500_000
 HOT_SAMPLE_ONE_IN = 64
 HOT_SAMPLE_COUNT = 8
-BUCKET_BYTES = 16 << 20
 
 # The span of a document that a record stands for. A settled one is already known to repeat earlier text.
 ORIGIN = [("id", "<i8"), ("variant", "<i4"), ("start", "<i4"), ("size", "<i4"), ("settled", "?")]
-_PACKED = "bucket int, size long, data binary"
 _SPAN = np.dtype(ORIGIN)
-_SPAN_LISTS = "id long, variant int, starts array<int>, ends array<int>"
 _SIGHTING = np.dtype([("tag", "<u4"), ("id", "<i8")])
-_TAG_LISTS = "id long, tags array<int>"
-
-Keyed = tuple[np.ndarray, np.ndarray]
 
 
 class Slice:
@@ -84,25 +76,17 @@ class RepeatSearch:
         shared = written(self._shared_landmarks(texts, hot), "shared-landmarks")
         sightings = hot_sightings + (shared.agg(F.sum(F.size("tags"))).first()[0] or 0)
 
-        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Keyed]:
-            parts = (keyed for batch in _sliced(batches) for keyed in self.describe(Slice(batch, hot.value)))
-            for keys, records in self._settle(parts):
-                crowded = arrays.is_among(keys, hot.value) if self.split else np.zeros(len(keys), bool)
-                yield keys[~crowded], records.compress(~crowded)
-                if crowded.any():
-                    yield from self._settle(self.split(records.compress(crowded)))
-
         # The order fixes which records a task settles, so a task that is run again writes the same output.
         marked = (
             rows.frame.join(shared.hint("merge"), rows.id == F.col("id"), "left")
             .select(rows.id.alias("id"), rows.variant.alias("variant"), rows.text.alias("text"), "tags")
             .sortWithinPartitions("id", "variant")
         )
-        expected = self.records_per_landmark * sightings
-        merged = _round_trip(marked, describe, self.layout, expected, self._repeated, _SPAN, _span_lists, _SPAN_LISTS)
+        by_key = Buckets.for_about(texts.sparkSession, self.records_per_landmark * sightings, self.layout)
+        spans = self._repeated_spans(marked, hot, by_key)
         # Joined on the id alone, as above, so that one shuffle of the texts can serve both joins.
         same_text = rows.variant.bitwiseXOR(F.col("variant")) == 0
-        return rows.frame.join(merged.hint("merge"), (rows.id == F.col("id")) & same_text, "left")
+        return rows.frame.join(spans.hint("merge"), (rows.id == F.col("id")) & same_text, "left")
 
     def _hot_landmarks(self, texts: DataFrame) -> tuple[Broadcast, int]:
         """The commonest landmarks of a sample, and about how often they occur in all.
@@ -139,12 +123,25 @@ class RepeatSearch:
                 records["id"] = np.repeat(batch["id"].to_numpy(), np.diff(bounds))[rare]
                 yield landmarks[rare], records
 
-        expected = self.landmarks_per_byte * (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
-        return _round_trip(texts, sight, _SIGHTING, expected, _seen_twice, _SIGHTING, _tag_lists, _TAG_LISTS)
+        size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        by_key = Buckets.for_about(texts.sparkSession, self.landmarks_per_byte * size, _SIGHTING)
+        return _there_and_back(texts, sight, by_key, _seen_twice, _SIGHTING, _tag_lists, "id long, tags array<int>")
+
+    def _repeated_spans(self, marked: DataFrame, hot: Broadcast, by_key: Buckets) -> DataFrame:
+        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Keyed]:
+            parts = (keyed for batch in _sliced(batches) for keyed in self.describe(Slice(batch, hot.value)))
+            for keys, records in self._settle(parts):
+                crowded = arrays.is_among(keys, hot.value) if self.split else np.zeros(len(keys), bool)
+                yield keys[~crowded], records.compress(~crowded)
+                if crowded.any():
+                    yield from self._settle(self.split(records.compress(crowded)))
+
+        schema = "id long, variant int, starts array<int>, ends array<int>"
+        return _there_and_back(marked, describe, by_key, self._repeated, _SPAN, _span_lists, schema)
 
     def _settle(self, parts: Iterable[Keyed]) -> Iterator[Keyed]:
         """Turn the records that a task can judge alone into spans, keyed by document, so that no key stays hot."""
-        for keys, records in _gathered(parts):
+        for keys, records in gathered(parts):
             outdated = self.outdated(records)
             settled = _merged(records.compress(outdated), self.layout)
             yield keys[~outdated], records.compress(~outdated)
@@ -154,7 +151,7 @@ class RepeatSearch:
         repeated = records["settled"].copy()
         repeated[~records["settled"]] = self.outdated(records.compress(~records["settled"]))
         partly = [self.overlaps(records.compress(~repeated))] if self.overlaps else []
-        return _merged(_joined([records.compress(repeated), *partly]), _SPAN)
+        return _merged(joined([records.compress(repeated), *partly]), _SPAN)
 
 
 def read_spans(starts: pa.ListArray, ends: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -168,6 +165,28 @@ def span_column(starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> pa.
     return arrays.list_column(pa.StructArray.from_arrays([starts, ends], ["start", "end"]), bounds)
 
 
+def _there_and_back(
+    texts: DataFrame,
+    emit: Callable[[Iterator[pa.RecordBatch]], Iterator[Keyed]],
+    by_key: Buckets,
+    judge: Callable[[np.ndarray], np.ndarray],
+    findings: np.dtype,
+    conclude: Callable[[np.ndarray], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """``emit`` records, ``judge`` those of each bucket of keys, and ``conclude`` from the findings by document."""
+    by_document = Buckets(findings, by_key.count)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (by_key.pack(*load) for load in gathered(emit(batches)))
+
+    def send_back(records: np.ndarray) -> pa.RecordBatch:
+        found = judge(records)
+        return by_document.pack(arrays.mix(found["id"]), found)
+
+    return by_document.apply(by_key.apply(texts.mapInArrow(send, PARCELS), send_back, PARCELS), conclude, schema)
+
+
 def _records(layout: np.dtype, *origin: np.ndarray | int | bool) -> np.ndarray:
     records = np.zeros(len(origin[0]), layout)
     for (name, _), values in zip(ORIGIN, origin, strict=False):
@@ -175,11 +194,6 @@ def _records(layout: np.dtype, *origin: np.ndarray | int | bool) -> np.ndarray:
     return records
 
 
-def _joined(parts: Sequence[np.ndarray]) -> np.ndarray:
-    """Concatenate records as bytes, which is much faster than field by field."""
-    return np.concatenate([part.view(np.uint8) for part in parts]).view(parts[0].dtype)
-
-
 def _merged(records: np.ndarray, layout: np.dtype) -> np.ndarray:
     """One settled record for each maximal span that the records cover, by document."""
     order = np.lexsort((records["variant"], records["id"]))
@@ -189,82 +203,25 @@ def _merged(records: np.ndarray, layout: np.dtype) -> np.ndarray:
     return _records(layout, ids[documents[rows]], variants[documents[rows]], starts, ends - starts, True)
 
 
-def _span_lists(spans: np.ndarray) -> pa.Table:
+def _span_lists(spans: np.ndarray) -> pa.RecordBatch:
     spans = _merged(spans, _SPAN)
     documents = arrays.run_bounds(spans["id"], spans["variant"])
     keys = [spans[name][documents[:-1]] for name in ("id", "variant")]
     edges = [arrays.list_column(spans["start"] + reach, documents) for reach in (0, spans["size"])]
-    return pa.table([*keys, *edges], ["id", "variant", "starts", "ends"])
+    return pa.record_batch([*keys, *edges], ["id", "variant", "starts", "ends"])
 
 
 def _seen_twice(sightings: np.ndarray) -> np.ndarray:
     return sightings.compress(arrays.is_repeated(sightings["tag"].astype(np.uint64)))
 
 
-def _tag_lists(sightings: np.ndarray) -> pa.Table:
+def _tag_lists(sightings: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(sightings["id"].copy())
     ids = sightings["id"][order]
     documents = arrays.run_bounds(ids)
     tags = arrays.list_column(sightings["tag"][order].view(np.int32), documents)
-    return pa.table({"id": ids[documents[:-1]], "tags": tags})
-
-
-def _round_trip(
-    texts: DataFrame,
-    emit: Callable[[Iterator[pa.RecordBatch]], Iterator[Keyed]],
-    emitted: np.dtype,
-    expected: float,
-    judge: Callable[[np.ndarray], np.ndarray],
-    judged: np.dtype,
-    gather: Callable[[np.ndarray], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """``judge`` about ``expected`` records in buckets by key, then ``gather`` the findings in buckets by document."""
-    partitions = shuffle_partitions(texts.sparkSession)
-    buckets = partitions * max(1, math.ceil(expected * emitted.itemsize / BUCKET_BYTES / partitions))
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_pack(*load, buckets) for load in _gathered(emit(batches)))
-
-    def send_back(bucket: pa.Table) -> pa.Table:
-        findings = judge(_unpack(bucket, emitted))
-        return pa.Table.from_batches([_pack(arrays.mix(findings["id"]), findings, buckets)])
-
-    def receive(bucket: pa.Table) -> pa.Table:
-        return gather(_unpack(bucket, judged))
-
-    frame = texts.mapInArrow(send, _PACKED)
-    for step, returns in ((send_back, _PACKED), (receive, schema)):
-        frame = frame.repartitionById(partitions, "bucket").groupBy("bucket").applyInArrow(step, returns)
-    return frame
-
-
-def _pack(keys: np.ndarray, records: np.ndarray, buckets: int) -> pa.RecordBatch:
-    bucket = ((keys >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    bucket, records = bucket[order].astype(np.int32), records.take(order)
-    runs, codec = arrays.run_bounds(bucket), pa.Codec("zstd")
-    data = pa.array([codec.compress(records[a:b].view(np.uint8), asbytes=True) for a, b in pairwise(runs)], pa.binary())
-    return pa.record_batch({"bucket": bucket[runs[:-1]], "size": np.diff(runs) * records.itemsize, "data": data})
-
-
-def _unpack(bucket: pa.Table, layout: np.dtype) -> np.ndarray:
-    parts, codec = zip(bucket["data"].to_pylist(), bucket["size"].to_pylist(), strict=True), pa.Codec("zstd")
-    return np.frombuffer(b"".join(codec.decompress(*part, asbytes=True) for part in parts), layout)
+    return pa.record_batch({"id": ids[documents[:-1]], "tags": tags})
 
 
 def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[part] for batch in batches for part in slices(batch["text"]))
-
-
-def _gathered(parts: Iterable[Keyed]) -> Iterator[Keyed]:
-    """Join small arrays of keys and records into ones of about ``BUCKET_BYTES``."""
-    held, size = [], 0
-    for keys, records in parts:
-        held.append((keys, records))
-        size += records.nbytes
-        if size >= BUCKET_BYTES:
-            load, held, size = tuple(map(_joined, zip(*held, strict=True))), [], 0
-            yield load
-    if size:
-        yield tuple(map(_joined, zip(*held, strict=True)))

@@ -61,7 +61,7 @@ def test_pieces_of_odd_rows_hold_the_tokenizer_s_ids(spark, name):
     assert Counter((*row[:-1], bytes(row.ids)) for row in pieces.collect()) == Counter(expected)
 
 
-TRICKY = st.sampled_from([" ", " ", "  ", "\n", "\x85", "\u00a0", "\u2003", "\u3000", "'s", "é", "a", "1", "<|endoftext|>"])
+TRICKY = st.sampled_from([*"  \n\x85\xa0\u2003\u3000éa1", "  ", "'s", "<|endoftext|>"])
 
 
 @settings(deadline=None, max_examples=300)

@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerloom.llm import queries, repeats
+from ledgerloom.llm import buckets, queries, repeats
 from ledgerloom.llm.anchors import Cover, remove_repeated_windows
 from ledgerloom.llm.prefix_free import Parser, remove_repeated_bytes
 from ledgerloom.llm.texts import Texts
@@ -60,11 +60,13 @@ def cut_bytes(frame, length):
 
 @pytest.fixture(params=["rare", "hot"])
 def landmarks(request, monkeypatch):
+    """The usual settings, or those under which a tiny corpus takes the paths of a huge and skewed one."""
     if request.param == "hot":
         monkeypatch.setattr(repeats, "HOT_SAMPLE_ONE_IN", 1)
         monkeypatch.setattr(repeats, "HOT_SAMPLE_COUNT", 3)
         monkeypatch.setattr(repeats, "MAX_HOT_LANDMARKS", 40)
-        monkeypatch.setattr(repeats, "BUCKET_BYTES", 50_000)
+        monkeypatch.setattr(buckets, "BUCKET_BYTES", 50_000)
+        monkeypatch.setattr(buckets, "MAX_FAN_OUT", 2)
 
 
 def test_odd_rows_match_brute_force(spark, landmarks):
