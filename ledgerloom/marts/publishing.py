@@ -13,7 +13,7 @@ from ledgerloom.marts.customers import customers_query, summarise_customers
 from ledgerloom.marts.ltv import imputed_history
 from ledgerloom.marts.risk import WINDOW_COLUMNS, rate_customers, window_measures
 from ledgerloom.marts.staging import stage, stage_query
-from ledgerloom.session import materialize, spool
+from ledgerloom.session import materialize, side_by_side, spool
 from ledgerloom.sources.landing import LandingTable
 from ledgerloom.sources.warehouse import Warehouse, publish_view
 
@@ -38,29 +38,18 @@ def publish(
 ) -> dict[str, DataFrame]:
     """Publish staging, the marts or both, and return what was published by name. An absent landing table is refused.
 
-    The clock is read once, so all marts share one ``as_of`` and build time. They also share one pass over the
-    transactions, whose result stays private. A caller that would read the views again, as the quality rules do,
-    can ask for ``staged_copies``: it is then given stored rows in their place, and the views are published as ever.
+    A caller that would read the views again, as the quality rules do, can ask for ``staged_copies``: it is then
+    given the build's own stored rows in their place, and the views are published as ever.
     """
     if not layers or not set(layers) <= set(LAYERS):
         raise ValueError(f"Choose layers among {LAYERS}, not {layers}")
-    models = publish_staging(landing, warehouse) if "staging" in layers else {}
-    if "marts" not in layers:
-        return models
-
-    built_at = built_at or datetime.now(timezone.utc)
-    as_of = as_of or built_at.date()
-    transactions = spool(stage(landing.read()), "staged") if staged_copies else stage(landing.read())
-    customers = materialize(summarise_customers(transactions, window_measures(as_of)))
-    if staged_copies:
-        models = {TRANSACTIONS: transactions, CUSTOMERS: customers.drop(*WINDOW_COLUMNS)}
-    return models | warehouse.publish_tables(
-        {
-            RISK_MART: lambda: rate_customers(customers, built_at),
-            CHURN_MART: lambda: churn_scores(customers, as_of, built_at),
-            HISTORY_MART: lambda: ordered_history(customers, built_at),
-        }
+    landed = landing.read()
+    views, built = side_by_side(
+        landing.spark,
+        lambda: publish_staging(landing, warehouse) if "staging" in layers else {},
+        lambda: _publish_marts(landed, warehouse, as_of, built_at, staged_copies) if "marts" in layers else {},
     )
+    return views | built
 
 
 def publish_staging(landing: LandingTable, warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -103,3 +92,21 @@ def mart_freshness(warehouse: Warehouse) -> DataFrame:
         .fillna(0, "transactions")
         .withColumn("mart_state", F.expr(state))
     )
+
+
+def _publish_marts(
+    landed: DataFrame, warehouse: Warehouse, as_of: date | None, built_at: datetime | None, staged_copies: bool
+) -> dict[str, DataFrame]:
+    """All marts share one reading of the clock, and one pass over the transactions whose result stays private."""
+    built_at = built_at or datetime.now(timezone.utc)
+    as_of = as_of or built_at.date()
+    transactions = spool(stage(landed), "staged") if staged_copies else stage(landed)
+    customers = materialize(summarise_customers(transactions, window_measures(as_of)))
+    copies = {TRANSACTIONS: transactions, CUSTOMERS: customers.drop(*WINDOW_COLUMNS)} if staged_copies else {}
+    return copies | warehouse.publish_tables(
+        {
+            RISK_MART: lambda: rate_customers(customers, built_at),
+            CHURN_MART: lambda: churn_scores(customers, as_of, built_at),
+            HISTORY_MART: lambda: ordered_history(customers, built_at),
+        }
+    )

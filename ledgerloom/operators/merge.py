@@ -25,9 +25,15 @@ class UpsertTable(KeyedTable):
     """Holds, for each key, the row that sorts first by ``order`` among all rows ever merged."""
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType, order: Sequence[Column]
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: StructType,
+        order: Sequence[Column],
+        bucket_by: Sequence[str] | None = None,
     ) -> None:
-        super().__init__(spark, path, keys, schema)
+        super().__init__(spark, path, keys, schema, bucket_by=bucket_by)
         self.order = order
 
     def merge(self, rows: DataFrame) -> None:

@@ -1,4 +1,4 @@
-"""Stored staging and history tables that are brought up to date without a rebuild."""
+"""Stored tables that are brought up to date without a rebuild."""
 
 from __future__ import annotations
 
@@ -6,15 +6,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from ledgerloom.forecasting.series import SERIES_KEYS, newest_reading_first
 from ledgerloom.marts.customers import daily_subtotals, summarise_subtotals, sums_as_subtotals
 from ledgerloom.marts.ltv import history_rows
 from ledgerloom.marts.risk import rate_customers, window_measures
 from ledgerloom.marts.staging import clean_transactions, newest_first
 from ledgerloom.operators.merge import DerivedTable, LedgerTable, UpsertTable
 from ledgerloom.sources.keyed import SIGN, KeyedTable
-from ledgerloom.sources.schemas import STAGED
+from ledgerloom.sources.schemas import READINGS, STAGED
 
 
 class StagedTable(UpsertTable):
@@ -62,6 +63,29 @@ class RiskTable(DerivedTable):
         super().__init__(days, f"{folder}/default_risk_{as_of:%Y%m%d}", ["customer_id"], rate)
 
 
+class PointTable(UpsertTable):
+    """The reading that counts for each series and time.
+
+    A series is dealt over a few stripes: a long one is then shared by many tasks, yet any one is found in few buckets.
+    """
+
+    stripes = 32
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        schema, stripe = StructType([*READINGS, StructField("stripe", IntegerType())]), [*SERIES_KEYS, "stripe"]
+        super().__init__(spark, path, [*stripe, "ds"], schema, newest_reading_first(), bucket_by=stripe)
+
+    def merge(self, rows: DataFrame) -> None:
+        """Merge in ``standard_readings``."""
+        super().merge(rows.withColumn("stripe", F.pmod(F.hash("ds"), F.lit(self.stripes))))
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of some keys, or of some whole series."""
+        if "stripe" not in wanted.columns:
+            wanted = wanted.withColumn("stripe", F.explode(F.sequence(F.lit(0), F.lit(self.stripes - 1))))
+        return super().lookup(wanted)
+
+
 class SegmentHistory(KeyedTable):
     """A type-2 table of customer segments, kept by merging in snapshots in date order."""
 

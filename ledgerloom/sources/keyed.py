@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from ledgerloom.operators.joins import hashed
+from ledgerloom.operators.joins import MAX_BROADCAST_KEYS, hashed
 from ledgerloom.sources import folders
 from ledgerloom.sources.tables import bucket_count, empty_table, in_buckets, read_bucketed, store_bucketed
 
@@ -69,14 +69,8 @@ class KeyedTable:
         """
         snapshot, changes = self._current()
         wanted = wanted.to(StructType([self.schema[name] for name in wanted.columns]).toNullable())
-        version = max(self._versions("snapshots"), default=0)
-        if version and set(self.bucket_by) <= set(wanted.columns):
-            buckets = bucket_count(self.spark, self._folder("snapshots", version))
-            bucket = F.pmod(F.hash(*self.bucket_by), F.lit(buckets))
-            counts = dict(wanted.groupBy(bucket).count().collect())
-            snapshot, wanted = snapshot.where(in_buckets(counts)), hashed(wanted, sum(counts.values()))
-        else:
-            wanted = hashed(wanted, wanted.count())
+        snapshot, count = self._narrowed(snapshot, wanted)
+        wanted = hashed(wanted, count)
         found = snapshot.join(wanted, wanted.columns, "left_semi")
         if changes is not None:
             found = self._surviving(found.unionByName(changes.join(wanted, wanted.columns, "left_semi")))
@@ -122,6 +116,19 @@ class KeyedTable:
         version, pending = max(self._versions("snapshots"), default=0), self._pending()
         return self._snapshot(version), self._change_sets(pending) if pending else None
 
+    def _narrowed(self, snapshot: DataFrame, wanted: DataFrame) -> tuple[DataFrame, int]:
+        """As little of the snapshot as its bucketing allows for ``wanted``, and the number of rows in that."""
+        version = max(self._versions("snapshots"), default=0)
+        if not version or not set(self.bucket_by) <= set(wanted.columns):
+            return snapshot, wanted.count()
+        buckets = bucket_count(self.spark, self._folder("snapshots", version))
+        counts = dict(wanted.groupBy(F.pmod(F.hash(*self.bucket_by), F.lit(buckets))).count().collect())
+        snapshot, count = snapshot.where(in_buckets(counts)), sum(counts.values())
+        if count > MAX_BROADCAST_KEYS and len(wanted.columns) > len(self.bucket_by):
+            # A join on more than the bucketing columns shuffles its input, so that is thinned out first.
+            snapshot = snapshot.join(hashed(wanted.select(*self.bucket_by), count), self.bucket_by, "left_semi")
+        return snapshot, count
+
     def _open_snapshot(self, version: int) -> DataFrame:
         if version:
             rows = read_bucketed(self.spark, self._folder("snapshots", version), self.schema, self.bucket_by)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.numeric import or_zero
 from ledgerloom.functions.tails import chi_square_tail
-from ledgerloom.operators.joins import broadcast_if_few, join_on
+from ledgerloom.operators.joins import broadcast_if_few, join_on, salted_join
 from ledgerloom.operators.ranking import with_positions
 from ledgerloom.session import materialize
 
@@ -51,7 +51,7 @@ def chi_square_tests(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     rows = cells.groupBy(*row_keys).agg(F.sum("observed").alias("row_total"), F.min("column_label").alias("opener"))
     columns = cells.groupBy(*column_keys).agg(F.sum("observed").alias("column_total"))
     totals = columns.groupBy(*keys).agg(F.sum("column_total").alias("n"), F.count("*").alias("n_columns"))
-    placed = join_on(join_on(cells, rows, row_keys), join_on(columns, totals, keys), column_keys)
+    placed = salted_join(join_on(cells, rows, row_keys), join_on(columns, totals, keys), column_keys, "row_label")
 
     # An empty cell adds its expected count, and those sum to whatever the occupied cells leave of n.
     n, product = F.col("n"), _exact(F.col("row_total")) * _exact(F.col("column_total"))

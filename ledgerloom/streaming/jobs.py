@@ -19,15 +19,14 @@ from ledgerloom.forecasting.accuracy import MAPE_GATE
 from ledgerloom.forecasting.ensemble import HORIZON
 from ledgerloom.forecasting.estimates import latest_estimates, score_estimates
 from ledgerloom.forecasting.first_order import FORECAST_COLUMNS, fit_first_order, predict_first_order
-from ledgerloom.forecasting.series import SERIES_KEYS, SeriesSet, newest_reading_first, standard_readings
+from ledgerloom.forecasting.series import SERIES_KEYS, SeriesSet, standard_readings
 from ledgerloom.operators.joins import hashed
 from ledgerloom.operators.merge import DerivedTable, TotalsTable, UpsertTable
-from ledgerloom.plans.incremental import RiskTable, StagedTable
+from ledgerloom.plans.incremental import PointTable, RiskTable, StagedTable
 from ledgerloom.quality.audits import batch_health
 from ledgerloom.session import materialize, spool
 from ledgerloom.sources.keyed import KeyedTable
 from ledgerloom.sources.landing import LandingTable, rejected_rows
-from ledgerloom.sources.schemas import READINGS
 from ledgerloom.sources.tables import store
 from ledgerloom.streaming.feeds import StreamRun
 
@@ -111,8 +110,7 @@ def _staged(landed: DataFrame, run: StreamRun) -> StagedTable:
 def _follow_series(
     readings: DataFrame, run: StreamRun, name: str, derive: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    keys = [*SERIES_KEYS, "ds"]
-    points = UpsertTable(readings.sparkSession, run.path("points"), keys, READINGS, newest_reading_first())
+    points = PointTable(readings.sparkSession, run.path("points"))
     return _follow(standard_readings(readings), run, points, DerivedTable(points, run.path(name), SERIES_KEYS, derive))
 
 

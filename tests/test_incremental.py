@@ -10,13 +10,13 @@ from ledgerloom.marts.customers import summarise_customers
 from ledgerloom.marts.risk import default_risk
 from ledgerloom.marts.staging import stage
 from ledgerloom.operators.merge import describe_changes
-from ledgerloom.plans.incremental import CustomerTable, RiskTable, SegmentHistory, StagedTable
+from ledgerloom.plans.incremental import CustomerTable, PointTable, RiskTable, SegmentHistory, StagedTable
 from ledgerloom.reporting import AS_OF, QUARTER_ENDS
 from ledgerloom.session import materialize
 from ledgerloom.sources.keyed import SIGN
-from ledgerloom.sources.schemas import LANDED, STAGED
+from ledgerloom.sources.schemas import LANDED, READINGS, STAGED
 from ledgerloom.sources.tables import read_table
-from tests.support import assert_same_rows, by_key, executed_plan, frame, records, transaction, write_file
+from tests.support import assert_same_rows, by_key, executed_plan, frame, readings, records, transaction, write_file
 
 
 @pytest.fixture
@@ -92,6 +92,16 @@ def test_a_small_increment_reads_only_its_buckets_and_not_the_guest_s_history(sp
     assert "SortMergeJoin" not in executed_plan(staged.read())
 
 
+def test_series_are_found_across_their_stripes_without_a_broadcast(spark, tmp_path, monkeypatch):
+    for module in ("operators.joins", "sources.keyed"):
+        monkeypatch.setattr(f"ledgerloom.{module}.MAX_BROADCAST_KEYS", 0)
+    points = PointTable(spark, str(tmp_path))
+    points.merge(frame(spark, readings(range(100), 1) + readings(range(100), 2), READINGS))
+    points.merge(frame(spark, readings([-1, 7], 1), READINGS))
+    found = records(points.lookup(frame(spark, [{"series_id": 1}], "series_id int")), "ds")
+    assert [row["y"] for row in found] == [-1, *range(1, 100)]
+
+
 def test_a_follower_rebuilds_when_its_source_was_rewritten(spark, staged, tmp_path):
     customers = CustomerTable(staged, str(tmp_path / "customers"))
     staged.merge(frame(spark, [transaction("t1", "old")], LANDED))

@@ -233,8 +233,8 @@ def test_series_do_not_affect_each_other_even_when_a_fit_fails(spark):
 
 def test_the_blend_is_the_weighted_sum_of_its_members(spark):
     series = series_of(spark, weekly_pattern(60, noise=1))
-    forecasts = records(Ensemble(1.2, -0.2, arima_order=(1, 1, 1)).forecast(series, 7))
-    assert len(forecasts) == 7
+    forecasts = records(Ensemble(1.2, -0.2, arima_order=(1, 1, 1)).forecast(series, 7, "quarter_end"), "step")
+    assert [row["ds"] for row in forecasts] == list(pd.date_range("2022-03-31", periods=7, freq="QE"))
     for row in forecasts:
         assert row["ensemble_yhat"] == pytest.approx(1.2 * row["additive_yhat"] - 0.2 * row["arima_yhat"])
 
