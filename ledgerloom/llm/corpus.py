@@ -15,6 +15,7 @@ from ledgerloom.sources.tables import table_path
 WORD = r"[^\x20\x09-\x0D]+"
 FIRST_STAND_IN_ID = 1 << 62
 MAX_BROADCAST_BYTES = 16 << 20
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Rows:
@@ -62,10 +63,17 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def written(frame: DataFrame, label: str) -> DataFrame:
-    """Compute ``frame`` once into a table in the shared folder, where it survives the loss of any executor."""
+    """Compute ``frame`` once into a table in the shared folder, where it survives the loss of any executor.
+
+    The shuffle files behind it are released at once, instead of whenever garbage is next collected.
+    """
     spark = frame.sparkSession
-    path = scratch_folder(spark, label)
-    frame.write.parquet(path, mode="append", compression="zstd")
+    path, usual = scratch_folder(spark, label), spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, True)
+    try:
+        frame.write.parquet(path, mode="append", compression="zstd")
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, usual)
     return spark.read.schema(frame.schema).parquet(path)
 
 
