@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from itertools import combinations
 
@@ -18,6 +17,7 @@ from ledgerloom.llm.corpus import Lookup, Rows, written
 from ledgerloom.llm.texts import Texts, text_function
 
 BITS = 64
+MAX_RADIUS = 6
 CELL_FINGERPRINTS = 256
 _VOTES_OF_BYTE = np.where(np.arange(256)[:, None] >> np.arange(8) & 1, 1.0, -1.0)
 
@@ -72,15 +72,16 @@ def with_classes(table: DataFrame, radius: int = 3) -> DataFrame:
     return rows.restore(roots.onto(keyed, ["id"], "fingerprint", "left"), class_id=F.coalesce("root", "id"))
 
 
-def table_masks(radius: int, fingerprints: int) -> list[int]:
+def table_masks(radius: int) -> list[int]:
     """The bits that each table leads with. Fingerprints within the radius agree on all those of at least one.
 
     The bits are cut into blocks, of which ``radius`` at most can differ, and there is a table for each choice of
-    the others. More blocks are used as the corpus grows, so that few fingerprints share a key by chance.
+    the others. Keeping half of the blocks gives keys of about 32 bits, which even billions of fingerprints
+    rarely share by chance: 20 tables for a radius of 3, and nearly four times as many for each further bit.
     """
-    if not 0 <= radius <= 8:
-        raise ValueError("radius must be between 0 and 8")
-    blocks = max(radius + 1, math.ceil(radius * BITS / (BITS - math.log2(max(fingerprints, 1)))))
+    if not 0 <= radius <= MAX_RADIUS:
+        raise ValueError(f"radius must be between 0 and {MAX_RADIUS}")
+    blocks = max(2 * radius, 1)
     masks = [(1 << BITS * (n + 1) // blocks) - (1 << BITS * n // blocks) for n in range(blocks)]
     return np.array([sum(kept) for kept in combinations(masks, blocks - radius)], np.uint64).view(np.int64).tolist()
 
@@ -95,7 +96,7 @@ def _search(distinct: DataFrame, radius: int, report: Callable[..., pa.RecordBat
             found.append(np.stack([near, near + distance]))
         return report(batch["id"].to_numpy(), *np.hstack(found))
 
-    entries = distinct.withColumn("mask", F.explode(number_array(table_masks(radius, distinct.count()), "bigint")))
+    entries = distinct.withColumn("mask", F.explode(number_array(table_masks(radius), "bigint")))
     key = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
     members = entries.withColumn("family", key).selectExpr("family", "id", "fingerprint", "1 weight", "true probe")
     return compare_in_cells(members, CELL_FINGERPRINTS, compare, LINKS)

@@ -70,6 +70,6 @@ def test_an_empty_table_has_no_classes(spark):
     assert simhash.with_classes(empty).collect() == []
 
 
-@given(st.sets(st.integers(0, 63), max_size=4), st.integers(0, 10**11))
-def test_some_table_avoids_any_bits_within_the_radius(bits, fingerprints):
-    assert any(not mask & sum(1 << bit for bit in bits) for mask in simhash.table_masks(len(bits), fingerprints))
+@given(st.sets(st.integers(0, 63), max_size=simhash.MAX_RADIUS))
+def test_some_table_avoids_any_bits_within_the_radius(bits):
+    assert any(not mask & sum(1 << bit for bit in bits) for mask in simhash.table_masks(len(bits)))
