@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import arrays
 from ledgerloom.llm.components import LINKS, compare_in_cells, connected_components, spanning_links
-from ledgerloom.llm.corpus import FIRST_STAND_IN_ID, Lookup, Rows, written
+from ledgerloom.llm.corpus import FIRST_STAND_IN_ID, Lookup, Rows, compacted, written
 from ledgerloom.llm.texts import Texts, slices, text_function
 
 TOKENS = 128
@@ -122,13 +122,14 @@ class ChosenPathJoin:
             # Nodes with the same smallest id mostly hold the same documents, so they are compared as one family.
             probe = ~F.col("crowded") | (F.col("outsider") if step == steps else F.col("id") == F.col("family"))
             families = members.groupBy("family", "id").agg(F.max(probe).alias("probe")).join(texts, "id")
-            found.append(written(compare_in_cells(families, CELL_BYTES, self._confirm, LINKS), "links"))
+            found.append(compacted(compare_in_cells(families, CELL_BYTES, self._confirm, LINKS), "links"))
             links = reduce(DataFrame.unionByName, found)
             if not any_crowded:
                 break
             labels = links.groupBy(F.col("high").alias("id")).agg(F.min("low").alias("label"))
             crowded = members.where("crowded").groupBy("id").agg(F.collect_set("node").alias("nodes"))
-            walkers = crowded.join(sets, "id").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+            labelled = crowded.join(sets, "id").join(labels, "id", "left")
+            walkers = compacted(labelled.withColumn("label", F.coalesce("label", "id")), "walkers")
         return links
 
     def _open_nodes(self, paths: DataFrame) -> tuple[DataFrame, bool]:
@@ -147,7 +148,7 @@ class ChosenPathJoin:
             .where("least < most")
             .select("node", "id", "family", crowded.alias("crowded"), F.expr("label > least").alias("outsider"))
         )
-        return written(members, "open-nodes"), crowds.count > 0
+        return compacted(members, "open-nodes"), crowds.count > 0
 
     def _sets(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         texts.data = texts.data + (texts.data - np.uint8(ord("A")) < 26) * np.uint8(32)

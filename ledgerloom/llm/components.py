@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import arrays
-from ledgerloom.llm.corpus import Lookup, written
+from ledgerloom.llm.corpus import Lookup, compacted
 from ledgerloom.session import shuffle_partitions
 
 LINKS = "high long, low long"
@@ -91,7 +91,7 @@ def connected_components(links: DataFrame) -> Lookup:
             F.when(to_parent, F.col("high")).otherwise(F.greatest("own", above)).alias("high"),
             F.least("own", above).alias("low"),
         )
-        links = written(moved.where("high != low").distinct(), "links")
+        links = compacted(moved.where("high != low").distinct(), "links")
 
 
 def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -77,6 +77,11 @@ def written(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def compacted(frame: DataFrame, label: str) -> DataFrame:
+    """``written`` for a narrow table that is read several times: one file per core, not per shuffle partition."""
+    return written(frame.repartition(frame.sparkSession.sparkContext.defaultParallelism), label)
+
+
 class Lookup:
     """A stored table to be joined on keys of which one may hold much of the other side.
 
@@ -84,7 +89,7 @@ class Lookup:
     """
 
     def __init__(self, frame: DataFrame, label: str) -> None:
-        self.frame = written(frame, label)
+        self.frame = compacted(frame, label)
         lengths = [F.nvl(F.octet_length(name), F.lit(0)) for name, kind in frame.dtypes if kind == "string"]
         self.count, size = self.frame.agg(F.count("*"), F.sum(sum(lengths, F.lit(16 * len(frame.columns))))).first()
         self.small = (size or 0) <= MAX_BROADCAST_BYTES

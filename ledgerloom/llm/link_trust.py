@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numeric import or_zero
-from ledgerloom.llm.corpus import Lookup, Rows, written
+from ledgerloom.llm.corpus import Lookup, Rows, compacted, written
 
 ALLOW, BLOCK = "allow", "block"
 JUDGEMENT = ("host", "path", "rule", "verdict", "trust", "distrust")
@@ -109,7 +109,7 @@ class UrlFilter:
         totals = Lookup(edges.groupBy("trusting", "host").agg(F.sum("pages").alias("total")), "link-totals")
         passed_on = (self.damping * F.col("pages") / F.col("total")).alias("share")
         shares = totals.onto(edges, ["trusting", "host"], "to").select("trusting", "host", "to", passed_on)
-        shares = written(shares, "link-shares")
+        shares = compacted(shares, "link-shares")
 
         # The scores are the sum of what arrives after 0, 1, 2, ... steps, so each step joins only its own arrivals.
         start = _by_kind(*[{"score": (1 - self.damping) * F.col(kind)} for kind in ("trust", "distrust")])

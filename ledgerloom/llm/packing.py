@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numeric import number_array, quotient
-from ledgerloom.llm.corpus import Rows, with_sum_before, written
+from ledgerloom.llm.corpus import Rows, compacted, with_sum_before, written
 from ledgerloom.operators.ranking import sum_before
 from ledgerloom.session import shuffle_partitions
 
@@ -51,7 +51,7 @@ def best_fit(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
         sequences += opened
         counts[GAP, capacity] += opened
         matched = _sweep(state.select(*empty.columns).unionByName(empty), counts)
-        state = written(_update(matched, capacity), "packing-step")
+        state = compacted(_update(matched, capacity), "packing-step")
         placed.append(state.where(F.col("kind") == PLACED).select("item", "sequence", "offset"))
     located = stored.join(reduce(DataFrame.unionByName, placed), "item", "left")
     return rows.restore(located, sequence_id=F.col("sequence"), offset=F.col("offset"))
