@@ -78,8 +78,13 @@ def written(frame: DataFrame, label: str) -> DataFrame:
 
 
 def compacted(frame: DataFrame, label: str) -> DataFrame:
-    """``written`` for a narrow table that is read several times: one file per core, not per shuffle partition."""
-    return written(frame.repartition(frame.sparkSession.sparkContext.defaultParallelism), label)
+    """``written`` for a narrow table that is read several times: one file per core, not per shuffle partition.
+
+    Rows are dealt by their exact columns, since a repeated task may round its sums or order its lists differently.
+    """
+    files = frame.sparkSession.sparkContext.defaultParallelism
+    exact = [name for name, kind in frame.dtypes if kind in ("bigint", "int", "string", "boolean")]
+    return written(frame.repartitionById(files, F.pmod(F.hash(*exact), F.lit(files))), label)
 
 
 class Lookup:
