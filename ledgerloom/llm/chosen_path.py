@@ -76,11 +76,15 @@ class ChosenPathJoin:
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Exactly one row of each class: that with the smallest id, and among those with the first text."""
         rows = Rows(docs)
-        _, roots = self._connect(rows)
+        sketches, roots = self._connect(rows)
+        keyed = rows.frame.withColumns({"id": rows.id, "variant": rows.variant})
+        firsts = roots.onto(keyed, ["id"], "variant", "left").where(F.isnull("root"))
+        # Choosing among the rows of an id shuffles the texts, which is needless where no id has two.
+        if not sketches.groupBy("id").count().where("count > 1").count():
+            return rows.restore(firsts)
         others = [F.col(name).cast("string") for name in rows.frame.columns]
-        firsts = roots.onto(rows.frame.withColumns({"id": rows.id, "variant": rows.variant}), ["id"], "variant", "left")
         rank = F.row_number().over(Window.partitionBy("id").orderBy(rows["text"], *others))
-        return rows.restore(firsts.where(F.isnull("root")).withColumn("rank", rank).where("rank = 1"))
+        return rows.restore(firsts.withColumn("rank", rank).where("rank = 1"))
 
     def trees(self, depth: int) -> int:
         """How many trees of that depth reach the recall, given that all draw on the same tokens."""

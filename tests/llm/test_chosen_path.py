@@ -12,6 +12,7 @@ from ledgerloom.llm import chosen_path, queries
 from ledgerloom.llm.chosen_path import ChosenPathJoin
 from ledgerloom.llm.components import LINKS, connected_components
 from tests.llm.corpora import bag, documents, edited, odd_rows, prose, smallest_reachable, with_clashing_columns, words
+from tests.support import executed_plan
 
 
 def shingle_set(text, width):
@@ -71,6 +72,13 @@ def test_one_row_of_each_class_stays(spark):
     assert bag(without_ids, "component_id", "kept") == Counter([(3, False), (None, True)])
 
 
+def test_texts_with_unique_ids_are_not_shuffled_to_drop_their_copies(spark):
+    text, other = prose(1, 200), prose(2, 200)
+    kept = ChosenPathJoin().deduplicate(documents(spark, [(5, edited(text, 0, 1)), (3, text), (4, text), (7, other)]))
+    assert "hashpartitioning" not in executed_plan(kept)
+    assert bag(kept, "doc_id", "text") == Counter([(3, text), (7, other)])
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert ChosenPathJoin().classes(documents(spark, [])).collect() == []
 
