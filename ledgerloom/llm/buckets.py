@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.llm.arrays import run_bounds
+from ledgerloom.llm.arrays import bounds_of, run_bounds
 from ledgerloom.session import shuffle_partitions
 
 BUCKET_BYTES = 16 << 20
@@ -60,16 +60,19 @@ class Buckets:
 
 
 def gathered(parts: Iterable[Keyed]) -> Iterator[Keyed]:
-    """Join small arrays of keys and records into ones of about ``BUCKET_BYTES``."""
-    held, size = [], 0
-    for keys, records in parts:
-        held.append((keys, records))
-        size += records.nbytes
-        if size >= BUCKET_BYTES:
-            load, held, size = tuple(map(joined, zip(*held, strict=True))), [], 0
-            yield load
-    if size:
-        yield tuple(map(joined, zip(*held, strict=True)))
+    """Join small arrays of keys and records into ones of about ``BUCKET_BYTES``, and hold none that was handed on."""
+    remaining = iter(parts)
+
+    def next_load() -> Keyed | None:
+        held, size = [], 0
+        for keys, records in remaining:
+            held.append((keys, records))
+            size += records.nbytes
+            if size >= BUCKET_BYTES:
+                break
+        return tuple(map(joined, zip(*held, strict=True))) if size else None
+
+    return iter(next_load, None)
 
 
 def joined(parts: Sequence[np.ndarray]) -> np.ndarray:
@@ -93,9 +96,11 @@ def _by_bucket(
     parcels: DataFrame, layout: np.dtype, step: Callable[[np.ndarray], pa.RecordBatch], schema: str
 ) -> DataFrame:
     def unpack(bucket: pa.Table) -> pa.Table:
-        parts, codec = zip(bucket["data"].to_pylist(), bucket["size"].to_pylist(), strict=True), pa.Codec("zstd")
-        records = np.frombuffer(b"".join(codec.decompress(*part, asbytes=True) for part in parts), layout)
-        return pa.Table.from_batches([step(records)])
+        bounds, codec = bounds_of(bucket["size"].to_numpy()).tolist(), pa.Codec("zstd")
+        data = np.empty(bounds[-1], np.uint8)
+        for parcel, (start, end) in zip(bucket["data"], pairwise(bounds), strict=True):
+            data[start:end] = np.frombuffer(codec.decompress(parcel.as_buffer(), end - start, asbytes=True), np.uint8)
+        return pa.Table.from_batches([step(data.view(layout))])
 
     spread = parcels.repartitionById(shuffle_partitions(parcels.sparkSession), "bucket")
     return spread.groupBy("bucket").applyInArrow(unpack, schema)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -128,24 +129,29 @@ class RepeatSearch:
         return _there_and_back(texts, sight, by_key, _seen_twice, _SIGHTING, _tag_lists, "id long, tags array<int>")
 
     def _repeated_spans(self, marked: DataFrame, hot: Broadcast, by_key: Buckets) -> DataFrame:
+        def split_crowded(keys: np.ndarray, records: np.ndarray) -> Iterable[Keyed]:
+            if not (self.split and (crowded := arrays.is_among(keys, hot.value)).any()):
+                return [(keys, records)]
+            others = keys[~crowded], records.compress(~crowded)
+            return chain([others], self._settle(self.split(records.compress(crowded))))
+
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Keyed]:
             parts = (keyed for batch in _sliced(batches) for keyed in self.describe(Slice(batch, hot.value)))
-            for keys, records in self._settle(parts):
-                crowded = arrays.is_among(keys, hot.value) if self.split else np.zeros(len(keys), bool)
-                yield keys[~crowded], records.compress(~crowded)
-                if crowded.any():
-                    yield from self._settle(self.split(records.compress(crowded)))
+            return chain.from_iterable(starmap(split_crowded, self._settle(parts)))
 
         schema = "id long, variant int, starts array<int>, ends array<int>"
         return _there_and_back(marked, describe, by_key, self._repeated, _SPAN, _span_lists, schema)
 
     def _settle(self, parts: Iterable[Keyed]) -> Iterator[Keyed]:
         """Turn the records that a task can judge alone into spans, keyed by document, so that no key stays hot."""
-        for keys, records in gathered(parts):
+
+        def settle(keys: np.ndarray, records: np.ndarray) -> list[Keyed]:
             outdated = self.outdated(records)
             settled = _merged(records.compress(outdated), self.layout)
-            yield keys[~outdated], records.compress(~outdated)
-            yield arrays.mix(settled["id"]), settled
+            return [(keys[~outdated], records.compress(~outdated)), (arrays.mix(settled["id"]), settled)]
+
+        # Unlike a loop variable, this lets go of one load before the next is gathered.
+        return chain.from_iterable(starmap(settle, gathered(parts)))
 
     def _repeated(self, records: np.ndarray) -> np.ndarray:
         repeated = records["settled"].copy()
@@ -178,7 +184,7 @@ def _there_and_back(
     by_document = Buckets(findings, by_key.count)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (by_key.pack(*load) for load in gathered(emit(batches)))
+        return starmap(by_key.pack, gathered(emit(batches)))
 
     def send_back(records: np.ndarray) -> pa.RecordBatch:
         found = judge(records)
