@@ -6,59 +6,105 @@ import logging
 from collections.abc import Callable
 from datetime import date
 from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.domain import MIN_BATCH_ROWS
+from ledgerloom.functions.numeric import or_zero
 from ledgerloom.marts.customers import summarise_customers
 from ledgerloom.marts.publishing import publish_session_views
 from ledgerloom.marts.staging import clean_transactions, stage
-from ledgerloom.quality.gate import gate_counts
-from ledgerloom.sources.landing import LandingTable, batch_files, read_delivery
+from ledgerloom.quality.gate import refuse_short_batches
+from ledgerloom.sources.landing import BatchFile, LandingTable, batch_files, read_delivery
 from ledgerloom.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
+_OUTCOME = "batch_date date, delivered_rows bigint, passed boolean, loaded_rows bigint, rejected_rows bigint"
+_TOTALS = "landing_rows bigint, staged_rows bigint, staged_defaults bigint, staged_churns bigint"
 
-def ingest(
+
+class Batch(NamedTuple):
+    """One day's files: those now ``delivered``, those that ``earlier`` runs landed, and those that are ``new``."""
+
+    day: date
+    passed: bool
+    delivered: list[BatchFile]
+    earlier: list[BatchFile]
+    new: list[BatchFile]
+
+    @property
+    def rows(self) -> int:
+        return sum(file.rows for file in self.delivered)
+
+    def outcome(self, landed: list[BatchFile]) -> tuple:
+        """The batch's row in a report that counts the loaded and rejected rows of the ``landed`` files."""
+        rejected = sum(file.faulty_rows for file in landed)
+        return self.day, self.rows, self.passed, sum(file.rows for file in landed) - rejected, rejected
+
+
+def load_batches(
     source: str,
     target: LandingTable,
     min_rows: int = MIN_BATCH_ROWS,
     strict: bool = False,
     on_landed: Callable[[date], None] | None = None,
-) -> DataFrame:
-    """Land the batches in the Parquet files at ``source`` that have at least ``min_rows`` rows.
+) -> list[Batch]:
+    """Land each batch of which the Parquet files at ``source`` now hold at least ``min_rows`` rows.
 
     A short batch writes nothing and does not hold up the others, unless ``strict`` makes it raise before
-    any write. Rows that the table cannot take go to its quarantine. Each delivered file is landed exactly
-    once, so the job can be rerun after a stop at any point, and again when more files have come for a day.
+    any write. Rows that the table cannot take go to its quarantine.
 
-    Returns a lazy report with one row per batch; see ``ingest_report``.
+    Files are known by their rows, and each lands exactly once. One that was corrected is a new delivery, and its
+    earlier rows stay landed. One that was only renamed, reordered or compressed anew adds nothing. So the job can be
+    rerun after a stop at any point, and whenever files have come or changed.
     """
-    delivery = read_delivery(target.spark, source)
-    unseen, counts = [], []
-    for day, delivered in groupby(batch_files(delivery), key=lambda file: file.day):
-        known = set(target.landed_files(day))
-        new = [file for file in delivered if file not in known]
-        rows, faulty = (sum(getattr(file, count) for file in (*known, *new)) for count in ("rows", "faulty_rows"))
-        counts.append((day, rows, faulty))
-        if rows < min_rows:
-            log.warning("Batch %s is held back: %d rows, below the minimum of %d", day, rows, min_rows)
-        elif new:
-            log.info("Landing %d new files of batch %s, which has %d delivered rows", len(new), day, rows)
-            unseen += new
-    batches = literal_table(target.spark, counts, "batch_date date, row_count bigint, faulty_rows bigint")
-    gate = gate_counts(batches, min_rows, strict)
-    target.append_files(delivery, unseen, on_landed)
+    delivery, batches = read_delivery(target.spark, source), []
+    for day, files in groupby(batch_files(delivery), key=lambda file: file.day):
+        delivered, earlier = list(files), target.landed_files(day)
+        passed = sum(file.rows for file in delivered) >= min_rows
+        new = [file for file in delivered if passed and file not in earlier]
+        batches.append(Batch(day, passed, delivered, list(earlier), new))
+        _announce(batches[-1], min_rows)
+    if strict:
+        refuse_short_batches([(batch.day, batch.rows) for batch in batches if not batch.passed], min_rows)
+    target.append_files(delivery, [file for batch in batches for file in batch.new], on_landed)
+    return batches
 
+
+def ingest(
+    source: str,
+    target: LandingTable,
+    min_rows: int = MIN_BATCH_ROWS,
+    strict: bool = False,
+    on_landed: Callable[[date], None] | None = None,
+) -> DataFrame:
+    """``load_batches`` and refresh staging. Returns a lazy ``ingest_report`` on all runs so far."""
+    batches = load_batches(source, target, min_rows, strict, on_landed)
     landed = target.read_with_batches()
-    transactions = stage(landed)
-    publish_session_views(transactions, summarise_customers(transactions))
-    return ingest_report(gate, landed)
+    _refresh_staging(landed)
+    outcomes = [batch.outcome(batch.earlier + batch.new) for batch in batches]
+    return ingest_report(literal_table(target.spark, outcomes, _OUTCOME), landed)
+
+
+def audited_ingest(
+    source: str, target: LandingTable, min_rows: int = MIN_BATCH_ROWS, strict: bool = False
+) -> DataFrame:
+    """Like ``ingest``, but report what this run alone loaded and rejected, to follow a correction of the feed.
+
+    Each batch's row also has the size of the landing table, and the size and flag totals of staging, after the run.
+    """
+    batches = load_batches(source, target, min_rows, strict)
+    landed = target.read()
+    flags = [or_zero(F.sum(flag)) for flag in ("default_flag", "churn_flag")]
+    totals = landed.count(), *_refresh_staging(landed).agg(F.count("*"), *flags).first()
+    outcomes = [(*batch.outcome(batch.new), *totals) for batch in batches]
+    return literal_table(target.spark, outcomes, f"{_OUTCOME}, {_TOTALS}")
 
 
-def ingest_report(gate: DataFrame, landed: DataFrame) -> DataFrame:
+def ingest_report(outcomes: DataFrame, landed: DataFrame) -> DataFrame:
     """Per batch: rows delivered, loaded and rejected, and the size of landing and staging after it.
 
     A transaction adds to staging only in the first batch that holds it, so one pass over the landed ids
@@ -70,23 +116,31 @@ def ingest_report(gate: DataFrame, landed: DataFrame) -> DataFrame:
         .agg(F.expr("if(count(batch_date) = count(*), min(batch_date), null) as batch_date"))
     )
     # Every batch gets a zero in both layers, so that one which landed nothing still shows their sizes.
+    zeros = outcomes.selectExpr("batch_date", "explode(array('landing', 'staged')) as layer", "0 as added")
     growth = (
         landed.selectExpr("batch_date", "'landing' as layer", "1 as added")
         .unionByName(first_batches.selectExpr("batch_date", "'staged' as layer", "1 as added"))
-        .unionByName(gate.selectExpr("batch_date", "explode(array('landing', 'staged')) as layer", "0 as added"))
+        .unionByName(zeros)
         .groupBy("layer", "batch_date")
         .agg(F.sum("added").alias("added"))
         .withColumn("rows", F.sum("added").over(Window.partitionBy("layer").orderBy("batch_date")))
         .groupBy("batch_date")
         .pivot("layer", ["landing", "staged"])
-        .agg(F.max("added").alias("added"), F.max("rows").alias("rows"))
-    )
-    return gate.join(growth, "batch_date").selectExpr(
-        "batch_date",
-        "row_count as delivered_rows",
-        "passed",
-        "landing_added as loaded_rows",
-        "if(passed, faulty_rows, 0) as rejected_rows",
-        "landing_rows",
-        "staged_rows",
+        .agg(F.max("rows"))
     )
+    sizes = "landing as landing_rows", "staged as staged_rows"
+    return outcomes.join(growth, "batch_date").selectExpr(*outcomes.columns, *sizes)
+
+
+def _refresh_staging(landed: DataFrame) -> DataFrame:
+    transactions = stage(landed)
+    publish_session_views(transactions, summarise_customers(transactions))
+    return transactions
+
+
+def _announce(batch: Batch, min_rows: int) -> None:
+    if not batch.passed:
+        log.warning("Batch %s is held back: %d rows, below the minimum of %d", batch.day, batch.rows, min_rows)
+    elif batch.new:
+        corrected = {file.path for file in batch.new} & {file.path for file in batch.earlier}
+        log.info("Landing %d files of batch %s, of which %d are corrections", len(batch.new), batch.day, len(corrected))

@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from ledgerloom.domain import MIN_BATCH_ROWS
 from ledgerloom.functions.numeric import or_zero
 from ledgerloom.marts.staging import clean_transactions, newest_first
-from ledgerloom.plans.ingest import ingest
+from ledgerloom.plans.ingest import load_batches
 from ledgerloom.session import materialize
-from ledgerloom.sources import folders
 from ledgerloom.sources.landing import LandingTable, is_faulty, read_delivery
-from ledgerloom.sources.schemas import INCOMING
-from ledgerloom.sources.tables import empty_table, store
+from ledgerloom.sources.tables import store
 
 _MEASURES = ("row_count", "amount_total", "unvalued_rows")
 
@@ -28,20 +26,21 @@ def reconcile(source: str, landing: LandingTable, path: str, min_rows: int = MIN
     A row is ``held_back`` with a short batch, or ``rejected`` by the landing table. Otherwise it is ``superseded`` by
     another version, is the ``staged`` version, or is a ``repeated`` copy of that. The last four are counted in what
     was stored, and the job raises if they do not add up to the files. ``source`` must hold all files of its days.
+    What a file held before it was corrected counts as history.
     """
-    ingest(source, landing, min_rows)
+    batches = [batch for batch in load_batches(source, landing, min_rows) if batch.passed]
     batch_size = F.sum("row_count").over(Window.partitionBy("batch_date"))
     delivery = read_delivery(landing.spark, source)
     judged = delivery.withColumn("fate", F.when(is_faulty(), "rejected").otherwise("landed"))
     gated = _tally(judged).withColumn("fate", F.when(batch_size < min_rows, "held_back").otherwise(F.col("fate")))
     delivered = materialize(_add_up(gated))
     expected = delivered.where("fate != 'held_back'")
-    passed = F.col("batch_date").isin([row.batch_date for row in expected.collect()])
 
-    landed = landing.read_with_batches()
+    days = [batch.day for batch in batches]
+    current = landing.came_from([file for batch in batches for file in batch.delivered])
     stored = materialize(
-        _tally(landed.where(passed).withColumn("fate", F.lit("landed"))).unionByName(
-            _tally(_quarantined(landing).where(passed).withColumn("fate", F.lit("rejected")))
+        _tally(landing.read_with_origins(days).where(current).withColumn("fate", F.lit("landed"))).unionByName(
+            _tally(landing.read_rejects(days).where(current).withColumn("fate", F.lit("rejected")))
         )
     )
     if mismatches := set(expected.collect()) ^ set(stored.collect()):
@@ -49,7 +48,8 @@ def reconcile(source: str, landing: LandingTable, path: str, min_rows: int = MIN
         raise ReconciliationError(f"Rows were lost or doubled: the {details} differ from the delivery")
 
     # What is not a copy of a staged row is superseded, so only the winning versions are ever ranked.
-    winners = materialize(_winning_rows(landed).where(passed))
+    landed = landing.read_with_origins().withColumn("batch_date", F.when(current, F.col("batch_date")))
+    winners = materialize(_winning_rows(landed).where("batch_date is not null"))
     superseded = stored.where("fate = 'landed'").unionByName(winners.withColumns({m: -F.col(m) for m in _MEASURES}))
     fates = (
         delivered.where("fate != 'landed'")
@@ -75,12 +75,6 @@ def _winning_rows(landed: DataFrame) -> DataFrame:
     return _add_up(_measured(copies, F.col("copies")))
 
 
-def _quarantined(landing: LandingTable) -> DataFrame:
-    if not folders.exists(landing.spark, landing.quarantine_path):
-        return empty_table(landing.spark, INCOMING)
-    return landing.spark.read.schema(INCOMING).parquet(landing.quarantine_path)
-
-
 def _tally(rows: DataFrame) -> DataFrame:
     return _add_up(_measured(clean_transactions(rows, carry=["batch_date", "fate"]), F.lit(1)))
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +20,10 @@ def gate_calendar(delivery: DataFrame, min_rows: int = MIN_BATCH_ROWS, strict: b
     span = delivery.select(F.sequence(F.min("batch_date"), F.max("batch_date")).alias("days"))
     calendar = span.select(F.explode("days").alias("batch_date"), F.lit(0).alias("rows"))
     rows = delivery.select("batch_date", F.lit(1).alias("rows")).unionByName(calendar)
-    return gate_counts(rows.groupBy("batch_date").agg(F.sum("rows").alias("row_count")), min_rows, strict)
+    counts = rows.groupBy("batch_date").agg(F.sum("rows").alias("row_count"))
+    if strict:
+        refuse_short_batches(counts.where(F.col("row_count") < min_rows).collect(), min_rows)
+    return counts.withColumn("passed", F.col("row_count") >= min_rows)
 
 
 def require_rows(batch: DataFrame, min_rows: int = MIN_BATCH_ROWS) -> int:
@@ -28,10 +34,8 @@ def require_rows(batch: DataFrame, min_rows: int = MIN_BATCH_ROWS) -> int:
     return rows
 
 
-def gate_counts(counts: DataFrame, min_rows: int, strict: bool) -> DataFrame:
-    """Add whether the ``row_count`` of each batch ``passed``. ``strict`` raises if one did not."""
-    judged = counts.withColumn("passed", F.col("row_count") >= min_rows)
-    if strict and (short := sorted(judged.where("not passed").collect())):
-        details = ", ".join(f"{batch.batch_date} has {batch.row_count} rows" for batch in short)
+def refuse_short_batches(short: Collection[tuple[date, int]], min_rows: int) -> None:
+    """Raise if there are any ``short`` batches, naming the day and the size of each."""
+    if short:
+        details = ", ".join(f"{day} has {rows} rows" for day, rows in sorted(short))
         raise ShortBatchError(f"Batches below the minimum of {min_rows}: {details}")
-    return judged

@@ -6,24 +6,25 @@ import json
 import logging
 import re
 import uuid
-from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
+from hashlib import sha256
 from operator import or_
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerloom.domain import FLAG_COLUMNS, REQUIRED_COLUMNS
 from ledgerloom.functions.dates import midnight
-from ledgerloom.session import scratch_folder
+from ledgerloom.session import scratch_folder, side_by_side
 from ledgerloom.sources import folders
+from ledgerloom.sources.digests import Digest, combined, content_digest
 from ledgerloom.sources.schemas import INCOMING, LANDED, align_columns
-from ledgerloom.sources.tables import empty_table, read_parquet, store, store_partitions
+from ledgerloom.sources.tables import empty_table, measured_write, read_parquet, sql_name, store_partitions
 
 log = logging.getLogger(__name__)
 
@@ -40,22 +41,35 @@ MAX_FLAG = 9
 
 ROWS_PER_INSERT = 10_000
 
+# The delivered file that a stored row came from, as it was then called, and the load that brought it.
+ORIGIN = StructType([StructField(name, StringType()) for name in ("delivered_file", "load")])
+
 _STORED = StructType([INCOMING["batch_date"], *LANDED])
+_REJECTED = StructType([*INCOMING, StructField("faulty_columns", StringType())])
 _EMPTY_LOAD = "empty"
+_DAILY_LOAD = re.compile(r"(\d{4}-\d\d-\d\d)_")
 
 
 class LandingError(ValueError):
-    """The landing table is absent, or is not the one described."""
+    """The landing table is absent or is not the one described, or a delivery changed while it was loaded."""
+
 
+@dataclass(frozen=True)
+class BatchFile:
+    """The rows of one day in one delivered file, known by their content and not by the file's name, size or order.
 
-class BatchFile(NamedTuple):
-    """The rows of one day in one delivered file. A file counts as the same while its path and size are."""
+    ``copy`` numbers the files of a delivery that hold the very same rows, since each of them is to be landed.
+    """
 
     day: date
-    path: str
-    size: int
-    rows: int
-    faulty_rows: int
+    digest: Digest
+    copy: int
+    faulty_rows: int = field(compare=False)
+    path: str = field(compare=False)
+
+    @property
+    def rows(self) -> int:
+        return self.digest[0]
 
 
 def read_delivery(spark: SparkSession, path: str) -> DataFrame:
@@ -64,9 +78,15 @@ def read_delivery(spark: SparkSession, path: str) -> DataFrame:
 
 
 def batch_files(delivery: DataFrame) -> list[BatchFile]:
-    """What the files behind ``read_delivery`` hold, by day."""
-    groups = delivery.groupBy("batch_date", "_metadata.file_path", "_metadata.file_size")
-    return sorted(BatchFile(*found) for found in groups.agg(F.count("*"), F.count_if(is_faulty())).collect())
+    """What the files behind ``read_delivery`` now hold, by day."""
+    groups = delivery.groupBy("batch_date", "_metadata.file_path")
+    found = groups.agg(content_digest(INCOMING.names), F.count_if(is_faulty())).collect()
+    files, copies = [], Counter()
+    for day, path, sums, faulty_rows in sorted(found):
+        digest = tuple(sums)
+        copies[digest] += 1
+        files.append(BatchFile(day, digest, copies[digest], faulty_rows, path))
+    return files
 
 
 def is_faulty() -> Column:
@@ -74,17 +94,21 @@ def is_faulty() -> Column:
     return reduce(or_, _faults().values()).eqNullSafe(True)
 
 
-def accepted_rows(delivery: DataFrame) -> DataFrame:
-    """The acceptable rows in the landing table's types, with their ``batch_date``. Text is untouched.
+def load_time() -> Column:
+    """A delivered row's ``ingested_at`` once it is landed.
 
-    A missing ``ingested_at`` becomes the last second of the batch day, so that a retry lands the same rows.
-    Rows outside any batch get the current time.
+    A missing one becomes the last second of the batch day, so that a retry lands the same rows. Rows outside any
+    batch get the current time.
     """
-    delivery = align_columns(delivery, INCOMING, REQUIRED_COLUMNS)
     batch_close = midnight(F.col("batch_date")) + F.expr("interval '23:59:59' hour to second")
-    stamp = F.coalesce(F.col("ingested_at").cast("timestamp_ntz"), batch_close, F.localtimestamp())
-    typed = [F.col(field.name).cast(field.dataType) for field in _STORED]
-    return delivery.where(~is_faulty()).withColumn("ingested_at", stamp).select(*typed)
+    return F.coalesce(F.col("ingested_at").cast("timestamp_ntz"), batch_close, F.localtimestamp())
+
+
+def accepted_rows(delivery: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The acceptable rows in the landing table's types, with their ``batch_date`` and the columns in ``carry``."""
+    delivery = align_columns(delivery, INCOMING, REQUIRED_COLUMNS)
+    typed = [F.col(column.name).cast(column.dataType) for column in _STORED]
+    return delivery.where(~is_faulty()).withColumn("ingested_at", load_time()).select(*typed, *carry)
 
 
 def rejected_rows(delivery: DataFrame) -> DataFrame:
@@ -101,7 +125,7 @@ def quarantine(delivery: DataFrame, path: str) -> DataFrame:
 
 def overwrite_folder(delivery: DataFrame, path: str) -> int:
     """Make a delivery, as it is, the only content of a Parquet folder. Returns the rows written."""
-    rows = store(delivery, path).count()
+    rows = measured_write(delivery, lambda frame: frame.write.parquet(path, mode="overwrite"))["rows"]
     log.info("Replaced %s with %d rows", path, rows)
     return rows
 
@@ -116,17 +140,16 @@ def append_to_database(
     widths = ", ".join(f"{name} VARCHAR({limit})" for name, limit in MAX_LENGTHS.items())
     options = {"batchsize": str(ROWS_PER_INSERT), "createTableColumnTypes": widths, **(properties or {})}
     rows = accepted_rows(delivery).drop("batch_date")
-    rows.write.jdbc(url, table, mode="append", properties=options)
-    return rows.count()
+    return measured_write(rows, lambda frame: frame.write.jdbc(url, table, mode="append", properties=options))["rows"]
 
 
 @dataclass(frozen=True)
 class LandingTable:
     """Parquet files under ``path``, one folder per load, for one writer at a time.
 
-    A load counts only once it has a receipt, which also lists the delivered files in it. Readers therefore never see
-    part of a load, and a retry overwrites whatever a stopped attempt left behind. ``history`` names rows that were
-    landed before this table existed. The table remembers it; they are read where they lie and never changed.
+    A load counts only once it has a receipt, which lists its days and the content of the delivered files in it.
+    Readers therefore never see part of a load, nor whatever a stopped attempt left behind. ``history`` names rows that
+    were landed before this table existed. The table remembers it; they are read where they lie and never changed.
     """
 
     spark: SparkSession
@@ -156,35 +179,54 @@ class LandingTable:
         """Whether the named load is completely landed."""
         return folders.exists(self.spark, self._receipt(_checked(load_id)))
 
-    def landed_files(self, day: date) -> list[BatchFile]:
-        """The delivered files whose rows of that day are landed."""
-        receipts = [json.loads(folders.read_text(self.spark, path)) for path in self._receipts(f"{day}_*")]
-        return [BatchFile(day, *file) for receipt in receipts for file in receipt["files"]]
+    def landed_files(self, day: date) -> dict[BatchFile, str]:
+        """The delivered files whose rows of that day are landed, each with its load."""
+        return {
+            BatchFile(day, tuple(file["digest"]), file["copy"], file["faulty_rows"], file["path"]): load_id
+            for load_id in self._loads(f"{day}_*")
+            for file in self._read_receipt(load_id)["files"]
+        }
 
     def read(self) -> DataFrame:
         """All landed rows."""
         return self.read_with_batches().drop("batch_date")
 
-    def read_with_batches(self) -> DataFrame:
-        """All landed rows with the ``batch_date`` that delivered them, which is null for the history."""
-        self._require()
-        loads = [self._folder(path.rpartition("/")[2].removesuffix(".json")) for path in self._receipts("*")]
-        rows = self.spark.read.schema(_STORED).parquet(*loads)
-        if history := self._history():
+    def read_with_batches(self, days: Collection[date] | None = None) -> DataFrame:
+        """All landed rows with the ``batch_date`` that delivered them, which is null for the history.
+
+        Given ``days``, only their batches are returned, and the files of other loads are not even listed.
+        """
+        return self.read_with_origins(days).drop(*ORIGIN.names)
+
+    def read_with_origins(self, days: Collection[date] | None = None) -> DataFrame:
+        """``read_with_batches`` with the ``ORIGIN`` of each row."""
+        rows = self._read_loads(self.path, _STORED, days)
+        if days is None and (history := self._history()):
             earlier = read_parquet(self.spark, history, LANDED, REQUIRED_COLUMNS)
             return rows.unionByName(earlier, allowMissingColumns=True)
         return rows
 
+    def read_rejects(self, days: Collection[date] | None = None) -> DataFrame:
+        """The rows that ``append_files`` has quarantined, of all batches or those of ``days``, with their origin."""
+        return self._read_loads(self.quarantine_path, _REJECTED, days, daily_only=True)
+
+    def came_from(self, files: Collection[BatchFile]) -> Column:
+        """Whether a row's ``ORIGIN`` is one of these files, rather than an earlier version of it or any other file."""
+        wanted = set(files)
+        landed = [entry for day in {file.day for file in files} for entry in self.landed_files(day).items()]
+        origins = [f"{file.path} {load_id}" for file, load_id in landed if file in wanted]
+        return F.concat_ws(" ", *ORIGIN.names).isin(origins)
+
     def query(self) -> str:
         """``read`` as SQL that any session can run, and that gives the loads that are complete whenever it does."""
         self._require()
         table, receipts = (folders.absolute(self.spark, path) for path in (self.path, self._receipt("*")))
-        complete = f"SELECT get_json_object(value, '$.load') FROM text.{_quoted(receipts)}"
-        parts = [f"SELECT {', '.join(LANDED.names)} FROM parquet.{_quoted(table)} WHERE string(load) IN ({complete})"]
+        complete = f"SELECT get_json_object(value, '$.load') FROM text.{sql_name(receipts)}"
+        parts = [f"SELECT {', '.join(LANDED.names)} FROM parquet.{sql_name(table)} WHERE string(load) IN ({complete})"]
         if history := self._history():
             present = {name.lower() for name in self.spark.read.parquet(history).columns}
             typed = [f"cast({f.name if f.name in present else 'null'} AS {f.dataType.simpleString()})" for f in LANDED]
-            parts.append(f"SELECT {', '.join(typed)} FROM parquet.{_quoted(history)}")
+            parts.append(f"SELECT {', '.join(typed)} FROM parquet.{sql_name(history)}")
         return " UNION ALL ".join(parts)
 
     def append(self, delivery: DataFrame, load_id: str | None = None) -> int:
@@ -195,35 +237,52 @@ class LandingTable:
         """
         rows = accepted_rows(delivery)
         load_id = load_id or f"append-{uuid.uuid4().hex}"
+        if _DAILY_LOAD.match(load_id):
+            raise ValueError(f"A load id like {load_id!r} is kept for the delivered files of that day")
         self.create()
         if self.has_load(load_id):
             return 0
-        loaded = store(rows, self._folder(load_id)).count()
-        self._commit(load_id)
-        log.info("Appended %d rows to %s as load %s", loaded, self.path, load_id)
-        return loaded
+        written = measured_write(
+            rows,
+            lambda frame: frame.write.parquet(self._folder(load_id), mode="overwrite"),
+            days=F.collect_set(F.col("batch_date").cast("string")),
+        )
+        self._commit(load_id, written["days"])
+        log.info("Appended %d rows to %s as load %s", written["rows"], self.path, load_id)
+        return written["rows"]
 
     def append_files(
         self, delivery: DataFrame, files: Sequence[BatchFile], on_landed: Callable[[date], None] | None = None
     ) -> None:
         """Land some ``batch_files`` of a delivery as one further load per day, and quarantine their rejects.
 
-        ``on_landed`` is called with each day as soon as its load has become visible.
+        Both writes report what they stored. Unless that is just what ``files`` describes, a file was rewritten in the
+        meantime: this then raises, and lands nothing. ``on_landed`` is called with each day once it is visible.
         """
         self.create()
+        if not files:
+            return
         by_day = defaultdict(list)
         for file in files:
             by_day[file.day].append(file)
-        loads = {day: f"{day}_{len(self._receipts(f'{day}_*')) + 1}" for day in by_day}
-        if loads:
-            place = F.concat_ws(" ", "batch_date", "_metadata.file_path")
-            load = F.create_map(*[F.lit(part) for entry in loads.items() for part in entry])[F.col("batch_date")]
-            rows = delivery.where(place.isin([f"{file.day} {file.path}" for file in files]))
-            # Rejects go first: once a file counts as landed, no retry will look at it again.
-            store_partitions(rejected_rows(rows).withColumn("load", load), self.quarantine_path, "load")
-            store_partitions(accepted_rows(rows).withColumn("load", load), self.path, "load")
+        loads = {day: _daily_load_id(day, of_day) for day, of_day in by_day.items()}
+        load = F.create_map(*[F.lit(part) for entry in loads.items() for part in entry])[F.col("batch_date")]
+        path = F.col("_metadata.file_path")
+        rows = (
+            delivery.where(path.isin(sorted({file.path for file in files})))
+            .where(F.concat_ws(" ", "batch_date", path).isin([f"{file.day} {file.path}" for file in files]))
+            .withColumns({"delivered_file": path, "load": load})
+        )
+        loaded, rejected = side_by_side(
+            self.spark,
+            lambda: _store_loads(rows.where(~is_faulty()), partial(accepted_rows, carry=ORIGIN.names), self.path),
+            lambda: _store_loads(rows.where(is_faulty()), rejected_rows, self.quarantine_path),
+        )
+        if combined([loaded, rejected]) != combined(file.digest for file in files):
+            raise LandingError("A delivered file changed while it was being loaded; nothing was landed")
+        log.info("Stored %d rows in %s and %d in its quarantine", loaded[0], self.path, rejected[0])
         for day, load_id in loads.items():
-            self._commit(load_id, by_day[day])
+            self._commit(load_id, [str(day)], by_day[day])
             if on_landed:
                 on_landed(day)
 
@@ -252,14 +311,51 @@ class LandingTable:
     def _receipt(self, load_id: str) -> str:
         return f"{self.path}/_receipts/{load_id}.json"
 
-    def _receipts(self, pattern: str) -> list[str]:
-        return folders.matching(self.spark, self._receipt(pattern))
+    def _read_receipt(self, load_id: str) -> dict:
+        return json.loads(folders.read_text(self.spark, self._receipt(load_id)))
+
+    def _loads(self, pattern: str = "*") -> list[str]:
+        receipts = folders.matching(self.spark, self._receipt(pattern))
+        return [path.rpartition("/")[2].removesuffix(".json") for path in receipts]
+
+    def _days(self, load_id: str) -> set[date]:
+        daily = _DAILY_LOAD.match(load_id)
+        return set(map(date.fromisoformat, daily.groups() if daily else self._read_receipt(load_id)["days"]))
+
+    def _read_loads(
+        self, root: str, columns: StructType, days: Collection[date] | None, daily_only: bool = False
+    ) -> DataFrame:
+        self._require()
+        schema = StructType([*columns, *ORIGIN])
+        loads = [load_id for load_id in self._loads() if _DAILY_LOAD.match(load_id) or not daily_only]
+        paths = [f"{root}/load={load_id}" for load_id in loads if days is None or self._days(load_id) & set(days)]
+        if not paths:
+            return empty_table(self.spark, schema)
+        rows = self.spark.read.schema(schema).option("basePath", root).parquet(*paths)
+        return rows if days is None else rows.where(F.col("batch_date").isin(list(days)))
+
+    def _commit(self, load_id: str, days: Collection[str] = (), files: Sequence[BatchFile] = ()) -> None:
+        # A load has no folder yet where none of its rows went.
+        for root in (self.path, self.quarantine_path) if files else (self.path,):
+            folders.touch(self.spark, f"{root}/load={load_id}/_SUCCESS")
+        receipt = {"load": load_id, "days": sorted(days), "files": [vars(file) for file in files]}
+        folders.write_text(self.spark, self._receipt(load_id), json.dumps(receipt, default=str))
 
-    def _commit(self, load_id: str, files: Sequence[BatchFile] = ()) -> None:
-        # A load of which every row was rejected has no folder yet.
-        folders.touch(self.spark, f"{self._folder(load_id)}/_SUCCESS")
-        receipt = {"load": load_id, "files": [file[1:] for file in files]}
-        folders.write_text(self.spark, self._receipt(load_id), json.dumps(receipt))
+
+def _daily_load_id(day: date, files: Sequence[BatchFile]) -> str:
+    """Named for its content, so that a retry meets the leftovers of a stopped attempt only if it replaces them all."""
+    content = json.dumps(sorted((file.digest, file.copy) for file in files))
+    return f"{day}_{sha256(content.encode()).hexdigest()[:16]}"
+
+
+def _store_loads(delivered: DataFrame, convert: Callable[[DataFrame], DataFrame], root: str) -> Digest:
+    """Write converted rows into the folders of their loads. Returns the digest that they had as delivered."""
+
+    def write(rows: DataFrame) -> None:
+        writer = convert(rows).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(root, mode="overwrite", partitionBy="load")
+
+    return tuple(measured_write(delivered, write, digest=content_digest(INCOMING.names))["digest"])
 
 
 def _checked(load_id: str) -> str:
@@ -268,10 +364,6 @@ def _checked(load_id: str) -> str:
     return load_id
 
 
-def _quoted(path: str) -> str:
-    return "`" + path.replace("`", "``") + "`"
-
-
 def _faults() -> dict[str, Column]:
     """For each constrained column, in table order, the test that is true when the column is at fault."""
     tests: dict[str, list[Column]] = {name: [] for name in LANDED.names}

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
@@ -60,6 +61,14 @@ def store_partitions(frame: DataFrame, path: str, partition_column: str) -> Data
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
+def measured_write(frame: DataFrame, write: Callable[[DataFrame], object], **measures: Column) -> dict[str, Any]:
+    """Call ``write`` with ``frame``. Returns the ``rows`` that it wrote and further aggregates, from that same pass."""
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    write(frame.observe(observation, F.count("*").alias("rows"), *named))
+    return observation.get
+
+
 def store_bucketed(frame: DataFrame, path: str, keys: Sequence[str], buckets: int | None = None) -> None:
     """Replace the content of a folder with ``frame`` in sorted buckets, by default one per shuffle partition."""
     spark = frame.sparkSession
@@ -95,6 +104,11 @@ def sql_location(spark: SparkSession, path: str) -> str:
     return "'" + folders.absolute(spark, path).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def sql_name(name: str) -> str:
+    """A name or a path as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of configuration as a DataFrame that needs no Python worker to be read."""
     declared = StructType.fromDDL(schema)

@@ -119,7 +119,7 @@ def test_a_stopped_ingest_is_finished_by_a_retry(spark, source, landing, tmp_pat
     with pytest.raises(InterruptedError):
         ingest(source, landing, 4, on_landed=stop)
     # A write can also stop with a stray file in place.
-    leftover = next(Path(landing.path, "load=2024-01-04_1").glob("*.parquet"))
+    leftover = next(Path(landing.path).glob("load=2024-01-04_*/*.parquet"))
     shutil.copy(leftover, leftover.with_name("part-stray.parquet"))
     assert landed_ids(landing) == [name for name in ALL_IDS if int(name[1]) <= last_day]
 
@@ -178,7 +178,7 @@ def test_every_delivered_row_has_one_fate_and_a_doubled_one_is_noticed(spark, tm
         (2, "staged"): (1, 0, 1),
         (3, "held_back"): (1, 16, 0),
     }
-    landed = next(Path(landing.path, "load=2024-01-02_1").glob("*.parquet"))
+    landed = next(Path(landing.path).glob("load=2024-01-02_*/*.parquet"))
     shutil.copy(landed, landed.with_name("part-copy.parquet"))
     with pytest.raises(ReconciliationError, match="the landed rows of 2024-01-02 differ"):
         reconcile(source, landing, out, 2)
@@ -197,7 +197,12 @@ def test_an_overwrite_replaces_content_and_schema(spark, source, tmp_path):
 
 def test_the_database_sink_is_handed_only_acceptable_rows(spark, source, monkeypatch):
     calls = []
-    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda writer, *args, **options: calls.append((writer._df, options)))
+
+    def discard(writer, *args, **options):
+        calls.append((writer._df, options))
+        writer.save(format="noop", mode="append")
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", discard)
     # The address is made up for the test; nothing connects to it.
     assert append_to_database(read_delivery(spark, source), "jdbc:example:landing", "transactions") == 10
     ((rows, options),) = calls
