@@ -19,9 +19,10 @@ from ledgerloom.forecasting.ensemble import ADDITIVE_WEIGHT, HORIZON, Ensemble
 from ledgerloom.forecasting.release import release_forecasts
 from ledgerloom.forecasting.series import SERIES_KEYS, SeriesSet
 from ledgerloom.forecasting.time_axis import CALENDAR_STEPS, FIXED_STEPS
+from ledgerloom.marts.changes import last_rebuild_changes
 from ledgerloom.marts.publishing import MARTS, publish
 from ledgerloom.marts.staging import stage
-from ledgerloom.plans.ingest import ingest
+from ledgerloom.plans.ingest import audited_ingest, ingest
 from ledgerloom.plans.nightly import portfolio_summary, run_nightly
 from ledgerloom.plans.reconciliation import ReconciliationError, reconcile
 from ledgerloom.quality.gate import ShortBatchError
@@ -32,7 +33,7 @@ from ledgerloom.sources.landing import LandingError, LandingTable
 from ledgerloom.sources.schemas import ESTIMATES, INCOMING, LANDED, READINGS
 from ledgerloom.sources.synthetic import synthetic_transactions
 from ledgerloom.sources.tables import read_parquet
-from ledgerloom.sources.warehouse import Warehouse
+from ledgerloom.sources.warehouse import Warehouse, WarehouseError
 from ledgerloom.stats.battery import run_battery
 from ledgerloom.stats.results import ALPHA
 from ledgerloom.streaming import jobs
@@ -41,6 +42,7 @@ from ledgerloom.streaming.feeds import StreamRun, watch
 log = logging.getLogger(__name__)
 
 ROWS_SHOWN = 50
+REFUSALS = (ShortBatchError, QualityError, AccuracyGateError, LandingError, ReconciliationError, WarehouseError)
 
 # For each streaming job, the schema of the files it watches and how to start it.
 STREAM_JOBS = {
@@ -61,7 +63,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         args.command(spark or build_session(), args)
-    except (ShortBatchError, QualityError, AccuracyGateError, LandingError, ReconciliationError) as refusal:
+    except REFUSALS as refusal:
         log.error("%s", refusal)
         return 1
     return 0
@@ -76,7 +78,8 @@ def _generate(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Gate delivered batches on their row count and land those that pass."""
-    ingest(args.source, _landing(spark, args), args.min_rows, args.strict).show(ROWS_SHOWN)
+    job = audited_ingest if args.audit else ingest
+    job(args.source, _landing(spark, args), args.min_rows, args.strict).show(ROWS_SHOWN)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -92,6 +95,11 @@ def _nightly(spark: SparkSession, args: Namespace) -> None:
         verdict(result.quality.rules, strict=True)
 
 
+def _changes(spark: SparkSession, args: Namespace) -> None:
+    """List the mart rows that the last build inserted, updated or deleted."""
+    last_rebuild_changes(_warehouse(spark, args)).write.parquet(args.out)
+
+
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Check all quality rules on the landing table and the marts as they stand."""
     landing, warehouse = _landing(spark, args), _warehouse(spark, args)
@@ -199,9 +207,11 @@ def _parser() -> ArgumentParser:
     generate.add_argument("--seed", type=int, default=42)
     generate.add_argument("--batch-date", type=date.fromisoformat, default=date.today())
 
-    add(_ingest, delivery, landing, gate, strict)
+    load = add(_ingest, delivery, landing, gate, strict)
+    load.add_argument("--audit", action="store_true", help="report this run alone, with the totals of staging")
     add(_publish, landing, warehouse, dated)
     add(_nightly, delivery, landing, gate, warehouse, dated, strict)
+    add(_changes, warehouse).add_argument("--out", required=True, help="a new folder for the result")
     add(_check, landing, warehouse, strict)
     add(_reconcile, delivery, landing, gate).add_argument("--out", required=True, help="folder for the result")
     add(_analyse, landing).add_argument("--alpha", type=float, default=ALPHA, help="significance level")

@@ -10,17 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.marts import ltv
-from ledgerloom.marts.publishing import RISK_MART, TRANSACTIONS, mart_freshness, publish, publish_staging
+from ledgerloom.marts.changes import mart_changes
+from ledgerloom.marts.publishing import MARTS, RISK_MART, TRANSACTIONS, mart_freshness, publish, publish_staging
 from ledgerloom.marts.risk import default_risk
 from ledgerloom.operators.merge import describe_changes
 from ledgerloom.plans.incremental import CustomerTable, SegmentHistory, StagedTable
-from ledgerloom.plans.ingest import ingest
+from ledgerloom.plans.ingest import ingest, load_batches
 from ledgerloom.plans.nightly import customer_overview, portfolio_summary, run_nightly
 from ledgerloom.plans.reconciliation import reconcile
 from ledgerloom.reporting import AS_OF, BUILT_AT, MIN_ROWS, NIGHTLY_AS_OF, QUARTER_ENDS
-from ledgerloom.session import materialize, scratch_folder
+from ledgerloom.session import materialize, scratch_folder, spool
 from ledgerloom.sources.landing import LandingTable, accepted_rows, overwrite_folder, quarantine, read_delivery
-from ledgerloom.sources.tables import read_table, table_path
+from ledgerloom.sources.tables import read_table, store, table_path
 from ledgerloom.sources.warehouse import Warehouse
 
 
@@ -96,6 +97,32 @@ def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio_summary(result.models)
 
 
+def mart_rebuild_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every mart row that the next build inserts, updates or deletes, as readers see it across a stop and a retry.
+
+    The first attempt stops at the last moment before its commit, with all three new marts written.
+    """
+    landing, warehouse = _landing_with_history(spark, data_dir), Warehouse.scratch(spark)
+
+    def rebuild(target: Warehouse) -> None:
+        load_batches(_deliveries(data_dir), landing, MIN_ROWS)
+        publish(landing, target, NIGHTLY_AS_OF, layers=["marts"])
+
+    def stop(step: str) -> None:
+        if step == "ready":
+            raise InterruptedError("Stopped before the commit")
+
+    def by_name() -> dict[str, DataFrame]:
+        return {mart: spark.table(warehouse.table_name(mart)) for mart in MARTS}
+
+    publish(landing, warehouse, AS_OF, BUILT_AT)
+    with suppress(InterruptedError):
+        rebuild(replace(warehouse, on_step=stop))
+    before = {mart: spool(rows, "mart-before") for mart, rows in by_name().items()}
+    rebuild(warehouse)
+    return store(mart_changes(before, by_name()), f"{warehouse.root}/mart_changes")
+
+
 def staging_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored staged transactions after the deliveries were merged in, with what happened to each."""
     staged = _stored_staging(spark, data_dir)

@@ -1,30 +1,56 @@
-"""Where models are published: staging as lasting views, marts as catalog tables."""
+"""Where models are published: staging as lasting views, marts as builds that replace each other in one step.
+
+A build writes its tables into new folders, and counts from the moment that its one commit record appears. The record
+names the current folder of every table. A catalog cannot change several names at once, so each name is a view. Before
+the commit it is *prepared*: it shows the new table if the record exists, and else the old one. Afterwards it is
+*settled* on the new table alone. Neither step changes the rows that it shows, so a job may stop anywhere.
+"""
 
 from __future__ import annotations
 
+import json
 import uuid
+import zlib
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import NumericType, StructType
 
 from ledgerloom.session import scratch_folder, side_by_side
 from ledgerloom.sources import folders
-from ledgerloom.sources.tables import sql_location, store
+from ledgerloom.sources.tables import sql_location, sql_name
+
+_STARTED = "_STARTED"
+_RECORD = "commit.json"
+
+
+class WarehouseError(LookupError):
+    """A table or a build has not been published."""
+
 
-_BUILD = "build-"
-_PUBLISHED = "_PUBLISHED"
+class _Version(NamedTuple):
+    """One build of one table."""
+
+    name: str
+    build: int
+    schema: StructType
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Table files live under ``root``/marts. The catalog has tables in ``database`` and views in ``staging``."""
+    """Table files live under ``root``/marts. The catalog names them in ``database``, and has views in ``staging``.
+
+    There may be one writer at a time. ``on_step`` is told of each finished step of a publication.
+    """
 
     spark: SparkSession
     root: str
     database: str = "marts"
     staging: str = "staging"
+    on_step: Callable[[str], None] | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -37,64 +63,143 @@ class Warehouse:
         return self.publish_tables({name: lambda: frame})[name]
 
     def publish_tables(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
-        """Build tables side by side into new folders, and only when all are there switch their names over.
+        """Build tables side by side, replace their last builds all at once, and return them read back by name.
 
-        A build that fails or stops therefore leaves the last one readable. Nothing is deleted; see ``superseded``.
+        Wherever this fails or stops, readers find all of them old or all of them new. Nothing is deleted; see
+        ``superseded``.
         """
-        paths = {name: self._folder(name, max(self._builds(name), default=0) + 1) for name in builders}
-
-        def build(name: str) -> DataFrame:
-            return store(builders[name](), paths[name])
-
-        built = side_by_side(self.spark, *[partial(build, name) for name in builders])
+        current, build = self._versions(), max(self._numbers(_STARTED), default=0) + 1
+        folders.touch(self.spark, f"{self._record_folder(build)}/{_STARTED}")
         self._create_database(self.database, "marts")
-        return {name: self._switch(name, frame, paths[name]) for name, frame in zip(builders, built)}
+
+        def prepare(name: str) -> _Version:
+            frame = builders[name]()
+            frame.write.parquet(self._folder(name, build))
+            self._report(f"stored {name}")
+            version = _Version(name, build, frame.schema.toNullable())
+            self._point(self.table_name(name), self._either(current.get(name), version))
+            self._report(f"prepared {name}")
+            return version
+
+        def settle(version: _Version) -> DataFrame:
+            self._point(self.table_name(version.name), f"SELECT * FROM {self._catalog_name(version)}")
+            self._report(f"settled {version.name}")
+            return self.spark.table(self.table_name(version.name))
+
+        built = dict(zip(builders, side_by_side(self.spark, *[partial(prepare, name) for name in builders])))
+        self._report("ready")
+        record = [(name, number, schema.jsonValue()) for name, number, schema in (current | built).values()]
+        folders.write_text(self.spark, f"{self._record_folder(build)}/{_RECORD}", json.dumps(record))
+        self._report("committed")
+        return dict(zip(built, side_by_side(self.spark, *[partial(settle, version) for version in built.values()])))
 
     def publish_query(self, name: str, query: str) -> DataFrame:
         """Create or replace a staging view, which every session of the catalog can read."""
         self._create_database(self.staging, "staging")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.view_name(name)} AS {query}")
+        self._point(self.view_name(name), query)
         return self.spark.table(self.view_name(name))
 
     def table_name(self, name: str) -> str:
         """A table's full name in the catalog."""
-        return f"`{self.database}`.`{name}`"
+        return f"{sql_name(self.database)}.{sql_name(name)}"
 
     def view_name(self, name: str) -> str:
         """A staging view's full name in the catalog."""
-        return f"`{self.staging}`.`{name}`"
+        return f"{sql_name(self.staging)}.{sql_name(name)}"
+
+    def builds(self) -> list[int]:
+        """The numbers of the committed builds, oldest first. That of a stopped build is never used again."""
+        return self._numbers(_RECORD)
+
+    def builds_of(self, name: str) -> list[int]:
+        """Those ``builds`` that replaced a table."""
+        return [build for build in self.builds() if folders.exists(self.spark, self._folder(name, build))]
+
+    def snapshot(self, build: int | None = None) -> dict[str, DataFrame]:
+        """All tables as one build left them, by default the last. This needs no catalog, and never changes."""
+        return {name: self._files(version) for name, version in self._versions(build).items()}
 
     def read(self, name: str) -> DataFrame:
-        """A published table from its files, which works also where the catalog ended with the publishing session."""
-        return self.spark.read.parquet(self._folder(name, max(self._builds(name), default=0)))
+        """One table of the last ``snapshot``."""
+        if version := self._versions().get(name):
+            return self._files(version)
+        raise WarehouseError(f"{name} has not been published in {self.root}")
 
     def superseded(self, name: str) -> list[str]:
-        """The folders of a table's earlier builds, for a retention job to remove."""
-        return [self._folder(name, number) for number in self._builds(name)[:-1]]
-
-    def _switch(self, name: str, built: DataFrame, path: str) -> DataFrame:
-        table, location, schema = self.table_name(name), sql_location(self.spark, path), built.schema.toNullable()
-        folders.touch(self.spark, f"{path}/{_PUBLISHED}")
-        if self.spark.catalog.tableExists(table) and self.spark.table(table).schema == schema:
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
-        else:
-            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-            self.spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet LOCATION {location}")
-        return self.spark.table(table)
+        """The folders of a table's earlier builds, stopped ones included, for a retention job to remove."""
+        last = max(self.builds_of(name), default=0)
+        earlier = [self._folder(name, build) for build in self._numbers(_STARTED) if build < last]
+        return [folder for folder in earlier if folders.exists(self.spark, folder)]
+
+    def _versions(self, build: int | None = None) -> dict[str, _Version]:
+        committed = self.builds()
+        if build not in (None, *committed):
+            raise WarehouseError(f"Build {build} has not been published in {self.root}")
+        if not committed:
+            return {}
+        record = json.loads(folders.read_text(self.spark, f"{self._record_folder(build or committed[-1])}/{_RECORD}"))
+        return {name: _Version(name, number, StructType.fromJson(schema)) for name, number, schema in record}
+
+    def _either(self, old: _Version | None, new: _Version) -> str:
+        """SQL for the rows of ``new`` once its build is committed, and for those of ``old`` until then."""
+        record = sql_name(folders.absolute(self.spark, self._record_folder(new.build)))
+        committed = f"(SELECT count(*) > 0 FROM text.{record})"
+        if old is None:
+            return f"SELECT * FROM {self._registered(new)} WHERE assert_true({committed}, 'Not published yet') IS NULL"
+        return " UNION ALL ".join(
+            f"SELECT {_aligned(version.schema, old.schema, new.schema)} FROM {self._registered(version)} WHERE {shown}"
+            for version, shown in ((old, f"NOT {committed}"), (new, committed))
+        )
+
+    def _registered(self, version: _Version) -> str:
+        table, columns = self._catalog_name(version), version.schema.toDDL()
+        location = sql_location(self.spark, self._folder(version.name, version.build))
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION {location}")
+        return table
+
+    def _catalog_name(self, version: _Version) -> str:
+        """A name that stands for one folder for ever, so that no session's cache of it can go stale."""
+        place = zlib.crc32(folders.absolute(self.spark, self.root).encode())
+        return self.table_name(f"{version.name}_build_{version.build}_{place:08x}")
+
+    def _point(self, view: str, query: str) -> None:
+        # CREATE OR REPLACE would drop the view first, and leave it missing for a moment.
+        self.spark.sql(f"{'ALTER' if self.spark.catalog.tableExists(view) else 'CREATE'} VIEW {view} AS {query}")
 
     def _create_database(self, database: str, folder: str) -> None:
         location = sql_location(self.spark, f"{self.root}/{folder}")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {location}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(database)} LOCATION {location}")
+
+    def _report(self, step: str) -> None:
+        if self.on_step:
+            self.on_step(step)
 
-    def _builds(self, name: str) -> list[int]:
-        published = folders.subfolders_with(self.spark, f"{self.root}/marts/{name}", _PUBLISHED)
-        return sorted(int(build.removeprefix(_BUILD)) for build in published)
+    def _files(self, version: _Version) -> DataFrame:
+        return self.spark.read.schema(version.schema).parquet(self._folder(version.name, version.build))
+
+    def _numbers(self, marker: str) -> list[int]:
+        return sorted(map(int, folders.subfolders_with(self.spark, f"{self.root}/builds", marker)))
+
+    def _record_folder(self, build: int) -> str:
+        return f"{self.root}/builds/{build}"
 
     def _folder(self, name: str, build: int) -> str:
-        return f"{self.root}/marts/{name}/{_BUILD}{build}"
+        return f"{self.root}/marts/{name}/build-{build}"
 
 
 def publish_view(name: str, frame: DataFrame) -> DataFrame:
     """Offer ``frame`` to SQL users of its session under ``name`` and return it."""
     frame.createOrReplaceTempView(name)
     return frame
+
+
+def _aligned(own: StructType, *both: StructType) -> str:
+    """A select list with the columns of both builds. One that changes its type is text, unless it stays a number."""
+    columns = []
+    for name in dict.fromkeys(name for schema in both for name in schema.names):
+        types = {schema[name].dataType for schema in both if name in schema.names}
+        value = sql_name(name) if name in own.names else "null"
+        if len(types) > 1 and not all(isinstance(kind, NumericType) for kind in types):
+            value = f"string({value})"
+        columns.append(f"{value} AS {sql_name(name)}")
+    return ", ".join(columns)

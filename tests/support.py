@@ -99,11 +99,16 @@ def by_key(result: DataFrame | pa.Table, *keys: str) -> dict:
 
 def sql_result(data_dir: str, name: str) -> pa.Table:
     """What DuckDB makes of a query's SQL definition on a data folder."""
+    return run_sql(data_dir, definitions.statement(name))
+
+
+def run_sql(data_dir: str, statement: str, tables: Iterable[str] = TABLES) -> pa.Table:
+    """The result of a DuckDB statement over some tables of a data folder."""
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in tables:
             path = Path(data_dir, f"{table}.parquet")
             connection.execute(f"CREATE TABLE {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return pa.table(connection.sql(definitions.statement(name)))
+        return pa.table(connection.sql(statement))
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
