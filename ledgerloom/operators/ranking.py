@@ -8,34 +8,17 @@ combined afterwards. Range bounds come from a sample, so ranges that are read tw
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numeric import number_array, or_zero, quotient
+from ledgerloom.operators.selection import SortKey, rows_at_ranks
 from ledgerloom.session import materialize, shuffle_partitions
 
 RANGE = "_range"
 
 
-class SortKey(NamedTuple):
-    """A column to sort by. Nulls come last in either direction."""
-
-    column: str
-    descending: bool = False
-
-    def order(self) -> Column:
-        return F.desc_nulls_last(self.column) if self.descending else F.asc_nulls_last(self.column)
-
-    def follows(self, value: Any) -> Column:
-        """Whether a row sorts strictly after ``value``."""
-        if value is None:
-            return F.lit(False)
-        column = F.col(self.column)
-        return column.isNull() | (column < value if self.descending else column > value)
-
-
 def with_ranges(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``RANGE``, which numbers task-sized, consecutive stretches of ``order``."""
     return frame.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id())
@@ -121,34 +104,20 @@ def with_ranks(frame: DataFrame, key: SortKey, tie_break: str, tiles: int) -> Da
 def with_tiles(frame: DataFrame, orderings: Mapping[str, SortKey], tie_break: str, tiles: int) -> DataFrame:
     """Add one exact ``ntile`` column per entry of ``orderings``, with ties cut by the unique ``tie_break``.
 
-    All orderings share one narrow sort, from which only the last row of each tile is fetched. Rows then
-    find their tile by comparison with those few, so ``frame`` is neither shuffled nor joined. It is read
-    three times: materialize it first if it is costly.
+    The last row of each tile is selected through histograms. Rows then find their tile by comparison with those few,
+    so ``frame`` is neither sorted, shuffled nor joined. It is read several times: materialize it first if it is costly.
     """
-    keys = [SortKey(f"_value{index}", key.descending) for index, key in enumerate(orderings.values())]
-    stacked = frame.withColumn("_ordering", F.explode(F.lit(list(range(len(keys)))))).select(
-        "_ordering",
-        tie_break,
-        *[
-            F.when(F.col("_ordering") == index, F.col(key.column)).alias(keys[index].column)
-            for index, key in enumerate(orderings.values())
-        ],
-    )
-    tie = SortKey(tie_break)
-    placed, total = with_positions(stacked, [F.col("_ordering"), *[key.order() for key in keys], tie.order()])
-
-    rows = total // len(keys)
-    size, larger = divmod(rows, tiles)
-    tile_ends = [tile * size + min(tile, larger) for tile in range(1, min(tiles, rows))]
-    wanted = [index * rows + end for index in range(len(keys)) for end in tile_ends]
-
-    names = list(orderings)
-    columns = {name: F.lit(1) for name in names}
-    for edge in placed.where(F.col("row_position").isin(wanted)).collect():
-        name, value = names[edge["_ordering"]], edge[keys[edge["_ordering"]].column]
-        key = orderings[name]
-        beyond = key.follows(value) | (F.col(key.column).eqNullSafe(value) & tie.follows(edge[tie_break]))
-        columns[name] += beyond.cast("int")
+
+    def tile_ends(rows: int) -> list[int]:
+        size, larger = divmod(rows, tiles)
+        return [tile * size + min(tile, larger) for tile in range(1, min(tiles, rows))]
+
+    tie, columns = SortKey(tie_break), {name: F.lit(1) for name in orderings}
+    last_rows = rows_at_ranks(frame, [(key, tie) for key in orderings.values()], tile_ends)
+    for (name, key), edges in zip(orderings.items(), last_rows):
+        for edge in edges:
+            tied = F.col(key.column).eqNullSafe(edge[key.column])
+            columns[name] += (key.follows(edge[key.column]) | (tied & tie.follows(edge[tie_break]))).cast("int")
     return frame.withColumns(columns)
 
 

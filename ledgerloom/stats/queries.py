@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.domain import CATEGORY_COLUMNS, CREDIT_TIERS, FLAG_COLUMNS, FLAG_VALUES, RISK_WINDOW_DAYS
 from ledgerloom.marts.staging import read_staged, stage
-from ledgerloom.operators.ranking import SortKey, with_ranks
+from ledgerloom.operators.ranking import with_ranks
+from ledgerloom.operators.selection import SortKey
 from ledgerloom.reporting import AS_OF
 from ledgerloom.session import scratch_folder
 from ledgerloom.sources.landing import accepted_rows

@@ -1,3 +1,4 @@
+import math
 import random
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import accumulate
@@ -7,8 +8,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numeric import mean_money, rounded_rate
+from ledgerloom.operators import selection
 from ledgerloom.operators.joins import join_on, salted_join
-from ledgerloom.operators.ranking import SortKey, with_ranks, with_running_totals, with_tiles
+from ledgerloom.operators.ranking import with_ranks, with_running_totals, with_tiles
+from ledgerloom.operators.selection import SortKey, rows_at_ranks
 from tests.support import assert_same_rows, frame, records
 
 
@@ -28,6 +31,34 @@ def test_tiles_equal_the_built_in_ntile(spark, many_ranges, rows):
     assert_same_rows(with_tiles(table, orderings, "id", 5), table.withColumns(expected))
 
 
+def test_refined_histograms_find_the_rows_that_a_sort_finds_and_sort_only_small_bins(spark, monkeypatch):
+    rng, sorted_bins = random.Random(5), []
+    rows = [
+        {
+            "id": f"a long common prefix {rng.choice(['', 'é', '🙂'])}{n}",
+            "tied": rng.choice([7, 7, 7, None, 8]),
+            "huge": 2**62 + rng.randrange(40),
+            "real": rng.choice([math.nan, math.inf, -math.inf, 0.0, 1e-300 * n, -1 - n * 1e-9, None]),
+            "money": Decimal(10**20 + rng.randrange(300)) / 100,
+        }
+        for n in range(600)
+    ]
+    table = frame(spark, rows, "id string, tied int, huge long, real double, money decimal(28,2)")
+    keys = [SortKey("tied", True), SortKey("huge"), SortKey("real", True), SortKey("money"), SortKey("id", True)]
+    orderings, ranks = [(key, SortKey("id")) for key in keys], [1, 230, 400, 600]
+
+    def watched(frame, orderings, bins, ranks, pick=selection._pick):
+        sorted_bins.extend(part.rows for part in bins)
+        return pick(frame, orderings, bins, ranks)
+
+    monkeypatch.setattr(selection, "MAX_SORTED_ROWS", 20)
+    monkeypatch.setattr(selection, "_pick", watched)
+    for ordering, found in zip(orderings, rows_at_ranks(table, orderings, lambda size: [*ranks[:-1], size])):
+        in_order = table.orderBy(*[key.order() for key in ordering]).collect()
+        assert [row.id for row in found] == [in_order[rank - 1].id for rank in ranks]
+    assert max(sorted_bins) <= 20
+
+
 @pytest.mark.parametrize("rows", [0, 3, 257])
 def test_ranks_equal_the_built_in_windows(spark, many_ranges, rows):
     table, key = lopsided(spark, rows), SortKey("value")
