@@ -1,17 +1,17 @@
-"""Backtesting on expanding folds. Each fold becomes a series of its own, so all are fitted in parallel."""
+"""Backtesting on expanding folds. All folds of all series are fitted in parallel."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.forecasting import accuracy
 from ledgerloom.forecasting.accuracy import MAPE_GATE, AccuracyGateError
 from ledgerloom.forecasting.ensemble import HORIZON, Ensemble
-from ledgerloom.forecasting.first_order import fit_first_order, predict_first_order
+from ledgerloom.forecasting.first_order import forecast_growing_folds
 from ledgerloom.forecasting.series import SeriesSet
 from ledgerloom.functions.numeric import quotient
 from ledgerloom.operators.joins import join_on
@@ -23,11 +23,14 @@ from ledgerloom.sources.tables import store
 class Forecaster:
     """What to backtest: ``forecast`` maps series and a horizon to rows of keys, ``step`` and forecasts.
 
-    ``scores`` names an error column for each forecast column. The one called ``mape`` is gated.
+    ``scores`` names an error column for each forecast column. The one called ``mape`` is gated. Each fold is handed
+    over as a series of its own, unless the forecaster ``shares_points``. It then gets each point once, with the
+    ``first_fold`` and ``last_fold`` that train on it, and its rows have a ``fold`` too.
     """
 
     forecast: Callable[[SeriesSet, int], DataFrame]
     scores: Mapping[str, str]
+    shares_points: bool = False
 
     @classmethod
     def blend(cls, ensemble: Ensemble = Ensemble()) -> Forecaster:
@@ -37,9 +40,8 @@ class Forecaster:
 
     @classmethod
     def first_order(cls) -> Forecaster:
-        """ARIMA(1,1,0)."""
-        scores = {"mape": "arima_forecast"}
-        return cls(lambda series, horizon: predict_first_order(fit_first_order(series), horizon), scores)
+        """ARIMA(1,1,0), from running sums that the folds share."""
+        return cls(forecast_growing_folds, {"mape": "arima_forecast"}, shares_points=True)
 
 
 @dataclass(frozen=True)
@@ -68,15 +70,19 @@ class Backtest:
             F.min(F.when(step > 0, ds)).alias("test_start"),
             F.max(ds).alias("test_end"),
         )
-        edges = self._assign(series).where(step.isin(0, 1, self.horizon))
+        edges = self._assign(series, from_step=0).where(step.isin(0, 1, self.horizon))
         return self._reported(series, edges.gather(lambda part: part.groupBy(*edges.keys, "train_size").agg(*bounds)))
 
-    def forecasts(self, series: SeriesSet, forecast: Callable[[SeriesSet, int], DataFrame]) -> DataFrame:
+    def forecasts(
+        self, series: SeriesSet, forecast: Callable[[SeriesSet, int], DataFrame], shares_points: bool = False
+    ) -> DataFrame:
         """Each test point ``y`` beside the forecast for its ``step``, made from its fold's training points."""
-        folded = self._assign(series)
-        training = folded.where("step <= 0").map(lambda part: part.select(*folded.keys, "ds", "y"))
-        held_out = folded.where("step > 0").rows.select(*folded.keys, "train_size", "step", "y")
-        return join_on(held_out, forecast(training, self.horizon), [*folded.keys, "step"], "left")
+        if shares_points:
+            training = self._with_fold_range(series, None, 0)
+        else:
+            training = self._assign(series, to_step=0).map(lambda part: part.select(*series.keys, "fold", "ds", "y"))
+        held_out = self._assign(series, from_step=1).rows.select(*series.keys, "fold", "train_size", "step", "y")
+        return join_on(held_out, forecast(training, self.horizon), [*series.keys, "fold", "step"], "left")
 
     def run(
         self, series: SeriesSet, forecaster: Forecaster = Forecaster.blend(), threshold: float = MAPE_GATE
@@ -115,29 +121,47 @@ class Backtest:
         all_folds = Window.partitionBy(*series.keys)
         all_defined = F.bool_and(F.col("mape").isNotNull()).over(all_folds)
         return (
-            self.forecasts(series, forecaster.forecast)
+            self.forecasts(series, forecaster.forecast, forecaster.shares_points)
             .groupBy(*series.keys, "fold", "train_size")
             .agg(F.lit(self.horizon).alias("test_size"), *errors)
             .withColumn("status", accuracy.fold_status(threshold))
             .withColumn("mean_mape", F.when(all_defined, F.avg("mape").over(all_folds)))
         )
 
-    def _assign(self, series: SeriesSet) -> SeriesSet:
-        """Copy each point to the folds that use it. Its ``step`` is its distance from the end of training."""
-        n, horizon = F.col("length"), self.horizon
-        first_size = F.greatest(quotient(n, self.n_splits + 1), F.lit(2 * horizon))
-        stride = F.greatest(quotient(n - first_size - horizon, max(self.n_splits - 1, 1)), F.lit(1))
-        train_size = F.col("train_size")
+    def _assign(self, series: SeriesSet, from_step: int | None = None, to_step: int | None = None) -> SeriesSet:
+        """Copy each point to the folds in which its ``step``, its distance from the end of training, is in range."""
+        first_size, stride = self._spacing()
 
         def copy_to_folds(points: DataFrame) -> DataFrame:
             return (
-                points.withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(self.n_splits))))
+                points.withColumn("fold", F.explode(F.sequence("first_fold", "last_fold")))
                 .withColumn("train_size", first_size + (F.col("fold") - 1) * stride)
-                .where((train_size + horizon).between(F.col("position"), n))
-                .withColumn("step", F.col("position") - train_size)
+                .withColumn("step", F.col("position") - F.col("train_size"))
             )
 
-        return series.numbered().map(copy_to_folds, more_keys=["fold"])
+        ranged = self._with_fold_range(series, from_step, self.horizon if to_step is None else to_step)
+        return ranged.map(copy_to_folds, more_keys=["fold"])
+
+    def _with_fold_range(self, series: SeriesSet, from_step: int | None, to_step: int) -> SeriesSet:
+        """The points whose step is in range in some folds, with the ``first_fold`` and ``last_fold`` of those."""
+        (first_size, stride), position = self._spacing(), F.col("position")
+
+        def trained_by(last_point: Column) -> Column:
+            ended = quotient(F.greatest(last_point - first_size + stride, F.lit(0)), stride)
+            return F.least(ended, F.lit(self.n_splits)).cast("int")
+
+        latest_end = F.col("length") - self.horizon
+        bounds = {
+            "first_fold": trained_by(position - to_step - 1) + 1,
+            "last_fold": trained_by(latest_end if from_step is None else F.least(latest_end, position - from_step)),
+        }
+        return series.numbered().map(lambda points: points.withColumns(bounds).where("first_fold <= last_fold"))
+
+    def _spacing(self) -> tuple[Column, Column]:
+        """The size of the first training window, and how much each later one adds."""
+        n = F.col("length")
+        first_size = F.greatest(quotient(n, self.n_splits + 1), F.lit(2 * self.horizon))
+        return first_size, F.greatest(quotient(n - first_size - self.horizon, max(self.n_splits - 1, 1)), F.lit(1))
 
     def _reported(self, series: SeriesSet, results: DataFrame) -> DataFrame:
         results = materialize(results)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.forecasting.series import SeriesSet
@@ -53,3 +53,31 @@ def first_order_value(step: Column) -> Column:
 def predict_first_order(models: DataFrame, periods: int, freq: str | timedelta | None = None) -> DataFrame:
     """Repeat each model for ``periods`` future steps, with ``ds`` and ``arima_forecast``."""
     return with_future(models, periods, freq).withColumn("arima_forecast", first_order_value(F.col("step")))
+
+
+def forecast_growing_folds(series: SeriesSet, horizon: int) -> DataFrame:
+    """The ``arima_forecast`` for each ``fold`` and ``step``, from points that train in ``first_fold`` to ``last_fold``.
+
+    A fold's sums are those of the fold before plus those of its new points, so each point is added up once.
+    """
+    keys, latest = series.keys, F.max(F.struct("position", "y", "change")).alias("latest")
+    sums = [F.sum(name).alias(name) for name in ("cross", "square")]
+    terms = regression_terms(series)
+    added = terms.gather(lambda part: part.groupBy(*keys, "first_fold", "last_fold").agg(latest, *sums))
+    so_far = Window.partitionBy(*keys).orderBy("first_fold")
+    # A fold whose new points are all missing has the model of the one before.
+    until = F.coalesce(F.lead("first_fold").over(so_far) - 1, "last_fold")
+    models = added.select(
+        *keys,
+        F.sequence("first_fold", until).alias("folds"),
+        coefficient(F.sum("cross").over(so_far), F.sum("square").over(so_far)).alias("phi"),
+        F.col("latest.position").alias("n_obs"),
+        F.col("latest.y").alias("last_y"),
+        F.col("latest.change").alias("last_change"),
+    )
+    return (
+        models.where(F.col("n_obs") >= MIN_OBSERVATIONS)
+        .withColumn("fold", F.explode("folds"))
+        .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+        .select(*keys, "fold", "step", first_order_value(F.col("step")).alias("arima_forecast"))
+    )

@@ -1,12 +1,15 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.forecasting import accuracy, queries, release
 from ledgerloom.forecasting.accuracy import AccuracyGateError
-from ledgerloom.forecasting.backtest import Backtest
+from ledgerloom.forecasting.backtest import Backtest, Forecaster
 from ledgerloom.forecasting.ensemble import Ensemble
 from ledgerloom.forecasting.estimates import gate_planners
+from ledgerloom.forecasting.first_order import fit_first_order, predict_first_order
 from ledgerloom.forecasting.requests import serve_requests
 from ledgerloom.forecasting.series import ShortSeriesError
 from ledgerloom.sources.schemas import FORECAST_REQUESTS
@@ -156,3 +159,19 @@ def test_gate_and_searches_agree_with_the_backtest(spark, data_dir):
             assert priors[series_id, 0.05]["mean_mape"] == pytest.approx(means[1])
             ranked = sorted((priors[series_id, scale] for scale in (0.01, 0.05, 0.5)), key=lambda row: row["mean_mape"])
             assert [row["chosen"] for row in ranked] == [True, False, False]
+
+
+@pytest.mark.parametrize("block_rows", [1000, 40])
+def test_shared_sums_give_the_scores_of_refitting_and_take_each_point_once(spark, block_rows):
+    gapped = [None if 50 <= n < 125 else value for n, value in enumerate(weekly_pattern(200, noise=3))]
+    late = [None] * 19 + list(weekly_pattern(13, noise=1))
+    series, backtest = series_of(spark, gapped, late, range(29), block_rows=block_rows), Backtest(horizon=10)
+    shared, handed = Forecaster.first_order(), []
+
+    def watched(points, horizon):
+        handed.append(points.rows.count())
+        return shared.forecast(points, horizon)
+
+    refitting = Forecaster(lambda folds, horizon: predict_first_order(fit_first_order(folds), horizon), shared.scores)
+    assert_same_rows(backtest.run(series, replace(shared, forecast=watched)), backtest.run(series, refitting))
+    assert handed == [190 + 22]
