@@ -7,8 +7,7 @@ model out and evaluates it; only the solve for its weights runs in Python.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
@@ -26,6 +25,7 @@ from ledgerloom.forecasting.series import SeriesSet
 from ledgerloom.forecasting.time_axis import with_future
 from ledgerloom.functions.dates import in_days, since_epoch
 from ledgerloom.functions.numeric import finite_or_null, number_array
+from ledgerloom.operators.joins import join_on, salted_join
 
 AUTO = "auto"
 CHANGEPOINT_PRIOR_SCALE = 0.05
@@ -38,6 +38,11 @@ CYCLES = {
     "daily": (1.0, 4, 2, 1),
 }
 
+_TREND = """additive.intercept + aggregate(
+    zip_with(additive.deltas, changepoint_days, (delta, start) -> delta * greatest(_day - start, 0d)),
+    additive.slope * (_day - _first_day),
+    (total, term) -> total + term) / _span"""
+
 _FIT = pa.struct(
     {
         "slope": pa.float64(),
@@ -114,25 +119,29 @@ def fit_additive(series: SeriesSet, options: AdditiveOptions = AdditiveOptions()
 
 def with_additive_value(rows: DataFrame, name: str) -> DataFrame:
     """Add the value at ``ds`` of each row's additive model. The last slope of the trend continues."""
-    value = """y_scale * (
-        additive.intercept
-        + aggregate(
-            zip_with(additive.deltas, changepoint_days, (delta, start) -> delta * greatest(_day - start, 0d)),
-            additive.slope * (_day - _first_day),
-            (total, term) -> total + term
-        ) / _span
-        + aggregate(
-            transform(frequencies, (frequency, k) ->
-                additive.fourier_weights[2 * k] * sin(2 * pi() * frequency * _day)
-                + additive.fourier_weights[2 * k + 1] * cos(2 * pi() * frequency * _day)),
-            0d,
-            (total, term) -> total + term
-        ))"""
-    times = {"_day": _day("ds"), "_first_day": _day("first_ds"), "_span": _day("last_ds") - _day("first_ds")}
-    valued = rows.withColumns(times).withColumn(name, F.expr(value)).drop(*times)
+    valued = _evaluated(rows, {name: f"{_TREND} + {_waves('0', 'size(frequencies)')}"})
     return valued.withColumn(name, finite_or_null(F.col(name)))
 
 
+def decompose(series: SeriesSet, models: DataFrame) -> DataFrame:
+    """Split each observation of the series that have a model into ``trend``, the cycles and a ``remainder``.
+
+    Each cycle has a column of its name, which is 0 where it is off. ``adjusted`` is the observation without its cycles.
+    """
+    keys, observed = series.keys, series.observations()
+    rows = join_on(observed.short, models, keys)
+    if observed.long is not None:
+        rows = rows.unionByName(salted_join(observed.long, models, keys, spread_by="ds"))
+    parts, skipped = {"trend": _TREND}, "0"
+    for name, (_, order, _, _) in CYCLES.items():
+        harmonics = f"if({name}, {order}, 0)"
+        parts[name], skipped = _waves(skipped, harmonics), f"{skipped} + {harmonics}"
+    adjusted = F.expr(" - ".join(["y", *CYCLES]))
+    return _evaluated(rows, parts).select(
+        *keys, "ds", "y", *parts, adjusted.alias("adjusted"), (adjusted - F.col("trend")).alias("remainder")
+    )
+
+
 def with_interval(rows: DataFrame, interval_width: float = INTERVAL_WIDTH) -> DataFrame:
     """Add ``yhat`` at ``ds`` with ``yhat_lower`` and ``yhat_upper``, which bound the future reading.
 
@@ -170,6 +179,23 @@ def predict_outlook(
     return with_interval(reduce(DataFrame.unionByName, calendars), interval_width)
 
 
+def _evaluated(rows: DataFrame, terms: Mapping[str, str]) -> DataFrame:
+    """Add some terms of each row's model at its ``ds``, in the units of the series."""
+    times = {"_day": _day("ds"), "_first_day": _day("first_ds"), "_span": _day("last_ds") - _day("first_ds")}
+    values = {name: F.expr(f"y_scale * ({term})") for name, term in terms.items()}
+    return rows.withColumns(times).withColumns(values).drop(*times)
+
+
+def _waves(skipped: str, count: str) -> str:
+    """SQL for the sum of the Fourier terms of ``count`` frequencies after the first ``skipped``."""
+    return f"""aggregate(
+        transform(slice(frequencies, {skipped} + 1, {count}), (frequency, k) ->
+            additive.fourier_weights[2 * ({skipped} + k)] * sin(2 * pi() * frequency * _day)
+            + additive.fourier_weights[2 * ({skipped} + k) + 1] * cos(2 * pi() * frequency * _day)),
+        0d,
+        (total, term) -> total + term)"""
+
+
 def _day(column: str) -> Column:
     return in_days(since_epoch(F.col(column)))
 

@@ -7,6 +7,7 @@ enforced.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import replace
 from datetime import timedelta
 
@@ -61,6 +62,25 @@ def fit_arima(series: SeriesSet, order: Order | None = None) -> DataFrame:
     return with_arima(Histories.of(series), order).models()
 
 
+def fit_arima_orders(series: SeriesSet, orders: Collection[Order]) -> DataFrame:
+    """A model table with one row for each distinct one of ``orders`` and each series that has enough observations.
+
+    Any order that leaves a residual is fitted, by the one search. The series are packed once for all of them.
+    """
+    if not orders:
+        raise ValueError("At least one ARIMA order is needed")
+    given = F.explode(F.array(*map(_order_column, dict.fromkeys(map(tuple, orders)))))
+    return with_arima(Histories.of(series).with_columns(_given=given), F.col("_given")).models().drop("candidates")
+
+
+def summarise_arima(models: DataFrame, keys: Collection[str], periods: int) -> DataFrame:
+    """Each model's order, coefficients and variance, with a list of its next ``forecasts``, null where not finite."""
+    path = F.arrow_udf(continue_models, "array<double>")("arima", F.lit(0), checked_periods(periods))
+    facts = [f"arima.{name}" for name in ("p", "d", "q", "n_residuals", "ar", "ma", "sigma2")]
+    forecasts = F.transform("_path", finite_or_null).alias("forecasts")
+    return models.withColumn("_path", path).select(*keys, *facts, forecasts)
+
+
 def predict_arima(
     models: DataFrame, periods: int | Column, freq: str | timedelta | Column | None = None, name: str = "arima_forecast"
 ) -> DataFrame:

@@ -1,9 +1,8 @@
 """Fitting ARIMA to series too long for one task, by the very search that fits the others.
 
-That search only ever asks for the inner products of a series under trial MA coefficients. Here each such question
-is answered by one pass over the blocks: every block is summarised alone, and the summaries are chained, which
-carries the residuals exactly from block to block. Between passes the search is replayed on the answers so far,
-until it asks something new. All series and families share the passes, of which there are a few dozen.
+Each search is a row of a table, with its state and its next question. One pass over the blocks answers the questions
+of all series and families: every block is summarised alone, and the summaries are chained, which carries the residuals
+exactly from block to block. Each search then takes one step, and the table is written anew.
 """
 
 from __future__ import annotations
@@ -19,138 +18,174 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from ledgerloom.forecasting import arima_kernel as kernel
-from ledgerloom.forecasting.arima_fits import CANDIDATES, FIT_ERRORS, Problem, families, solve
+from ledgerloom.forecasting import arima_search as search
+from ledgerloom.forecasting.arima_fits import CANDIDATES, FIT_ERRORS, MA_ORDERS, Problem, families
+from ledgerloom.forecasting.arima_search import Phase
 from ledgerloom.forecasting.histories import Histories, as_arrays
 from ledgerloom.functions.numeric import quotient
 from ledgerloom.operators.joins import broadcast_if_few, join_on
-from ledgerloom.session import materialize, spool
+from ledgerloom.session import materialize
+from ledgerloom.sources.tables import measured_spool
 
+# One task chains at most this many summaries, and fewer if they hold more than this many numbers.
 SUMMARIES_PER_GROUP = 1024
+NUMBERS_PER_GROUP = 1 << 22
 
 _NUMBERS = pa.list_(pa.float64())
-_PROGRESS = pa.struct({"question": pa.list_(_NUMBERS), "fits": CANDIDATES})
+_STATE = pa.struct(
+    {
+        "fits": CANDIDATES,
+        "stage": pa.int32(),
+        "record": pa.binary(),
+        "trials": pa.list_(_NUMBERS),
+        "weights": _NUMBERS,
+    }
+)
 
 
 def fit_in_blocks(histories: Histories) -> DataFrame:
     """``histories.long`` with the ``_fits`` for its ``_order``. No task sees more than a block of a series."""
-    keys = histories.keys
-    summaries = spool(histories.long.withColumn("_series", F.monotonically_increasing_id()), "long-series")
-    numbered = join_on(histories.blocks, summaries.select(*keys, "_series"), keys)
-    blocks = materialize(numbered.select("_series", "block", "values_before", "values").repartition(histories.tasks))
-    most_blocks = (blocks.agg(F.max("block")).first()[0] or 0) + 1
+    numbered = histories.long.withColumn("_series", F.monotonically_increasing_id())
+    summaries, sizes = measured_spool(numbered, "long-series", longest=F.max("n_obs"))
+    blocks = materialize(_with_lead_in(histories, summaries))
+    most_blocks = math.ceil((sizes["longest"] or 1) / histories.block_rows)
 
     family_count = F.when(F.isnull("_order"), len(families(None))).otherwise(1)
-    lags = F.coalesce(F.col("_order.p").cast("bigint") + F.col("_order.d"), F.lit(families(None)[0].start))
-    kept = F.least(lags, F.lit(histories.lead_in - 1)).cast("int")
-    searches = summaries.select(
-        "_series",
-        "_order",
-        "n_obs",
-        F.slice("values", F.size("values") - kept + 1, kept).alias("last_values"),
-        F.explode(F.sequence(F.lit(0), family_count - 1)).alias("family"),
-        F.array().cast("array<struct<question: array<array<double>>, summary: array<double>>>").alias("answers"),
+    answered = (
+        summaries.join(blocks.where("last_values is not null").select("_series", "last_values"), "_series")
+        .withColumn("family", F.explode(F.sequence(F.lit(0), family_count - 1)))
+        .select(
+            F.struct("_series", "_order", "family", "n_obs", "y_scale").alias("problem"),
+            "last_values",
+            F.lit(None).cast(from_arrow_type(_STATE)).alias("state"),
+            F.lit(None).cast("array<array<double>>").alias("answers"),
+        )
     )
-    replay = F.arrow_udf(_replay, from_arrow_type(_PROGRESS))("_order", "family", "n_obs", "last_values", "answers")
+    step = F.arrow_udf(_advance, from_arrow_type(_STATE))("problem", "last_values", "state", "answers")
+    terms = F.size(F.get("state.trials", 0))
     while True:
-        replayed = searches.withColumn("progress", replay)
-        progress = spool(replayed.select(*searches.columns, "progress.*"), "arima-search")
-        questions = progress.where("question is not null").select("_series", "family", "_order", "question")
-        numbers = questions.agg(F.sum(F.size(F.flatten("question")) + 1)).first()[0]
-        if not numbers:
+        searches, asked = measured_spool(
+            answered.select("problem", "last_values", step.alias("state")),
+            "arima-search",
+            numbers=F.sum(F.size("state.trials").cast("bigint") * terms + F.size("last_values") + 1),
+            side=F.max(4 * terms + F.size("last_values") + 1),
+        )
+        if not asked["numbers"]:
             break
-        found = _answer(blocks.join(broadcast_if_few(questions, numbers), "_series"), most_blocks)
-        answer = F.when(F.isnotnull("summary"), F.struct("question", "summary"))
-        searches = (
-            progress.join(found, ["_series", "family"], "left")
-            .withColumn("answers", F.array_compact(F.array_append("answers", answer)))
-            .select(*searches.columns)
+        questions = searches.where("state.trials is not null").select("problem", "state.trials", "state.weights")
+        put = blocks.join(broadcast_if_few(questions, asked["numbers"]), F.col("_series") == F.col("problem._series"))
+        group = max(2, min(SUMMARIES_PER_GROUP, NUMBERS_PER_GROUP // (2 * asked["side"] ** 2)))
+        answered = join_on(searches, _answers(put, most_blocks, group), ["problem"], "left")
+
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("problem.family", "state.fits")))["fits"])
+    return summaries.join(searches.groupBy("problem._series").agg(in_order.alias("_fits")), "_series").drop("_series")
+
+
+def _with_lead_in(histories: Histories, summaries: DataFrame) -> DataFrame:
+    """Each block's ``own`` values behind as many earlier ones as its order has lags, from however many blocks."""
+    size, start = histories.block_rows, families(None)[0].start
+    lags = F.coalesce(F.col("_order.p").cast("bigint") + F.col("_order.d"), F.lit(start))
+    needs = summaries.select(
+        *histories.keys,
+        "_series",
+        quotient(F.col("n_obs") - 1, size).alias("last_block"),
+        F.when(lags < F.col("n_obs"), lags).otherwise(0).alias("lags"),
+        F.when(lags < F.col("n_obs"), lags + F.coalesce("_order.q", F.lit(max(MA_ORDERS)))).otherwise(0).alias("reach"),
+    )
+    lent = f"if(user = block, size(values), least({size}, reach - (user - block - 1) * {size}))"
+    return (
+        join_on(histories.blocks, needs, histories.keys)
+        .withColumn("user", F.expr(f"explode(sequence(block, least(last_block, block + ceil(reach / {size}))))"))
+        .withColumn("values", F.expr(f"slice(values, -int({lent}), int({lent}))"))
+        .repartition(histories.tasks, "_series", "user")
+        .groupBy("_series", F.col("user").alias("block"), "last_block", "lags")
+        .agg(
+            F.flatten(F.sort_array(F.collect_list(F.struct("block", "values")))["values"]).alias("values"),
+            F.max_by(F.size("values"), "block").alias("own"),
         )
-    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("family", "fits")))["fits"])
-    return summaries.join(progress.groupBy("_series").agg(in_order.alias("_fits")), "_series").drop("_series")
+        .withColumn("last_values", F.expr("if(block = last_block, slice(values, size(values) - lags + 1, lags), null)"))
+    )
 
 
-def _answer(asked: DataFrame, most_blocks: int) -> DataFrame:
-    """The ``summary`` of each whole series under its question, chained in groups of bounded size."""
-    summary = F.arrow_udf(_summarise, "array<double>")("_order", "family", "question", "values_before", "values")
-    parts = asked.select("_series", "family", F.size("question").alias("trials"), "block", summary.alias("summary"))
+def _answers(put: DataFrame, most_blocks: int, group: int) -> DataFrame:
+    """For each problem, the summaries of its whole series under its trials, chained in groups of bounded size."""
+    summary = F.arrow_udf(_summarise, "array<double>")("problem", "ma", "weights", "values", "own")
+    parts = put.select("*", F.posexplode("trials").alias("trial", "ma")).select(
+        "problem", "trial", F.isnotnull("weights").alias("deriving"), "block", summary.alias("summary")
+    )
     while most_blocks > 1:
-        in_order = F.sort_array(F.collect_list(F.struct("block", "summary")))["summary"]
+        most_blocks = math.ceil(most_blocks / group)
+        in_full = F.col("deriving") | F.lit(most_blocks > 1)
         parts = (
-            parts.groupBy("_series", "family", "trials", quotient(F.col("block"), SUMMARIES_PER_GROUP).alias("block"))
-            .agg(in_order.alias("summary"))
-            .withColumn("summary", F.arrow_udf(_chain, "array<double>")("summary", "trials"))
+            parts.groupBy("problem", "trial", "deriving", quotient(F.col("block"), group).alias("block"))
+            .agg(F.sort_array(F.collect_list(F.struct("block", "summary")))["summary"].alias("summary"))
+            .withColumn("summary", F.arrow_udf(_chain, "array<double>")("problem", "summary", in_full))
         )
-        most_blocks = math.ceil(most_blocks / SUMMARIES_PER_GROUP)
-    return parts
-
-
-class _Unanswered(Exception):
-    """The search needs the products under MA coefficients that no pass has tried yet."""
-
-
-class _Answers:
-    """``Evidence`` for one series, from the passes made so far."""
+    return parts.groupBy("problem").agg(F.expr("sort_array(collect_list(struct(trial, summary))).summary as answers"))
 
-    count = 1
 
-    def __init__(self, answers: list[dict], width: int) -> None:
-        self.width = width
-        self.known = {self._key(np.array(found["question"])): found["summary"] for found in answers}
+def _problem(row: dict, last_values: np.ndarray | None = None) -> Problem:
+    return Problem(families(row["_order"])[row["family"]], row["n_obs"], row["y_scale"], last_values)
 
-    def products(self, ma: np.ndarray, series: np.ndarray) -> np.ndarray:
-        return self._summaries(ma[0])[None, :, 0, : self.width, : self.width]
 
-    def residuals(self, weights: np.ndarray, ma: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        products, carry = self._summaries(ma)[0, :, : self.width]
-        blend = np.append(-weights, 1.0)
-        return np.maximum([blend @ products[:, : self.width] @ blend], 0.0), blend @ carry[:, self.width :]
+def _advance(problems: pa.Array, last_values: pa.Array, states: pa.Array, answers: pa.Array) -> pa.Array:
+    """Begin each search or take it one step on. One that has ended, or fails, has no more ``trials``."""
+    advanced = []
+    for row, values, state, found in zip(problems.to_pylist(), as_arrays(last_values), states.to_pylist(), answers):
+        problem, progress = _problem(row, values), {}
+        problem.fits = state["fits"] if state else problem.fits
+        with np.errstate(all="ignore"), suppress(*FIT_ERRORS):
+            if state is None and problem.is_solvable:
+                progress = _question(0, problem.begin(0, np.empty((1, 0))))
+            elif found.is_valid:
+                progress = _step(problem, state["stage"], state["record"], np.array(as_arrays(found.values)))
+        advanced.append({"fits": problem.fits, **progress})
+    return pa.array(advanced, _STATE)
 
-    def _summaries(self, trials: np.ndarray) -> np.ndarray:
-        if self._key(trials) not in self.known:
-            raise _Unanswered(trials.tolist())
-        return _shaped(np.array(self.known[self._key(trials)]), len(trials))
 
-    @staticmethod
-    def _key(trials: np.ndarray) -> bytes:
-        # A replay on another kind of processor may differ in the last bits.
-        return trials.round(12).tobytes()
+def _step(problem: Problem, stage: int, stored: bytes, answers: np.ndarray) -> dict:
+    p, q = problem.family.p, problem.terms[stage]
+    record = np.frombuffer(stored, search.layout(p, q))
+    if record["phase"][0] == Phase.DERIVE:
+        record = search.learn_derivatives(record, *[x[None] for x in kernel.read_derivatives(_shaped(*answers), p, q)])
+    else:
+        record = search.learn_trials(record, answers.reshape(1, -1, p + 1, p + 1))
+    if record["phase"][0] != Phase.DONE:
+        return _question(stage, record)
+    Problem.conclude([problem], stage, record)
+    return _question(stage + 1, problem.begin(stage + 1, record["angles"])) if stage + 1 < len(problem.terms) else {}
 
 
-def _replay(orders: pa.Array, family: pa.Array, n_obs: pa.Array, last_values: pa.Array, answers: pa.Array) -> pa.Array:
-    """Each search's next ``question``, or its ``fits`` if it has none. Lags beyond a block's lead-in fail."""
-    progress = []
-    searches = zip(orders.to_pylist(), family.to_pylist(), n_obs.to_pylist(), as_arrays(last_values), answers)
-    for order, number, count, values, found in searches:
-        problem, question = Problem(families(order)[number], count, values), None
-        if problem.family.is_determined_by(count) and len(values) == problem.family.start:
-            try:
-                with suppress(*FIT_ERRORS):
-                    solve([problem], _Answers(found.as_py(), problem.family.p + 1))
-            except _Unanswered as unanswered:
-                (question,) = unanswered.args
-        progress.append({"question": question, "fits": problem.fits})
-    return pa.array(progress, _PROGRESS)
+def _question(stage: int, record: np.ndarray) -> dict:
+    deriving = record["phase"][0] == Phase.DERIVE
+    trials, weights = (record["ma"], record["weights"][0]) if deriving else (search.trials(record)[0], None)
+    return {"stage": stage, "record": record.tobytes(), "trials": trials.tolist(), "weights": weights}
 
 
-def _summarise(orders: pa.Array, family: pa.Array, questions: pa.Array, before: pa.Array, values: pa.Array) -> pa.Array:
+def _summarise(problems: pa.Array, trials: pa.Array, weights: pa.Array, values: pa.Array, own: pa.Array) -> pa.Array:
     summaries = []
-    blocks = zip(orders.to_pylist(), family.to_pylist(), questions.to_pylist(), as_arrays(before), as_arrays(values))
+    blocks = zip(problems.to_pylist(), as_arrays(trials), as_arrays(weights), as_arrays(values), own.to_pylist())
     with np.errstate(all="ignore"):
-        for order, number, trials, lead_in, own in blocks:
-            columns = families(order)[number].columns(np.concatenate([lead_in, own]))[:, -len(own) :]
-            summaries.append(np.ravel([kernel.summarise_stretch(columns, np.array(ma)) for ma in trials]))
+        for row, ma, at_weights, y, count in blocks:
+            columns = _problem(row).columns(y)
+            lead_in = max(columns.shape[1] - count, 0)
+            if at_weights is None:
+                summaries.append(kernel.summarise_stretch(columns[:, lead_in:], ma).ravel())
+            else:
+                summaries.append(kernel.summarise_derivatives(columns, at_weights, ma, lead_in).ravel())
     return pa.array(summaries, _NUMBERS)
 
 
-def _chain(groups: pa.Array, trials: pa.Array) -> pa.Array:
+def _chain(problems: pa.Array, groups: pa.Array, in_full: pa.Array) -> pa.Array:
+    """Each group's summaries as one. Where it is not needed ``in_full``, only the columns' own products are kept."""
+    chained = []
     with np.errstate(all="ignore"):
-        chained = [
-            reduce(kernel.join_stretches, [_shaped(summary, count) for summary in as_arrays(group.values)]).ravel()
-            for group, count in zip(groups, trials.to_pylist())
-        ]
+        for row, group, whole in zip(problems.to_pylist(), groups, in_full.to_pylist()):
+            summary = reduce(kernel.join_stretches, map(_shaped, as_arrays(group.values)))
+            width = _problem(row).family.p + 1
+            chained.append((summary if whole else summary[0, :width, :width]).ravel())
     return pa.array(chained, _NUMBERS)
 
 
-def _shaped(summary: np.ndarray, trials: int) -> np.ndarray:
-    side = math.isqrt(len(summary) // (2 * trials))
-    return summary.reshape(trials, 2, side, side)
+def _shaped(summary: np.ndarray) -> np.ndarray:
+    return summary.reshape(2, math.isqrt(len(summary) // 2), -1)

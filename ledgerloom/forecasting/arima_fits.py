@@ -4,19 +4,25 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from ledgerloom.forecasting import arima_kernel as kernel
+from ledgerloom.forecasting import arima_search as search
+from ledgerloom.forecasting.arima_search import Phase
 from ledgerloom.forecasting.histories import as_arrays
 
 # The orders searched, leaving out p = q = 0.
 AR_ORDERS, DIFFERENCES, MA_ORDERS = (0, 1, 2), (0, 1), (0, 1, 2)
 
-# Observations fitted side by side, which keeps the working arrays small.
-BATCH_OBSERVATIONS = 65_536
+# The numbers in the columns of the series that are fitted side by side, which keeps the working arrays small.
+BATCH_VALUES = 1 << 21
+
+# Lags beyond a series' own length touch no residual, and get the coefficient 0. A row can list this many of them.
+MAX_IDLE_LAGS = 1_000_000
 
 # What can go wrong in one fit without saying anything about the others.
 FIT_ERRORS = (ArithmeticError, MemoryError, np.linalg.LinAlgError)
@@ -45,33 +51,63 @@ class Family(NamedTuple):
     d: int
     ma_orders: tuple[int, ...]
     start: int
-
-    def is_determined_by(self, observations: int) -> bool:
-        """Whether that many observations leave at least one residual for each coefficient."""
-        return observations - self.start >= max(self.p + max(self.ma_orders), 1)
-
-    def columns(self, y: np.ndarray) -> np.ndarray:
-        return kernel.regression_columns(y, self.p, self.d, self.start)
+    compared: bool = True
 
 
 class Problem:
-    """One family of candidates for one series. Its ``fits`` count as failed until they are filled in."""
+    """One family of candidates for one series. Its ``fits`` count as failed until they are filled in.
 
-    def __init__(self, family: Family, n_obs: int, values: np.ndarray) -> None:
-        self.family = family
-        self.values = values
+    ``values`` need only be the latest ones. They are counted in a power of two near ``y_scale``, lest squares overflow.
+    """
+
+    def __init__(self, family: Family, n_obs: int, y_scale: float, values: np.ndarray | None) -> None:
+        self.family, self.values = family, values
+        self.unit = math.ldexp(0.5, math.frexp(y_scale)[1])
         self.n_residuals = max(n_obs - family.start, 0)
+        self.terms = tuple(min(q, self.n_residuals - 1) for q in family.ma_orders)
+        self.is_solvable = self.n_residuals > 0 and family.ma_orders[-1] - self.terms[-1] <= MAX_IDLE_LAGS
         self.fits = [{"p": family.p, "d": family.d, "q": q, "n_residuals": self.n_residuals} for q in family.ma_orders]
 
     def padded_length(self) -> int:
         """A power of two that depends on this series alone, so that its arithmetic does not vary with the batch."""
-        return max(1 << (self.n_residuals - 1).bit_length(), 128)
+        return max(1 << (self.n_residuals - 1).bit_length(), 256)
+
+    def columns(self, y: np.ndarray) -> np.ndarray:
+        return kernel.regression_columns(y / self.unit, self.family.p, self.family.d, self.family.start)
+
+    def begin(self, stage: int, angles: np.ndarray) -> np.ndarray:
+        return search.begin(self.family.p, self.terms[stage], angles)
+
+    @staticmethod
+    def conclude(problems: list[Problem], stage: int, searches: np.ndarray) -> None:
+        """Fill in one of the ``fits`` of each problem from its finished search."""
+        ar = kernel.autoregression(searches["weights"], searches["unused_level"] == 1)
+        found = (part.tolist() for part in (searches["error"], ar, searches["ma"], searches["last_residuals"]))
+        for problem, *fit in zip(problems, *found):
+            problem._fill(stage, *fit)
+
+    def _fill(self, stage: int, error: float, ar: list, ma: list, last_residuals: list) -> None:
+        fit, sigma2 = self.fits[stage], error / self.n_residuals * self.unit * self.unit
+        # A candidate without a finite variance has no AIC to be compared by. A given order needs none.
+        if not math.isfinite(sigma2 if self.family.compared else error):
+            return
+        found = {
+            "sigma2": sigma2 if math.isfinite(sigma2) else None,
+            "ar": ar,
+            "ma": ma,
+            "last_values": self.values[len(self.values) - self.family.p - self.family.d :].tolist(),
+            "last_residuals": [residual * self.unit for residual in last_residuals],
+        }
+        # Where a series is fitted exactly, further terms only chase rounding error.
+        if stage and (simpler := self.fits[stage - 1]).get("sigma2") is not None and simpler["sigma2"] < sigma2:
+            found = {name: simpler[name] for name in found}
+        fit.update(found, ma=found["ma"] + [0.0] * (fit["q"] - len(found["ma"])))
 
 
 def families(order: dict | None) -> list[Family]:
     """Searched candidates all start at the same observation, so that their AICs can be compared."""
     if order is not None:
-        return [Family(order["p"], order["d"], (order["q"],), order["p"] + order["d"])]
+        return [Family(order["p"], order["d"], (order["q"],), order["p"] + order["d"], compared=False)]
     start = max(AR_ORDERS) + max(DIFFERENCES)
     return [Family(p, d, tuple(q for q in MA_ORDERS if p or q), start) for p in AR_ORDERS for d in DIFFERENCES]
 
@@ -81,38 +117,37 @@ def fit_whole(orders: pa.Array, values: pa.Array) -> pa.Array:
     rows: list[list[Problem]] = []
     alike: dict[tuple, list[Problem]] = defaultdict(list)
     for order, y in zip(orders.to_pylist(), as_arrays(values)):
-        rows.append([Problem(family, len(y), y) for family in families(order)])
+        y_scale = np.abs(y).max()
+        rows.append([Problem(family, len(y), y_scale, y) for family in families(order)])
         for problem in rows[-1]:
-            if problem.family.is_determined_by(len(y)):
-                alike[problem.family.p, problem.padded_length(), problem.family.ma_orders].append(problem)
-
-    for (p, length, ma_orders), problems in alike.items():
-        size = max(BATCH_OBSERVATIONS // max(length, (p + max(ma_orders)) ** 2), 1)
-        for start in range(0, len(problems), size):
-            _solve_together(problems[start : start + size])
+            if problem.is_solvable:
+                alike[problem.family.p, problem.terms].append(problem)
+    for problems in alike.values():
+        for batch in _batches(sorted(problems, key=Problem.padded_length)):
+            _solve_together(batch)
     return pa.array([[fit for problem in row for fit in problem.fits] for row in rows], CANDIDATES)
 
 
-def solve(problems: list[Problem], evidence: kernel.Evidence) -> None:
-    """Fill in those ``fits`` of the problems that come out finite."""
-    with np.errstate(all="ignore"):
-        solutions = list(kernel.fit_orders(evidence, problems[0].family.ma_orders))
-    for index, problem in enumerate(problems):
-        last_values = problem.values[len(problem.values) - problem.family.p - problem.family.d :].tolist()
-        for fit, (ar, ma, errors, last_residuals) in zip(problem.fits, solutions):
-            if math.isfinite(errors[index]):
-                fit.update(
-                    sigma2=errors[index] / problem.n_residuals,
-                    ar=ar[index].tolist(),
-                    ma=ma[index].tolist(),
-                    last_values=last_values,
-                    last_residuals=last_residuals[index].tolist(),
-                )
+def solve(problems: list[Problem]) -> None:
+    """Run the searches of problems of one shape, in order of length, whose series are all at hand."""
+    series, angles = _AtHand(problems), np.empty((len(problems), 0))
+    for stage in range(len(problems[0].terms)):
+        searches = problems[0].begin(stage, angles)
+        while (phase := searches["phase"].min()) != Phase.DONE:
+            rows = np.flatnonzero(searches["phase"] == phase)
+            products = np.concatenate(series.map(kernel.trial_products, rows, search.trials(searches[rows])))
+            searches[rows] = search.learn_trials(searches[rows], products)
+            if (rows := np.flatnonzero(searches["phase"] == Phase.DERIVE)).size:
+                found = series.map(kernel.derivative_products, rows, searches["weights"][rows], searches["ma"][rows])
+                searches[rows] = search.learn_derivatives(searches[rows], *map(np.concatenate, zip(*found)))
+        Problem.conclude(problems, stage, searches)
+        angles = searches["angles"]
 
 
 def continue_models(models: pa.Array, skipped: pa.Array, steps: pa.Array) -> pa.Array:
     """Each model's forecasts for ``steps`` steps after the first ``skipped``; NaN if its fit failed."""
-    shapes = np.column_stack([*(models.field(name) for name in "pdq"), skipped, steps])
+    terms = models.field("last_residuals").value_lengths().fill_null(0)
+    shapes = np.column_stack([*(models.field(name) for name in "pdq"), terms, skipped, steps])
     fitted = models.field("ar").is_valid().to_numpy(zero_copy_only=False)
     bounds = np.concatenate([[0], np.cumsum(steps)])
     forecasts = np.full(bounds[-1], np.nan)
@@ -124,17 +159,42 @@ def continue_models(models: pa.Array, skipped: pa.Array, steps: pa.Array) -> pa.
             for name in ("ar", "ma", "last_values", "last_residuals")
         )
         with np.errstate(all="ignore"):
-            forecasts[bounds[rows, None] + np.arange(shape[4])] = _paths(ar, ma, values, residuals, *shape[3:])
+            paths = _paths(ar, ma[:, : shape[3]], values, residuals, *shape[4:])
+        forecasts[bounds[rows, None] + np.arange(shape[5])] = paths
     return pa.ListArray.from_arrays(bounds.astype(np.int32), forecasts)
 
 
+class _AtHand:
+    """The regression columns of some problems behind leading zeros, in one array for each padded length."""
+
+    def __init__(self, problems: list[Problem]) -> None:
+        lengths, counts = np.unique([problem.padded_length() for problem in problems], return_counts=True)
+        self.firsts = np.concatenate([[0], np.cumsum(counts)])
+        self.groups = [np.zeros((count, problems[0].family.p + 1, length)) for length, count in zip(lengths, counts)]
+        for padded, problem in zip((padded for group in self.groups for padded in group), problems):
+            padded[:, -problem.n_residuals :] = problem.columns(problem.values)
+
+    def map(self, step: Callable, rows: np.ndarray, *arguments: np.ndarray) -> list:
+        """``step`` of the columns and arguments of some problems, for each length in turn."""
+        cuts = np.searchsorted(rows, self.firsts)
+        return [
+            step(columns[rows[start:end] - first], *[argument[start:end] for argument in arguments])
+            for columns, first, start, end in zip(self.groups, self.firsts, cuts, cuts[1:])
+            if start < end
+        ]
+
+
+def _batches(problems: list[Problem]) -> Iterator[list[Problem]]:
+    width = problems[0].family.p + problems[0].terms[-1] + 1
+    filled = np.cumsum([width * max(problem.padded_length(), width**2) for problem in problems]) // BATCH_VALUES
+    return ([problems[index] for index in np.flatnonzero(filled == number)] for number in np.unique(filled))
+
+
 def _solve_together(problems: list[Problem]) -> None:
     """Solve problems of one shape. If that fails they are tried one by one, so that only the culprit stays unfitted."""
     try:
-        columns = np.zeros((len(problems), problems[0].family.p + 1, problems[0].padded_length()))
-        for padded, problem in zip(columns, problems):
-            padded[:, -problem.n_residuals :] = problem.family.columns(problem.values)
-        solve(problems, kernel.WholeSeries(columns))
+        with np.errstate(all="ignore"):
+            solve(problems)
     except FIT_ERRORS:
         if len(problems) > 1:
             for problem in problems:

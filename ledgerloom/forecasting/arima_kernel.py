@@ -1,35 +1,20 @@
 """The array arithmetic of conditional least squares for ARIMA, run inside tasks on batches of series.
 
-Once the moving-average part is fixed, the best autoregressive coefficients follow from the inner products
-of a few filtered columns. Only the moving-average part is therefore searched, and the search needs nothing
-of a series but those products.
+Residuals are the regression's errors passed through the inverse of the moving-average polynomial. Once that is fixed,
+the best autoregressive weights follow from the inner products of a few filtered columns. The derivative of the
+residuals by the coefficient of lag j is minus the residuals, filtered once more and delayed by j. So a fit needs
+nothing of a series but two kinds of inner products, and this module gives both for whole series and for stretches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from typing import Protocol
+from functools import reduce
 
 import numpy as np
 
-# Maps moving-average coefficients (series, trials, q) and the numbers of those series to inner products.
-Products = Callable[[np.ndarray, np.ndarray], np.ndarray]
-
-# The largest size allowed for an inverse root of the MA polynomial.
-MAX_ROOT = 0.9999
-
-# The search, in angles: it stops at a relative gain below TOLERANCE and takes slopes over PROBE.
-MAX_ITERATIONS = 60
-TOLERANCE = 1e-6
-PROBE = 2e-4
-MAX_STEP = 0.6
-RETREATS = (0.005, 0.05)
-
-# Up to this many MA terms are probed in pairs and filtered by matrices, whose cost grows steeply with the order.
-FEW_TERMS = 8
-
 # The most filtered values held at once.
-WORKING_VALUES = 1 << 22
+WORKING_VALUES = 1 << 21
+_MIN_CHUNK = 16
 
 
 def regression_columns(y: np.ndarray, p: int, d: int, start: int) -> np.ndarray:
@@ -39,6 +24,8 @@ def regression_columns(y: np.ndarray, p: int, d: int, start: int) -> np.ndarray:
     lags, but stays well conditioned when the level dwarfs the noise. Rounding residue counts as no change.
     """
     z, rows = np.diff(y, d), len(y) - start
+    if rows < 1:
+        return np.empty((p + 1, 0))
     if p == 0:
         return z[None, -rows:]
     change = np.diff(z)
@@ -47,210 +34,151 @@ def regression_columns(y: np.ndarray, p: int, d: int, start: int) -> np.ndarray:
     return np.where(np.abs(columns) < 4e-15 * np.abs(y).max(), 0.0, columns)
 
 
-class Evidence(Protocol):
-    """What a fit needs to know of ``count`` series."""
-
-    count: int
+def autoregression(weights: np.ndarray, unused_level: np.ndarray) -> np.ndarray:
+    """The usual AR coefficients for weights of ``regression_columns``. A first lag that is always 0 gets 0."""
+    ar = weights.copy()
+    ar[:, :1] += 1
+    ar[:, 1:] *= -1
+    ar[:, :-1] += weights[:, 1:]
+    ar[unused_level, :1] = 0
+    return ar
 
-    def products(self, ma: np.ndarray, series: np.ndarray) -> np.ndarray:
-        """The inner products of the columns of some series, filtered by each ``ma`` (series, trials, q)."""
 
-    def residuals(self, weights: np.ndarray, ma: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each series' residual sum of squares and last q residuals under one model."""
+def sweep(products: np.ndarray, regressors: int) -> np.ndarray:
+    """Regress the later columns on the first ``regressors``. A redundant one gets weight 0.
 
+    The first rows of the result hold the weights, and the others the inner products of what is left unexplained.
+    """
+    reduced = products
+    for k in range(regressors):
+        pivot = reduced[..., k, k]
+        row = reduced[..., k, :] / np.where(pivot > 1e-13 * products[..., k, k], pivot, np.inf)[..., None]
+        reduced = reduced - reduced[..., :, k, None] * row[..., None, :]
+        reduced[..., k, :] = row
+    return reduced
 
-class WholeSeries:
-    """``Evidence`` for series that are at hand, as ``columns`` (series, columns, time) behind leading zeros."""
 
-    def __init__(self, columns: np.ndarray) -> None:
-        self.columns, self.count = columns, len(columns)
+def trial_products(columns: np.ndarray, trials: np.ndarray) -> np.ndarray:
+    """The inner products of ``columns`` (series, columns, time), filtered by each of ``trials`` (series, trials, q)."""
+    step = max(WORKING_VALUES // (columns.size + len(trials) * trials.shape[-1] ** 2), 1)
+    parts = (trials[:, first : first + step] for first in range(0, trials.shape[1], step))
+    return np.concatenate([_products(_Filter(ma)(columns[:, None])) for ma in parts], axis=1)
 
-    def products(self, ma: np.ndarray, series: np.ndarray) -> np.ndarray:
-        columns = self.columns[series, None]
-        step = max(WORKING_VALUES // columns.size, 1)
-        trials = (ma[:, first : first + step] for first in range(0, ma.shape[1], step))
-        return np.concatenate([_inner_products(_unwind(columns, some)) for some in trials], axis=1)
 
-    def residuals(self, weights: np.ndarray, ma: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        explained = (weights[:, :, None] * self.columns[:, :-1]).sum(axis=1, keepdims=True)
-        residuals = _unwind(self.columns[:, -1:] - explained, ma)[:, 0]
-        return np.square(residuals).sum(axis=1), residuals[:, residuals.shape[1] - ma.shape[1] :]
+def derivative_products(columns: np.ndarray, weights: np.ndarray, ma: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The inner products of filtered regressors, negated derivatives and residuals, and the last q residuals."""
+    length, q = columns.shape[-1], ma.shape[-1]
+    unwind = _Filter(ma)
+    filtered = unwind(_with_errors(columns, weights))
+    regressors, residuals = filtered[:, :-1], filtered[:, -1:]
+    derivatives = _delayed(unwind(residuals)[:, 0], q)
+    return _products(np.concatenate([regressors, derivatives, residuals], axis=1)), residuals[:, 0, length - q :]
 
 
-def summarise_stretch(columns: np.ndarray, ma: np.ndarray) -> np.ndarray:
+def summarise_stretch(columns: np.ndarray, ma: np.ndarray, twice: np.ndarray | None = None) -> np.ndarray:
     """All that a stretch of a series adds to its inner products under one ``ma``, whatever came before it.
 
-    The filtered columns are those filtered from rest, plus the echoes of the q values before the stretch. The summary
-    is two square matrices over these columns and echoes: their inner products, and how each carries on afterwards.
+    ``columns`` are filtered once, and those of ``twice`` pass the filter twice. In truth each is the column filtered
+    from rest, plus echoes of the q values that either pass left before the stretch. The summary is two square matrices
+    over ``columns``, ``twice`` and the echoes: their inner products, and how each carries on afterwards.
     """
-    (width, length), q = columns.shape, len(ma)
-    echoes = np.zeros((q, q + length))
-    for age in range(q):
-        echoes[q - 1 - age, : q - age] = -ma[age:]
-    filtered = _unwind(np.vstack([columns, echoes[:, :length]]), ma)
-    carry = np.eye(width + q)
-    carry[:, width:] = np.hstack([carry[:, width:], filtered])[:, length:]
-    return np.stack([filtered @ filtered.T, carry])
+    q, length = len(ma), columns.shape[1]
+    width, states = (len(columns), q) if twice is None else (len(columns) + len(twice), 2 * q)
+    if length > (step := max(WORKING_VALUES // (width + states), width + states)):
+        parts = (np.s_[:, first : first + step] for first in range(0, length, step))
+        summaries = (summarise_stretch(columns[part], ma, None if twice is None else twice[part]) for part in parts)
+        return reduce(join_stretches, summaries)
 
+    unwind, echoes = _Filter(ma), _echoes(ma, length)
+    carry, rows = np.eye(width + states), np.zeros((width + states, length))
+    if twice is not None:
+        rows[len(columns) : width + q] = unwind(np.vstack([twice, echoes]))
+        carry[:, width : width + q] = np.hstack([carry[:, width : width + q], rows])[:, length:]
+    last_pass = np.s_[width + states - q :]
+    rows[: len(columns)], rows[last_pass] = columns, echoes
+    rows = unwind(rows)
+    carry[:, last_pass] = np.hstack([carry[:, last_pass], rows])[:, length:]
+    return np.stack([_products(rows), carry])
 
-def join_stretches(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
-    """The summaries (trials, 2, side, side) of two consecutive stretches as those of one."""
-    carry = earlier[:, 1]
-    return np.stack([earlier[:, 0] + carry @ later[:, 0] @ carry.swapaxes(1, 2), carry @ later[:, 1]], axis=1)
 
+def summarise_derivatives(columns: np.ndarray, weights: np.ndarray, ma: np.ndarray, lead_in: int) -> np.ndarray:
+    """The summary of a stretch for ``derivative_products``. Its first ``lead_in`` rows serve only as earlier lags."""
+    columns = _with_errors(columns, weights)
+    return summarise_stretch(columns[:, lead_in:], ma, _delayed(columns[-1], len(ma))[:, lead_in:])
 
-def fit_orders(
-    evidence: Evidence, ma_orders: Sequence[int]
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each MA order in turn, every series' AR and MA coefficients, squared error and last residuals.
 
-    Each order starts where the one before ended, so it never fits worse.
-    """
-    angles, previous = np.zeros((evidence.count, max(ma_orders))), None
-    for q in ma_orders:
-        angles[:, :q] = _best_angles(evidence.products, angles[:, :q])
-        ma, residuals = _invertible_ma(angles), np.zeros_like(angles)
-        products = evidence.products(ma[:, None, :q], np.arange(evidence.count))[:, 0]
-        weights, _ = _regress(products)
-        errors, residuals[:, residuals.shape[1] - q :] = evidence.residuals(weights, ma[:, :q])
-
-        # Where a series is fitted exactly, further terms only chase rounding error.
-        fit = (_autoregression(weights, products), ma, errors, residuals)
-        if previous is not None:
-            worse = errors > previous[2]
-            for new, old in zip(fit, previous):
-                new[worse] = old[worse]
-        previous = fit
-        yield fit[0], ma[:, :q], errors, residuals[:, residuals.shape[1] - q :]
-
-
-def _autoregression(weights: np.ndarray, products: np.ndarray) -> np.ndarray:
-    """The usual AR coefficients for weights of ``regression_columns``. A first lag that is always 0 gets 0."""
-    ar = weights.copy()
-    ar[:, :1] += 1
-    ar[:, 1:] *= -1
-    ar[:, :-1] += weights[:, 1:]
-    ar[products[:, 0, 0] == 0, :1] = 0
-    return ar
+def read_derivatives(summary: np.ndarray, p: int, q: int) -> tuple[np.ndarray, np.ndarray]:
+    """What ``derivative_products`` gives for one series, from the joined ``summarise_derivatives`` of all of it."""
+    order = np.r_[:p, p + 1 : p + q + 1, p]
+    return summary[0][np.ix_(order, order)], summary[1, p, summary.shape[-1] - q :]
 
 
-def _unwind(x: np.ndarray, ma: np.ndarray) -> np.ndarray:
-    """Solve e(t) + ma1 e(t-1) + ... = x(t) from rest, for ``x`` (..., columns, time) and ``ma`` (..., q).
-
-    Time is cut into chunks that are filtered by one matrix product; a doubling scan then carries each
-    chunk's last values into the next. No Python loop runs over the observations.
-    """
-    q, length = ma.shape[-1], x.shape[-1]
-    if q == 0:
-        return x
-    if q > FEW_TERMS:
-        return _unwind_stepwise(x, ma)
-    # How a chunk's values depend on the q values before it and on its own inputs.
-    chunk = 8 if length <= 512 else 32
-    response = np.eye(q + chunk)[:, :, None].repeat(ma.size // q, axis=2)
-    oldest_first = ma.reshape(-1, 1, q).T[::-1].copy()
-    for t in range(q, q + chunk):
-        for term in response[t - q : t] * oldest_first:
-            response[t] -= term
-    response = np.ascontiguousarray(response.T).reshape(*ma.shape[:-1], 1, q + chunk, q + chunk)
-
-    if length % chunk:
-        x = np.concatenate([np.zeros((*x.shape[:-1], -length % chunk)), x], axis=-1)
-    chunks = x.reshape(*x.shape[:-1], -1, chunk)
-    ends, carry, reach = chunks @ response[..., q:, -q:], response[..., :q, -q:], 1
-    while reach < ends.shape[-2]:
-        ends[..., reach:, :] += ends[..., :-reach, :] @ carry
-        carry, reach = carry @ carry, 2 * reach
-    inputs = np.empty((*ends.shape[:-1], q + chunk))
-    inputs[..., :1, :q], inputs[..., 1:, :q], inputs[..., q:] = 0.0, ends[..., :-1, :], chunks
-    return (inputs @ response[..., q:]).reshape(*ends.shape[:-2], -1)[..., -length:]
-
-
-def _unwind_stepwise(x: np.ndarray, ma: np.ndarray) -> np.ndarray:
-    q, oldest_first = ma.shape[-1], ma[..., None, ::-1].copy()
-    values = np.zeros((*np.broadcast_shapes(x.shape[:-1], oldest_first.shape[:-1]), q + x.shape[-1]))
-    values[..., q:] = x
-    for t in range(q, values.shape[-1]):
-        values[..., t] -= np.vecdot(values[..., t - q : t], oldest_first)
-    return values[..., q:]
-
-
-def _regress(products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Least-squares weights and the residual sum of squares. A redundant regressor gets weight 0."""
-    reduced = products
-    for k in range(products.shape[-1] - 1):
-        pivot = reduced[..., k, k]
-        row = reduced[..., k, :] / np.where(pivot > 1e-13 * products[..., k, k], pivot, np.inf)[..., None]
-        reduced = reduced - reduced[..., :, k, None] * row[..., None, :]
-        reduced[..., k, :] = row
-    return reduced[..., :-1, -1], np.maximum(reduced[..., -1, -1], 0.0)
-
-
-def _invertible_ma(angles: np.ndarray) -> np.ndarray:
-    """MA coefficients whose reflection coefficients are the sines of ``angles``, so any angles are allowed."""
-    ma = np.sin(angles)
-    for k in range(1, ma.shape[-1]):
-        ma[..., :k] += ma[..., k, None] * ma[..., k - 1 :: -1]
-    return ma * MAX_ROOT ** np.arange(1, ma.shape[-1] + 1)
+def join_stretches(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+    """The summaries (..., 2, side, side) of two consecutive stretches as those of one."""
+    (products, carry), (later_products, later_carry) = np.moveaxis(earlier, -3, 0), np.moveaxis(later, -3, 0)
+    return np.stack([products + carry @ later_products @ carry.mT, carry @ later_carry], axis=-3)
 
 
-def _best_angles(products: Products, start: np.ndarray) -> np.ndarray:
-    """Descend from ``start`` (series, q) to a minimum of the residual sum of squares.
+class _Filter:
+    """Solves e(t) + ma1 e(t-1) + ... = x(t) from rest, for ``x`` (..., columns, length) and ``ma`` (..., q).
 
-    Shallow minima are common at the edge of invertibility, so the search goes on from further inside for
-    each series that is better off there.
-    """
-    count, q = start.shape
-    if q == 0:
-        return start
-    angles = _descend(products, start, np.arange(count))
-    at_edge = np.flatnonzero(np.abs(np.sin(angles)).max(axis=1) > 1 - 2 * max(RETREATS))
-    if not at_edge.size:
-        return angles
-    shrinkage = 1 - np.vstack([np.zeros(q), *(share * np.eye(q) for share in RETREATS)])
-    inside = np.arcsin(np.sin(angles[at_edge])[:, None] * shrinkage)
-    choice = _regress(products(_invertible_ma(inside), at_edge))[1].argmin(axis=1)
-    angles[at_edge] = inside[np.arange(at_edge.size), choice]
-    return _descend(products, angles, at_edge[choice > 0])
-
-
-def _descend(products: Products, start: np.ndarray, active: np.ndarray) -> np.ndarray:
-    """Newton's method in a trust region, with finite differences, for the ``active`` series.
-
-    Every series takes its own steps and stops on its own, so its result does not depend on the batch.
+    Time is cut into chunks that are filtered by one matrix product; a scan then carries each
+    chunk's last values into the next. No Python loop runs over the observations.
     """
-    count, q = start.shape
-    axes, (first, second) = np.eye(q), np.tril_indices(min(q, FEW_TERMS), -1)
-    probes = PROBE * np.vstack([np.zeros(q), axes, -axes, axes[first] + axes[second]])
-    angles, step, lowest = start.copy(), np.zeros((count, q)), np.full(count, np.inf)
-    slope, bend, basis = np.zeros((count, q)), np.ones((count, q)), np.zeros((count, q, q))
-    radius = np.full(count, MAX_STEP)
-
-    for _ in range(MAX_ITERATIONS):
-        if not active.size:
-            break
-        trial = angles[active] + step[active]
-        _, errors = _regress(products(_invertible_ma(trial[:, None] + probes), active))
-        better = errors[:, 0] < lowest[active]
-        taken = np.linalg.norm(step[active], axis=1)
-        radius[active] = np.where(better, np.clip(2 * taken, radius[active], MAX_STEP), taken / 4)
-
-        moved = active[better]
-        angles[moved], lowest[moved] = trial[better], errors[better, 0]
-        rise = np.nan_to_num(errors[better] / errors[better, :1] - 1, posinf=0.0)
-        up, down, across = rise[:, 1 : q + 1], rise[:, q + 1 : 2 * q + 1], rise[:, 2 * q + 1 :]
-        hessian = (up + down)[:, :, None] * axes
-        hessian[:, first, second] = across - up[:, first] - up[:, second]
-        bend[moved], basis[moved] = np.linalg.eigh(hessian / PROBE**2)
-        slope[moved] = (basis[moved] * (up - down)[:, :, None]).sum(axis=1) / (2 * PROBE)
-
-        newton = np.where(bend > 0, -slope / bend, -np.copysign(np.inf, slope))
-        along = np.clip(newton, -radius[:, None], radius[:, None])
-        step = (basis * along[:, None, :]).sum(axis=2)
-        expected_gain = -(along * (slope + bend * along / 2)).sum(axis=1)
-        active = active[expected_gain[active] > TOLERANCE]
-    return angles
-
-
-def _inner_products(columns: np.ndarray) -> np.ndarray:
-    return (columns[..., :, None, None, :] @ columns[..., None, :, :, None])[..., 0, 0]
+
+    def __init__(self, ma: np.ndarray) -> None:
+        self.q = q = ma.shape[-1]
+        if q:
+            ma, chunk = ma[..., None, :], max(_MIN_CHUNK, 1 << (q - 1).bit_length())
+            oldest_first, impulse = -ma[..., ::-1], np.zeros((*ma.shape[:-1], 2 * chunk))
+            impulse[..., chunk] = 1
+            for t in range(chunk + 1, 2 * chunk):
+                impulse[..., t] = np.vecdot(impulse[..., t - q : t], oldest_first)
+            self.own = _shifted(impulse, chunk, chunk, chunk)
+            self.inherited = _echoes(ma, q) @ self.own[..., :q, :]
+
+    def __call__(self, x: np.ndarray) -> np.ndarray:
+        q, length = self.q, x.shape[-1]
+        if not q or not length:
+            return x
+        chunk = self.own.shape[-1]
+        if length % chunk:
+            x = np.concatenate([x, np.zeros((*x.shape[:-1], -length % chunk))], axis=-1)
+        values = x.reshape(*x.shape[:-1], -1, chunk) @ self.own
+        ends, carry, reach = values[..., :-1, -q:].copy(), self.inherited[..., -q:], 1
+        # Squaring the carry saves steps, but would lose digits where three or more roots lie close together.
+        while q < 3 and reach < ends.shape[-2]:
+            ends[..., reach:, :] += ends[..., :-reach, :] @ carry
+            carry, reach = carry @ carry, 2 * reach
+        for index in range(reach, ends.shape[-2]):
+            ends[..., index, :] += ends[..., index - 1, :] @ carry[..., 0, :, :]
+        values[..., 1:, :] += ends @ self.inherited
+        return values.reshape(*values.shape[:-2], -1)[..., :length]
+
+
+def _echoes(ma: np.ndarray, length: int) -> np.ndarray:
+    """What each of the q filtered values before a stretch, oldest first, adds to the stretch's inputs."""
+    q = ma.shape[-1]
+    return _shifted(np.concatenate([-ma, np.zeros((*ma.shape[:-1], length))], axis=-1), q - 1, q, length)
+
+
+def _delayed(x: np.ndarray, q: int) -> np.ndarray:
+    """``x`` (..., time) delayed by 1 to ``q`` steps, as (..., q, time)."""
+    return _shifted(np.concatenate([np.zeros((*x.shape[:-1], q)), x], axis=-1), q - 1, q, x.shape[-1])
+
+
+def _shifted(x: np.ndarray, start: int, count: int, length: int) -> np.ndarray:
+    """``count`` stretches of the last axis: one from ``start``, and each further one from a step earlier."""
+    x = np.ascontiguousarray(x)
+    shape, strides = (*x.shape[:-1], count, length), (*x.strides[:-1], -x.itemsize, x.itemsize)
+    return np.ndarray(shape, x.dtype, x, max(start, 0) * x.itemsize, strides).copy() if x.size else np.empty(shape)
+
+
+def _with_errors(columns: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The regressors, and what they leave of the target."""
+    regressors = columns[..., :-1, :]
+    return np.concatenate([regressors, columns[..., -1:, :] - weights[..., None, :] @ regressors], axis=-2)
+
+
+def _products(columns: np.ndarray) -> np.ndarray:
+    return np.vecdot(columns[..., :, None, :], columns[..., None, :, :])

@@ -22,9 +22,6 @@ MIN_OBSERVATIONS = 10
 MAX_CHANGEPOINTS = 25
 CHANGEPOINT_PERCENT = 80
 
-# A block is handed up to this many of the values before it.
-MAX_LEAD_IN = 8192
-
 VARIANTS_PER_TASK = 256
 
 
@@ -41,7 +38,7 @@ class Histories:
     short: DataFrame
     long: DataFrame | None
     blocks: DataFrame | None
-    lead_in: int
+    block_rows: int
     tasks: int
 
     @classmethod
@@ -59,21 +56,18 @@ class Histories:
             F.sort_array(F.collect_list(F.when(_is_changepoint(), F.col("day")))).alias("changepoint_days"),
             *_packed(position > length - series.block_rows),
         )
-        short, lead_in = summarise_axes(observed.short, keys, *facts), min(MAX_LEAD_IN, series.block_rows)
+        short = summarise_axes(observed.short, keys, *facts)
         if observed.long is None:
-            return cls(keys, short, None, None, lead_in, series.tasks)
+            return cls(keys, short, None, None, series.block_rows, series.tasks)
 
-        rows, own_block = materialize(observed.long), series.block_of(position)
-        last_borrower = series.block_of(F.least(position + lead_in, length))
-        is_own = F.col("block") == own_block
+        rows = materialize(observed.long)
         blocks = (
             rows.where(length > series.block_rows)
-            .withColumn("block", F.explode(F.sequence(own_block, last_borrower)))
-            .groupBy(*keys, "block")
-            .agg(*_packed(is_own), _packed(~is_own)[1].alias("values_before"))
+            .groupBy(*keys, series.block_of(position).alias("block"))
+            .agg(*_packed(F.lit(True)))
         )
         long = materialize(summarise_axes(rows, keys, *facts))
-        return cls(keys, short, long, blocks, lead_in, series.tasks)
+        return cls(keys, short, long, blocks, series.block_rows, series.tasks)
 
     def for_each(self, variants: DataFrame) -> Histories:
         """One history per distinct row of ``variants``, whose other columns are options and become keys."""

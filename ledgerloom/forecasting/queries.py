@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.forecasting import estimates, tuning
-from ledgerloom.forecasting.additive import fit_additive, predict_additive, predict_outlook
-from ledgerloom.forecasting.arima import coefficient_columns, fit_arima, predict_arima
+from ledgerloom.forecasting.additive import decompose, fit_additive, predict_additive, predict_outlook
+from ledgerloom.forecasting.arima import (
+    coefficient_columns,
+    fit_arima,
+    fit_arima_orders,
+    predict_arima,
+    summarise_arima,
+)
 from ledgerloom.forecasting.backtest import Backtest, Forecaster
 from ledgerloom.forecasting.demand import DEMAND_KEYS, daily_demand
 from ledgerloom.forecasting.ensemble import HORIZON, Ensemble
@@ -17,7 +23,7 @@ from ledgerloom.forecasting.requests import serve_requests, validate_requests
 from ledgerloom.forecasting.series import SeriesSet, latest_points, standard_readings
 from ledgerloom.forecasting.time_axis import time_axes, with_future
 from ledgerloom.marts.staging import read_staged
-from ledgerloom.reporting import AS_OF
+from ledgerloom.reporting import ARIMA_ORDERS, AS_OF
 from ledgerloom.session import materialize, scratch_folder
 from ledgerloom.sources.tables import read_table, store
 from ledgerloom.sources.warehouse import Warehouse
@@ -49,6 +55,13 @@ def additive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.select("series_id", "step", "ds", "yhat", "yhat_lower", "yhat_upper")
 
 
+def series_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every observation as trend, weekly effect, yearly effect and remainder, with its seasonally adjusted value."""
+    series = _series(spark, data_dir)
+    parts = decompose(series, _stored(series, fit_additive(series), "additive"))
+    return parts.select("series_id", "ds", "y", "trend", "weekly", "yearly", "adjusted", "remainder")
+
+
 def arima_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 16 ARIMA candidates of every series, with the one of lowest AIC marked as chosen."""
     series = _series(spark, data_dir)
@@ -74,6 +87,12 @@ def arima_fixed_order_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_first_order(models, HORIZON).select("series_id", *FORECAST_COLUMNS)
 
 
+def arima_given_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series' stored ARIMA models of four given orders, long lags among them, each with 30 forecasts."""
+    series = _series(spark, data_dir)
+    return summarise_arima(_stored(series, fit_arima_orders(series, ARIMA_ORDERS), "arima"), series.keys, HORIZON)
+
+
 def ensemble_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """30 steps of every series from both models, and their 60/40 blend."""
     return Ensemble().forecast(_series(spark, data_dir)).drop("n_obs")

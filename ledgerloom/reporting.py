@@ -22,3 +22,6 @@ VALIDATION_CUTOFF = date(2023, 9, 30)
 
 # The default model learns from earlier transactions and scores those from this day on.
 SCORING_START = date(2023, 7, 1)
+
+# A random walk, a locally linear trend, a week of both kinds of lag, and a fortnight of shocks.
+ARIMA_ORDERS = ((0, 1, 0), (0, 2, 2), (7, 1, 7), (0, 0, 14))

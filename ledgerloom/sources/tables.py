@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from ledgerloom.session import shuffle_partitions
+from ledgerloom.session import scratch_folder, shuffle_partitions
 from ledgerloom.sources import folders
 from ledgerloom.sources.schemas import TABLES, require_columns
 
@@ -69,6 +69,13 @@ def measured_write(frame: DataFrame, write: Callable[[DataFrame], object], **mea
     return observation.get
 
 
+def measured_spool(frame: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Compute ``frame`` once into the shared folder. Returns it read back, and what ``measured_write`` found."""
+    path = scratch_folder(frame.sparkSession, label)
+    found = measured_write(frame, lambda rows: rows.write.parquet(path, mode="append"), **measures)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path), found
+
+
 def store_bucketed(frame: DataFrame, path: str, keys: Sequence[str], buckets: int | None = None) -> None:
     """Replace the content of a folder with ``frame`` in sorted buckets, by default one per shuffle partition."""
     spark = frame.sparkSession

@@ -9,22 +9,24 @@ import pyarrow as pa
 import pytest
 
 from ledgerloom.forecasting import arima_blocks, arima_fits, arima_kernel, queries
-from ledgerloom.forecasting.additive import AdditiveOptions, fit_additive, predict_additive
+from ledgerloom.forecasting.additive import AdditiveOptions, decompose, fit_additive, predict_additive
 from ledgerloom.forecasting.arima import fit_arima, predict_arima
 from ledgerloom.forecasting.ensemble import Ensemble
 from ledgerloom.forecasting.requests import serve_requests
 from ledgerloom.forecasting.series import SeriesSet
 from ledgerloom.forecasting.tuning import interval_breaches
 from ledgerloom.sources.schemas import FORECAST_REQUESTS, READINGS
-from tests.support import assert_same_rows, by_key, frame, readings, records, series_of, sql_result, weekly_pattern
-
-
-def observations(data_dir):
-    """The days since 1970 and the values of each series that is long enough for a model."""
-    table = sql_result(data_dir, "prepare_series").to_pandas().sort_values("ds")
-    days = (table.ds - pd.Timestamp(0)) / pd.Timedelta(days=1)
-    series = table.groupby("series_id")
-    return {key: (days[rows.index].to_numpy(), rows.y.to_numpy()) for key, rows in series if len(rows) >= 10}
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    frame,
+    observations,
+    readings,
+    records,
+    series_of,
+    sql_result,
+    weekly_pattern,
+)
 
 
 def arma_sample(length, ar, ma, seed):
@@ -142,12 +144,12 @@ def test_unusual_requests_are_served_and_hold_up_no_other(spark):
 
 
 def test_a_fit_that_runs_out_of_memory_fails_alone(monkeypatch):
-    def fit_unless_huge(evidence, ma_orders, fit_orders=arima_kernel.fit_orders):
-        if evidence.columns.max() > 1e6:
+    def fit_unless_huge(problems, solve=arima_fits.solve):
+        if max(problem.values.max() for problem in problems) > 1e6:
             raise MemoryError
-        return fit_orders(evidence, ma_orders)
+        solve(problems)
 
-    monkeypatch.setattr(arima_kernel, "fit_orders", fit_unless_huge)
+    monkeypatch.setattr(arima_fits, "solve", fit_unless_huge)
     values = weekly_pattern(40, noise=1)
     fits = arima_fits.fit_whole(pa.array([{"p": 1, "d": 0, "q": 1}] * 3), pa.array([values, 1e6 * values, values]))
     assert [fit["sigma2"] is None for (fit,) in fits.to_pylist()] == [False, True, False]
@@ -190,6 +192,30 @@ def test_additive_fits_meet_the_conditions_of_the_posterior_mode(spark, data_dir
         assert (future.yhat_upper - future.yhat_lower).min() >= 3 * fit["rmse"]
 
 
+def test_the_parts_of_a_decomposition_are_those_of_the_stored_model(spark, data_dir):
+    fits, data = by_key(queries.additive_fit(spark, data_dir), "series_id"), observations(data_dir)
+    parts = queries.series_decomposition(spark, data_dir).toArrow().to_pandas().sort_values("ds")
+    assert set(parts.series_id) == set(data) and not parts.isna().any(axis=None)
+    for series_id, rows in parts.groupby("series_id"):
+        (days, y), fit = data[series_id], fits[series_id]
+        weights, tolerance = iter(fit["fourier_weights"]), 1e-6 * fit["y_scale"]
+        for cycle, period, order in (("yearly", 365.25, 10), ("weekly", 7, 3)):
+            angles = [2 * np.pi * k * days / period for k in range(1, order * fit[cycle] + 1)]
+            effect = sum((next(weights) * wave(angle) for angle in angles for wave in (np.sin, np.cos)), 0 * days)
+            assert rows[cycle].to_numpy() == pytest.approx(fit["y_scale"] * effect, abs=tolerance * fit[cycle])
+        assert list(rows.y) == list(y) and list(rows.remainder) == list(rows.adjusted - rows.trend)
+        assert rows.adjusted.to_numpy() == pytest.approx(y - rows.weekly - rows.yearly, abs=tolerance)
+        assert np.sqrt(np.mean(rows.remainder**2)) == pytest.approx(fit["rmse"], abs=tolerance)
+        assert np.ptp(y) or rows.trend.to_numpy() == pytest.approx(y, abs=tolerance)
+
+
+def test_a_known_trend_and_cycle_are_told_apart_in_short_and_long_series(spark):
+    series = series_of(spark, weekly_pattern(40), weekly_pattern(150), range(9), block_rows=64)
+    rows, t = records(decompose(series, fit_additive(series)), "series_id", "ds"), np.r_[:40, :150]
+    assert [row["trend"] for row in rows] == pytest.approx(300 + 0.4 * t, abs=1e-3)
+    assert [row["weekly"] for row in rows] == pytest.approx(20 * np.sin(2 * np.pi * t / 7), abs=1e-3)
+
+
 def test_exact_patterns_are_continued(spark, caplog):
     weekdays = list(pd.bdate_range("2022-01-03", periods=70).to_pydatetime())
     rows = readings(weekly_pattern(70), 0) + readings([-4] * 10, 1) + readings([9] * 69, 2, weekdays[:5] + weekdays[6:])

@@ -1,7 +1,6 @@
 """Delivered files are known by their rows, loads by their days, and counts by the writes themselves."""
 
 from datetime import date, datetime
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
