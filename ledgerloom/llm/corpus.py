@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import string
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from ledgerloom.functions.numeric import or_zero
 from ledgerloom.operators.joins import join_on, salted_join
 from ledgerloom.operators.ranking import sum_before
 from ledgerloom.session import scratch_folder
@@ -16,6 +22,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 FIRST_STAND_IN_ID = 1 << 62
 MAX_BROADCAST_BYTES = 16 << 20
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_RELEASING: Counter[SparkSession] = Counter()
+_RELEASING_LOCK = Lock()
 
 
 class Rows:
@@ -57,6 +65,12 @@ class Rows:
         return frame.select(*columns, *[value.alias(name) for name, value in pending.items()])
 
 
+def ascii_lower(text: Column) -> Column:
+    """``text`` with A to Z lower-cased, and no other letter."""
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(letter_by_letter)
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a data folder, with whatever columns it has."""
     return spark.read.parquet(table_path(data_dir, name))
@@ -68,12 +82,9 @@ def written(frame: DataFrame, label: str) -> DataFrame:
     The shuffle files behind it are released at once, instead of whenever garbage is next collected.
     """
     spark = frame.sparkSession
-    path, usual = scratch_folder(spark, label), spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, True)
-    try:
+    path = scratch_folder(spark, label)
+    with _releasing_shuffles(spark):
         frame.write.parquet(path, mode="append", compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, usual)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -95,8 +106,8 @@ class Lookup:
 
     def __init__(self, frame: DataFrame, label: str) -> None:
         self.frame = compacted(frame, label)
-        lengths = [F.nvl(F.octet_length(name), F.lit(0)) for name, kind in frame.dtypes if kind == "string"]
-        self.count, size = self.frame.agg(F.count("*"), F.sum(sum(lengths, F.lit(16 * len(frame.columns))))).first()
+        sizes = [_size_in_memory(F.col(field.name), field.dataType) for field in frame.schema]
+        self.count, size = self.frame.agg(F.count("*"), F.sum(sum(sizes))).first()
         self.small = (size or 0) <= MAX_BROADCAST_BYTES
 
     def onto(
@@ -125,3 +136,31 @@ def with_sum_before(
     )
     within = frame.withColumn(name, sum_before(weight, Window.partitionBy(*keys).orderBy(*order)))
     return within.join(openings, keys).withColumn(name, F.col(name) + F.col("_opening")).drop("_opening")
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have the session release shuffle files, if it does not anyway, until the last of its concurrent writes ends."""
+    with _RELEASING_LOCK:
+        if switched := _RELEASING[spark] > 0 or spark.conf.get(_RELEASE_SHUFFLES).lower() != "true":
+            _RELEASING[spark] += 1
+            spark.conf.set(_RELEASE_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        with _RELEASING_LOCK:
+            if switched:
+                _RELEASING[spark] -= 1
+                spark.conf.set(_RELEASE_SHUFFLES, _RELEASING[spark] > 0)
+
+
+def _size_in_memory(value: Column, kind: DataType) -> Column:
+    """About how many bytes a value takes in a broadcast table."""
+    overhead = F.lit(16).cast("long")
+    if isinstance(kind, (StringType, BinaryType)):
+        return overhead + or_zero(F.octet_length(value))
+    if isinstance(kind, StructType):
+        return sum((_size_in_memory(value[field.name], field.dataType) for field in kind), overhead)
+    if isinstance(kind, ArrayType):
+        return or_zero(F.aggregate(value, overhead, lambda size, item: size + _size_in_memory(item, kind.elementType)))
+    return overhead

@@ -10,6 +10,8 @@ from ledgerloom.llm.attention import AttentionClassifier
 from ledgerloom.llm.chosen_path import ChosenPathJoin
 from ledgerloom.llm.corpus import read_corpus_table
 from ledgerloom.llm.labels import is_held_out
+from ledgerloom.llm.license_templates import FAMILY_NAMES, TEMPLATES
+from ledgerloom.llm.licenses import scan_licenses
 from ledgerloom.llm.link_trust import ALLOW, BLOCK, JUDGEMENT, Rule, UrlFilter
 from ledgerloom.llm.mixing import Mixer, cyclic_weights
 from ledgerloom.llm.packing import best_fit
@@ -54,6 +56,22 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return UrlFilter(URL_RULES).judge(read_corpus_table(spark, data_dir, "pages")).select("page_id", *JUDGEMENT)
 
 
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's license labels and best score, and apart from those, where it names one of the main families."""
+    families = [TEMPLATES.index(template) for template in FAMILY_NAMES]
+    named = F.filter("matches", lambda match: match["template"].isin(families))
+    return scan_licenses(_texts(spark, data_dir)).withColumn("named", named).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(named)) AS n_base",
+        "array_min(named.start) AS first_word",
+        "array_max(named.start) AS last_word",
+        "array_join(array_sort(array_distinct(named.label)), ',') AS base_labels",
+        "array_join(labels, ',') AS labels",
+        "score",
+    )
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies: 85% of three-word shingles in common, directly or through others."""
     return ChosenPathJoin(threshold=0.85, shingle_words=3).classes(_texts(spark, data_dir))

@@ -50,6 +50,12 @@ class Texts:
         """The runs of bytes other than space, tab, line feed, vertical tab, form feed and carriage return."""
         return self._between((self.data == 32) | (self.data - np.uint8(9) <= 4))
 
+    def terms(self) -> Parts:
+        """Lower-case A to Z in these texts, and give the runs of digits, letters and anything beyond ASCII."""
+        self.data = self.data + (self.data - np.uint8(ord("A")) < 26) * np.uint8(32)
+        digits, letters = self.data - np.uint8(ord("0")) < 10, self.data - np.uint8(ord("a")) < 26
+        return self._between(~(digits | letters | (self.data > 127)))
+
     def lines(self) -> Parts:
         """The lines that are not empty."""
         return self._between(self.data == 10)
