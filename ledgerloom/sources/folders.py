@@ -62,6 +62,13 @@ def create_temporary(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def remove_temporary(spark: SparkSession, path: str) -> None:
+    """Remove now a folder that this application made by ``create_temporary``. Any other path is left alone."""
+    file_system, location = _locate(spark, path)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
