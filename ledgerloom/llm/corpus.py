@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import string
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,14 +15,13 @@ from ledgerloom.functions.numeric import or_zero
 from ledgerloom.operators.joins import join_on, salted_join
 from ledgerloom.operators.ranking import sum_before
 from ledgerloom.session import scratch_folder
+from ledgerloom.sources import folders
 from ledgerloom.sources.tables import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
 FIRST_STAND_IN_ID = 1 << 62
 MAX_BROADCAST_BYTES = 16 << 20
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_RELEASING: Counter[SparkSession] = Counter()
-_RELEASING_LOCK = Lock()
 
 
 class Rows:
@@ -81,11 +79,23 @@ def written(frame: DataFrame, label: str) -> DataFrame:
 
     The shuffle files behind it are released at once, instead of whenever garbage is next collected.
     """
-    spark = frame.sparkSession
-    path = scratch_folder(spark, label)
-    with _releasing_shuffles(spark):
-        frame.write.parquet(path, mode="append", compression="zstd")
-    return spark.read.schema(frame.schema).parquet(path)
+    return _write(frame, scratch_folder(frame.sparkSession, label))
+
+
+class Succession:
+    """Tables of which each replaces the one before. The folder made for that one is freed once the next is stored."""
+
+    def __init__(self) -> None:
+        self._folder = None
+
+    def written(self, frame: DataFrame, label: str) -> DataFrame:
+        """Store ``frame``, which may still read its predecessor."""
+        folder = scratch_folder(frame.sparkSession, label)
+        stored = _write(frame, folder)
+        if self._folder:
+            folders.remove_temporary(frame.sparkSession, self._folder)
+        self._folder = folder
+        return stored
 
 
 def compacted(frame: DataFrame, label: str) -> DataFrame:
@@ -94,7 +104,7 @@ def compacted(frame: DataFrame, label: str) -> DataFrame:
     Rows are dealt by their exact columns, since a repeated task may round its sums or order its lists differently.
     """
     files = frame.sparkSession.sparkContext.defaultParallelism
-    exact = [name for name, kind in frame.dtypes if kind in ("bigint", "int", "string", "boolean")]
+    exact = [name for name, kind in frame.dtypes if not re.search("double|float|array|map", kind)]
     return written(frame.repartitionById(files, F.pmod(F.hash(*exact), F.lit(files))), label)
 
 
@@ -138,20 +148,22 @@ def with_sum_before(
     return within.join(openings, keys).withColumn(name, F.col(name) + F.col("_opening")).drop("_opening")
 
 
+def _write(frame: DataFrame, folder: str) -> DataFrame:
+    with _releasing_shuffles(frame.sparkSession):
+        frame.write.parquet(folder, mode="append", compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have the session release shuffle files, if it does not anyway, until the last of its concurrent writes ends."""
-    with _RELEASING_LOCK:
-        if switched := _RELEASING[spark] > 0 or spark.conf.get(_RELEASE_SHUFFLES).lower() != "true":
-            _RELEASING[spark] += 1
-            spark.conf.set(_RELEASE_SHUFFLES, True)
+    """Only a write that switches this on touches it again, so concurrent writes cannot leave it on."""
+    if switched := spark.conf.get(_RELEASE_SHUFFLES).lower() != "true":
+        spark.conf.set(_RELEASE_SHUFFLES, True)
     try:
         yield
     finally:
-        with _RELEASING_LOCK:
-            if switched:
-                _RELEASING[spark] -= 1
-                spark.conf.set(_RELEASE_SHUFFLES, _RELEASING[spark] > 0)
+        if switched:
+            spark.conf.set(_RELEASE_SHUFFLES, False)
 
 
 def _size_in_memory(value: Column, kind: DataType) -> Column:

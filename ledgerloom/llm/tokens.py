@@ -7,16 +7,19 @@ import os
 from collections.abc import Iterator
 from itertools import chain, pairwise
 from pathlib import Path
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from ledgerloom.llm import arrays
 from ledgerloom.llm.corpus import Rows
 from ledgerloom.llm.texts import Texts, slices
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 SHARED_WORDS_BYTES = 32 << 20
 _WORDS_PER_CALL = 256
@@ -44,6 +47,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from tokenizers import Tokenizer
+
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(shared.value)
         tokenizer.no_truncation()

@@ -141,3 +141,34 @@ def test_trees_follow_their_trends_even_against_the_data():
     assert steps(bound, 0).min() >= -1e-12 and steps(bound, 1).max() <= 1e-12
     assert steps(free, 0).min() < -0.05 and steps(bound, 2).min() < -0.05 < 0.05 < steps(bound, 2).max()
     assert np.mean((bound.probabilities(features) > 0.5) == labels) > 0.78
+
+
+def test_scores_equal_a_forward_pass_made_one_passage_at_a_time(spark):
+    draw = np.random.default_rng(4)
+    network = Network.initial(draw, 0.3)._replace(output=draw.normal(size=attention.ENCODED))
+    model = AttentionClassifier(network, draw.random(FEATURES) / 10, 0.1 + draw.random(FEATURES) / 10)
+    for row in model.score(documents(spark, [(n, prose(n, 7**n)) for n in range(5)])).collect():
+        encoded, appeal = [], []
+        for passage in describe_passages(Texts(pa.array([row.text])))[0]:
+            encoded.append(np.tanh(((passage - model.centre) / model.scale) @ network.encoder + network.encoder_bias))
+            gated = np.tanh(encoded[-1] @ network.content) / (1 + np.exp(-encoded[-1] @ network.gate))
+            appeal.append(np.exp(gated @ network.attention))
+        weights = np.array(appeal) / sum(appeal)
+        logit = weights @ np.array(encoded) @ network.output + network.output_bias[0]
+        assert row.attention == pytest.approx(weights, rel=1e-5)
+        assert row.score == pytest.approx(1 / (1 + np.exp(-logit)))
+
+
+def test_the_flat_forest_equals_a_walk_down_each_tree():
+    draw = np.random.default_rng(5)
+    features = draw.integers(0, 9, (400, 3)).astype(float)
+    forest = fit_forest(features, (features @ [1, -1, 0.3] + draw.normal(size=400) > 1) * 1.0, [1, -1, 0], trees=8)
+
+    def walk(node, row):
+        if np.isinf(forest.threshold[node]):
+            return forest.value[node]
+        return walk(forest.left[node] + (0 if row[forest.feature[node]] <= forest.threshold[node] else 1), row)
+
+    logits = np.array([forest.prior + sum(walk(root, row) for root in forest.roots) for row in features])
+    assert forest.probabilities(features) == pytest.approx(1 / (1 + np.exp(-logits)))
+    assert len(set(logits)) > 20
