@@ -1,26 +1,25 @@
 """URL filtering by rules and by the link graph, with built-in functions only.
 
-Rules decide the URLs they fit, and make seeds of their hosts. Trust flows from allowed seeds along the links
-between hosts, as a personalised PageRank (Gyöngyi, Garcia-Molina and Pedersen 2004). Distrust flows from blocked
-seeds against the links, to the hosts that point at them (Krishnan and Raj 2006). The balance decides all other URLs.
+Rules decide the URLs they fit, and make seeds of their hosts. Trust spreads from the allowed seeds and distrust from
+the blocked ones, and their balance at a host decides all other URLs.
 """
 
 from __future__ import annotations
 
-import string
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.numeric import or_zero
-from ledgerloom.llm.corpus import Lookup, Rows, compacted, written
+from ledgerloom.llm.corpus import Lookup, Rows, ascii_lower
+from ledgerloom.llm.link_ranks import propagate
 
 ALLOW, BLOCK = "allow", "block"
 JUDGEMENT = ("host", "path", "rule", "verdict", "trust", "distrust")
+RULES = "verdict string, host string, path string"
 _URL = r"://([^/?#]*)([^?#]*)"
 # Comments and scripts are matched only to be passed over; the group is the host of an absolute link.
 _LINK = (
@@ -39,7 +38,7 @@ class Rule(NamedTuple):
 
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased; empty if there is none."""
-    return _lower(_url_part(url, 1))
+    return ascii_lower(_url_part(url, 1))
 
 
 def url_path(url: Column) -> Column:
@@ -50,7 +49,8 @@ def url_path(url: Column) -> Column:
 def host_links(pages: DataFrame) -> DataFrame:
     """``origin``, ``target`` and the number of ``pages`` of the one whose ``html`` links to the other."""
     rows = Rows(pages)
-    targets = F.array_distinct(F.transform(F.regexp_extract_all(rows["html"].cast("string"), F.lit(_LINK), 1), _lower))
+    linked = F.regexp_extract_all(rows["html"].cast("string"), F.lit(_LINK), 1)
+    targets = F.array_distinct(F.transform(linked, ascii_lower))
     return (
         rows.frame.select(url_host(rows["url"]).alias("origin"), F.explode(targets).alias("target"))
         .where("origin != '' AND target != '' AND origin != target")
@@ -61,21 +61,22 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class UrlFilter:
-    """The longest of the ``rules`` that fit a URL decides it, and blocking wins a tie.
+    """The longest of the ``rules`` that fit a URL decides it, and blocking wins a tie. They may be a table of any size.
 
-    A host is a seed by the share of its pages that rules allow, and by the share that they block. Scores spread for
-    up to ``hops`` links, and each step passes on ``damping`` of what arrived. A full seed thus scores at least
-    ``1 - damping`` in a graph of any size. A host is blocked if its distrust exceeds its trust by over ``threshold``.
+    A host is a seed by the share of its pages that rules allow, and by the share that they block; see ``propagate``.
+    It is blocked if distrust makes up over ``threshold`` of its two scores and the benefit of the ``doubt``. That is
+    given as a share of the score that every host would have if all had the same, so it suits a graph of any size.
     """
 
-    rules: Sequence[Rule]
+    rules: Sequence[Rule] | DataFrame
     damping: float = 0.85
-    hops: int = 20
-    threshold: float = 0.05
+    tolerance: float = 1e-6
+    threshold: float = 0.6
+    doubt: float = 0.05
 
     def __post_init__(self) -> None:
-        if not 0 <= self.damping < 1 or any(rule.verdict not in (ALLOW, BLOCK) for rule in self.rules):
-            raise ValueError("damping must be at least 0 and below 1, and each rule must allow or block")
+        if not (0 <= self.damping < 1 and self.tolerance > 0):
+            raise ValueError("damping must be at least 0 and below 1, and the tolerance positive")
 
     def judge(self, pages: DataFrame, links: DataFrame | None = None) -> DataFrame:
         """Add the ``JUDGEMENT`` columns to each row. Its ``trust`` and ``distrust`` are those of its host.
@@ -84,63 +85,55 @@ class UrlFilter:
         a host that no score reaches. Null html has no links, and repeated rows each count. Other columns are kept
         unless a result has their name.
         """
-        rows = Rows(pages)
-        ruled = rows.frame.withColumns({"host": url_host(rows["url"]), "path": url_path(rows["url"])})
-        ruled = ruled.withColumn("rule", self._best_rule(F.col("host"), F.col("path")))
-        shares = [F.count_if(F.col("rule.verdict") == verdict) / F.count("*") for verdict in (ALLOW, BLOCK)]
-        seeds = ruled.groupBy("host").agg(shares[0].alias("trust"), shares[1].alias("distrust"))
-        scores = Lookup(self.propagate(seeds, host_links(pages) if links is None else links), "host-scores")
-        trust, distrust = or_zero("trust"), or_zero("distrust")
-        return rows.restore(
-            scores.onto(ruled, ["host"], "path", "left"),
-            host=F.col("host"),
-            path=F.col("path"),
-            rule=F.col("rule.name"),
-            verdict=F.coalesce("rule.verdict", F.when(distrust - trust > self.threshold, BLOCK).otherwise(ALLOW)),
-            trust=trust,
-            distrust=distrust,
-        )
-
-    def propagate(self, seeds: DataFrame, links: DataFrame) -> DataFrame:
-        """``host``, ``trust`` and ``distrust`` for all hosts that seeds with those three columns reach."""
-        origin, target = F.col("origin"), F.col("target")
-        both_ways = _by_kind({"host": origin, "to": target}, {"host": target, "to": origin})
-        edges = written(links.where("pages > 0").select(both_ways, "pages"), "host-links")
-        totals = Lookup(edges.groupBy("trusting", "host").agg(F.sum("pages").alias("total")), "link-totals")
-        passed_on = (self.damping * F.col("pages") / F.col("total")).alias("share")
-        shares = totals.onto(edges, ["trusting", "host"], "to").select("trusting", "host", "to", passed_on)
-        shares = compacted(shares, "link-shares")
-
-        # The scores are the sum of what arrives after 0, 1, 2, ... steps, so each step joins only its own arrivals.
-        start = _by_kind(*[{"score": (1 - self.damping) * F.col(kind)} for kind in ("trust", "distrust")])
-        arrivals = [Lookup(seeds.select("host", start).where("score > 0"), "arrivals")]
-        while len(arrivals) <= self.hops and arrivals[-1].count:
-            sent = arrivals[-1].onto(shares, ["trusting", "host"], "to")
-            arrived = sent.groupBy("trusting", F.col("to").alias("host")).agg(F.expr("sum(score * share) AS score"))
-            arrivals.append(Lookup(arrived, "arrivals"))
-        everything = reduce(DataFrame.unionByName, [arrived.frame for arrived in arrivals])
-        return everything.groupBy("host").agg(
-            F.expr("sum(if(trusting, score, 0)) AS trust"), F.expr("sum(if(trusting, 0, score)) AS distrust")
-        )
-
-    def _best_rule(self, host: Column, path: Column) -> Column:
-        best = F.when(F.lit(False), F.lit(None).cast("struct<name: string, verdict: string>"))
-        for rule in sorted(self.rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK, rule)):
-            fits = F.concat(F.lit("."), host).endswith(f".{rule.host.lower()}") & path.startswith(rule.path)
-            found = F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict"))
-            best = best.when(fits, found)
-        return best
-
-
-def _by_kind(trust: dict[str, Column], distrust: dict[str, Column]) -> Column:
-    """Two rows of the same columns, told apart by ``trusting``."""
-    rows = [{"trusting": F.lit(True), **trust}, {"trusting": F.lit(False), **distrust}]
-    return F.inline(F.array(*[F.struct(*[value.alias(name) for name, value in row.items()]) for row in rows]))
+        return self.judge_ruled(self.with_rules(pages), host_links(pages) if links is None else links)
 
+    def with_rules(self, pages: DataFrame) -> DataFrame:
+        """Add ``host``, ``path``, and the deciding ``rule`` with its ``rule_verdict``, both null if none fits.
 
-def _url_part(url: Column, group: int) -> Column:
-    return F.regexp_extract(F.coalesce(url.cast("string"), F.lit("")), _URL, group)
+        Rules are joined on each suffix of the host, and on each prefix of the path as long as one of that suffix's.
+        """
+        rows, rules = Rows(pages), Lookup(self._rule_table(pages.sparkSession), "url-rules")
+        labels, longest, unknown = rules.frame.selectExpr(
+            "nvl(max(regexp_count(suffix, '[.]')), 0) + 1",
+            "nvl(max(length(prefix)), 0)",
+            f"count_if(verdict IS NULL OR verdict NOT IN {ALLOW, BLOCK})",
+        ).first()
+        if unknown:
+            raise ValueError(f"{unknown} rules neither {ALLOW} nor {BLOCK}")
+        lengths = Lookup(rules.frame.selectExpr("suffix", "length(prefix) AS length").distinct(), "rule-lengths")
+
+        located = rows.frame.withColumns({"host": url_host(rows["url"]), "path": url_path(rows["url"])})
+        located = located.withColumn("place", F.expr(f"struct(host, left(path, {longest}) AS path)"))
+        suffixes = f"array_distinct(transform(sequence(1, {labels}), n -> substring_index(place.host, '.', -n)))"
+        asked = located.select("place").distinct().selectExpr("place", f"explode({suffixes}) AS suffix")
+        tried = lengths.onto(asked, ["suffix"], "place").withColumn("prefix", F.left("place.path", "length"))
+        ranked = f"-length(suffix || prefix), verdict != '{BLOCK}', suffix || prefix AS name, verdict"
+        best = rules.onto(tried, ["suffix", "prefix"], "place").groupBy("place").agg(F.expr(f"min(({ranked})) AS rule"))
+        ruled = Lookup(best, "deciding-rules").onto(located, ["place"], "path", "left")
+        found = {"host": "host", "path": "path", "rule": "rule.name", "rule_verdict": "rule.verdict"}
+        return rows.restore(ruled, **{name: F.col(column) for name, column in found.items()})
+
+    def judge_ruled(self, ruled: DataFrame, links: DataFrame) -> DataFrame:
+        """Add ``verdict``, ``trust`` and ``distrust`` to the result of ``with_rules``."""
+        rows = Rows(ruled)
+        pages, by_rule = rows.frame.withColumns({"host": rows["host"], "path": rows["path"]}), rows["rule_verdict"]
+        shares = [F.count_if(by_rule == verdict) / F.count("*") for verdict in (ALLOW, BLOCK)]
+        seeds = pages.groupBy("host").agg(shares[0].alias("trust"), shares[1].alias("distrust"))
+        scores = Lookup(propagate(seeds, links, self.damping, self.tolerance), "host-scores")
+        trust, distrust = F.col("trust"), F.col("distrust")
+        suspect = distrust > self.threshold * (trust + distrust + self.doubt / max(scores.count, 1))
+        verdict = F.coalesce(by_rule, F.when(suspect, BLOCK).otherwise(ALLOW))
+        scored = scores.onto(pages, ["host"], "path", "left")
+        return rows.restore(scored, verdict=verdict, trust=trust, distrust=distrust)
+
+    def _rule_table(self, spark: SparkSession) -> DataFrame:
+        rules = self.rules
+        if not isinstance(rules, DataFrame):
+            listed = F.from_json(F.lit(json.dumps([rule._asdict() for rule in rules])), f"array<struct<{RULES}>>")
+            rules = spark.range(1, numPartitions=1).select(F.inline(listed))
+        suffix, prefix = ascii_lower(F.col("host")), F.coalesce("path", F.lit("/"))
+        return rules.select("verdict", suffix.alias("suffix"), prefix.alias("prefix"))
 
 
-def _lower(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+def _url_part(url: Column, group: int) -> Column:
+    return F.regexp_extract(F.coalesce(url.cast("string"), F.lit("")), _URL, group)

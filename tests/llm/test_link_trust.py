@@ -9,9 +9,10 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerloom.llm import queries
-from ledgerloom.llm.link_trust import ALLOW, BLOCK, Rule, UrlFilter, host_links
+from ledgerloom.llm import link_ranks, queries
+from ledgerloom.llm.link_trust import ALLOW, BLOCK, JUDGEMENT, Rule, UrlFilter, host_links
 from tests.llm.corpora import bag, documents, with_clashing_columns
+from tests.support import executed_plan
 
 PAGES = "page_id long, url string, html string"
 
@@ -20,6 +21,39 @@ def linking_to(*hosts):
     return "".join(f'<a href="https://{host}/">there</a>' for host in hosts)
 
 
+def solved_scores(counts, seeds, damping=0.85):
+    """Trust and distrust from a matrix of links and two columns of seeds."""
+    columns = []
+    for weights, seed in zip([counts, counts.T], seeds.T, strict=True):
+        step = weights / np.maximum(weights.sum(axis=1, keepdims=True), 1)
+        columns.append(np.linalg.solve(np.eye(len(seed)) - damping * step.T, (1 - damping) * seed / (seed.sum() or 1)))
+    return np.column_stack(columns)
+
+
+def host_and_path(url):
+    host, slash, path = re.split("[?#]", url.partition("://")[2])[0].partition("/")
+    return host.lower(), slash + path
+
+
+def plain_judgements(urls, links, rules):
+    """Host, path, rule, verdict, trust and distrust of each URL, given a pair of hosts for each linking page."""
+    places = [host_and_path(url) for url in urls]
+    fitting = [[r for r in rules if f".{h}".endswith(f".{r.host}") and p.startswith(r.path)] for h, p in places]
+    best = [max(found, key=lambda rule: len(rule.host + rule.path), default=None) for found in fitting]
+    hosts = sorted({host for host, _ in places})
+    counts, tally = np.zeros((len(hosts), len(hosts))), np.zeros((len(hosts), 3))
+    for origin, target in links:
+        counts[hosts.index(origin), hosts.index(target)] += origin != target
+    for (host, _), rule in zip(places, best, strict=True):
+        tally[hosts.index(host), [ALLOW, BLOCK, None].index(rule and rule.verdict)] += 1
+    scores = solved_scores(counts, tally[:, :2] / tally.sum(axis=1, keepdims=True))
+    for (host, path), rule in zip(places, best, strict=True):
+        trust, distrust = scores[hosts.index(host)]
+        by_graph = BLOCK if distrust / (trust + distrust + 0.05 / len(hosts)) > 0.6 else ALLOW
+        verdict = (rule.host + rule.path, rule.verdict) if rule else (None, by_graph)
+        yield host, path, *verdict, pytest.approx(trust, abs=1e-6), pytest.approx(distrust, abs=1e-6)
+
+
 def test_the_longest_fitting_rule_decides(spark):
     cases = {
         "https://WWW.Example.com/en/a?x=/y#z": ("www.example.com", "/en/a", "www.example.com/en/", ALLOW),
@@ -62,31 +96,61 @@ def test_trust_follows_links_and_distrust_runs_against_them(spark, no_broadcasts
     assert {row.host: row.trust for row in judged if row.trust} == pytest.approx({"good": 0.15, "friend": 0.1275})
 
 
-def test_scores_solve_the_pagerank_equations(spark):
-    draw, damping = np.random.default_rng(0), 0.3
+def test_scores_solve_the_pagerank_equations_without_shuffling_links(spark, monkeypatch):
+    draw, plans = np.random.default_rng(0), []
     counts = draw.integers(1, 9, (12, 12)) * (draw.random((12, 12)) < 0.25)
     seeds = draw.random((12, 2)) * (draw.random((12, 2)) < 0.3)
     links = [(str(a), str(b), int(counts[a, b])) for a, b in np.argwhere(counts)]
-    scores = UrlFilter([], damping, hops=6).propagate(
+
+    def watched(*arguments, step=link_ranks._step):
+        plans.append(executed_plan(step(*arguments)) if len(plans) < 2 else "")
+        return step(*arguments)
+
+    monkeypatch.setattr(link_ranks, "_step", watched)
+    monkeypatch.setattr(link_ranks, "LINKS_PER_SALT", 2)
+    monkeypatch.setattr(link_ranks, "ROWS_PER_TASK", 40)
+    scores = link_ranks.propagate(
         documents(spark, [(str(n), *row) for n, row in enumerate(seeds)], "host string, trust double, distrust double"),
         documents(spark, links, "origin string, target string, pages long"),
     )
-    found = np.zeros((12, 2))
-    for host, *values in scores.collect():
-        found[int(host)] = values
-    for kind, weights in enumerate([counts, counts.T]):
-        step = weights / np.maximum(weights.sum(axis=1, keepdims=True), 1)
-        solved = np.linalg.solve(np.eye(12) - damping * step.T, (1 - damping) * seeds[:, kind])
-        assert found[:, kind] == pytest.approx(solved, abs=damping**7 * seeds[:, kind].sum())
-
-
-def test_the_query_judges_every_page_by_its_rule(spark, sample_dir):
-    judged = {row.page_id: row for row in queries.url_verdicts(spark, sample_dir).collect()}
-    for page in pq.read_table(f"{sample_dir}/pages.parquet").to_pylist():
-        host, slash, path = re.split("[?#]", page["url"].partition("://")[2])[0].partition("/")
-        host, path, row = host.lower(), slash + path, judged.pop(page["page_id"])
-        fitting = [r for r in queries.URL_RULES if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
-        best = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
-        assert (row.host, row.path, row.rule) == (host, path, best and best.host + best.path)
-        assert row.verdict == (best.verdict if best else BLOCK if row.distrust - row.trust > 0.05 else ALLOW)
-    assert not judged
+    found = np.array([values for _, *values in sorted(scores.collect(), key=lambda row: int(row.host))])
+    assert np.abs(found - solved_scores(counts, seeds)).sum() < 1e-6
+    assert "Bucketed: true" in plans[1] and plans[1].count("Exchange") == 2
+
+
+def test_good_and_bad_neighbourhoods_get_their_own_verdicts_however_many_seeds_each_has(spark):
+    good, bad = [f"good{n}.test" for n in range(6)], [f"bad{n}.test" for n in range(6)]
+    web = {"seed.trusted": good, **{host: ["seed.trusted", *good] for host in good}, "alone.test": []}
+    spam = [f"s{n}.spam" for n in range(12)]
+    web |= {host: bad + spam for host in bad + spam}
+    pages = [(n, f"http://{host}/", linking_to(*targets)) for n, (host, targets) in enumerate(web.items())]
+    rules, links = [Rule(ALLOW, "trusted"), Rule(BLOCK, "spam")], [(a, b) for a in web for b in web[a]]
+    judged = sorted(UrlFilter(rules).judge(documents(spark, pages, PAGES)).select("page_id", *JUDGEMENT).collect())
+    assert [row[1:] for row in judged] == list(plain_judgements([url for _, url, _ in pages], links, rules))
+    assert {row.host for row in judged if row.verdict == BLOCK and not row.rule} == set(bad)
+
+
+def test_a_table_of_a_hundred_thousand_rules_is_joined(spark):
+    rules = spark.range(100_000).selectExpr(
+        "if(id % 4 = 1, 'allow', 'block') AS verdict",
+        "if(id % 2 = 0, 'Site' || id || '.test', 'big.test') AS host",
+        "if(id % 2 = 0, null, '/' || id) AS path",
+    )
+    cases = {
+        "http://www.site77776.test/x": ("site77776.test/", BLOCK),
+        "http://big.test/13334": ("big.test/1333", ALLOW),
+        "http://big.test/3": ("big.test/3", BLOCK),
+        "http://site1.test/": (None, None),
+        "http://" + "a." * 100_000 + "big.test/5": ("big.test/5", ALLOW),
+    }
+    pages = documents(spark, [(0, url, None) for url in cases], PAGES)
+    assert {row.url: row[-2:] for row in UrlFilter(rules).with_rules(pages).collect()} == cases
+    with pytest.raises(ValueError, match="neither"):
+        UrlFilter([Rule("maybe", "a.test")]).judge(pages)
+
+
+def test_the_query_judges_every_page_as_a_plain_solve_does(spark, sample_dir):
+    urls = pq.read_table(f"{sample_dir}/pages.parquet").sort_by("page_id")["url"].to_pylist()
+    judged = sorted(queries.url_verdicts(spark, sample_dir).collect())
+    assert [row[1:] for row in judged] == list(plain_judgements(urls, [], queries.URL_RULES))
+    assert {row.verdict for row in judged if not row.rule} == {ALLOW, BLOCK}
