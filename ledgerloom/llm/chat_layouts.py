@@ -1,29 +1,97 @@
 """Turning chat records of many layouts into canonical turns, with built-in functions only.
 
-The nested field paths of each JSON record are hashed into a fingerprint, which selects the declared layout with
+The nested field paths of each record are hashed into a fingerprint, which selects the declared layout with
 those paths. So one table may mix message lists, prompt pairs and instruction records, and a new layout is a new
 declaration. Canonical turns are an array of ``role`` and ``text``, neither of which is ever null.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, NullType, StructType, VariantType
 
 from ledgerloom.llm.corpus import Rows
 
 TURNS = "array<struct<role: string, text: string>>"
 
+# Spark's JSON parser refuses a longer string. Typed records have no such limit.
+MAX_JSON_CHARS = 20_000_000
+
 
 def turn(role: Column, text: Column) -> Column:
     """A canonical turn. A null role or text is empty."""
     return F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
 
 
+@dataclass(frozen=True)
+class Value:
+    """A record or a part of one. Typed parts are read as they are, and parsed JSON as a variant."""
+
+    column: Column
+    kind: DataType
+
+    def at(self, path: str) -> Value:
+        """The value at a dotted path; null if there is none."""
+        name, _, rest = path.partition(".")
+        match self.kind:
+            case VariantType():
+                return Value(F.try_variant_get(self.column, f"$.{path}", "variant"), self.kind)
+            case StructType() if name in self.kind.names:
+                found = Value(self.column[name], self.kind[name].dataType)
+            case MapType():
+                found = Value(F.try_element_at(self.column, F.lit(name)), self.kind.valueType)
+            case _:
+                return Value(F.lit(None), NullType())
+        return found.at(rest) if rest else found
+
+    def each(self, step: Callable[[Value], Column]) -> Column:
+        """The list of ``step`` of each element; null if this is no list."""
+        match self.kind:
+            case VariantType():
+                elements, kind = F.try_variant_get(self.column, "$", "array<variant>"), self.kind
+            case ArrayType():
+                elements, kind = self.column, self.kind.elementType
+            case _:
+                elements, kind = F.lit(None).cast("array<void>"), NullType()
+        return F.transform(elements, lambda element: step(Value(element, kind)))
+
+    def text(self, path: str) -> Column:
+        """The text at a path. Those of a list's elements are joined."""
+        head, in_list, rest = path.partition("[].")
+        if in_list:
+            return F.array_join(self.at(head).each(lambda element: element.text(rest)), "")
+        return self.at(path).column.try_cast("string")
+
+    def paths(self, depth: int, prefix: str = "") -> Column:
+        """The paths of the leaves, like ``.messages[].role``. A struct's come from its type; others' from the value."""
+        match self.kind:
+            case VariantType():
+                return _variant_paths(self.column, depth, prefix)
+            case StructType():
+                parts = [self.at(name).paths(depth, f"{prefix}.{name}") for name in self.kind.names]
+                return F.concat(F.array(), *parts)
+            case MapType():
+                inner = self.kind.valueType
+                listed = F.transform(
+                    F.map_entries(self.column),
+                    lambda entry: F.transform(
+                        Value(entry["value"], inner).paths(depth),
+                        lambda rest: F.concat(F.lit(f"{prefix}."), entry["key"].cast("string"), rest),
+                    ),
+                )
+                return F.coalesce(F.flatten(listed), F.array())
+            case ArrayType():
+                declared = Value(F.lit(None).cast(self.kind.elementType), self.kind.elementType)
+                listed = F.flatten(self.each(lambda element: element.paths(depth, f"{prefix}[]")))
+                return F.array_union(declared.paths(depth, f"{prefix}[]"), F.coalesce(listed, F.array()))
+        return F.array(F.lit(prefix))
+
+
 @dataclass(frozen=True)
 class Said:
     """One turn of ``role``: the text at ``path``, then after a blank line that at ``addendum``, if there is any.
@@ -40,9 +108,9 @@ class Said:
         """The field paths read, and whether each is required."""
         return {self.path: not self.optional} | ({self.addendum: False} if self.addendum else {})
 
-    def turns(self, record: Column) -> Column:
-        text = _text_at(record, self.path)
-        more = [F.nullif(_text_at(record, self.addendum), F.lit(""))] if self.addendum else []
+    def turns(self, record: Value) -> Column:
+        text = record.text(self.path)
+        more = [F.nullif(record.text(self.addendum), F.lit(""))] if self.addendum else []
         said = F.array(turn(F.lit(self.role), F.concat_ws("\n\n", text, *more)))
         return F.slice(said, 1, text.isNotNull().cast("int")) if self.optional else said
 
@@ -60,14 +128,14 @@ class Listed:
         """The field paths read, and whether each is required."""
         return {f"{self.path}[].{self.role_path}": True, f"{self.path}[].{self.text_path}": True}
 
-    def turns(self, record: Column) -> Column:
+    def turns(self, record: Value) -> Column:
         names = F.create_map(*[F.lit(name) for pair in self.roles.items() for name in pair]).cast("map<string, string>")
 
-        def as_turn(message: Column) -> Column:
-            speaker = _text_at(message, self.role_path)
-            return turn(F.coalesce(F.try_element_at(names, speaker), speaker), _text_at(message, self.text_path))
+        def as_turn(message: Value) -> Column:
+            speaker = message.text(self.role_path)
+            return turn(F.coalesce(F.try_element_at(names, speaker), speaker), message.text(self.text_path))
 
-        return F.transform(_list_at(record, self.path), as_turn)
+        return record.at(self.path).each(as_turn)
 
 
 Layouts = Mapping[str, Sequence[Said | Listed]]
@@ -84,52 +152,44 @@ LAYOUTS: Layouts = {
 }
 
 
-def field_paths(record: Column, depth: int) -> Column:
-    """The sorted paths of a variant's leaves, like ``messages[].role``, followed for up to ``depth`` steps."""
-
-    def node(path: Column, value: Column) -> Column:
-        return F.struct(path.alias("path"), value.alias("value"))
-
-    def children(parent: Column) -> Column:
-        path, value = parent["path"], parent["value"]
-        fields = F.map_entries(F.try_variant_get(value, "$", "map<string, variant>"))
-        elements = F.try_variant_get(value, "$", "array<variant>")
-        return F.coalesce(
-            F.transform(fields, lambda entry: node(F.concat(path, F.lit("."), entry["key"]), entry["value"])),
-            F.transform(elements, lambda element: node(F.concat(path, F.lit("[]")), element)),
-            F.array(parent),
-        )
-
-    nodes = F.array(node(F.lit(""), record))
-    for _ in range(depth):
-        nodes = F.flatten(F.transform(nodes, children))
-    return F.array_sort(F.array_distinct(F.transform(nodes, lambda leaf: F.substr(leaf["path"], F.lit(2)))))
-
-
 def with_turns(records: DataFrame, column: str = "record", layouts: Layouts = LAYOUTS) -> DataFrame:
-    """Add ``schema_fingerprint``, ``layout`` and ``turns`` for the JSON text or struct in ``column``.
+    """Add ``schema_fingerprint``, ``layout``, ``turns`` and ``problem`` for the JSON or typed record in ``column``.
 
-    Fields that no layout names do not count. A record that is null, is no JSON or fits no layout stays, with null
-    for its layout and turns. Repeated rows stay too, as do other columns unless a result has their name.
+    Fields that no layout names do not count. A struct may have the fields of several layouts: its null fields count
+    as absent if that makes it fit one. A record without a layout stays, with null for its turns, and its ``problem`` is
+    ``missing``, ``not_json``, ``too_long_for_json`` or ``unknown_layout``. Texts of typed records may have any length.
+    Repeated rows stay, as do other columns unless a result has their name.
     """
     rows = Rows(records)
-    is_text = rows.frame.select(rows[column]).dtypes[0][1] in ("string", "void")
-    as_json = rows[column].cast("string") if is_text else F.to_json(rows[column], {"ignoreNullFields": "false"})
-    known = sorted({path for parts in layouts.values() for part in parts for path in part.paths()})
-    depth = max(1 + path.count(".") + path.count("[]") for path in known)
+    given = rows.frame.select(rows[column])
+    is_json = given.dtypes[0][1] in ("string", "void")
+    parsed = F.try_parse_json(rows[column].cast("string")) if is_json else rows[column]
+    record = Value(F.col("record"), VariantType() if is_json else given.schema[0].dataType)
+    prints = {name: [_fingerprint(F.lit(paths)) for paths in _path_sets(parts)] for name, parts in layouts.items()}
 
     layout = turns = F.when(F.lit(False), None)
     for name, parts in layouts.items():
-        prints = [_fingerprint(F.lit(paths)) for paths in _path_sets(parts)]
-        layout = layout.when(F.col("fingerprint").isin(prints), name)
-        turns = turns.when(F.col("layout") == name, F.concat(*[part.turns(F.col("record")) for part in parts]))
+        layout = layout.when(F.col("fingerprint").isin(prints[name]), name)
+        said = [F.coalesce(part.turns(record), F.array()) for part in parts]
+        turns = turns.when(F.col("layout") == name, F.concat(*said))
+    fitting = F.array_intersect("fingerprints", F.array(*[value for values in prints.values() for value in values]))
     matched = (
-        rows.frame.withColumn("record", F.try_parse_json(as_json))
-        .withColumn("fingerprint", _fingerprint(F.array_intersect(field_paths(F.col("record"), depth), F.lit(known))))
+        rows.frame.withColumn("record", parsed)
+        .withColumn("fingerprints", F.when(record.column.isNotNull(), _fingerprints(record, layouts)))
+        .withColumn("fingerprint", F.coalesce(F.get(fitting, 0), F.get("fingerprints", 0)))
         .withColumn("layout", layout)
     )
-    found = {"schema_fingerprint": F.col("fingerprint"), "layout": F.col("layout"), "turns": turns.cast(TURNS)}
-    return rows.restore(matched, **found)
+    problem = F.when(rows[column].isNull(), "missing")
+    if is_json:
+        too_long = F.length(rows[column].cast("string")) > MAX_JSON_CHARS
+        problem = problem.when(record.column.isNull(), F.when(too_long, "too_long_for_json").otherwise("not_json"))
+    return rows.restore(
+        matched,
+        schema_fingerprint=F.col("fingerprint"),
+        layout=F.col("layout"),
+        turns=turns.cast(TURNS),
+        problem=problem.when(F.isnull("layout"), "unknown_layout"),
+    )
 
 
 def gather_turns(table: DataFrame) -> DataFrame:
@@ -144,6 +204,18 @@ def gather_turns(table: DataFrame) -> DataFrame:
     return rows.frame.groupBy(rows["conv_id"].alias("conv_id")).agg(ordered["said"].alias("turns"))
 
 
+def _fingerprints(record: Value, layouts: Layouts) -> Column:
+    """The fingerprint of a record's known paths. For a struct, that of its fields with a value comes first."""
+    known = sorted({f".{path}" for parts in layouts.values() for part in parts for path in part.paths()})
+    depth = max(path.count(".") + path.count("[]") for path in known)
+    choices = [record.paths(depth)]
+    if isinstance(record.kind, StructType):
+        fields = {name: record.at(name) for name in record.kind.names}
+        filled = [F.when(part.column.isNotNull(), part.paths(depth, f".{name}")) for name, part in fields.items()]
+        choices.insert(0, F.flatten(F.array_compact(F.array(F.array(), *filled))))
+    return F.array(*[_fingerprint(F.array_intersect(paths, F.lit(known))) for paths in choices])
+
+
 def _fingerprint(paths: Column) -> Column:
     return F.xxhash64(F.array_join(F.array_sort(paths), "\n"))
 
@@ -153,16 +225,26 @@ def _path_sets(parts: Sequence[Said | Listed]) -> list[list[str]]:
     paths = {path: required for part in parts for path, required in part.paths().items()}
     optional = [path for path, required in paths.items() if not required]
     left_out = [choice for size in range(len(optional) + 1) for choice in combinations(optional, size)]
-    return [[path for path in paths if path not in choice] for choice in left_out]
+    return [[f".{path}" for path in paths if path not in choice] for choice in left_out]
 
 
-def _list_at(value: Column, path: str) -> Column:
-    return F.try_variant_get(value, f"$.{path}", "array<variant>")
+def _variant_paths(variant: Column, depth: int, prefix: str) -> Column:
+    """The paths of a variant's leaves, followed for up to ``depth`` steps."""
 
+    def node(path: Column, value: Column) -> Column:
+        return F.struct(path.alias("path"), value.alias("value"))
 
-def _text_at(value: Column, path: str) -> Column:
-    """The text at a path. Those of a list's elements are joined."""
-    head, in_list, rest = path.partition("[].")
-    if in_list:
-        return F.array_join(F.transform(_list_at(value, head), lambda element: _text_at(element, rest)), "")
-    return F.try_variant_get(value, f"$.{path}", "string")
+    def children(parent: Column) -> Column:
+        path, value = parent["path"], parent["value"]
+        fields = F.map_entries(F.try_variant_get(value, "$", "map<string, variant>"))
+        elements = F.try_variant_get(value, "$", "array<variant>")
+        return F.coalesce(
+            F.transform(fields, lambda entry: node(F.concat(path, F.lit("."), entry["key"]), entry["value"])),
+            F.transform(elements, lambda element: node(F.concat(path, F.lit("[]")), element)),
+            F.array(parent),
+        )
+
+    nodes = F.array(node(F.lit(prefix), variant))
+    for _ in range(depth):
+        nodes = F.flatten(F.transform(nodes, children))
+    return F.transform(nodes, lambda leaf: leaf["path"])

@@ -32,17 +32,15 @@ def with_formatted(conversations: DataFrame, trained_role: str = "assistant") ->
         trained = said["role"].eqNullSafe(trained_role)
         return F.struct(header.alias("header"), body.alias("body"), trained.alias("trained"))
 
-    def advance(state: Column, part: Column) -> Column:
-        start, length = state["position"] + F.length(part["header"]), F.length(part["body"])
-        span = F.struct(start.alias("start"), length.alias("length"))
-        spans = F.when(part["trained"], F.array_append(state["spans"], span)).otherwise(state["spans"])
-        return F.struct((start + length + len(TURN_END)).alias("position"), spans.alias("spans"))
+    def span(part: Column, end: Column) -> Column:
+        length = F.length(part["body"])
+        return F.when(part["trained"], F.struct((end - len(TURN_END) - length).alias("start"), length.alias("length")))
 
-    nothing = F.struct(F.lit(0), F.array()).cast("struct<position: int, spans: array<struct<start: int, length: int>>>")
+    whole_turns = F.transform("parts", lambda part: F.concat(part["header"], part["body"], F.lit(TURN_END)))
     return rows.restore(
-        rows.frame.withColumn("parts", F.transform(rows["turns"], rendered)),
-        formatted=F.array_join(F.transform("parts", lambda x: F.concat(x["header"], x["body"], F.lit(TURN_END))), ""),
-        loss_spans=F.aggregate("parts", nothing, advance)["spans"],
+        rows.frame.withColumn("parts", F.transform(rows["turns"], rendered)).withColumn("whole", whole_turns),
+        formatted=F.array_join("whole", ""),
+        loss_spans=F.array_compact(F.zip_with("parts", _running_lengths(F.col("whole")), span)),
     )
 
 
@@ -65,6 +63,17 @@ def read_masked(formatted: Column, loss_spans: Column) -> Column:
     return F.transform(encoded_once, lambda wide: F.transform(loss_spans, lambda span: cut(wide, span)))[0]
 
 
+def _running_lengths(texts: Column) -> Column:
+    """Where each text of a list ends. Each pass doubles the reach of the sums, so there are few passes."""
+
+    def add_earlier(sums: Column, power: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), power)
+        return F.transform(sums, lambda own, index: own + F.coalesce(F.get(sums, index - reach), F.lit(0)))
+
+    powers = F.sequence(F.lit(0), F.length(F.bin(F.array_size(texts))) - 1)
+    return F.aggregate(powers, F.transform(texts, F.length).cast("array<int>"), add_earlier)
+
+
 def _escape(text: Column, escapes: tuple[tuple[str, str], ...]) -> Column:
     text = F.coalesce(text, F.lit(""))
     for plain, escaped in escapes:

@@ -55,6 +55,27 @@ def test_a_new_layout_of_typed_records_is_only_a_declaration(spark):
     assert as_pairs(found.first().turns) == [("system", "S"), ("assistant", "A"), ("", "")]
 
 
+def test_one_struct_may_hold_several_layouts_and_maps_count_by_their_keys(spark):
+    schema = "record struct<prompt: string, completion: string, messages: array<map<string, string>>, other: int>"
+    listed = [list(message.items()) for message in messages("Q", "A")]
+    rows = [{"prompt": "Q", "completion": "A"}, {"messages": listed, "other": 1}, {"other": 1}, None]
+    found = with_turns(documents(spark, enumerate(rows), f"number long, {schema}")).orderBy("number")
+    assert [(row.layout, as_pairs(row.turns), row.problem) for row in found.collect()] == [
+        ("prompt_completion", EXCHANGE, None),
+        ("messages", EXCHANGE, None),
+        ("prompt_completion", [("user", ""), ("assistant", "")], None),
+        (None, None, "missing"),
+    ]
+
+
+def test_a_text_beyond_the_json_parser_is_read_from_a_struct_and_named_in_json(spark):
+    typed = spark.range(1).selectExpr("struct(repeat('x', int(id) + 21000000) AS prompt, 'A' AS completion) AS record")
+    assert with_turns(typed).selectExpr("length(turns[0].text)", "problem").first() == (21_000_000, None)
+    as_text = typed.selectExpr("explode(array(to_json(record), '{broken', '{}')) AS record")
+    problems = [row.problem for row in with_turns(as_text).select("problem").collect()]
+    assert problems == ["too_long_for_json", "not_json", "unknown_layout"]
+
+
 def test_rows_gather_by_turn_with_nulls_last_and_repeats_kept(spark):
     rows = [(1, None, "user", "z"), (1, 2, "b", None), (1, 2, None, "a"), (None, 0, "r", "t")]
     table = documents(spark, rows + [(1, 0, "user", "Q")] * 2, "conv_id long, turn int, role string, text string")
