@@ -61,11 +61,15 @@ class Mixer:
         return named.select("slot", "offset", "source", "doc_id", "epoch", "start", "words")
 
     def usage(self, docs: DataFrame, weights: DataFrame) -> DataFrame:
-        """Each row's ``size`` and words ``taken``, with its ``source`` and that one's size and ``target``."""
+        """Each row's ``size`` and words ``taken``, with its ``source`` and that one's size and ``target``.
+
+        ``slots`` lists where in the schedule those words stand, and ``first_slot`` is the least of them, if any.
+        """
         sized, sources, pieces = self._plan(Rows(docs), weights)
-        taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"))
+        taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"), F.collect_set("slot").alias("slots"))
+        placed = F.array_min("slots").alias("first_slot"), F.sort_array(F.coalesce("slots", F.array())).alias("slots")
         return sources.onto(sized.join(taken, "row", "left"), ["source"], "row").select(
-            "doc_id", "size", "source_size", "target", or_zero("taken").alias("taken"), "source"
+            "doc_id", "size", "source_size", "target", or_zero("taken").alias("taken"), "source", *placed
         )
 
     def resample(self, docs: DataFrame, weights: DataFrame) -> DataFrame:

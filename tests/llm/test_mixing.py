@@ -53,6 +53,17 @@ def test_the_query_meets_every_target_to_the_word(spark, sample_dir):
     assert "Python" not in executed_plan(usage) and "Arrow" not in executed_plan(usage)
 
 
+def test_the_slots_of_the_query_keep_every_source_near_its_share_from_the_start(spark, sample_dir):
+    usage = queries.source_mix(spark, sample_dir).collect()
+    assert all(row.first_slot == min(row.slots, default=None) and bool(row.slots) == bool(row.taken) for row in usage)
+    schedule = sorted({(slot, row.source) for row in usage for slot in row.slots})
+    assert len(dict(schedule)) == len(schedule) > 100
+    totals, seen = Counter(source for _, source in schedule), Counter()
+    for position, (_, source) in enumerate(schedule, 1):
+        seen[source] += 1
+        assert all(abs(seen[name] - position * total / len(schedule)) < 4 for name, total in totals.items())
+
+
 def test_odd_rows_and_sources_that_run_dry_one_after_another(spark):
     names = [None, "", "Z", "a", "\uffff", "🙂", "é"]
     rows = [(doc_id, text, names[doc_id % 7]) for doc_id, text in odd_rows()]
