@@ -7,7 +7,8 @@ are compared exhaustively, on full sets; crowded ones branch again. Independent
 
 Groups of copies cost linear work. Equal sets enter the trees once. The members of a crowded node are first
 compared with its smallest id, and a node whose members are all known to be connected is finished. What is still
-crowded at the last depth is compared in blocks, so that no node is ever cut short.
+crowded at the last depth is compared in blocks, so that no node is ever cut short. Where that would be many against
+many, as with the pages of one template, an exact filter on their rarest shingles first says who can meet whom.
 """
 
 from __future__ import annotations
@@ -21,18 +22,20 @@ from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import arrays
 from ledgerloom.llm.components import LINKS, compare_in_cells, connected_components, spanning_links
 from ledgerloom.llm.corpus import FIRST_STAND_IN_ID, Lookup, Rows, compacted, written
+from ledgerloom.llm.crowds import possible_partners
 from ledgerloom.llm.texts import Texts, slices, text_function
 
 TOKENS = 128
 LEVELS_PER_SHUFFLE = 4
 CELL_BYTES = 2 << 20
 CELL_DOCUMENTS = 512
+MAX_OUTSIDERS = 1024
 _PATHS_AT_ONCE = 100_000
 _FEW_HOLDERS = 8
 _SKETCH = "n_shingles long, digest binary, tokens binary"
@@ -123,10 +126,14 @@ class ChosenPathJoin:
                 weight = F.greatest(F.octet_length("text"), F.lit(CELL_BYTES // CELL_DOCUMENTS))
                 texts = written(suspects.distinct().withColumn("weight", F.least(weight, F.lit(CELL_BYTES))), "texts")
 
-            # Nodes with the same smallest id mostly hold the same documents, so they are compared as one family.
+            if step == steps and any_crowded and (divided := _divided_families(members)).count:
+                members = divided.onto(members, ["family"], "id", "left")
+                set_apart = F.col("crowded") & F.isnotnull("outsiders")
+                found += self._sift(texts.join(members.where(set_apart), "id", "left_semi"))
+                members = members.where(~set_apart)
+
             probe = ~F.col("crowded") | (F.col("outsider") if step == steps else F.col("id") == F.col("family"))
-            families = members.groupBy("family", "id").agg(F.max(probe).alias("probe")).join(texts, "id")
-            found.append(compacted(compare_in_cells(families, CELL_BYTES, self._confirm, LINKS), "links"))
+            found.append(self._compare(members, probe, texts))
             links = reduce(DataFrame.unionByName, found)
             if not any_crowded:
                 break
@@ -136,6 +143,31 @@ class ChosenPathJoin:
             walkers = compacted(labelled.withColumn("label", F.coalesce("label", "id")), "walkers")
         return links
 
+    def _compare(self, members: DataFrame, probe: Column, texts: DataFrame) -> DataFrame:
+        """The links between the probes and the members of each family: nodes that mostly hold the same documents."""
+        families = members.groupBy("family", "id").agg(F.max(probe).alias("probe")).join(texts, "id")
+        return compacted(compare_in_cells(families, CELL_BYTES, self._confirm, LINKS), "links")
+
+    def _sift(self, crowd: DataFrame) -> Iterator[DataFrame]:
+        """Links that connect all similar texts of a crowd. In a large group, only those left apart meet all others."""
+        texts = written(crowd, "crowd")
+        listed = text_function(self._listed_sets, "array<long>")("text").alias("shingles")
+        sets = texts.select("id", F.xxhash64("text").alias("variant"), listed)
+        members = compacted(possible_partners(sets, self._ratio), "possible-partners")
+        crowded = F.col("holders") > self.node_size
+        yield (links := self._compare(members, ~crowded | (F.col("id") == F.col("family")), texts))
+
+        roots = connected_components(links)
+        rooted = roots.onto(members.where(crowded), ["id"], "shingle", "left")
+        rooted = roots.onto(rooted, ["family"], "id", "left", id="family", root="family_root")
+        apart = F.coalesce("root", "id") != F.coalesce("family_root", "family")
+        if (unsettled := Lookup(rooted.where(apart).select("shingle").distinct(), "unsettled")).count:
+            yield self._compare(unsettled.onto(rooted, ["shingle"], "id"), apart, texts)
+
+    @property
+    def _ratio(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(1_000_000)
+
     def _open_nodes(self, paths: DataFrame) -> tuple[DataFrame, bool]:
         """The members of nodes with more than one label, and whether any such node is crowded.
 
@@ -158,6 +190,10 @@ class ChosenPathJoin:
         texts.data = texts.data + (texts.data - np.uint8(ord("A")) < 26) * np.uint8(32)
         return arrays.distinct_by_row(*texts.shingles(self.shingle_words))[:2]
 
+    def _listed_sets(self, texts: Texts) -> pa.ListArray:
+        shingles, bounds = self._sets(texts)
+        return arrays.list_column(shingles.view(np.int64), bounds)
+
     def _sketch(self, texts: Texts) -> pa.StructArray:
         shingles, bounds = self._sets(texts)
         digests = np.column_stack([arrays.row_sums(half, bounds) for half in (shingles, arrays.mix(shingles))])
@@ -186,8 +222,7 @@ class ChosenPathJoin:
                 yield batch.select(["id", "label"]).take(rows).add_column(0, "node", pa.array(nodes.view(np.int64)))
 
     def _confirm(self, batch: pa.RecordBatch, cells: np.ndarray) -> pa.RecordBatch:
-        ratio = Fraction(self.threshold).limit_denominator(1_000_000)
-        ids, sets, links = batch["id"].to_numpy(), self._each_set(batch["text"]), []
+        ids, sets, links, ratio = batch["id"].to_numpy(), self._each_set(batch["text"]), [], self._ratio
         for start, end in pairwise(cells):
             members = [next(sets) for _ in range(start, end)]
             sizes = np.array([len(member) for member in members])
@@ -203,6 +238,12 @@ class ChosenPathJoin:
             yield from (shingles[start:end] for start, end in pairwise(bounds))
 
 
+def _divided_families(members: DataFrame) -> Lookup:
+    """The families whose crowded nodes have too many ``outsiders`` for each member to be sent to all of them."""
+    outsiders = members.where("crowded AND outsider").groupBy("family").agg(F.count_distinct("id").alias("outsiders"))
+    return Lookup(outsiders.where(F.col("outsiders") > MAX_OUTSIDERS), "divided-families")
+
+
 def _intersection_sizes(sets: list[np.ndarray]) -> np.ndarray:
     """The sizes of all pairwise intersections, above the diagonal.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import pytest
@@ -11,6 +12,7 @@ import pytest
 from ledgerloom.llm import chosen_path, queries
 from ledgerloom.llm.chosen_path import ChosenPathJoin
 from ledgerloom.llm.components import LINKS, connected_components
+from ledgerloom.llm.crowds import possible_partners
 from tests.llm.corpora import bag, documents, edited, odd_rows, prose, smallest_reachable, with_clashing_columns, words
 from tests.support import executed_plan
 
@@ -49,9 +51,11 @@ def test_pairs_at_the_threshold_are_linked_and_those_just_below_are_not(spark):
     assert sorted(row.doc_id for row in linked.collect()) == list(range(1, 800, 4))
 
 
-def test_crowded_nodes_lose_no_link(spark, monkeypatch):
+@pytest.mark.parametrize("max_outsiders", [chosen_path.MAX_OUTSIDERS, 0])
+def test_crowded_nodes_lose_no_link(spark, monkeypatch, max_outsiders):
     """A crowd in which many pairs lie on either side of the threshold, compared in a grid of tiny cells."""
     monkeypatch.setattr(chosen_path, "CELL_DOCUMENTS", 16)
+    monkeypatch.setattr(chosen_path, "MAX_OUTSIDERS", max_outsiders)
     base, draw = prose("crowd", 150), random.Random(5)
     texts = [edited(base, n, draw.randint(1, 6)) for n in range(120)]
     texts += [edited(text, -n, 2) for n, text in enumerate(texts[:60], 1)]
@@ -96,3 +100,34 @@ def test_components_of_chains_and_hubs_without_broadcasts(spark, no_broadcasts):
     roots = connected_components(documents(spark, [(max(pair), min(pair)) for pair in pairs], LINKS))
     expected = smallest_reachable({member for pair in pairs for member in pair}, pairs)
     assert dict(roots.frame.collect()) == {member: root for member, root in expected.items() if member != root}
+
+
+def template_pages(count):
+    """Pages that share 80% of their shingles. Every fiftieth is a near copy of the one before."""
+    template = " ".join(f"t{n}" for n in range(162))
+    own = [[f"p{page - (page % 50 == 49)}w{n}" for n in range(20)] for page in range(count)]
+    return [(page, " ".join([template, *parts[:-1], f"end{page}"])) for page, parts in enumerate(own)]
+
+
+def test_the_pages_of_a_template_meet_only_their_near_copies(spark, monkeypatch):
+    sent = []
+
+    def watched(members, *arguments, compare=chosen_path.compare_in_cells):
+        sent.append(members.where("probe").count())
+        return compare(members, *arguments)
+
+    monkeypatch.setattr(chosen_path, "compare_in_cells", watched)
+    monkeypatch.setattr(chosen_path, "MAX_OUTSIDERS", 100)
+    linked = ChosenPathJoin(0.85, 3).classes(documents(spark, template_pages(1500))).where("NOT kept")
+    assert bag(linked, "doc_id", "component_id") == Counter((page, page - 1) for page in range(49, 1500, 50))
+    assert max(sent) < 100
+
+
+def test_every_similar_pair_of_a_crowd_shares_a_group_of_possible_partners(spark):
+    draw = random.Random(9)
+    sets = [set(draw.sample(range(24), draw.randint(1, 22))) for _ in range(250)]
+    rows = [(n, 0, list(own)) for n, own in enumerate(sets)]
+    table = documents(spark, rows, "id long, variant int, shingles array<long>")
+    groups = dict(possible_partners(table, Fraction(4, 5)).groupBy("id").agg({"shingle": "collect_set"}).collect())
+    similar = [(a, b) for (a, x), (b, y) in combinations(enumerate(sets), 2) if 5 * len(x & y) >= 4 * len(x | y)]
+    assert len(similar) > 50 and all(set(groups[a]) & set(groups[b]) for a, b in similar)
