@@ -1,17 +1,18 @@
 """Removing repeated byte strings through a suffix order built by prefix-free parsing (Boucher et al. 2019).
 
-A rolling hash marks some windows of the text as triggers. A phrase runs from one trigger to the end of the next;
-the distinct phrases are the dictionary, and their sequence is the parse. The phrase suffixes that hold a whole
-trigger are prefix-free. A suffix of the corpus is therefore ordered first by the dictionary suffix with which
-it begins, and then by the suffix of the parse that follows. Copies of a phrase are sorted only once.
+A rolling hash marks some windows of the text as triggers, which cut it into phrases. ``parses`` ranks the distinct
+phrases, writes the text as those ranks, and combines the suffix orders of dictionary and parse. A string is repeated if
+its run in that order holds a smaller id.
 
-Three choices make that order distributable:
+Four choices make that order distributable:
 
 * A window is a trigger if its smallest rolling hash lies at one of its ends. That depends on the window alone,
   as the parsing requires, and unlike a test modulo a prime it puts a trigger into every string of the length sought.
-* Equal strings then have the same first trigger, so the order is built in shards by closing trigger. Phrases
-  whose trigger occurs in one document only can neighbour no other document's suffix, and are left out.
+* Equal strings then have the same first trigger, so the order is built in shards by trigger, each from the excerpts
+  around its triggers. One that occurs in a single document can neighbour no other's suffix, and is left out.
 * Suffixes are compared as deep as the length sought. The order of those that agree so far changes nothing.
+* A task sends each excerpt of a hot trigger only once. Further copies in the same text become echoes, of which a
+  periodic run needs just one, and take over the verdict when it returns.
 """
 
 from __future__ import annotations
@@ -26,11 +27,14 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import arrays
 from ledgerloom.llm.corpus import Rows
-from ledgerloom.llm.repeats import ORIGIN, Keyed, RepeatSearch, Slice, read_spans, span_column
+from ledgerloom.llm.parses import Parse
+from ledgerloom.llm.repeats import ORIGIN, Keyed, RepeatSearch, Slice, span_column
 from ledgerloom.llm.texts import Texts, text_function
 
 _GRAM = 4
 _RECORDS_AT_ONCE = 100_000
+# A parse takes more room than its excerpts, so they count this many times when shards are sized.
+_PARSE_WEIGHT = 3
 _RESULT = "n_bytes long, n_removed long, removed array<struct<start: long, end: long>>, kept_bytes binary"
 
 
@@ -46,14 +50,15 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, whole_characters: b
         raise ValueError(f"length must be between {2 * _GRAM} and 10000")
     rows, parser = Rows(docs), Parser(length)
     density = 2 / (parser.max_lead + 2)
-    steps = parser.landmarks, parser.parse, _outdated, parser.overlaps, parser.split
-    found = RepeatSearch(parser.layout, density, 1, *steps).run(rows)
+    steps = parser.landmarks, parser.excerpts, _copies, parser.repeated, parser.split
+    found = RepeatSearch(parser.layout, density, _PARSE_WEIGHT, *steps, overlap=length - 1).run(rows)
 
-    def cut_bytes(texts: Texts, starts: pa.ListArray, ends: pa.ListArray) -> pa.StructArray:
-        spans = read_spans(starts, ends)
+    def cut_bytes(texts: Texts, *verdicts: pa.ListArray) -> pa.StructArray:
+        starts, ends, owners = _with_echoes(texts, *verdicts)
+        spans = arrays.merge_spans(starts, ends + length - 1, owners)
         return _without(texts, *(_widened(texts, *spans) if whole_characters else spans))
 
-    cut = found.withColumn("cut", text_function(cut_bytes, _RESULT)(rows.text, "starts", "ends"))
+    cut = found.withColumn("cut", text_function(cut_bytes, _RESULT)(rows.text, "starts", "ends", "backs"))
     return rows.restore(cut, **{name: F.col("cut")[name] for name in cut.schema["cut"].dataType.names})
 
 
@@ -61,8 +66,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, whole_characters: b
 class Parser:
     """Parses texts, and orders their suffixes to a depth of ``length`` bytes.
 
-    A record of the parse stands for the suffixes that start from ``lead`` bytes before a trigger up to the trigger,
-    as far as they fit its span. Its content is the phrase, aligned to the right, then the start of those that follow.
+    A record stands for ``size`` suffixes with one first trigger, of which the earliest starts ``lead`` bytes before it.
+    Its content is the excerpt that they cover to that depth, placed so that the trigger starts at ``max_lead``.
     """
 
     length: int
@@ -102,8 +107,8 @@ class Parser:
         positions, _ = self.triggers(texts)
         return texts.stretch_hashes(positions, self.width), np.searchsorted(positions, texts.bounds)
 
-    def parse(self, documents: Slice) -> Iterator[Keyed]:
-        """The phrases that close with a shared trigger, keyed by it."""
+    def excerpts(self, documents: Slice) -> Iterator[Keyed]:
+        """The records of the shared triggers, keyed by them."""
         texts = documents.texts
         positions, rows = self.triggers(texts)
         triggers = texts.stretch_hashes(positions, self.width)
@@ -112,83 +117,88 @@ class Parser:
         wanted = np.flatnonzero(documents.is_shared(triggers, rows) & (least <= most))
         for chosen in np.array_split(wanted, len(wanted) // _RECORDS_AT_ONCE + 1):
             starts = positions[chosen] - most[chosen] - texts.bounds[rows[chosen]]
-            records = documents.records(self.layout, rows[chosen], starts, self.length + most[chosen] - least[chosen])
+            records = documents.records(self.layout, rows[chosen], starts, most[chosen] - least[chosen] + 1)
             records["lead"] = most[chosen]
             records["content"] = texts.stretches(positions[chosen] - self.max_lead, self.layout["content"].itemsize)
             yield triggers[chosen], self._trimmed(records)
 
-    def split(self, parse: np.ndarray) -> Iterator[Keyed]:
+    def split(self, records: np.ndarray) -> Iterator[Keyed]:
         """Break up the shard of a hot trigger: each suffix becomes a record, keyed by all its bytes."""
-        for part in np.array_split(parse, len(parse) * self.max_lead // _RECORDS_AT_ONCE + 1):
-            counts = part["size"] - self.length + 1
-            single, skipped = np.repeat(part, counts), arrays.counted_from(0, counts)
+        for part in np.array_split(records, records["size"].sum() // _RECORDS_AT_ONCE + 1):
+            single, skipped = np.repeat(part, part["size"]), arrays.counted_from(0, part["size"])
             single["start"] += skipped
             single["lead"] -= skipped
-            single["size"] = self.length
+            single["size"] = 1
             yield arrays.row_hashes(_lanes(self._trimmed(single))), single
 
-    def suffix_order(self, parse: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each lead, the records in the order of their suffixes with that lead, and the runs of equal ones."""
-        phrase_end = self.max_lead + self.width
-        least, most = parse["lead"] + self.length - parse["size"], parse["lead"].copy()
-        dictionary, phrase = _sorted_distinct(parse["content"][:, :phrase_end])
-        longest = np.zeros(len(dictionary), np.int16)
-        np.maximum.at(longest, phrase, most)
-
-        # Phrases are prefix-free, so suffixes of the parse sort as the bytes that they spell.
-        sequels, parse_rank = _sorted_distinct(parse["content"][:, phrase_end : self.max_lead + self.length])
-        common_prefix = np.append(0, (sequels[1:] != sequels[:-1]).argmax(axis=1))
-
-        # A dictionary suffix is ranked by its first byte and the rank of the suffix one byte shorter.
-        _, dictionary_rank = _sorted_distinct(dictionary[:, self.max_lead :])
-        for lead in range(self.max_lead + 1):
-            if lead:
-                live = np.flatnonzero(longest >= lead)
-                first_byte = dictionary[live, self.max_lead - lead].astype(np.int64)
-                dictionary_rank[live] = np.unique(first_byte << 32 | dictionary_rank[live], return_inverse=True)[1]
-            members = np.flatnonzero((least <= lead) & (lead <= most))
-            order = members[np.argsort(dictionary_rank[phrase[members]] << 32 | parse_rank[members])]
-            agreeing = np.cumsum(common_prefix < self.length - self.width - lead)
-            yield lead, order, arrays.run_bounds(dictionary_rank[phrase[order]], agreeing[parse_rank[order]])
-
-    def overlaps(self, parse: np.ndarray) -> np.ndarray:
-        """The records that have suffixes equal to one of a smaller id, narrowed to the one span that those cover."""
-        ids, most, least = parse["id"].copy(), np.full(len(parse), -1), np.full(len(parse), self.length)
-        for lead, order, equal in self.suffix_order(parse):
-            repeated = order[ids[order] > arrays.run_minimum(ids[order], equal)]
-            most[repeated], least[repeated] = lead, np.minimum(least[repeated], lead)
-        spans = parse.compress(most >= 0)
-        spans["start"] += spans["lead"] - most[most >= 0]
-        spans["size"] = self.length + (most - least)[most >= 0]
-        return spans
-
-    def _trimmed(self, parse: np.ndarray) -> np.ndarray:
-        """Blank, in place, the content outside each record's span."""
-        columns = np.arange(self.layout["content"].itemsize, dtype=np.int16) + (parse["lead"] - self.max_lead)[:, None]
-        parse["content"] *= columns.view(np.uint16) < parse["size"].astype(np.uint16)[:, None]
-        return parse
-
-
-def _sorted_distinct(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows of a matrix of bytes in lexicographic order, and the rank of each row."""
-    width = strings.shape[1]
-    distinct, ranks = np.unique(np.ascontiguousarray(strings).view(f"S{width}").ravel(), return_inverse=True)
-    return distinct.view(np.uint8).reshape(-1, width), ranks
-
-
-def _lanes(parse: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(parse["content"]).view(np.uint64)
-
-
-def _outdated(parse: np.ndarray) -> np.ndarray:
-    """Which records have the phrase and the sequel, and so every suffix, of one with a smaller id."""
-    lanes = _lanes(parse)
-    order = np.argsort(arrays.row_hashes(lanes))
-    equal = arrays.run_bounds(*lanes.take(order, axis=0).T, parse["lead"][order], parse["size"][order])
-    ids = parse["id"][order]
-    outdated = np.empty(len(parse), bool)
-    outdated[order] = ids > arrays.run_minimum(ids, equal)
-    return outdated
+    def parse(self, records: np.ndarray) -> Parse:
+        """The dictionary and the parse of the records' excerpts."""
+        sizes = records["size"] + self.length - 1
+        texts = Texts(arrays.binary_column(records["content"][self._in_excerpt(records)], arrays.bounds_of(sizes)))
+        return Parse.of(texts, self.triggers(texts)[0], self.width)
+
+    def repeated(self, records: np.ndarray) -> np.ndarray:
+        """The records with suffixes equal to one of a smaller id, narrowed to the first and the last of those."""
+        if not len(records):
+            return records
+        parse = self.parse(records)
+        # Excerpts that are one suffix of the parse share all their places in the order, so one stands for all.
+        _, texts, text = np.unique(parse.suffix_ranks[parse.bounds[:-1]], return_index=True, return_inverse=True)
+        ids, first, last = records["id"][texts], np.full(len(texts), self.length), np.full(len(texts), -1)
+        np.minimum.at(ids, text, records["id"].copy())
+        for order, starts, equal in parse.suffix_order(texts, records["size"][texts], self.length):
+            later = ids[order] > arrays.run_minimum(ids[order], equal)
+            first[order[later]] = starts[later]
+            last[order[later]] = np.maximum(last[order[later]], starts[later])
+
+        spans, earliest = records.copy(), records["id"] == ids[text]
+        spans["start"][earliest] += first[text[earliest]]
+        spans["size"][earliest] = (last - first + 1)[text[earliest]]
+        return spans.compress(spans["size"] > 0)
+
+    def _in_excerpt(self, records: np.ndarray) -> np.ndarray:
+        columns = np.arange(self.layout["content"].itemsize, dtype=np.int16)
+        places = columns + (records["lead"] - self.max_lead)[:, None]
+        return places.view(np.uint16) < (records["size"] + self.length - 1).astype(np.uint16)[:, None]
+
+    def _trimmed(self, records: np.ndarray) -> np.ndarray:
+        """Blank, in place, the content outside each record's excerpt."""
+        records["content"] *= self._in_excerpt(records)
+        return records
+
+
+def _lanes(records: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(records["content"]).view(np.uint64)
+
+
+def _copies(records: np.ndarray) -> np.ndarray:
+    """Which records equal one of a smaller id, or else an earlier one of their text, whose distance ``back`` is set."""
+    lanes = _lanes(records)
+    order = np.lexsort((*(records[name] for name in ("start", "variant", "id")), arrays.row_hashes(lanes)))
+    ids, variants, starts, *shape = (records[name][order] for name in ("id", "variant", "start", "lead", "size"))
+    equal = arrays.run_bounds(*lanes.take(order, axis=0).T, *shape)
+    later, backs = ids > arrays.run_minimum(ids, equal), np.diff(starts, prepend=0)
+    backs[later] = backs[equal[:-1]] = backs[arrays.run_bounds(ids, variants)[:-1]] = 0
+    copies = np.empty(len(records), bool)
+    copies[order], records["back"][order] = later | (backs > 0), backs
+    return copies
+
+
+def _with_echoes(texts: Texts, *verdicts: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The spans in which repeated strings start, and their rows, once each echo has the verdict of its source."""
+    (starts, rows), (ends, _), (backs, _) = map(arrays.list_values, verdicts)
+    direct = backs == 0
+    echoes = np.flatnonzero(~direct & np.isin(rows, rows[direct]))
+    if not len(echoes):
+        return starts[direct], ends[direct], rows[direct]
+    starts, ends = texts.bounds[rows] + starts, texts.bounds[rows] + ends
+    repeated = arrays.covered(starts[direct], ends[direct], len(texts.data))
+    for echo in echoes[np.argsort(starts[echoes])]:
+        start, size, back = starts[echo], ends[echo] - starts[echo], backs[echo]
+        repeated[start : start + size] |= np.tile(repeated[start - back : start][:size], -(-size // back))[:size]
+    starts, ends = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2).T
+    rows = np.searchsorted(texts.bounds, starts, "right") - 1
+    return starts - texts.bounds[rows], ends - texts.bounds[rows], rows
 
 
 def _widened(texts: Texts, starts: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:

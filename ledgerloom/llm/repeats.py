@@ -22,33 +22,45 @@ from ledgerloom.llm.buckets import PARCELS, Buckets, Keyed, gathered, joined
 from ledgerloom.llm.corpus import Rows, written
 from ledgerloom.llm.texts import Texts, slices
 
-MAX_HOT_LANDMARKS = 500_000
+# The sample for hot landmarks takes one short text in so many, and longer ones by their size until they are sure.
 HOT_SAMPLE_ONE_IN = 64
+HOT_SAMPLE_SURE_BYTES = 1 << 17
 HOT_SAMPLE_COUNT = 8
+MAX_HOT_LANDMARKS = 500_000
 
-# The span of a document that a record stands for. A settled one is already known to repeat earlier text.
-ORIGIN = [("id", "<i8"), ("variant", "<i4"), ("start", "<i4"), ("size", "<i4"), ("settled", "?")]
+# The span of a document that a record stands for. A settled one needs no comparison: it repeats earlier text, or it is
+# an echo and shares the fate of the span that lies ``back`` from it in the same text.
+ORIGIN = [("id", "<i8"), ("variant", "<i4"), ("start", "<i4"), ("size", "<i4"), ("settled", "?"), ("back", "<i4")]
 _SPAN = np.dtype(ORIGIN)
 _SIGHTING = np.dtype([("tag", "<u4"), ("id", "<i8")])
 
 
+@dataclass(frozen=True)
 class Slice:
-    """Some documents, each with the low halves of those of its landmarks that another document has too."""
+    """Some documents, or their texts from ``offsets`` on, with the landmarks that another document has too."""
+
+    texts: Texts
+    offsets: np.ndarray
+    batch: pa.RecordBatch
+    shared: np.ndarray
+    hot: np.ndarray
 
-    def __init__(self, batch: pa.RecordBatch, hot: np.ndarray) -> None:
-        self.texts, self._batch, self._hot = Texts(batch["text"]), batch, hot
+    @classmethod
+    def pieces(cls, batch: pa.RecordBatch, hot: np.ndarray, overlap: int | None) -> Iterator[Slice]:
+        """The ``Texts.pieces`` of a batch whose ``tags`` are the low halves of each document's shared landmarks."""
+        tags, holders = arrays.list_values(batch["tags"])
+        shared = np.sort(arrays.salted(tags.view(np.uint32), holders))
+        return (cls(*piece, batch, shared, hot) for piece in Texts(batch["text"]).pieces(overlap))
 
     def is_shared(self, landmarks: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """True for all landmarks that another document has, and by chance for a few more."""
-        tags, holders = arrays.list_values(self._batch["tags"])
-        known = np.sort(arrays.salted(tags.view(np.uint32), holders))
-        listed = arrays.is_among(arrays.salted(landmarks.astype(np.uint32), rows), known)
-        return listed | arrays.is_among(landmarks, self._hot)
+        """True for all landmarks that another document has, and for a few more."""
+        listed = arrays.is_among(arrays.salted(landmarks.astype(np.uint32), rows), self.shared)
+        return listed | arrays.is_among(landmarks, self.hot)
 
     def records(self, layout: np.dtype, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
-        """Records without content for some spans of these documents."""
-        ids, variants = (self._batch[name].to_numpy()[rows] for name in ("id", "variant"))
-        return _records(layout, ids, variants, starts, sizes)
+        """Records without content for some spans of these texts."""
+        ids, variants = (self.batch[name].to_numpy()[rows] for name in ("id", "variant"))
+        return _records(layout, ids, variants, self.offsets[rows] + starts, sizes)
 
 
 @dataclass(frozen=True)
@@ -57,8 +69,10 @@ class RepeatSearch:
 
     ``landmarks`` gives the landmarks of some texts and their bounds. ``describe`` gives a key and a record of
     ``layout``, which extends ``ORIGIN``, for each span near a shared landmark; records that must be compared have
-    equal keys. ``outdated`` marks records that equal one from earlier text. ``overlaps`` finds further repeated
-    spans between unequal records, and ``split`` gives finer keys to the records of hot landmarks.
+    equal keys. ``outdated`` marks the records that an equal one makes needless, which thins them out within a task.
+    It also judges the rest, unless ``overlaps`` is there to find repeated spans between unequal records too. Only the
+    records of hot landmarks are then thinned out, and ``split`` gives them finer keys. With an ``overlap``, long texts
+    are handled in pieces that share so many bytes.
     """
 
     layout: np.dtype
@@ -69,9 +83,10 @@ class RepeatSearch:
     outdated: Callable[[np.ndarray], np.ndarray]
     overlaps: Callable[[np.ndarray], np.ndarray] | None = None
     split: Callable[[np.ndarray], Iterable[Keyed]] | None = None
+    overlap: int | None = None
 
     def run(self, rows: Rows) -> DataFrame:
-        """``rows.frame`` with the ``starts`` and ``ends`` of its repeated spans, which may overlap; else null."""
+        """``rows.frame`` with the ``starts``, ``ends`` and ``backs`` of its settled spans, if it has any."""
         texts = rows.frame.select(rows.id.alias("id"), rows.text.alias("text"))
         hot, hot_sightings = self._hot_landmarks(texts)
         shared = written(self._shared_landmarks(texts, hot), "shared-landmarks")
@@ -96,32 +111,37 @@ class RepeatSearch:
         """
 
         def list_landmarks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in _sliced(batches):
-                landmarks, _, _ = arrays.distinct_by_row(*self.landmarks(Texts(batch["text"])))
-                yield pa.record_batch({"landmark": landmarks.view(np.int64)})
+            for landmarks, chances, counts in self._counted_landmarks(batches, "chance"):
+                yield pa.record_batch({"landmark": landmarks.view(np.int64), "count": counts / chances})
 
+        chance = F.greatest(F.octet_length("text") / HOT_SAMPLE_SURE_BYTES, F.lit(1 / HOT_SAMPLE_ONE_IN))
         commonest = (
-            texts.where(F.pmod(F.xxhash64("id"), F.lit(HOT_SAMPLE_ONE_IN)) == 0)
-            .mapInArrow(list_landmarks, "landmark long")
+            texts.withColumn("chance", F.least(chance, F.lit(1.0)))
+            .where(F.xxhash64("id") / 2.0**64 + 0.5 <= F.col("chance"))
+            .mapInArrow(list_landmarks, "landmark long, count double")
             .groupBy("landmark")
-            .count()
-            .where(F.col("count") >= HOT_SAMPLE_COUNT)
+            .agg(F.sum("count").alias("count"))
+            .where(F.col("count") >= HOT_SAMPLE_COUNT * HOT_SAMPLE_ONE_IN)
             .orderBy(F.desc("count"), "landmark")
             .limit(MAX_HOT_LANDMARKS)
             .toArrow()
         )
         hot = np.sort(commonest["landmark"].to_numpy().view(np.uint64))
-        sightings = HOT_SAMPLE_ONE_IN * int(commonest["count"].to_numpy().sum())
-        return texts.sparkSession.sparkContext.broadcast(hot), sightings
+        return texts.sparkSession.sparkContext.broadcast(hot), int(commonest["count"].to_numpy().sum())
+
+    def _counted_landmarks(self, batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[np.ndarray, ...]]:
+        """The distinct landmarks of each piece of each text, that text's ``column``, and how often they occur there."""
+        for batch in _sliced(batches):
+            for piece, _ in Texts(batch["text"]).pieces(self.overlap):
+                landmarks, bounds, counts = arrays.distinct_by_row(*self.landmarks(piece))
+                yield landmarks, np.repeat(batch[column].to_numpy(), np.diff(bounds)), counts
 
     def _shared_landmarks(self, texts: DataFrame, hot: Broadcast) -> DataFrame:
         def sight(batches: Iterator[pa.RecordBatch]) -> Iterator[Keyed]:
-            for batch in _sliced(batches):
-                landmarks, bounds, _ = arrays.distinct_by_row(*self.landmarks(Texts(batch["text"])))
+            for landmarks, ids, _ in self._counted_landmarks(batches, "id"):
                 rare = ~arrays.is_among(landmarks, hot.value)
                 records = np.empty(rare.sum(), _SIGHTING)
-                records["tag"] = landmarks[rare]
-                records["id"] = np.repeat(batch["id"].to_numpy(), np.diff(bounds))[rare]
+                records["tag"], records["id"] = landmarks[rare], ids[rare]
                 yield landmarks[rare], records
 
         size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -129,35 +149,33 @@ class RepeatSearch:
         return _there_and_back(texts, sight, by_key, _seen_twice, _SIGHTING, _tag_lists, "id long, tags array<int>")
 
     def _repeated_spans(self, marked: DataFrame, hot: Broadcast, by_key: Buckets) -> DataFrame:
-        def split_crowded(keys: np.ndarray, records: np.ndarray) -> Iterable[Keyed]:
-            if not (self.split and (crowded := arrays.is_among(keys, hot.value)).any()):
-                return [(keys, records)]
-            others = keys[~crowded], records.compress(~crowded)
-            return chain([others], self._settle(self.split(records.compress(crowded))))
+        def split_crowded(keys: np.ndarray, records: np.ndarray) -> Iterator[Keyed]:
+            crowded = arrays.is_among(keys, hot.value)
+            yield keys[~crowded], records.compress(~crowded)
+            (_, distinct), settled = self._settle(keys[crowded], records.compress(crowded))
+            yield settled
+            yield from chain.from_iterable(starmap(self._settle, self.split(distinct)))
 
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Keyed]:
-            parts = (keyed for batch in _sliced(batches) for keyed in self.describe(Slice(batch, hot.value)))
-            return chain.from_iterable(starmap(split_crowded, self._settle(parts)))
+            pieces = (piece for batch in _sliced(batches) for piece in Slice.pieces(batch, hot.value, self.overlap))
+            loads = gathered(chain.from_iterable(map(self.describe, pieces)))
+            # Unlike a loop variable, this lets go of one load before the next is gathered.
+            return chain.from_iterable(starmap(split_crowded if self.split else self._settle, loads))
 
-        schema = "id long, variant int, starts array<int>, ends array<int>"
+        schema = "id long, variant int, starts array<int>, ends array<int>, backs array<int>"
         return _there_and_back(marked, describe, by_key, self._repeated, _SPAN, _span_lists, schema)
 
-    def _settle(self, parts: Iterable[Keyed]) -> Iterator[Keyed]:
-        """Turn the records that a task can judge alone into spans, keyed by document, so that no key stays hot."""
-
-        def settle(keys: np.ndarray, records: np.ndarray) -> list[Keyed]:
-            outdated = self.outdated(records)
-            settled = _merged(records.compress(outdated), self.layout)
-            return [(keys[~outdated], records.compress(~outdated)), (arrays.mix(settled["id"]), settled)]
-
-        # Unlike a loop variable, this lets go of one load before the next is gathered.
-        return chain.from_iterable(starmap(settle, gathered(parts)))
+    def _settle(self, keys: np.ndarray, records: np.ndarray) -> list[Keyed]:
+        """Turn the records that a task can judge alone into spans with scattered keys, so that no key stays hot."""
+        outdated = self.outdated(records)
+        settled = _merged(records.compress(outdated), self.layout)
+        scattered = arrays.mix(arrays.salted(arrays.mix(settled["id"]), settled["start"] >> 16))
+        return [(keys[~outdated], records.compress(~outdated)), (scattered, settled)]
 
     def _repeated(self, records: np.ndarray) -> np.ndarray:
-        repeated = records["settled"].copy()
-        repeated[~records["settled"]] = self.outdated(records.compress(~records["settled"]))
-        partly = [self.overlaps(records.compress(~repeated))] if self.overlaps else []
-        return _merged(joined([records.compress(repeated), *partly]), _SPAN)
+        others = records.compress(~records["settled"])
+        repeated = self.overlaps(others) if self.overlaps else others.compress(self.outdated(others))
+        return _merged(joined([records.compress(records["settled"]), repeated]), _SPAN)
 
 
 def read_spans(starts: pa.ListArray, ends: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -201,20 +219,21 @@ def _records(layout: np.dtype, *origin: np.ndarray | int | bool) -> np.ndarray:
 
 
 def _merged(records: np.ndarray, layout: np.dtype) -> np.ndarray:
-    """One settled record for each maximal span that the records cover, by document."""
-    order = np.lexsort((records["variant"], records["id"]))
-    ids, variants, starts, sizes = (records[name][order] for name in ("id", "variant", "start", "size"))
-    documents = arrays.run_bounds(ids, variants)
-    starts, ends, rows = arrays.merge_spans(starts, starts + sizes, arrays.owners(documents))
-    return _records(layout, ids[documents[rows]], variants[documents[rows]], starts, ends - starts, True)
+    """One settled record for each maximal span that the records cover, by document and distance ``back``."""
+    order = np.lexsort((records["back"], records["variant"], records["id"]))
+    ids, variants, backs, starts, sizes = (records[name][order] for name in ("id", "variant", "back", "start", "size"))
+    groups = arrays.run_bounds(ids, variants, backs)
+    starts, ends, rows = arrays.merge_spans(starts, starts + sizes, arrays.owners(groups))
+    return _records(layout, ids[groups[rows]], variants[groups[rows]], starts, ends - starts, True, backs[groups[rows]])
 
 
 def _span_lists(spans: np.ndarray) -> pa.RecordBatch:
     spans = _merged(spans, _SPAN)
     documents = arrays.run_bounds(spans["id"], spans["variant"])
     keys = [spans[name][documents[:-1]] for name in ("id", "variant")]
-    edges = [arrays.list_column(spans["start"] + reach, documents) for reach in (0, spans["size"])]
-    return pa.record_batch([*keys, *edges], ["id", "variant", "starts", "ends"])
+    fields = spans["start"], spans["start"] + spans["size"], spans["back"]
+    lists = [arrays.list_column(values.copy(), documents) for values in fields]
+    return pa.record_batch([*keys, *lists], ["id", "variant", "starts", "ends", "backs"])
 
 
 def _seen_twice(sightings: np.ndarray) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from copy import copy
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -46,6 +47,18 @@ class Texts:
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
+    def pieces(self, overlap: int | None) -> Iterator[tuple[Texts, np.ndarray]]:
+        """Parts of bounded size that share ``overlap`` bytes, or without one the whole, each with a row for every text.
+
+        Each comes with the offsets at which its rows begin in their texts.
+        """
+        count = 1 if overlap is None else max(round(len(self.data) / SLICE_BYTES), 1)
+        for first, last in pairwise(len(self.data) * np.arange(count + 1) // count):
+            piece = copy(self)
+            piece.data = self.data[first : last + (overlap or 0)]
+            piece.bounds = np.clip(self.bounds - first, 0, len(piece.data))
+            yield piece, np.maximum(first - self.bounds[:-1], 0)
+
     def words(self) -> Parts:
         """The runs of bytes other than space, tab, line feed, vertical tab, form feed and carriage return."""
         return self._between((self.data == 32) | (self.data - np.uint8(9) <= 4))

@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 
 from ledgerloom.llm import buckets, queries, repeats
 from ledgerloom.llm.anchors import Cover, remove_repeated_windows
+from ledgerloom.llm.parses import Parse
 from ledgerloom.llm.prefix_free import Parser, remove_repeated_bytes
 from ledgerloom.llm.texts import Texts
 from tests.llm.corpora import CLASHING, bag, documents, odd_rows, prose, runs, with_clashing_columns, words
@@ -132,17 +133,49 @@ def test_dictionary_and_parse_combine_into_the_sorted_order_of_all_suffixes(text
     numbers = np.arange(len(texts))
     tags = pa.array([[]] * len(texts), pa.list_(pa.int32()))
     batch = pa.record_batch({"id": numbers, "variant": numbers, "text": column, "tags": tags})
-    everything = repeats.Slice(batch, np.empty(0, np.uint64))
-    everything.is_shared = lambda landmarks, rows: np.ones(len(landmarks), bool)
-    parse = np.concatenate([np.empty(0, parser.layout), *[records for _, records in parser.parse(everything)]])
+    triggers = np.sort(parser.landmarks(Texts(column))[0])
+    (everything,) = repeats.Slice.pieces(batch, triggers, None)
+    records = np.concatenate([records for _, records in parser.excerpts(everything)])
+    indexes = np.arange(len(records))
+    levels = parser.parse(records).suffix_order(indexes, records["size"], length) if len(records) else []
 
     places, distinct = [], 0
-    for lead, order, equal in parser.suffix_order(parse):
-        starts = (parse["start"] + parse["lead"] - lead)[order]
-        level = list(zip(parse["id"][order].tolist(), starts.tolist(), strict=True))
+    for order, starts, equal in levels:
+        level = list(zip(records["id"][order].tolist(), (records["start"][order] + starts).tolist(), strict=True))
         strings = [texts[row][start : start + length] for row, start in level]
         assert strings == sorted(strings)
         places, distinct = places + level, distinct + len(equal) - 1
     assert sorted(places) == [(row, n) for row, text in enumerate(texts) for n in range(len(text) - length + 1)]
     assert distinct == len({texts[row][start : start + length] for row, start in places})
-    assert len(parser.triggers(Texts(column))[0]) >= len(parse)
+    assert len(triggers) >= len(records)
+
+
+def test_a_parse_is_the_ranks_of_sorted_phrases_and_its_suffixes_sort_as_their_texts():
+    texts = Texts(pa.array(["b#a#a#", "#a#b"]))
+    parse = Parse.of(texts, np.flatnonzero(texts.data == ord("#")), width=1)
+    phrases = [row[:size].tobytes() for row, size in zip(parse.dictionary, parse.lengths, strict=True)]
+    assert (phrases, parse.ranks.tolist()) == ([b"#", b"#a#", b"#b", b"b#"], [3, 1, 1, 0, 0, 1, 2])
+    spelled = {1: "#a#a#", 2: "#a#", 3: "#", 5: "#a#b", 6: "#b"}
+    assert sorted(spelled, key=parse.suffix_ranks.__getitem__) == sorted(spelled, key=spelled.get)
+
+
+def test_repetitive_texts_cut_into_many_pieces_match_brute_force(spark, landmarks, monkeypatch):
+    monkeypatch.setattr("ledgerloom.llm.texts.SLICE_BYTES", 700)
+    draw, lines = random.Random(7), [prose(n, 14) for n in range(12)]
+    units = ["=", "ab", "week🙂", " ", "\x00", *lines]
+    rows = [(n // 2, "".join(draw.choice(units) * draw.choice([1, 2, 26, 51]) for _ in range(n))) for n in range(24)]
+    assert cut_bytes(documents(spark, rows + rows[5::6]), 50) == without_bytes(rows + rows[5::6], 50)
+
+
+def test_very_long_periodic_texts_leave_every_shard_small(spark, monkeypatch):
+    def guarded(parser, records, repeated=Parser.repeated):
+        if len(records) > 1000:
+            raise MemoryError(f"{len(records)} records met in one shard")
+        return repeated(parser, records)
+
+    monkeypatch.setattr("ledgerloom.llm.prefix_free.Parser", type("Guarded", (Parser,), {"repeated": guarded}))
+    size, units = 2_100_000, ["a", "xy", "1234567"]
+    rows = [(1, "a" * 50), (2, "34567" + "1234567" * 8), *enumerate((u * (size // len(u)) + "." for u in units), 3)]
+    assert bag(remove_repeated_bytes(documents(spark, rows)), "doc_id", "n_removed") == Counter(
+        [(1, 0), (2, 0), (3, size), (4, 0), (5, size)]
+    )
