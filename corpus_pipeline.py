@@ -1,7 +1,7 @@
 """From raw documents to packed training tokens, in five stages.
 
 Each stage takes a session, the documents that the one before it kept, and the data folder. All but the last return
-the columns they were given. An empty table passes through every stage.
+the columns they were given. An empty table passes through every stage, and each reads a text of any length in full.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm import queries
 from ledgerloom.llm.attention import AttentionClassifier
 from ledgerloom.llm.chosen_path import ChosenPathJoin
-from ledgerloom.llm.corpus import Rows, read_corpus_table, written
+from ledgerloom.llm.corpus import Rows, Succession, read_corpus_table
 from ledgerloom.llm.mixing import Mixer, cyclic_weights
 from ledgerloom.llm.packing import best_fit
 from ledgerloom.llm.prefix_free import remove_repeated_bytes
@@ -26,7 +26,10 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group linked by 80% of five-word shingles."""
+    """Keep one row, that with the smallest id, of each group linked by 80% of five-word shingles.
+
+    A null or wordless text is linked with nothing and stays. Of repeated rows and of rows with one id, one stays.
+    """
     return ChosenPathJoin(threshold=0.8, shingle_words=5).deduplicate(docs)
 
 
@@ -46,12 +49,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents until the sources weigh 5, 2, 1 in turn. Repeats keep their id."""
+    """Repeat or leave out whole documents until the sources weigh 5, 2, 1 in turn. Repeats keep their id.
+
+    A null or wordless text is left out. Null is a source like any other, and repeated rows are separate documents.
+    """
     return Mixer().resample(docs, cyclic_weights(docs, queries.SOURCE_WEIGHTS))
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of each row, with its token ids and its place in a sequence of 1,024 tokens."""
+    """One row per piece of each row, with its token ids and its place in a sequence of 1,024 tokens.
+
+    A null or empty text is just the end token, a long one is cut into pieces, and repeated rows are each packed.
+    """
     pieces = token_pieces(docs, tokenizer_file(queries.TOKENIZER), queries.END_OF_DOCUMENT, queries.SEQUENCE_TOKENS)
     return best_fit(pieces, queries.SEQUENCE_TOKENS)
 
@@ -67,7 +76,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and read again."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs, results = read_corpus_table(spark, sf_dir, "documents"), Succession()
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir), name)
+        docs = results.written(stage(spark, docs, sf_dir), name)
     return docs
