@@ -43,19 +43,20 @@ def propagate(seeds: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     trust, distrust, rows = hosts.selectExpr(
         "sum(seed) FILTER (WHERE trusting)", "sum(seed) FILTER (WHERE NOT trusting)", "nvl(sum(degree + 1), 0)"
     ).first()
+    # The iteration has many steps, so it starts no more tasks than the size of the graph calls for.
     tasks = min(rows // ROWS_PER_TASK + 1, shuffle_partitions(links.sparkSession))
     bucketed = _in_buckets(edges, hosts, tasks)
 
     seed = F.col("seed") / F.when(F.col("trusting"), trust or 1.0).otherwise(distrust or 1.0)
     steps, scores = Succession(), hosts.select(*_NODE, "total", "salts", seed.alias("seed"), seed.alias("score"))
     while True:
-        scores = steps.written(_step(scores, bucketed, damping), "host-scores")
+        scores = steps.written(_step(scores, bucketed, damping).coalesce(tasks), "host-scores")
         # Each step shrinks the distance to the solution by the damping, so the last change bounds what remains.
         change = scores.selectExpr("nvl(sum(abs(score - previous)), 0)").first()[0]
         if not change * damping > tolerance * (1 - damping):
-            return scores.groupBy("host").agg(
-                F.expr("sum(if(trusting, score, 0)) AS trust"), F.expr("sum(if(trusting, 0, score)) AS distrust")
-            )
+            break
+    kinds = F.expr("sum(if(trusting, score, 0)) AS trust"), F.expr("sum(if(trusting, 0, score)) AS distrust")
+    return scores.groupBy("host").agg(*kinds).coalesce(tasks)
 
 
 def _in_buckets(edges: DataFrame, hosts: DataFrame, buckets: int) -> DataFrame:
