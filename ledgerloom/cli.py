@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from ledgerloom import catalog
 from ledgerloom.domain import MIN_BATCH_ROWS
 from ledgerloom.forecasting.accuracy import MAPE_GATE, AccuracyGateError
+from ledgerloom.forecasting.additive import decompose, fit_additive
+from ledgerloom.forecasting.arima import fit_arima_orders, summarise_arima
 from ledgerloom.forecasting.backtest import Backtest, Forecaster
 from ledgerloom.forecasting.ensemble import ADDITIVE_WEIGHT, HORIZON, Ensemble
 from ledgerloom.forecasting.release import release_forecasts
@@ -123,6 +125,20 @@ def _forecast(spark: SparkSession, args: Namespace) -> None:
     _ensemble(args).forecast(_series(spark, args), args.horizon, args.freq, reports).write.parquet(args.out)
 
 
+def _arima(spark: SparkSession, args: Namespace) -> None:
+    """Fit ARIMA of the given orders to every series, store the models and forecast from them."""
+    series = _series(spark, args)
+    models = series.store_models(fit_arima_orders(series, args.order), "ARIMA", args.out)
+    summarise_arima(models, series.keys, args.horizon).write.parquet(f"{args.out}/forecasts")
+
+
+def _decompose(spark: SparkSession, args: Namespace) -> None:
+    """Split every observation into trend, cycles and remainder."""
+    series = _series(spark, args)
+    models = series.store_models(fit_additive(series), "additive", args.out)
+    decompose(series, models).write.parquet(f"{args.out}/parts")
+
+
 def _backtest(spark: SparkSession, args: Namespace) -> None:
     """Backtest the blend and gate every series on its error."""
     backtest, forecaster = Backtest(args.splits, args.horizon), Forecaster.blend(_ensemble(args))
@@ -173,7 +189,8 @@ def _estimates(stream: DataFrame, args: Namespace) -> DataFrame:
 
 
 def _parser() -> ArgumentParser:
-    landing, gate, delivery, dated, warehouse, series, strict = (ArgumentParser(add_help=False) for _ in range(7))
+    landing, gate, delivery, dated, warehouse, strict = (ArgumentParser(add_help=False) for _ in range(6))
+    series, ahead, blend = (ArgumentParser(add_help=False) for _ in range(3))
     landing.add_argument("--landing", required=True, help="folder of the landing table")
     landing.add_argument("--history", help="Parquet rows landed before that table existed")
     gate.add_argument("--min-rows", type=int, default=MIN_BATCH_ROWS, help="smallest batch that passes")
@@ -188,9 +205,9 @@ def _parser() -> ArgumentParser:
     series.add_argument("--keys", nargs="*", default=SERIES_KEYS, help="columns that tell series apart")
     series.add_argument("--time", default="ds", help="the time column")
     series.add_argument("--value", default="y", help="the column to forecast")
-    series.add_argument("--horizon", type=int, default=HORIZON, help="steps to forecast")
-    series.add_argument("--additive-weight", type=float, default=ADDITIVE_WEIGHT, help="ARIMA gets the rest")
-    series.add_argument("--order", type=int, nargs=3, metavar=("P", "D", "Q"), help="skips the order search")
+    ahead.add_argument("--horizon", type=int, default=HORIZON, help="steps to forecast")
+    blend.add_argument("--additive-weight", type=float, default=ADDITIVE_WEIGHT, help="ARIMA gets the rest")
+    blend.add_argument("--order", type=int, nargs=3, metavar=("P", "D", "Q"), help="skips the order search")
 
     parser = ArgumentParser(prog="ledgerloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -215,9 +232,12 @@ def _parser() -> ArgumentParser:
     add(_check, landing, warehouse, strict)
     add(_reconcile, delivery, landing, gate).add_argument("--out", required=True, help="folder for the result")
     add(_analyse, landing).add_argument("--alpha", type=float, default=ALPHA, help="significance level")
-    add(_forecast, series).add_argument("--freq", choices=[*FIXED_STEPS, *CALENDAR_STEPS], help="else inferred")
+    add(_decompose, series)
+    forecast, arima = add(_forecast, series, ahead, blend), add(_arima, series, ahead)
+    forecast.add_argument("--freq", choices=[*FIXED_STEPS, *CALENDAR_STEPS], help="else inferred")
+    arima.add_argument("--order", type=int, nargs=3, metavar=("P", "D", "Q"), action="append", required=True)
 
-    for gated in (add(_backtest, series, strict), add(_release, series)):
+    for gated in (add(_backtest, series, ahead, blend, strict), add(_release, series, ahead, blend)):
         gated.add_argument("--splits", type=int, default=Backtest.n_splits, help="folds per series")
         gated.add_argument("--threshold", type=float, default=MAPE_GATE, help="highest MAPE that passes")
 

@@ -25,7 +25,7 @@ from ledgerloom.forecasting.time_axis import time_axes, with_future
 from ledgerloom.marts.staging import read_staged
 from ledgerloom.reporting import ARIMA_ORDERS, AS_OF
 from ledgerloom.session import materialize, scratch_folder
-from ledgerloom.sources.tables import read_table, store
+from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.warehouse import Warehouse
 
 
@@ -198,8 +198,4 @@ def _estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored(series: SeriesSet, models: DataFrame, kind: str) -> DataFrame:
-    """Write a model table and, beside it, the series that got no model. Returns the table read back."""
-    folder = scratch_folder(models.sparkSession, kind)
-    stored = store(models, f"{folder}/models")
-    series.report_skipped(stored, f"the {kind} model", folder)
-    return stored
+    return series.store_models(models, kind, scratch_folder(models.sparkSession, kind))

@@ -21,6 +21,7 @@ from ledgerloom.operators.ranking import with_running_totals
 from ledgerloom.session import materialize, shuffle_partitions
 from ledgerloom.sources.reports import count_and_quote, store_report
 from ledgerloom.sources.schemas import require_columns
+from ledgerloom.sources.tables import store
 
 log = logging.getLogger(__name__)
 
@@ -172,6 +173,12 @@ class SeriesSet:
         long = lagged(lent, "_block").where(F.col("_block") == own_block).drop("_block")
         return replace(self, short=lagged(self.short), long=long)
 
+    def store_models(self, models: DataFrame, kind: str, folder: str) -> DataFrame:
+        """Write ``models`` into ``folder`` and, beside them, the series that got none. Returns the table read back."""
+        stored = store(models, f"{folder}/models")
+        self.report_skipped(stored, f"the {kind} model", folder)
+        return stored
+
     def report_skipped(self, results: DataFrame, job: str, folder: str | None = None, strict: bool = False) -> None:
         """Store all series that were too short to get a row in ``results``, as ``skipped_series`` in ``folder``.
 

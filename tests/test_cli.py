@@ -24,6 +24,14 @@ def test_from_sample_batches_to_a_test_report(spark, tmp_path, capsys):
     assert main(["check", "--landing", landing, "--warehouse", warehouse, "--strict"], spark) == 1
     assert spark.read.parquet(f"{warehouse}/quality_report").where("not passed").first().failures == 2000
 
+    changes = ["changes", "--warehouse", warehouse, "--out", str(tmp_path / "changes")]
+    assert main(changes, spark) == 1
+    assert main(["ingest", "--source", source, "--landing", landing, "--min-rows", "2000", "--audit"], spark) == 0
+    assert "staged_defaults" in capsys.readouterr().out
+    assert main(["publish", "--landing", landing, "--warehouse", warehouse, "--as-of", "2024-01-01"], spark) == 0
+    assert main(changes, spark) == 0
+    assert {row.change_type for row in spark.read.parquet(changes[-1]).collect()} == {"updated"}
+
     assert main(["stream", "landing", "--folder", source, "--root", str(tmp_path / "stream")], spark) == 0
     assert spark.read.parquet(str(tmp_path / "stream" / "landing")).count() == 4000
 
@@ -33,5 +41,10 @@ def test_forecasts_gates_and_ready_made_queries(spark, awkward_dir, tmp_path):
     assert main(["forecast", *series, "--out", str(tmp_path / "forecast")], spark) == 0
     assert spark.read.parquet(str(tmp_path / "forecast")).selectExpr("max(step)").first()[0] == 7
     assert main(["backtest", *series, "--out", str(tmp_path / "gate"), "--threshold", "0.001", "--strict"], spark) == 1
+    assert main(["arima", *series, "--order", "0", "2", "0", "--out", str(tmp_path / "arima")], spark) == 0
+    forecasts = spark.read.parquet(str(tmp_path / "arima" / "forecasts")).collect()
+    assert {(row.p, row.d, len(row.forecasts)) for row in forecasts} == {(1, 1, 7), (0, 2, 7)}
+    assert main(["decompose", *series[:2], "--out", str(tmp_path / "split")], spark) == 0
+    assert {path.name for path in (tmp_path / "split").iterdir()} == {"models", "parts", "skipped_series"}
     assert main(["query", "column_profile", awkward_dir, "--out", str(tmp_path / "profile")], spark) == 0
     assert spark.read.parquet(str(tmp_path / "profile")).count() == 11
