@@ -14,7 +14,7 @@ from ledgerloom.forecasting.requests import serve_requests
 from ledgerloom.forecasting.series import ShortSeriesError
 from ledgerloom.sources.schemas import FORECAST_REQUESTS
 from ledgerloom.sources.warehouse import Warehouse
-from tests.support import by_key, frame, records, series_of, sql_result, weekly_pattern
+from tests.support import assert_same_rows, by_key, frame, records, series_of, sql_result, weekly_pattern
 
 
 @pytest.mark.parametrize(
