@@ -174,4 +174,5 @@ def test_shared_sums_give_the_scores_of_refitting_and_take_each_point_once(spark
 
     refitting = Forecaster(lambda folds, horizon: predict_first_order(fit_first_order(folds), horizon), shared.scores)
     assert_same_rows(backtest.run(series, replace(shared, forecast=watched)), backtest.run(series, refitting))
-    assert handed == [190 + 22]
+    longest_training = backtest.folds(series).groupBy("series_id").max("train_size").collect()
+    assert handed == [sum(size for _, size in longest_training)] == [189 + 22]
