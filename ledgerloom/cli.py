@@ -81,7 +81,7 @@ def _generate(spark: SparkSession, args: Namespace) -> None:
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Gate delivered batches on their row count and land those that pass."""
     job = audited_ingest if args.audit else ingest
-    job(args.source, _landing(spark, args), args.min_rows, args.strict).show(ROWS_SHOWN)
+    job(args.source, _landing(spark, args), args.min_rows, args.strict, since=args.since).show(ROWS_SHOWN)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -91,7 +91,8 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _nightly(spark: SparkSession, args: Namespace) -> None:
     """Ingest, rebuild the marts and check all quality rules."""
-    result = run_nightly(args.source, _landing(spark, args), _warehouse(spark, args), args.min_rows, args.as_of)
+    landing, warehouse = _landing(spark, args), _warehouse(spark, args)
+    result = run_nightly(args.source, landing, warehouse, args.min_rows, args.as_of, since=args.since)
     portfolio_summary(result.models).show(ROWS_SHOWN)
     if args.strict:
         verdict(result.quality.rules, strict=True)
@@ -190,11 +191,12 @@ def _estimates(stream: DataFrame, args: Namespace) -> DataFrame:
 
 def _parser() -> ArgumentParser:
     landing, gate, delivery, dated, warehouse, strict = (ArgumentParser(add_help=False) for _ in range(6))
-    series, ahead, blend = (ArgumentParser(add_help=False) for _ in range(3))
+    recent, series, ahead, blend = (ArgumentParser(add_help=False) for _ in range(4))
     landing.add_argument("--landing", required=True, help="folder of the landing table")
     landing.add_argument("--history", help="Parquet rows landed before that table existed")
     gate.add_argument("--min-rows", type=int, default=MIN_BATCH_ROWS, help="smallest batch that passes")
     delivery.add_argument("--source", required=True, help="Parquet files of the delivered batches")
+    recent.add_argument("--since", type=date.fromisoformat, help="do not read the batches before this day")
     dated.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="the day taken as today")
     warehouse.add_argument("--warehouse", required=True, help="folder for the marts and reports")
     warehouse.add_argument("--database", default=Warehouse.database, help="catalog database of the marts")
@@ -224,10 +226,10 @@ def _parser() -> ArgumentParser:
     generate.add_argument("--seed", type=int, default=42)
     generate.add_argument("--batch-date", type=date.fromisoformat, default=date.today())
 
-    load = add(_ingest, delivery, landing, gate, strict)
+    load = add(_ingest, delivery, recent, landing, gate, strict)
     load.add_argument("--audit", action="store_true", help="report this run alone, with the totals of staging")
     add(_publish, landing, warehouse, dated)
-    add(_nightly, delivery, landing, gate, warehouse, dated, strict)
+    add(_nightly, delivery, recent, landing, gate, warehouse, dated, strict)
     add(_changes, warehouse).add_argument("--out", required=True, help="a new folder for the result")
     add(_check, landing, warehouse, strict)
     add(_reconcile, delivery, landing, gate).add_argument("--out", required=True, help="folder for the result")

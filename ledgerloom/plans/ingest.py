@@ -17,7 +17,8 @@ from ledgerloom.marts.customers import summarise_customers
 from ledgerloom.marts.publishing import publish_session_views
 from ledgerloom.marts.staging import clean_transactions, stage
 from ledgerloom.quality.gate import refuse_short_batches
-from ledgerloom.sources.landing import BatchFile, LandingTable, batch_files, read_delivery
+from ledgerloom.sources.journal import BatchFile
+from ledgerloom.sources.landing import LandingTable, batch_files, read_delivery
 from ledgerloom.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
@@ -27,12 +28,11 @@ _TOTALS = "landing_rows bigint, staged_rows bigint, staged_defaults bigint, stag
 
 
 class Batch(NamedTuple):
-    """One day's files: those now ``delivered``, those that ``earlier`` runs landed, and those that are ``new``."""
+    """One day's files: those now ``delivered``, and those of them that this run landed as ``new``."""
 
     day: date
     passed: bool
     delivered: list[BatchFile]
-    earlier: list[BatchFile]
     new: list[BatchFile]
 
     @property
@@ -51,27 +51,35 @@ def load_batches(
     min_rows: int = MIN_BATCH_ROWS,
     strict: bool = False,
     on_landed: Callable[[date], None] | None = None,
+    since: date | None = None,
 ) -> list[Batch]:
     """Land each batch of which the Parquet files at ``source`` now hold at least ``min_rows`` rows.
 
     A short batch writes nothing and does not hold up the others, unless ``strict`` makes it raise before
     any write. Rows that the table cannot take go to its quarantine.
 
-    Files are known by their rows, and each lands exactly once. One that was corrected is a new delivery, and its
-    earlier rows stay landed. One that was only renamed, reordered or compressed anew adds nothing. So the job can be
-    rerun after a stop at any point, and whenever files have come or changed.
+    Files are known by their rows, and each lands exactly once. One that was corrected is a new delivery, even if it
+    undoes an earlier correction, and its earlier rows stay landed. Files that were only renamed, reordered, compressed
+    anew, merged or split add nothing. So the job can be rerun after a stop at any point, and whenever files have come
+    or changed.
+
+    Batches before ``since`` are left as they are, and Parquet's statistics spare reading them. Use it where ``source``
+    keeps a long history.
     """
     delivery, batches = read_delivery(target.spark, source), []
+    if since:
+        delivery = delivery.where(F.col("batch_date") >= since)
     for day, files in groupby(batch_files(delivery), key=lambda file: file.day):
-        delivered, earlier = list(files), target.landed_files(day)
-        passed = sum(file.rows for file in delivered) >= min_rows
-        new = [file for file in delivered if passed and file not in earlier]
-        batches.append(Batch(day, passed, delivered, list(earlier), new))
-        _announce(batches[-1], min_rows)
+        delivered = list(files)
+        batches.append(Batch(day, sum(file.rows for file in delivered) >= min_rows, delivered, []))
+    short = [(batch.day, batch.rows) for batch in batches if not batch.passed]
+    for day, rows in short:
+        log.warning("Batch %s is held back: %d rows, below the minimum of %d", day, rows, min_rows)
     if strict:
-        refuse_short_batches([(batch.day, batch.rows) for batch in batches if not batch.passed], min_rows)
-    target.append_files(delivery, [file for batch in batches for file in batch.new], on_landed)
-    return batches
+        refuse_short_batches(short, min_rows)
+    gated = [file for batch in batches if batch.passed for file in batch.delivered]
+    new = set(target.append_files(delivery, gated, on_landed))
+    return [batch._replace(new=[file for file in batch.delivered if file in new]) for batch in batches]
 
 
 def ingest(
@@ -80,23 +88,24 @@ def ingest(
     min_rows: int = MIN_BATCH_ROWS,
     strict: bool = False,
     on_landed: Callable[[date], None] | None = None,
+    since: date | None = None,
 ) -> DataFrame:
     """``load_batches`` and refresh staging. Returns a lazy ``ingest_report`` on all runs so far."""
-    batches = load_batches(source, target, min_rows, strict, on_landed)
+    batches = load_batches(source, target, min_rows, strict, on_landed, since)
     landed = target.read_with_batches()
     _refresh_staging(landed)
-    outcomes = [batch.outcome(batch.earlier + batch.new) for batch in batches]
+    outcomes = [batch.outcome(target.landed_files(batch.day)) for batch in batches]
     return ingest_report(literal_table(target.spark, outcomes, _OUTCOME), landed)
 
 
 def audited_ingest(
-    source: str, target: LandingTable, min_rows: int = MIN_BATCH_ROWS, strict: bool = False
+    source: str, target: LandingTable, min_rows: int = MIN_BATCH_ROWS, strict: bool = False, since: date | None = None
 ) -> DataFrame:
     """Like ``ingest``, but report what this run alone loaded and rejected, to follow a correction of the feed.
 
     Each batch's row also has the size of the landing table, and the size and flag totals of staging, after the run.
     """
-    batches = load_batches(source, target, min_rows, strict)
+    batches = load_batches(source, target, min_rows, strict, since=since)
     landed = target.read()
     flags = [or_zero(F.sum(flag)) for flag in ("default_flag", "churn_flag")]
     totals = landed.count(), *_refresh_staging(landed).agg(F.count("*"), *flags).first()
@@ -136,11 +145,3 @@ def _refresh_staging(landed: DataFrame) -> DataFrame:
     transactions = stage(landed)
     publish_session_views(transactions, summarise_customers(transactions))
     return transactions
-
-
-def _announce(batch: Batch, min_rows: int) -> None:
-    if not batch.passed:
-        log.warning("Batch %s is held back: %d rows, below the minimum of %d", batch.day, batch.rows, min_rows)
-    elif batch.new:
-        corrected = {file.path for file in batch.new} & {file.path for file in batch.earlier}
-        log.info("Landing %d files of batch %s, of which %d are corrections", len(batch.new), batch.day, len(corrected))

@@ -32,13 +32,14 @@ def run_nightly(
     min_rows: int = MIN_BATCH_ROWS,
     as_of: date | None = None,
     built_at: datetime | None = None,
+    since: date | None = None,
 ) -> NightlyResult:
     """Gate and land the batches, refresh staging, rebuild the marts and write the quality report.
 
     Every step is safe to repeat, so a stopped run is resumed by starting it again. Failed quality rules
-    are reported and undo nothing.
+    are reported and undo nothing. Batches before ``since`` are not looked at.
     """
-    batches = ingest(source, landing, min_rows)
+    batches = ingest(source, landing, min_rows, since=since)
     models = publish(landing, warehouse, as_of, built_at, staged_copies=True)
     return NightlyResult(batches, models, run_suite(landing.read(), models, warehouse.root))
 

@@ -36,19 +36,19 @@ def reconcile(source: str, landing: LandingTable, path: str, min_rows: int = MIN
     delivered = materialize(_add_up(gated))
     expected = delivered.where("fate != 'held_back'")
 
-    days = [batch.day for batch in batches]
-    current = landing.came_from([file for batch in batches for file in batch.delivered])
-    stored = materialize(
-        _tally(landing.read_with_origins(days).where(current).withColumn("fate", F.lit("landed"))).unionByName(
-            _tally(landing.read_rejects(days).where(current).withColumn("fate", F.lit("rejected")))
-        )
+    days, files = [batch.day for batch in batches], [file for batch in batches for file in batch.delivered]
+    loaded, rejected = (
+        _tally(landing.traced(rows, delivery, files).where("current").withColumn("fate", F.lit(fate)))
+        for rows, fate in ((landing.read_with_origins(days), "landed"), (landing.read_rejects(days), "rejected"))
     )
+    stored = materialize(loaded.unionByName(rejected))
     if mismatches := set(expected.collect()) ^ set(stored.collect()):
         details = ", ".join(sorted({f"{row.fate} rows of {row.batch_date}" for row in mismatches}))
         raise ReconciliationError(f"Rows were lost or doubled: the {details} differ from the delivery")
 
     # What is not a copy of a staged row is superseded, so only the winning versions are ever ranked.
-    landed = landing.read_with_origins().withColumn("batch_date", F.when(current, F.col("batch_date")))
+    landed = landing.traced(landing.read_with_origins(), delivery, files)
+    landed = landed.withColumn("batch_date", F.when(F.col("current"), F.col("batch_date")))
     winners = materialize(_winning_rows(landed).where("batch_date is not null"))
     superseded = stored.where("fate = 'landed'").unionByName(winners.withColumns({m: -F.col(m) for m in _MEASURES}))
     fates = (

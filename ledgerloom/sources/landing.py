@@ -6,12 +6,11 @@ import json
 import logging
 import re
 import uuid
-from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
-from hashlib import sha256
+from itertools import groupby
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +22,7 @@ from ledgerloom.functions.dates import midnight
 from ledgerloom.session import scratch_folder, side_by_side
 from ledgerloom.sources import folders
 from ledgerloom.sources.digests import Digest, combined, content_digest
+from ledgerloom.sources.journal import BatchFile, Journal
 from ledgerloom.sources.schemas import INCOMING, LANDED, align_columns
 from ledgerloom.sources.tables import empty_table, measured_write, read_parquet, sql_name, store_partitions
 
@@ -54,24 +54,6 @@ class LandingError(ValueError):
     """The landing table is absent or is not the one described, or a delivery changed while it was loaded."""
 
 
-@dataclass(frozen=True)
-class BatchFile:
-    """The rows of one day in one delivered file, known by their content and not by the file's name, size or order.
-
-    ``copy`` numbers the files of a delivery that hold the very same rows, since each of them is to be landed.
-    """
-
-    day: date
-    digest: Digest
-    copy: int
-    faulty_rows: int = field(compare=False)
-    path: str = field(compare=False)
-
-    @property
-    def rows(self) -> int:
-        return self.digest[0]
-
-
 def read_delivery(spark: SparkSession, path: str) -> DataFrame:
     """Delivered batch files with their declared schema. Only optional columns may be absent."""
     return read_parquet(spark, path, INCOMING, required=("batch_date", *REQUIRED_COLUMNS))
@@ -81,12 +63,7 @@ def batch_files(delivery: DataFrame) -> list[BatchFile]:
     """What the files behind ``read_delivery`` now hold, by day."""
     groups = delivery.groupBy("batch_date", "_metadata.file_path")
     found = groups.agg(content_digest(INCOMING.names), F.count_if(is_faulty())).collect()
-    files, copies = [], Counter()
-    for day, path, sums, faulty_rows in sorted(found):
-        digest = tuple(sums)
-        copies[digest] += 1
-        files.append(BatchFile(day, digest, copies[digest], faulty_rows, path))
-    return files
+    return sorted(BatchFile(day, path, tuple(sums), faulty_rows) for day, path, sums, faulty_rows in found)
 
 
 def is_faulty() -> Column:
@@ -147,7 +124,7 @@ def append_to_database(
 class LandingTable:
     """Parquet files under ``path``, one folder per load, for one writer at a time.
 
-    A load counts only once it has a receipt, which lists its days and the content of the delivered files in it.
+    A load counts only once it has a receipt, which lists its days and, for delivered files, holds their ``Journal``.
     Readers therefore never see part of a load, nor whatever a stopped attempt left behind. ``history`` names rows that
     were landed before this table existed. The table remembers it; they are read where they lie and never changed.
     """
@@ -179,13 +156,14 @@ class LandingTable:
         """Whether the named load is completely landed."""
         return folders.exists(self.spark, self._receipt(_checked(load_id)))
 
-    def landed_files(self, day: date) -> dict[BatchFile, str]:
-        """The delivered files whose rows of that day are landed, each with its load."""
-        return {
-            BatchFile(day, tuple(file["digest"]), file["copy"], file["faulty_rows"], file["path"]): load_id
-            for load_id in self._loads(f"{day}_*")
-            for file in self._read_receipt(load_id)["files"]
-        }
+    def journal(self, day: date) -> Journal:
+        """What the table now knows of the files delivered for a day."""
+        loads = self._loads(f"{day}_*")
+        return self._journal(day, max(loads, key=lambda name: int(name.split("_")[1]))) if loads else Journal(day)
+
+    def landed_files(self, day: date) -> list[BatchFile]:
+        """The files whose rows of that day were landed, once for each time."""
+        return [file for load_id in self._loads(f"{day}_*") for file in self._journal(day, load_id).new]
 
     def read(self) -> DataFrame:
         """All landed rows."""
@@ -210,12 +188,28 @@ class LandingTable:
         """The rows that ``append_files`` has quarantined, of all batches or those of ``days``, with their origin."""
         return self._read_loads(self.quarantine_path, _REJECTED, days, daily_only=True)
 
-    def came_from(self, files: Collection[BatchFile]) -> Column:
-        """Whether a row's ``ORIGIN`` is one of these files, rather than an earlier version of it or any other file."""
-        wanted = set(files)
-        landed = [entry for day in {file.day for file in files} for entry in self.landed_files(day).items()]
-        origins = [f"{file.path} {load_id}" for file, load_id in landed if file in wanted]
-        return F.concat_ws(" ", *ORIGIN.names).isin(origins)
+    def traced(self, stored: DataFrame, delivery: DataFrame, files: Collection[BatchFile]) -> DataFrame:
+        """Landed or quarantined rows with, in place of their ``ORIGIN``, whether they are ``current``.
+
+        A row is so if it was stored for one of these ``batch_files`` of the delivery, rather than for an earlier version
+        of it or any other file. The origin tells, except after a repack of which only some files remain. Only the rows
+        of such a repack are compared with those of the files.
+        """
+        sources = [self.journal(day).sources(of_day) for day, of_day in _by_day(files).items()]
+        origin = F.concat_ws(" ", *ORIGIN.names)
+        marked = stored.withColumn("current", origin.isin([name for found in sources for name in found.whole]))
+        if not (sharing := [file for found in sources for file in found.sharing]):
+            return marked.drop(*ORIGIN.names)
+        shared = origin.isin([name for found in sources for name in found.shared])
+        pool = stored.where(shared).drop(*ORIGIN.names)
+        as_stored = rejected_rows if "faulty_columns" in pool.columns else accepted_rows
+        held = as_stored(_rows_of(delivery, sharing)).select(*pool.columns)
+        return (
+            marked.where(~shared)
+            .drop(*ORIGIN.names)
+            .unionByName(pool.intersectAll(held).withColumn("current", F.lit(True)))
+            .unionByName(pool.exceptAll(held).withColumn("current", F.lit(False)))
+        )
 
     def query(self) -> str:
         """``read`` as SQL that any session can run, and that gives the loads that are complete whenever it does."""
@@ -253,26 +247,28 @@ class LandingTable:
 
     def append_files(
         self, delivery: DataFrame, files: Sequence[BatchFile], on_landed: Callable[[date], None] | None = None
-    ) -> None:
-        """Land some ``batch_files`` of a delivery as one further load per day, and quarantine their rejects.
+    ) -> list[BatchFile]:
+        """Bring some days up to date with all their ``batch_files``, and return the files that had to be landed.
 
-        Both writes report what they stored. Unless that is just what ``files`` describes, a file was rewritten in the
-        meantime: this then raises, and lands nothing. ``on_landed`` is called with each day once it is visible.
+        Those become one further load per day, and their rejects are quarantined. Both writes report what they stored.
+        Unless that is just what ``files`` describes, a file was rewritten in the meantime: this then raises, and lands
+        nothing. ``on_landed`` is called with each day once its new rows are visible.
         """
         self.create()
-        if not files:
-            return
-        by_day = defaultdict(list)
-        for file in files:
-            by_day[file.day].append(file)
-        loads = {day: _daily_load_id(day, of_day) for day, of_day in by_day.items()}
+        journals = [self.journal(day).revised(of_day) for day, of_day in _by_day(files).items()]
+        revisions = [journal for journal in journals if journal]
+        if new := [file for journal in revisions for file in journal.new]:
+            self._store_files(delivery, new, {journal.day: journal.load_id for journal in revisions})
+        for journal in revisions:
+            self._commit(journal.load_id, [str(journal.day)], journal)
+            log.info("Revision %d of batch %s landed %d files", journal.revision, journal.day, len(journal.new))
+            if on_landed and journal.new:
+                on_landed(journal.day)
+        return new
+
+    def _store_files(self, delivery: DataFrame, files: Sequence[BatchFile], loads: Mapping[date, str]) -> None:
         load = F.create_map(*[F.lit(part) for entry in loads.items() for part in entry])[F.col("batch_date")]
-        path = F.col("_metadata.file_path")
-        rows = (
-            delivery.where(path.isin(sorted({file.path for file in files})))
-            .where(F.concat_ws(" ", "batch_date", path).isin([f"{file.day} {file.path}" for file in files]))
-            .withColumns({"delivered_file": path, "load": load})
-        )
+        rows = _rows_of(delivery, files).withColumns({"delivered_file": F.col("_metadata.file_path"), "load": load})
         loaded, rejected = side_by_side(
             self.spark,
             lambda: _store_loads(rows.where(~is_faulty()), partial(accepted_rows, carry=ORIGIN.names), self.path),
@@ -281,10 +277,6 @@ class LandingTable:
         if combined([loaded, rejected]) != combined(file.digest for file in files):
             raise LandingError("A delivered file changed while it was being loaded; nothing was landed")
         log.info("Stored %d rows in %s and %d in its quarantine", loaded[0], self.path, rejected[0])
-        for day, load_id in loads.items():
-            self._commit(load_id, [str(day)], by_day[day])
-            if on_landed:
-                on_landed(day)
 
     @property
     def _history_note(self) -> str:
@@ -314,6 +306,9 @@ class LandingTable:
     def _read_receipt(self, load_id: str) -> dict:
         return json.loads(folders.read_text(self.spark, self._receipt(load_id)))
 
+    def _journal(self, day: date, load_id: str) -> Journal:
+        return Journal.from_json(day, self._read_receipt(load_id)["journal"])
+
     def _loads(self, pattern: str = "*") -> list[str]:
         receipts = folders.matching(self.spark, self._receipt(pattern))
         return [path.rpartition("/")[2].removesuffix(".json") for path in receipts]
@@ -334,18 +329,23 @@ class LandingTable:
         rows = self.spark.read.schema(schema).option("basePath", root).parquet(*paths)
         return rows if days is None else rows.where(F.col("batch_date").isin(list(days)))
 
-    def _commit(self, load_id: str, days: Collection[str] = (), files: Sequence[BatchFile] = ()) -> None:
+    def _commit(self, load_id: str, days: Collection[str] = (), journal: Journal | None = None) -> None:
         # A load has no folder yet where none of its rows went.
-        for root in (self.path, self.quarantine_path) if files else (self.path,):
+        for root in (self.path, self.quarantine_path) if journal else (self.path,):
             folders.touch(self.spark, f"{root}/load={load_id}/_SUCCESS")
-        receipt = {"load": load_id, "days": sorted(days), "files": [vars(file) for file in files]}
+        receipt = {"load": load_id, "days": sorted(days), "journal": journal and journal._asdict()}
         folders.write_text(self.spark, self._receipt(load_id), json.dumps(receipt, default=str))
 
 
-def _daily_load_id(day: date, files: Sequence[BatchFile]) -> str:
-    """Named for its content, so that a retry meets the leftovers of a stopped attempt only if it replaces them all."""
-    content = json.dumps(sorted((file.digest, file.copy) for file in files))
-    return f"{day}_{sha256(content.encode()).hexdigest()[:16]}"
+def _by_day(files: Collection[BatchFile]) -> dict[date, list[BatchFile]]:
+    return {day: list(of_day) for day, of_day in groupby(sorted(files), key=lambda file: file.day)}
+
+
+def _rows_of(delivery: DataFrame, files: Collection[BatchFile]) -> DataFrame:
+    """The first filter keeps Spark from opening other files, and the second drops the other days of these."""
+    path = F.col("_metadata.file_path")
+    opened = delivery.where(path.isin(sorted({file.path for file in files})))
+    return opened.where(F.concat_ws(" ", "batch_date", path).isin([f"{file.day} {file.path}" for file in files]))
 
 
 def _store_loads(delivered: DataFrame, convert: Callable[[DataFrame], DataFrame], root: str) -> Digest:

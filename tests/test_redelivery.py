@@ -86,6 +86,42 @@ def test_a_moved_or_reordered_file_adds_nothing_but_a_second_copy_does(inbox, la
     assert [run(inbox, landing)[:5] for _ in range(2)] == [(52, True, 25, 1, 50), (52, True, 0, 0, 50)]
 
 
+def test_a_correction_that_is_undone_lands_again_exactly_once(inbox, landing):
+    for number, rows in enumerate([batch(), batch(**CORRECTED), batch(), batch(**CORRECTED)], 1):
+        deliver(inbox / "a.parquet", rows)
+        assert [len(load_batches(str(inbox), landing, 20)[0].new) for _ in range(2)] == [1, 0]
+        assert (landing.read().count(), landing.read_rejects().count()) == (25 * number, number)
+
+
+def test_repacked_files_add_nothing_and_are_still_reconciled_after_a_correction(inbox, landing, tmp_path):
+    def fates():
+        return {row.fate: row[2:4] for row in reconcile(str(inbox), landing, str(tmp_path / "out"), 20).collect()}
+
+    rows = batch(faulty=2)
+    deliver(inbox / "a.parquet", rows)
+    run(inbox, landing)
+    deliver(inbox / "a.parquet", rows[:5] + rows[-1:])
+    deliver(inbox / "b.parquet", rows[5:-1])
+    assert run(inbox, landing) == (27, True, 0, 0, 25, 25, 0)
+    assert fates() == {"staged": (25, 250), "rejected": (2, 20)}
+    assert landing.spark.sql(landing.query()).count() == 25
+
+    deliver(inbox / "a.parquet", batch(sound=2, faulty=0, **CORRECTED) + rows[2:5])
+    assert fates() == {"staged": (22, 399), "repeated": (3, 30), "rejected": (1, 10)}
+    assert (landing.read().count(), landing.read_rejects().count()) == (30, 2)
+
+
+def test_batches_before_a_given_day_are_not_read(inbox, landing):
+    deliver(inbox / "old.parquet", batch())
+    deliver(inbox / "new.parquet", batch(day=2))
+    # The old file's pages are corrupted on purpose; only its footer can still be read.
+    content = (inbox / "old.parquet").read_bytes()
+    footer = int.from_bytes(content[-8:-4], "little") + 8
+    (inbox / "old.parquet").write_bytes(content[:4] + b"\xff" * (len(content) - footer - 4) + content[-footer:])
+    (report,) = ingest(str(inbox), landing, 20, since=date(2024, 1, 2)).collect()
+    assert tuple(report) == (date(2024, 1, 2), 26, True, 25, 1, 25, 25)
+
+
 def test_a_correction_is_gated_on_what_the_files_now_hold(inbox, landing):
     deliver(inbox / "a.parquet", batch())
     run(inbox, landing)
