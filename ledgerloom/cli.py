@@ -103,6 +103,22 @@ def _changes(spark: SparkSession, args: Namespace) -> None:
     last_rebuild_changes(_warehouse(spark, args)).write.parquet(args.out)
 
 
+def _builds(spark: SparkSession, args: Namespace) -> None:
+    """List the committed builds with the tables that each replaced."""
+    for build, names in _warehouse(spark, args).history().items():
+        print(build, *names)
+
+
+def _restore(spark: SparkSession, args: Namespace) -> None:
+    """Publish the tables of an earlier build again, all at once."""
+    _warehouse(spark, args).restore(args.build)
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Point the catalog's table names at the committed builds, after a stop or in a new catalog."""
+    _warehouse(spark, args).repair()
+
+
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Check all quality rules on the landing table and the marts as they stand."""
     landing, warehouse = _landing(spark, args), _warehouse(spark, args)
@@ -231,6 +247,9 @@ def _parser() -> ArgumentParser:
     add(_publish, landing, warehouse, dated)
     add(_nightly, delivery, recent, landing, gate, warehouse, dated, strict)
     add(_changes, warehouse).add_argument("--out", required=True, help="a new folder for the result")
+    add(_builds, warehouse)
+    add(_restore, warehouse).add_argument("build", type=int, help="a number that the builds command lists")
+    add(_repair, warehouse)
     add(_check, landing, warehouse, strict)
     add(_reconcile, delivery, landing, gate).add_argument("--out", required=True, help="folder for the result")
     add(_analyse, landing).add_argument("--alpha", type=float, default=ALPHA, help="significance level")

@@ -20,14 +20,21 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file unless there is one, and tell whether this call did."""
+    file_system, location = _locate(spark, path)
+    return file_system.createNewFile(location)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears whole or not at all."""
+    """Create a small file that appears whole or not at all. One that exists is never replaced."""
     folder, _, name = path.rpartition("/")
     (file_system, location), (_, draft) = _locate(spark, path), _locate(spark, f"{folder}/.{name}.draft")
     with closing(file_system.create(draft)) as stream:
         stream.write(text.encode())
-    if not file_system.rename(draft, location):
-        raise OSError(f"Cannot create {path}")
+    # Unlike the others, the local file system would rename onto an existing file.
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise (FileExistsError if file_system.exists(location) else OSError)(f"Cannot create {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -49,6 +56,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
 
 
+def sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The number of bytes of each file that matches a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return {found.getPath().toString(): found.getLen() for found in file_system.globStatus(location) or ()}
+
+
 def subfolders_with(spark: SparkSession, path: str, marker: str) -> list[str]:
     """The sorted names of the folders directly under ``path`` that hold a file called ``marker``."""
     return [found.split("/")[-2] for found in matching(spark, f"{path}/*/{marker}")]

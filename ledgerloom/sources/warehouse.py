@@ -4,6 +4,9 @@ A build writes its tables into new folders, and counts from the moment that its
 names the current folder of every table. A catalog cannot change several names at once, so each name is a view. Before
 the commit it is *prepared*: it shows the new table if the record exists, and else the old one. Afterwards it is
 *settled* on the new table alone. Neither step changes the rows that it shows, so a job may stop anywhere.
+
+A scheduler may start a retry while the first attempt is still alive. So each build begins by giving all unfinished
+ones an empty record. Their own can then never appear, and the last committed build stays the last.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 import json
 import uuid
 import zlib
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -28,14 +31,15 @@ _RECORD = "commit.json"
 
 
 class WarehouseError(LookupError):
-    """A table or a build has not been published."""
+    """A table or a build has not been published, or cannot be any more."""
 
 
 class _Version(NamedTuple):
-    """One build of one table."""
+    """A table as one ``build`` stored it, and the build that ``published`` it, which is later if it was restored."""
 
     name: str
     build: int
+    published: int
     schema: StructType
 
 
@@ -43,7 +47,8 @@ class _Version(NamedTuple):
 class Warehouse:
     """Table files live under ``root``/marts. The catalog names them in ``database``, and has views in ``staging``.
 
-    There may be one writer at a time. ``on_step`` is told of each finished step of a publication.
+    Of publications that overlap, the one started last wins and the others raise. ``on_step`` is told of each finished
+    step of a publication.
     """
 
     spark: SparkSession
@@ -68,30 +73,33 @@ class Warehouse:
         Wherever this fails or stops, readers find all of them old or all of them new. Nothing is deleted; see
         ``superseded``.
         """
-        current, build = self._versions(), max(self._numbers(_STARTED), default=0) + 1
-        folders.touch(self.spark, f"{self._record_folder(build)}/{_STARTED}")
-        self._create_database(self.database, "marts")
 
-        def prepare(name: str) -> _Version:
+        def store(name: str, build: int) -> _Version:
             frame = builders[name]()
             frame.write.parquet(self._folder(name, build))
             self._report(f"stored {name}")
-            version = _Version(name, build, frame.schema.toNullable())
-            self._point(self.table_name(name), self._either(current.get(name), version))
-            self._report(f"prepared {name}")
-            return version
+            return _Version(name, build, build, frame.schema.toNullable())
 
-        def settle(version: _Version) -> DataFrame:
-            self._point(self.table_name(version.name), f"SELECT * FROM {self._catalog_name(version)}")
-            self._report(f"settled {version.name}")
-            return self.spark.table(self.table_name(version.name))
+        return self._publish(builders, store)
 
-        built = dict(zip(builders, side_by_side(self.spark, *[partial(prepare, name) for name in builders])))
-        self._report("ready")
-        record = [(name, number, schema.jsonValue()) for name, number, schema in (current | built).values()]
-        folders.write_text(self.spark, f"{self._record_folder(build)}/{_RECORD}", json.dumps(record))
-        self._report("committed")
-        return dict(zip(built, side_by_side(self.spark, *[partial(settle, version) for version in built.values()])))
+    def restore(self, build: int) -> dict[str, DataFrame]:
+        """Publish again, all at once and without copying a row, the tables that an earlier build published.
+
+        This is a new build, and can itself be undone. Other tables stay as they are.
+        """
+        versions = {name: version for name, version in self._versions(build).items() if version.published == build}
+        for name, version in versions.items():
+            if not folders.exists(self.spark, self._folder(name, version.build)):
+                raise WarehouseError(f"The files of {name} in build {build} are no longer in {self.root}")
+        return self._publish(versions, lambda name, number: versions[name]._replace(published=number))
+
+    def repair(self) -> dict[str, DataFrame]:
+        """Settle the name of every table on its committed build, after a stop or in a new catalog.
+
+        No rows are read or written. A publication that is still running loses, as it does to any later one.
+        """
+        build = self._begin()
+        return {name: self._settle(version, build) for name, version in self._versions().items()}
 
     def publish_query(self, name: str, query: str) -> DataFrame:
         """Create or replace a staging view, which every session of the catalog can read."""
@@ -109,11 +117,19 @@ class Warehouse:
 
     def builds(self) -> list[int]:
         """The numbers of the committed builds, oldest first. That of a stopped build is never used again."""
-        return self._numbers(_RECORD)
+        records = folders.sizes(self.spark, self._record("*"))
+        return sorted(int(path.split("/")[-2]) for path, size in records.items() if size)
+
+    def history(self) -> dict[int, list[str]]:
+        """For each of the ``builds``, the tables that it replaced."""
+        return {
+            build: sorted(name for name, version in self._read_record(build).items() if version.published == build)
+            for build in self.builds()
+        }
 
     def builds_of(self, name: str) -> list[int]:
         """Those ``builds`` that replaced a table."""
-        return [build for build in self.builds() if folders.exists(self.spark, self._folder(name, build))]
+        return [build for build, names in self.history().items() if name in names]
 
     def snapshot(self, build: int | None = None) -> dict[str, DataFrame]:
         """All tables as one build left them, by default the last. This needs no catalog, and never changes."""
@@ -125,24 +141,80 @@ class Warehouse:
             return self._files(version)
         raise WarehouseError(f"{name} has not been published in {self.root}")
 
-    def superseded(self, name: str) -> list[str]:
-        """The folders of a table's earlier builds, stopped ones included, for a retention job to remove."""
-        last = max(self.builds_of(name), default=0)
-        earlier = [self._folder(name, build) for build in self._numbers(_STARTED) if build < last]
-        return [folder for folder in earlier if folders.exists(self.spark, folder)]
+    def superseded(self, name: str, keep: int = 1) -> list[str]:
+        """The folders of a table's earlier builds, stopped ones included, for a retention job to remove.
+
+        Those behind its last ``keep`` publications are left out, so that these can still be restored.
+        """
+        if keep < 1:
+            raise ValueError("The current build must be kept")
+        publications = self.builds_of(name)[-keep:]
+        needed = {self._read_record(build)[name].build for build in publications}
+        earlier = [build for build in self._started() if build < max(publications, default=0) and build not in needed]
+        return [folder for build in earlier if folders.exists(self.spark, folder := self._folder(name, build))]
+
+    def _publish(self, names: Collection[str], make: Callable[[str, int], _Version]) -> dict[str, DataFrame]:
+        build = self._begin()
+        current = self._versions()
+
+        def prepare(name: str) -> _Version:
+            version = make(name, build)
+            query = self._either(current.get(name), version)
+            if self._overtaken(build):
+                raise self._lost(build)
+            self._point(self.table_name(name), query)
+            self._report(f"prepared {name}")
+            return version
+
+        built = dict(zip(names, side_by_side(self.spark, *[partial(prepare, name) for name in names])))
+        self._report("ready")
+        record = [version._replace(schema=version.schema.jsonValue()) for version in (current | built).values()]
+        try:
+            folders.write_text(self.spark, self._record(build), json.dumps(record))
+        except FileExistsError:
+            raise self._lost(build) from None
+        self._report("committed")
+        settling = [partial(self._settle, version, build) for version in built.values()]
+        return dict(zip(built, side_by_side(self.spark, *settling)))
+
+    def _begin(self) -> int:
+        """Take the next build's number, and make sure that no earlier build commits from now on."""
+        build = max(self._started(), default=0) + 1
+        while not folders.claim(self.spark, f"{self._record_folder(build)}/{_STARTED}"):
+            build += 1
+        for unfinished in range(max(self.builds(), default=0) + 1, build):
+            folders.claim(self.spark, self._record(unfinished))
+        self._create_database(self.database, "marts")
+        return build
+
+    def _settle(self, version: _Version, build: int) -> DataFrame:
+        """Once a later build has begun, the name is left to that one."""
+        table = self._registered(version)
+        if self._overtaken(build):
+            return self._files(version)
+        self._point(self.table_name(version.name), f"SELECT * FROM {table}")
+        self._report(f"settled {version.name}")
+        return self.spark.table(self.table_name(version.name))
+
+    def _overtaken(self, build: int) -> bool:
+        return folders.exists(self.spark, f"{self._record_folder(build + 1)}/{_STARTED}")
+
+    def _lost(self, build: int) -> WarehouseError:
+        return WarehouseError(f"Build {build} in {self.root} was overtaken by a later one, and published nothing")
 
     def _versions(self, build: int | None = None) -> dict[str, _Version]:
         committed = self.builds()
         if build not in (None, *committed):
             raise WarehouseError(f"Build {build} has not been published in {self.root}")
-        if not committed:
-            return {}
-        record = json.loads(folders.read_text(self.spark, f"{self._record_folder(build or committed[-1])}/{_RECORD}"))
-        return {name: _Version(name, number, StructType.fromJson(schema)) for name, number, schema in record}
+        return self._read_record(build or committed[-1]) if committed else {}
+
+    def _read_record(self, build: int) -> dict[str, _Version]:
+        record = json.loads(folders.read_text(self.spark, self._record(build)))
+        return {name: _Version(name, *numbers, StructType.fromJson(schema)) for name, *numbers, schema in record}
 
     def _either(self, old: _Version | None, new: _Version) -> str:
         """SQL for the rows of ``new`` once its build is committed, and for those of ``old`` until then."""
-        record = sql_name(folders.absolute(self.spark, self._record_folder(new.build)))
+        record = sql_name(folders.absolute(self.spark, self._record_folder(new.published)))
         committed = f"(SELECT count(*) > 0 FROM text.{record})"
         if old is None:
             return f"SELECT * FROM {self._registered(new)} WHERE assert_true({committed}, 'Not published yet') IS NULL"
@@ -177,12 +249,15 @@ class Warehouse:
     def _files(self, version: _Version) -> DataFrame:
         return self.spark.read.schema(version.schema).parquet(self._folder(version.name, version.build))
 
-    def _numbers(self, marker: str) -> list[int]:
-        return sorted(map(int, folders.subfolders_with(self.spark, f"{self.root}/builds", marker)))
+    def _started(self) -> list[int]:
+        return sorted(map(int, folders.subfolders_with(self.spark, f"{self.root}/builds", _STARTED)))
 
-    def _record_folder(self, build: int) -> str:
+    def _record_folder(self, build: int | str) -> str:
         return f"{self.root}/builds/{build}"
 
+    def _record(self, build: int | str) -> str:
+        return f"{self._record_folder(build)}/{_RECORD}"
+
     def _folder(self, name: str, build: int) -> str:
         return f"{self.root}/marts/{name}/build-{build}"
 

@@ -32,6 +32,13 @@ def test_from_sample_batches_to_a_test_report(spark, tmp_path, capsys):
     assert main(changes, spark) == 0
     assert {row.change_type for row in spark.read.parquet(changes[-1]).collect()} == {"updated"}
 
+    assert [main(["restore", build, "--warehouse", warehouse], spark) for build in ("9", "1")] == [1, 0]
+    assert main(["repair", "--warehouse", warehouse, "--database", "moved_marts"], spark) == 0
+    assert all("/build-1/" in path for path in spark.table("moved_marts.churn_rfm_mart").inputFiles())
+    capsys.readouterr()
+    assert main(["builds", "--warehouse", warehouse], spark) == 0
+    assert capsys.readouterr().out.endswith("3 churn_rfm_mart default_risk_mart ltv_history_mart\n")
+
     assert main(["stream", "landing", "--folder", source, "--root", str(tmp_path / "stream")], spark) == 0
     assert spark.read.parquet(str(tmp_path / "stream" / "landing")).count() == 4000
 

@@ -1,5 +1,6 @@
 """A build replaces all of its tables in one step, wherever it is stopped."""
 
+import shutil
 from dataclasses import replace
 from datetime import date
 
@@ -45,6 +46,10 @@ def assert_switched_at_once(warehouse, names, rebuild, monkeypatch):
     return new
 
 
+def publish_number(warehouse, number, names="ab"):
+    return warehouse.publish_tables(dict.fromkeys(names, lambda: warehouse.spark.range(number, number + 1)))
+
+
 def landing_of(spark, rows):
     landing = LandingTable.scratch(spark)
     landing.append(frame(spark, rows, LANDED))
@@ -98,6 +103,51 @@ def test_a_change_of_columns_leaves_no_table_missing_even_in_a_new_catalog(spark
     assert records(warehouse.publish_table("a", changed)) == records(warehouse.read("a")) == records(changed)
 
 
+@pytest.mark.parametrize("step", ["stored a", "prepared a", "ready", "committed", "settled a"])
+def test_an_attempt_that_outlives_its_retry_cannot_undo_it(spark, monkeypatch, step):
+    monkeypatch.setattr("ledgerloom.sources.warehouse.side_by_side", lambda _, *steps: [step() for step in steps])
+    warehouse = Warehouse.scratch(spark)
+    publish_number(warehouse, 1)
+    slow = replace(warehouse, on_step=lambda reached: reached == step and publish_number(warehouse, 3))
+    if committed := step in ("committed", "settled a"):
+        assert publish_number(slow, 2)["b"].collect() == [(2,)]
+    else:
+        with pytest.raises(WarehouseError, match="Build 2 .* overtaken"):
+            publish_number(slow, 2)
+    assert seen(warehouse, "ab", spark.newSession()) == {"a": [(3,)], "b": [(3,)]}
+    assert warehouse.builds() == ([1, 2, 3] if committed else [1, 3])
+
+
+def test_a_restore_switches_at_once_copies_nothing_and_spares_its_files_from_retention(spark, monkeypatch):
+    warehouse = Warehouse.scratch(spark)
+    for number, names in enumerate(["c", "ab", "ab", "c"], 1):
+        publish_number(warehouse, number, names)
+    monkeypatch.setattr("ledgerloom.sources.warehouse.side_by_side", lambda _, *steps: [step() for step in steps])
+    reader, states = spark.newSession(), []
+    replace(warehouse, on_step=lambda _: states.append(seen(warehouse, "abc", reader))).restore(2)
+    assert states == [{"a": [(n,)], "b": [(n,)], "c": [(4,)]} for n in (3, 3, 3, 2, 2, 2)]
+    assert warehouse.history() == {1: ["c"], 2: ["a", "b"], 3: ["a", "b"], 4: ["c"], 5: ["a", "b"]}
+
+    assert warehouse.superseded("a", keep=2) == []
+    (undone,) = warehouse.superseded("a")
+    assert undone.endswith("a/build-3")
+    shutil.rmtree(undone)
+    with pytest.raises(WarehouseError, match="no longer"):
+        warehouse.restore(3)
+    assert seen(warehouse, "abc", reader) == states[-1]
+
+
+@pytest.mark.parametrize(("step", "expected"), [("ready", [{"old": 1}]), ("committed", [{"new": 2}])])
+def test_a_repair_gives_names_their_own_columns_after_a_stop_and_in_a_new_catalog(spark, step, expected):
+    warehouse = Warehouse.scratch(spark)
+    warehouse.publish_table("a", spark.sql("select 1 as old"))
+    with pytest.raises(InterruptedError):
+        stopping(warehouse, step).publish_table("a", spark.sql("select 2 as new"))
+    for catalog in (warehouse, replace(warehouse, database=f"{warehouse.database}_later")):
+        catalog.repair()
+        assert records(spark.newSession().table(catalog.table_name("a"))) == expected
+
+
 def test_the_three_marts_switch_at_once(spark, monkeypatch):
     warehouse, landing = Warehouse.scratch(spark), landing_of(spark, [transaction()])
     publish(landing, warehouse, AS_OF)
