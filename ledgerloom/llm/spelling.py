@@ -60,7 +60,7 @@ def group_spellings(occurrences: DataFrame, min_length: int = 5, min_count: int
     )
     both_ways = "stack(2, word, n, near, near_n, near, near_n, word, n) AS (word, n, near, near_n)"
     alone = vocabulary.selectExpr("word", "n", "string(null) AS near", "0L AS near_n")
-    neighbours = reduce(DataFrame.union, [pairs.selectExpr(both_ways) for pairs in _near_pairs(vocabulary)], alone)
+    neighbours = alone.union(_near_pairs(vocabulary).selectExpr(both_ways))
     best = F.min(F.when(F.col("near_n") >= F.col("n") * ratio, F.struct(-F.col("near_n"), "near", "near_n")))
     findings = F.count("near").alias("n_near"), best["near"].alias("form"), best["near_n"].alias("form_n")
     forms = written(neighbours.groupBy("word", "n").agg(*findings), "forms")
@@ -80,16 +80,15 @@ def _roots_of_forms(forms: DataFrame) -> Lookup:
         links = onward.selectExpr("form", "coalesce(further, root) AS root")
 
 
-def _near_pairs(vocabulary: DataFrame) -> Iterator[DataFrame]:
-    """Each pair of near words once, in one table for each part of the filters."""
+def _near_pairs(vocabulary: DataFrame) -> DataFrame:
+    """Each pair of near words once. The vocabulary is joined once, however many parts the filters have."""
     # Words of k lengths take k * k / 2 letters, and Unicode bounds the alphabet, so both lists stay small.
     shards = Shards.for_words(dict(vocabulary.groupBy("length").count().collect()))
     letters = vocabulary.select(F.explode(F.array_distinct(F.split("word", "")))).distinct()
     alphabet = sorted(letter for (letter,) in letters.collect())
-    known = vocabulary.selectExpr("word AS near", "n AS near_n")
-    for part in shards.parts():
-        positives = _positives(vocabulary, shards, part, alphabet)
-        yield positives.join(known.hint("merge"), "near")
+    by_part = [_positives(vocabulary, shards, part, alphabet) for part in shards.parts()]
+    positives = reduce(DataFrame.union, by_part, vocabulary.selectExpr("word", "n", "word AS near").where("false"))
+    return positives.join(vocabulary.selectExpr("word AS near", "n AS near_n").hint("merge"), "near")
 
 
 def _positives(vocabulary: DataFrame, shards: Shards, part: range, alphabet: list[str]) -> DataFrame:
