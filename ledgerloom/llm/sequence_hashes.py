@@ -74,16 +74,26 @@ class Fingerprints:
         return F.expr(f"struct({length} AS length, {lanes})")
 
 
+def spelled_blocks(members: DataFrame, key: str, member: str, name: str) -> DataFrame:
+    """Each ``key``'s distinct integer members in ascending runs of bounded length, comma-joined as ``name``.
+
+    ``_first`` orders the runs. They are cut by rank and not by value, so hashed ids fill them as well as counted ones.
+    """
+    ranked = members.select(key, member).repartitionByRange(key, member).distinct().sortWithinPartitions(key, member)
+    block = F.shiftright(F.monotonically_increasing_id(), BLOCK_ELEMENTS.bit_length() - 1)
+    spelled = F.array_join(F.sort_array(F.collect_list(member)).cast("array<string>"), ",")
+    blocks = ranked.withColumn("_block", block).groupBy(key, "_block")
+    return blocks.agg(F.min(member).alias("_first"), spelled.alias(name)).drop("_block")
+
+
 def id_digests(members: DataFrame, key: str, member: str, name: str) -> DataFrame:
     """For each ``key``, as ``name``, the SHA-256 of its distinct integer members: ascending, decimal, comma-joined.
 
     Members are sorted and spelled out in blocks, all over the cluster. SHA-256 cannot be split, so the blocks of one
     key then stream through one hash, which holds only the block at hand.
     """
-    spelled = F.array_join(F.sort_array(F.collect_set(member)).cast("array<string>"), ",")
-    block = F.shiftright(member, BLOCK_ELEMENTS.bit_length() - 1).alias("_block")
-    blocks = members.groupBy(key, block).agg(spelled.alias(name))
-    in_order = blocks.repartition(key).sortWithinPartitions(key, "_block").select(key, name)
+    blocks = spelled_blocks(members, key, member, name)
+    in_order = blocks.repartition(key).sortWithinPartitions(key, "_first").select(key, name)
     schema = to_arrow_schema(in_order.schema)
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

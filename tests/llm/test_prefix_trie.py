@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import sequence_hashes
 from ledgerloom.llm.prefix_trie import NODE_COLUMNS, PrefixTrie, turn_reference
-from ledgerloom.llm.sequence_hashes import Fingerprints
+from ledgerloom.llm.sequence_hashes import Fingerprints, id_digests, spelled_blocks
 from tests.llm.corpora import bag, documents, with_clashing_columns, words
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -87,5 +87,16 @@ def test_colliding_fingerprints_are_noticed_and_told_apart(spark, caplog):
     assert "had one fingerprint" in caplog.text
 
 
+def test_a_crowd_of_hashed_ids_reaches_its_digest_in_few_blocks_of_bounded_size(spark, monkeypatch, many_ranges):
+    monkeypatch.setattr(sequence_hashes, "BLOCK_ELEMENTS", 64)
+    draw = random.Random(2)
+    ids = {"crowd": [draw.randrange(-(2**63), 2**63) for _ in range(6400)], "few": [10, -3, 9]}
+    members = documents(spark, [(key, one) for key, own in ids.items() for one in own * 3], "key string, id long")
+    sizes = [row.ids.count(",") + 1 for row in spelled_blocks(members, "key", "id", "ids").collect()]
+    assert max(sizes) == 64 and len(sizes) <= 110
+    expected = {key: sha256(",".join(map(str, sorted(own))).encode()).hexdigest() for key, own in ids.items()}
+    assert dict(id_digests(members, "key", "id", "digest").collect()) == expected
+
+
 def test_an_empty_table_has_no_nodes(spark):
     assert found_trie(spark, [], [(1, 0, 2)]) == Counter()
