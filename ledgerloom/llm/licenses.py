@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -63,7 +63,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
         return pa.StructArray.from_arrays([words.counts, pa.array(map(sorted, matches), _MATCHES)], ["words", "found"])
 
     verified = text_function(verify, f"words long, found {from_arrow_type(_MATCHES).simpleString()}")
-    scanned = spans.onto(keyed, ["key"], "key", "left").withColumn("scan", verified(rows.text, "spans"))
+    scanned = _with_spans(keyed, rows.text, spans, patterns).withColumn("scan", verified(rows.text, "spans"))
     return rows.restore(
         scanned,
         n_words=F.col("scan.words"),
@@ -145,6 +145,26 @@ def _voted_spans(texts: DataFrame, patterns: Sequence[_Pattern]) -> DataFrame:
     )
 
 
+def _with_spans(keyed: DataFrame, text: Column, spans: Lookup, patterns: Sequence[_Pattern]) -> DataFrame:
+    """Add each text's ``spans``. If that takes a shuffle, texts that cast no vote have none, and stay out of it."""
+    if spans.small:
+        return spans.onto(keyed, ["key"], "key", "left")
+    widths = {pattern.k for pattern in patterns}
+    known = {k: np.unique([gram for pattern in patterns if pattern.k == k for gram in pattern.grams]) for k in widths}
+
+    def casts_votes(texts: Texts) -> pa.Array:
+        words, votes = texts.terms(), np.zeros(len(texts), np.int64)
+        hashes = texts.hashes(words.starts, words.ends)
+        for k, template_grams in known.items():
+            grams, bounds = _grams(hashes, words, k)
+            votes += arrays.row_sums(arrays.is_among(grams, template_grams), bounds)
+        return pa.array(votes > 0)
+
+    voted = text_function(casts_votes, "boolean")(text)
+    voters = spans.onto(keyed.where(voted), ["key"], "key", "left")
+    return voters.unionByName(keyed.where(~voted), allowMissingColumns=True)
+
+
 def _template_grams(spark: SparkSession, patterns: Sequence[_Pattern]) -> DataFrame:
     rows = [
         (gram, place, number, len(pattern.words), pattern.edits, pattern.votes)

@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 
 from ledgerloom.llm import queries
+from ledgerloom.llm.corpus import Lookup
 from ledgerloom.llm.license_templates import NOTICES, Template
 from ledgerloom.llm.licenses import scan_licenses
 from tests.llm.corpora import CLASHING, bag, documents, odd_rows, prose, with_clashing_columns
@@ -107,6 +108,21 @@ def test_the_query_reports_every_place_of_the_main_families(spark, sample_rows,
         assert row.score == bool(row.labels)
 
 
+def test_only_texts_that_vote_are_shuffled_to_spans_too_many_to_broadcast(spark, monkeypatch, request):
+    named = [(-1, "the MIT License"), (-1, "the MIT License"), (None, "cc by"), (-2, "permission is hereby granted")]
+    docs = documents(spark, [*odd_rows(), *named, (-1, "the MIT campus"), (None, None)])
+
+    def scanned(*templates):
+        return Counter(map(repr, scan_licenses(docs, *templates).collect()))
+
+    broadcast, joined, onto = scanned(), [], Lookup.onto
+    request.getfixturevalue("no_broadcasts")
+    monkeypatch.setattr(Lookup, "onto", lambda spans, texts, *how: joined.append(texts) or onto(spans, texts, *how))
+    assert scanned() == broadcast
+    assert Counter(row[:2] for row in joined[0].collect()) == Counter(named)
+    assert scanned([]).total() == broadcast.total()
+
+
 def test_other_columns_survive_and_empty_tables_and_lists_are_scanned(spark):
     table = with_clashing_columns(documents(spark, [(1, "MIT License")])).selectExpr("*", "7 AS key", "8 AS spans")
     scanned = scan_licenses(table)
