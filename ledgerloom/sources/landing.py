@@ -191,9 +191,9 @@ class LandingTable:
     def traced(self, stored: DataFrame, delivery: DataFrame, files: Collection[BatchFile]) -> DataFrame:
         """Landed or quarantined rows with, in place of their ``ORIGIN``, whether they are ``current``.
 
-        A row is so if it was stored for one of these ``batch_files`` of the delivery, rather than for an earlier version
-        of it or any other file. The origin tells, except after a repack of which only some files remain. Only the rows
-        of such a repack are compared with those of the files.
+        A row is so if it was stored for one of these ``batch_files`` of the delivery, and not for an earlier version
+        or another file. The origin tells, except after a repack of which only some files remain. Only the rows of such
+        a repack are compared with those of the files.
         """
         sources = [self.journal(day).sources(of_day) for day, of_day in _by_day(files).items()]
         origin = F.concat_ws(" ", *ORIGIN.names)
