@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from contextlib import closing
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager, suppress
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Parquet readers pass over a folder whose name starts with an underscore.
+DRAFTS = "_drafts"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
@@ -29,11 +35,12 @@ def claim(spark: SparkSession, path: str) -> bool:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. One that exists is never replaced."""
     folder, _, name = path.rpartition("/")
-    (file_system, location), (_, draft) = _locate(spark, path), _locate(spark, f"{folder}/.{name}.draft")
+    (file_system, location), (_, draft) = _locate(spark, path), _locate(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
     with closing(file_system.create(draft)) as stream:
         stream.write(text.encode())
     # Unlike the others, the local file system would rename onto an existing file.
     if file_system.exists(location) or not file_system.rename(draft, location):
+        file_system.delete(draft, False)
         raise (FileExistsError if file_system.exists(location) else OSError)(f"Cannot create {path}")
 
 
@@ -69,9 +76,7 @@ def subfolders_with(spark: SparkSession, path: str, marker: str) -> list[str]:
 
 def create_temporary(spark: SparkSession, path: str) -> None:
     """Create a folder that goes away when the application ends. An existing path is refused."""
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location) or not file_system.mkdirs(location):
-        raise OSError(f"Cannot create a new folder at {path}")
+    file_system, location = _create(spark, path)
     file_system.deleteOnExit(location)
 
 
@@ -82,6 +87,40 @@ def remove_temporary(spark: SparkSession, path: str) -> None:
         file_system.delete(location, True)
 
 
+@contextmanager
+def drafts(spark: SparkSession, roots: Sequence[str]) -> Iterator[str]:
+    """Make a new hidden folder in each of ``roots``, and give their common path from there.
+
+    They are removed when the work is done, and kept after a failure, since a later run may need what they hold.
+    """
+    name = f"{DRAFTS}/{uuid.uuid4().hex}"
+    made = [_create(spark, f"{root}/{name}") for root in roots]
+    yield name
+    for file_system, location in made:
+        file_system.delete(location, True)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder of files. It is safe to repeat, to run twice at once, and to resume where a move is not atomic."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    moves = [(old, new)]
+    if file_system.exists(new):
+        left = [path.rpartition("/")[2] for path in matching(spark, f"{source}/*")]
+        moves = [(old.suffix(f"/{name}"), new.suffix(f"/{name}")) for name in left]
+    for origin, destination in moves:
+        with suppress(Py4JJavaError):
+            file_system.rename(origin, destination)
+        if file_system.exists(origin) or not file_system.exists(destination):
+            raise OSError(f"Cannot move {origin} to {destination}")
+
+
+def _create(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) or not file_system.mkdirs(location):
+        raise OSError(f"Cannot create a new folder at {path}")
+    return file_system, location
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -6,11 +6,9 @@ Each change to a day's files makes a new revision of its journal, which is store
 
 from __future__ import annotations
 
-import json
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Sequence
 from datetime import date
-from hashlib import sha256
 from typing import NamedTuple
 
 from ledgerloom.sources.digests import Digest, combined
@@ -63,9 +61,8 @@ class Journal(NamedTuple):
 
     @property
     def load_id(self) -> str:
-        """Named for its content, so that a retry meets the leftovers of a stopped attempt only if it replaces all."""
-        content = json.dumps(sorted(file.digest for file in self.new))
-        return f"{self.day}_{self.revision}_{sha256(content.encode()).hexdigest()[:16]}"
+        """The same for all writers that revise one journal, so that only one of them can succeed."""
+        return f"{self.day}_{self.revision}"
 
     def revised(self, delivered: Sequence[BatchFile]) -> Journal | None:
         """The revision that accounts for all files that the day now has, or None if this one does.

@@ -7,6 +7,7 @@ import logging
 import re
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
@@ -122,11 +123,15 @@ def append_to_database(
 
 @dataclass(frozen=True)
 class LandingTable:
-    """Parquet files under ``path``, one folder per load, for one writer at a time.
+    """Parquet files under ``path``, one folder per load.
 
     A load counts only once it has a receipt, which lists its days and, for delivered files, holds their ``Journal``.
     Readers therefore never see part of a load, nor whatever a stopped attempt left behind. ``history`` names rows that
     were landed before this table existed. The table remembers it; they are read where they lie and never changed.
+
+    Writers may overlap, as a retry does with an attempt that is still alive. Each writes a hidden draft and then tries
+    to claim the load. The first claim decides; that draft is moved into place and gets the receipt, by its own writer
+    or by any that lost to it. So no writer waits for another, and nothing landed is ever written over.
     """
 
     spark: SparkSession
@@ -146,10 +151,12 @@ class LandingTable:
     def create(self) -> LandingTable:
         """Create the table if it is absent, as an empty load that shows any Parquet reader its types."""
         if self._history() and not folders.exists(self.spark, self._history_note):
-            folders.write_text(self.spark, self._history_note, self._history())
+            with suppress(FileExistsError):
+                folders.write_text(self.spark, self._history_note, self._history())
         if not self.has_load(_EMPTY_LOAD):
-            empty_table(self.spark, _STORED).write.mode("overwrite").parquet(self._folder(_EMPTY_LOAD))
-            self._commit(_EMPTY_LOAD)
+            with folders.drafts(self.spark, [self.path]) as draft:
+                empty_table(self.spark, _STORED).write.parquet(f"{self.path}/{draft}/load={_EMPTY_LOAD}")
+                self._commit(_EMPTY_LOAD, draft)
         return self
 
     def has_load(self, load_id: str) -> bool:
@@ -165,6 +172,15 @@ class LandingTable:
         """The files whose rows of that day were landed, once for each time."""
         return [file for load_id in self._loads(f"{day}_*") for file in self._journal(day, load_id).new]
 
+    def superseded(self) -> list[str]:
+        """The drafts that stopped attempts left, also in the quarantine, for a retention job to remove.
+
+        A draft is listed only once its load is landed, so none that could still be needed is among them.
+        """
+        patterns = [f"{root}/{folders.DRAFTS}/*/load=*" for root in self._roots(daily=True)]
+        drafts = [draft for pattern in patterns for draft in folders.matching(self.spark, pattern)]
+        return [draft for draft in drafts if self.has_load(draft.rpartition("=")[2])]
+
     def read(self) -> DataFrame:
         """All landed rows."""
         return self.read_with_batches().drop("batch_date")
@@ -236,14 +252,15 @@ class LandingTable:
         self.create()
         if self.has_load(load_id):
             return 0
-        written = measured_write(
-            rows,
-            lambda frame: frame.write.parquet(self._folder(load_id), mode="overwrite"),
-            days=F.collect_set(F.col("batch_date").cast("string")),
-        )
-        self._commit(load_id, written["days"])
-        log.info("Appended %d rows to %s as load %s", written["rows"], self.path, load_id)
-        return written["rows"]
+        with folders.drafts(self.spark, [self.path]) as draft:
+            written = measured_write(
+                rows,
+                lambda frame: frame.write.parquet(f"{self.path}/{draft}/load={load_id}"),
+                days=F.collect_set(F.col("batch_date").cast("string")),
+            )
+            loaded = written["rows"] if self._commit(load_id, draft, written["days"]) else 0
+        log.info("Appended %d rows to %s as load %s", loaded, self.path, load_id)
+        return loaded
 
     def append_files(
         self, delivery: DataFrame, files: Sequence[BatchFile], on_landed: Callable[[date], None] | None = None
@@ -252,30 +269,48 @@ class LandingTable:
 
         Those become one further load per day, and their rejects are quarantined. Both writes report what they stored.
         Unless that is just what ``files`` describes, a file was rewritten in the meantime: this then raises, and lands
-        nothing. ``on_landed`` is called with each day once its new rows are visible.
+        nothing more. ``on_landed`` is called with each day once its new rows are visible.
+
+        A day that another writer revised first is compared anew with that revision, and only what it lacks is landed.
         """
         self.create()
-        journals = [self.journal(day).revised(of_day) for day, of_day in _by_day(files).items()]
-        revisions = [journal for journal in journals if journal]
-        if new := [file for journal in revisions for file in journal.new]:
-            self._store_files(delivery, new, {journal.day: journal.load_id for journal in revisions})
-        for journal in revisions:
-            self._commit(journal.load_id, [str(journal.day)], journal)
-            log.info("Revision %d of batch %s landed %d files", journal.revision, journal.day, len(journal.new))
-            if on_landed and journal.new:
-                on_landed(journal.day)
-        return new
-
-    def _store_files(self, delivery: DataFrame, files: Sequence[BatchFile], loads: Mapping[date, str]) -> None:
+        pending, landed = _by_day(files), []
+        while revisions := [found for day, of_day in pending.items() if (found := self.journal(day).revised(of_day))]:
+            beaten = self._land(delivery, revisions, on_landed)
+            landed += [file for journal in revisions if journal.day not in beaten for file in journal.new]
+            pending = {day: pending[day] for day in beaten}
+        return landed
+
+    def _land(
+        self, delivery: DataFrame, revisions: Sequence[Journal], on_landed: Callable[[date], None] | None
+    ) -> list[date]:
+        """One attempt at some revisions. Returns the days on which another writer came first."""
+        beaten = []
+        with folders.drafts(self.spark, self._roots(daily=True)) as draft:
+            if new := [file for journal in revisions for file in journal.new]:
+                self._store_files(delivery, new, {journal.day: journal.load_id for journal in revisions}, draft)
+            for journal in revisions:
+                if not self._commit(journal.load_id, draft, [str(journal.day)], journal):
+                    beaten.append(journal.day)
+                    continue
+                log.info("Revision %d of batch %s landed %d files", journal.revision, journal.day, len(journal.new))
+                if on_landed and journal.new:
+                    on_landed(journal.day)
+        return beaten
+
+    def _store_files(
+        self, delivery: DataFrame, files: Sequence[BatchFile], loads: Mapping[date, str], draft: str
+    ) -> None:
         load = F.create_map(*[F.lit(part) for entry in loads.items() for part in entry])[F.col("batch_date")]
         rows = _rows_of(delivery, files).withColumns({"delivered_file": F.col("_metadata.file_path"), "load": load})
+        sound, faulty = (f"{root}/{draft}" for root in self._roots(daily=True))
         loaded, rejected = side_by_side(
             self.spark,
-            lambda: _store_loads(rows.where(~is_faulty()), partial(accepted_rows, carry=ORIGIN.names), self.path),
-            lambda: _store_loads(rows.where(is_faulty()), rejected_rows, self.quarantine_path),
+            lambda: _store_loads(rows.where(~is_faulty()), partial(accepted_rows, carry=ORIGIN.names), sound),
+            lambda: _store_loads(rows.where(is_faulty()), rejected_rows, faulty),
         )
         if combined([loaded, rejected]) != combined(file.digest for file in files):
-            raise LandingError("A delivered file changed while it was being loaded; nothing was landed")
+            raise LandingError("A delivered file changed while it was being loaded; its rows were not landed")
         log.info("Stored %d rows in %s and %d in its quarantine", loaded[0], self.path, rejected[0])
 
     @property
@@ -297,8 +332,9 @@ class LandingTable:
         if not self.has_load(_EMPTY_LOAD):
             raise LandingError(f"There is no landing table at {self.path}")
 
-    def _folder(self, load_id: str) -> str:
-        return f"{self.path}/load={_checked(load_id)}"
+    def _roots(self, daily: bool) -> list[str]:
+        """Where a load has folders. Only delivered files leave their rejects in the quarantine."""
+        return [self.path, self.quarantine_path] if daily else [self.path]
 
     def _receipt(self, load_id: str) -> str:
         return f"{self.path}/_receipts/{load_id}.json"
@@ -329,12 +365,26 @@ class LandingTable:
         rows = self.spark.read.schema(schema).option("basePath", root).parquet(*paths)
         return rows if days is None else rows.where(F.col("batch_date").isin(list(days)))
 
-    def _commit(self, load_id: str, days: Collection[str] = (), journal: Journal | None = None) -> None:
+    def _commit(self, load_id: str, draft: str, days: Collection[str] = (), journal: Journal | None = None) -> bool:
+        """Land a load, and tell whether this draft became it. One that was claimed earlier does so in its place."""
         # A load has no folder yet where none of its rows went.
-        for root in (self.path, self.quarantine_path) if journal else (self.path,):
-            folders.touch(self.spark, f"{root}/load={load_id}/_SUCCESS")
-        receipt = {"load": load_id, "days": sorted(days), "journal": journal and journal._asdict()}
-        folders.write_text(self.spark, self._receipt(load_id), json.dumps(receipt, default=str))
+        for root in self._roots(daily=bool(journal)):
+            folders.touch(self.spark, f"{root}/{draft}/load={load_id}/_SUCCESS")
+        own = {"load": load_id, "draft": draft, "days": sorted(days), "journal": journal and journal._asdict()}
+        claim = f"{self.path}/_claims/{load_id}.json"
+        with suppress(FileExistsError):
+            folders.write_text(self.spark, claim, json.dumps(own, default=str))
+        first = json.loads(folders.read_text(self.spark, claim))
+        self._finish(first)
+        if first["draft"] != draft:
+            log.warning("Another attempt claimed load %s of %s first", load_id, self.path)
+        return first["draft"] == draft
+
+    def _finish(self, claim: dict) -> None:
+        for root in self._roots(daily=bool(claim["journal"])):
+            folders.move(self.spark, f"{root}/{claim['draft']}/load={claim['load']}", f"{root}/load={claim['load']}")
+        with suppress(FileExistsError):
+            folders.write_text(self.spark, self._receipt(claim["load"]), json.dumps(claim))
 
 
 def _by_day(files: Collection[BatchFile]) -> dict[date, list[BatchFile]]:
@@ -352,8 +402,7 @@ def _store_loads(delivered: DataFrame, convert: Callable[[DataFrame], DataFrame]
     """Write converted rows into the folders of their loads. Returns the digest that they had as delivered."""
 
     def write(rows: DataFrame) -> None:
-        writer = convert(rows).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(root, mode="overwrite", partitionBy="load")
+        convert(rows).write.parquet(root, mode="append", partitionBy="load")
 
     return tuple(measured_write(delivered, write, digest=content_digest(INCOMING.names))["digest"])
 

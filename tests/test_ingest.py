@@ -119,7 +119,7 @@ def test_a_stopped_ingest_is_finished_by_a_retry(spark, source, landing, tmp_pat
     with pytest.raises(InterruptedError):
         ingest(source, landing, 4, on_landed=stop)
     # A write can also stop with a stray file in place.
-    leftover = next(Path(landing.path).glob("load=2024-01-04_*/*.parquet"))
+    leftover = next(Path(landing.path).rglob("load=2024-01-04_*/*.parquet"))
     shutil.copy(leftover, leftover.with_name("part-stray.parquet"))
     assert landed_ids(landing) == [name for name in ALL_IDS if int(name[1]) <= last_day]
 

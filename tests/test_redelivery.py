@@ -1,6 +1,8 @@
 """Delivered files are known by their rows, loads by their days, and counts by the writes themselves."""
 
 from datetime import date, datetime
+from pathlib import Path
+from threading import Barrier, Lock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,6 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgerloom.plans.ingest import audited_ingest, ingest, load_batches
 from ledgerloom.plans.reconciliation import reconcile
+from ledgerloom.session import side_by_side
+from ledgerloom.sources import folders
 from ledgerloom.sources.digests import combined, content_digest
 from ledgerloom.sources.landing import (
     LandingError,
@@ -53,6 +57,23 @@ def run(inbox, landing):
     return report[1:8]
 
 
+def plainly_read(landing):
+    """The rows that a reader who knows nothing of receipts finds in the table and in its quarantine."""
+    return [landing.spark.read.parquet(root).count() for root in (landing.path, landing.quarantine_path)]
+
+
+def before_next(monkeypatch, step, rival):
+    """Let another writer do all of its work just before the next time that a landing table takes ``step``."""
+    original = getattr(LandingTable, step)
+
+    def overtaken(*arguments):
+        monkeypatch.setattr(LandingTable, step, original)
+        rival()
+        return original(*arguments)
+
+    monkeypatch.setattr(LandingTable, step, overtaken)
+
+
 def test_a_digest_ignores_order_and_nothing_else(spark):
     def digest(*rows):
         table = frame(spark, [dict(zip("abc", row)) for row in rows], "a long, b long, c string")
@@ -160,6 +181,113 @@ def test_a_file_rewritten_between_gate_and_write_lands_nothing(spark, inbox, lan
     assert run(inbox, landing) == (26, True, 25, 1, 25, 25, 25)
 
 
+@pytest.mark.parametrize("step", ["_store_files", "_commit"])
+def test_an_attempt_that_its_retry_overtakes_lands_nothing_and_harms_no_reader(inbox, landing, monkeypatch, step):
+    def retry():
+        load_batches(str(inbox), landing, 20)
+        opened.append(landing.read())
+
+    deliver(inbox / "a.parquet", batch())
+    opened = [landing.create().read()]
+    before_next(monkeypatch, step, retry)
+    assert run(inbox, landing) == (26, True, 0, 0, 25, 25, 0)
+    assert [rows.count() for rows in opened] == [0, 25]
+    assert (landing.spark.sql(landing.query()).count(), landing.read_rejects().count()) == (25, 1)
+    assert plainly_read(landing) == [25, 1]
+    assert list(Path(landing.path, folders.DRAFTS).iterdir()) == []
+
+
+@pytest.mark.parametrize("moves", [0, 1, 2])
+def test_a_load_that_stopped_after_its_claim_is_finished_by_the_next_writer(inbox, landing, monkeypatch, moves):
+    def stop(table, claim):
+        for root in (table.path, table.quarantine_path)[:moves]:
+            folders.move(table.spark, f"{root}/{claim['draft']}/load={claim['load']}", f"{root}/load={claim['load']}")
+        raise InterruptedError
+
+    deliver(inbox / "a.parquet", batch())
+    landing.create()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(LandingTable, "_finish", stop)
+        load_batches(str(inbox), landing, 20)
+    assert (landing.read().count(), landing.spark.sql(landing.query()).count(), landing.superseded()) == (0, 0, [])
+    (so_far,) = ingest(str(inbox), landing, 20).collect()
+    assert (so_far[1:], plainly_read(landing)) == ((26, True, 25, 1, 25, 25), [25, 1])
+
+
+def test_a_move_that_broke_off_is_resumed_and_one_without_a_source_fails(spark, tmp_path):
+    for path in ("old/a", "new/b"):
+        folders.touch(spark, str(tmp_path / path))
+    for _ in range(2):
+        folders.move(spark, str(tmp_path / "old"), str(tmp_path / "new"))
+    assert sorted(str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/?")) == ["new/a", "new/b"]
+    with pytest.raises(OSError, match="Cannot move"):
+        folders.move(spark, str(tmp_path / "absent"), str(tmp_path / "other"))
+
+
+def test_the_drafts_of_a_stopped_attempt_are_superseded_once_a_retry_has_landed_their_loads(inbox, landing):
+    def stop(day):
+        raise InterruptedError
+
+    deliver(inbox / "a.parquet", batch() + batch(day=2))
+    with pytest.raises(InterruptedError):
+        load_batches(str(inbox), landing, 20, on_landed=stop)
+    assert (landing.superseded(), plainly_read(landing)) == ([], [25, 1])
+    load_batches(str(inbox), landing, 20)
+    assert [Path(draft).name for draft in landing.superseded()] == ["load=2024-01-02_1"] * 2
+    assert plainly_read(landing) == [50, 2]
+
+
+def test_a_beaten_writer_lands_just_the_files_that_the_winner_did_not_see(inbox, landing, tmp_path, monkeypatch):
+    deliver(inbox / "a.parquet", batch())
+    deliver(inbox / "b.parquet", [delivered("late")] + batch(day=2))
+    landing.create()
+    before_next(monkeypatch, "_commit", lambda: load_batches(str(inbox / "a.parquet"), landing, 20))
+    assert [[file.rows for file in day.new] for day in load_batches(str(inbox), landing, 20)] == [[1], [26]]
+    fates = reconcile(str(inbox), landing, str(tmp_path / "out"), 20).collect()
+    assert sorted(row[1:3] for row in fates) == [("rejected", 1), ("rejected", 1), ("staged", 25), ("staged", 26)]
+    assert landing.read().count() == 51
+
+
+def test_a_slow_attempt_cannot_land_a_draft_over_its_correction(inbox, landing, monkeypatch):
+    def correct():
+        deliver(inbox / "a.parquet", batch(**CORRECTED))
+        load_batches(str(inbox), landing, 20)
+
+    deliver(inbox / "a.parquet", batch())
+    landing.create()
+    before_next(monkeypatch, "_commit", correct)
+    with pytest.raises(LandingError, match="changed while"):
+        load_batches(str(inbox), landing, 20)
+    assert run(inbox, landing) == (26, True, 0, 0, 25, 25, 25)
+
+
+def test_writers_that_create_and_fill_a_table_at_once_land_each_file_once(spark, inbox, landing, monkeypatch):
+    store, commit, together, in_turn = LandingTable._store_files, LandingTable._commit, Barrier(3), Lock()
+
+    def store_together(*arguments):
+        together.wait(120)
+        store(*arguments)
+
+    def commit_atomically(*arguments):
+        # The lock stands in for a file system that refuses to rename onto an existing file.
+        with in_turn:
+            return commit(*arguments)
+
+    deliver(inbox / "a.parquet", batch() + batch(day=2))
+    monkeypatch.setattr(LandingTable, "_store_files", store_together)
+    monkeypatch.setattr(LandingTable, "_commit", commit_atomically)
+    runs = side_by_side(spark, *[lambda: load_batches(str(inbox), landing, 20)] * 3)
+    assert sorted(file.day.day for days in runs for day in days for file in day.new) == [1, 2]
+    assert (landing.read().count(), landing.read_rejects().count()) == (50, 2)
+
+
+def test_of_two_appends_under_one_id_only_the_first_to_finish_counts(spark, landing, monkeypatch):
+    landing.create()
+    before_next(monkeypatch, "_commit", lambda: landing.append(frame(spark, batch(3), INCOMING), "night_1"))
+    assert landing.append(frame(spark, batch(5), INCOMING), "night_1") == 0
+    assert (landing.read().count(), spark.read.parquet(landing.path).count(), landing.superseded()) == (3, 3, [])
+
+
 def test_a_reconciliation_accounts_for_the_corrected_rows_alone(inbox, landing, tmp_path):
     def fates():
         return {row.fate: row[2:4] for row in reconcile(str(inbox), landing, str(tmp_path / "out"), 20).collect()}
