@@ -27,6 +27,7 @@ from ledgerloom.marts.staging import stage
 from ledgerloom.plans.ingest import audited_ingest, ingest
 from ledgerloom.plans.nightly import portfolio_summary, run_nightly
 from ledgerloom.plans.reconciliation import ReconciliationError, reconcile
+from ledgerloom.quality.builds import Limits, MartAudit
 from ledgerloom.quality.gate import ShortBatchError
 from ledgerloom.quality.rules import QualityError, verdict
 from ledgerloom.quality.suite import run_suite
@@ -86,13 +87,13 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the staging views and rebuild the three marts from the landing table."""
-    publish(_landing(spark, args), _warehouse(spark, args), args.as_of)
+    publish(_landing(spark, args), _warehouse(spark, args), args.as_of, audit=_mart_audit(args))
 
 
 def _nightly(spark: SparkSession, args: Namespace) -> None:
     """Ingest, rebuild the marts and check all quality rules."""
-    landing, warehouse = _landing(spark, args), _warehouse(spark, args)
-    result = run_nightly(args.source, landing, warehouse, args.min_rows, args.as_of, since=args.since)
+    landing, warehouse, audit = _landing(spark, args), _warehouse(spark, args), _mart_audit(args)
+    result = run_nightly(args.source, landing, warehouse, args.min_rows, args.as_of, since=args.since, audit=audit)
     portfolio_summary(result.models).show(ROWS_SHOWN)
     if args.strict:
         verdict(result.quality.rules, strict=True)
@@ -191,6 +192,11 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.database, args.staging)
 
 
+def _mart_audit(args: Namespace) -> MartAudit | None:
+    limits = Limits(lost=args.max_lost, relabelled=args.max_relabelled)
+    return MartAudit(f"{args.warehouse}/audits", limits) if args.guard else None
+
+
 def _series(spark: SparkSession, args: Namespace) -> SeriesSet:
     return SeriesSet.from_readings(spark.read.parquet(args.readings), args.keys, args.time, args.value)
 
@@ -207,7 +213,7 @@ def _estimates(stream: DataFrame, args: Namespace) -> DataFrame:
 
 def _parser() -> ArgumentParser:
     landing, gate, delivery, dated, warehouse, strict = (ArgumentParser(add_help=False) for _ in range(6))
-    recent, series, ahead, blend = (ArgumentParser(add_help=False) for _ in range(4))
+    recent, guard, series, ahead, blend = (ArgumentParser(add_help=False) for _ in range(5))
     landing.add_argument("--landing", required=True, help="folder of the landing table")
     landing.add_argument("--history", help="Parquet rows landed before that table existed")
     gate.add_argument("--min-rows", type=int, default=MIN_BATCH_ROWS, help="smallest batch that passes")
@@ -218,6 +224,9 @@ def _parser() -> ArgumentParser:
     warehouse.add_argument("--database", default=Warehouse.database, help="catalog database of the marts")
     warehouse.add_argument("--staging", default=Warehouse.staging, help="catalog database of the staging views")
     strict.add_argument("--strict", action="store_true", help="fail instead of warning")
+    guard.add_argument("--guard", action="store_true", help="audit the new marts, and keep the last ones if they fail")
+    guard.add_argument("--max-lost", type=float, default=Limits().lost, help="share of customers that --guard lets go")
+    guard.add_argument("--max-relabelled", type=float, default=Limits().relabelled, help="share that may change label")
     series.add_argument("--readings", required=True, help="Parquet files of the series")
     series.add_argument("--out", required=True, help="a new folder for the results")
     series.add_argument("--keys", nargs="*", default=SERIES_KEYS, help="columns that tell series apart")
@@ -244,8 +253,8 @@ def _parser() -> ArgumentParser:
 
     load = add(_ingest, delivery, recent, landing, gate, strict)
     load.add_argument("--audit", action="store_true", help="report this run alone, with the totals of staging")
-    add(_publish, landing, warehouse, dated)
-    add(_nightly, delivery, recent, landing, gate, warehouse, dated, strict)
+    add(_publish, landing, warehouse, dated, guard)
+    add(_nightly, delivery, recent, landing, gate, warehouse, dated, guard, strict)
     add(_changes, warehouse).add_argument("--out", required=True, help="a new folder for the result")
     add(_builds, warehouse)
     add(_restore, warehouse).add_argument("build", type=int, help="a number that the builds command lists")

@@ -15,7 +15,7 @@ from ledgerloom.marts.risk import WINDOW_COLUMNS, rate_customers, window_measure
 from ledgerloom.marts.staging import stage, stage_query
 from ledgerloom.session import materialize, side_by_side, spool
 from ledgerloom.sources.landing import LandingTable
-from ledgerloom.sources.warehouse import Warehouse, publish_view
+from ledgerloom.sources.warehouse import Audit, Warehouse, publish_view
 
 # The names under which the models are published.
 TRANSACTIONS = "stage_transactions"
@@ -35,11 +35,13 @@ def publish(
     built_at: datetime | None = None,
     layers: Collection[str] = LAYERS,
     staged_copies: bool = False,
+    audit: Audit | None = None,
 ) -> dict[str, DataFrame]:
     """Publish staging, the marts or both, and return what was published by name. An absent landing table is refused.
 
     A caller that would read the views again, as the quality rules do, can ask for ``staged_copies``: it is then
-    given the build's own stored rows in their place, and the views are published as ever.
+    given the build's own stored rows in their place, and the views are published as ever. An ``audit`` can refuse the
+    new marts, and readers then keep the last ones.
     """
     if not layers or not set(layers) <= set(LAYERS):
         raise ValueError(f"Choose layers among {LAYERS}, not {layers}")
@@ -47,7 +49,7 @@ def publish(
     views, built = side_by_side(
         landing.spark,
         lambda: publish_staging(landing, warehouse) if "staging" in layers else {},
-        lambda: _publish_marts(landed, warehouse, as_of, built_at, staged_copies) if "marts" in layers else {},
+        lambda: _publish_marts(landed, warehouse, as_of, built_at, staged_copies, audit) if "marts" in layers else {},
     )
     return views | built
 
@@ -95,7 +97,12 @@ def mart_freshness(warehouse: Warehouse) -> DataFrame:
 
 
 def _publish_marts(
-    landed: DataFrame, warehouse: Warehouse, as_of: date | None, built_at: datetime | None, staged_copies: bool
+    landed: DataFrame,
+    warehouse: Warehouse,
+    as_of: date | None,
+    built_at: datetime | None,
+    staged_copies: bool,
+    audit: Audit | None,
 ) -> dict[str, DataFrame]:
     """All marts share one reading of the clock, and one pass over the transactions whose result stays private."""
     built_at = built_at or datetime.now(timezone.utc)
@@ -108,5 +115,6 @@ def _publish_marts(
             RISK_MART: lambda: rate_customers(customers, built_at),
             CHURN_MART: lambda: churn_scores(customers, as_of, built_at),
             HISTORY_MART: lambda: ordered_history(customers, built_at),
-        }
+        },
+        audit,
     )

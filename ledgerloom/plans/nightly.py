@@ -14,7 +14,7 @@ from ledgerloom.marts.publishing import CHURN_MART, CUSTOMERS, HISTORY_MART, RIS
 from ledgerloom.plans.ingest import ingest
 from ledgerloom.quality.suite import QualityReport, run_suite
 from ledgerloom.sources.landing import LandingTable
-from ledgerloom.sources.warehouse import Warehouse
+from ledgerloom.sources.warehouse import Audit, Warehouse
 
 
 class NightlyResult(NamedTuple):
@@ -33,14 +33,16 @@ def run_nightly(
     as_of: date | None = None,
     built_at: datetime | None = None,
     since: date | None = None,
+    audit: Audit | None = None,
 ) -> NightlyResult:
     """Gate and land the batches, refresh staging, rebuild the marts and write the quality report.
 
     Every step is safe to repeat, so a stopped run is resumed by starting it again. Failed quality rules
-    are reported and undo nothing. Batches before ``since`` are not looked at.
+    are reported and undo nothing. Batches before ``since`` are not looked at. If an ``audit`` refuses the new marts,
+    the run ends there: the batches stay landed, and readers keep the last marts.
     """
     batches = ingest(source, landing, min_rows, since=since)
-    models = publish(landing, warehouse, as_of, built_at, staged_copies=True)
+    models = publish(landing, warehouse, as_of, built_at, staged_copies=True, audit=audit)
     return NightlyResult(batches, models, run_suite(landing.read(), models, warehouse.root))
 
 

@@ -18,6 +18,8 @@ from ledgerloom.plans.incremental import CustomerTable, SegmentHistory, StagedTa
 from ledgerloom.plans.ingest import ingest, load_batches
 from ledgerloom.plans.nightly import customer_overview, portfolio_summary, run_nightly
 from ledgerloom.plans.reconciliation import reconcile
+from ledgerloom.quality.builds import MartAudit
+from ledgerloom.quality.rules import QualityError
 from ledgerloom.reporting import AS_OF, BUILT_AT, MIN_ROWS, NIGHTLY_AS_OF, QUARTER_ENDS
 from ledgerloom.session import materialize, scratch_folder, spool
 from ledgerloom.sources.landing import LandingTable, accepted_rows, overwrite_folder, quarantine, read_delivery
@@ -123,6 +125,17 @@ def mart_rebuild_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(mart_changes(before, by_name()), f"{warehouse.root}/mart_changes")
 
 
+def mart_build_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers the next build omits, loses or relabels per mart, as audited before it may be published."""
+    landing, warehouse = _landing_with_history(spark, data_dir), Warehouse.scratch(spark)
+    audit = MartAudit(f"{warehouse.root}/audits")
+    publish(landing, warehouse, AS_OF, BUILT_AT, layers=["marts"])
+    load_batches(_deliveries(data_dir), landing, MIN_ROWS)
+    with suppress(QualityError):
+        publish(landing, warehouse, NIGHTLY_AS_OF, layers=["marts"], audit=audit)
+    return spark.read.parquet(audit.comparison_path).drop("build")
+
+
 def staging_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored staged transactions after the deliveries were merged in, with what happened to each."""
     staged = _stored_staging(spark, data_dir)

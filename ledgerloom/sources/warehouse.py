@@ -29,6 +29,9 @@ from ledgerloom.sources.tables import sql_location, sql_name
 _STARTED = "_STARTED"
 _RECORD = "commit.json"
 
+# Is given a build's number, all tables as they stand, and all as that build would leave them. It raises to refuse it.
+Audit = Callable[[int, Mapping[str, DataFrame], Mapping[str, DataFrame]], object]
+
 
 class WarehouseError(LookupError):
     """A table or a build has not been published, or cannot be any more."""
@@ -67,11 +70,13 @@ class Warehouse:
         """Replace the last build of a table in full and return the new one, read back."""
         return self.publish_tables({name: lambda: frame})[name]
 
-    def publish_tables(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    def publish_tables(
+        self, builders: Mapping[str, Callable[[], DataFrame]], audit: Audit | None = None
+    ) -> dict[str, DataFrame]:
         """Build tables side by side, replace their last builds all at once, and return them read back by name.
 
         Wherever this fails or stops, readers find all of them old or all of them new. Nothing is deleted; see
-        ``superseded``.
+        ``superseded``. An ``audit`` reads the very files that would be published, before any name has been touched.
         """
 
         def store(name: str, build: int) -> _Version:
@@ -80,7 +85,7 @@ class Warehouse:
             self._report(f"stored {name}")
             return _Version(name, build, build, frame.schema.toNullable())
 
-        return self._publish(builders, store)
+        return self._publish(builders, store, audit)
 
     def restore(self, build: int) -> dict[str, DataFrame]:
         """Publish again, all at once and without copying a row, the tables that an earlier build published.
@@ -133,7 +138,7 @@ class Warehouse:
 
     def snapshot(self, build: int | None = None) -> dict[str, DataFrame]:
         """All tables as one build left them, by default the last. This needs no catalog, and never changes."""
-        return {name: self._files(version) for name, version in self._versions(build).items()}
+        return self._all_files(self._versions(build))
 
     def read(self, name: str) -> DataFrame:
         """One table of the last ``snapshot``."""
@@ -153,20 +158,23 @@ class Warehouse:
         earlier = [build for build in self._started() if build < max(publications, default=0) and build not in needed]
         return [folder for build in earlier if folders.exists(self.spark, folder := self._folder(name, build))]
 
-    def _publish(self, names: Collection[str], make: Callable[[str, int], _Version]) -> dict[str, DataFrame]:
+    def _publish(
+        self, names: Collection[str], make: Callable[[str, int], _Version], audit: Audit | None = None
+    ) -> dict[str, DataFrame]:
         build = self._begin()
         current = self._versions()
 
-        def prepare(name: str) -> _Version:
-            version = make(name, build)
-            query = self._either(current.get(name), version)
+        def prepare(version: _Version) -> None:
+            query = self._either(current.get(version.name), version)
             if self._overtaken(build):
                 raise self._lost(build)
-            self._point(self.table_name(name), query)
-            self._report(f"prepared {name}")
-            return version
+            self._point(self.table_name(version.name), query)
+            self._report(f"prepared {version.name}")
 
-        built = dict(zip(names, side_by_side(self.spark, *[partial(prepare, name) for name in names])))
+        built = dict(zip(names, side_by_side(self.spark, *[partial(make, name, build) for name in names])))
+        if audit:
+            audit(build, self._all_files(current), self._all_files(current | built))
+        side_by_side(self.spark, *[partial(prepare, version) for version in built.values()])
         self._report("ready")
         record = [version._replace(schema=version.schema.jsonValue()) for version in (current | built).values()]
         try:
@@ -249,6 +257,9 @@ class Warehouse:
     def _files(self, version: _Version) -> DataFrame:
         return self.spark.read.schema(version.schema).parquet(self._folder(version.name, version.build))
 
+    def _all_files(self, versions: Mapping[str, _Version]) -> dict[str, DataFrame]:
+        return {name: self._files(version) for name, version in versions.items()}
+
     def _started(self) -> list[int]:
         return sorted(map(int, folders.subfolders_with(self.spark, f"{self.root}/builds", _STARTED)))
 
