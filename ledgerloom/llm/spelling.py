@@ -94,19 +94,21 @@ def _near_pairs(vocabulary: DataFrame) -> DataFrame:
 def _positives(vocabulary: DataFrame, shards: Shards, part: range, alphabet: list[str]) -> DataFrame:
     """Each word with those of its edits, as ``near``, that one part of the filters takes for words."""
     context, (shortest, longest) = vocabulary.sparkSession.sparkContext, shards.lengths_in(part)
-    bloom = context.broadcast(FilterPart.build(vocabulary, shards, part))
+    # Unlike a task, a broadcast brings no classes along, so it holds the bare array.
+    bits = context.broadcast(FilterPart.build(vocabulary, shards, part).bits)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, letters = np.array([ord(letter) for letter in alphabet], np.uint64), pa.array([*alphabet, ""])
+        bloom = FilterPart(part.start, bits.value)
         for words in (batch[some] for batch in batches for some in slices(batch["word"])):
-            for rows, places, choices in _likely_edits(_Spelled(words["word"]), codes, shards, bloom.value):
+            for rows, places, choices in _likely_edits(_Spelled(words["word"]), codes, shards, bloom):
                 found = [*words.take(rows).columns, places.astype(np.int32), letters.take(choices)]
                 yield pa.record_batch(found, ["word", "n", "place", "letter"])
 
     askers = vocabulary.where(F.col("length").between(shortest, longest + 1)).select("word", "n")
     edits = askers.mapInArrow(probe, _EDITS)
     positives = written(edits.selectExpr("word", "n", "overlay(word, letter, place + 1, 1) AS near"), "likely-edits")
-    bloom.destroy()
+    bits.destroy()
     return positives
 
 

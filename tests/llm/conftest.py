@@ -1,11 +1,26 @@
 from __future__ import annotations
 
+import pickle
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
 
 from ledgerloom.llm import corpus
 
 
+@pytest.fixture(autouse=True)
+def self_contained_broadcasts(monkeypatch):
+    """Executors need not have the package, so no broadcast value may refer to it. Those of the tests would find it."""
+    broadcast = SparkContext.broadcast
+
+    def checked(context, value):
+        assert b"ledgerloom" not in pickle.dumps(value)
+        return broadcast(context, value)
+
+    monkeypatch.setattr(SparkContext, "broadcast", checked)
+
+
 @pytest.fixture(scope="session")
 def sample_rows(sample_dir):
     table = pq.read_table(f"{sample_dir}/documents.parquet")
