@@ -6,13 +6,13 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.session import side_by_side
+from ledgerloom.session import scratch_folder, side_by_side
 from ledgerloom.sources.tables import store
 from ledgerloom.stats.rank_sums import count_values, rank_sums
 
@@ -45,7 +45,11 @@ class ProbabilityModel:
             tol=1e-7,
         )
         training = featurizer.transform(examples).withColumn("label", F.col("label").cast("double"))
-        return cls(PipelineModel([featurizer, learner.fit(training)]))
+        # A fresh model holds its session through the training summary, and a session that has observed a query cannot
+        # be sent to tasks. The stored model has no summary.
+        path = f"{scratch_folder(examples.sparkSession, 'regression')}/model"
+        learner.fit(training).save(path)
+        return cls(PipelineModel([featurizer, LogisticRegressionModel.load(path)]))
 
     @classmethod
     def load(cls, folder: str) -> ProbabilityModel:

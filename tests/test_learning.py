@@ -13,6 +13,7 @@ from ledgerloom.learning.queries import rfm_clusters
 from ledgerloom.marts.staging import read_staged, stage
 from ledgerloom.reporting import SCORING_START, VALIDATION_CUTOFF
 from ledgerloom.sources.schemas import LANDED
+from ledgerloom.sources.tables import measured_spool
 from tests.support import assert_same_rows, frame, records, sql_result, transaction
 
 
@@ -86,3 +87,18 @@ def test_clusters_of_very_few_distinct_customers(spark, days):
     result = records(cluster_customers(measures))
     assert len({row["cluster_id"] for row in result}) == len(set(days))
     assert [row["distance"] for row in result] == pytest.approx([0] * len(days))
+
+
+def ledger_with_both_outcomes(spark):
+    """Staged transactions whose write was observed, as that of every load is."""
+    rows = [
+        transaction(f"t{n}", f"c{n % 20}", txn_date=date(2023, 1 + n % 12, 5), churn_flag=flag, default_flag=flag)
+        for n, flag in enumerate([0, 0, 0, 0, 0, 0, 1] * 9)
+    ]
+    return measured_spool(stage(frame(spark, rows, LANDED)), "observed")[0]
+
+
+def test_churn_is_scored_in_a_session_that_has_observed_a_write(spark, tmp_path):
+    scores = records(score_churn(ledger_with_both_outcomes(spark), VALIDATION_CUTOFF, str(tmp_path)))
+    assert len({row["probability"] for row in scores}) > 1
+    assert all(0 < row["probability"] < 1 for row in scores)
