@@ -102,3 +102,12 @@ def test_churn_is_scored_in_a_session_that_has_observed_a_write(spark, tmp_path)
     scores = records(score_churn(ledger_with_both_outcomes(spark), VALIDATION_CUTOFF, str(tmp_path)))
     assert len({row["probability"] for row in scores}) > 1
     assert all(0 < row["probability"] < 1 for row in scores)
+
+
+def test_defaults_are_scored_in_a_session_that_has_observed_a_write(spark, tmp_path):
+    transactions = ledger_with_both_outcomes(spark)
+    scores = score_defaults(transactions, SCORING_START, str(tmp_path))
+    assert len({row["probability"] for row in records(scores)}) == 1
+    later = default_examples(transactions.where(F.col("txn_date") >= SCORING_START))
+    rescored = ProbabilityModel.load(str(tmp_path)).score(later)
+    assert_same_rows(rescored.select("transaction_id", "probability"), scores.drop("defaulted"))
