@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from ledgerloom.forecasting import additive_kernel
-from ledgerloom.forecasting.histories import Histories, as_arrays
+from ledgerloom.forecasting.histories import Histories, as_arrays, in_slices
 from ledgerloom.forecasting.series import SeriesSet
 from ledgerloom.forecasting.time_axis import with_future
 from ledgerloom.functions.dates import in_days, since_epoch
@@ -214,6 +214,10 @@ def _block_moments(layouts: pa.Array, days: pa.Array, values: pa.Array) -> pa.Ar
 
 
 def _fit(layouts: pa.Array, days: pa.Array, values: pa.Array, moments: pa.Array, priors: pa.Array) -> pa.Array:
+    return in_slices(_fit_slice, layouts, days, values, moments, priors)
+
+
+def _fit_slice(layouts: pa.Array, days: pa.Array, values: pa.Array, moments: pa.Array, priors: pa.Array) -> pa.Array:
     series = zip(layouts.to_pylist(), as_arrays(days), as_arrays(values), as_arrays(moments), priors.to_pylist())
     with np.errstate(all="ignore"):
         return pa.array([_fit_one(*arguments) for arguments in series], _FIT)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from ledgerloom.forecasting import arima_kernel as kernel
 from ledgerloom.forecasting import arima_search as search
 from ledgerloom.forecasting.arima_search import Phase
-from ledgerloom.forecasting.histories import as_arrays
+from ledgerloom.forecasting.histories import as_arrays, in_slices
 
 # The orders searched, leaving out p = q = 0.
 AR_ORDERS, DIFFERENCES, MA_ORDERS = (0, 1, 2), (0, 1), (0, 1, 2)
@@ -114,6 +114,10 @@ def families(order: dict | None) -> list[Family]:
 
 def fit_whole(orders: pa.Array, values: pa.Array) -> pa.Array:
     """Fit all candidates of a batch of series. Problems of the same shape are solved side by side."""
+    return in_slices(_fit_slice, orders, values)
+
+
+def _fit_slice(orders: pa.Array, values: pa.Array) -> pa.Array:
     rows: list[list[Problem]] = []
     alike: dict[tuple, list[Problem]] = defaultdict(list)
     for order, y in zip(orders.to_pylist(), as_arrays(values)):

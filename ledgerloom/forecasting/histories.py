@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -23,6 +24,7 @@ MAX_CHANGEPOINTS = 25
 CHANGEPOINT_PERCENT = 80
 
 VARIANTS_PER_TASK = 256
+SERIES_PER_SLICE = 512
 
 
 @dataclass(frozen=True)
@@ -117,6 +119,12 @@ def as_arrays(column: pa.Array) -> list[np.ndarray | None]:
     return [cell.values.to_numpy(zero_copy_only=False) if cell.is_valid else None for cell in column]
 
 
+def in_slices(fit: Callable[..., pa.Array], *columns: pa.Array) -> pa.Array:
+    """``fit`` of a batch of series, a slice at a time. As Python objects, fits take many times their size in Arrow."""
+    starts = range(0, max(len(columns[0]), 1), SERIES_PER_SLICE)
+    return pa.concat_arrays([fit(*[column.slice(start, SERIES_PER_SLICE) for column in columns]) for start in starts])
+
+
 def _packed(included: Column) -> tuple[Column, Column]:
     in_order = F.sort_array(F.collect_list(F.when(included, F.struct("position", "day", "y"))))
     return in_order["day"].alias("days"), in_order["y"].alias("values")
