@@ -18,7 +18,7 @@ from ledgerloom.functions.numeric import finite_or_null, or_zero, quotient
 from ledgerloom.operators.dedupe import keep_first
 from ledgerloom.operators.joins import broadcast_if_few, join_on
 from ledgerloom.operators.ranking import with_running_totals
-from ledgerloom.session import materialize, shuffle_partitions
+from ledgerloom.session import materialize
 from ledgerloom.sources.reports import count_and_quote, store_report
 from ledgerloom.sources.schemas import require_columns
 from ledgerloom.sources.tables import store
@@ -31,6 +31,9 @@ SERIES_KEYS = ("series_id",)
 BLOCK_ROWS = 50_000
 ROWS_PER_TASK = 500_000
 
+# A task hands its series to Python in one batch, each once per fold, and a short series costs a whole fit too.
+SERIES_PER_TASK = 500
+
 
 class ShortSeriesError(ValueError):
     """Some series have insufficient data for what was asked."""
@@ -105,8 +108,8 @@ class SeriesSet:
             deflated, long, _ = _split_by_size(points, _sizes(points, keys), block_rows)
             short = short.unionByName(deflated, allowMissingColumns=True)
 
-        spark = frame.sparkSession
-        tasks = max(spark.sparkContext.defaultParallelism, min(total // ROWS_PER_TASK, shuffle_partitions(spark)))
+        for_fits = min(sizes.count() // SERIES_PER_TASK, total // block_rows)
+        tasks = max(frame.sparkSession.sparkContext.defaultParallelism, total // ROWS_PER_TASK, for_fits)
         short = latest_points(short.repartition(tasks, *keys), keys)
         return cls(tuple(keys), sizes.select(*keys), short, long, block_rows, tasks)
 

@@ -13,15 +13,15 @@ from ledgerloom.forecasting.series import SeriesSet
 from ledgerloom.marts import ltv, risk
 from ledgerloom.marts.churn import churn_scores
 from ledgerloom.marts.customers import summarise_customers
-from ledgerloom.marts.staging import read_staged
+from ledgerloom.marts.staging import read_staged, stage
 from ledgerloom.operators.ranking import RANGE, with_ranges
 from ledgerloom.plans.incremental import StagedTable
 from ledgerloom.quality.queries import check_unique
 from ledgerloom.reporting import AS_OF, MONTH_ENDS
 from ledgerloom.session import materialize, scratch_folder, shared_folder
-from ledgerloom.sources.schemas import READINGS
+from ledgerloom.sources.schemas import LANDED, READINGS
 from ledgerloom.sources.tables import read_table
-from tests.support import executed_plan, frame, readings, records, series_of
+from tests.support import assert_same_rows, executed_plan, frame, readings, records, series_of, transaction
 
 
 @pytest.fixture
@@ -120,3 +120,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_more_series_get_more_tasks_and_not_larger_ones(spark):
+    count = 2000 * spark.sparkContext.defaultParallelism
+    rows = spark.range(2 * count).selectExpr("id div 2 as series_id", "date_from_unix_date(id % 2) as ds", "1d as y")
+    points = SeriesSet.from_readings(rows, block_rows=64).short.withColumn("task", F.spark_partition_id())
+    loads = [row["series"] for row in records(points.groupBy("task").agg(F.expr("count(distinct series_id) series")))]
+    assert sum(loads) == count and max(loads) < 700
