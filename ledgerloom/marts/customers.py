@@ -62,9 +62,9 @@ def summarise_customers(transactions: DataFrame, extra_sums: Mapping[str, Column
     return _conclude(transactions, _FROM_TRANSACTIONS, extra_sums or {})
 
 
-def daily_subtotals(transactions: DataFrame) -> DataFrame:
-    """All that the dimension needs of the transactions, per customer, day and credit tier."""
-    return transactions.groupBy("customer_id", "txn_date", "credit_tier").agg(*map(F.expr, _FROM_TRANSACTIONS))
+def daily_subtotals(transactions: DataFrame, day: str = "txn_date") -> DataFrame:
+    """All that the dimension needs of the transactions, per customer, ``day`` and credit tier."""
+    return transactions.groupBy("customer_id", day, "credit_tier").agg(*map(F.expr, _FROM_TRANSACTIONS))
 
 
 def sums_as_subtotals(sums: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ MAX_BROADCAST_KEYS = 500_000
 MAX_BROADCAST_FINGERPRINTS = 5_000_000
 MAX_SALTED_KEYS = 10_000
 ROWS_PER_SALT = 20_000
+CROWDED_SHARE = 0.001
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -40,6 +41,14 @@ def prefilter(frame: DataFrame, keys: Sequence[str], wanted: DataFrame) -> DataF
     return frame.join(wanted, F.xxhash64(*keys) == F.col("fingerprint"), "left_semi")
 
 
+def crowded_keys(frame: DataFrame, key: str) -> DataFrame:
+    """Every ``key`` with more than ``CROWDED_SHARE`` of the rows, among at most ``1 / CROWDED_SHARE`` keys.
+
+    One scan finds them, and no row is shuffled. Which others come along can differ from run to run: store the result.
+    """
+    return frame.freqItems([key], CROWDED_SHARE).select(F.explode(f"{key}_freqItems").alias(key))
+
+
 def salted_join(
     facts: DataFrame,
     dimension: DataFrame,

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.functions.numeric import or_zero
 from ledgerloom.operators.dedupe import keep_first
-from ledgerloom.session import materialize
+from ledgerloom.session import materialize, spool
 from ledgerloom.sources.keyed import SIGN, KeyedTable
 from ledgerloom.sources.tables import empty_table
 
@@ -81,7 +81,10 @@ class DerivedTable(KeyedTable):
         if seen and self.source.has_all_changes(after=seen):
             self._absorb(self.source.changes(after=seen), latest)
         else:
-            self.write(self.derive(self.source.read()), latest)
+            self._rebuild(latest)
+
+    def _rebuild(self, version: int) -> None:
+        self.write(self.derive(self.source.read()), version)
 
     def _absorb(self, changes: DataFrame, version: int) -> None:
         """Recompute the keys that gained or lost a source row, and store those whose rows came out different."""
@@ -139,7 +142,8 @@ class LedgerTable(TotalsTable):
         self.keys, self.bucket_by, self.buckets = list(keys), list(keys), None
 
     def _absorb(self, changes: DataFrame, version: int) -> None:
-        stored = materialize(self.lookup(changes.select(*self.keys)))
+        # A checkpoint would keep constraints on columns that the look-up renamed, and Spark fails on those in a union.
+        stored = spool(self.lookup(changes.select(*self.keys)), "ledger-rows")
         self.apply(_signed(stored, self._add_up(stored.unionByName(self._shares(changes, F.col(SIGN))))), version)
 
 

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from ledgerloom.domain import OPEN_END
 from ledgerloom.forecasting.series import SERIES_KEYS, newest_reading_first
 from ledgerloom.marts.customers import daily_subtotals, summarise_subtotals, sums_as_subtotals
 from ledgerloom.marts.ltv import history_rows
 from ledgerloom.marts.risk import rate_customers, window_measures
 from ledgerloom.marts.staging import clean_transactions, newest_first
+from ledgerloom.operators.joins import crowded_keys
 from ledgerloom.operators.merge import DerivedTable, LedgerTable, UpsertTable
+from ledgerloom.sources import folders
 from ledgerloom.sources.keyed import SIGN, KeyedTable
 from ledgerloom.sources.schemas import READINGS, STAGED
 
@@ -29,18 +33,56 @@ class StagedTable(UpsertTable):
         super().merge(clean_transactions(rows))
 
 
+class FiledTransactions(DerivedTable):
+    """The rows of a ``StagedTable`` in groups of ``customer_id`` and ``txn_date``, with their own day as ``booked_on``.
+
+    A crowded account has a group for each day, so that many tasks share it. Any other customer has one group, dated
+    ``OPEN_END``. Which accounts are crowded is settled at the first build, and affects only the layout.
+    """
+
+    def __init__(self, staged: StagedTable, path: str) -> None:
+        self._crowded_file, group = f"{path}/crowded_customers.json", ["customer_id", "txn_date"]
+        super().__init__(staged, path, [*group, "transaction_id"], self._filed, bucket_by=group)
+
+    def _rebuild(self, version: int) -> None:
+        if not folders.exists(self.spark, self._crowded_file):
+            crowded = [customer for (customer,) in crowded_keys(self.source.read(), "customer_id").collect()]
+            folders.write_text(self.spark, self._crowded_file, json.dumps(crowded))
+        super()._rebuild(version)
+
+    def _absorb(self, changes: DataFrame, version: int) -> None:
+        """Each row stands for one of the source, so its net changes are this table's, and nothing is looked up."""
+        net = self._filed(changes).groupBy(*self.schema.names).agg(F.sum(SIGN).cast("int").alias(SIGN))
+        self.apply(net.where(F.col(SIGN) != 0), version)
+
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        spark, file = rows.sparkSession, self._crowded_file
+        listed = folders.read_text(spark, file) if folders.exists(spark, file) else "[]"
+        crowded = spark.range(1).select(F.explode(F.from_json(F.lit(listed), "array<string>")).alias("_crowded"))
+        day = F.coalesce(F.when(F.col("_crowded").isNotNull(), F.col("txn_date")), F.lit(OPEN_END))
+        return (
+            rows.join(F.broadcast(crowded), F.col("customer_id") == F.col("_crowded"), "left")
+            .withColumn("booked_on", F.col("txn_date"))
+            .withColumn("txn_date", day)
+            .drop("_crowded", "merchant_category", "channel")
+        )
+
+
 class CustomerTable(DerivedTable):
     """The customer dimension of a ``StagedTable``. A moved transaction updates both of its customers.
 
     A correction can take back a latest segment or an earliest stamp, which sums cannot undo. So the transactions are
-    also kept by customer and day: an increment sums up only its touched days anew, and then each customer's days.
+    also kept as ``FiledTransactions``: an increment sums up its touched groups anew, and then each customer's groups.
     """
 
     def __init__(self, staged: StagedTable, path: str) -> None:
-        day = ["customer_id", "txn_date"]
-        details = [name for name in STAGED.names if name not in (*day, "merchant_category", "channel")]
-        by_day = LedgerTable(staged, f"{path}/transactions_by_day", day, details, {})
-        subtotals = DerivedTable(by_day, f"{path}/daily_subtotals", day, daily_subtotals, bucket_by=["customer_id"])
+        filed = FiledTransactions(staged, f"{path}/filed_transactions")
+
+        def sum_up(rows: DataFrame) -> DataFrame:
+            transactions = rows.withColumnRenamed("txn_date", "filed_on").withColumnRenamed("booked_on", "txn_date")
+            return daily_subtotals(transactions, day="filed_on").withColumnRenamed("filed_on", "txn_date")
+
+        subtotals = DerivedTable(filed, f"{path}/subtotals", filed.bucket_by, sum_up, bucket_by=["customer_id"])
         super().__init__(subtotals, path, ["customer_id"], summarise_subtotals)
 
 

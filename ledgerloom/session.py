@@ -16,6 +16,9 @@ from ledgerloom.sources import folders
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
+# Stored tables consist largely of ids, which Spark's default codec hardly shrinks.
+COMPRESSION = "zstd"
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -87,7 +90,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 def spool(frame: DataFrame, label: str) -> DataFrame:
     """Like ``materialize``, but as Parquet, so that readers of a large table fetch only what they need."""
     path = scratch_folder(frame.sparkSession, label)
-    frame.write.parquet(path, mode="append")
+    frame.write.parquet(path, mode="append", compression=COMPRESSION)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ledgerloom.operators.joins import MAX_BROADCAST_KEYS, hashed
+from ledgerloom.session import COMPRESSION
 from ledgerloom.sources import folders
 from ledgerloom.sources.tables import bucket_count, empty_table, in_buckets, read_bucketed, store_bucketed
 
@@ -73,6 +74,9 @@ class KeyedTable:
         wanted = hashed(wanted, count)
         found = snapshot.join(wanted, wanted.columns, "left_semi")
         if changes is not None:
+            if (buckets := self._stored_buckets()) and wanted.columns == self.bucket_by:
+                # Changes that are laid out like the snapshot meet its rows where those are, without a shuffle of them.
+                changes = changes.repartition(buckets, *self.bucket_by)
             found = self._surviving(found.unionByName(changes.join(wanted, wanted.columns, "left_semi")))
         return found.select(*self.schema.names)
 
@@ -105,7 +109,7 @@ class KeyedTable:
         previous = self.version()
         version = version or previous + 1
         folder = self._folder("changes", version)
-        self._typed(changes, SIGN).write.mode("overwrite").parquet(folder)
+        self._typed(changes, SIGN).write.mode("overwrite").parquet(folder, compression=COMPRESSION)
         folders.touch(self.spark, f"{folder}/{_FOLLOWS}{previous}")
         folders.touch(self.spark, f"{folder}/{_COMPLETE}")
         if len(self._pending()) >= self.compact_after:
@@ -118,10 +122,9 @@ class KeyedTable:
 
     def _narrowed(self, snapshot: DataFrame, wanted: DataFrame) -> tuple[DataFrame, int]:
         """As little of the snapshot as its bucketing allows for ``wanted``, and the number of rows in that."""
-        version = max(self._versions("snapshots"), default=0)
-        if not version or not set(self.bucket_by) <= set(wanted.columns):
+        buckets = self._stored_buckets()
+        if not buckets or not set(self.bucket_by) <= set(wanted.columns):
             return snapshot, wanted.count()
-        buckets = bucket_count(self.spark, self._folder("snapshots", version))
         counts = dict(wanted.groupBy(F.pmod(F.hash(*self.bucket_by), F.lit(buckets))).count().collect())
         snapshot, count = snapshot.where(in_buckets(counts)), sum(counts.values())
         if count > MAX_BROADCAST_KEYS and len(wanted.columns) > len(self.bucket_by):
@@ -129,9 +132,16 @@ class KeyedTable:
             snapshot = snapshot.join(hashed(wanted.select(*self.bucket_by), count), self.bucket_by, "left_semi")
         return snapshot, count
 
+    def _stored_buckets(self) -> int:
+        """The number of buckets of the last snapshot, or 0 if there is none."""
+        version = max(self._versions("snapshots"), default=0)
+        return bucket_count(self.spark, self._folder("snapshots", version)) if version else 0
+
     def _open_snapshot(self, version: int) -> DataFrame:
         if version:
             rows = read_bucketed(self.spark, self._folder("snapshots", version), self.schema, self.bucket_by)
+            # While columns carry their table's name, a union does not see that its sides are partitioned alike.
+            rows = rows.toDF(*self.schema.names)
         else:
             rows = empty_table(self.spark, self.schema)
         return rows.withColumns({SIGN: F.lit(1), _VERSION: F.lit(version)})

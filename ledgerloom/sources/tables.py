@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from ledgerloom.session import scratch_folder, shuffle_partitions
+from ledgerloom.session import COMPRESSION, scratch_folder, shuffle_partitions
 from ledgerloom.sources import folders
 from ledgerloom.sources.schemas import TABLES, require_columns
 
@@ -50,7 +50,7 @@ def read_parquet(
 
 def store(frame: DataFrame, path: str) -> DataFrame:
     """Replace the content of a Parquet folder with ``frame`` and return the folder read back."""
-    frame.write.mode("overwrite").parquet(path)
+    frame.write.mode("overwrite").parquet(path, compression=COMPRESSION)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -81,6 +81,7 @@ def store_bucketed(frame: DataFrame, path: str, keys: Sequence[str], buckets: in
     spark = frame.sparkSession
     buckets = buckets or shuffle_partitions(spark)
     writer = frame.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    writer = writer.option("compression", COMPRESSION)
     with _catalog_entry(spark) as name:
         writer.saveAsTable(name, format="parquet", mode="overwrite", path=folders.absolute(spark, path))
     folders.touch(spark, f"{path}/{_BUCKET_COUNT}{buckets}")

@@ -130,3 +130,32 @@ def test_merging_snapshots_one_by_one_equals_the_backfill(spark, awkward_dir, tm
         history.merge(snapshots.where(F.col("effective_date") == day))
     assert_same_rows(history.read(), ltv.segment_runs(snapshots))
     assert history.changes(after=len(days)).isEmpty()
+
+
+def test_only_crowded_accounts_keep_a_subtotal_per_day(spark, staged, tmp_path, monkeypatch):
+    monkeypatch.setattr("ledgerloom.operators.joins.CROWDED_SHARE", 0.5)
+    days = [AS_OF - timedelta(days=n) for n in range(10)]
+    owners = ["guest"] * 30 + [f"c{n}" for n in range(20)]
+    rows = [transaction(f"t{n}", owners[n // 10], txn_date=days[n % 10]) for n in range(500)]
+    customers = CustomerTable(staged, str(tmp_path / "customers"))
+    staged.merge(frame(spark, rows, LANDED))
+    customers.refresh()
+    subtotals = [row["customer_id"] for row in records(customers.source.read())]
+    assert subtotals.count("guest") == 10 and len(subtotals) < 40
+
+    for month, owner in ((1, "c0"), (2, "guest"), (3, "c1")):
+        stamp = datetime(2024, month, 1)
+        moved = [transaction(key, owner, txn_date=days[month], ingested_at=stamp) for key in (f"t{month}", "t499")]
+        staged.merge(frame(spark, moved, LANDED))
+        rows += moved
+        if month > 1:
+            CustomerTable(staged, customers.path).refresh()
+            assert_same_rows(customers.read(), summarise_customers(stage(frame(spark, rows, LANDED))))
+
+
+def test_a_look_up_shuffles_the_pending_changes_and_not_the_stored_rows(spark, staged):
+    for key in ("t1", "t2"):
+        staged.merge(frame(spark, [transaction(key)], LANDED))
+    found = staged.lookup(frame(spark, [transaction("t1"), transaction("t2")], LANDED).select("transaction_id"))
+    assert "Exchange" not in executed_plan(found).partition("Union")[0]
+    assert set(by_key(found, "transaction_id")) == {"t1", "t2"}
