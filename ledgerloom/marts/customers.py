@@ -4,10 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numeric import MONEY_TOTAL, mean_money
+from ledgerloom.operators.joins import (
+    MAX_BROADCAST_FINGERPRINTS,
+    broadcast_if_few,
+    crowded_keys,
+    fingerprints,
+    join_on,
+    prefilter,
+)
+from ledgerloom.session import materialize
 
 # The rules are SQL expressions, so that jobs and lasting views share one definition.
 _VOTE = "if(credit_tier is null, null, struct(-{transactions} as rank, credit_tier))"
@@ -87,6 +96,31 @@ def summarise_subtotals(subtotals: DataFrame, extra_sums: Mapping[str, Column] |
     return _conclude(subtotals, merges, extra_sums or {})
 
 
+def materialize_customers(transactions: DataFrame, extra_sums: Mapping[str, Column] | None = None) -> DataFrame:
+    """``summarise_customers``, computed now and with less shuffled, of ``transactions`` that are cheap to read again.
+
+    Subtotals are wider than transactions, and save nothing where a task sees a customer only once. So ordinary
+    customers' rows are shuffled as they are, without their ids. An id matters only if a customer's latest transactions
+    disagree about the segment; those customers are summed up in a second pass, together with the crowded accounts.
+    """
+    keys, extra_sums = ["customer_id"], extra_sums or {}
+    crowded = materialize(crowded_keys(transactions, *keys))
+    latest_first = Window.partitionBy(*keys).orderBy(F.desc_nulls_last("ingested_at"), F.desc_nulls_last("txn_date"))
+    agrees = F.col("ltv_segment").eqNullSafe(F.first("ltv_segment").over(latest_first))
+    ordinary = (
+        join_on(transactions, F.broadcast(crowded), keys, "left_anti")
+        .repartition(*keys)
+        .withColumn("_disputed", (F.rank().over(latest_first) == 1) & ~agrees)
+        .withColumn("transaction_id", F.lit(""))
+    )
+    summed = materialize(summarise_customers(ordinary, {**extra_sums, "_disputes": F.col("_disputed").cast("int")}))
+    others = summed.where("_disputes > 0").select(*keys).union(crowded)
+    wanted = broadcast_if_few(fingerprints(others, keys), others.count(), MAX_BROADCAST_FINGERPRINTS)
+    with_ids = summarise_customers(prefilter(transactions, keys, wanted), extra_sums)
+    settled = summed.where("_disputes = 0").drop("_disputes")
+    return settled.unionByName(materialize(join_on(with_ids, others, keys, "left_semi")))
+
+
 def customers_query(transactions: str) -> str:
     """``summarise_customers`` as SQL over the relation ``transactions``."""
     return f"""SELECT customer_id, {", ".join(_DIMENSION)} FROM (

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.marts.churn import churn_scores
-from ledgerloom.marts.customers import customers_query, summarise_customers
+from ledgerloom.marts.customers import customers_query, materialize_customers
 from ledgerloom.marts.ltv import imputed_history
 from ledgerloom.marts.risk import WINDOW_COLUMNS, rate_customers, window_measures
-from ledgerloom.marts.staging import stage, stage_query
-from ledgerloom.session import materialize, side_by_side, spool
+from ledgerloom.marts.staging import stage_in_place, stage_query
+from ledgerloom.session import side_by_side, spool
 from ledgerloom.sources.landing import LandingTable
 from ledgerloom.sources.warehouse import Audit, Warehouse, publish_view
 
@@ -104,11 +104,11 @@ def _publish_marts(
     staged_copies: bool,
     audit: Audit | None,
 ) -> dict[str, DataFrame]:
-    """All marts share one reading of the clock, and one pass over the transactions whose result stays private."""
+    """All marts share one reading of the clock, and one summary of the transactions that stays private."""
     built_at = built_at or datetime.now(timezone.utc)
     as_of = as_of or built_at.date()
-    transactions = spool(stage(landed), "staged") if staged_copies else stage(landed)
-    customers = materialize(summarise_customers(transactions, window_measures(as_of)))
+    transactions = spool(stage_in_place(landed), "staged") if staged_copies else stage_in_place(landed)
+    customers = materialize_customers(transactions, window_measures(as_of))
     copies = {TRANSACTIONS: transactions, CUSTOMERS: customers.drop(*WINDOW_COLUMNS)} if staged_copies else {}
     return copies | warehouse.publish_tables(
         {

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.domain import REQUIRED_COLUMNS
 from ledgerloom.functions.numeric import MONEY
-from ledgerloom.operators.dedupe import keep_first
+from ledgerloom.operators.dedupe import keep_first, split_repeated
+from ledgerloom.session import spool
 from ledgerloom.sources.schemas import LANDED, STAGED, align_columns
 from ledgerloom.sources.tables import read_table
 
@@ -50,6 +51,15 @@ def stage(landed: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return keep_first(clean_transactions(landed, within), [*within, "transaction_id"], newest_first())
 
 
+def stage_in_place(landed: DataFrame) -> DataFrame:
+    """The rows of ``stage``, for a stored table. Reading them, however often, shuffles nothing.
+
+    Resent transactions are settled now and stored. The others have no rival, and are read from where they landed.
+    """
+    single, resent = split_repeated(clean_transactions(landed), ["transaction_id"])
+    return single.unionByName(spool(keep_first(resent, ["transaction_id"], newest_first()), "resent"))
+
+
 def stage_query(landed: str) -> str:
     """``stage`` as SQL over the query ``landed``."""
     order = ", ".join(f"{key} nulls last" for key in ("ingested_at desc", *CONTENT_COLUMNS))

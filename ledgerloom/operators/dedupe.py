@@ -7,6 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.session import materialize
+
+# Repeated keys are marked in a Bloom filter of 64-bit words. Beyond the limit it only lets more single keys through.
+KEYS_PER_WORD = 8
+MAX_FILTER_WORDS = 2_000_000
+
 
 def keep_first(frame: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The row of each key that sorts first by ``order``.
@@ -16,3 +22,19 @@ def keep_first(frame: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return frame.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
+def split_repeated(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows that are the only one of their key, and the others: all those of repeated keys, and a few single ones.
+
+    Only a five-byte hash of each key is shuffled. ``frame`` is read for that, and again for either part.
+    """
+    digest = F.shiftrightunsigned(F.xxhash64(*keys), 24)
+    repeated = materialize(frame.groupBy(digest.alias("_digest")).count().where("count > 1").select("_digest"))
+    words = min(repeated.count() // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+    word = F.shiftright("_digest", 18) % words
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_digest, {start}) & 63))" for start in (0, 6, 12)))
+    marks = F.broadcast(materialize(repeated.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_marks"))))
+    probed = frame.withColumn("_digest", digest).join(marks, word == F.col("_word"), "left")
+    marked = F.col("_marks").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(~marked).select(*frame.columns), probed.where(marked).select(*frame.columns)

@@ -22,7 +22,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType, StructType
 
-from ledgerloom.session import scratch_folder, side_by_side
+from ledgerloom.session import COMPRESSION, scratch_folder, side_by_side
 from ledgerloom.sources import folders
 from ledgerloom.sources.tables import sql_location, sql_name
 
@@ -81,7 +81,7 @@ class Warehouse:
 
         def store(name: str, build: int) -> _Version:
             frame = builders[name]()
-            frame.write.parquet(self._folder(name, build))
+            frame.write.parquet(self._folder(name, build), compression=COMPRESSION)
             self._report(f"stored {name}")
             return _Version(name, build, build, frame.schema.toNullable())
 
