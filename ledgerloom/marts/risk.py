@@ -12,7 +12,7 @@ from ledgerloom.domain import RISK_WINDOW_DAYS
 from ledgerloom.functions.dates import count_before, day_or_today, time_or_now
 from ledgerloom.functions.numeric import rounded_rate
 from ledgerloom.marts.customers import summarise_customers, tier_vote
-from ledgerloom.sources.tables import store_partitions
+from ledgerloom.sources.tables import measured_spool, store_partitions
 
 # Bucket limits: default rates, lifetime defaults, and the tiers that are at least HIGH.
 CRITICAL_RATE, HIGH_RATE, MEDIUM_RATE = 0.15, 0.08, 0.03
@@ -22,6 +22,9 @@ HIGH_RISK_TIERS = ("SUBPRIME", "DEEP_SUBPRIME")
 WINDOW_COLUMNS = ("txns_last_90d", "defaults_last_90d")
 RATE = "rolling_90d_default_rate"
 
+# The changes and finished snapshot rows that one task should sort.
+SNAPSHOT_ROWS_PER_TASK = 1_000_000
+
 
 def window_measures(
     as_of: date | None, transactions: Column | int = 1, defaults: str = "default_flag"
@@ -75,7 +78,8 @@ def risk_snapshots(transactions: DataFrame, days: Sequence[date]) -> DataFrame:
 
     Transactions are not copied to the snapshots. Each enters the totals at one snapshot and leaves the
     window at another; running sums over those changes give the customer's state, and only the finished rows
-    are repeated over the snapshots in which nothing changed.
+    are repeated over the snapshots in which nothing changed. Spark cannot foresee that growth from the size of the
+    shuffle, so the changes are stored and counted first, and the tasks are sized by the rows that they will make.
     """
     days = sorted(set(days))
     cells = (
@@ -88,6 +92,10 @@ def risk_snapshots(transactions: DataFrame, days: Sequence[date]) -> DataFrame:
         )
         .agg(F.count("*").alias("txns"), F.sum("default_flag").alias("defaults"))
     )
+    cells, found = measured_spool(cells, "risk-cells", customers=F.approx_count_distinct("customer_id"))
+    rows = 2 * found["rows"] + found["customers"] * len(days)
+    tasks = max(transactions.sparkSession.sparkContext.defaultParallelism, rows // SNAPSHOT_ROWS_PER_TASK + 1)
+
     # A customer now has a few rows per tier and snapshot, so one shuffle serves all the steps below.
     # Tier counts only grow, so the best vote so far always names the current dominant tier.
     tier_so_far = F.sum("txns").over(Window.partitionBy("customer_id", "credit_tier").orderBy("enters"))
@@ -95,7 +103,7 @@ def risk_snapshots(transactions: DataFrame, days: Sequence[date]) -> DataFrame:
     entering = F.col("leaving") == 0
     sign = F.when(entering, 1).otherwise(-1)
     changes = (
-        cells.repartition("customer_id")
+        cells.repartition(tasks, "customer_id")
         .withColumn("vote", tier_so_far)
         .withColumn("vote", tier_vote("vote"))
         .select("customer_id", "txns", "defaults", "vote", enter_and_leave)

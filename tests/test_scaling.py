@@ -128,3 +128,16 @@ def test_more_series_get_more_tasks_and_not_larger_ones(spark):
     points = SeriesSet.from_readings(rows, block_rows=64).short.withColumn("task", F.spark_partition_id())
     loads = [row["series"] for row in records(points.groupBy("task").agg(F.expr("count(distinct series_id) series")))]
     assert sum(loads) == count and max(loads) < 700
+
+
+def test_risk_snapshots_get_tasks_for_the_rows_that_they_make(spark, monkeypatch):
+    customers = 100 * spark.sparkContext.defaultParallelism
+    rows = [transaction(f"t{n}", f"c{n}", txn_date=MONTH_ENDS[0]) for n in range(customers)]
+    staged = stage(frame(spark, rows, LANDED))
+    expected = risk.risk_snapshots(staged, MONTH_ENDS)
+    monkeypatch.setattr(risk, "SNAPSHOT_ROWS_PER_TASK", 800)
+    snapshots = risk.risk_snapshots(staged, MONTH_ENDS)
+    loads = [row["count"] for row in records(snapshots.groupBy(F.spark_partition_id()).count())]
+    assert sum(loads) == customers * len(MONTH_ENDS) and max(loads) < 1600
+    assert_same_rows(snapshots, expected)
+    assert risk.risk_snapshots(staged.limit(0), MONTH_ENDS).isEmpty()
