@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from ledgerloom.cli import main
-from ledgerloom.marts import publishing
+from ledgerloom.marts import publishing, staging
 from ledgerloom.marts.publishing import CHURN_MART, HISTORY_MART, MARTS, RISK_MART, publish
 from ledgerloom.quality.builds import LABELS, Limits, MartAudit, compare_builds
 from ledgerloom.quality.rules import QualityError
@@ -99,3 +99,12 @@ def test_a_guarded_command_keeps_the_last_marts_until_the_loss_is_allowed(spark)
     assert guarded(half, "--max-lost", "0.5", "--max-relabelled", "1") == (0, {2})
     losses = spark.read.parquet(f"{warehouse.root}/audits/comparison").where("check_name = 'lost'").collect()
     assert {(row.build, row.affected, row.passed) for row in losses} == {(1, 0, True), (2, 2, False), (3, 2, True)}
+
+
+def test_an_audited_build_sorts_only_the_resent_transactions(spark, tmp_path, monkeypatch):
+    keep_first, sizes = staging.keep_first, []
+    monkeypatch.setattr(staging, "keep_first", lambda rows, *how: sizes.append(rows.count()) or keep_first(rows, *how))
+    landing = landing_of(spark, [transaction(f"t{n % 200}", f"c{n % 200}") for n in range(203)])
+    marts = publish(landing, Warehouse.scratch(spark), AS_OF, layers=["marts"], audit=MartAudit(str(tmp_path)))
+    assert len(sizes) == 1 and 6 <= sizes[0] < 20
+    assert [marts[mart].count() for mart in MARTS] == [200] * 3
