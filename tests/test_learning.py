@@ -9,11 +9,12 @@ from ledgerloom.learning.churn import score_churn
 from ledgerloom.learning.classifier import ProbabilityModel
 from ledgerloom.learning.clusters import COORDINATES, cluster_customers
 from ledgerloom.learning.defaults import default_examples, score_defaults
-from ledgerloom.learning.queries import rfm_clusters
+from ledgerloom.learning.queries import default_probability_model, rfm_clusters
 from ledgerloom.marts.staging import read_staged, stage
 from ledgerloom.reporting import SCORING_START, VALIDATION_CUTOFF
+from ledgerloom.sources.landing import overwrite_folder
 from ledgerloom.sources.schemas import LANDED
-from ledgerloom.sources.tables import measured_spool
+from ledgerloom.sources.tables import measured_spool, table_path
 from tests.support import assert_same_rows, frame, records, sql_result, transaction
 
 
@@ -111,3 +112,16 @@ def test_defaults_are_scored_in_a_session_that_has_observed_a_write(spark, tmp_p
     later = default_examples(transactions.where(F.col("txn_date") >= SCORING_START))
     rescored = ProbabilityModel.load(str(tmp_path)).score(later)
     assert_same_rows(rescored.select("transaction_id", "probability"), scores.drop("defaulted"))
+
+
+def test_the_default_query_scores_a_table_that_its_own_session_has_loaded(spark, tmp_path):
+    history = [("PRIME", 0)] * 9 + [("PRIME", 1)] + [("SUBPRIME", 0), ("SUBPRIME", 1)] * 5
+    rows = [
+        transaction(f"t{n}", txn_date=date(2023, 1, 5), credit_tier=tier, default_flag=flag)
+        for n, (tier, flag) in enumerate(history)
+    ]
+    rows += [transaction("risky", credit_tier="SUBPRIME", default_flag=1), transaction("safe")]
+    overwrite_folder(frame(spark, rows, LANDED), table_path(str(tmp_path), "landed_transactions"))
+    scores = records(default_probability_model(spark, str(tmp_path)), "probability")
+    assert [(row["transaction_id"], row["defaulted"]) for row in scores] == [("safe", False), ("risky", True)]
+    assert 0 < scores[0]["probability"] < scores[1]["probability"] < 1
