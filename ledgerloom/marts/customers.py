@@ -16,7 +16,10 @@ from ledgerloom.operators.joins import (
     join_on,
     prefilter,
 )
-from ledgerloom.session import materialize
+from ledgerloom.session import materialize, side_by_side
+
+# The transactions that one task should sort, which takes about 100 MB.
+TRANSACTIONS_PER_TASK = 250_000
 
 # The rules are SQL expressions, so that jobs and lasting views share one definition.
 _VOTE = "if(credit_tier is null, null, struct(-{transactions} as rank, credit_tier))"
@@ -102,14 +105,18 @@ def materialize_customers(transactions: DataFrame, extra_sums: Mapping[str, Colu
     Subtotals are wider than transactions, and save nothing where a task sees a customer only once. So ordinary
     customers' rows are shuffled as they are, without their ids. An id matters only if a customer's latest transactions
     disagree about the segment; those customers are summed up in a second pass, together with the crowded accounts.
+
+    Sorting the rows takes several times the size of their shuffle. So they are counted first, and a larger table gets
+    more tasks instead of ones that spill, whatever the session's number of shuffle partitions.
     """
-    keys, extra_sums = ["customer_id"], extra_sums or {}
-    crowded = materialize(crowded_keys(transactions, *keys))
+    spark, keys, extra_sums = transactions.sparkSession, ["customer_id"], extra_sums or {}
+    crowded, rows = side_by_side(spark, lambda: materialize(crowded_keys(transactions, *keys)), transactions.count)
+    tasks = max(spark.sparkContext.defaultParallelism, rows // TRANSACTIONS_PER_TASK + 1)
     latest_first = Window.partitionBy(*keys).orderBy(F.desc_nulls_last("ingested_at"), F.desc_nulls_last("txn_date"))
     agrees = F.col("ltv_segment").eqNullSafe(F.first("ltv_segment").over(latest_first))
     ordinary = (
         join_on(transactions, F.broadcast(crowded), keys, "left_anti")
-        .repartition(*keys)
+        .repartition(tasks, *keys)
         .withColumn("_disputed", (F.rank().over(latest_first) == 1) & ~agrees)
         .withColumn("transaction_id", F.lit(""))
     )

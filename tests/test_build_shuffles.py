@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.marts.customers import materialize_customers, summarise_customers
 from ledgerloom.marts.risk import window_measures
@@ -10,7 +11,7 @@ from ledgerloom.marts.staging import stage, stage_in_place
 from ledgerloom.reporting import AS_OF
 from ledgerloom.session import materialize
 from ledgerloom.sources.schemas import LANDED
-from tests.support import assert_same_rows, executed_plan, frame, transaction
+from tests.support import assert_same_rows, executed_plan, frame, records, transaction
 
 
 @pytest.mark.parametrize("filter_words", [1, 1000])
@@ -35,3 +36,14 @@ def test_ids_still_settle_which_of_the_latest_segments_counts(spark, monkeypatch
     staged, sums = materialize(stage(frame(spark, rows, LANDED))), window_measures(AS_OF)
     assert_same_rows(materialize_customers(staged, sums), summarise_customers(staged, sums))
     assert materialize_customers(stage_in_place(frame(spark, [], LANDED))).isEmpty()
+
+
+def test_more_transactions_are_summed_up_in_more_tasks_and_not_in_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr("ledgerloom.operators.joins.CROWDED_SHARE", 0.5)
+    monkeypatch.setattr("ledgerloom.marts.customers.TRANSACTIONS_PER_TASK", 100, raising=False)
+    count = 400 * spark.sparkContext.defaultParallelism
+    staged = materialize(stage(frame(spark, [transaction(f"t{n}", f"c{n // 2}") for n in range(count)], LANDED)))
+    customers = materialize_customers(staged)
+    loads = records(customers.groupBy(F.spark_partition_id()).agg(F.sum("total_transactions").alias("rows")))
+    assert max(load["rows"] for load in loads) < 200
+    assert_same_rows(customers, summarise_customers(staged))
