Count transactions in the crowded-account scan of a mart build

Symptom: mart_rebuild_changes scanned the landing table six times each time it built the marts, once only to count the rows that size the sort by customer.
Evidence: On 0.09 GB it read 44,667,219 rows in 161 stages with 68 exchanges; the three counting scans made up 6,716,283 of those rows.
Fix: The scan that finds crowded accounts reads the same rows, so it now reports their number as an observed metric, and the separate count is gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2428 -> 1933 s, shuffle 6.84 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 15.87 -> 10.01 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 11321 -> 7228 s, shuffle 39.49 -> 29.25 GB, spill 0.00 -> 0.00 GB, read 95.21 -> 60.05 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 2683 -> 1861 s, shuffle 6.27 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 15.18 -> 9.53 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numeric import MONEY_TOTAL, mean_money
@@ -16,7 +16,7 @@ from ledgerloom.operators.joins import (
     join_on,
     prefilter,
 )
-from ledgerloom.session import materialize, side_by_side
+from ledgerloom.session import materialize
 
 # The transactions that one task should sort, which takes about 100 MB.
 TRANSACTIONS_PER_TASK = 250_000
@@ -106,12 +106,13 @@ def materialize_customers(transactions: DataFrame, extra_sums: Mapping[str, Colu
     customers' rows are shuffled as they are, without their ids. An id matters only if a customer's latest transactions
     disagree about the segment; those customers are summed up in a second pass, together with the crowded accounts.
 
-    Sorting the rows takes several times the size of their shuffle. So they are counted first, and a larger table gets
-    more tasks instead of ones that spill, whatever the session's number of shuffle partitions.
+    Sorting the rows takes several times the size of their shuffle. So the scan for crowded accounts also counts them,
+    and a larger table gets more tasks instead of ones that spill, whatever the session's number of shuffle partitions.
     """
     spark, keys, extra_sums = transactions.sparkSession, ["customer_id"], extra_sums or {}
-    crowded, rows = side_by_side(spark, lambda: materialize(crowded_keys(transactions, *keys)), transactions.count)
-    tasks = max(spark.sparkContext.defaultParallelism, rows // TRANSACTIONS_PER_TASK + 1)
+    scanned = Observation()
+    crowded = materialize(crowded_keys(transactions.select(*keys).observe(scanned, F.count("*").alias("rows")), *keys))
+    tasks = max(spark.sparkContext.defaultParallelism, scanned.get["rows"] // TRANSACTIONS_PER_TASK + 1)
     latest_first = Window.partitionBy(*keys).orderBy(F.desc_nulls_last("ingested_at"), F.desc_nulls_last("txn_date"))
     agrees = F.col("ltv_segment").eqNullSafe(F.first("ltv_segment").over(latest_first))
     ordinary = (

@@ -11,7 +11,7 @@ from ledgerloom.marts.staging import stage, stage_in_place
 from ledgerloom.reporting import AS_OF
 from ledgerloom.session import materialize
 from ledgerloom.sources.schemas import LANDED
-from tests.support import assert_same_rows, executed_plan, frame, records, transaction
+from tests.support import assert_same_rows, executed_plan, frame, metered, records, transaction
 
 
 @pytest.mark.parametrize("filter_words", [1, 1000])
@@ -47,3 +47,16 @@ def test_more_transactions_are_summed_up_in_more_tasks_and_not_in_larger_ones(sp
     loads = records(customers.groupBy(F.spark_partition_id()).agg(F.sum("total_transactions").alias("rows")))
     assert max(load["rows"] for load in loads) < 200
     assert_same_rows(customers, summarise_customers(staged))
+
+
+def test_sizing_the_tasks_costs_no_scan_of_its_own(spark):
+    rows = [transaction(f"t{n}", f"c{n % 7}") for n in range(20)] * 2
+    rows += [transaction("t20", None), transaction(None, "c1", txn_date=None, amount=None, ltv_segment=None)]
+    staged = materialize(stage(frame(spark, rows, LANDED)))
+    watched, reads = metered(staged)
+    assert_same_rows(materialize_customers(watched), summarise_customers(staged))
+    assert reads.value == 3 * staged.count()
+
+
+def test_a_table_without_files_has_no_customers(spark, tmp_path):
+    assert materialize_customers(stage_in_place(spark.read.schema(LANDED).parquet(str(tmp_path)))).isEmpty()
