@@ -20,6 +20,8 @@ from ledgerloom.sources.tables import empty_table
 # Totals are far smaller than the data that the session's shuffle partitions are meant for.
 TOTALS_BUCKETS = 8
 
+_DETAILS_HASH = "details_hash"
+
 
 class UpsertTable(KeyedTable):
     """Holds, for each key, the row that sorts first by ``order`` among all rows ever merged."""
@@ -130,21 +132,24 @@ class TotalsTable(DerivedTable):
 
 
 class LedgerTable(TotalsTable):
-    """Totals for more groups than an increment should rewrite: only those under its touched ``keys`` move.
+    """Totals for more groups than an increment should rewrite: only the groups that it touches move.
 
-    The groups are ``keys``, which need not be those of the source, and ``details``, which may be null.
+    The groups are ``keys``, which need not be those of the source, and ``details``, which may be null. Stored keys may
+    not, so a hash stands for the details there. Groups that happen to share it are just rewritten together.
     """
 
     def __init__(
         self, source: KeyedTable, path: str, keys: Sequence[str], details: Sequence[str], sums: Mapping[str, Column]
     ) -> None:
-        super().__init__(source, path, {name: F.col(name) for name in (*keys, *details)}, "rows", sums)
-        self.keys, self.bucket_by, self.buckets = list(keys), list(keys), None
+        groups = {name: F.col(name) for name in (*keys, *details)} | {_DETAILS_HASH: F.hash(*details)}
+        super().__init__(source, path, groups, "rows", sums)
+        self.keys, self.bucket_by, self.buckets = [*keys, _DETAILS_HASH], list(keys), None
 
     def _absorb(self, changes: DataFrame, version: int) -> None:
+        shares = self._shares(changes, F.col(SIGN))
         # A checkpoint would keep constraints on columns that the look-up renamed, and Spark fails on those in a union.
-        stored = spool(self.lookup(changes.select(*self.keys)), "ledger-rows")
-        self.apply(_signed(stored, self._add_up(stored.unionByName(self._shares(changes, F.col(SIGN))))), version)
+        stored = spool(self.lookup(shares.select(*self.keys)), "ledger-rows")
+        self.apply(_signed(stored, self._add_up(stored.unionByName(shares))), version)
 
 
 def describe_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -96,7 +96,7 @@ class RiskTable(DerivedTable):
     def __init__(self, staged: StagedTable, folder: str, as_of: date) -> None:
         amount = F.col("amount")
         sums = {"amounts": amount.isNotNull().cast("int"), "spend": amount, "defaults": F.col("default_flag")}
-        days = LedgerTable(staged, f"{folder}/customer_days", ["customer_id"], ["txn_date", "credit_tier"], sums)
+        days = LedgerTable(staged, f"{folder}/daily_sums", ["customer_id"], ["txn_date", "credit_tier"], sums)
 
         def rate(totals: DataFrame) -> DataFrame:
             in_window = window_measures(as_of, F.col("rows"), "defaults")

@@ -159,3 +159,31 @@ def test_a_look_up_shuffles_the_pending_changes_and_not_the_stored_rows(spark, s
     found = staged.lookup(frame(spark, [transaction("t1"), transaction("t2")], LANDED).select("transaction_id"))
     assert "Exchange" not in executed_plan(found).partition("Union")[0]
     assert set(by_key(found, "transaction_id")) == {"t1", "t2"}
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_an_increment_rewrites_only_the_sums_of_its_own_days(spark, staged, tmp_path, monkeypatch, broadcast_limit):
+    for module in ("operators.joins", "sources.keyed"):
+        monkeypatch.setattr(f"ledgerloom.{module}.MAX_BROADCAST_KEYS", broadcast_limit)
+    later = datetime(2024, 1, 1)
+    rows = [transaction(f"t{n}", txn_date=AS_OF - timedelta(days=n)) for n in range(50)]
+    rows += [transaction("undated", txn_date=None, credit_tier=None), transaction("moved", "c2", credit_tier=None)]
+    risk = RiskTable(staged, str(tmp_path), AS_OF)
+    staged.merge(frame(spark, rows, LANDED))
+    risk.refresh()
+
+    # A resent row joins a group of nulls; then that group shrinks again, and a customer loses their only one.
+    joining = [transaction("new", txn_date=None, credit_tier=None, amount=None, default_flag=1)] * 2
+    leaving = [transaction(key, txn_date=AS_OF, ingested_at=later) for key in ("undated", "moved")]
+    for increment, images in ((joining, 2), (leaving, 5), ([], 0)):
+        before = risk.source.version()
+        staged.merge(frame(spark, increment, LANDED))
+        risk.refresh()
+        assert risk.source.changes(after=before).count() == images
+        rows += increment
+
+    rebuilt = stage(frame(spark, rows, LANDED))
+    for as_of in (AS_OF, AS_OF + timedelta(days=60)):
+        table = RiskTable(staged, str(tmp_path), as_of)
+        table.refresh()
+        assert_same_rows(table.read(), default_risk(rebuilt, as_of).drop("mart_updated_at"))
