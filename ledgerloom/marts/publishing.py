@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date, datetime, timezone
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from ledgerloom.marts.ltv import imputed_history
 from ledgerloom.marts.risk import WINDOW_COLUMNS, rate_customers, window_measures
 from ledgerloom.marts.staging import stage_in_place, stage_query
 from ledgerloom.session import side_by_side, spool
+from ledgerloom.sources import folders
 from ledgerloom.sources.landing import LandingTable
 from ledgerloom.sources.warehouse import Audit, Warehouse, publish_view
 
@@ -36,20 +39,25 @@ def publish(
     layers: Collection[str] = LAYERS,
     staged_copies: bool = False,
     audit: Audit | None = None,
+    resumable: bool = False,
 ) -> dict[str, DataFrame]:
     """Publish staging, the marts or both, and return what was published by name. An absent landing table is refused.
 
     A caller that would read the views again, as the quality rules do, can ask for ``staged_copies``: it is then
     given the build's own stored rows in their place, and the views are published as ever. An ``audit`` can refuse the
     new marts, and readers then keep the last ones.
+
+    If a ``resumable`` build stops with all marts written, its retry publishes those, with their build time, and reads
+    no transaction. It builds anew if the landed files or the dates differ, or if it has to make ``staged_copies``.
     """
     if not layers or not set(layers) <= set(LAYERS):
         raise ValueError(f"Choose layers among {LAYERS}, not {layers}")
     landed = landing.read()
+    marts = partial(_publish_marts, landed, warehouse, as_of, built_at, staged_copies, audit, resumable)
     views, built = side_by_side(
         landing.spark,
         lambda: publish_staging(landing, warehouse) if "staging" in layers else {},
-        lambda: _publish_marts(landed, warehouse, as_of, built_at, staged_copies, audit) if "marts" in layers else {},
+        lambda: marts() if "marts" in layers else {},
     )
     return views | built
 
@@ -103,10 +111,14 @@ def _publish_marts(
     built_at: datetime | None,
     staged_copies: bool,
     audit: Audit | None,
+    resumable: bool,
 ) -> dict[str, DataFrame]:
     """All marts share one reading of the clock, and one summary of the transactions that stays private."""
-    built_at = built_at or datetime.now(timezone.utc)
+    given_time, built_at = built_at, built_at or datetime.now(timezone.utc)
     as_of = as_of or built_at.date()
+    inputs = _build_inputs(landed, as_of, given_time) if resumable else None
+    if inputs and not staged_copies and (marts := warehouse.resume(inputs, audit)):
+        return marts
     transactions = spool(stage_in_place(landed), "staged") if staged_copies else stage_in_place(landed)
     customers = materialize_customers(transactions, window_measures(as_of))
     copies = {TRANSACTIONS: transactions, CUSTOMERS: customers.drop(*WINDOW_COLUMNS)} if staged_copies else {}
@@ -117,4 +129,11 @@ def _publish_marts(
             HISTORY_MART: lambda: ordered_history(customers, built_at),
         },
         audit,
+        inputs,
     )
+
+
+def _build_inputs(landed: DataFrame, as_of: date, built_at: datetime | None) -> str:
+    """All that the marts depend on. File names would not do, since an adopted history can be rewritten in place."""
+    files = {file: folders.stamp(landed.sparkSession, unquote(file)) for file in sorted(landed.inputFiles())}
+    return f"{as_of} {built_at} {files}"

@@ -102,13 +102,14 @@ def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_rebuild_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mart row that the next build inserts, updates or deletes, as readers see it across a stop and a retry.
 
-    The first attempt stops at the last moment before its commit, with all three new marts written.
+    The first attempt stops at the last moment before its commit, with all three new marts written. The retry finds
+    them in the warehouse, and publishes them since nothing has landed in between.
     """
     landing, warehouse = _landing_with_history(spark, data_dir), Warehouse.scratch(spark)
 
     def rebuild(target: Warehouse) -> None:
         load_batches(_deliveries(data_dir), landing, MIN_ROWS)
-        publish(landing, target, NIGHTLY_AS_OF, layers=["marts"])
+        publish(landing, target, NIGHTLY_AS_OF, layers=["marts"], resumable=True)
 
     def stop(step: str) -> None:
         if step == "ready":

@@ -69,6 +69,13 @@ def sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
     return {found.getPath().toString(): found.getLen() for found in file_system.globStatus(location) or ()}
 
 
+def stamp(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of bytes of a file, and the time of its last change."""
+    file_system, location = _locate(spark, path)
+    found = file_system.getFileStatus(location)
+    return found.getLen(), found.getModificationTime()
+
+
 def subfolders_with(spark: SparkSession, path: str, marker: str) -> list[str]:
     """The sorted names of the folders directly under ``path`` that hold a file called ``marker``."""
     return [found.split("/")[-2] for found in matching(spark, f"{path}/*/{marker}")]

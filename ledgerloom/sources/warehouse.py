@@ -11,6 +11,7 @@ ones an empty record. Their own can then never appear, and the last committed bu
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 import zlib
@@ -28,6 +29,8 @@ from ledgerloom.sources.tables import sql_location, sql_name
 
 _STARTED = "_STARTED"
 _RECORD = "commit.json"
+# The underscore hides a receipt from prepared views, which would take it for the commit record.
+_RECEIPT = "_WRITTEN_"
 
 # Is given a build's number, all tables as they stand, and all as that build would leave them. It raises to refuse it.
 Audit = Callable[[int, Mapping[str, DataFrame], Mapping[str, DataFrame]], object]
@@ -71,12 +74,13 @@ class Warehouse:
         return self.publish_tables({name: lambda: frame})[name]
 
     def publish_tables(
-        self, builders: Mapping[str, Callable[[], DataFrame]], audit: Audit | None = None
+        self, builders: Mapping[str, Callable[[], DataFrame]], audit: Audit | None = None, inputs: str | None = None
     ) -> dict[str, DataFrame]:
         """Build tables side by side, replace their last builds all at once, and return them read back by name.
 
         Wherever this fails or stops, readers find all of them old or all of them new. Nothing is deleted; see
         ``superseded``. An ``audit`` reads the very files that would be published, before any name has been touched.
+        Given ``inputs``, a text that identifies all that the tables are made from, a retry can ``resume`` this build.
         """
 
         def store(name: str, build: int) -> _Version:
@@ -85,7 +89,19 @@ class Warehouse:
             self._report(f"stored {name}")
             return _Version(name, build, build, frame.schema.toNullable())
 
-        return self._publish(builders, store, audit)
+        return self._publish(builders, store, audit, inputs)
+
+    def resume(self, inputs: str, audit: Audit | None = None) -> dict[str, DataFrame]:
+        """Publish, as a new build, the tables that a stopped one made from the same ``inputs``; empty if there is none.
+
+        That build must have written all of its tables and passed its audit, and none may have been committed since.
+        """
+        for build in range(max(self._started(), default=0), max(self.builds(), default=0), -1):
+            if folders.exists(self.spark, receipt := self._receipt(build, inputs)):
+                versions = self._read_versions(receipt)
+                if all(folders.exists(self.spark, self._folder(name, build)) for name in versions):
+                    return self._publish_again(versions, audit)
+        return {}
 
     def restore(self, build: int) -> dict[str, DataFrame]:
         """Publish again, all at once and without copying a row, the tables that an earlier build published.
@@ -96,7 +112,7 @@ class Warehouse:
         for name, version in versions.items():
             if not folders.exists(self.spark, self._folder(name, version.build)):
                 raise WarehouseError(f"The files of {name} in build {build} are no longer in {self.root}")
-        return self._publish(versions, lambda name, number: versions[name]._replace(published=number))
+        return self._publish_again(versions)
 
     def repair(self) -> dict[str, DataFrame]:
         """Settle the name of every table on its committed build, after a stop or in a new catalog.
@@ -159,7 +175,11 @@ class Warehouse:
         return [folder for build in earlier if folders.exists(self.spark, folder := self._folder(name, build))]
 
     def _publish(
-        self, names: Collection[str], make: Callable[[str, int], _Version], audit: Audit | None = None
+        self,
+        names: Collection[str],
+        make: Callable[[str, int], _Version],
+        audit: Audit | None = None,
+        inputs: str | None = None,
     ) -> dict[str, DataFrame]:
         build = self._begin()
         current = self._versions()
@@ -174,17 +194,21 @@ class Warehouse:
         built = dict(zip(names, side_by_side(self.spark, *[partial(make, name, build) for name in names])))
         if audit:
             audit(build, self._all_files(current), self._all_files(current | built))
+        if inputs:
+            self._write_versions(self._receipt(build, inputs), built)
         side_by_side(self.spark, *[partial(prepare, version) for version in built.values()])
         self._report("ready")
-        record = [version._replace(schema=version.schema.jsonValue()) for version in (current | built).values()]
         try:
-            folders.write_text(self.spark, self._record(build), json.dumps(record))
+            self._write_versions(self._record(build), current | built)
         except FileExistsError:
             raise self._lost(build) from None
         self._report("committed")
         settling = [partial(self._settle, version, build) for version in built.values()]
         return dict(zip(built, side_by_side(self.spark, *settling)))
 
+    def _publish_again(self, versions: Mapping[str, _Version], audit: Audit | None = None) -> dict[str, DataFrame]:
+        return self._publish(versions, lambda name, number: versions[name]._replace(published=number), audit)
+
     def _begin(self) -> int:
         """Take the next build's number, and make sure that no earlier build commits from now on."""
         build = max(self._started(), default=0) + 1
@@ -217,9 +241,16 @@ class Warehouse:
         return self._read_record(build or committed[-1]) if committed else {}
 
     def _read_record(self, build: int) -> dict[str, _Version]:
-        record = json.loads(folders.read_text(self.spark, self._record(build)))
+        return self._read_versions(self._record(build))
+
+    def _read_versions(self, path: str) -> dict[str, _Version]:
+        record = json.loads(folders.read_text(self.spark, path))
         return {name: _Version(name, *numbers, StructType.fromJson(schema)) for name, *numbers, schema in record}
 
+    def _write_versions(self, path: str, versions: Mapping[str, _Version]) -> None:
+        record = [version._replace(schema=version.schema.jsonValue()) for version in versions.values()]
+        folders.write_text(self.spark, path, json.dumps(record))
+
     def _either(self, old: _Version | None, new: _Version) -> str:
         """SQL for the rows of ``new`` once its build is committed, and for those of ``old`` until then."""
         record = sql_name(folders.absolute(self.spark, self._record_folder(new.published)))
@@ -269,6 +300,9 @@ class Warehouse:
     def _record(self, build: int | str) -> str:
         return f"{self._record_folder(build)}/{_RECORD}"
 
+    def _receipt(self, build: int, inputs: str) -> str:
+        return f"{self._record_folder(build)}/{_RECEIPT}{hashlib.sha256(inputs.encode()).hexdigest()}"
+
     def _folder(self, name: str, build: int) -> str:
         return f"{self.root}/marts/{name}/build-{build}"
 
