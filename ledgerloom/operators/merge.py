@@ -81,16 +81,16 @@ class DerivedTable(KeyedTable):
         if seen == latest:
             return
         if seen and self.source.has_all_changes(after=seen):
-            self._absorb(self.source.changes(after=seen), latest)
+            self._absorb(seen, latest)
         else:
             self._rebuild(latest)
 
     def _rebuild(self, version: int) -> None:
         self.write(self.derive(self.source.read()), version)
 
-    def _absorb(self, changes: DataFrame, version: int) -> None:
+    def _absorb(self, seen: int, version: int) -> None:
         """Recompute the keys that gained or lost a source row, and store those whose rows came out different."""
-        touched = materialize(changes.select(*self.keys).distinct())
+        touched = materialize(self.source.touched(self.keys, after=seen))
         self.apply(self._differing(_signed(self.lookup(touched), self.derive(self.source.lookup(touched)))), version)
 
     def _differing(self, images: DataFrame) -> DataFrame:
@@ -117,7 +117,8 @@ class TotalsTable(DerivedTable):
         super().__init__(source, path, list(groups), lambda rows: self._add_up(self._shares(rows, F.lit(1))))
         self.buckets = TOTALS_BUCKETS
 
-    def _absorb(self, changes: DataFrame, version: int) -> None:
+    def _absorb(self, seen: int, version: int) -> None:
+        changes = self.source.changes(after=seen)
         self.write(self._add_up(self.read().unionByName(self._shares(changes, F.col(SIGN)))), version)
 
     def _shares(self, rows: DataFrame, sign: Column) -> DataFrame:
@@ -127,15 +128,19 @@ class TotalsTable(DerivedTable):
         )
 
     def _add_up(self, shares: DataFrame) -> DataFrame:
-        totals = shares.groupBy(*self.groups).agg(*[F.sum(name).alias(name) for name in self.sums])
-        return totals.where(F.col(self.count) > 0)
+        return self._net(shares).where(F.col(self.count) > 0)
+
+    def _net(self, shares: DataFrame) -> DataFrame:
+        return shares.groupBy(*self.groups).agg(*[F.sum(name).alias(name) for name in self.sums])
 
 
 class LedgerTable(TotalsTable):
     """Totals for more groups than an increment should rewrite: only the groups that it touches move.
 
     The groups are ``keys``, which need not be those of the source, and ``details``, which may be null. Stored keys may
-    not, so a hash stands for the details there. Groups that happen to share it are just rewritten together.
+    not, so a hash stands for the details there. Groups that happen to share it are just looked up together.
+
+    An increment stores only how far each group moved, so it reads no totals. Readers add those moves to the snapshot.
     """
 
     def __init__(
@@ -145,11 +150,29 @@ class LedgerTable(TotalsTable):
         super().__init__(source, path, groups, "rows", sums)
         self.keys, self.bucket_by, self.buckets = [*keys, _DETAILS_HASH], list(keys), None
 
-    def _absorb(self, changes: DataFrame, version: int) -> None:
-        shares = self._shares(changes, F.col(SIGN))
+    def read(self) -> DataFrame:
+        """The current totals."""
+        snapshot, moves = self._current()
+        return self._typed(snapshot) if moves is None else self._surviving(snapshot.unionByName(moves))
+
+    def changes(self, after: int) -> DataFrame:
+        """The groups that moved since version ``after``, as signed rows of their totals then and now."""
+        undone = self._stored_changes(after).withColumn(SIGN, -F.col(SIGN))
         # A checkpoint would keep constraints on columns that the look-up renamed, and Spark fails on those in a union.
-        stored = spool(self.lookup(shares.select(*self.keys)), "ledger-rows")
-        self.apply(_signed(stored, self._add_up(stored.unionByName(shares))), version)
+        now = spool(self.lookup(undone.select(*self.keys)), "ledger-rows").withColumn(SIGN, F.lit(1))
+        return _signed(self._surviving(now.unionByName(undone)), now)
+
+    def _absorb(self, seen: int, version: int) -> None:
+        moves = self._net(self._shares(self.source.changes(after=seen), F.col(SIGN)))
+        self.apply(moves.withColumn(SIGN, F.lit(1)), version)
+
+    def _surviving(self, rows: DataFrame) -> DataFrame:
+        """The sum of each group's signed rows. There is about one a version, so a sort holds less than an aggregate."""
+        in_turn = Window.partitionBy(*self.groups).orderBy(SIGN)
+        group = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        totals = {name: F.sum(F.col(name) * F.col(SIGN)).over(group) for name in self.sums}
+        summed = rows.withColumns({**totals, "_place": F.row_number().over(in_turn)})
+        return self._typed(summed.where((F.col("_place") == 1) & (F.col(self.count) > 0)))
 
 
 def describe_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:

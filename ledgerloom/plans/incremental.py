@@ -50,8 +50,9 @@ class FiledTransactions(DerivedTable):
             folders.write_text(self.spark, self._crowded_file, json.dumps(crowded))
         super()._rebuild(version)
 
-    def _absorb(self, changes: DataFrame, version: int) -> None:
+    def _absorb(self, seen: int, version: int) -> None:
         """Each row stands for one of the source, so its net changes are this table's, and nothing is looked up."""
+        changes = self.source.changes(after=seen)
         net = self._filed(changes).groupBy(*self.schema.names).agg(F.sum(SIGN).cast("int").alias(SIGN))
         self.apply(net.where(F.col(SIGN) != 0), version)
 

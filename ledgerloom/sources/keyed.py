@@ -82,7 +82,11 @@ class KeyedTable:
 
     def changes(self, after: int) -> DataFrame:
         """The signed rows of all change sets later than version ``after``."""
-        return self._change_sets([v for v in self._versions("changes") if v > after]).drop(_VERSION)
+        return self._stored_changes(after)
+
+    def touched(self, keys: Sequence[str], after: int) -> DataFrame:
+        """The distinct values that some of the key columns have in ``changes``."""
+        return self._stored_changes(after).select(*keys).distinct()
 
     def has_all_changes(self, after: int) -> bool:
         """Whether ``changes`` tells all that happened since that version, which a rewrite or retention can undo."""
@@ -151,6 +155,9 @@ class KeyedTable:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
         return rows.withColumn("_age", age).where(f"_age = 1 and {SIGN} > 0").drop("_age")
 
+    def _stored_changes(self, after: int) -> DataFrame:
+        return self._change_sets([v for v in self._versions("changes") if v > after]).drop(_VERSION)
+
     def _change_sets(self, versions: Sequence[int]) -> DataFrame:
         schema = StructType([*self.schema, StructField(SIGN, IntegerType()), StructField(_VERSION, IntegerType())])
         if not versions:

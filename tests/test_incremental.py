@@ -187,3 +187,39 @@ def test_an_increment_rewrites_only_the_sums_of_its_own_days(spark, staged, tmp_
         table = RiskTable(staged, str(tmp_path), as_of)
         table.refresh()
         assert_same_rows(table.read(), default_risk(rebuilt, as_of).drop("mart_updated_at"))
+
+
+def test_daily_sums_move_without_being_read_and_add_up_through_compaction(spark, staged, tmp_path):
+    rows = [transaction("t1"), transaction("t2", amount=None), transaction("t3", "c2", txn_date=None, credit_tier=None)]
+    risk = RiskTable(staged, str(tmp_path), AS_OF)
+    sums = risk.source
+    sums.compact_after = 2
+    staged.merge(frame(spark, rows, LANDED))
+    risk.refresh()
+
+    # One group keeps its size but loses its only amount, another is emptied, and both are then restored.
+    later, latest = datetime(2024, 1, 1), datetime(2024, 2, 1)
+    corrected = [transaction("t1", amount=None, ingested_at=later), transaction("t3", "c3", ingested_at=later)] * 2
+    restored = [row | {"ingested_at": latest} for row in rows]
+    staged.merge(frame(spark, corrected, LANDED))
+
+    # The stored sums are deliberately corrupted for a while, so that reading them would fail.
+    intact = {file: file.read_bytes() for file in Path(sums.path, "snapshots").glob("*/*.parquet")}
+    for file, content in intact.items():
+        file.write_bytes(bytes(len(content)))
+    sums.refresh()
+    for file, content in intact.items():
+        file.write_bytes(content)
+    images = records(sums.changes(after=1), "customer_id", SIGN)
+    expected = [("c1", -1, 2, 10), ("c1", 1, 2, 0), ("c2", -1, 1, 10), ("c3", 1, 1, 10)]
+    assert [(row["customer_id"], row[SIGN], row["rows"], row["spend"]) for row in images] == expected
+
+    def assert_current(landed):
+        risk.refresh()
+        assert_same_rows(risk.read(), default_risk(stage(frame(spark, landed, LANDED)), AS_OF).drop("mart_updated_at"))
+
+    assert_current(rows + corrected)
+    staged.merge(frame(spark, [*restored, transaction(None, "c4")], LANDED))
+    assert_current(restored)
+    assert len(list(Path(sums.path, "snapshots").iterdir())) == 2
+    assert {row["customer_id"]: row["rows"] for row in records(sums.read())} == {"c1": 2, "c2": 1}
