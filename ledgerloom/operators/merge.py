@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,7 +48,8 @@ class UpsertTable(KeyedTable):
         if self.version() == 0:
             self.write(candidates)
             return
-        rivals = _signed(self.lookup(keyed.select(*self.keys)), candidates)
+        (stored,) = _look_up(keyed.select(*self.keys), self)
+        rivals = _signed(stored, candidates)
         winner = F.first(SIGN).over(Window.partitionBy(*self.keys).orderBy(*self.order, SIGN))
         self.apply(rivals.withColumn("_winner", winner).where("_winner > 0"))
 
@@ -90,8 +91,8 @@ class DerivedTable(KeyedTable):
 
     def _absorb(self, seen: int, version: int) -> None:
         """Recompute the keys that gained or lost a source row, and store those whose rows came out different."""
-        touched = materialize(self.source.touched(self.keys, after=seen))
-        self.apply(self._differing(_signed(self.lookup(touched), self.derive(self.source.lookup(touched)))), version)
+        stored, sources = _look_up(self.source.touched(self.keys, after=seen), self, self.source)
+        self.apply(self._differing(_signed(stored, self.derive(sources))), version)
 
     def _differing(self, images: DataFrame) -> DataFrame:
         """All old and new rows of the keys for which the two are not the same."""
@@ -186,5 +187,12 @@ def describe_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return described.where(f"{SIGN} > 0 or change_type = 'deleted'").drop(SIGN)
 
 
+def _look_up(keys: DataFrame, *tables: KeyedTable) -> list[DataFrame]:
+    """Each table's rows for ``keys``. Those are computed once, and that same pass finds the buckets to read."""
+    reaches, found = [table.reach(keys.columns) for table in tables], Observation()
+    wanted = materialize(keys.observe(found, *[F.lit(reach).alias(f"reach_{n}") for n, reach in enumerate(reaches)]))
+    return [table.lookup(wanted, found.get[f"reach_{n}"]) for n, table in enumerate(tables)]
+
+
 def _signed(leaving: DataFrame, entering: DataFrame) -> DataFrame:
     return leaving.withColumn(SIGN, F.lit(-1)).unionByName(entering.withColumn(SIGN, F.lit(1)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -122,11 +122,11 @@ class PointTable(UpsertTable):
         """Merge in ``standard_readings``."""
         super().merge(rows.withColumn("stripe", F.pmod(F.hash("ds"), F.lit(self.stripes))))
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
+    def lookup(self, wanted: DataFrame, reach: Row | None = None) -> DataFrame:
         """The current rows of some keys, or of some whole series."""
         if "stripe" not in wanted.columns:
             wanted = wanted.withColumn("stripe", F.explode(F.sequence(F.lit(0), F.lit(self.stripes - 1))))
-        return super().lookup(wanted)
+        return super().lookup(wanted, reach)
 
 
 class SegmentHistory(KeyedTable):

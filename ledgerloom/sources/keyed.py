@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import lru_cache
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -63,14 +63,15 @@ class KeyedTable:
             snapshot = snapshot.join(changed, self.keys, "left_anti").unionByName(self._surviving(changes))
         return snapshot.select(*self.schema.names)
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
+    def lookup(self, wanted: DataFrame, reach: Row | None = None) -> DataFrame:
         """The current rows that match a row of ``wanted``, whose columns are some or all of the keys.
 
-        The table is never sorted. If ``wanted`` has the bucketing columns, only its buckets are read.
+        The table is never sorted. If ``wanted`` has the bucketing columns, only its buckets are read. Finding those
+        takes a scan of ``wanted``, unless the caller has already collected its ``reach``.
         """
         snapshot, changes = self._current()
         wanted = wanted.to(StructType([self.schema[name] for name in wanted.columns]).toNullable())
-        snapshot, count = self._narrowed(snapshot, wanted)
+        snapshot, count = self._narrowed(snapshot, wanted, reach)
         wanted = hashed(wanted, count)
         found = snapshot.join(wanted, wanted.columns, "left_semi")
         if changes is not None:
@@ -80,6 +81,14 @@ class KeyedTable:
             found = self._surviving(found.unionByName(changes.join(wanted, wanted.columns, "left_semi")))
         return found.select(*self.schema.names)
 
+    def reach(self, columns: Sequence[str]) -> Column | None:
+        """An aggregate of wanted keys: their number and the buckets that hold them. None if ``columns`` cannot tell."""
+        buckets = self._stored_buckets()
+        if not buckets or not set(self.bucket_by) <= set(columns):
+            return None
+        keys = [F.col(name).cast(self.schema[name].dataType) for name in self.bucket_by]
+        return F.struct(F.count("*"), F.collect_set(F.pmod(F.hash(*keys), F.lit(buckets))))
+
     def changes(self, after: int) -> DataFrame:
         """The signed rows of all change sets later than version ``after``."""
         return self._stored_changes(after)
@@ -124,13 +133,12 @@ class KeyedTable:
         version, pending = max(self._versions("snapshots"), default=0), self._pending()
         return self._snapshot(version), self._change_sets(pending) if pending else None
 
-    def _narrowed(self, snapshot: DataFrame, wanted: DataFrame) -> tuple[DataFrame, int]:
+    def _narrowed(self, snapshot: DataFrame, wanted: DataFrame, reach: Row | None) -> tuple[DataFrame, int]:
         """As little of the snapshot as its bucketing allows for ``wanted``, and the number of rows in that."""
-        buckets = self._stored_buckets()
-        if not buckets or not set(self.bucket_by) <= set(wanted.columns):
+        if (measure := self.reach(wanted.columns)) is None:
             return snapshot, wanted.count()
-        counts = dict(wanted.groupBy(F.pmod(F.hash(*self.bucket_by), F.lit(buckets))).count().collect())
-        snapshot, count = snapshot.where(in_buckets(counts)), sum(counts.values())
+        count, buckets = reach or wanted.agg(measure).first()[0]
+        snapshot = snapshot.where(in_buckets(buckets))
         if count > MAX_BROADCAST_KEYS and len(wanted.columns) > len(self.bucket_by):
             # A join on more than the bucketing columns shuffles its input, so that is thinned out first.
             snapshot = snapshot.join(hashed(wanted.select(*self.bucket_by), count), self.bucket_by, "left_semi")

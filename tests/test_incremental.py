@@ -16,7 +16,17 @@ from ledgerloom.session import materialize
 from ledgerloom.sources.keyed import SIGN
 from ledgerloom.sources.schemas import LANDED, READINGS, STAGED
 from ledgerloom.sources.tables import read_table
-from tests.support import assert_same_rows, by_key, executed_plan, frame, readings, records, transaction, write_file
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    executed_plan,
+    frame,
+    metered,
+    readings,
+    records,
+    transaction,
+    write_file,
+)
 
 
 @pytest.fixture
@@ -223,3 +233,19 @@ def test_daily_sums_move_without_being_read_and_add_up_through_compaction(spark,
     assert_current(restored)
     assert len(list(Path(sums.path, "snapshots").iterdir())) == 2
     assert {row["customer_id"]: row["rows"] for row in records(sums.read())} == {"c1": 2, "c2": 1}
+
+
+def test_finding_the_touched_buckets_costs_no_scan_of_its_own(spark, staged, tmp_path):
+    rows = [transaction("t1"), transaction("t2", "c2", txn_date=None)]
+    customers = CustomerTable(staged, str(tmp_path / "customers"))
+    staged.merge(frame(spark, rows, LANDED))
+    customers.refresh()
+
+    moved = [transaction(" T2", "c3", amount=None, credit_tier=None, ingested_at=datetime(2024, 1, 1))] * 2
+    for increment in ([*moved, transaction(None, "c4")], []):
+        watched, reads = metered(frame(spark, increment, LANDED))
+        staged.merge(watched)
+        assert reads.value == 2 * len(increment)
+        customers.refresh()
+    assert customers.changes(after=2).isEmpty()
+    assert_same_rows(customers.read(), summarise_customers(stage(frame(spark, rows + moved, LANDED))))
